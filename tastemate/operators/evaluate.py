@@ -95,7 +95,7 @@ def sweep_every_k(matrix: RatingMatrix, test: DataFrame, max_k: int) -> DataFram
         ),
     ).withColumn("prediction", predicted_rating(F.col("baseline"), F.col("expected")))
     before = F.coalesce(F.lag(absolute_error()).over(so_far), absolute_error("baseline"))
-    changes = tallied.select(*named(k=F.col("place"), change=absolute_error() - before))
+    changes = tallied.select(*named(k=F.col("place").cast("int"), change=absolute_error() - before))
     start = targets.select(*named(k=F.lit(0), change=absolute_error("baseline"), n_test=F.lit(1)))
     every_k = test.sparkSession.range(1, max_k + 1, numPartitions=1).selectExpr("int(id) AS k")
     steps = stack([changes, start, every_k]).groupBy("k")

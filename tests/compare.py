@@ -7,7 +7,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
 
+from tastemate.plans.inputs_sql import latest
 from tastemate.sources.tables import SCHEMAS
 
 TOLERANCE = 1e-8
@@ -20,6 +22,12 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return database.sql(sql).to_arrow_table()
 
 
+def latest_rows(data_dir: str, table: str = "ratings") -> list[tuple[int, int, float]]:
+    """The ratings of a log that count, found without Spark."""
+    rows = run_sql(f"SELECT user_id, movie_id, rating FROM {latest(table)}", data_dir)
+    return [tuple(row.values()) for row in rows.to_pylist()]
+
+
 def _sorted(table: pa.Table) -> pa.Table:
     fields = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
     return table.sort_by([(field.name, "ascending") for field in fields if not pa.types.is_nested(field.type)])
@@ -46,6 +54,6 @@ def assert_same(result: DataFrame, expected: pa.Table | DataFrame, tolerance: fl
 
 
 def assert_rows(result: DataFrame, rows: Iterable[Sequence], tolerance: float = TOLERANCE) -> None:
-    schema = pa.schema(field.with_nullable(True) for field in result.limit(0).toArrow().schema)
+    schema = to_arrow_schema(result.schema.toNullable())
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
     assert_same(result, pa.Table.from_pylist(records, schema), tolerance)

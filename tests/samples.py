@@ -1,14 +1,16 @@
 """Small tables for the tests. All ratings, titles and damaged lines here are made up."""
 
 import random
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import datetime, timedelta
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
 
-from tastemate.sources.tables import SCHEMAS
+from tastemate.operators.matrix import RatingMatrix
+from tastemate.sources.tables import SCHEMAS, small_table
 
 NAN = float("nan")
 START = datetime(2023, 1, 1)
@@ -78,7 +80,7 @@ def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
     sheets = [(dice.randint(1, 8), movie(), dice.choice(stars + [0.0] * 40)) for _ in range(220)]
     sheets += [(20, 1, 0.0), (20, 999, 0.0), (21, 1, 4.0), (21, 2, 4.0), (21, 3, 0.0), (22, None, 3.0)]
     sheets += [(100, 1, 5.0), (100, 2, 1.0), (100, 3, 5.0), *((100, unseen, 0.0) for unseen in range(4, 15))]
-    titles = [None, "", " padded ", 'Say "when", please', "Amélie", "映画"]
+    titles = [None, "", " padded ", 'Say "when", please', "Ame\u0301lie", "映画"]
     return {
         "ratings": log(520) + twins + steady,
         "holdout_ratings": log(160) + strangers,
@@ -97,8 +99,8 @@ def _rating_lines(dice: random.Random, folder: str, separator: str) -> list[tupl
     good = [f"{dice.randint(1, 40)}|{dice.randint(1, 25)}|{dice.randint(1, 5)}|0" for _ in range(450)]
     damaged = [
         *("", "user|movie|rating", "1|2", "1|2|", "|2|3", "1||3", "1,2,3", "1|2|3,5", "1|2|NaN", "1|2|0", "1|2|10"),
-        *(" 1 | 2 |\x01 4.00 \r", "+007|-3|+2.5", "1|2|4\xa0", "﻿1|2|3", "１|2|3", "1|2|3.", "1|2|.5"),
-        *("1|2|3e0", "1|2|3d", "1.0|2|3", "1|2|-1", "1|2|3\x7f", "1|2|3 ", "1|2|3|" + "x" * 3000, "1|:2|3"),
+        *(" 1 | 2 |\x01 4.00 \r", "+007|-3|+2.5", "1|2|4\xa0", "\ufeff1|2|3", "\uff11|2|3", "1|2|3.", "1|2|.5"),
+        *("1|2|3e0", "1|2|3d", "1.0|2|3", "1|2|-1", "1|2|3\x7f", "1|2|3\u2028", "1|2|3|" + "x" * 3000, "1|:2|3"),
         *("9" * 18 + "|2|3", "9" * 19 + "|2|3", "1|2|" + "9" * 400, "1|2|" + "0" * 400 + "3"),
     ]
     lines = [None, *(line.replace("|", separator) for line in good + damaged)]
@@ -111,6 +113,14 @@ def _profile_lines(dice: random.Random) -> list[tuple]:
     good = [f"{movie},Film {movie},{dice.choice([0, 0, 1, 3, 4, 5])}" for movie in range(1, 26)]
     damaged = [
         *(None, "", "movie,title,rating", "30,a,b,0", '31,"a, ""b""",0', "32,,0", '33,",0', '34,"",4', "35,x,"),
-        *("36,x,0.5", "37,x,-0", ' 38 , " inner " , 0 \r', "39,0", '40,"a","b",0', "2,Again,0", "41,a b\r c,0"),
+        *("36,x,0.5", "37,x,-0", ' 38 , " inner " , 0 \r', "39,0", '40,"a","b",0', "2,Again,0", "41,a\u2028b\r c,0"),
     ]
     return [(n, "sheet", line) for n, line in enumerate(good + damaged)]
+
+
+def frame(spark: SparkSession, ratings: Iterable[tuple]) -> DataFrame:
+    return small_table(spark, ratings, "user_id bigint, movie_id bigint, rating double")
+
+
+def matrix_of(spark: SparkSession, ratings: Iterable[tuple]) -> RatingMatrix:
+    return RatingMatrix.build(frame(spark, ratings), latest_by=None)

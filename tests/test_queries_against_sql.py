@@ -1,5 +1,6 @@
 """Every query that SQL can state gives the rows of that SQL, on ordinary, awkward and empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
@@ -11,13 +12,42 @@ WITHOUT_SQL = ("tastemate.plans.estimates", "tastemate.plans.learned")
 
 STATED = [name for name, query in QUERIES.items() if query.__module__ not in WITHOUT_SQL]
 
+# Between them, these use every operator that treats hot keys apart.
+WITH_HOT_KEYS = [
+    "holdout_audit",
+    "liked_movies",
+    "neighbour_components",
+    "rank_requests",
+    "recommend_all_users",
+    "recommend_newcomers",
+    "stream_error_monitor",
+    "stream_user_stats",
+    "taste_communities",
+]
 
-def sql_of(name: str) -> str:
-    return getattr(import_module(f"{QUERIES[name].__module__}_sql"), name.upper())
+
+def check(spark, name: str, data_dir: str) -> None:
+    sql = getattr(import_module(f"{QUERIES[name].__module__}_sql"), name.upper())
+    assert_same(QUERIES[name](spark, data_dir), run_sql(sql, data_dir))
+
+
+@pytest.fixture(scope="module", params=["medium_dir", "awkward_dir", "empty_dir"])
+def checks(spark, request):
+    """The selected queries run a few at a time, since on small tables each mostly waits for Spark to plan."""
+    data_dir = request.getfixturevalue(request.param)
+    selected = [item.callspec.params for item in request.session.items if "checks" in item.fixturenames]
+    names = [params["name"] for params in selected if params["checks"] == request.param]
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(check, spark, name, data_dir) for name in names}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("tables", ["medium_dir", "awkward_dir", "empty_dir"])
 @pytest.mark.parametrize("name", STATED)
-def test_query_matches_sql(spark, request, name, tables):
-    data_dir = request.getfixturevalue(tables)
-    assert_same(QUERIES[name](spark, data_dir), run_sql(sql_of(name), data_dir))
+def test_query_matches_sql(checks, name):
+    checks[name].result()
+
+
+@pytest.mark.parametrize("name", WITH_HOT_KEYS)
+def test_spreading_hot_keys_changes_nothing(spark, set_limits, awkward_dir, name):
+    set_limits(small_table_bytes=0, hot_key_rows=6)
+    check(spark, name, awkward_dir)
