@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterator, Sequence
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -12,7 +13,7 @@ from tastemate.kernels.scoring import Scoring
 Batches = Iterator[pa.RecordBatch]
 
 # Multiplications done at once: few enough to stay in the processor's cache.
-SLICE_PRODUCTS = 100_000
+SLICE_PRODUCTS = 200_000
 
 # What a left and a right value with the same key add to each total of their cell.
 TERMS = {
@@ -23,6 +24,26 @@ TERMS = {
 }
 
 
+class Request(NamedTuple):
+    """What is wanted from a product.
+
+    Attributes:
+        scoring: Gives cells their ``score``. Those without one are left out.
+        columns: The columns of the answer: totals, ``score``, ``variant``, ``place``, or those of entries.
+        k: If set, cells get a ``place`` in their row, by score descending and then lowest column, and only
+            the first ``k`` places are kept.
+        probing: Answer with one record per probe and right entry of its key that meet in a kept cell.
+        combine: A right column of which only the mean per probe matters, weighted by score. A task may then
+            merge a probe's records into one, whose score is the sum of their absolute scores.
+    """
+
+    scoring: Scoring
+    columns: Sequence[str]
+    k: int | None = None
+    probing: bool = False
+    combine: str | None = None
+
+
 class Cells(dict):
     """Arrays with one value per cell, fetched on first use. Totals include the terms of pruned lists."""
 
@@ -63,7 +84,7 @@ class Block:
             self.col_no = pd.factorize((self.col_no << 32) + self.right["stand_in"], sort=True)[0]
         self.is_probe = np.isnan(self.left["left_value"])
         self.rows = _one_each(self.left, self.row_no, np.flatnonzero(~self.is_probe))
-        self.cols = _one_each(self.right, self.col_no, np.arange(len(self.col_no)))
+        self.cols = _one_each(self.right, self.col_no)
 
     def slices(self) -> Iterator["Slice"]:
         """Runs of whole rows with about ``SLICE_PRODUCTS`` multiplications each."""
@@ -104,58 +125,81 @@ class Slice:
             return self.block.rows[name][self.first_row :][self.row_no]
         return self.block.cols[name][self.col_no]
 
-    def probe_results(self, cells: Cells, kept: np.ndarray, columns: Sequence[str]) -> Iterator[np.ndarray]:
-        """The ``columns`` of every probe that meets a right entry in a kept cell."""
+    def answer_probes(self, cells: Cells, kept: np.ndarray, request: Request) -> pa.RecordBatch:
         block, hits = self.block, np.flatnonzero(kept[self.probe_cell])
         left_at = np.repeat(self.probes, block.lengths[self.probes])[hits]
-        for name in columns:
+        right_at, cell_at, merged = self.probe_right[hits], self.probe_cell[hits], {}
+        if request.combine:
+            score, firsts = cells["score"][cell_at], np.flatnonzero(np.diff(left_at, prepend=-1))
+            weight = np.add.reduceat(np.abs(score), firsts)
+            weighted = np.add.reduceat(score * block.right[request.combine][right_at], firsts)
+            merged = {"score": weight, request.combine: weighted / weight}
+            left_at, right_at, cell_at = left_at[firsts], right_at[firsts], cell_at[firsts]
+
+        def column(name: str) -> np.ndarray:
             if name in block.left:
-                yield block.left[name][left_at]
-            elif name in block.right:
-                yield block.right[name][self.probe_right[hits]]
-            else:
-                yield cells[name][self.probe_cell[hits]]
+                return block.left[name][left_at]
+            return block.right[name][right_at] if name in block.right else cells[name][cell_at]
+
+        return pa.record_batch({name: column(name) for name in request.columns} | merged)
 
 
-def _one_each(entries: dict[str, np.ndarray], group_no: np.ndarray, among: np.ndarray) -> dict[str, np.ndarray]:
-    """The values of one entry per group, chosen ``among`` the given positions."""
-    member = np.zeros(group_no.max(initial=-1) + 1, np.int64)
-    member[group_no[among]] = among
+def _one_each(entries: dict[str, np.ndarray], group_no: np.ndarray, *preferred: np.ndarray) -> dict[str, np.ndarray]:
+    """The values of one entry per group: one of the ``preferred`` positions, if the group has any."""
+    member = np.empty(group_no.max(initial=-1) + 1, np.int64)
+    for positions in (np.arange(len(group_no)), *preferred):
+        member[group_no[positions]] = positions
     return {name: values[member] for name, values in entries.items()}
 
 
 def _distinct(codes: np.ndarray, n_possible: int) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted distinct codes and the position of each code among them; by counting if they are dense."""
-    if n_possible > 8 * len(codes):
-        return np.unique(codes, return_inverse=True)
-    occurs, position = np.zeros(n_possible, bool), np.empty(n_possible, np.int64)
-    occurs[codes] = True
-    distinct = np.flatnonzero(occurs)
-    position[distinct] = np.arange(len(distinct))
-    return distinct, position[codes]
+    """``np.unique`` with the inverse: by marking if the codes are dense, else by one plain sort."""
+    if n_possible <= 8 * len(codes):
+        occurs, position = np.zeros(n_possible, bool), np.empty(n_possible, np.int64)
+        occurs[codes] = True
+        distinct = np.flatnonzero(occurs)
+        position[distinct] = np.arange(len(distinct))
+        return distinct, position[codes]
+    ascending, origin = _sort_stably(codes)
+    is_new = np.append(True, ascending[1:] != ascending[:-1])
+    position = np.empty_like(codes)
+    position[origin] = is_new.cumsum() - 1
+    return ascending.compress(is_new), position
+
+
+def _sort_stably(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted non-negative codes and where each came from. Carrying that in the low bits beats an argsort."""
+    bits = len(codes).bit_length()
+    if int(codes.max(initial=0)).bit_length() + bits > 63:
+        origin = codes.argsort(kind="stable")
+        return codes[origin], origin
+    packed = codes << bits
+    packed |= np.arange(len(codes))
+    packed.sort()
+    return packed >> bits, packed & ((1 << bits) - 1)
 
 
 def places(row_no: np.ndarray, score: np.ndarray, k: int, population: int | None) -> np.ndarray:
     """Each cell's place in its row, or 0 beyond ``k``. Cells come by row, and in the order that breaks ties."""
-    listed, place = ~np.isnan(score), np.zeros(len(score), np.int64)
-    row_sizes = np.bincount(row_no)
-    if population is not None and population - row_sizes.max() >= k:
-        listed, population = score > 0, None
-    at = np.flatnonzero(listed)
-    counts = np.bincount(row_no[at], minlength=len(row_sizes))
+    row_ends = row_no.searchsorted(np.arange(row_no[-1] + 2))
+    if population is not None and population - np.diff(row_ends).max() >= k:
+        at, population = np.flatnonzero(score > 0), None
+    else:
+        at = np.flatnonzero(~np.isnan(score))
+    counts = np.diff(at.searchsorted(row_ends))
     if len(at) > 2 * np.minimum(counts, k).sum():
         # One plain sort of a blurred key finds each row's cut-off; only those within it are ordered exactly.
         rows, scores = row_no[at], score[at]
         blurred = rows * (2 * np.ptp(scores) + 1) - scores
         cut_off = np.sort(blurred)[counts.cumsum() - counts + np.minimum(counts, k) - 1]
-        at = at[blurred <= cut_off[rows]]
+        at = at.compress(blurred <= cut_off[rows])
     score_rank = np.unique(-score[at], return_inverse=True)[1]
-    rank_in_slice = np.unique(row_no[at] * len(at) + score_rank, return_inverse=True)[1]
-    at = np.sort((rank_in_slice << 32) + at) & 0xFFFFFFFF
-    sizes = np.bincount(row_no[at])
-    ranks = np.arange(1, len(at) + 1) - np.repeat(sizes.cumsum() - sizes, sizes)
+    rows = row_no[at]
+    ranks = np.arange(1, len(at) + 1) - at.searchsorted(row_ends)[rows]
+    at = at[_sort_stably(rows * len(at) + score_rank)[1]]
     if population is not None:
-        ranks += np.where(score[at] < 0, population - counts[row_no[at]], 0)
+        ranks += np.where(score[at] < 0, population - counts[rows], 0)
+    place = np.zeros(len(score), np.int64)
     place[at] = np.where(ranks <= k, ranks, 0)
     return place
 
@@ -172,22 +216,20 @@ def _variants(cells: Cells, scoring: Scoring) -> Iterator[np.ndarray]:
         yield ~np.isnan(score)
 
 
-def block_multiplier(
-    scoring: Scoring, columns: Sequence[str], k: int | None, probing: bool, n_cut_lists: int
-) -> Callable[[Batches], Batches]:
-    """The function that turns one block into its scored cells, ranked and cut at ``k`` if given."""
+def block_multiplier(request: Request, n_cut_lists: int) -> Callable[[Batches], Batches]:
+    """The function that answers a request for one block."""
 
     def multiply(batches: Batches) -> Batches:
         for part in Block(batches).slices():
             cells = Cells(part.fetch, n_cut_lists)
-            for kept in _variants(cells, scoring):
-                if k is not None:
-                    cells["place"] = places(part.row_no, cells["score"], k, scoring.population)
-                    kept = cells["place"] > 0
-                if probing:
-                    yield pa.record_batch(list(part.probe_results(cells, kept, columns)), columns)
+            for kept in _variants(cells, request.scoring):
+                if request.k is not None:
+                    place = places(part.row_no, cells["score"], request.k, request.scoring.population)
+                    cells["place"], kept = place, place > 0
+                if request.probing:
+                    yield part.answer_probes(cells, kept, request)
                 else:
-                    yield _chosen(cells, kept, columns)
+                    yield _chosen(cells, kept, request.columns)
 
     return multiply
 
@@ -204,4 +246,4 @@ def cell_scorer(scoring: Scoring, columns: Sequence[str], n_cut_lists: int) -> C
 
 def _chosen(cells: Cells, kept: np.ndarray, columns: Sequence[str]) -> pa.RecordBatch:
     at = np.flatnonzero(kept)
-    return pa.record_batch([cells[name][at] for name in columns], columns)
+    return pa.record_batch({name: cells[name][at] for name in columns})

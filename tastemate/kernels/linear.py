@@ -69,21 +69,26 @@ def fit_summed(edges: pa.Table, *, penalty: float) -> pa.Table:
 
 
 def best_on_shelf(batches: Batches, *, shelf: Broadcast, n: int) -> Batches:
-    """``user_id, movie_id, score`` of each user's best ``n`` movies on a shelf, except those in ``rated``.
+    """``user_id, movie_id, score``: each user's best ``n`` movies on a shelf that reach the user's ``bar``.
 
-    The shelf is a table of ``movie_id, movie_offset, movie_factors`` in the order of the ids.
+    The shelf is a table of ``movie_id, movie_offset, movie_factors`` in the order of the ids. The movies in a
+    user's list ``rated`` are left out.
     """
-    movie_ids, offsets = shelf.value["movie_id"].to_numpy(), shelf.value["movie_offset"].to_numpy()
-    factors = as_matrix(shelf.value["movie_factors"].combine_chunks())
+    movies = shelf.value
+    movie_ids = movies["movie_id"].to_numpy()
+    traits = np.vstack([as_matrix(movies["movie_factors"].combine_chunks()).T, movies["movie_offset"]])
     step = max(1, 250_000 // len(movie_ids))
     for users in (batch.slice(start, step) for batch in batches for start in range(0, len(batch), step)):
-        scores = as_matrix(users["user_factors"]) @ factors.T + offsets
+        scores = np.column_stack([as_matrix(users["user_factors"]), np.ones(len(users))]) @ traits
         rated, user_no = users["rated"], np.arange(len(users))
         raters = np.repeat(user_no, rated.value_lengths().to_numpy())
         scores[raters, movie_ids.searchsorted(rated.flatten().to_numpy())] = -np.inf
         for _ in range(n):
             best = scores.argmax(axis=1)
             score = scores[user_no, best]
+            is_wanted = np.isfinite(score) & (score >= users["bar"].to_numpy())
+            if not is_wanted.any():
+                break
             scores[user_no, best] = -np.inf
-            picks = pa.record_batch([users["user_id"], movie_ids[best], score], ["user_id", "movie_id", "score"])
-            yield picks.filter(np.isfinite(score))
+            picks = {"user_id": users["user_id"], "movie_id": movie_ids[best], "score": score}
+            yield pa.record_batch(picks).filter(is_wanted)

@@ -34,7 +34,9 @@ class Scoring(NamedTuple):
 
 def rounded(values: np.ndarray) -> np.ndarray:
     """Values at the compared number of decimals, halves away from zero, without negative zero."""
-    return np.trunc(values * 10.0**DECIMALS + np.copysign(0.5, values)) / 10.0**DECIMALS + 0.0
+    steps = values * 10.0**DECIMALS
+    steps += np.copysign(0.5, values)
+    return np.trunc(steps, out=steps) / 10.0**DECIMALS + 0.0
 
 
 def cosine(cells: Totals) -> np.ndarray:

@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 
 from tastemate.functions.ratings import clipped
 
-# The inputs of the blend, and their SQL over the columns of ``all_predictions``.
+BLENDED_NEIGHBOURS = ("cosine", "jaccard", "knn")
+
+# The inputs of the blend, and their SQL over the columns of ``neighbour_predictions``.
 INPUTS = {
     "constant": "1d",
     "user_baseline": "user_mean",
     "deviation_baseline": "movie_deviation",
-    "cosine": "cosine",
-    "jaccard": "jaccard",
-    "knn": "knn",
+    **{name: name for name in BLENDED_NEIGHBOURS},
 }
 
 

@@ -1,41 +1,25 @@
-"""A latent-factor model: user and movie offsets, plus the dot product of factors learned on what they miss."""
+"""A latent-factor model: user and movie offsets, plus the dot product of factors for what they miss."""
 
 import json
 from dataclasses import dataclass
-from functools import partial
 
-import pyarrow as pa
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tastemate.constants import LIST_LENGTH
 from tastemate.functions.ratings import clipped
-from tastemate.kernels.linear import best_on_shelf
+from tastemate.functions.vectors import dot, elementwise
 from tastemate.learning.offsets import Offsets, fit_offsets
-from tastemate.operators.frames import PAIR, stack
+from tastemate.operators.frames import PAIR, named
 from tastemate.operators.matrix import RatingMatrix
-from tastemate.operators.ranking import top_per_group
 from tastemate.operators.skew import find_hot_keys
-from tastemate.session import in_parallel, task_count
+from tastemate.session import in_parallel, shuffle_partitions, task_count
 from tastemate.sources.files import publish_text, read_text
-from tastemate.sources.scratch import materialize, materialize_counted, write_table
+from tastemate.sources.scratch import materialize, write_table
 from tastemate.sources.tables import small_table
 
 # Offsets only have to be close, as the factors take up what is left.
-_OFFSET_TOLERANCE = 0.5
-
-# Movies scored against all users in the first pass, and in any later one at most.
-_FIRST_SHELF = 4_096
-_LARGEST_SHELF = 262_144
-
-
-def _dot(first: str, second: str) -> Column:
-    return F.expr(f"aggregate(zip_with({first}, {second}, (a, b) -> a * b), 0d, (total, term) -> total + term)")
-
-
-def _length(vector: str) -> Column:
-    return F.sqrt(_dot(vector, vector))
+_OFFSET_TOLERANCE = 1.0
 
 
 @dataclass(frozen=True)
@@ -44,37 +28,39 @@ class FactorModel(Offsets):
 
     @classmethod
     def fit(
-        cls, matrix: RatingMatrix, path: str, rank: int = 8, penalty: float = 0.15, iterations: int = 6
+        cls, matrix: RatingMatrix, path: str, rank: int = 4, penalty: float = 0.15, iterations: int = 6
     ) -> "FactorModel":
         """Learn by alternating least squares, and save the model in a new folder."""
         spark = matrix.entries.sparkSession
-        offsets = fit_offsets(matrix, tolerance=_OFFSET_TOLERANCE)
-        residuals = offsets.apply(matrix.entries.select(*PAIR, "rating")).selectExpr(*PAIR, "rating - expected AS rating")
-        residuals = materialize(residuals)
-        numbered, user_slots = _with_slots(residuals, residuals, "user_id", "user")
-        numbered, movie_slots = _with_slots(numbered, residuals, "movie_id", "item")
+        ratings = matrix.entries.select(*PAIR, "rating")
+        offsets, users, movies = in_parallel(
+            spark,
+            lambda: fit_offsets(matrix, tolerance=_OFFSET_TOLERANCE),
+            lambda: _Numbering(ratings, "user_id"),
+            lambda: _Numbering(ratings, "movie_id"),
+        )
+        user_factors = movie_factors = small_table(spark, [], "id int, features array<float>")
         if matrix.n_ratings:
-            n_blocks = task_count(spark)
+            numbered = movies.add_to(users.add_to(offsets.apply(ratings), "user"), "item")
             als = ALS(rank=rank, regParam=penalty, maxIter=iterations, seed=1, checkpointInterval=4)
-            fitted = als.setNumBlocks(n_blocks).fit(materialize(numbered.select("user", "item", "rating")))
+            residuals = materialize(numbered.selectExpr("`user`", "item", "rating - expected AS rating"))
+            fitted = als.setNumBlocks(task_count(spark, matrix.n_ratings)).fit(residuals)
             user_factors, movie_factors = fitted.userFactors, fitted.itemFactors
-        else:
-            user_factors = movie_factors = small_table(spark, [], "id int, features array<float>")
 
-        def save(side: str, factors: DataFrame, slots: DataFrame, details: DataFrame) -> DataFrame:
-            mean = ", ".join(f"avg(features[{i}])" for i in range(rank))
-            per_id = slots.join(factors, "id").groupBy(f"{side}_id").agg(F.expr(f"array({mean}) AS {side}_factors"))
-            return write_table(details.join(per_id, f"{side}_id"), f"{path}/{side}s", side)
+        def save(side: str, numbering: _Numbering, factors: DataFrame, details: DataFrame) -> DataFrame:
+            mean = elementwise("avg", "features", rank).alias(f"{side}_factors")
+            per_id = numbering.table.join(factors, "id").groupBy(numbering.key).agg(mean)
+            return write_table(details.join(per_id, numbering.key), f"{path}/{side}s", side)
 
-        known_users = offsets.users.join(matrix.users.select("user_id", "mean_rating"), "user_id")
-        users, movies = in_parallel(
+        user_details = offsets.users.join(matrix.users.select("user_id", "mean_rating"), "user_id")
+        tables = in_parallel(
             spark,
-            lambda: save("user", user_factors, user_slots, known_users),
-            lambda: save("movie", movie_factors, movie_slots, offsets.movies),
+            lambda: save("user", users, user_factors, user_details),
+            lambda: save("movie", movies, movie_factors, offsets.movies),
         )
-        settings = {"global_mean": matrix.global_mean, "rank": rank, "penalty": penalty, "iterations": iterations}
-        publish_text(spark, f"{path}/model.json", json.dumps(settings, indent=2))
-        return cls(matrix.global_mean, users, movies)
+        settings = {"rank": rank, "penalty": penalty, "iterations": iterations}
+        publish_text(spark, f"{path}/model.json", json.dumps({"global_mean": matrix.global_mean, **settings}))
+        return cls(matrix.global_mean, *tables)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "FactorModel":
@@ -83,73 +69,29 @@ class FactorModel(Offsets):
 
     def predict(self, pairs: DataFrame) -> DataFrame:
         """Add ``prediction`` and ``is_known``. Other pairs get the user's mean, or else the global mean."""
-        learned = clipped(F.col("expected") + _dot("user_factors", "movie_factors"))
-        prediction = F.coalesce(learned, "mean_rating", F.lit(self.global_mean))
-        is_known = F.isnotnull("user_factors") & F.isnotnull("movie_factors")
-        return self.apply(pairs).select(*pairs.columns, prediction.alias("prediction"), is_known.alias("is_known"))
-
-    def recommend(
-        self, rated: DataFrame, catalogue: DataFrame, n: int = LIST_LENGTH, shelf_size: int = _FIRST_SHELF
-    ) -> DataFrame:
-        """``user_id, place, movie_id, prediction``: the best ``n`` known catalogue movies not in ``rated``.
-
-        The result is exact without scoring every movie for every user. Movies come in shelves of bounded
-        size, the most promising first, and a user is done once no remaining movie can beat their list.
-        """
-        open_users = self.users.select("user_id", "user_factors", _length("user_factors").alias("reach"))
-        n_open, typical_reach = open_users.agg(F.count("*"), F.avg("reach")).first()
-        movies = self.movies.join(catalogue, "movie_id", "left_semi").withColumn("length", _length("movie_factors"))
-        promise = F.col("movie_offset") + F.lit(typical_reach) * F.col("length")
-        movies, n_movies = materialize_counted(movies.withColumn("turn", F.struct((-promise).alias("rank"), "movie_id")))
-        best = small_table(rated.sparkSession, [], "user_id bigint, movie_id bigint, score double, place int")
-        while n_open and n_movies:
-            shelf = movies.orderBy("turn").limit(shelf_size).toArrow()
-            candidates = stack([best.drop("place"), _score_shelf(open_users, rated, shelf, n)])
-            best = materialize(top_per_group(candidates, ["user_id"], [F.desc("score"), "movie_id"], n))
-            last = shelf["turn"][-1].as_py()
-            last_turn = F.struct(F.lit(last["rank"]).alias("rank"), F.lit(last["movie_id"]).cast("bigint").alias("movie_id"))
-            movies, n_movies = movies.where(F.col("turn") > last_turn), n_movies - len(shelf)
-            if n_movies:
-                open_users, n_open = materialize_counted(_still_open(open_users, best.where(f"place = {n}"), movies))
-            shelf_size = min(8 * shelf_size, _LARGEST_SHELF)
-        prediction = clipped(F.lit(self.global_mean) + F.col("user_offset") + F.col("score"))
-        return best.join(self.users, "user_id").select("user_id", "place", "movie_id", prediction.alias("prediction"))
-
-
-def _with_slots(ratings: DataFrame, stored: DataFrame, key: str, slot: str) -> tuple[DataFrame, DataFrame]:
-    """Add the 32-bit number that ALS needs for ``key``, and return the table ``key, id`` of those numbers.
+        learned = clipped(F.col("expected") + dot("user_factors", "movie_factors"))
+        added = named(
+            prediction=F.coalesce(learned, "mean_rating", F.lit(self.global_mean)),
+            is_known=F.isnotnull("user_factors") & F.isnotnull("movie_factors"),
+        )
+        return self.apply(pairs).select(*pairs.columns, *added)
+
+
+class _Numbering:
+    """The 32-bit numbers that ALS needs in place of a 64-bit id column.
 
     ALS solves each number in one task. So a hot id gets several, whose factors are averaged afterwards.
     """
-    hot, n_tasks = find_hot_keys(stored, key), task_count(ratings.sparkSession)
-    part = F.when(hot.matches, F.pmod(F.xxhash64(*PAIR), F.lit(n_tasks))).otherwise(0) if hot else F.lit(0)
-    bucket = F.pmod(F.xxhash64(key, "part"), F.lit(n_tasks))
-    number = F.row_number().over(Window.partitionBy(bucket).orderBy(key, "part")) * n_tasks + bucket
-    slots = materialize(stored.select(key, part.alias("part")).distinct().withColumn("id", number.cast("int")))
-    numbered = ratings.withColumn("part", part).join(slots.withColumnRenamed("id", slot), [key, "part"])
-    return numbered.drop("part"), slots.drop("part")
-
-
-def _score_shelf(users: DataFrame, rated: DataFrame, shelf: pa.Table, n: int) -> DataFrame:
-    """The users' best movies on a shelf. What is broadcast or listed per user is bounded by its size."""
-    spark = users.sparkSession
-    on_shelf = rated.join(F.broadcast(spark.createDataFrame(shelf.select(["movie_id"]))), "movie_id", "left_semi")
-    seen = on_shelf.groupBy("user_id").agg(F.collect_set("movie_id").alias("rated"))
-    shoppers = users.join(seen, "user_id", "left").withColumn("rated", F.coalesce("rated", F.array()))
-    shared = spark.sparkContext.broadcast(shelf.drop_columns("turn").sort_by("movie_id"))
-    return shoppers.repartition(task_count(spark), "user_id").mapInArrow(
-        partial(best_on_shelf, shelf=shared, n=n), "user_id bigint, movie_id bigint, score double"
-    )
-
-
-def _still_open(users: DataFrame, last_places: DataFrame, movies: DataFrame) -> DataFrame:
-    """The users for whom one of ``movies`` could score as high as the last place of their list.
-
-    No score exceeds the movie's offset plus the product of the two vectors' lengths. The movies are summed up
-    in at most 65 bands of length, each with its highest offset.
-    """
-    band = F.expr("least(greatest(ceil(4 * log2(length + 1e-9)), -40), 24)")
-    bands = movies.groupBy(band).agg(F.max("movie_offset").alias("offset"), F.max("length").alias("length"))
-    ceilings = ", ".join(f"{band.offset!r}d + {band.length!r}d * reach" for band in bands.collect())
-    with_bar = users.join(last_places.select("user_id", "score"), "user_id", "left")
-    return with_bar.where(f"score IS NULL OR score <= array_max(array({ceilings}))").drop("score")
+
+    def __init__(self, ratings: DataFrame, key: str):
+        hot, n_tasks = find_hot_keys(ratings, key), shuffle_partitions(ratings.sparkSession)
+        spread = F.pmod(F.xxhash64(*PAIR), F.lit(n_tasks))
+        self.key, self.part = key, F.when(hot.matches, spread).otherwise(0) if hot else F.lit(0)
+        bucket = F.pmod(F.xxhash64(key, "part"), F.lit(n_tasks))
+        number = F.row_number().over(Window.partitionBy(bucket).orderBy(key, "part")) * n_tasks + bucket
+        parts = ratings.select(key, self.part.alias("part")).distinct()
+        self.table = materialize(parts.withColumn("id", number.cast("int")))
+
+    def add_to(self, ratings: DataFrame, name: str) -> DataFrame:
+        numbers = self.table.withColumnRenamed("id", name)
+        return ratings.withColumn("part", self.part).join(numbers, [self.key, "part"]).drop("part")

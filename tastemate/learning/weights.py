@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemate.constants import DECIMALS, DEFAULT_K
+from tastemate.functions.vectors import elementwise
 from tastemate.kernels.linear import fit_parts, fit_summed
 from tastemate.operators.frames import PAIR
 from tastemate.operators.matrix import RatingMatrix
@@ -31,14 +32,14 @@ def fit_neighbour_weights(matrix: RatingMatrix, k: int = DEFAULT_K, penalty: flo
     rule = Neighbourhood(k, positive_only=True)
     votes = neighbour_votes(cosine_similarity(matrix), rule, own_ratings, "place", "own_deviation", "n_parts")
     votes = votes.selectExpr("*", "pmod(xxhash64(movie_id), bigint(n_parts)) AS part", "n_parts > 1 AS is_split")
-    parts = votes.drop("n_parts").repartition(task_count(spark), "user_id", "part")
+    parts = votes.drop("n_parts").repartition(task_count(spark, matrix.n_ratings * k), "user_id", "part")
     fitted = materialize(
         parts.sortWithinPartitions("user_id", "part", "movie_id").mapInArrow(
             partial(fit_parts, k=k, penalty=penalty),
             f"{_EDGE_SCHEMA}, place bigint, is_split boolean, weight double, equation array<double>",
         )
     )
-    whole_equation = F.expr(f"array({', '.join(f'sum(equation[{i}])' for i in range(k + 1))}) AS equation")
+    whole_equation = elementwise("sum", "equation", k + 1).alias("equation")
     summed = fitted.where("is_split").groupBy(*_EDGE, "place").agg(whole_equation).groupBy("user_id")
     solved = summed.applyInArrow(lambda edges: fit_summed(edges, penalty=penalty), f"{_EDGE_SCHEMA}, weight double")
     weights = fitted.where("NOT is_split").select(*_EDGE, "weight").union(solved)

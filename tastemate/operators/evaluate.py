@@ -22,9 +22,10 @@ from tastemate.operators.frames import PAIR, named, stack
 from tastemate.operators.matrix import RatingMatrix
 from tastemate.operators.neighbours import Neighbourhood, neighbour_votes, within_places_without_self
 from tastemate.operators.predict import (
-    PREDICTORS,
-    all_predictions,
+    BASELINE_PREDICTORS,
+    NEIGHBOUR_PREDICTORS,
     baseline_predictions,
+    neighbour_predictions,
     predict,
     with_baseline,
     with_predictions,
@@ -57,7 +58,8 @@ def _among_settings(figure: Column) -> Column:
 
 def compare_predictors(matrix: RatingMatrix, test: DataFrame, k: int = DEFAULT_K) -> DataFrame:
     """``model, n_test, mae, rmse, mae_minus_baseline`` for all predictors; the baseline is the user's mean."""
-    errors = error_table(all_predictions(matrix, test, k), {name: {"model": name} for name in PREDICTORS})
+    predictions = neighbour_predictions(matrix, test, NEIGHBOUR_PREDICTORS, k)
+    errors = error_table(predictions, {name: {"model": name} for name in BASELINE_PREDICTORS + NEIGHBOUR_PREDICTORS})
     baseline = _among_settings(F.max(F.when(F.col("model") == "user_mean", F.col("mae"))))
     return errors.withColumn("mae_minus_baseline", F.col("mae") - baseline)
 
@@ -166,6 +168,6 @@ def errors_by_activity(matrix: RatingMatrix, test: DataFrame, k: int = DEFAULT_K
 def errors_by_support(matrix: RatingMatrix, test: DataFrame, k: int = DEFAULT_K) -> DataFrame:
     """``n_support, n_test, mae, baseline_mae`` per number of neighbours who rated the movie."""
     predictions = predict(matrix, test, cosine_similarity(matrix), Neighbourhood(k))
-    return predictions.groupBy(F.expr("int(prediction_support) AS n_support")).agg(
+    return predictions.groupBy("n_support").agg(
         *named(n_test=F.count("*"), mae=F.avg(absolute_error()), baseline_mae=F.avg(absolute_error("baseline")))
     )

@@ -30,6 +30,11 @@ def total(value: Column | str) -> Column:
     return F.coalesce(F.sum(value), F.lit(0))
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's estimate, which needs no job. It is close for a stored table and too high after a join."""
+    return min(int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())), 2**63)
+
+
 def hash_sample(rows: DataFrame, keys: Sequence[str], fraction: float) -> DataFrame:
     """About ``fraction`` of the keys. The choice depends on their values alone, so every run makes the same."""
     if fraction >= 1:

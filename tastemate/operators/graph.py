@@ -4,11 +4,10 @@
 any number of others, so that side is only ever aggregated or joined with salts.
 """
 
-import itertools
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tastemate.operators.frames import named
 from tastemate.operators.matrix import RatingMatrix
 from tastemate.operators.skew import find_hot_keys, repeated_join, salted_join, with_key_totals
 from tastemate.sources.scratch import materialize, materialize_counted
@@ -31,9 +30,8 @@ def connected_components(users: DataFrame, links: DataFrame) -> DataFrame:
     """
     edges, n_edges = materialize_counted(links.selectExpr("stack(2, a, b, b, a) AS (node, partner)"))
     merges = []
-    for seed in itertools.count():
-        if not n_edges:
-            break
+    while n_edges:
+        seed = len(merges)
         first_partner = F.expr(f"min_by(partner, xxhash64({seed}, partner)) AS partner")
         leader = f"if(xxhash64({seed}, node) < xxhash64({seed}, partner), node, partner) AS leader"
         leaders = materialize(edges.groupBy("node").agg(first_partner).selectExpr("node", leader))
@@ -70,7 +68,7 @@ def influence(matrix: RatingMatrix, neighbours: DataFrame, iterations: int = 20,
         for iteration in range(1, iterations + 1):
             score = floor + damping * F.zeroifnull("received")
             receivers = from_followers(passed_on, "left").groupBy(F.col("neighbour_id").alias("user_id"))
-            passed_on = receivers.agg(F.sum(score * F.col("share")).alias("received"), F.count("*").alias("n_followers"))
+            passed_on = receivers.agg(*named(received=F.sum(score * F.col("share")), n_followers=F.count("*")))
             floor = (1 - damping + damping * n_isolated * floor) / n_users
             if iteration % _STORE_EVERY == 0 or iteration == iterations:
                 passed_on = materialize(passed_on)

@@ -12,14 +12,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemate.constants import DEFAULT_K
+from tastemate.kernels.blocks import Request
 from tastemate.kernels.scoring import Scoring, neighbour_score
 from tastemate.operators.frames import stack
 from tastemate.operators.products import ALL_PLACES, Product
-from tastemate.operators.pruning import probe_top_cells, top_cells
+from tastemate.operators.pruning import answer
 from tastemate.operators.similarity import Similarity
 
+# The columns of the results, and their names in the sparse product.
 _EDGE = {"user_id": "row", "neighbour_id": "col", "similarity": "score"}
-_DETAILS = {"place": "place", "variant": "variant", "n_common": "n_terms", "neighbour_rating": "rating"}
+_VOTE = _EDGE | {"movie_id": "key", "deviation": "deviation"}
+_DETAILS = {
+    "place": "place",
+    "variant": "variant",
+    "n_common": "n_terms",
+    "neighbour_id": "col",
+    "neighbour_rating": "rating",
+}
 
 
 @dataclass(frozen=True)
@@ -58,28 +67,33 @@ def nearest_neighbours(similarity: Similarity, rule: Neighbourhood, *details: st
     """``user_id, neighbour_id, similarity, place``, plus ``details``: ``n_common`` or ``variant``."""
     columns = _EDGE | {name: _DETAILS[name] for name in ("place", *details)}
     product = similarity.product(count_overlap=bool(rule.min_common) or "n_common" in details)
-    if rule.k is None:
-        return product.cells(rule.scoring(similarity), list(columns.values()), ALL_PLACES).toDF(*columns)
-    edges = top_cells(product, rule.scoring(similarity), list(columns.values()), rule.k).toDF(*columns)
-    return edges.withColumn("place", F.col("place").cast("int"))
+    request = Request(rule.scoring(similarity), list(columns.values()), rule.k or ALL_PLACES)
+    edges = answer(product, request).toDF(*columns)
+    return edges.withColumn("place", F.col("place").cast("int")) if rule.k else edges
 
 
-def neighbour_votes(similarity: Similarity, rule: Neighbourhood, targets: DataFrame, *details: str) -> DataFrame:
-    """One row per target pair and neighbour of its user who rated its movie.
+def neighbour_votes(
+    similarity: Similarity, rule: Neighbourhood, targets: DataFrame, *details: str, merge: bool = False
+) -> DataFrame:
+    """The votes on each target pair from the neighbours of its user who rated its movie.
 
-    The columns are ``user_id, neighbour_id, similarity, movie_id`` and the neighbour's ``deviation``, plus
-    ``details``: ``place``, ``variant``, ``neighbour_rating`` or a column of doubles in ``targets``, a stored
-    table of distinct pairs. The task that finds the neighbours answers them, so no neighbours are shuffled.
+    ``targets`` is a stored table of distinct pairs. The task that finds the neighbours answers them, so no
+    neighbours are shuffled. A vote has ``user_id, neighbour_id, similarity, movie_id`` and the neighbour's
+    ``deviation``, plus ``details``: ``neighbour_rating``, ``place``, ``variant`` or doubles from ``targets``.
+
+    With ``merge``, the votes on a pair may come as one that has their total weight and weighted deviation.
     """
-    columns = _EDGE | {"movie_id": "key"} | {name: _DETAILS.get(name, name) for name in ("deviation", *details)}
-    passed_on = [name for name in details if name not in _DETAILS]
-    probes = targets.selectExpr("user_id AS row", "movie_id AS key", *passed_on)
+    columns = _VOTE | {name: _DETAILS.get(name, name) for name in details}
+    probes = targets.selectExpr("user_id AS row", "movie_id AS key", *(d for d in details if d not in _DETAILS))
     raters = similarity.raters if "neighbour_rating" in details else similarity.raters.drop("rating")
-    product = Product(stack([similarity.seekers, probes]), raters)
-    if rule.k is None:
-        k = ALL_PLACES if "place" in details else None
-        return product.probe(rule.scoring(similarity), list(columns.values()), k).toDF(*columns)
-    return probe_top_cells(product, rule.scoring(similarity), list(columns.values()), rule.k).toDF(*columns)
+    request = Request(
+        rule.scoring(similarity),
+        list(columns.values()),
+        k=rule.k or (ALL_PLACES if "place" in details else None),
+        probing=True,
+        combine="deviation" if merge else None,
+    )
+    return answer(Product(stack([similarity.seekers, probes]), raters), request).toDF(*columns)
 
 
 def within_places_without_self(k: int) -> str:

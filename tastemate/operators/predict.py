@@ -1,6 +1,7 @@
 """Predicted ratings: the user's mean, moved by the similarity-weighted deviations of the movie's raters."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from functools import partial
 from typing import Protocol
 
 from pyspark.sql import DataFrame
@@ -10,7 +11,7 @@ from tastemate.constants import DEFAULT_K, MIN_TOTAL_SIMILARITY
 from tastemate.functions.ratings import predicted_rating, weighted_mean
 from tastemate.operators.frames import PAIR
 from tastemate.operators.matrix import RatingMatrix
-from tastemate.operators.neighbours import Neighbourhood, neighbour_votes, within_places_without_self
+from tastemate.operators.neighbours import Neighbourhood, neighbour_votes
 from tastemate.operators.similarity import Similarity, cosine_similarity, jaccard_similarity
 from tastemate.operators.skew import HotKeys, find_hot_keys, salted_join
 from tastemate.session import in_parallel
@@ -19,7 +20,8 @@ from tastemate.session import in_parallel
 ALL_RATERS = Neighbourhood(k=None, include_self=True)
 ALL_OTHER_RATERS = Neighbourhood(k=None)
 
-PREDICTORS = ("user_mean", "movie_deviation", "cosine", "jaccard", "knn", "jaccard_knn")
+BASELINE_PREDICTORS = ("user_mean", "movie_deviation")
+NEIGHBOUR_PREDICTORS = ("cosine", "jaccard", "knn", "jaccard_knn")
 
 
 class UserMeans(Protocol):
@@ -68,8 +70,13 @@ def with_predictions(
 
 
 def predict(matrix: RatingMatrix, targets: DataFrame, similarity: Similarity, rule: Neighbourhood) -> DataFrame:
-    """``targets``, a stored table of distinct pairs, with ``baseline`` and ``prediction``."""
-    return with_predictions(with_baseline(targets, matrix), neighbour_votes(similarity, rule, targets))
+    """``targets``, a stored table of distinct pairs, with ``baseline`` and ``prediction``.
+
+    For a neighbourhood of limited size there is also ``n_support``, the neighbours who rated the movie.
+    """
+    votes = neighbour_votes(similarity, rule, targets, merge=rule.k is None)
+    added = ["baseline", "prediction", *(["int(prediction_support) AS n_support"] if rule.k else [])]
+    return with_predictions(with_baseline(targets, matrix), votes).selectExpr(*targets.columns, *added)
 
 
 def movie_profiles(entries: DataFrame) -> DataFrame:
@@ -95,14 +102,21 @@ def baseline_predictions(matrix: RatingMatrix, targets: DataFrame) -> DataFrame:
     return joined.withColumns({"user_mean": baseline, "movie_deviation": predicted_rating(baseline, expected)})
 
 
-def all_predictions(matrix: RatingMatrix, targets: DataFrame, k: int = DEFAULT_K) -> DataFrame:
-    """Add one column per name in ``PREDICTORS``. Each similarity is computed once for both of its uses."""
-    predictions, by_cosine, by_jaccard = in_parallel(
-        targets.sparkSession,
-        lambda: baseline_predictions(matrix, targets),
-        lambda: neighbour_votes(cosine_similarity(matrix), ALL_RATERS, targets, "place"),
-        lambda: neighbour_votes(jaccard_similarity(matrix), ALL_OTHER_RATERS, targets, "place"),
+def neighbour_predictions(
+    matrix: RatingMatrix, targets: DataFrame, names: Sequence[str], k: int = DEFAULT_K
+) -> DataFrame:
+    """The :func:`baseline_predictions`, plus a column for each of the ``NEIGHBOUR_PREDICTORS`` in ``names``."""
+    spark, cosine = targets.sparkSession, cosine_similarity(matrix)
+    predictions, jaccard = in_parallel(
+        spark, lambda: baseline_predictions(matrix, targets), lambda: jaccard_similarity(matrix)
     )
-    cosine_rules = {"cosine": "true", "knn": within_places_without_self(k)}
-    predictions = with_predictions(predictions, by_cosine, cosine_rules)
-    return with_predictions(predictions, by_jaccard, {"jaccard": "true", "jaccard_knn": f"place <= {k}"})
+    predictors = {
+        "cosine": (cosine, ALL_RATERS),
+        "jaccard": (jaccard, ALL_OTHER_RATERS),
+        "knn": (cosine, Neighbourhood(k)),
+        "jaccard_knn": (jaccard, Neighbourhood(k)),
+    }
+    polls = (partial(neighbour_votes, *predictors[name], targets, merge=True) for name in names)
+    for name, votes in zip(names, in_parallel(spark, *polls), strict=True):
+        predictions = with_predictions(predictions, votes, {name: "true"})
+    return predictions

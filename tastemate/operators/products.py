@@ -3,7 +3,7 @@
 The left table holds entries ``(row, key, left_value)`` and the right table ``(key, col, right_value)``. For
 similarities, rows and columns are users and the key is the movie. Entries with the same key meet in the cell
 ``(row, col)``, which has the totals ``dot``, ``left_mass`` and ``right_mass`` (sums of absolute values) and
-``n_terms``. Further columns of either table describe its row or column and are passed along. A left entry
+``n_terms``. Further columns, all doubles, describe an entry's row or column and are passed along. A left entry
 with a null value is a *probe*: it adds nothing, and asks which of its row's chosen columns hold its key.
 
 A join on the key would shuffle one record per multiplication. Instead, rows are hashed into blocks and each
@@ -13,33 +13,29 @@ work, which keeps every block within ``Limits.block_entries``. Rows too large fo
 account, take the join, which spreads them over the whole cluster.
 """
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from functools import cached_property
+from functools import cached_property, partial
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastemate.kernels.blocks import block_multiplier, cell_scorer
-from tastemate.kernels.scoring import Scoring
+from tastemate.kernels.blocks import Request, block_multiplier, cell_scorer
 from tastemate.operators.frames import stack
 from tastemate.operators.ranking import top_per_group
 from tastemate.operators.skew import find_hot_keys, salted_join
-from tastemate.session import Limits, task_count
-from tastemate.sources.scratch import materialize, materialize_counted
+from tastemate.operators.workload import Workload
+from tastemate.session import in_parallel, task_count
+from tastemate.sources.scratch import materialize, materialize_measured
 
 # A value of k that keeps every place.
 ALL_PLACES = 2**62
 
-# Multiplications per block at most, so that a lost task is quick to repeat.
-_BLOCK_PRODUCTS = 200_000_000
-
 _TOTALS = {
-    "dot": "sum(left_value * right_value)",
-    "left_mass": "sum(abs(left_value))",
-    "right_mass": "sum(abs(right_value))",
-    "n_terms": "count(*)",
+    "dot": "sum(zeroifnull(left_value) * right_value)",
+    "left_mass": "sum(abs(zeroifnull(left_value)))",
+    "right_mass": "sum(nvl2(left_value, abs(right_value), 0))",
+    "n_terms": "count(left_value)",
 }
 _WHOLE_NUMBERS = ("n_terms", "variant", "place")
 
@@ -55,18 +51,6 @@ class Product:
     right: DataFrame
     n_cut_lists: int = 0
 
-    def cells(self, scoring: Scoring, columns: Sequence[str], k: int | None = None) -> DataFrame:
-        """The cells that have a ``score``.
-
-        With ``k``, they also get a ``place`` in their row, by score descending and then lowest column, and
-        only the first ``k`` places are kept.
-        """
-        return self._compute(scoring, list(columns), k, probing=False)
-
-    def probe(self, scoring: Scoring, columns: Sequence[str], k: int | None = None) -> DataFrame:
-        """One record per probe and right entry of its key whose cell is among :meth:`cells`."""
-        return self._compute(scoring, list(columns), k, probing=True)
-
     @property
     def terms(self) -> DataFrame:
         return self.left.where("left_value IS NOT NULL")
@@ -76,139 +60,74 @@ class Product:
         return self.left.where("left_value IS NULL")
 
     @cached_property
-    def limits(self) -> Limits:
-        return Limits.of(self.left.sparkSession)
-
-    @cached_property
-    def key_sizes(self) -> DataFrame:
-        """Per key on both sides: ``n_left`` and ``n_right`` entries, and ``work``, their product."""
-        sides = self.left.selectExpr("key", "true AS is_left").union(self.right.selectExpr("key", "false"))
-        sizes = sides.groupBy("key").agg(
-            F.expr("count_if(is_left) AS n_left"), F.expr("count_if(NOT is_left) AS n_right")
-        )
-        return sizes.selectExpr("*", "double(n_left) * n_right AS work").where("work > 0")
-
-    @cached_property
-    def _bands(self) -> list[Row]:
-        """The key sizes summed up by the power of two of ``n_left``: 64 rows at most."""
-        summaries = [
-            F.expr(f"{how}({size}) AS {how}_{size}")
-            for how in ("sum", "max")
-            for size in ("n_left", "n_right", "work")
-        ]
-        return self.key_sizes.groupBy(F.expr("floor(log2(n_left))")).agg(*summaries).collect()
-
-    def total(self, size: str) -> float:
-        """The sum of a column of :attr:`key_sizes`."""
-        return sum(band[f"sum_{size}"] for band in self._bands)
-
-    def largest(self, size: str) -> float:
-        """The maximum of a column of :attr:`key_sizes`."""
-        return max((band[f"max_{size}"] for band in self._bands), default=0)
-
-    @property
-    def _n_cores(self) -> int:
-        return self.left.sparkSession.sparkContext.defaultParallelism
-
-    def _compute(self, scoring: Scoring, columns: list[str], k: int | None, probing: bool) -> DataFrame:
-        large_rows = self._large_rows()
-        if large_rows is None:
-            return self._by_blocks(scoring, columns, k, probing)
-        hot = find_hot_keys(self.left, "row")
-        ordinary = replace(self, left=salted_join(self.left, large_rows, "row", "left_anti", hot))
-        large = replace(self, left=materialize(salted_join(self.left, large_rows, "row", "left_semi", hot)))
-        in_blocks = ordinary._by_blocks(scoring, columns, k, probing)
-        return in_blocks.unionByName(large._by_join(scoring, columns, k, probing))
-
-    def _large_rows(self) -> DataFrame | None:
-        """The rows that would overfill a block or outlast all other tasks, if there are any."""
-        fair_share = max(self.total("work") / self._n_cores, self.limits.hot_key_rows)
-        limit = min(self.limits.block_entries / 2, fair_share)
-        if self.total("n_right") <= limit:
-            return None
-        reach = salted_join(self.left.select("row", "key"), self.key_sizes.select("key", "n_right"), "key")
-        work = reach.groupBy("row").agg(F.sum("n_right").alias("work"))
-        rows, n_rows = materialize_counted(work.where(F.col("work") > limit).select("row"))
-        return rows if n_rows else None
-
-    def _block_count(self) -> int:
-        n_blocks = self._n_cores * max(1, math.ceil(self.total("work") / _BLOCK_PRODUCTS / self._n_cores))
-        while self._entries_per_block(n_blocks) > self.limits.block_entries:
-            n_blocks *= 2
-        return n_blocks
-
-    def _entries_per_block(self, n_blocks: int) -> float:
-        """A list goes to a block at most once, and to no more blocks than it has left entries."""
-        listed = sum(min(band.sum_n_right, band.sum_work / n_blocks) for band in self._bands)
-        return listed + self.total("n_left") / n_blocks
-
-    def _tiles(self, left: DataFrame, split_by: str, per_key: int) -> tuple[DataFrame, DataFrame, list[str]]:
-        """Partition ``left`` and the right table alike, and return them with the columns to join on.
-
-        A key with many entries becomes a grid: each side is cut into pieces, and every piece is repeated for
-        the pieces of the other side. ``left`` has at most ``per_key`` values of ``split_by`` for a key.
-        """
-        right, on, size = self.right, ["key"], self.limits.list_entries
-        if max(self.largest("n_left"), self.largest("n_right")) > size:
-            grid = self.key_sizes.selectExpr(
-                "key",
-                f"ceil(least(n_left, {per_key}) / {size}) AS left_piece",
-                f"ceil(n_right / {size}) AS right_piece",
-            )
-            grid = materialize(grid.where("left_piece > 1 OR right_piece > 1"))
-            left = _on_grid(materialize(left.distinct()), grid, split_by, "left_piece", "right_piece")
-            right = _on_grid(right, grid, "col", "right_piece", "left_piece")
-            on = grid.columns
-        n_tasks = task_count(left.sparkSession)
-        return left.repartition(n_tasks, *on), right.repartition(n_tasks, *on), on
-
-    def _by_blocks(self, scoring: Scoring, columns: list[str], k: int | None, probing: bool) -> DataFrame:
-        n_blocks = self._block_count()
+    def load(self) -> Workload:
+        return Workload.measure(self.left, self.right)
+
+    def compute(self, request: Request) -> DataFrame:
+        """Answer the request from all terms of the product."""
+        ordinary, large = self._split()
+        routes = [ordinary and ordinary._by_blocks, large and large._by_join]
+        return stack(in_parallel(self.left.sparkSession, *(partial(run, request) for run in routes if run)))
+
+    def _split(self) -> tuple["Product | None", "Product | None"]:
+        """The products of the ordinary rows and of the large ones, or None where there are no such rows."""
+        limit = self.load.row_limit()
+        if self.load.n_right <= limit:
+            return self, None
+        reach = salted_join(self.left.select("row", "key"), self.load.keys.select("key", "n_right"), "key")
+        rows = reach.groupBy("row").agg(F.expr(f"sum(greatest(n_right, 1)) > {limit} AS is_large"))
+        rows, found = materialize_measured(rows, some=F.bool_or("is_large"), every=F.bool_and("is_large"))
+        if found["some"] == found["every"]:
+            return (None, self) if found["every"] else (self, None)
+        large_rows, hot = rows.where("is_large").select("row"), find_hot_keys(self.left, "row")
+
+        def part(how: str) -> Product:
+            return replace(self, left=materialize(salted_join(self.left, large_rows, "row", how, hot)))
+
+        return tuple(in_parallel(self.left.sparkSession, lambda: part("left_anti"), lambda: part("left_semi")))
+
+    def _by_blocks(self, request: Request) -> DataFrame:
+        n_blocks = self.load.block_count()
         left = self.left.selectExpr("*", f"int(pmod(xxhash64(row), {n_blocks})) AS block")
-        wanted, right, on = self._tiles(left.select("key", "block"), "block", n_blocks)
+        wanted = left.select("key", "block")
+        if self.load.longest > self.load.limits.hot_key_rows:
+            wanted = wanted.distinct()
+        wanted, right, on = self.load.co_partition(wanted, self.right, "block", n_blocks)
         packed = [name for name in self.right.columns if name != "key"]
         lists = right.groupBy(*on).agg(F.collect_list(F.struct(*packed)).alias("entries"))
         lists = lists.select(*on, *(f"entries.{name}" for name in packed))
         delivered = lists.join(wanted.distinct().hint("shuffle_hash"), on).select("block", "key", *packed)
         # Left entries get empty lists, since writing a run of null lists to Arrow takes quadratic time.
         blocks = stack([left.withColumns(dict.fromkeys(packed, F.array())), delivered])
-        blocks = blocks.repartitionById(min(n_blocks, task_count(left.sparkSession)), "block")
-        multiply = block_multiplier(scoring, columns, k, probing, self.n_cut_lists)
-        return blocks.groupBy("block").applyInArrow(multiply, self._schema(columns))
+        blocks = blocks.repartitionById(min(n_blocks, task_count(left.sparkSession, self.load.work)), "block")
+        multiply = block_multiplier(request, self.n_cut_lists)
+        return blocks.groupBy("block").applyInArrow(multiply, self._schema(request.columns))
 
-    def _matches(self, left: DataFrame) -> DataFrame:
-        left, right, on = self._tiles(left, "row", ALL_PLACES)
-        return left.join(right, on)
-
-    def _by_join(self, scoring: Scoring, columns: list[str], k: int | None, probing: bool) -> DataFrame:
+    def _by_join(self, request: Request) -> DataFrame:
         cell = ["row", "col", "stand_in"] if self.n_cut_lists else ["row", "col"]
         entry_columns = {*self.left.columns, *self.right.columns}
         passed_on = sorted(entry_columns - {*cell, "key", "left_value", "right_value"})
-        totals = [F.expr(f"{sql} AS {name}") for name, sql in _TOTALS.items()]
-        sums = self._matches(self.terms).groupBy(*cell).agg(*totals, *(F.max(c).alias(c) for c in passed_on))
+        totals = _TOTALS | {name: f"max({name})" for name in passed_on}
+        # A cell that only a probe reaches has no terms here, but may get some from a list that was cut.
+        sums = self._matches(self.left if self.n_cut_lists else self.terms).groupBy(*cell)
+        sums = sums.agg(*(F.expr(f"{sql} AS {name}") for name, sql in totals.items()))
         kept = [*sums.columns, "variant", "score"]
-        cells = sums.mapInArrow(cell_scorer(scoring, kept, self.n_cut_lists), self._schema(kept))
-        if k is not None:
-            cells = _first_places(materialize(cells), cell[1:], k, scoring.population)
-        if probing:
-            probes = self._matches(self.probes)
-            cells = probes.join(materialize(cells.drop(*passed_on)), cell)
-        return cells.select(*columns)
+        cells = sums.mapInArrow(cell_scorer(request.scoring, kept, self.n_cut_lists), self._schema(kept))
+        if request.k is not None:
+            cells = _first_places(materialize(cells), cell[1:], request.k, request.scoring.population)
+        if request.probing:
+            cells = self._matches(self.probes).join(materialize(cells.drop(*passed_on)), cell)
+        return cells.select(*request.columns)
+
+    def _matches(self, left: DataFrame) -> DataFrame:
+        left, right, on = self.load.co_partition(left, self.right, "row", self.load.n_left)
+        return left.join(right, on)
 
     def _schema(self, columns: Sequence[str]) -> str:
         types = dict.fromkeys(_WHOLE_NUMBERS, "bigint") | dict(self.left.dtypes + self.right.dtypes)
         return ", ".join(f"{name} {types.get(name, 'double')}" for name in columns)
 
 
-def _on_grid(entries: DataFrame, grid: DataFrame, split_by: str, own: str, other: str) -> DataFrame:
-    """Turn the grid's numbers of pieces into the entry's ``own`` piece and a copy for each ``other`` piece."""
-    return salted_join(entries, grid, "key", "left").selectExpr(
-        *entries.columns,
-        f"pmod(xxhash64({split_by}), coalesce({own}, 1)) AS {own}",
-        f"explode(sequence(0, coalesce({other}, 1) - 1)) AS {other}",
-    )
-
-
 def _first_places(cells: DataFrame, tie_break: list[str], k: int, population: int | None) -> DataFrame:
     ranking = ["row", "variant"]
     first = top_per_group(cells, ranking, [F.desc("score"), *tie_break], k)

@@ -1,4 +1,4 @@
-"""The exact first ``k`` cells of each row of a sparse product, without pairing up a hot key's entries.
+"""Exact answers from a sparse product without pairing up the entries of a hot key.
 
 A movie that everyone rated would make every two users meet. When a few keys cause nearly all the work, their
 lists are cut to a head of the strongest entries, and the tail is accounted for in two ways:
@@ -9,15 +9,16 @@ lists are cut to a head of the strongest entries, and the tail is accounted for
   stand-in gets one of a row's first ``k`` places, no column that the row missed could have.
 
 Rows that a stand-in does reach are searched again with a longer head, and finally with the whole lists.
+Where nothing is ranked and only probes are answered, no head is needed and the whole list moves.
 """
 
 import itertools
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastemate.kernels.scoring import Scoring
+from tastemate.kernels.blocks import Request
 from tastemate.operators.frames import stack
 from tastemate.operators.products import Product
 from tastemate.operators.ranking import top_per_group
@@ -37,43 +38,76 @@ _DOMINANT_SHARE = 0.75
 _LEVEL_DECIMALS = 12
 
 
-def top_cells(product: Product, scoring: Scoring, columns: Sequence[str], k: int) -> DataFrame:
-    """The result of ``product.cells(scoring, columns, k)``, in linear time where a hot key dominates."""
-    settled = []
-    for depth in (min(factor * k, _MAX_HEAD) for factor in _HEAD_FACTORS):
-        keys = dominant_keys(product, scoring.max_cut_lists, depth)
+def answer(product: Product, request: Request) -> DataFrame:
+    """The result of ``product.compute(request)``, by pruning where a hot key dominates."""
+    if request.k is None:
+        return _probe_all(product, request) if request.probing else product.compute(request)
+    return _probe_first_places(product, request) if request.probing else _first_places(product, request)
+
+
+def _first_places(product: Product, request: Request) -> DataFrame:
+    settled, marked = [], request._replace(columns=sorted({*request.columns, "row", "stand_in"}))
+    for depth in (min(factor * request.k, _MAX_HEAD) for factor in _HEAD_FACTORS):
+        keys = dominant_keys(product, request.scoring.max_cut_lists, depth)
         if not keys:
             break
-        shortened = _shorten(product, keys, depth, scoring.strength)
-        found = materialize(shortened.cells(scoring, sorted({*columns, "row", "stand_in"}), k))
+        found = materialize(_shorten(product, keys, depth, request.scoring.strength).compute(marked))
         open_rows, n_open = materialize_counted(found.where("stand_in > 0").select("row").distinct())
         if not n_open:
-            return stack([*settled, found.select(*columns)])
-        settled.append(found.join(open_rows, "row", "left_anti").select(*columns))
-        product = Product(materialize(salted_join(product.left, open_rows, "row", "left_semi")), product.right)
-    return stack([*settled, product.cells(scoring, columns, k)])
+            return stack([*settled, found.select(*request.columns)])
+        settled.append(found.join(open_rows, "row", "left_anti").select(*request.columns))
+        open_entries = materialize(salted_join(product.left, open_rows, "row", "left_semi"))
+        product = Product(open_entries, product.right)
+    return stack([*settled, product.compute(request)])
 
 
-def probe_top_cells(product: Product, scoring: Scoring, columns: Sequence[str], k: int) -> DataFrame:
-    """The result of ``product.probe(scoring, columns, k)``.
+def _probe_first_places(product: Product, request: Request) -> DataFrame:
+    """With a hot key, a probe looks its key up in the row's ``k`` columns instead of walking its list."""
+    if not dominant_keys(product, request.scoring.max_cut_lists, request.k):
+        return product.compute(request)
+    cells = Request(request.scoring, ["row", "col", "variant", "score", "place"], request.k)
+    chosen = materialize(_first_places(Product(product.terms, product.right), cells))
+    return salted_join(product.probes, chosen, "row").join(product.right, ["key", "col"]).select(*request.columns)
 
-    Where a hot key dominates, a probe looks its key up in the row's ``k`` columns instead of walking its list.
-    """
-    if not dominant_keys(product, scoring.max_cut_lists, k):
-        return product.probe(scoring, columns, k)
-    cell_columns = ["row", "col", "variant", "score", "place"]
-    chosen = materialize(top_cells(Product(product.terms, product.right), scoring, cell_columns, k))
-    return salted_join(product.probes, chosen, "row").join(product.right, ["key", "col"]).select(*columns)
+
+def _probe_all(product: Product, request: Request) -> DataFrame:
+    """Only a row that both holds and probes a hot key has a score with all of its list, and walks it."""
+    keys = dominant_keys(product, request.scoring.max_cut_lists, depth=0)
+    if not keys:
+        return product.compute(request)
+    left, right, is_cut = product.left, product.right, F.col("key").isin(keys)
+    holders, hot_probes = product.terms.where(is_cut), product.probes.where(is_cut)
+
+    def terms_of(probes: DataFrame) -> DataFrame:
+        return salted_join(product.terms, probes.select("row"), "row", "left_semi")
+
+    def ordinary_probes() -> DataFrame:
+        short_left = _carry(_describe_probes(left.where(~is_cut), holders), holders, "row", "left", keys)
+        short_right = _carry(right.where(~is_cut), right.where(is_cut), "col", "right", keys)
+        short_right = short_right.withColumn("stand_in", F.lit(0))
+        return Product(materialize(short_left), materialize(short_right), len(keys)).compute(request)
+
+    def hot_probes_of_holders() -> DataFrame:
+        probes = hot_probes.join(holders, "row", "left_semi")
+        return Product(materialize(terms_of(probes).unionByName(probes)), right).compute(request)
+
+    def hot_probes_of_others() -> DataFrame:
+        probes = materialize(hot_probes.join(holders, "row", "left_anti"))
+        cells = Request(request.scoring, ["row", "col", "variant", "score"])
+        partners = materialize(Product(materialize(terms_of(probes)), right).compute(cells))
+        return salted_join(partners, probes, "row").join(right, ["key", "col"]).select(*request.columns)
+
+    return stack(in_parallel(left.sparkSession, ordinary_probes, hot_probes_of_holders, hot_probes_of_others))
 
 
 def dominant_keys(product: Product, n_keys: int, depth: int) -> list[int]:
     """Up to ``n_keys`` keys with lists longer than ``depth`` that cause most of the work between them."""
-    needed = max(_DOMINANT_SHARE * product.total("work"), product.limits.pruning_products)
-    if n_keys * product.largest("work") < needed:
+    needed = max(_DOMINANT_SHARE * product.load.work, product.load.limits.pruning_products)
+    if n_keys * product.load.heaviest < needed:
         return []
-    long_lists = product.key_sizes.where(F.col("n_right") > depth)
+    long_lists = product.load.keys.where(F.col("n_right") > depth)
     largest = long_lists.orderBy(F.desc("work"), "key").limit(n_keys).collect()
-    other_work = product.total("work") - sum(key.work for key in largest)
+    other_work = product.load.work - sum(key.work for key in largest)
     worthwhile = [key for key in largest if key.work > other_work / 2]
     return [key.key for key in worthwhile] if sum(key.work for key in worthwhile) >= needed else []
 
@@ -111,6 +145,16 @@ def _carry(entries: DataFrame, cut: DataFrame, owner: str, side: str, keys: list
     return salted_join(entries, cut.groupBy(owner).agg(*values), owner, "left")
 
 
+def _describe_probes(entries: DataFrame, terms: DataFrame) -> DataFrame:
+    """Fill in the columns that describe a row, which probes lack, from the row's ``terms``."""
+    names = [name for name in entries.columns if name not in ("row", "key", "left_value")]
+    if not names:
+        return entries
+    rows = terms.groupBy("row").agg(F.max(F.struct(*names)).alias("own"))
+    filled = {name: F.coalesce(name, f"own.{name}") for name in names}
+    return materialize(salted_join(entries, rows, "row", "left").withColumns(filled).drop("own"))
+
+
 def _envelope(tails: DataFrame) -> list[dict]:
     """Per key and end of the strengths, two entries that between them are as good as any in the tail.
 

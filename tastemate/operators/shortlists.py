@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tastemate.constants import DEFAULT_K
-from tastemate.kernels.blocks import cell_scorer
+from tastemate.kernels.blocks import Request, cell_scorer
 from tastemate.kernels.scoring import Scoring, may_reach
 from tastemate.operators.frames import hash_sample, named
 from tastemate.operators.matrix import RatingMatrix
@@ -47,10 +47,10 @@ def close_jaccard_pairs(matrix: RatingMatrix, threshold: float, list_length: int
 
 def _thinning_pays(product: Product, list_length: int) -> bool:
     """Whether cutting all lists to ``list_length`` would at least halve the work."""
-    if product.largest("n_right") <= 2 * list_length:
+    if product.load.longest <= 2 * list_length:
         return False
-    remaining = product.key_sizes.agg(F.expr(f"sum(double(n_left) * least(n_right, {list_length}))")).first()[0]
-    return remaining <= product.total("work") / 2
+    remaining = product.load.keys.agg(F.expr(f"sum(double(n_left) * least(n_right, {list_length}))")).first()[0]
+    return remaining <= product.load.work / 2
 
 
 def _close_pairs(similarity: Similarity, threshold: float, list_length: int, slack: str, reach: str) -> DataFrame:
@@ -60,11 +60,13 @@ def _close_pairs(similarity: Similarity, threshold: float, list_length: int, sla
     close pair still meets on some movie. ``slack`` is the most that the movies left out add to a dot product.
     Both are SQL over ``squares``, the sum of the squared values left out, and the user's ``all_squares``.
     """
-    whole = similarity.product()
-    thinned = _thinning_pays(whole, list_length)
-    product = _without_popular(whole, list_length, slack, f"{reach} < {threshold - _SLACK_MARGIN}") if thinned else whole
+    if threshold <= 0:
+        raise ValueError(f"The threshold must be positive, not {threshold}.")
+    product = similarity.product()
+    if thinned := _thinning_pays(product, list_length):
+        product = _without_popular(product, list_length, slack, f"{reach} < {threshold - _SLACK_MARGIN}")
     score = partial(may_reach, similarity.measure, threshold=threshold, has_slack=thinned)
-    pairs = product.cells(Scoring(score), ["row", "col", "score"])
+    pairs = product.compute(Request(Scoring(score), ["row", "col", "score"]))
     if thinned:
         pairs = exact_scores(similarity, materialize(pairs.drop("score"))).where(F.col("score") >= threshold)
     return pairs.toDF("user_a", "user_b", "similarity")
@@ -72,7 +74,7 @@ def _close_pairs(similarity: Similarity, threshold: float, list_length: int, sla
 
 def _without_popular(product: Product, list_length: int, slack: str, is_spare: str) -> Product:
     """The product of a matrix with itself, less each user's spare bands of movies, most popular band first."""
-    popular = product.key_sizes.where(F.col("n_right") > list_length)
+    popular = product.load.keys.where(F.col("n_right") > list_length)
     bands = materialize(popular.selectExpr("key", "ceil(4 * log2(n_right)) AS band"))
     entries = materialize(salted_join(product.right, bands, "key", "left").fillna({"band": 0}))
     user = Window.partitionBy("col")

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 
 from tastemate.constants import LIKE_QUANTILE
 from tastemate.kernels import scoring
+from tastemate.kernels.blocks import Request
 from tastemate.operators.likes import mark_likes
 from tastemate.operators.matrix import RatingMatrix
 from tastemate.operators.products import Product
@@ -70,13 +71,13 @@ def jaccard_similarity(matrix: RatingMatrix, quantile: float = LIKE_QUANTILE) ->
     marked = materialize(mark_likes(matrix, quantile))
     return Similarity(
         marked.where("is_liked").selectExpr(
-            "user_id AS row", "movie_id AS key", "1d AS left_value", "n_liked AS left_size"
+            "user_id AS row", "movie_id AS key", "1d AS left_value", "double(n_liked) AS left_size"
         ),
         marked.selectExpr(
             "movie_id AS key",
             "user_id AS col",
             "double(is_liked) AS right_value",
-            "n_liked AS right_size",
+            "double(n_liked) AS right_size",
             *_RATING_COLUMNS,
         ),
         scoring.jaccard,
@@ -85,26 +86,26 @@ def jaccard_similarity(matrix: RatingMatrix, quantile: float = LIKE_QUANTILE) ->
     )
 
 
-def _each_pair_once(similarity: Similarity) -> scoring.Scoring:
-    return scoring.Scoring(partial(scoring.each_pair_once, similarity.measure))
+def _each_pair_once(similarity: Similarity, *columns: str) -> Request:
+    once = scoring.Scoring(partial(scoring.each_pair_once, similarity.measure))
+    return Request(once, ["row", "col", "score", *columns])
 
 
 def cosine_of_pairs(matrix: RatingMatrix) -> DataFrame:
     """``user_a < user_b, similarity, n_common`` for every two users who rated a common movie."""
     cosine = cosine_similarity(matrix)
-    cells = cosine.product(count_overlap=True).cells(_each_pair_once(cosine), ["row", "col", "score", "n_terms"])
+    cells = cosine.product(count_overlap=True).compute(_each_pair_once(cosine, "n_terms"))
     return cells.toDF("user_a", "user_b", "similarity", "n_common")
 
 
 def jaccard_of_pairs(matrix: RatingMatrix, quantile: float = LIKE_QUANTILE) -> DataFrame:
     """``user_a < user_b, n_both, n_either, similarity`` for every two users who like a common movie."""
     jaccard = jaccard_similarity(matrix, quantile)
-    columns = ["row", "col", "dot", "left_size", "right_size", "score"]
-    cells = jaccard.product().cells(_each_pair_once(jaccard), columns)
+    cells = jaccard.product().compute(_each_pair_once(jaccard, "dot", "left_size", "right_size"))
     return cells.selectExpr(
         "row AS user_a",
         "col AS user_b",
         "bigint(dot) AS n_both",
-        "left_size + right_size - bigint(dot) AS n_either",
+        "bigint(left_size + right_size - dot) AS n_either",
         "score AS similarity",
     )

@@ -1,25 +1,40 @@
 """Joins and per-key totals that stay balanced when one key holds a large share of the rows.
 
 Adaptive execution splits a skewed join only if both sides come straight from a shuffle, and never splits a
-window. These helpers find the hot keys with one pre-aggregated count and spread just those.
+window. These helpers find the hot keys with one light scan and spread just those.
 """
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tastemate.operators.frames import named
-from tastemate.session import Limits, task_count
+from tastemate.operators.frames import estimated_bytes, named
+from tastemate.session import Limits, shuffle_partitions, task_count
 
 # Any key beyond the largest ones holds less than this fraction of the rows, and needs no special care.
 MAX_HOT_KEYS = 10_000
 
+# Sizes are estimated from so many rows that a key on the verge of being hot is seen about this often.
+_SIGHTINGS = 200
+
+# What a row of ids and ratings takes in a stored table, roughly.
+_BYTES_PER_ROW = 8
+
 AttachTotals = Callable[..., DataFrame]
 
 
+def salt_count(spark: SparkSession) -> int:
+    """Several salts per shuffle partition, so that hashing them fills the partitions evenly."""
+    return 4 * shuffle_partitions(spark)
+
+
+def _tasks_for(rows: DataFrame) -> int:
+    return task_count(rows.sparkSession, estimated_bytes(rows) / _BYTES_PER_ROW)
+
+
 @dataclass(frozen=True)
 class HotKeys:
     """The values of an integer column that have too many rows for one task. False if there are none."""
@@ -36,24 +51,27 @@ class HotKeys:
 
     def salt(self, facts: DataFrame) -> DataFrame:
         """Deal the rows of each hot key out over the salts, by their content so that a retry agrees."""
-        salt = F.pmod(F.xxhash64(*facts.columns), F.lit(task_count(facts.sparkSession)))
+        salt = F.pmod(F.xxhash64(*facts.columns), F.lit(salt_count(facts.sparkSession)))
         return facts.withColumn("salt", F.when(self.matches, salt).otherwise(0).cast("int"))
 
     def replicate(self, lookup: DataFrame) -> DataFrame:
         """Repeat the rows of each hot key for every salt."""
-        last = F.when(self.matches, task_count(lookup.sparkSession) - 1).otherwise(0)
+        last = F.when(self.matches, salt_count(lookup.sparkSession) - 1).otherwise(0)
         return lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), last)))
 
 
 def find_hot_keys(rows: DataFrame, key: str) -> HotKeys:
-    """Count the rows per key. ``rows`` should be cheap to read again, such as a filtered table."""
+    """Estimate which keys are hot. ``rows`` should be cheap to read again, such as a filtered table.
+
+    The answer only decides how a key's rows are partitioned; either way all of them are processed.
+    """
     limits = Limits.of(rows.sparkSession)
-    estimated_bytes = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    if estimated_bytes <= limits.small_table_bytes:
+    if estimated_bytes(rows) <= limits.small_table_bytes:
         return HotKeys(key)
-    sizes = rows.where(F.isnotnull(key)).groupBy(key).count()
-    largest = sizes.where(F.col("count") > limits.hot_key_rows).orderBy(F.desc("count")).limit(MAX_HOT_KEYS)
-    return HotKeys(key, tuple(row[key] for row in largest.collect()))
+    fraction = min(_SIGHTINGS / limits.hot_key_rows, 1.0)
+    sizes = rows.select(key).dropna().sample(fraction, seed=0).groupBy(key).count()
+    hot = sizes.where(F.col("count") > fraction * limits.hot_key_rows)
+    return HotKeys(key, tuple(row[key] for row in hot.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect()))
 
 
 def salted_join(
@@ -73,12 +91,14 @@ def salted_join(
 @contextmanager
 def repeated_join(facts: DataFrame, key: str) -> Iterator[Callable[..., DataFrame]]:
     """A :func:`salted_join` for loops: ``facts`` is shuffled and cached once, and only the lookups move."""
-    hot = find_hot_keys(facts, key)
+    hot, n_tasks = find_hot_keys(facts, key), _tasks_for(facts)
     on = [key, "salt"] if hot else [key]
-    placed = (hot.salt(facts) if hot else facts).repartition(task_count(facts.sparkSession), *on).persist()
+    placed = (hot.salt(facts) if hot else facts).repartition(n_tasks, *on).persist()
 
     def join(lookup: DataFrame, how: str = "inner") -> DataFrame:
         lookup = hot.replicate(lookup) if hot else lookup
+        if n_tasks != shuffle_partitions(facts.sparkSession):
+            lookup = lookup.repartition(n_tasks, *on)
         return placed.join(lookup.hint("shuffle_hash"), on, how).drop("salt")
 
     try:
@@ -104,8 +124,8 @@ def with_key_totals(
     def by_broadcast(frame: DataFrame, **totals: Column) -> DataFrame:
         return frame.join(F.broadcast(frame.groupBy(key).agg(*named(**totals))), key)
 
-    hot = find_hot_keys(rows, key)
+    hot, n_tasks = find_hot_keys(rows, key), _tasks_for(rows)
     if not hot:
-        return build(rows.repartition(key), by_window)
-    ordinary = build(rows.where(~hot.matches).repartition(key), by_window)
+        return build(rows.repartition(n_tasks, key), by_window)
+    ordinary = build(rows.where(~hot.matches).repartition(n_tasks, key), by_window)
     return ordinary.unionByName(build(rows.where(hot.matches), by_broadcast))

@@ -5,14 +5,15 @@ from pyspark.sql import functions as F
 
 from tastemate.constants import HIGH_RATING
 from tastemate.functions.ratings import clipped
-from tastemate.learning.blend import apply_blend, fit_blend
+from tastemate.learning.blend import BLENDED_NEIGHBOURS, apply_blend, fit_blend
+from tastemate.learning.factor_search import recommend_by_factors
 from tastemate.learning.factors import FactorModel
 from tastemate.learning.likes import LikeModel
 from tastemate.learning.offsets import fit_offsets
 from tastemate.learning.weights import fit_neighbour_weights
 from tastemate.operators.cleaning import latest_ratings
 from tastemate.operators.frames import PAIR
-from tastemate.operators.predict import PREDICTORS, all_predictions
+from tastemate.operators.predict import BASELINE_PREDICTORS, neighbour_predictions
 from tastemate.operators.recommend import with_titles
 from tastemate.plans.inputs import matrix_and_holdout, training_matrix
 from tastemate.session import in_parallel
@@ -22,8 +23,8 @@ from tastemate.sources.tables import read_table, small_table
 
 def blend_predictors(spark: SparkSession, data_dir: str, *, model_dir: str | None = None) -> DataFrame:
     """Learn a blend of the predictors on test pairs whose ids add up to an even number, and apply it to the rest."""
-    predictions = all_predictions(*matrix_and_holdout(spark, data_dir))
-    predictions = materialize(predictions.select(*PAIR, "rating", *PREDICTORS))
+    predictions = neighbour_predictions(*matrix_and_holdout(spark, data_dir), BLENDED_NEIGHBOURS)
+    predictions = materialize(predictions.select(*PAIR, "rating", *BASELINE_PREDICTORS, *BLENDED_NEIGHBOURS))
     is_for_fitting = F.expr("(user_id ^ movie_id) & 1 = 0")
     weights = fit_blend(predictions.where(is_for_fitting))
     write_table(small_table(spark, weights.items(), "input string, weight double"), model_dir, "blend")
@@ -47,7 +48,7 @@ def factor_model_recommendations(spark: SparkSession, data_dir: str, *, model_di
     """Recommend every user's five best unrated catalogue movies by latent factors."""
     matrix, catalogue = training_matrix(spark, data_dir), read_table(spark, data_dir, "movies")
     model = FactorModel.fit(matrix, model_dir or new_folder(spark, "factors"))
-    lists = with_titles(model.recommend(matrix.entries.select(*PAIR), catalogue), catalogue)
+    lists = with_titles(recommend_by_factors(model, matrix.entries.select(*PAIR), catalogue), catalogue)
     return lists.select("user_id", "place", "movie_id", "title", "prediction")
 
 

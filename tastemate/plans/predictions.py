@@ -6,7 +6,13 @@ from tastemate.constants import DEFAULT_K
 from tastemate.operators.frames import PAIR
 from tastemate.operators.model import order_requests, with_vote_weights
 from tastemate.operators.neighbours import Neighbourhood, neighbour_votes
-from tastemate.operators.predict import ALL_OTHER_RATERS, ALL_RATERS, all_predictions, baseline_predictions, predict
+from tastemate.operators.predict import (
+    ALL_OTHER_RATERS,
+    ALL_RATERS,
+    baseline_predictions,
+    neighbour_predictions,
+    predict,
+)
 from tastemate.operators.similarity import cosine_similarity, jaccard_similarity
 from tastemate.plans.inputs import matrix_and_holdout, saved_model
 from tastemate.sources.scratch import write_table
@@ -38,8 +44,7 @@ def predict_jaccard(spark: SparkSession, data_dir: str) -> DataFrame:
 def predict_knn(spark: SparkSession, data_dir: str, *, k: int = DEFAULT_K) -> DataFrame:
     """Predict the test ratings from the user's 30 nearest neighbours by cosine."""
     matrix, test = matrix_and_holdout(spark, data_dir)
-    predictions = predict(matrix, test, cosine_similarity(matrix), Neighbourhood(k))
-    return predictions.selectExpr(*_PREDICTION, "int(prediction_support) AS n_support")
+    return predict(matrix, test, cosine_similarity(matrix), Neighbourhood(k)).select(*_PREDICTION, "n_support")
 
 
 def predict_jaccard_knn(spark: SparkSession, data_dir: str, *, k: int = DEFAULT_K) -> DataFrame:
@@ -50,8 +55,9 @@ def predict_jaccard_knn(spark: SparkSession, data_dir: str, *, k: int = DEFAULT_
 
 def weighted_deviations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show, per test pair and similarity measure, the raters' weighted deviation and the weight behind it."""
-    figures = [f"{measure}_{figure}" for measure in ("cosine", "jaccard") for figure in ("deviation", "weight")]
-    return all_predictions(*matrix_and_holdout(spark, data_dir)).select(*PAIR, "baseline", *figures)
+    measures = ("cosine", "jaccard")
+    figures = [f"{measure}_{figure}" for measure in measures for figure in ("deviation", "weight")]
+    return neighbour_predictions(*matrix_and_holdout(spark, data_dir), measures).select(*PAIR, "baseline", *figures)
 
 
 def explain_predictions(spark: SparkSession, data_dir: str, *, k: int = DEFAULT_K) -> DataFrame:

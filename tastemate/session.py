@@ -1,5 +1,6 @@
 """The Spark session, the size limits read from it, and running independent steps side by side."""
 
+import math
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
@@ -11,6 +12,9 @@ from pyspark.sql import SparkSession
 
 SETTING_PREFIX = "spark.tastemate."
 
+_SMALLEST_TASK_ROWS = 20_000
+_FULL_TASK_ROWS = 1_000_000
+
 
 @dataclass(frozen=True)
 class Limits:
@@ -43,18 +47,39 @@ def get_session(app_name: str = "tastemate", settings: dict[str, str] | None = N
         "spark.ui.enabled": "false",
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+        # Iterative jobs run more distinct stages than the default cache of generated code holds.
+        "spark.sql.codegen.cache.maxEntries": "2000",
+        # Blocks are bounded already, and measuring an Arrow batch after every row doubles the cost of writing it.
+        "spark.sql.execution.arrow.maxBytesPerBatch": str(2**31 - 1),
+        # Conveniences for shared, interactive sessions that slow down the planning of every stage.
+        "spark.sql.artifact.isolation.enabled": "false",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
     return SparkSession.builder.appName(app_name).config(map=defaults | (settings or {})).getOrCreate()
 
 
-def task_count(spark: SparkSession) -> int:
-    """The number of tasks for a stage whose cost Spark cannot tell from the size of its input."""
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+def core_count(spark: SparkSession) -> int:
+    return spark.sparkContext.defaultParallelism
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def task_count(spark: SparkSession, n_rows: float) -> int:
+    """The number of tasks for a stage that costs more than Spark can tell from the bytes of its input.
+
+    It takes all cores as soon as each has something worth a task, and grows up to the shuffle partitions.
+    """
+    n_cores = core_count(spark)
+    busy_cores = min(math.ceil(n_rows / _SMALLEST_TASK_ROWS), n_cores)
+    return max(1, busy_cores, min(math.ceil(n_rows / _FULL_TASK_ROWS), shuffle_partitions(spark)))
 
 
 def in_parallel(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent steps at once, so that their Spark jobs share the cluster, and return their results."""
-    with ThreadPoolExecutor(max(len(steps), 1)) as pool:
+    if len(steps) < 2:
+        return [step() for step in steps]
+    with ThreadPoolExecutor(len(steps)) as pool:
         running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
         return [step.result() for step in running]

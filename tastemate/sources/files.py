@@ -3,7 +3,7 @@
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -23,6 +23,16 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in system.globStatus(location) or [])
 
 
+def write_marked(rows: DataFrame, folder: str) -> None:
+    """Write a new Parquet folder that gets a ``_SUCCESS`` mark once it is complete."""
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder)
+
+
+def marked_folders(spark: SparkSession, pattern: str) -> list[str]:
+    """The folders matching a pattern that :func:`write_marked` has completed."""
+    return [mark.rpartition("/")[0] for mark in matching_paths(spark, f"{pattern}/_SUCCESS")]
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     system, location = locate(spark, path)
     stream = system.open(location)

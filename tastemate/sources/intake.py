@@ -21,10 +21,14 @@ class DeliveryError(ValueError):
     """A strict intake met a bad line, or a file without the declared number of lines."""
 
 
+def _count_lines(deliveries: tuple[DataFrame, ...]) -> DataFrame:
+    return stack(lines.select("file_name") for lines in deliveries).groupBy("file_name").count()
+
+
 def line_counts(manifest: DataFrame, *deliveries: DataFrame) -> DataFrame:
     """``file_name, expected_lines, actual_lines, status`` for every file that is listed or has lines."""
-    counted = stack(lines.select("file_name") for lines in deliveries).groupBy("file_name").count()
-    files = manifest.withColumn("is_listed", F.lit(True)).join(counted, "file_name", "full").fillna({"count": 0})
+    listed = manifest.withColumn("is_listed", F.lit(True))
+    files = listed.join(_count_lines(deliveries), "file_name", "full").fillna({"count": 0})
     return files.selectExpr(
         "file_name",
         "expected_lines",
@@ -38,13 +42,13 @@ def line_counts(manifest: DataFrame, *deliveries: DataFrame) -> DataFrame:
 
 
 def _folder() -> Column:
-    return F.regexp_replace("file_name", r"[^/]*+\z", "").alias("folder")
+    return F.regexp_extract("file_name", r"(?s)\A.*/", 0).alias("folder")
 
 
 def manifest_for(manifest: DataFrame, *deliveries: DataFrame) -> DataFrame:
     """The part of a manifest shared by many senders that lists the folders these lines came from."""
-    files = stack(lines.select("file_name") for lines in deliveries).distinct()
-    return manifest.select("*", _folder()).join(files.select(_folder()).distinct(), "folder", "left_semi").drop("folder")
+    folders = _count_lines(deliveries).where("count > 0").select(_folder()).distinct()
+    return manifest.select("*", _folder()).join(folders, "folder", "left_semi").drop("folder")
 
 
 @dataclass

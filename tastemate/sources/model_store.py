@@ -22,7 +22,7 @@ from tastemate.operators.model import NeighbourModel
 from tastemate.operators.neighbours import Neighbourhood, nearest_neighbours
 from tastemate.operators.similarity import cosine_similarity
 from tastemate.session import in_parallel
-from tastemate.sources.files import matching_paths, publish_text, read_text
+from tastemate.sources.files import marked_folders, matching_paths, publish_text, read_text, write_marked
 
 _ROW_HASH = "xxhash64(user_id, movie_id, rating, rated_at, user_id IS NULL, movie_id IS NULL, rating IS NULL)"
 
@@ -63,14 +63,12 @@ class ModelStore:
 
     def _stage(self, name: str, rows: Callable[[], DataFrame]) -> dict:
         """The place and schema of a finished attempt at a stage, which is made now if there is none."""
-        finished = matching_paths(self.spark, f"{self.path}/{name}/*/_SUCCESS")
-        attempt = f"{name}/{finished[0].split('/')[-2] if finished else uuid4().hex}"
-        if finished:
-            table = self.spark.read.parquet(f"{self.path}/{attempt}")
+        if finished := marked_folders(self.spark, f"{self.path}/{name}/*"):
+            attempt, table = finished[0].rpartition("/")[2], self.spark.read.parquet(finished[0])
         else:
-            table = rows()
-            table.write.parquet(f"{self.path}/{attempt}")
-        return {"path": attempt, "schema": table.schema.toNullable().toDDL()}
+            attempt, table = uuid4().hex, rows()
+            write_marked(table, f"{self.path}/{name}/{attempt}")
+        return {"path": f"{name}/{attempt}", "schema": table.schema.toNullable().toDDL()}
 
     def _read(self, table: dict) -> DataFrame:
         return self.spark.read.schema(StructType.fromDDL(table["schema"])).parquet(f"{self.path}/{table['path']}")

@@ -25,6 +25,10 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, folder: str | None = None):
         self.spark, self.folder = spark, folder or new_folder(spark, type(self).__name__)
 
+    def prepare(self) -> None:
+        """Give the tables their first content, unless they have it. By default they start empty."""
+        return
+
     def transform(self, stream: DataFrame) -> DataFrame:
         """The streaming part of the job, whose state Spark keeps."""
         return stream
@@ -39,6 +43,7 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Take a batch every ``interval``, such as ``"1 minute"``; without one, stop when caught up."""
+        self.prepare()
         writer = self.transform(stream).writeStream.outputMode(self.output_mode).foreachBatch(self._take)
         writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
         return writer.option("checkpointLocation", f"{self.folder}/checkpoint").start()

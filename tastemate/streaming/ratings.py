@@ -8,6 +8,7 @@ from tastemate.operators.feed import RatingTable, newest_events, valid_events
 from tastemate.operators.frames import named
 from tastemate.operators.matrix import normalize, user_profiles
 from tastemate.operators.skew import salted_join
+from tastemate.session import in_parallel
 from tastemate.sources.scratch import materialize
 from tastemate.sources.versioned import KeyedTable
 from tastemate.streaming.job import StreamJob
@@ -43,8 +44,14 @@ class UserStatistics(StreamJob):
         schema = "user_id bigint, n_ratings bigint, mean_rating double, norm double"
         self.ratings = RatingTable(spark, f"{self.folder}/ratings")
         self.users = KeyedTable(spark, f"{self.folder}/users", schema, ["user_id"])
-        self.ratings.load(log)
-        self.users.create(lambda: user_profiles(normalize(self.ratings.read(version=0), latest_by=None)))
+        self.log = log
+
+    def prepare(self) -> None:
+        in_parallel(
+            self.spark,
+            lambda: self.ratings.load(self.log),
+            lambda: self.users.create(lambda: user_profiles(normalize(self.log))),
+        )
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return valid_events(stream)

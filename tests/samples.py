@@ -73,7 +73,7 @@ def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
     steady = [(200, seen, 3.3, day(9)) for seen in (1, 2, 3)] + [(201, 1, 5.0, None), (202, 900, 1.0, day(1))]
     strangers = [(999, 1, 4.0, day(3)), (1, 999, 2.0, day(3)), (999, 999, 5.0, None), (135, 4, 4.0, day(2))]
     events = [
-        (n, dice.choice([user(), user(), 500]), movie(), dice.choice(stars + [0.0] * 6), day(40 * (n % 11)), day(365 + n % 5))
+        (n, user() if n % 3 else 500, movie(), dice.choice(stars + [0.0] * 6), day(40 * (n % 11)), day(365 + n % 5))
         for n in range(120)
     ] + [(900, 202, 900, 0.0, day(1), day(366))]
     requests = [(n // 9, dice.choice([users[n // 9], user(), 999]), movie(), day(370)) for n in range(200)]
@@ -106,7 +106,7 @@ def _rating_lines(dice: random.Random, folder: str, separator: str) -> list[tupl
     lines = [None, *(line.replace("|", separator) for line in good + damaged)]
     dice.shuffle(lines)
     sets = dice.choices(["train", "test", "spare"], [15, 4, 1], k=len(lines))
-    return [(3 * n - 50, f"{folder}/{name}", name, line) for n, (name, line) in enumerate(zip(sets, lines, strict=True))]
+    return [(3 * n - 50, f"{folder}/{sets[n]}", sets[n], line) for n, line in enumerate(lines)]
 
 
 def _profile_lines(dice: random.Random) -> list[tuple]:

@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from tastemate.learning.factor_search import recommend_by_factors
 from tastemate.learning.factors import FactorModel
 from tastemate.learning.likes import LikeModel
 from tastemate.plans import learned
@@ -30,7 +31,9 @@ def test_offsets_solve_the_ridge_regression(spark, set_limits, awkward_dir, awkw
     solution = np.linalg.solve(gram, design.T @ (dense.stars[dense.rated] - dense.global_mean))
     of_user = dict(zip(dense.users, solution, strict=False))
     of_movie = dict(zip(dense.movies, solution[len(dense.users) :], strict=True))
-    expected = [(u, i, r, np.clip(dense.global_mean + of_user.get(u, 0) + of_movie.get(i, 0), 1, 5)) for u, i, r in test]
+    expected = [
+        (u, i, r, np.clip(dense.global_mean + of_user.get(u, 0) + of_movie.get(i, 0), 1, 5)) for u, i, r in test
+    ]
     set_limits(**limits)
     assert_rows(learned.bias_baseline(spark, awkward_dir), expected, tolerance=1e-7)
 
@@ -92,15 +95,17 @@ def test_factor_recommendations_equal_scoring_every_movie(spark, set_limits, awk
     model, catalogue = FactorModel.load(spark, str(tmp_path)), read_table(spark, awkward_dir, "movies")
     users, movies = model.users.collect(), model.movies.join(catalogue, "movie_id").collect()
     scores = [
-        (u.user_id, m.movie_id, model.global_mean + u.user_offset + m.movie_offset + np.dot(u.user_factors, m.movie_factors))
+        (u.user_id, m.movie_id, u.user_offset + m.movie_offset + np.dot(u.user_factors, m.movie_factors))
         for u in users
         for m in movies
         if not dense.rated[dense.user_no[u.user_id], dense.movie_no[m.movie_id]]
     ]
-    expected = [(*row[:3], np.clip(row[3], 1, 5)) for row in first_places(scores, lambda s: (-s[2], s[1]), 5)]
+    best = first_places(scores, lambda score: (-score[2], score[1]), 5)
+    expected = [(*row[:3], np.clip(model.global_mean + row[3], 1, 5)) for row in best]
     assert len(users) == len(dense.users)
     assert_rows(lists.drop("title"), expected)
-    assert_rows(model.recommend(frame(spark, latest_rows(awkward_dir)), catalogue, shelf_size=1), expected)
+    rated = frame(spark, latest_rows(awkward_dir))
+    assert_rows(recommend_by_factors(model, rated, catalogue, shelf_size=1), expected)
 
 
 def test_like_probability_beats_the_overall_share_and_can_be_loaded(spark, medium_dir, tmp_path):

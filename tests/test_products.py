@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from tastemate.kernels.blocks import places
 from tastemate.operators import pruning
 from tastemate.operators.neighbours import Neighbourhood, nearest_neighbours
-from tastemate.operators.predict import ALL_RATERS, predict
+from tastemate.operators.predict import ALL_OTHER_RATERS, ALL_RATERS, predict
 from tastemate.operators.products import Product
 from tastemate.operators.recommend import best_audience, recommend_liked_movies, recommend_movies
 from tastemate.operators.similarity import cosine_similarity, jaccard_similarity
@@ -22,7 +22,7 @@ from tests.dense import DenseModel, first_places
 from tests.samples import frame, matrix_of, random_ratings
 
 ROUTES = {
-    "one block per core": {},
+    "one block": {},
     "many blocks and split lists": {"block_entries": 700, "list_entries": 4},
     "large rows by join": {"block_entries": 120, "list_entries": 7, "small_table_bytes": 0, "hot_key_rows": 15},
 }
@@ -53,13 +53,13 @@ def assert_predictions(spark, matrix, dense: DenseModel, rule: Neighbourhood) ->
 @pytest.fixture
 def multiplications(monkeypatch):
     """The work of each product that was computed, and whether its lists were cut."""
-    log, compute = [], Product._compute
+    log, compute = [], Product.compute
 
-    def recording(product, *args, **keywords):
-        log.append((product.total("work"), product.n_cut_lists > 0))
-        return compute(product, *args, **keywords)
+    def recording(product, request):
+        log.append((product.load.work, product.n_cut_lists > 0))
+        return compute(product, request)
 
-    monkeypatch.setattr(Product, "_compute", recording)
+    monkeypatch.setattr(Product, "compute", recording)
     return log
 
 
@@ -98,7 +98,7 @@ def test_a_movie_that_all_rated_does_not_pair_up_all_users(spark, set_limits, mu
     matrix = matrix_of(spark, ratings)
     assert_neighbours(matrix, DenseModel(ratings), measure, Neighbourhood(3))
     whole = {"cosine": cosine_similarity, "jaccard": jaccard_similarity}[measure](matrix).product()
-    assert sum(work for work, _ in multiplications) < whole.total("work") / 4
+    assert sum(work for work, _ in multiplications) < whole.load.work / 4
 
 
 @pytest.mark.parametrize(
@@ -114,8 +114,21 @@ def test_pruning_several_hit_movies_is_exact(spark, set_limits, multiplications,
         lambda: assert_neighbours(matrix, dense, "cosine", Neighbourhood(20, min_common=(2,))),
         lambda: assert_neighbours(matrix, dense, "jaccard", Neighbourhood(8)),
         lambda: assert_predictions(spark, matrix, dense, Neighbourhood(10)),
+        lambda: assert_predictions(spark, matrix, dense, ALL_RATERS),
     )
-    assert sum(was_cut for _, was_cut in multiplications) >= 4
+    assert sum(was_cut for _, was_cut in multiplications) >= 5
+
+
+@pytest.mark.parametrize("limits", [{}, {"block_entries": 30}], ids=["in blocks", "partly by join"])
+def test_predicting_from_all_raters_of_a_hit_movie_does_not_pair_them_up(spark, set_limits, multiplications, limits):
+    ratings = with_hit_movies(9, 1, 5)
+    test, train = ratings[::5], [rating for number, rating in enumerate(ratings) if number % 5]
+    set_limits(pruning_products=0, **limits)
+    matrix, dense = matrix_of(spark, train), DenseModel(train)
+    weights = dense.nearest(dense.jaccard(), len(dense.users))
+    predictions = predict(matrix, frame(spark, test), jaccard_similarity(matrix), ALL_OTHER_RATERS)
+    assert_rows(predictions.drop("baseline"), [(*row, dense.predict(weights, *row[:2])) for row in test])
+    assert sum(work for work, _ in multiplications) < 10 * len(ratings)
 
 
 def test_pruning_finds_negative_neighbours_of_the_only_dissenter(spark, set_limits, multiplications):

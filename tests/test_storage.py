@@ -9,8 +9,6 @@ from pyspark.sql import functions as F
 
 from tastemate.operators import refresh
 from tastemate.operators.feed import RatingTable
-from tastemate.operators.neighbours import Neighbourhood, nearest_neighbours
-from tastemate.operators.similarity import cosine_similarity
 from tastemate.plans import neighbours_sql, updates
 from tastemate.sources import model_store
 from tastemate.sources.model_store import ModelStore
@@ -18,7 +16,7 @@ from tastemate.sources.scratch import materialize, scratch_scope, shared_folder,
 from tastemate.sources.tables import SCHEMAS, read_table, small_table
 from tastemate.sources.versioned import KeyedTable
 from tests.compare import assert_rows, assert_same, run_sql
-from tests.dense import DenseModel
+from tests.dense import DenseModel, first_places
 from tests.samples import day, matrix_of, random_ratings
 
 
@@ -62,7 +60,9 @@ def test_withdrawals_are_remembered_across_snapshots(spark, tmp_path):
     assert_rows(table.read(), [])
 
 
-@pytest.mark.parametrize("query", [updates.merge_rating_events, updates.refresh_neighbours, updates.refresh_recommendations])
+@pytest.mark.parametrize(
+    "query", [updates.merge_rating_events, updates.refresh_neighbours, updates.refresh_recommendations]
+)
 def test_repeating_an_update_writes_nothing(spark, awkward_dir, tmp_path, query):
     first = query(spark, awkward_dir, folder=str(tmp_path)).toArrow()
     stored = files_in(tmp_path)
@@ -70,21 +70,27 @@ def test_repeating_an_update_writes_nothing(spark, awkward_dir, tmp_path, query)
     assert files_in(tmp_path) == stored
 
 
-def test_a_small_feed_refreshes_few_users_and_equals_a_rebuild(spark, tmp_path):
+def test_small_feeds_refresh_few_users_and_equal_a_rebuild(spark, tmp_path):
     before = random_ratings(8, 300, 60, 12)
     withdrawn = [(user, movie, 0.0) for user, movie, _ in before if user == 7]
     added = [(999, 1, 5.0), (999, 2, 1.0), (8, 61, 5.0)]
+    came_and_went = [(998, 3, 5.0), (998, 4, 1.0), (998, 3, 0.0), (998, 4, 0.0)]
     after = [rating for rating in before if rating[0] != 7] + added
     log = small_table(spark, [(*rating, day(0)) for rating in before], SCHEMAS["ratings"])
-    events = [(n, *event, day(1), day(1)) for n, event in enumerate(withdrawn + added)]
-    table = refresh.neighbour_table(spark, str(tmp_path))
-    refresh.update_neighbours(table, log, small_table(spark, events, SCHEMAS["rating_events"]), k=4)
-    dense = DenseModel(after)
-    assert_rows(table.read(), dense.edges(dense.cosine(), 4))
+    events = [(n, *event, day(1), day(1)) for n, event in enumerate(withdrawn + added + came_and_went)]
+    catalogue = spark.range(100).toDF("movie_id")
+    lists = refresh.recommendation_table(spark, str(tmp_path / "lists"))
+    neighbours = refresh.neighbour_table(spark, str(tmp_path / "neighbours"))
+    for so_far in (events[:-2], events):
+        feed = small_table(spark, so_far, SCHEMAS["rating_events"])
+        refresh.update_recommendations(lists, neighbours, log, feed, catalogue, k=4)
 
-    old = materialize(nearest_neighbours(cosine_similarity(matrix_of(spark, before)), Neighbourhood(4)))
+    dense = DenseModel(after)
+    assert_rows(neighbours.read(), dense.edges(dense.cosine(), 4))
+    candidates = (candidate[:3] for candidate in dense.candidates(dense.nearest(dense.cosine(), 4)))
+    assert_rows(lists.read(), first_places(candidates, lambda c: (-round(c[2], 9), c[1]), 5))
     changed = small_table(spark, [(7,), (8,), (999,)], "user_id bigint")
-    assert refresh.stale_users(old, matrix_of(spark, after), changed, 4).count() < 75
+    assert refresh.stale_users(neighbours.read(version=0), matrix_of(spark, after), changed, 4).count() < 75
 
 
 def test_a_stopped_build_publishes_nothing_and_resumes(spark, awkward_dir, tmp_path, monkeypatch):

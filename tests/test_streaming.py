@@ -69,7 +69,8 @@ def test_shuffled_batches_with_a_crash_give_the_batch_result(spark, awkward_dir,
 
 def test_an_older_event_does_not_undo_a_withdrawal(spark, tmp_path):
     def after(event_id: int, rating: float, rated_on: int):
-        deliver(tmp_path, "rating_events", event_id, arrow_table("rating_events", [(event_id, 1, 1, rating, day(rated_on), day(400))]))
+        event = arrow_table("rating_events", [(event_id, 1, 1, rating, day(rated_on), day(400))])
+        deliver(tmp_path, "rating_events", event_id, event)
         job = streaming.CurrentRatings(spark, str(tmp_path / "job"))
         return job.catch_up(stream_table(spark, str(tmp_path), "rating_events")).select("rating")
 

@@ -65,7 +65,8 @@ def test_the_separator_is_a_regular_expression(spark, tmp_path):
 
 def test_titles_may_hold_commas_only_in_quotes(spark, tmp_path):
     parsed = parse_profile_lines(lines_of(spark, tmp_path, '1,"Sea, The ""Red""",4', "2,,0", "3,Sea, The,4"))
-    assert_rows(parsed.select("movie_id", "title", "reason"), [(1, 'Sea, The "Red"', None), (2, "", None), (3, None, "bad_title")])
+    expected = [(1, 'Sea, The "Red"', None), (2, "", None), (3, None, "bad_title")]
+    assert_rows(parsed.select("movie_id", "title", "reason"), expected)
 
 
 def test_strict_intake_quarantines_and_stops(spark, tmp_path):
@@ -79,7 +80,12 @@ def test_strict_intake_quarantines_and_stops(spark, tmp_path):
 
 @pytest.mark.parametrize(
     "query",
-    [deliveries.read_tab_ratings, deliveries.read_profile_sheet, deliveries.line_count_check, deliveries.scaled_knn_job],
+    [
+        deliveries.read_tab_ratings,
+        deliveries.read_profile_sheet,
+        deliveries.line_count_check,
+        deliveries.scaled_knn_job,
+    ],
 )
 def test_strict_queries_stop_on_faulty_tables(spark, awkward_dir, query):
     with pytest.raises(DeliveryError):
@@ -115,19 +121,22 @@ def test_sweep_report(files, small_dir, report_of):
     paths = {"train": files / "rating_lines.train", "test": files / "rating_lines.test"}
     report = report_of("knn-sweep", **paths, **{"baseline-mae": 4, "budget-bytes": 1650})
     for row in run_sql(deliveries_sql.KNN_SWEEP_JOB, small_dir).to_pylist():
-        assert report["sizes"][str(row["k"])] == {"mae": pytest.approx(row["mae"]), "storage_bytes": row["storage_bytes"]}
+        size = report["sizes"][str(row["k"])]
+        assert size == {"mae": pytest.approx(row["mae"]), "storage_bytes": row["storage_bytes"]}
     assert report["lowest_adequate"]["k"] == 10
     assert report["memory"] == {"budget_bytes": 1650, "max_users": 10}
 
 
 def test_error_report(files, small_dir, report_of):
-    report = report_of("knn-error", train=files / "export_lines.train", test=files / "export_lines.test", separator="::")
+    paths = {"train": files / "export_lines.train", "test": files / "export_lines.test"}
+    report = report_of("knn-error", **paths, separator="::")
     (expected,) = run_sql(deliveries_sql.SCALED_KNN_JOB, small_dir).to_pylist()
     assert report["test"] == {"pairs": expected["n_test"], "mae": pytest.approx(expected["mae"])}
 
 
 def test_recommendation_report(files, small_dir, report_of):
-    lists = report_of("recommend", data=files / "rating_lines.all", personal=files / "profile_lines.all")["recommendations"]
+    report = report_of("recommend", data=files / "rating_lines.all", personal=files / "profile_lines.all")
+    lists = report["recommendations"]
     assert [len(lists[k]) for k in ("30", "300")] == [5, 5]
     for row in run_sql(deliveries_sql.PERSONAL_RECOMMENDATION_JOB, small_dir).to_pylist():
         entry = lists[str(row.pop("k"))][row.pop("place") - 1]
@@ -143,5 +152,5 @@ def test_model_comparison_report(spark, small_dir, tmp_path):
 def test_queries_can_be_listed_and_run(spark, small_dir, tmp_path, capsys):
     assert main(["list"]) == 0
     assert "knn_topk_self" in capsys.readouterr().out
-    assert main(["query", "knn_topk_self", "--tables", small_dir, "--option", "k=2", "--save", str(tmp_path / "out")]) == 0
+    assert main(["query", "knn_topk_self", f"--tables={small_dir}", "--option=k=2", f"--save={tmp_path}/out"]) == 0
     assert_rows(spark.read.parquet(str(tmp_path / "out")).select("place").distinct(), [(1,), (2,)])
