@@ -1,4 +1,4 @@
-"""The command line: four jobs on text files, and any ready-made query on a folder of Parquet tables."""
+"""The command line: the jobs on text files, and any ready-made query on a folder of Parquet tables."""
 
 import argparse
 import inspect
@@ -25,6 +25,7 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "k": {"type": int, "help": "neighbourhood size"},
     "ks": {"type": int, "nargs": "+", "help": "neighbourhood sizes"},
     "n": {"type": int, "help": "length of a list"},
+    "output": {"metavar": "FOLDER", "required": True, "help": "a new folder for the table"},
     "separator": {"help": "regular expression between the fields"},
 }
 
@@ -49,7 +50,7 @@ def _add_job(commands: Any, name: str, job: Callable, files: dict[str, str], **d
         lines = [read_lines(spark, getattr(args, flag), root) for flag in files]
         intake = Intake(args.manifest and read_manifest(spark, args.manifest), args.strict, args.quarantine)
         figures = job(*lines, args.json, intake=intake, **{option: getattr(args, option) for option in defaults})
-        figures.orderBy(*figures.columns[:2]).show(1000, truncate=False)
+        figures.orderBy(*figures.columns[:2]).show(50, truncate=False)
 
     parser.set_defaults(run=run)
 
@@ -74,6 +75,7 @@ def _run_query(spark: SparkSession, args: argparse.Namespace) -> None:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tastemate", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
+    _add_job(commands, "load", jobs.load_ratings, {"data": "rating files"}, separator=TAB, output=None)
     _add_job(commands, "similarity-report", jobs.similarity_report, _TRAIN_AND_TEST, baseline_mae=BASELINE_MAE)
     sweep = {"ks": SWEEP_KS, "baseline_mae": BASELINE_MAE, "budget_bytes": MEMORY_BUDGET_BYTES}
     _add_job(commands, "knn-sweep", jobs.neighbourhood_sweep, _TRAIN_AND_TEST, **sweep)

@@ -51,11 +51,22 @@ def each_pair_once(measure: Score, cells: Totals) -> np.ndarray:
     return np.where(cells["row"] < cells["col"], measure(cells), np.nan)
 
 
-def may_reach(measure: Score, cells: Totals, *, threshold: float, has_slack: bool) -> np.ndarray:
-    """For each pair once: its similarity at best, given what was left out of the product, if high enough."""
-    if has_slack:
-        best_dot = cells["dot"] + np.maximum(cells["left_slack"], cells["right_slack"])
-        cells = ChainMap({"dot": best_dot}, cells)
+def geometric_mean(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    return np.sqrt(first * second)
+
+
+def may_reach(measure: Score, cells: Totals, *, threshold: float, largest_dot: Callable | None) -> np.ndarray:
+    """For each pair once: its similarity if that is at least ``threshold``.
+
+    If users left spare movies out of the product, it is the similarity at best. What is missing lies within one
+    user's spare movies and the other's popular ones, and ``largest_dot`` bounds it by their sums of squares.
+    """
+    if largest_dot:
+        missing = np.maximum(
+            largest_dot(cells["left_spare"], cells["right_popular"]),
+            largest_dot(cells["left_popular"], cells["right_spare"]),
+        )
+        cells = ChainMap({"dot": cells["dot"] + missing}, cells)
     best = each_pair_once(measure, cells)
     return np.where(best >= threshold, best, np.nan)
 

@@ -11,6 +11,7 @@ from tastemate.operators.frames import named
 from tastemate.operators.matrix import RatingMatrix
 from tastemate.operators.skew import find_hot_keys, repeated_join, salted_join, with_key_totals
 from tastemate.sources.scratch import materialize, materialize_counted
+from tastemate.sources.tables import small_table
 
 # Iterations between two cuts of the lineage.
 _STORE_EVERY = 5
@@ -42,7 +43,7 @@ def connected_components(users: DataFrame, links: DataFrame) -> DataFrame:
             edges = salted_join(edges, leaders, "node", hot=hot).select("partner", "leader").toDF("node", "partner")
         edges, n_edges = materialize_counted(edges.where("node != partner").distinct())
 
-    roots = users.selectExpr("user_id AS leader", "user_id AS root").limit(0)
+    roots = small_table(users.sparkSession, [], "leader bigint, root bigint")
     for leaders in reversed(merges):
         followed = salted_join(leaders, roots, "leader", "left")
         roots = followed.selectExpr("node", "coalesce(root, leader)").toDF("leader", "root")
@@ -63,7 +64,8 @@ def influence(matrix: RatingMatrix, neighbours: DataFrame, iterations: int = 20,
     links = materialize(neighbours.select("user_id", "neighbour_id", "place", share.alias("share")))
     n_users = max(matrix.n_users, 1)
     n_isolated = matrix.n_users - links.where("place = 1").count()
-    floor, passed_on = 1 / n_users, links.selectExpr("user_id", "0d AS received", "0L AS n_followers").limit(0)
+    floor = 1 / n_users
+    passed_on = small_table(links.sparkSession, [], "user_id bigint, received double, n_followers bigint")
     with repeated_join(links.drop("place"), "user_id") as from_followers:
         for iteration in range(1, iterations + 1):
             score = floor + damping * F.zeroifnull("received")

@@ -66,7 +66,7 @@ class Neighbourhood:
 def nearest_neighbours(similarity: Similarity, rule: Neighbourhood, *details: str) -> DataFrame:
     """``user_id, neighbour_id, similarity, place``, plus ``details``: ``n_common`` or ``variant``."""
     columns = _EDGE | {name: _DETAILS[name] for name in ("place", *details)}
-    product = similarity.product(count_overlap=bool(rule.min_common) or "n_common" in details)
+    product = similarity.overlaps if rule.min_common or "n_common" in details else similarity.product
     request = Request(rule.scoring(similarity), list(columns.values()), rule.k or ALL_PLACES)
     edges = answer(product, request).toDF(*columns)
     return edges.withColumn("place", F.col("place").cast("int")) if rule.k else edges

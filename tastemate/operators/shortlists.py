@@ -1,81 +1,107 @@
-"""Finding close users when the most popular movies make comparing all co-raters too costly.
+"""Finding close users when popular movies make comparing all co-raters too costly.
 
 Both searches thin out the raters of popular movies, shortlist pairs by what remains, and compute the exact
-similarity for the shortlist alone. Movies with up to ``list_length`` raters are always compared in full.
-Where those make up most of the work anyway, nothing is thinned, since checking a shortlist would cost more
-than it saves.
+similarity for the shortlist alone. Checking a pair costs far more than a multiplication in a block, so each
+search first estimates whether it would save work, and compares all co-raters where it would not.
 """
 
-from dataclasses import replace
+from collections.abc import Callable
+from dataclasses import dataclass, replace
 from functools import partial
 
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tastemate.constants import DEFAULT_K
-from tastemate.kernels.blocks import Request, cell_scorer
-from tastemate.kernels.scoring import Scoring, may_reach
+from tastemate.kernels.blocks import Request
+from tastemate.kernels.scoring import Scoring, geometric_mean, may_reach
 from tastemate.operators.frames import hash_sample, named
 from tastemate.operators.matrix import RatingMatrix
 from tastemate.operators.neighbours import Neighbourhood, nearest_neighbours
 from tastemate.operators.products import Product
+from tastemate.operators.pruning import dominant_keys
 from tastemate.operators.ranking import top_per_group
-from tastemate.operators.similarity import Similarity, cosine_similarity, jaccard_similarity
+from tastemate.operators.similarity import Similarity, cosine_similarity, jaccard_similarity, similarity_of
 from tastemate.operators.skew import salted_join
+from tastemate.operators.workload import Workload
 from tastemate.sources.scratch import materialize
 
-LIST_LENGTH = 256
-
-# The shortlist holds this many candidates per place, and its recall is measured on this many users.
+# A shortlist of neighbours holds this many candidates per place.
 _CANDIDATES_PER_PLACE = 3
-_CHECKED_USERS = 300
 
-# Keeps the slack of a user below the threshold even after similarities lose their last decimals.
-_SLACK_MARGIN = 1e-6
+# The users on whom the recall or the length of a shortlist is measured.
+_TRIAL_USERS = 300
 
+# Keeps what a user leaves out below the threshold even after similarities lose their last decimals.
+_SPARE_MARGIN = 1e-6
 
-def close_cosine_pairs(matrix: RatingMatrix, threshold: float, list_length: int = LIST_LENGTH) -> DataFrame:
-    """``user_a < user_b, similarity`` for the pairs with a cosine of at least a positive ``threshold``."""
-    slack = "sqrt(squares)"
-    return _close_pairs(cosine_similarity(matrix), threshold, list_length, slack, reach=slack)
 
+@dataclass(frozen=True)
+class Thinning:
+    """When to thin.
 
-def close_jaccard_pairs(matrix: RatingMatrix, threshold: float, list_length: int = LIST_LENGTH) -> DataFrame:
-    """``user_a < user_b, similarity`` for the pairs with a Jaccard index of at least a positive ``threshold``."""
-    return _close_pairs(jaccard_similarity(matrix), threshold, list_length, "squares", "squares / all_squares")
+    Attributes:
+        list_length: Movies with up to this many raters are always compared in full.
+        lookup_cost: Looking up one rating for a shortlisted pair, in multiplications.
+    """
+
+    list_length: int = 256
+    lookup_cost: float = 5.0
 
+    def pays(self, load: Workload, n_lookups: float = 0.0) -> bool:
+        """Whether cutting all lists to ``list_length`` would halve the work, the lookups included."""
+        budget = load.work / 2 - self.lookup_cost * n_lookups
+        if load.longest <= 2 * self.list_length or budget <= 0:
+            return False
+        return load.keys.selectExpr(f"sum(double(n_left) * least(n_right, {self.list_length}))").first()[0] <= budget
 
-def _thinning_pays(product: Product, list_length: int) -> bool:
-    """Whether cutting all lists to ``list_length`` would at least halve the work."""
-    if product.load.longest <= 2 * list_length:
-        return False
-    remaining = product.load.keys.agg(F.expr(f"sum(double(n_left) * least(n_right, {list_length}))")).first()[0]
-    return remaining <= product.load.work / 2
 
+def close_cosine_pairs(matrix: RatingMatrix, threshold: float, thinning: Thinning = Thinning()) -> DataFrame:
+    """``user_a < user_b, similarity`` for the pairs with a cosine of at least a positive ``threshold``."""
+    return _close_pairs(cosine_similarity(matrix), threshold, thinning, "sqrt(squares)", geometric_mean)
 
-def _close_pairs(similarity: Similarity, threshold: float, list_length: int, slack: str, reach: str) -> DataFrame:
+
+def close_jaccard_pairs(matrix: RatingMatrix, threshold: float, thinning: Thinning = Thinning()) -> DataFrame:
+    """``user_a < user_b, similarity`` for the pairs with a Jaccard index of at least a positive ``threshold``."""
+    return _close_pairs(jaccard_similarity(matrix), threshold, thinning, "squares / all_squares", np.minimum)
+
+
+def _close_pairs(
+    similarity: Similarity, threshold: float, thinning: Thinning, reach: str, largest_dot: Callable
+) -> DataFrame:
     """Prefix filtering (Bayardo, Ma and Srikant, 2007), which misses no pair.
 
-    Users leave out their most popular movies as long as those alone cannot ``reach`` the threshold, so every
-    close pair still meets on some movie. ``slack`` is the most that the movies left out add to a dot product.
-    Both are SQL over ``squares``, the sum of the squared values left out, and the user's ``all_squares``.
+    Users leave out their most popular movies as long as those alone cannot reach the threshold, so every close
+    pair still meets on some movie. ``reach`` is SQL for the most they could give, from the sum of their
+    ``squares`` and the user's ``all_squares``. ``largest_dot`` bounds a dot product by two sums of squares.
     """
     if threshold <= 0:
         raise ValueError(f"The threshold must be positive, not {threshold}.")
-    product = similarity.product()
-    if thinned := _thinning_pays(product, list_length):
-        product = _without_popular(product, list_length, slack, f"{reach} < {threshold - _SLACK_MARGIN}")
-    score = partial(may_reach, similarity.measure, threshold=threshold, has_slack=thinned)
-    pairs = product.compute(Request(Scoring(score), ["row", "col", "score"]))
-    if thinned:
-        pairs = exact_scores(similarity, materialize(pairs.drop("score"))).where(F.col("score") >= threshold)
-    return pairs.toDF("user_a", "user_b", "similarity")
-
-
-def _without_popular(product: Product, list_length: int, slack: str, is_spare: str) -> Product:
-    """The product of a matrix with itself, less each user's spare bands of movies, most popular band first."""
+
+    def pairs_of(product: Product, bound: Callable | None) -> DataFrame:
+        score = partial(may_reach, similarity.measure, threshold=threshold, largest_dot=bound)
+        return product.compute(Request(Scoring(score), ["row", "col", "score"])).toDF("user_a", "user_b", "similarity")
+
+    whole = similarity.product
+    if thinning.pays(whole.load):
+        thinned = _without_popular(whole, thinning.list_length, f"{reach} < {threshold - _SPARE_MARGIN}")
+        share = min(_TRIAL_USERS / similarity.n_users, 1.0)
+        trial = pairs_of(replace(thinned, left=hash_sample(thinned.left, ["row"], share)), largest_dot)
+        n_lookups = trial.count() / share * whole.load.n_left / similarity.n_users
+        if thinned.load.work + thinning.lookup_cost * n_lookups < whole.load.work:
+            shortlist = materialize(pairs_of(thinned, largest_dot).drop("similarity"))
+            return similarity_of(similarity, shortlist).where(F.col("similarity") >= threshold)
+    return pairs_of(whole, None)
+
+
+def _without_popular(product: Product, list_length: int, is_spare: str) -> Product:
+    """The product of a matrix with itself, less each user's spare bands of movies, most popular band first.
+
+    Each side gets the user's sums of squares over the ``spare`` movies and over all ``popular`` ones.
+    """
     popular = product.load.keys.where(F.col("n_right") > list_length)
-    bands = materialize(popular.selectExpr("key", "ceil(4 * log2(n_right)) AS band"))
+    bands = popular.selectExpr("key", "ceil(4 * log2(n_right)) AS band")
     entries = materialize(salted_join(product.right, bands, "key", "left").fillna({"band": 0}))
     user = Window.partitionBy("col")
     per_band = entries.groupBy("col", "band").agg(F.expr("sum(right_value * right_value) AS band_squares"))
@@ -85,52 +111,38 @@ def _without_popular(product: Product, list_length: int, slack: str, is_spare: s
             "all_squares": F.sum("band_squares").over(user),
         }
     )
-    spare = running.where(f"band > 0 AND {is_spare}").groupBy("col")
-    cuts = spare.agg(*named(first_spare=F.min("band"), right_slack=F.expr(f"max({slack})")))
-    kept = salted_join(entries, cuts, "col", "left").where("first_spare IS NULL OR band < first_spare")
-    right = materialize(kept.drop("band", "first_spare").fillna({"right_slack": 0.0}))
-    mirrored = {"col": "row"} | {name: name.replace("right_", "left_") for name in right.columns if "right_" in name}
-    return Product(right.withColumnsRenamed(mirrored), right)
-
-
-def exact_scores(similarity: Similarity, pairs: DataFrame) -> DataFrame:
-    """``row, col, score`` for those of the stored, distinct user pairs ``row, col`` that share an entry.
-
-    The movies of the user with fewer are looked up among those of the other, so large accounts cost no more.
-    """
-    entries = similarity.product().right.selectExpr("col AS user_id", "key", "right_value AS value")
-    sizes = materialize(entries.groupBy("user_id").count())
-    sized = salted_join(pairs, sizes.toDF("row", "left_size"), "row")
-    sized = salted_join(sized, sizes.toDF("col", "right_size"), "col")
-    ordered = materialize(
-        sized.selectExpr(
-            "*", "if(left_size <= right_size, row, col) AS user_id", "if(left_size <= right_size, col, row) AS other"
-        )
+    cut = named(
+        first_spare=F.expr(f"min(band) FILTER (WHERE {is_spare})"),
+        right_spare=F.expr(f"max(if({is_spare}, squares, 0))"),
+        right_popular=F.max("squares"),
     )
-    terms = salted_join(entries, ordered, "user_id").join(entries.toDF("other", "key", "other_value"), ["other", "key"])
-    dots = terms.groupBy("row", "col", "left_size", "right_size").agg(F.expr("sum(value * other_value) AS dot"))
-    scorer = cell_scorer(Scoring(similarity.measure), ["row", "col", "score"], n_cut_lists=0)
-    return dots.mapInArrow(scorer, "row bigint, col bigint, score double")
+    marked = salted_join(entries, running.where("band > 0").groupBy("col").agg(*cut), "col", "left")
+    kept = marked.where("first_spare IS NULL OR band < first_spare").drop("band", "first_spare")
+    right = materialize(kept.fillna(0.0, ["right_spare", "right_popular"]))
+    left = right.toDF(*("row" if name == "col" else name.replace("right_", "left_") for name in right.columns))
+    return Product(left, right)
 
 
 def approximate_neighbours(
-    matrix: RatingMatrix, k: int = DEFAULT_K, min_recall: float = 0.95, list_length: int = LIST_LENGTH
+    matrix: RatingMatrix, k: int = DEFAULT_K, min_recall: float = 0.95, thinning: Thinning = Thinning()
 ) -> DataFrame:
     """``user_id, neighbour_id, similarity``: most of each user's ``k`` nearest positive neighbours.
 
     Candidates come from the raters who weigh most in each movie. The recall is measured against the exact
     lists of a few hundred users, and the lists of raters are lengthened until it reaches ``min_recall``.
+    If just a few hit movies cause the work, the exact search prunes them for less than a shortlist costs.
     """
     cosine, rule = cosine_similarity(matrix), Neighbourhood(k, positive_only=True)
-    whole, true_lists = cosine.product(), None
-    while _thinning_pays(whole, list_length):
+    whole, true_lists = cosine.product, None
+    is_prunable = dominant_keys(whole, rule.scoring(cosine).max_cut_lists, k)
+    while not is_prunable and thinning.pays(whole.load, _CANDIDATES_PER_PLACE * k * whole.load.n_left):
         if true_lists is None:
-            checked = hash_sample(matrix.users, ["user_id"], _CHECKED_USERS / matrix.n_users)
-            true_lists = materialize(nearest_neighbours(cosine.for_users(checked), rule))
-        found = materialize(_from_heaviest_raters(cosine, k, list_length))
+            trial_users = hash_sample(matrix.users, ["user_id"], _TRIAL_USERS / matrix.n_users)
+            true_lists = materialize(nearest_neighbours(cosine.for_users(trial_users), rule))
+        found = materialize(_from_heaviest_raters(cosine, k, thinning.list_length))
         if _recall(found, true_lists) >= min_recall:
             return found
-        list_length *= 4
+        thinning = replace(thinning, list_length=4 * thinning.list_length)
     return nearest_neighbours(cosine, rule).drop("place")
 
 
@@ -138,9 +150,9 @@ def _from_heaviest_raters(cosine: Similarity, k: int, list_length: int) -> DataF
     heaviest = top_per_group(cosine.raters, ["key"], [F.abs("right_value").desc(), "col"], list_length)
     thinned = replace(cosine, raters=materialize(heaviest.drop("place")))
     shortlist = nearest_neighbours(thinned, Neighbourhood(_CANDIDATES_PER_PLACE * k, positive_only=True))
-    pairs = shortlist.selectExpr("least(user_id, neighbour_id) AS row", "greatest(user_id, neighbour_id) AS col")
-    scored = exact_scores(cosine, materialize(pairs.distinct())).where("score > 0")
-    edges = scored.selectExpr("stack(2, row, col, col, row) AS (user_id, neighbour_id)", "score AS similarity")
+    pairs = shortlist.selectExpr("least(user_id, neighbour_id) AS user_a", "greatest(user_id, neighbour_id) AS user_b")
+    scored = similarity_of(cosine, materialize(pairs.distinct())).where("similarity > 0")
+    edges = scored.selectExpr("stack(2, user_a, user_b, user_b, user_a) AS (user_id, neighbour_id)", "similarity")
     return top_per_group(edges, ["user_id"], [F.desc("similarity"), "neighbour_id"], k).drop("place")
 
 

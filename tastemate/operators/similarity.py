@@ -1,17 +1,18 @@
 """How alike two users are: the cosine of their deviations, or the Jaccard index of their liked movies."""
 
 from dataclasses import dataclass, replace
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tastemate.constants import LIKE_QUANTILE
 from tastemate.kernels import scoring
-from tastemate.kernels.blocks import Request
+from tastemate.kernels.blocks import Request, cell_scorer
 from tastemate.operators.likes import mark_likes
 from tastemate.operators.matrix import RatingMatrix
 from tastemate.operators.products import Product
-from tastemate.operators.skew import salted_join
+from tastemate.operators.skew import find_hot_keys, salted_join
 from tastemate.sources.scratch import materialize
 
 _RATING_COLUMNS = ("rating", "deviation")
@@ -45,12 +46,15 @@ class Similarity:
         wanted = users.selectExpr("user_id AS col")
         return replace(self, raters=materialize(salted_join(self.raters, wanted, "col", "left_semi")))
 
-    def product(self, count_overlap: bool = False) -> Product:
-        """Entries of value 0 cannot change a similarity, and take part only if shared movies are counted."""
-        left, right = self.seekers, self.raters.drop(*_RATING_COLUMNS)
-        if count_overlap:
-            return Product(left, right)
-        return Product(left.where("left_value != 0"), right.where("right_value != 0"))
+    @cached_property
+    def overlaps(self) -> Product:
+        """The product of all entries, whose ``n_terms`` counts the movies that two users share."""
+        return Product(self.seekers, self.raters.drop(*_RATING_COLUMNS))
+
+    @cached_property
+    def product(self) -> Product:
+        """The product without the entries of value 0, which cannot change a similarity."""
+        return Product(self.overlaps.left.where("left_value != 0"), self.overlaps.right.where("right_value != 0"))
 
 
 def cosine_similarity(matrix: RatingMatrix, seekers: RatingMatrix | None = None) -> Similarity:
@@ -94,14 +98,14 @@ def _each_pair_once(similarity: Similarity, *columns: str) -> Request:
 def cosine_of_pairs(matrix: RatingMatrix) -> DataFrame:
     """``user_a < user_b, similarity, n_common`` for every two users who rated a common movie."""
     cosine = cosine_similarity(matrix)
-    cells = cosine.product(count_overlap=True).compute(_each_pair_once(cosine, "n_terms"))
+    cells = cosine.overlaps.compute(_each_pair_once(cosine, "n_terms"))
     return cells.toDF("user_a", "user_b", "similarity", "n_common")
 
 
 def jaccard_of_pairs(matrix: RatingMatrix, quantile: float = LIKE_QUANTILE) -> DataFrame:
     """``user_a < user_b, n_both, n_either, similarity`` for every two users who like a common movie."""
     jaccard = jaccard_similarity(matrix, quantile)
-    cells = jaccard.product().compute(_each_pair_once(jaccard, "dot", "left_size", "right_size"))
+    cells = jaccard.product.compute(_each_pair_once(jaccard, "dot", "left_size", "right_size"))
     return cells.selectExpr(
         "row AS user_a",
         "col AS user_b",
@@ -109,3 +113,26 @@ def jaccard_of_pairs(matrix: RatingMatrix, quantile: float = LIKE_QUANTILE) -> D
         "bigint(left_size + right_size - dot) AS n_either",
         "score AS similarity",
     )
+
+
+def similarity_of(similarity: Similarity, pairs: DataFrame) -> DataFrame:
+    """Add ``similarity`` to a stored table of distinct pairs ``user_a, user_b``; it is 0 if they share nothing.
+
+    The movies of the user with fewer are looked up among those of the other, so large accounts cost no more.
+    """
+    entries = similarity.product.right.selectExpr("col AS user_id", "key", "right_value AS value")
+    sizes, ends = materialize(entries.groupBy("user_id").count()), {"user_a": "left_size", "user_b": "right_size"}
+    sized = pairs.select(*ends)
+    for end, size in ends.items():
+        sized = salted_join(sized, sizes.toDF(end, size), end, hot=find_hot_keys(pairs, end))
+    ordered = sized.selectExpr(
+        "*",
+        "if(left_size <= right_size, user_a, user_b) AS user_id",
+        "if(left_size <= right_size, user_b, user_a) AS other",
+    )
+    wanted = salted_join(entries, materialize(ordered), "user_id")
+    terms = wanted.join(entries.toDF("other", "key", "other_value"), ["other", "key"])
+    dots = terms.groupBy(*ends, *ends.values()).agg(F.expr("sum(value * other_value) AS dot"))
+    scorer = cell_scorer(scoring.Scoring(similarity.measure), [*ends, "score"], n_cut_lists=0)
+    scored = dots.mapInArrow(scorer, "user_a bigint, user_b bigint, score double")
+    return pairs.join(scored, list(ends), "left").selectExpr(*pairs.columns, "zeroifnull(score) AS similarity")

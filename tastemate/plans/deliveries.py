@@ -26,8 +26,7 @@ def read_tab_ratings(
     spark: SparkSession, data_dir: str, *, strict: bool = False, output: str | None = None
 ) -> DataFrame:
     """Load the tab-separated rating files into a typed table, one row per good line."""
-    rows = Intake(strict=strict).ratings(read_table(spark, data_dir, "rating_lines"))
-    return write_table(rows, output, "tab-ratings")
+    return jobs.load_ratings(read_table(spark, data_dir, "rating_lines"), intake=Intake(strict=strict), output=output)
 
 
 def read_separated_ratings(
@@ -39,8 +38,8 @@ def read_separated_ratings(
     output: str | None = None,
 ) -> DataFrame:
     """Load the exported rating files, whose separator is a regular expression, into a typed table."""
-    rows = Intake(strict=strict).ratings(read_table(spark, data_dir, "export_lines"), separator=separator)
-    return write_table(rows, output, "exported-ratings")
+    lines = read_table(spark, data_dir, "export_lines")
+    return jobs.load_ratings(lines, intake=Intake(strict=strict), separator=separator, output=output)
 
 
 def read_profile_sheet(spark: SparkSession, data_dir: str, *, strict: bool = False) -> DataFrame:

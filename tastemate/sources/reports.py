@@ -4,20 +4,24 @@ import json
 from collections.abc import Callable
 from typing import Any
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from tastemate.sources.files import write_text
 from tastemate.sources.scratch import materialize
 
 
-def with_report(figures: DataFrame, location: str | None, layout: Callable[[list[Row]], Any]) -> DataFrame:
-    """Write ``layout(rows)`` as one JSON file if a location is given, and return the figures.
+def write_report(spark: SparkSession, location: str, report: dict[str, Any]) -> None:
+    """Write one JSON file, in place of any earlier report there."""
+    write_text(spark, location, json.dumps(report, indent=2, ensure_ascii=False, allow_nan=False) + "\n")
+
+
+def with_report(figures: DataFrame, location: str | None, layout: Callable[[list[Row]], dict]) -> DataFrame:
+    """Write ``layout(rows)`` as a report if a location is given, and return the figures.
 
     ``figures`` must have a fixed, small number of rows, such as one per setting of the job.
     """
     if location is None:
         return figures
     figures = materialize(figures)
-    report = json.dumps(layout(figures.collect()), indent=2, ensure_ascii=False, allow_nan=False)
-    write_text(figures.sparkSession, location, report + "\n")
+    write_report(figures.sparkSession, location, layout(figures.collect()))
     return figures

@@ -4,10 +4,13 @@ Spark replays the last batch after a stop, under the same number. Batch ``n`` is
 of the job's tables, which ignore a version they already have, so a restart neither loses nor repeats rows.
 
 No job sets a watermark: a rating can arrive a year late and must still count. State therefore grows with the
-number of distinct keys, and belongs in the RocksDB state store on a cluster.
+number of distinct keys, so it is kept in RocksDB rather than on the heap, unless the session names a store.
 """
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
+from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -16,6 +19,29 @@ from tastemate.operators.frames import named
 from tastemate.sources.scratch import materialize, new_folder, scratch_scope
 from tastemate.sources.versioned import KeyedTable
 
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+_starting = Lock()
+
+
+@contextmanager
+def _default_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Fill in the settings that the session lacks, just while a stream starts and takes its own copy."""
+    with _starting:
+        missing = [name for name in settings if spark.conf.get(name, None) is None]
+        for name in missing:
+            spark.conf.set(name, settings[name])
+        try:
+            yield
+        finally:
+            for name in missing:
+                spark.conf.unset(name)
+
 
 class StreamJob(ABC):
     """A job whose checkpoint and tables live in ``folder``. Start it on the same folder to carry on."""
@@ -46,7 +72,8 @@ class StreamJob(ABC):
         self.prepare()
         writer = self.transform(stream).writeStream.outputMode(self.output_mode).foreachBatch(self._take)
         writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-        return writer.option("checkpointLocation", f"{self.folder}/checkpoint").start()
+        with _default_settings(self.spark, _STATE_ON_DISK):
+            return writer.option("checkpointLocation", f"{self.folder}/checkpoint").start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process everything that has arrived, and return the result."""

@@ -8,6 +8,7 @@ import pytest
 from tastemate.operators import shortlists
 from tastemate.operators.estimates import estimate_errors
 from tastemate.operators.evaluate import sweep_k
+from tastemate.operators.shortlists import Thinning
 from tastemate.plans import estimates
 from tastemate.plans.inputs import matrix_and_holdout
 from tests.compare import assert_rows, assert_same, latest_rows
@@ -35,13 +36,13 @@ def popular(spark):
 @pytest.fixture
 def checked_pairs(monkeypatch):
     """The sizes of the shortlists whose exact similarities were computed."""
-    sizes, exact_scores = [], shortlists.exact_scores
+    sizes, similarity_of = [], shortlists.similarity_of
 
     def recording(similarity, pairs):
         sizes.append(pairs.count())
-        return exact_scores(similarity, pairs)
+        return similarity_of(similarity, pairs)
 
-    monkeypatch.setattr(shortlists, "exact_scores", recording)
+    monkeypatch.setattr(shortlists, "similarity_of", recording)
     return sizes
 
 
@@ -87,17 +88,25 @@ def test_close_pairs_and_neighbours(spark, tables):
 
 def test_thinning_popular_movies_misses_no_close_pair(popular, checked_pairs):
     matrix, dense = popular
-    assert_rows(shortlists.close_cosine_pairs(matrix, 0.3, list_length=25), close_pairs(dense, dense.cosine()))
-    assert_rows(shortlists.close_jaccard_pairs(matrix, 0.3, list_length=15), close_pairs(dense, dense.jaccard()))
+    assert_rows(shortlists.close_cosine_pairs(matrix, 0.3, Thinning(25, 0)), close_pairs(dense, dense.cosine()))
+    assert_rows(shortlists.close_jaccard_pairs(matrix, 0.3, Thinning(15, 0)), close_pairs(dense, dense.jaccard()))
     assert len(checked_pairs) == 2 and max(checked_pairs) < np.count_nonzero(np.triu(dense.overlap(), 1)) / 3
 
 
 def test_neighbours_from_the_heaviest_raters(popular, checked_pairs):
     matrix, dense = popular
-    assert_most_neighbours_found(shortlists.approximate_neighbours(matrix, 5, list_length=4), dense, 5)
+    assert_most_neighbours_found(shortlists.approximate_neighbours(matrix, 5, thinning=Thinning(4, 0)), dense, 5)
     assert checked_pairs
 
 
+def test_no_shortlist_is_made_where_checking_it_would_cost_more(popular, checked_pairs):
+    matrix, dense = popular
+    costly = Thinning(25, lookup_cost=1000)
+    assert_rows(shortlists.close_cosine_pairs(matrix, 0.3, costly), close_pairs(dense, dense.cosine()))
+    assert_most_neighbours_found(shortlists.approximate_neighbours(matrix, 5, thinning=costly), dense, 5)
+    assert not checked_pairs
+
+
 def test_errors_from_a_sample(spark, medium_dir):
     matrix, test = matrix_and_holdout(spark, medium_dir)
     exact = sweep_k(matrix, test, KS).selectExpr("k", "n_test", "mae AS est_mae").toArrow()

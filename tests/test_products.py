@@ -97,7 +97,7 @@ def test_a_movie_that_all_rated_does_not_pair_up_all_users(spark, set_limits, mu
     set_limits(pruning_products=0)
     matrix = matrix_of(spark, ratings)
     assert_neighbours(matrix, DenseModel(ratings), measure, Neighbourhood(3))
-    whole = {"cosine": cosine_similarity, "jaccard": jaccard_similarity}[measure](matrix).product()
+    whole = {"cosine": cosine_similarity, "jaccard": jaccard_similarity}[measure](matrix).product
     assert sum(work for work, _ in multiplications) < whole.load.work / 4
 
 
@@ -141,7 +141,7 @@ def test_pruning_finds_negative_neighbours_of_the_only_dissenter(spark, set_limi
 
 def test_evenly_spread_work_is_not_pruned(spark, set_limits):
     set_limits(pruning_products=0)
-    product = cosine_similarity(matrix_of(spark, random_ratings(4, 100, 20, 8))).product()
+    product = cosine_similarity(matrix_of(spark, random_ratings(4, 100, 20, 8))).product
     assert pruning.dominant_keys(product, n_keys=3, depth=1) == []
 
 

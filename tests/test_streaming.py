@@ -77,3 +77,5 @@ def test_an_older_event_does_not_undo_a_withdrawal(spark, tmp_path):
     assert_rows(after(1, 0.0, rated_on=370), [])
     assert_rows(after(2, 4.0, rated_on=1), [])
     assert_rows(after(3, 2.0, rated_on=370), [(2.0,)])
+    assert any((tmp_path / "job" / "checkpoint").rglob("*.changelog")), "the state should be in RocksDB"
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None

@@ -12,7 +12,7 @@ from tastemate.plans import deliveries, deliveries_sql, evaluation
 from tastemate.sources.intake import DeliveryError, Intake, manifest_for
 from tastemate.sources.tables import read_table
 from tastemate.sources.text import parse_profile_lines, parse_rating_lines, read_lines
-from tests.compare import assert_rows, run_sql
+from tests.compare import assert_rows, assert_same, run_sql
 
 
 @pytest.fixture(scope="module")
@@ -108,6 +108,13 @@ def test_a_wrong_line_count_is_reported_and_stops_a_strict_job(spark, tmp_path,
     assert "1 miscounted files" in capsys.readouterr().err
 
 
+def test_loading_text_files_equals_loading_their_lines(spark, files, small_dir, tmp_path, report_of):
+    report = report_of("load", data=files / "rating_lines.all", output=tmp_path / "table")
+    expected = run_sql(deliveries_sql.READ_TAB_RATINGS, small_dir).drop_columns("set_name")
+    assert_same(spark.read.parquet(str(tmp_path / "table")), expected)
+    assert report["rows"] == len(expected)
+
+
 def test_similarity_report(files, small_dir, report_of):
     report = report_of("similarity-report", train=files / "rating_lines.train", test=files / "rating_lines.test")
     (expected,) = run_sql(deliveries_sql.SIMILARITY_REPORT_JOB, small_dir).to_pylist()

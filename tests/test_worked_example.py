@@ -7,7 +7,13 @@ from tastemate.operators.evaluate import sweep_k, with_capacity
 from tastemate.operators.likes import like_summary, mark_likes
 from tastemate.operators.neighbours import Neighbourhood
 from tastemate.operators.predict import ALL_OTHER_RATERS, ALL_RATERS, predict
-from tastemate.operators.similarity import cosine_of_pairs, cosine_similarity, jaccard_of_pairs, jaccard_similarity
+from tastemate.operators.similarity import (
+    cosine_of_pairs,
+    cosine_similarity,
+    jaccard_of_pairs,
+    jaccard_similarity,
+    similarity_of,
+)
 from tastemate.operators.statistics import describe_overlaps
 from tastemate.sources.tables import small_table
 from tests.compare import assert_rows
@@ -50,6 +56,12 @@ def test_similarities(matrix):
     assert describe_overlaps(matrix).first().similarity_bytes == 96
 
 
+def test_looking_up_given_pairs_is_symmetric_and_defaults_to_zero(spark, matrix):
+    expected = [(1, 3, -0.687602), (3, 1, -0.687602), (2, 2, 1), (4, 4, 0), (1, 6, 0)]
+    pairs = small_table(spark, [pair[:2] for pair in expected], "user_a bigint, user_b bigint")
+    assert_rows(similarity_of(cosine_similarity(matrix), pairs), expected, SIX_DIGITS)
+
+
 @pytest.mark.parametrize(
     ("similarity", "rule", "expected"),
     [
