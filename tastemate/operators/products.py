@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from tastemate.kernels.blocks import Request, block_multiplier, cell_scorer
 from tastemate.operators.frames import stack
 from tastemate.operators.ranking import top_per_group
-from tastemate.operators.skew import find_hot_keys, salted_join
+from tastemate.operators.skew import salted_join
 from tastemate.operators.workload import Workload
 from tastemate.session import in_parallel, task_count
 from tastemate.sources.scratch import materialize, materialize_measured
@@ -71,24 +71,18 @@ class Product:
 
     def _split(self) -> tuple["Product | None", "Product | None"]:
         """The products of the ordinary rows and of the large ones, or None where there are no such rows."""
-        limit = self.load.row_limit()
-        if self.load.n_right <= limit:
+        if self.load.n_right <= self.load.row_limit:
             return self, None
-        reach = salted_join(self.left.select("row", "key"), self.load.keys.select("key", "n_right"), "key")
-        rows = reach.groupBy("row").agg(F.expr(f"sum(greatest(n_right, 1)) > {limit} AS is_large"))
-        rows, found = materialize_measured(rows, some=F.bool_or("is_large"), every=F.bool_and("is_large"))
-        if found["some"] == found["every"]:
-            return (None, self) if found["every"] else (self, None)
-        large_rows, hot = rows.where("is_large").select("row"), find_hot_keys(self.left, "row")
-
-        def part(how: str) -> Product:
-            return replace(self, left=materialize(salted_join(self.left, large_rows, "row", how, hot)))
-
-        return tuple(in_parallel(self.left.sparkSession, lambda: part("left_anti"), lambda: part("left_semi")))
+        rows, n = materialize_measured(self.load.flocks(self.left), all=F.count("*"), ordinary=F.count("flock"))
+        if not n["ordinary"]:
+            return None, self
+        left = materialize(salted_join(self.left, rows, "row"))
+        large = replace(self, left=left.where("flock IS NULL").drop("flock"))
+        return replace(self, left=left.where("flock IS NOT NULL")), large if n["ordinary"] < n["all"] else None
 
     def _by_blocks(self, request: Request) -> DataFrame:
-        n_blocks = self.load.block_count()
-        left = self.left.selectExpr("*", f"int(pmod(xxhash64(row), {n_blocks})) AS block")
+        n_blocks, together = self.load.block_count(), "flock" if "flock" in self.left.columns else "row"
+        left = self.left.selectExpr("*", f"int(pmod(xxhash64({together}), {n_blocks})) AS block").drop("flock")
         wanted = left.select("key", "block")
         if self.load.longest > self.load.limits.hot_key_rows:
             wanted = wanted.distinct()

@@ -66,11 +66,27 @@ class Workload:
     def limits(self) -> Limits:
         return Limits.of(self.keys.sparkSession)
 
+    @property
     def row_limit(self) -> float:
         """The work beyond which a row would overfill its block, or make it outlast all others."""
         fair_share, block = self.work / core_count(self.keys.sparkSession), self.limits.block_entries
         return min(max(fair_share, block / 10), block / 2)
 
+    def flocks(self, left: DataFrame) -> DataFrame:
+        """``row, flock``: rows of one flock should share a block. It is null for rows beyond the limit.
+
+        Rows whose longest list is the same tend to share other lists too, which then travel once for them all.
+        Such a group is hashed into as many flocks as keep the expected work of each to a small part of a block.
+        """
+        reach = salted_join(left.select("row", "key"), self.keys.drop("work"), "key").groupBy("row")
+        rows = reach.agg(
+            F.expr("sum(greatest(n_right, 1)) AS work"),
+            F.expr("max(n_left) AS crowd"),
+            F.expr("max_by(key, n_right + xxhash64(key) / 1e20) AS anchor"),
+        )
+        part = f"pmod(xxhash64(row), ceil(double(work) * crowd / {self.row_limit / 5}))"
+        return rows.selectExpr("row", f"if(work <= {self.row_limit}, xxhash64(anchor, {part}), NULL) AS flock")
+
     def block_count(self) -> int:
         """The fewest blocks that use all cores and are expected to stay within their size."""
         n_cores = core_count(self.keys.sparkSession)
