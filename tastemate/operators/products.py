@@ -44,7 +44,7 @@ _WHOLE_NUMBERS = ("n_terms", "variant", "place")
 class Product:
     """Two sparse matrices to be multiplied. Both tables are read several times and should be stored ones.
 
-    ``n_cut_lists`` is set by :mod:`tastemate.operators.pruning` when it has shortened the longest lists.
+    ``n_cut_lists`` is set by :mod:`tastemate.operators.heads` when it has shortened the longest lists.
     """
 
     left: DataFrame

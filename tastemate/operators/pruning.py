@@ -1,31 +1,24 @@
-"""Exact answers from a sparse product without pairing up the entries of a hot key.
+"""Exact answers from a sparse product without pairing up all entries of a hot key.
 
-A movie that everyone rated would make every two users meet. When a few keys cause nearly all the work, their
-lists are cut to a head of the strongest entries, and the tail is accounted for in two ways:
-
-* Each tail value moves to its column as an attribute. A cell reached through any other key or through the
-  head adds that term back, so every score that is computed is exact.
-* A few *stand-ins* join the head, such that no tail entry beats all of them on strength and id. If no
-  stand-in gets one of a row's first ``k`` places, no column that the row missed could have.
-
-Rows that a stand-in does reach are searched again with a longer head, and finally with the whole lists.
-Where nothing is ranked and only probes are answered, no head is needed and the whole list moves.
+A movie that everyone rated, or a mass of identical accounts, would make nearly every two users meet. In such
+cases a smaller product is searched first, one whose result shows for each row whether it can be trusted. The few
+rows in doubt are then searched again more thoroughly, and at last in full.
 """
 
-import itertools
-from collections.abc import Iterator
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemate.kernels.blocks import Request
 from tastemate.operators.frames import stack
+from tastemate.operators.heads import with_heads, without_lists
 from tastemate.operators.products import Product
 from tastemate.operators.ranking import top_per_group
 from tastemate.operators.skew import salted_join
 from tastemate.session import in_parallel
 from tastemate.sources.scratch import materialize, materialize_counted
-from tastemate.sources.tables import small_table
 
 # Head lengths to try, as multiples of k, and the longest that one task may assemble.
 _HEAD_FACTORS = (3, 100)
@@ -34,36 +27,85 @@ _MAX_HEAD = 100_000
 # Pruning repeats the work of the other keys, so it needs the hot keys to cause this share of the work.
 _DOMINANT_SHARE = 0.75
 
-# Strengths that agree to this many decimals differ only by the order of a sum, and count as one level.
-_LEVEL_DECIMALS = 12
+# Lists are crowded if the average one holds this many entries, and a few more for each place that is wanted.
+_CROWD = 1_000
+_CROWD_PER_PLACE = 4
 
 
 def answer(product: Product, request: Request) -> DataFrame:
-    """The result of ``product.compute(request)``, by pruning where a hot key dominates."""
+    """The result of ``product.compute(request)``, by pruning where that saves work."""
     if request.k is None:
         return _probe_all(product, request) if request.probing else product.compute(request)
+    if request.k > _MAX_HEAD:
+        return product.compute(request)
     return _probe_first_places(product, request) if request.probing else _first_places(product, request)
 
 
+def dominant_keys(product: Product, n_keys: int, min_length: int) -> list[int]:
+    """Up to ``n_keys`` keys with lists of ``min_length`` or more that cause most of the work between them."""
+    needed = max(_DOMINANT_SHARE * product.load.work, product.load.limits.pruning_products)
+    if n_keys * product.load.heaviest < needed:
+        return []
+    long_lists = product.load.keys.where(F.col("n_right") >= min_length)
+    largest = long_lists.orderBy(F.desc("work"), "key").limit(n_keys).collect()
+    other_work = product.load.work - sum(key.work for key in largest)
+    worthwhile = [key for key in largest if key.work > other_work / 2]
+    return [key.key for key in worthwhile] if sum(key.work for key in worthwhile) >= needed else []
+
+
+def _is_crowded(product: Product, k: int) -> bool:
+    load = product.load
+    return load.work > max(load.limits.pruning_products, (_CROWD + _CROWD_PER_PLACE * k) * load.n_left)
+
+
 def _first_places(product: Product, request: Request) -> DataFrame:
-    settled, marked = [], request._replace(columns=sorted({*request.columns, "row", "stand_in"}))
-    for depth in (min(factor * request.k, _MAX_HEAD) for factor in _HEAD_FACTORS):
-        keys = dominant_keys(product, request.scoring.max_cut_lists, depth)
-        if not keys:
-            break
-        found = materialize(_shorten(product, keys, depth, request.scoring.strength).compute(marked))
-        open_rows, n_open = materialize_counted(found.where("stand_in > 0").select("row").distinct())
-        if not n_open:
-            return stack([*settled, found.select(*request.columns)])
-        settled.append(found.join(open_rows, "row", "left_anti").select(*request.columns))
-        open_entries = materialize(salted_join(product.left, open_rows, "row", "left_semi"))
-        product = Product(open_entries, product.right)
-    return stack([*settled, product.compute(request)])
+    """Of columns with the very same entries, only the lowest ids can get a place: ``k``, and one for "self"."""
+    with_short_heads = partial(_with_short_heads, factors=_HEAD_FACTORS)
+    if not _is_crowded(product, request.k):
+        return with_short_heads(product, request)
+    entry = [name for name in product.right.columns if name != "col"]
+    hashes = F.array(*(F.bit_xor(F.xxhash64(F.lit(seed), *entry)) for seed in range(2)))
+    columns, n_columns = materialize_counted(product.right.groupBy("col").agg(hashes.alias("content")))
+    kept, n_kept = materialize_counted(top_per_group(columns, ["content"], ["col"], request.k + 1).select("col"))
+    if n_kept == n_columns:
+        return with_short_heads(product, request)
+    fewer = Product(product.left, materialize(salted_join(product.right, kept, "col", "left_semi")))
+    # The places of negative scores now come out too good, so any row that lists one is in doubt.
+    population = request.scoring.population and request.scoring.population - (n_columns - n_kept)
+    trial = _with_columns(request, "row", "score")._replace(scoring=request.scoring._replace(population=population))
+    return _settle(product, request, with_short_heads(fewer, trial), "score < 0", with_short_heads)
+
+
+def _with_short_heads(product: Product, request: Request, factors: Sequence[int]) -> DataFrame:
+    """If no stand-in gets one of a row's places, no column that the heads left out could have."""
+    depth = factors[0] * request.k if factors else _MAX_HEAD
+    keys = dominant_keys(product, request.scoring.max_cut_lists, 4 * depth) if depth < _MAX_HEAD else []
+    if not keys:
+        return product.compute(request)
+    shortened = with_heads(product, keys, depth, request.scoring.strength)
+    found = shortened.compute(_with_columns(request, "row", "stand_in"))
+    return _settle(product, request, found, "stand_in > 0", partial(_with_short_heads, factors=factors[1:]))
+
+
+def _with_columns(request: Request, *names: str) -> Request:
+    return request._replace(columns=sorted({*request.columns, *names}))
+
+
+def _settle(
+    product: Product, request: Request, found: DataFrame, doubt: str, retry: Callable[[Product, Request], DataFrame]
+) -> DataFrame:
+    """The cells ``found``, except that rows with a cell that meets the SQL ``doubt`` come from ``retry``."""
+    found = materialize(found)
+    open_rows, n_open = materialize_counted(found.where(doubt).select("row").distinct())
+    if not n_open:
+        return found.select(*request.columns)
+    rest = Product(materialize(salted_join(product.left, open_rows, "row", "left_semi")), product.right)
+    return found.join(open_rows, "row", "left_anti").select(*request.columns).unionByName(retry(rest, request))
 
 
 def _probe_first_places(product: Product, request: Request) -> DataFrame:
-    """With a hot key, a probe looks its key up in the row's ``k`` columns instead of walking its list."""
-    if not dominant_keys(product, request.scoring.max_cut_lists, request.k):
+    """Where lists are long, a probe looks its key up in the row's ``k`` columns instead of walking its list."""
+    if not (_is_crowded(product, request.k) or dominant_keys(product, request.scoring.max_cut_lists, request.k)):
         return product.compute(request)
     cells = Request(request.scoring, ["row", "col", "variant", "score", "place"], request.k)
     chosen = materialize(_first_places(Product(product.terms, product.right), cells))
@@ -72,20 +114,17 @@ def _probe_first_places(product: Product, request: Request) -> DataFrame:
 
 def _probe_all(product: Product, request: Request) -> DataFrame:
     """Only a row that both holds and probes a hot key has a score with all of its list, and walks it."""
-    keys = dominant_keys(product, request.scoring.max_cut_lists, depth=0)
+    keys = dominant_keys(product, request.scoring.max_cut_lists, min_length=1)
     if not keys:
         return product.compute(request)
-    left, right, is_cut = product.left, product.right, F.col("key").isin(keys)
-    holders, hot_probes = product.terms.where(is_cut), product.probes.where(is_cut)
+    right, is_hot = product.right, F.col("key").isin(keys)
+    holders, hot_probes = product.terms.where(is_hot), product.probes.where(is_hot)
 
     def terms_of(probes: DataFrame) -> DataFrame:
         return salted_join(product.terms, probes.select("row"), "row", "left_semi")
 
     def ordinary_probes() -> DataFrame:
-        short_left = _carry(_describe_probes(left.where(~is_cut), holders), holders, "row", "left", keys)
-        short_right = _carry(right.where(~is_cut), right.where(is_cut), "col", "right", keys)
-        short_right = short_right.withColumn("stand_in", F.lit(0))
-        return Product(materialize(short_left), materialize(short_right), len(keys)).compute(request)
+        return without_lists(product, keys).compute(request)
 
     def hot_probes_of_holders() -> DataFrame:
         probes = hot_probes.join(holders, "row", "left_semi")
@@ -97,90 +136,4 @@ def _probe_all(product: Product, request: Request) -> DataFrame:
         partners = materialize(Product(materialize(terms_of(probes)), right).compute(cells))
         return salted_join(partners, probes, "row").join(right, ["key", "col"]).select(*request.columns)
 
-    return stack(in_parallel(left.sparkSession, ordinary_probes, hot_probes_of_holders, hot_probes_of_others))
-
-
-def dominant_keys(product: Product, n_keys: int, depth: int) -> list[int]:
-    """Up to ``n_keys`` keys with lists longer than ``depth`` that cause most of the work between them."""
-    needed = max(_DOMINANT_SHARE * product.load.work, product.load.limits.pruning_products)
-    if n_keys * product.load.heaviest < needed:
-        return []
-    long_lists = product.load.keys.where(F.col("n_right") > depth)
-    largest = long_lists.orderBy(F.desc("work"), "key").limit(n_keys).collect()
-    other_work = product.load.work - sum(key.work for key in largest)
-    worthwhile = [key for key in largest if key.work > other_work / 2]
-    return [key.key for key in worthwhile] if sum(key.work for key in worthwhile) >= needed else []
-
-
-def _shorten(product: Product, keys: list[int], depth: int, strength: str) -> Product:
-    """The product with the lists of ``keys`` cut to their heads and stand-ins."""
-    spark, right = product.right.sparkSession, product.right
-    is_cut = F.col("key").isin(keys)
-    listed = materialize(right.where(is_cut).withColumn("strength", F.expr(strength)))
-    level = F.round("strength", _LEVEL_DECIMALS)
-    # Either end of the strengths can be the best for a row, and the lowest ids win where scores are equal.
-    orders = ([level.desc(), "col"], [level.asc(), "col"], ["col"])
-    ends = (listed.where(F.col("key") == key).orderBy(*order).limit(depth) for key in keys for order in orders)
-    heads = materialize(stack(ends).dropDuplicates(["key", "col"]).drop("strength"))
-    tails = materialize(listed.join(heads, ["key", "col"], "left_anti"))
-
-    def short_right() -> DataFrame:
-        real = _carry(right.where(~is_cut).unionByName(heads), tails, "col", "right", keys)
-        schema = right.withColumn("stand_in", F.lit(0)).schema
-        stand_ins = ([entry[name] for name in schema.names] for entry in _stand_ins(tails, keys))
-        return materialize(stack([real.withColumn("stand_in", F.lit(0)), small_table(spark, stand_ins, schema)]))
-
-    def short_left() -> DataFrame:
-        return materialize(_carry(product.left, product.left.where(is_cut), "row", "left", keys))
-
-    return Product(*in_parallel(spark, short_left, short_right), n_cut_lists=len(keys))
-
-
-def _carry(entries: DataFrame, cut: DataFrame, owner: str, side: str, keys: list[int]) -> DataFrame:
-    """Give every entry its owner's ``cut`` values, as one column per key."""
-    values = [
-        F.max(F.when(F.col("key") == key, F.col(f"{side}_value"))).alias(f"{side}_cut_{number}")
-        for number, key in enumerate(keys)
-    ]
-    return salted_join(entries, cut.groupBy(owner).agg(*values), owner, "left")
-
-
-def _describe_probes(entries: DataFrame, terms: DataFrame) -> DataFrame:
-    """Fill in the columns that describe a row, which probes lack, from the row's ``terms``."""
-    names = [name for name in entries.columns if name not in ("row", "key", "left_value")]
-    if not names:
-        return entries
-    rows = terms.groupBy("row").agg(F.max(F.struct(*names)).alias("own"))
-    filled = {name: F.coalesce(name, f"own.{name}") for name in names}
-    return materialize(salted_join(entries, rows, "row", "left").withColumns(filled).drop("own"))
-
-
-def _envelope(tails: DataFrame) -> list[dict]:
-    """Per key and end of the strengths, two entries that between them are as good as any in the tail.
-
-    The first is the outermost level with its lowest id. The second is the next level with the lowest id of
-    the whole tail. Keeping the two apart lets a row settle in the middle of a large group of equal entries.
-    """
-    entry = F.struct(*tails.drop("strength").columns)
-    both_ends = tails.withColumn("end", F.explode(F.lit([1, -1])))
-    outwards = F.col("strength") * F.col("end")
-    levels = both_ends.groupBy("key", "end", F.round(outwards, _LEVEL_DECIMALS).alias("level")).agg(
-        F.max_by(entry, outwards).alias("entry"), F.min("col").alias("first_in_level")
-    )
-    outermost = top_per_group(levels, ["key", "end"], [F.desc("level")], 2)
-    first_ids = tails.groupBy("key").agg(F.min("col").alias("first_in_tail"))
-    return [
-        level.entry.asDict() | {"col": level.first_in_level if level.place == 1 else level.first_in_tail}
-        for level in outermost.join(first_ids, "key").collect()
-    ]
-
-
-def _stand_ins(tails: DataFrame, keys: list[int]) -> Iterator[dict]:
-    """The entries of one made-up column for every way of being in one or more of the tails."""
-    envelope = _envelope(tails)
-    choices = [[None, *(entry for entry in envelope if entry["key"] == key)] for key in keys]
-    for number, choice in enumerate(itertools.product(*choices)):
-        members = [entry for entry in choice if entry]
-        for entry in members:
-            column = members[0] | {"col": max(member["col"] for member in members), "stand_in": number}
-            yield column | {"key": entry["key"], "right_value": entry["right_value"]}
+    return stack(in_parallel(right.sparkSession, ordinary_probes, hot_probes_of_holders, hot_probes_of_others))

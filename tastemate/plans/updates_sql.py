@@ -21,6 +21,13 @@ MERGE_RATING_EVENTS = f"""
                 WHEN a.rating = b.rating THEN 'unchanged' ELSE 'updated' END AS change_type
     FROM {TRAINING} a FULL JOIN {MERGED} b USING (user_id, movie_id)"""
 
+SIMILARITY_DRIFT = f"""
+    WITH a AS ({model()} FROM {nearest(10)}), b AS ({model(MERGED)} FROM cosine)
+    SELECT place::INT AS place, count(*) AS n_edges, avg(a.s) AS mean_old_similarity,
+           avg(coalesce(b.s, 0)) AS mean_new_similarity, avg(abs(coalesce(b.s, 0) - a.s)) AS mean_abs_change,
+           count(*) FILTER (sign(coalesce(b.s, 0)) != sign(a.s)) AS n_lost
+    FROM a LEFT JOIN b USING (u, v) GROUP BY ALL"""
+
 REFRESH_NEIGHBOURS = f"""
     WITH a AS ({model()} FROM {nearest()}), b AS ({model(MERGED)} FROM {nearest()})
     SELECT u AS user_id, v AS neighbour_id, a.place::INT AS old_place, b.place::INT AS new_place,

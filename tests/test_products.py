@@ -139,10 +139,27 @@ def test_pruning_finds_negative_neighbours_of_the_only_dissenter(spark, set_limi
     assert [was_cut for _, was_cut in multiplications] == [True, False]
 
 
+def test_a_mass_of_identical_accounts_is_not_paired_up(spark, set_limits, multiplications, monkeypatch):
+    taste = {movie: 1.0 + movie % 5 for movie in range(1, 9)}
+    copies = [(user, movie, stars) for user in range(100, 500) for movie, stars in taste.items()]
+    dissenter = [(999, movie, 6 - stars) for movie, stars in taste.items()]
+    ratings = [*copies, *dissenter, (1, 4, 5.0), (1, 5, 2.0), (2, 4, 1.0), (2, 9, 2.0)]
+    set_limits(pruning_products=0)
+    monkeypatch.setattr(pruning, "_CROWD", 100)
+    matrix, dense = matrix_of(spark, ratings), DenseModel(ratings)
+    in_parallel(
+        spark,
+        lambda: assert_neighbours(matrix, dense, "cosine", Neighbourhood(6)),
+        lambda: assert_neighbours(matrix, dense, "jaccard", Neighbourhood(3)),
+        lambda: assert_predictions(spark, matrix, dense, Neighbourhood(5, include_self=True)),
+    )
+    assert sum(work for work, _ in multiplications) < cosine_similarity(matrix).product.load.work / 10
+
+
 def test_evenly_spread_work_is_not_pruned(spark, set_limits):
     set_limits(pruning_products=0)
     product = cosine_similarity(matrix_of(spark, random_ratings(4, 100, 20, 8))).product
-    assert pruning.dominant_keys(product, n_keys=3, depth=1) == []
+    assert pruning.dominant_keys(product, n_keys=3, min_length=1) == []
 
 
 @pytest.mark.parametrize(
