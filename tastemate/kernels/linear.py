@@ -24,12 +24,13 @@ def _whole_runs(batches: Batches, *keys: str) -> Batches:
     """Sorted batches, cut anew so that rows with equal ``keys`` stay together."""
     waiting: list[pa.RecordBatch] = []
     for batch in batches:
-        rows = pa.concat_batches([*waiting, batch])
-        last_start = np.flatnonzero(_run_starts(rows, *keys))[-1]
+        last_start = np.flatnonzero(_run_starts(batch, *keys))[-1]
         if last_start:
-            yield rows.slice(0, last_start)
-        waiting = [rows.slice(last_start)]
-    yield from waiting
+            yield pa.concat_batches([*waiting, batch.slice(0, last_start)])
+            waiting = []
+        waiting.append(batch.slice(last_start))
+    if waiting:
+        yield pa.concat_batches(waiting)
 
 
 def _ridge(equations: np.ndarray, penalty: float) -> np.ndarray:

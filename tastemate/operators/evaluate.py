@@ -31,6 +31,7 @@ from tastemate.operators.predict import (
     with_predictions,
 )
 from tastemate.operators.similarity import Similarity, cosine_similarity
+from tastemate.sources.tables import small_table
 
 # SQL for the error figures of the prediction column whose name fills the braces.
 _ERRORS = {"n_test": "count(*)", "mae": "avg(abs(rating - {0}))", "rmse": "sqrt(avg(pow(rating - {0}, 2)))"}
@@ -51,17 +52,18 @@ def error_table(predictions: DataFrame, labels: Mapping[str, Mapping[str, Any]],
     return predictions.agg(F.array(*rows).alias("rows")).select(F.inline("rows"))
 
 
-def _among_settings(figure: Column) -> Column:
-    """An aggregate over a finished sweep, which has one row per setting."""
-    return figure.over(Window.partitionBy())
+def _with_overall(sweep: DataFrame, name: str, aggregate: Column) -> DataFrame:
+    """Add an aggregate over a finished sweep, which has one row per setting, to each of its rows."""
+    settings = sweep.agg(F.collect_list(F.struct(*sweep.columns)).alias("rows"), aggregate.alias(name))
+    return settings.select(F.inline("rows"), name)
 
 
 def compare_predictors(matrix: RatingMatrix, test: DataFrame, k: int = DEFAULT_K) -> DataFrame:
     """``model, n_test, mae, rmse, mae_minus_baseline`` for all predictors; the baseline is the user's mean."""
     predictions = neighbour_predictions(matrix, test, NEIGHBOUR_PREDICTORS, k)
     errors = error_table(predictions, {name: {"model": name} for name in BASELINE_PREDICTORS + NEIGHBOUR_PREDICTORS})
-    baseline = _among_settings(F.max(F.when(F.col("model") == "user_mean", F.col("mae"))))
-    return errors.withColumn("mae_minus_baseline", F.col("mae") - baseline)
+    errors = _with_overall(errors, "baseline", F.expr("max(mae) FILTER (WHERE model = 'user_mean')"))
+    return errors.withColumn("mae_minus_baseline", F.col("mae") - F.col("baseline")).drop("baseline")
 
 
 def sweep_k(
@@ -98,19 +100,17 @@ def sweep_every_k(matrix: RatingMatrix, test: DataFrame, max_k: int) -> DataFram
     ).withColumn("prediction", predicted_rating(F.col("baseline"), F.col("expected")))
     before = F.coalesce(F.lag(absolute_error()).over(so_far), absolute_error("baseline"))
     changes = tallied.select(*named(k=F.col("place").cast("int"), change=absolute_error() - before))
-    start = targets.select(*named(k=F.lit(0), change=absolute_error("baseline"), n_test=F.lit(1)))
-    every_k = test.sparkSession.range(1, max_k + 1, numPartitions=1).selectExpr("int(id) AS k")
-    steps = stack([changes, start, every_k]).groupBy("k")
-    steps = steps.agg(*named(change=F.sum("change"), n_test=F.sum("n_test")))
-    up_to_k = Window.orderBy("k")
-    mae = F.sum("change").over(up_to_k) / F.sum("n_test").over(up_to_k)
-    return steps.select("k", mae.alias("mae")).where("k > 0")
+    start = targets.select(*named(k=F.lit(1), change=absolute_error("baseline"), n_test=F.lit(1)))
+    sums = named(change=F.sum("change"), n_test=F.sum("n_test"))
+    steps = stack([changes, start, small_table(test.sparkSession, [(1,)], "k int")]).groupBy("k").agg(*sums)
+    from_then_on = steps.withColumn("k", F.explode(F.sequence("k", F.lit(max_k))))
+    return from_then_on.groupBy("k").agg(*sums).selectExpr("k", "change / n_test AS mae")
 
 
-def is_lowest_adequate_k(baseline_mae: float | Column) -> Column:
-    """In a sweep over ``k``: true for the smallest size whose ``mae`` beats the baseline, else false."""
-    adequate = F.when(F.col("mae") < baseline_mae, F.col("k"))
-    return F.col("k").eqNullSafe(_among_settings(F.min(adequate)))
+def with_lowest_adequate_k(sweep: DataFrame, baseline_mae: float | Column) -> DataFrame:
+    """Add ``is_lowest``: true for the smallest ``k`` whose ``mae`` beats the baseline, and false elsewhere."""
+    marked = _with_overall(sweep, "lowest", F.min(F.when(F.col("mae") < baseline_mae, F.col("k"))))
+    return marked.selectExpr(*sweep.columns, "k <=> lowest AS is_lowest")
 
 
 def reserved_bytes(n_users: int) -> Column:
@@ -122,14 +122,13 @@ def with_capacity(
     sweep: DataFrame, n_users: int, baseline_mae: float | Column, budget_bytes: int = MEMORY_BUDGET_BYTES
 ) -> DataFrame:
     """Add ``storage_bytes``, and to the lowest adequate size its ``margin`` and the ``max_users`` that fit."""
-    is_lowest = is_lowest_adequate_k(baseline_mae)
-    return sweep.withColumns(
-        {
-            "storage_bytes": reserved_bytes(n_users),
-            "margin": F.when(is_lowest, F.col("mae") - baseline_mae),
-            "max_users": F.when(is_lowest, F.floor(budget_bytes / BYTES_PER_SIMILARITY / F.col("k"))),
-        }
+    is_lowest = F.col("is_lowest")
+    figures = named(
+        storage_bytes=reserved_bytes(n_users),
+        margin=F.when(is_lowest, F.col("mae") - baseline_mae),
+        max_users=F.when(is_lowest, F.floor(budget_bytes / BYTES_PER_SIMILARITY / F.col("k"))),
     )
+    return with_lowest_adequate_k(sweep, baseline_mae).select(*sweep.columns, *figures)
 
 
 def sweep_rule_choices(matrix: RatingMatrix, test: DataFrame, k: int) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tastemate.operators.frames import estimated_bytes, named
 from tastemate.session import Limits, shuffle_partitions, task_count
 
-# Any key beyond the largest ones holds less than this fraction of the rows, and needs no special care.
+# Only the largest keys are treated as hot. Each of the others holds less than one ten-thousandth of the rows.
 MAX_HOT_KEYS = 10_000
 
 # Sizes are estimated from so many rows that a key on the verge of being hot is seen about this often.

@@ -41,7 +41,7 @@ def lowest_k_search(
 ) -> DataFrame:
     """Give the error for every neighbourhood size up to 200, and mark the first that beats the baseline."""
     curve = evaluate.sweep_every_k(*matrix_and_holdout(spark, data_dir), max_k)
-    return curve.withColumn("is_lowest", evaluate.is_lowest_adequate_k(baseline_mae))
+    return evaluate.with_lowest_adequate_k(curve, baseline_mae)
 
 
 def min_overlap_sweep(spark: SparkSession, data_dir: str, *, overlaps: Sequence[int] = (1, 2, 3, 5)) -> DataFrame:

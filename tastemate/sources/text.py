@@ -5,7 +5,8 @@ later line. :func:`read_lines` makes one from text files. A parser keeps every l
 which is null if the line can be loaded.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastemate.functions.fields import parse_id, parse_number, parse_title, unpadded
@@ -23,7 +24,7 @@ def read_lines(spark: SparkSession, path: str, root: str | None = None) -> DataF
     """The lines of a text file, folder or pattern, numbered from 1 in the order of file names.
 
     ``file_name`` is the file's path, relative to ``root`` if it lies below it. Large files are read in
-    parallel splits, and only the one-row summaries of the splits are put in order to number the lines.
+    parallel splits, and only one line count for each split that Spark planned is collected to number the lines.
     """
     file_path = F.expr("url_decode(replace(parse_url(_metadata.file_path, 'PATH'), '+', '%2B'))")
     prefix = absolute_path(spark, root).rstrip("/") + "/" if root else ""
@@ -35,9 +36,9 @@ def read_lines(spark: SparkSession, path: str, root: str | None = None) -> DataF
     )
     lines = materialize(text.select("raw_line", *located))
     splits = lines.groupBy("file_name", "split").agg(*named(n_lines=F.count("*"), last=F.max("position")))
-    last_line_id = F.sum("n_lines").over(Window.orderBy("file_name", "split"))
-    shifts = splits.select("file_name", "split", (last_line_id - F.col("last")).alias("shift"))
-    numbered = lines.join(shifts, ["file_name", "split"])
+    splits = splits.toArrow().sort_by([("file_name", "ascending"), ("split", "ascending")])
+    shifts = splits.append_column("shift", pc.subtract(pc.cumulative_sum(splits["n_lines"]), splits["last"]))
+    numbered = lines.join(spark.createDataFrame(shifts), ["file_name", "split"])
     return numbered.selectExpr("position + shift AS line_id", "file_name", "raw_line")
 
 

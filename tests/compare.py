@@ -1,11 +1,13 @@
 """Comparing results as unordered rows, with a small tolerance on floating-point values."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -57,3 +59,11 @@ def assert_rows(result: DataFrame, rows: Iterable[Sequence], tolerance: float =
     schema = to_arrow_schema(result.schema.toNullable())
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
     assert_same(result, pa.Table.from_pylist(records, schema), tolerance)
+
+
+def check_each(subtests: pytest.Subtests, check: Callable, cases: Iterable) -> None:
+    """Run independent cases a few at a time, and report each as a subtest."""
+    with ThreadPoolExecutor(4) as pool:
+        for case, outcome in [(case, pool.submit(check, case)) for case in cases]:
+            with subtests.test(getattr(case, "__name__", case)):
+                outcome.result()

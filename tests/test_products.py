@@ -4,7 +4,7 @@ import random
 
 import numpy as np
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tastemate.kernels.blocks import places
@@ -63,6 +63,7 @@ def multiplications(monkeypatch):
     return log
 
 
+@settings(deadline=None, derandomize=True)
 @given(
     st.lists(st.lists(st.sampled_from([-1, -0.5, 0, 0, 0.25, 0.25 + 1e-16, 1]), min_size=9, max_size=9), min_size=1),
     st.integers(1, 10),

@@ -6,7 +6,7 @@ from importlib import import_module
 import pytest
 
 from tastemate.plans.catalog import QUERIES
-from tests.compare import assert_same, run_sql
+from tests.compare import assert_same, check_each, run_sql
 
 WITHOUT_SQL = ("tastemate.plans.estimates", "tastemate.plans.learned")
 
@@ -47,7 +47,6 @@ def test_query_matches_sql(checks, name):
     checks[name].result()
 
 
-@pytest.mark.parametrize("name", WITH_HOT_KEYS)
-def test_spreading_hot_keys_changes_nothing(spark, set_limits, awkward_dir, name):
+def test_spreading_hot_keys_changes_nothing(spark, set_limits, awkward_dir, subtests):
     set_limits(small_table_bytes=0, hot_key_rows=6)
-    check(spark, name, awkward_dir)
+    check_each(subtests, lambda name: check(spark, name, awkward_dir), WITH_HOT_KEYS)

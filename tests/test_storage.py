@@ -15,7 +15,7 @@ from tastemate.sources.model_store import ModelStore
 from tastemate.sources.scratch import materialize, scratch_scope, shared_folder, write_table
 from tastemate.sources.tables import SCHEMAS, read_table, small_table
 from tastemate.sources.versioned import KeyedTable
-from tests.compare import assert_rows, assert_same, run_sql
+from tests.compare import assert_rows, assert_same, check_each, run_sql
 from tests.dense import DenseModel, first_places
 from tests.samples import day, matrix_of, random_ratings
 
@@ -60,14 +60,16 @@ def test_withdrawals_are_remembered_across_snapshots(spark, tmp_path):
     assert_rows(table.read(), [])
 
 
-@pytest.mark.parametrize(
-    "query", [updates.merge_rating_events, updates.refresh_neighbours, updates.refresh_recommendations]
-)
-def test_repeating_an_update_writes_nothing(spark, awkward_dir, tmp_path, query):
-    first = query(spark, awkward_dir, folder=str(tmp_path)).toArrow()
-    stored = files_in(tmp_path)
-    assert_same(query(spark, awkward_dir, folder=str(tmp_path)), first)
-    assert files_in(tmp_path) == stored
+def test_repeating_an_update_writes_nothing(spark, awkward_dir, tmp_path, subtests):
+    def repeat(query) -> None:
+        folder = tmp_path / query.__name__
+        first = query(spark, awkward_dir, folder=str(folder)).toArrow()
+        stored = files_in(folder)
+        assert_same(query(spark, awkward_dir, folder=str(folder)), first)
+        assert files_in(folder) == stored
+
+    queries = [updates.merge_rating_events, updates.refresh_neighbours, updates.refresh_recommendations]
+    check_each(subtests, repeat, queries)
 
 
 def test_small_feeds_refresh_few_users_and_equal_a_rebuild(spark, tmp_path):

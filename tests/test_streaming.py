@@ -1,6 +1,7 @@
 """Streams end at the batch result however their rows are ordered, split and interrupted."""
 
 import random
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -11,7 +12,7 @@ from tastemate import streaming
 from tastemate.plans import deliveries_sql, updates_sql
 from tastemate.plans.inputs import saved_model, training_matrix
 from tastemate.sources.tables import read_table, stream_table
-from tests.compare import assert_rows, assert_same, run_sql
+from tests.compare import assert_rows, assert_same, check_each, run_sql
 from tests.samples import arrow_table, day
 
 JOBS = {
@@ -41,8 +42,8 @@ def deliver(inbox: Path, table: str, number: int, rows) -> None:
     pq.write_table(rows, inbox / f"{table}.parquet" / f"{number}.parquet")
 
 
-@pytest.mark.parametrize("job_type", JOBS)
-def test_shuffled_batches_with_a_crash_give_the_batch_result(spark, awkward_dir, fixed_inputs, tmp_path, job_type):
+def crash_and_resume(spark, awkward_dir, fixed_inputs, tmp_path, job_type):
+    tmp_path = tmp_path / job_type.__name__
     table, sql = JOBS[job_type]
     rows = pq.read_table(f"{awkward_dir}/{table}.parquet")
     order = random.Random(1).sample(range(len(rows)), len(rows))
@@ -67,6 +68,10 @@ def test_shuffled_batches_with_a_crash_give_the_batch_result(spark, awkward_dir,
         assert job.quarantine.read().count() == len(rows) - len(good)
 
 
+def test_shuffled_batches_with_a_crash_give_the_batch_result(spark, awkward_dir, fixed_inputs, tmp_path, subtests):
+    check_each(subtests, partial(crash_and_resume, spark, awkward_dir, fixed_inputs, tmp_path), JOBS)
+
+
 def test_an_older_event_does_not_undo_a_withdrawal(spark, tmp_path):
     def after(event_id: int, rating: float, rated_on: int):
         event = arrow_table("rating_events", [(event_id, 1, 1, rating, day(rated_on), day(400))])

@@ -55,6 +55,10 @@ def test_lines_are_numbered_across_files_and_splits(spark, tmp_path):
     assert_rows(lines, [(number, *line) for number, line in enumerate(expected, start=1)])
 
 
+def test_an_empty_file_has_no_lines(spark, tmp_path):
+    assert_rows(lines_of(spark, tmp_path), [])
+
+
 def test_the_separator_is_a_regular_expression(spark, tmp_path):
     lines = lines_of(spark, tmp_path, "1;;2|4.5;x", " +03 |-4; 5 \r", "1;2", "x;2;3", "1;2.0;3", "1;2;3,5", "1;2;0")
     parsed = parse_rating_lines(lines, separator="[;|]+")
