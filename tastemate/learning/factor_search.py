@@ -73,9 +73,8 @@ def _score_shelf(users: DataFrame, n_users: int, rated: DataFrame, shelf: pa.Tab
     seen = rated.join(on_shelf, "movie_id").groupBy("user_id").agg(F.collect_set("movie_id").alias("rated"))
     shoppers = users.join(seen, "user_id", "left").withColumn("rated", F.coalesce("rated", F.array()))
     pick = partial(best_on_shelf, shelf=spark.sparkContext.broadcast(shelf.sort_by("movie_id")), n=n)
-    return shoppers.repartition(task_count(spark, n_users * len(shelf) / _SCORES_PER_ROW), "user_id").mapInArrow(
-        pick, "user_id bigint, movie_id bigint, score double"
-    )
+    shoppers = shoppers.repartition(task_count(spark, n_users * len(shelf) / _SCORES_PER_ROW))
+    return shoppers.mapInArrow(pick, "user_id bigint, movie_id bigint, score double")
 
 
 def _still_open(users: DataFrame, last_places: DataFrame, movies: DataFrame) -> DataFrame:
