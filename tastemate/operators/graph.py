@@ -7,10 +7,11 @@ any number of others, so that side is only ever aggregated or joined with salts.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tastemate.operators.components import component_roots
 from tastemate.operators.frames import named
 from tastemate.operators.matrix import RatingMatrix
-from tastemate.operators.skew import find_hot_keys, repeated_join, salted_join, with_key_totals
-from tastemate.sources.scratch import materialize, materialize_counted
+from tastemate.operators.skew import repeated_join, with_key_totals
+from tastemate.sources.scratch import materialize, release, supersede
 from tastemate.sources.tables import small_table
 
 # Iterations between two cuts of the lineage.
@@ -24,30 +25,8 @@ def mutual_links(neighbours: DataFrame) -> DataFrame:
 
 
 def connected_components(users: DataFrame, links: DataFrame) -> DataFrame:
-    """``user_id, component_id, component_size`` over undirected links ``a, b``; the id is the lowest member.
-
-    Each pass merges every node into the one among itself and its partners that comes first in a freshly hashed
-    order. That shrinks any graph by a constant factor in expectation, so even a long chain takes few passes.
-    """
-    edges, n_edges = materialize_counted(links.selectExpr("stack(2, a, b, b, a) AS (node, partner)"))
-    merges = []
-    while n_edges:
-        seed = len(merges)
-        first_partner = F.expr(f"min_by(partner, xxhash64({seed}, partner)) AS partner")
-        leader = f"if(xxhash64({seed}, node) < xxhash64({seed}, partner), node, partner) AS leader"
-        leaders = materialize(edges.groupBy("node").agg(first_partner).selectExpr("node", leader))
-        merges.append(leaders)
-        # Edges come in both directions, so the same nodes are hot at either end.
-        hot = find_hot_keys(edges, "node")
-        for _ in range(2):
-            edges = salted_join(edges, leaders, "node", hot=hot).select("partner", "leader").toDF("node", "partner")
-        edges, n_edges = materialize_counted(edges.where("node != partner").distinct())
-
-    roots = small_table(users.sparkSession, [], "leader bigint, root bigint")
-    for leaders in reversed(merges):
-        followed = salted_join(leaders, roots, "leader", "left")
-        roots = followed.selectExpr("node", "coalesce(root, leader)").toDF("leader", "root")
-    members = users.join(roots.toDF("user_id", "root"), "user_id", "left")
+    """``user_id, component_id, component_size`` over undirected links ``a, b``; the id is the lowest member."""
+    members = users.join(component_roots(links).toDF("user_id", "root"), "user_id", "left")
     members = materialize(members.selectExpr("user_id", "coalesce(root, user_id) AS root"))
     totals = {"component_id": F.min("user_id"), "component_size": F.count("*")}
     return with_key_totals(members, "root", lambda rows, attach: attach(rows, **totals)).drop("root")
@@ -65,7 +44,7 @@ def influence(matrix: RatingMatrix, neighbours: DataFrame, iterations: int = 20,
     n_users = max(matrix.n_users, 1)
     n_isolated = matrix.n_users - links.where("place = 1").count()
     floor = 1 / n_users
-    passed_on = small_table(links.sparkSession, [], "user_id bigint, received double, n_followers bigint")
+    passed_on = stored = small_table(links.sparkSession, [], "user_id bigint, received double, n_followers bigint")
     with repeated_join(links.drop("place"), "user_id") as from_followers:
         for iteration in range(1, iterations + 1):
             score = floor + damping * F.zeroifnull("received")
@@ -73,7 +52,8 @@ def influence(matrix: RatingMatrix, neighbours: DataFrame, iterations: int = 20,
             passed_on = receivers.agg(*named(received=F.sum(score * F.col("share")), n_followers=F.count("*")))
             floor = (1 - damping + damping * n_isolated * floor) / n_users
             if iteration % _STORE_EVERY == 0 or iteration == iterations:
-                passed_on = materialize(passed_on)
+                passed_on = stored = supersede(stored, passed_on)
+    release(links)
     scored = matrix.users.select("user_id").join(passed_on, "user_id", "left").fillna(0)
     return scored.select("user_id", (floor + damping * F.col("received")).alias("influence"), "n_followers")
 
@@ -86,12 +66,13 @@ def label_communities(users: DataFrame, neighbours: DataFrame, iterations: int =
     """
     own_vote = users.selectExpr("user_id AS voter", "user_id AS listener")
     ballots = materialize(own_vote.union(neighbours.select("neighbour_id", "user_id")))
-    labels = own_vote.toDF("voter", "label")
+    labels = stored = own_vote.toDF("voter", "label")
     with repeated_join(ballots, "voter") as to_listeners:
         for iteration in range(1, iterations + 1):
             heard = to_listeners(labels).repartition("listener").groupBy("listener")
             labels = heard.agg(F.mode("label", deterministic=True)).toDF("voter", "label")
             if iteration % _STORE_EVERY == 0 or iteration == iterations:
-                labels = materialize(labels)
+                labels = stored = supersede(stored, labels)
+    release(ballots)
     members = labels.toDF("user_id", "community_id")
     return with_key_totals(members, "community_id", lambda rows, attach: attach(rows, community_size=F.count("*")))

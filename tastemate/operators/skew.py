@@ -4,7 +4,7 @@ Adaptive execution splits a skewed join only if both sides come straight from a
 window. These helpers find the hot keys with one light scan and spread just those.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -37,21 +37,22 @@ def _tasks_for(rows: DataFrame) -> int:
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The values of an integer column that have too many rows for one task. False if there are none."""
+    """The values of an integer or binary column that have too many rows for one task. False if there are none."""
 
     key: str
-    values: tuple[int, ...] = ()
+    values: tuple[int | bytes, ...] = ()
 
     def __bool__(self) -> bool:
         return bool(self.values)
 
     @property
     def matches(self) -> Column:
-        return F.expr(f"({self.key} IN ({', '.join(map(str, self.values))})) IS TRUE")
+        literals = (str(value) if isinstance(value, int) else f"X'{value.hex()}'" for value in self.values)
+        return F.expr(f"({self.key} IN ({', '.join(literals)})) IS TRUE")
 
-    def salt(self, facts: DataFrame) -> DataFrame:
-        """Deal the rows of each hot key out over the salts, by their content so that a retry agrees."""
-        salt = F.pmod(F.xxhash64(*facts.columns), F.lit(salt_count(facts.sparkSession)))
+    def salt(self, facts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+        """Deal the rows of each hot key out over the salts, by some or all columns so that a retry agrees."""
+        salt = F.pmod(F.xxhash64(*(by or facts.columns)), F.lit(salt_count(facts.sparkSession)))
         return facts.withColumn("salt", F.when(self.matches, salt).otherwise(0).cast("int"))
 
     def replicate(self, lookup: DataFrame) -> DataFrame:
@@ -70,22 +71,34 @@ def find_hot_keys(rows: DataFrame, key: str) -> HotKeys:
         return HotKeys(key)
     fraction = min(_SIGHTINGS / limits.hot_key_rows, 1.0)
     sizes = rows.select(key).dropna().sample(fraction, seed=0).groupBy(key).count()
-    hot = sizes.where(F.col("count") > fraction * limits.hot_key_rows)
-    return HotKeys(key, tuple(row[key] for row in hot.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect()))
+    return largest_keys(sizes, key, "count", fraction * limits.hot_key_rows)
+
+
+def largest_keys(sizes: DataFrame, key: str, size: str, above: float | None = None) -> HotKeys:
+    """The hot keys according to a table that has counted the rows of each key in its column ``size``."""
+    above = Limits.of(sizes.sparkSession).hot_key_rows if above is None else above
+    hot = sizes.select(key, size).dropna().where(F.col(size) > above)
+    return HotKeys(key, tuple(row[key] for row in hot.orderBy(F.desc(size)).limit(MAX_HOT_KEYS).collect()))
 
 
 def salted_join(
-    facts: DataFrame, lookup: DataFrame, on: str | list[str], how: str = "inner", hot: HotKeys | None = None
+    facts: DataFrame,
+    lookup: DataFrame,
+    on: str | list[str],
+    how: str = "inner",
+    hot: HotKeys | None = None,
+    salt_by: Sequence[str] = (),
 ) -> DataFrame:
     """Join ``facts``, whose first join column may have hot keys, to ``lookup``, which has few rows per key.
 
-    ``how`` is an inner, left, semi or anti join. Pass ``hot`` if it is known or ``facts`` is costly to read.
+    ``how`` is an inner, left, semi or anti join. Pass ``hot`` if it is known or ``facts`` is costly to read,
+    and ``salt_by`` if a few columns tell the rows of a key apart and the others are costly to hash.
     """
     keys = [on] if isinstance(on, str) else on
     hot = find_hot_keys(facts, keys[0]) if hot is None else hot
     if not hot:
         return facts.join(lookup, keys, how)
-    return hot.salt(facts).join(hot.replicate(lookup), [*keys, "salt"], how).drop("salt")
+    return hot.salt(facts, salt_by).join(hot.replicate(lookup), [*keys, "salt"], how).drop("salt")
 
 
 @contextmanager

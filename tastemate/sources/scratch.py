@@ -5,11 +5,12 @@ of any executor, and gives the optimizer its true size when it chooses a join st
 """
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from tastemate.sources.files import locate
 
 _scoped_folders: ContextVar[list[str] | None] = ContextVar("scoped_folders", default=None)
+_folder_of: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -51,13 +53,10 @@ def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFram
     spark = reader or rows.sparkSession
     folder = new_folder(spark, "scratch")
     rows.write.option("parquet.enable.dictionary", "false").parquet(folder)
-    scope = _scoped_folders.get()
-    if scope is None:
-        system, location = locate(spark, folder)
-        system.deleteOnExit(location)
-    else:
-        scope.append(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    _hand_over(spark, folder, _scoped_folders.get())
+    stored = spark.read.schema(rows.schema).parquet(folder)
+    _folder_of[stored] = folder
+    return stored
 
 
 def materialize_measured(rows: DataFrame, **totals: Column) -> tuple[DataFrame, dict[str, Any]]:
@@ -72,15 +71,51 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     return stored, totals["n_rows"]
 
 
+def release(*tables: DataFrame) -> None:
+    """Remove scratch tables that nothing reads any more. Frames that :func:`materialize` did not return stay."""
+    for table in tables:
+        if folder := _folder_of.pop(table, None):
+            _remove(table.sparkSession, folder)
+
+
+def supersede(old: DataFrame, rows: DataFrame) -> DataFrame:
+    """Store the next state of a loop, and remove the state that it replaces."""
+    stored = materialize(rows)
+    release(old)
+    return stored
+
+
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Remove the scratch tables made inside the block when it ends, so that long jobs do not pile them up."""
+def scratch_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove the scratch tables made inside the block when it ends, so that long jobs do not pile them up.
+
+    It yields ``keep``, which lets one of those tables outlive the block.
+    """
     made_here: list[str] = []
+    enclosing = _scoped_folders.get()
+
+    def keep(table: DataFrame) -> DataFrame:
+        made_here.remove(_folder_of[table])
+        _hand_over(spark, _folder_of[table], enclosing)
+        return table
+
     token = _scoped_folders.set(made_here)
     try:
-        yield
+        yield keep
     finally:
         _scoped_folders.reset(token)
         for folder in made_here:
-            system, location = locate(spark, folder)
-            system.delete(location, True)
+            _remove(spark, folder)
+
+
+def _hand_over(spark: SparkSession, folder: str, scope: list[str] | None) -> None:
+    if scope is None:
+        system, location = locate(spark, folder)
+        system.deleteOnExit(location)
+    else:
+        scope.append(folder)
+
+
+def _remove(spark: SparkSession, folder: str) -> None:
+    system, location = locate(spark, folder)
+    system.delete(location, True)
