@@ -1,8 +1,8 @@
 """Shards that are balanced in bytes, tokens and rows at once, by vector bin packing.
 
-Documents with equal texts form a group, which stays in one shard. Groups are placed from the largest down, each in
-the shard whose free capacity has the highest dot product with the group's load (Panigrahy et al., 2011), among the
-shards that still have room for its bytes.
+Documents with equal texts form a group, which stays in one shard. Groups are placed by their largest load,
+descending, each in the shard whose free capacity has the highest weighted dot product with the group's loads
+(Panigrahy et al., 2011), among the shards that still have room for its bytes.
 
 That rule is sequential, so the work is divided. The few heavy groups are placed first. The others are hashed into
 lanes of bounded size, and every lane fills its own share of the capacity that is left, independently of the others.
@@ -31,7 +31,14 @@ _HEAVY_SHARES = (1 / 1000, 1 / 16)
 # A group that no shard could hold is cut into pieces of this share of a shard.
 _PIECE_SHARE = 1 / 8
 
-_PLACED = "digest binary, piece bigint, size double, n_tokens double, n_rows bigint, lane bigint, shard int, before bigint"
+# Bytes weigh most in the dot product, so that no shard runs out of them long before the others.
+_WEIGHTS = np.array([16, 1, 1])
+
+# So many of the smallest groups per shard are kept for the end, where they level out the bytes.
+_FILLERS_PER_SHARD = 2
+
+_PIECE = "digest binary, piece bigint, size double, n_tokens double, n_rows bigint"
+_PLACED = f"{_PIECE}, lane bigint, shard int, before bigint"
 
 
 def measure_documents(docs: DataFrame, n_tokens: Column | None = None) -> DataFrame:
@@ -78,15 +85,19 @@ def assign_shards(measured: DataFrame, n_shards: int, lane_groups: int = LANE_GR
 def write_shards(docs: DataFrame, path: str, n_shards: int, n_tokens: Column | None = None) -> None:
     """Write a new Parquet folder with a subfolder per shard, whose files hold consecutive slots in order."""
     rows = materialize(assign_shards(measure_documents(docs, n_tokens), n_shards).drop("digest"))
-    rows.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot").write.parquet(path, partitionBy="shard")
+    in_order = rows.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
+    in_order.write.parquet(path, partitionBy="shard")
 
 
 def place(loads: np.ndarray, free: np.ndarray) -> np.ndarray:
     """The shard of each of ``loads[group, dimension]``, given ``free[shard, dimension]``. Bytes are dimension 0."""
     shards, free = np.empty(len(loads), np.int32), free.copy()
-    for group in np.argsort(-loads.sum(axis=1), kind="stable"):
+    urgency = loads.max(axis=1)
+    fillers = np.argsort(loads.sum(axis=1), kind="stable")[: _FILLERS_PER_SHARD * len(free)]
+    urgency[fillers] = loads[fillers, 0]
+    for group in np.argsort(-urgency, kind="stable"):
         has_room = free[:, 0] >= loads[group, 0]
-        fit = np.where(has_room, free @ loads[group], -np.inf) if has_room.any() else free[:, 0]
+        fit = np.where(has_room, free @ (_WEIGHTS * loads[group]), -np.inf) if has_room.any() else free[:, 0]
         shards[group] = fit.argmax()
         free[shards[group]] -= loads[group]
     return shards
