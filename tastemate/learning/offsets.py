@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tastemate.operators.frames import PAIR, named
 from tastemate.operators.matrix import RatingMatrix
 from tastemate.operators.skew import find_hot_keys, repeated_join, salted_join
-from tastemate.sources.scratch import materialize, materialize_measured
+from tastemate.sources.scratch import materialize, materialize_measured, release
 
 
 @dataclass(frozen=True)
@@ -72,7 +72,7 @@ def _conjugate_gradients(
     the matrix is diagonally dominant, no error exceeds the largest residual relative to its row sum.
     """
     fixed = ["movie_id", "size", "diagonal", "row_sum"]
-    state = equations.selectExpr("*", "0d AS solution", "residual / diagonal AS direction")
+    state = stored = equations.selectExpr("*", "0d AS solution", "residual / diagonal AS direction")
     measures = {
         "misfit": F.expr("sum(residual * residual / diagonal)"),
         "curvature": F.expr("sum(direction * effect)"),
@@ -82,6 +82,8 @@ def _conjugate_gradients(
     }
     while True:
         state, sums = materialize_measured(with_effect(state), **measures)
+        release(stored)
+        stored = state
         step = sums["misfit"] / sums["curvature"] if sums["curvature"] else 0.0
         solution = f"solution + {step!r}d * direction AS solution"
         if not step or sums["error"] <= tolerance:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tastemate.operators.frames import estimated_bytes, named
 from tastemate.session import Limits, shuffle_partitions, task_count
+from tastemate.sources.scratch import materialize
 
 # Only the largest keys are treated as hot. Each of the others holds less than one ten-thousandth of the rows.
 MAX_HOT_KEYS = 10_000
@@ -127,14 +128,18 @@ def with_key_totals(
     """Run ``build(rows, attach)``, where ``attach(frame, name=aggregate)`` adds its key's total to each row.
 
     Ordinary keys get their totals from windows that share one shuffle. Hot keys stay spread over the
-    cluster and get theirs from a broadcast of at most ``MAX_HOT_KEYS`` aggregated rows.
+    cluster and get theirs from a broadcast of at most ``MAX_HOT_KEYS`` aggregated rows. Their rows are stored when
+    the first totals are attached, so that ``rows`` is read once for them however many follow.
     """
+    stored: list[DataFrame] = []
 
     def by_window(frame: DataFrame, **totals: Column) -> DataFrame:
         same_key = Window.partitionBy(key)
         return frame.withColumns({name: total.over(same_key) for name, total in totals.items()})
 
     def by_broadcast(frame: DataFrame, **totals: Column) -> DataFrame:
+        if not stored:
+            stored.append(frame := materialize(frame))
         return frame.join(F.broadcast(frame.groupBy(key).agg(*named(**totals))), key)
 
     hot, n_tasks = find_hot_keys(rows, key), _tasks_for(rows)
