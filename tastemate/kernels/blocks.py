@@ -1,6 +1,8 @@
 """The arithmetic of one block of a sparse product; see :mod:`tastemate.operators.products`."""
 
+from collections import ChainMap
 from collections.abc import Callable, Iterator, Sequence
+from functools import partial
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -15,6 +17,9 @@ Batches = Iterator[pa.RecordBatch]
 # Multiplications done at once: few enough to stay in the processor's cache.
 SLICE_PRODUCTS = 200_000
 
+# From this many cut lists on, their terms are added as matrix products.
+_MANY_CUT_LISTS = 4
+
 # What a left and a right value with the same key add to each total of their cell.
 TERMS = {
     "dot": np.multiply,
@@ -23,6 +28,9 @@ TERMS = {
     "n_terms": lambda left, right: np.ones(len(left)),
 }
 
+# The figures of a tally.
+TALLY = ("n_common", "n_pairs", "n_positive", "n_negative", "score_sum", "score_mass")
+
 
 class Request(NamedTuple):
     """What is wanted from a product.
@@ -30,11 +38,14 @@ class Request(NamedTuple):
     Attributes:
         scoring: Gives cells their ``score``. Those without one are left out.
         columns: The columns of the answer: totals, ``score``, ``variant``, ``place``, or those of entries.
+            With cut lists there is also ``cut_score``, which those lists alone would give two different users.
         k: If set, cells get a ``place`` in their row, by score descending and then lowest column, and only
             the first ``k`` places are kept.
         probing: Answer with one record per probe and right entry of its key that meet in a kept cell.
         combine: A right column of which only the mean per probe matters, weighted by score. A task may then
             merge a probe's records into one, whose score is the sum of their absolute scores.
+        tally: Also answer with records of ``TALLY`` figures, which count the cells above the diagonal by their
+            ``n_terms``. Several records may have the same. Without ``columns``, they are the whole answer.
     """
 
     scoring: Scoring
@@ -42,23 +53,36 @@ class Request(NamedTuple):
     k: int | None = None
     probing: bool = False
     combine: str | None = None
+    tally: bool = False
 
 
 class Cells(dict):
-    """Arrays with one value per cell, fetched on first use. Totals include the terms of pruned lists."""
+    """Arrays with one value per cell, fetched on first use. Totals include the terms of pruned lists.
 
-    def __init__(self, fetch: Callable[[str], np.ndarray], n_cut_lists: int):
+    ``cut_dot`` may offer a faster way to the dot product of those lists than going through them one by one.
+    """
+
+    def __init__(self, fetch: Callable[[str], np.ndarray], n_cut_lists: int, cut_dot: Callable | None = None):
         super().__init__()
-        self.fetch, self.n_cut_lists = fetch, n_cut_lists
+        self.fetch, self.n_cut_lists, self.cut_dot = fetch, n_cut_lists, cut_dot
 
     def __missing__(self, name: str) -> np.ndarray:
         values = self.fetch(name)
+        if name == "dot" and self.cut_dot:
+            return self.setdefault(name, values + self.cut_dot())
         for cut in range(self.n_cut_lists if name in TERMS else 0):
-            left, right = self[f"left_cut_{cut}"], self[f"right_cut_{cut}"]
+            left, right = self.fetch(f"left_cut_{cut}"), self.fetch(f"right_cut_{cut}")
             values = values + np.where(np.isnan(left) | np.isnan(right), 0.0, TERMS[name](left, right))
         self[name] = values.astype(np.int64) if name == "n_terms" else values
         return self[name]
 
+    def as_strangers(self, where: np.ndarray | bool) -> ChainMap:
+        """The same cells, except that some get a column that cannot be taken for their row."""
+        return ChainMap({"col": np.where(where, ~self["row"], self["col"])}, self)
+
+    def cut_terms_only(self) -> "Cells":
+        return Cells(lambda name: np.zeros(len(self["row"])) if name in TERMS else self.fetch(name), self.n_cut_lists)
+
 
 class Block:
     """Whole rows of the left matrix, and the right matrix's lists for the keys that they hold."""
@@ -83,9 +107,18 @@ class Block:
         if "stand_in" in self.right:
             self.col_no = pd.factorize((self.col_no << 32) + self.right["stand_in"], sort=True)[0]
         self.is_probe = np.isnan(self.left["left_value"])
+        self.has_pointers = np.isnan(self.right["right_value"]).any()
         self.rows = _one_each(self.left, self.row_no, np.flatnonzero(~self.is_probe))
         self.cols = _one_each(self.right, self.col_no)
 
+    def cut_vectors(self, n_cut_lists: int) -> list[np.ndarray] | None:
+        """The cut values of all rows and of all columns as two matrices, if there are many and none is a veto."""
+        if n_cut_lists < _MANY_CUT_LISTS:
+            return None
+        sides = {"left": self.rows, "right": self.cols}
+        vectors = [np.column_stack([own[f"{side}_cut_{n}"] for n in range(n_cut_lists)]) for side, own in sides.items()]
+        return None if any(np.isinf(side).any() for side in vectors) else [np.nan_to_num(side) for side in vectors]
+
     def slices(self) -> Iterator["Slice"]:
         """Runs of whole rows with about ``SLICE_PRODUCTS`` multiplications each."""
         row_starts = np.flatnonzero(np.diff(self.row_no, prepend=-1))
@@ -120,11 +153,19 @@ class Slice:
     def fetch(self, name: str) -> np.ndarray:
         if name in TERMS:
             terms = TERMS[name](self.left_values, self.right_values)
+            if self.block.has_pointers:
+                terms = np.where(np.isnan(self.right_values), 0.0, terms)
             return np.bincount(self.term_cell, terms, len(self.row_no)).astype(float, copy=False)
         if name in self.block.rows:
             return self.block.rows[name][self.first_row :][self.row_no]
         return self.block.cols[name][self.col_no]
 
+    def cut_dot(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The cells' dot products of the :meth:`Block.cut_vectors`."""
+        firsts = np.flatnonzero(np.diff(self.row_no, prepend=-1))
+        rows = zip(left[self.first_row + self.row_no[firsts]], np.split(self.col_no, firsts[1:]), strict=True)
+        return np.concatenate([right.take(cols, axis=0) @ vector for vector, cols in rows])
+
     def answer_probes(self, cells: Cells, kept: np.ndarray, request: Request) -> pa.RecordBatch:
         block, hits = self.block, np.flatnonzero(kept[self.probe_cell])
         left_at = np.repeat(self.probes, block.lengths[self.probes])[hits]
@@ -204,32 +245,55 @@ def places(row_no: np.ndarray, score: np.ndarray, k: int, population: int | None
     return place
 
 
-def _variants(cells: Cells, scoring: Scoring) -> Iterator[np.ndarray]:
+def _variants(cells: Cells, scoring: Scoring, columns: Sequence[str]) -> Iterator[np.ndarray]:
     """Set ``score`` and ``variant`` of the cells for each variant in turn, and yield which have a score."""
+    # A stand-in borrows the id of one column but speaks for many, so it is never the row's own.
+    is_stand_in = cells["stand_in"] > 0 if cells.n_cut_lists else None
     with np.errstate(invalid="ignore", divide="ignore"):
-        scores = np.atleast_2d(scoring.score(cells))
-    if cells.n_cut_lists:
+        figures = {"score": scoring.score(cells if is_stand_in is None else cells.as_strangers(is_stand_in))}
+        if "cut_score" in columns:
+            figures["cut_score"] = np.nan_to_num(scoring.score(cells.cut_terms_only().as_strangers(True)))
+            figures["score"] = np.nan_to_num(figures["score"])
+    if is_stand_in is not None:
         # Unseen negative scores would shift places too, so their stand-ins rank right after the positives.
-        scores = np.where((cells["stand_in"] > 0) & (scores < 0), 1e-300, scores)
-    for variant, score in enumerate(scores):
-        cells.update(score=score, variant=np.broadcast_to(variant, score.shape))
-        yield ~np.isnan(score)
-
-
-def block_multiplier(request: Request, n_cut_lists: int) -> Callable[[Batches], Batches]:
-    """The function that answers a request for one block."""
+        figures["score"] = np.where(is_stand_in & (figures["score"] < 0), 1e-300, figures["score"])
+    for variant in range(scoring.n_variants):
+        cells.update({name: np.atleast_2d(values)[variant] for name, values in figures.items()})
+        cells["variant"] = np.broadcast_to(variant, cells["score"].shape)
+        yield ~np.isnan(cells["score"])
+
+
+def _tally(cells: Cells) -> pa.RecordBatch:
+    at = np.flatnonzero((cells["row"] < cells["col"]) & (cells["n_terms"] > 0))
+    n_terms, score = cells["n_terms"][at], np.nan_to_num(cells["score"][at])
+    occurring = np.flatnonzero(np.bincount(n_terms))
+    counts = [np.bincount(n_terms, counted)[occurring].astype(np.int64) for counted in (None, score > 0, score < 0)]
+    sums = [np.bincount(n_terms, values)[occurring].astype(float) for values in (score, np.abs(score))]
+    return pa.record_batch([occurring, *counts, *sums], list(TALLY))
+
+
+def block_multiplier(request: Request, n_cut_lists: int, schema: pa.Schema) -> Callable[[Batches], Batches]:
+    """The function that answers a request for one block. A record has nulls for the columns that it lacks."""
+
+    def answers(part: Slice, cut_vectors: list[np.ndarray] | None) -> Batches:
+        cells = Cells(part.fetch, n_cut_lists, cut_vectors and partial(part.cut_dot, *cut_vectors))
+        for kept in _variants(cells, request.scoring, request.columns):
+            if request.tally:
+                yield _tally(cells)
+            if request.k is not None:
+                place = places(part.row_no, cells["score"], request.k, request.scoring.population)
+                cells["place"], kept = place, place > 0
+            if request.probing:
+                yield part.answer_probes(cells, kept, request)
+            elif request.columns:
+                yield _chosen(cells, kept, request.columns)
 
     def multiply(batches: Batches) -> Batches:
-        for part in Block(batches).slices():
-            cells = Cells(part.fetch, n_cut_lists)
-            for kept in _variants(cells, request.scoring):
-                if request.k is not None:
-                    place = places(part.row_no, cells["score"], request.k, request.scoring.population)
-                    cells["place"], kept = place, place > 0
-                if request.probing:
-                    yield part.answer_probes(cells, kept, request)
-                else:
-                    yield _chosen(cells, kept, request.columns)
+        block = Block(batches)
+        cut_vectors = block.cut_vectors(n_cut_lists)
+        for found in (found for part in block.slices() for found in answers(part, cut_vectors)):
+            missing = {f.name: pa.nulls(len(found), f.type) for f in schema if f.name not in found.column_names}
+            yield pa.record_batch(dict(zip(found.column_names, found.columns)) | missing).select(schema.names)
 
     return multiply
 
@@ -239,7 +303,7 @@ def cell_scorer(scoring: Scoring, columns: Sequence[str], n_cut_lists: int) -> C
 
     def score_batch(batch: pa.RecordBatch) -> Batches:
         cells = Cells(lambda name: batch[name].to_numpy(zero_copy_only=False), n_cut_lists)
-        return (_chosen(cells, kept, columns) for kept in _variants(cells, scoring))
+        return (_chosen(cells, kept, columns) for kept in _variants(cells, scoring, columns))
 
     return lambda batches: (scored for batch in batches for scored in score_batch(batch))
 

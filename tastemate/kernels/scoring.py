@@ -20,16 +20,23 @@ class Scoring(NamedTuple):
 
     Attributes:
         score: One score per cell, or several rows of scores, which are then ranked as separate variants.
-        strength: SQL over a right entry. A column's score must rise or fall steadily with it.
+        strength: SQL over a right entry. Within a ``kind``, a column's score must rise or fall steadily with it.
         population: If set, the number of columns that hold a place. Those without a score then rank
             between the positive and the negative scores.
         max_cut_lists: How many lists may be pruned at once without breaking the rule on ``strength``.
+        kind: SQL that sorts right entries into a few classes, which are pruned apart from each other.
+        measure: If set, every score is this or NaN. It never falls as ``dot`` grows or as a value that describes the
+            column shrinks, so that many columns can be ruled out at once.
+        n_variants: The number of rows of scores.
     """
 
     score: Score
     strength: str = "right_value"
     population: int | None = None
     max_cut_lists: int = 3
+    kind: str = "0"
+    measure: Score | None = None
+    n_variants: int = 1
 
 
 def rounded(values: np.ndarray) -> np.ndarray:
@@ -71,6 +78,11 @@ def may_reach(measure: Score, cells: Totals, *, threshold: float, largest_dot: C
     return np.where(best >= threshold, best, np.nan)
 
 
+def class_score(score: Score, cells: Totals) -> np.ndarray:
+    """The total score of the ``n_members`` equal columns that one column stands for."""
+    return score(cells) * cells["n_members"]
+
+
 def neighbour_score(
     measure: Score, cells: Totals, *, include_self: bool, positive_only: bool, min_common: Sequence[int]
 ) -> np.ndarray:

@@ -10,6 +10,7 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tastemate.kernels.scoring import Scoring
 from tastemate.operators.frames import stack
 from tastemate.operators.products import Product
 from tastemate.operators.ranking import top_per_group
@@ -37,20 +38,21 @@ def without_lists(product: Product, keys: list[int]) -> Product:
     return Product(*in_parallel(left.sparkSession, short_left, short_right), n_cut_lists=len(keys))
 
 
-def with_heads(product: Product, keys: list[int], depth: int, strength: str) -> Product:
+def with_heads(product: Product, keys: list[int], depth: int, scoring: Scoring) -> Product:
     """The product with the lists of ``keys`` cut to a head of their strongest entries.
 
     A few made-up columns, with ``stand_in`` above 0, join the heads. Every column that a row can no longer reach
-    is matched or beaten, on both strength and id, by one of them.
+    is matched or beaten, on both strength and id, by one of its own kind.
     """
     spark, right = product.right.sparkSession, product.right
     is_cut = F.col("key").isin(keys)
-    listed = materialize(right.where(is_cut).withColumn("strength", F.expr(strength)))
+    traits = {"strength": F.expr(scoring.strength), "kind": F.expr(scoring.kind)}
+    listed = materialize(right.where(is_cut).withColumns(traits))
     level = F.round("strength", _LEVEL_DECIMALS)
     # Either end of the strengths can be the best for a row, and the lowest ids win where scores are equal.
     orders = ([level.desc(), "col"], [level.asc(), "col"], ["col"])
-    ends = (listed.where(F.col("key") == key).orderBy(*order).limit(depth) for key in keys for order in orders)
-    heads = materialize(stack(ends).dropDuplicates(["key", "col"]).drop("strength"))
+    ends = (top_per_group(listed, ["key", "kind"], order, depth) for order in orders)
+    heads = materialize(stack(ends).dropDuplicates(["key", "col"]).select(*right.columns))
     tails = materialize(listed.join(heads, ["key", "col"], "left_anti"))
 
     def short_right() -> DataFrame:
@@ -65,13 +67,17 @@ def with_heads(product: Product, keys: list[int], depth: int, strength: str) ->
     return Product(*in_parallel(spark, short_left, short_right), n_cut_lists=len(keys))
 
 
+def cut_profiles(cut: DataFrame, owner: str, side: str, keys: list[int]) -> DataFrame:
+    """One row per ``owner`` of ``cut`` entries, with a column of values per key and the columns that describe it."""
+    described = [F.max(name).alias(name) for name in cut.columns if name not in (owner, "key", f"{side}_value")]
+    values = [f"max(if(key = {key}, {side}_value, NULL)) AS {side}_cut_{number}" for number, key in enumerate(keys)]
+    return cut.groupBy(owner).agg(*described, *map(F.expr, values))
+
+
 def _carry(entries: DataFrame, cut: DataFrame, owner: str, side: str, keys: list[int]) -> DataFrame:
     """Give every entry its owner's ``cut`` values, as one column per key."""
-    values = [
-        F.max(F.when(F.col("key") == key, F.col(f"{side}_value"))).alias(f"{side}_cut_{number}")
-        for number, key in enumerate(keys)
-    ]
-    return salted_join(entries, cut.groupBy(owner).agg(*values), owner, "left")
+    values = cut_profiles(cut.select(owner, "key", f"{side}_value"), owner, side, keys)
+    return salted_join(entries, values, owner, "left")
 
 
 def _describe_probes(entries: DataFrame, terms: DataFrame) -> DataFrame:
@@ -85,22 +91,22 @@ def _describe_probes(entries: DataFrame, terms: DataFrame) -> DataFrame:
 
 
 def _envelope(tails: DataFrame) -> list[dict]:
-    """Per key and end of the strengths, two entries that between them are as good as any in the tail.
+    """Per key, kind and end of the strengths, two entries that between them are as good as any in the tail.
 
     The first is the outermost level with its lowest id. The second is the next level with the lowest id of
     the whole tail. Keeping the two apart lets a row settle in the middle of a large group of equal entries.
     """
-    entry = F.struct(*tails.drop("strength").columns)
+    entry = F.struct(*tails.drop("strength", "kind").columns)
     both_ends = tails.withColumn("end", F.explode(F.lit([1, -1])))
     outwards = F.col("strength") * F.col("end")
-    levels = both_ends.groupBy("key", "end", F.round(outwards, _LEVEL_DECIMALS).alias("level")).agg(
+    levels = both_ends.groupBy("key", "kind", "end", F.round(outwards, _LEVEL_DECIMALS).alias("level")).agg(
         F.max_by(entry, outwards).alias("entry"), F.min("col").alias("first_in_level")
     )
-    outermost = top_per_group(levels, ["key", "end"], [F.desc("level")], 2)
-    first_ids = tails.groupBy("key").agg(F.min("col").alias("first_in_tail"))
+    outermost = top_per_group(levels, ["key", "kind", "end"], [F.desc("level")], 2)
+    first_ids = tails.groupBy("key", "kind").agg(F.min("col").alias("first_in_tail"))
     return [
         level.entry.asDict() | {"col": level.first_in_level if level.place == 1 else level.first_in_tail}
-        for level in outermost.join(first_ids, "key").collect()
+        for level in outermost.join(first_ids, ["key", "kind"]).collect()
     ]
 
 

@@ -5,6 +5,7 @@ which includes everyone who shares no movie, are never listed but come before th
 neighbour is among the first ``k`` only if nearly all other users are negative too.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -12,12 +13,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemate.constants import DEFAULT_K
-from tastemate.kernels.blocks import Request
+from tastemate.kernels.blocks import TALLY, Request
 from tastemate.kernels.scoring import Scoring, neighbour_score
 from tastemate.operators.frames import stack
 from tastemate.operators.products import ALL_PLACES, Product
 from tastemate.operators.pruning import answer
 from tastemate.operators.similarity import Similarity
+from tastemate.sources.scratch import materialize
 
 # The columns of the results, and their names in the sparse product.
 _EDGE = {"user_id": "row", "neighbour_id": "col", "similarity": "score"}
@@ -60,7 +62,8 @@ class Neighbourhood:
             positive_only=self.positive_only,
             min_common=self.min_common,
         )
-        return Scoring(score, similarity.strength, similarity.n_users)
+        traits = {"measure": similarity.measure, "n_variants": max(len(self.min_common), 1)}
+        return Scoring(score, similarity.strength, similarity.n_users, **traits)
 
 
 def nearest_neighbours(similarity: Similarity, rule: Neighbourhood, *details: str) -> DataFrame:
@@ -83,6 +86,20 @@ def neighbour_votes(
 
     With ``merge``, the votes on a pair may come as one that has their total weight and weighted deviation.
     """
+    product, request, columns = _poll(similarity, rule, targets, details, merge)
+    return answer(product, request).toDF(*columns)
+
+
+def votes_with_tally(similarity: Similarity, rule: Neighbourhood, targets: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Merged :func:`neighbour_votes`, and from the same pass a tally of all pairs of users who share a movie."""
+    product, request, columns = _poll(similarity, rule, targets, (), merge=True)
+    both = materialize(product.compute(request._replace(tally=True)).toDF(*columns, *TALLY))
+    return both.where("n_pairs IS NULL").select(*columns), both.where("n_pairs IS NOT NULL").select(*TALLY)
+
+
+def _poll(
+    similarity: Similarity, rule: Neighbourhood, targets: DataFrame, details: Sequence[str], merge: bool
+) -> tuple[Product, Request, list[str]]:
     columns = _VOTE | {name: _DETAILS.get(name, name) for name in details}
     probes = targets.selectExpr("user_id AS row", "movie_id AS key", *(d for d in details if d not in _DETAILS))
     raters = similarity.raters if "neighbour_rating" in details else similarity.raters.drop("rating")
@@ -93,7 +110,7 @@ def neighbour_votes(
         probing=True,
         combine="deviation" if merge else None,
     )
-    return answer(Product(stack([similarity.seekers, probes]), raters), request).toDF(*columns)
+    return Product(stack([similarity.seekers, probes]), raters), request, list(columns)
 
 
 def within_places_without_self(k: int) -> str:

@@ -4,7 +4,8 @@ The left table holds entries ``(row, key, left_value)`` and the right table ``(k
 similarities, rows and columns are users and the key is the movie. Entries with the same key meet in the cell
 ``(row, col)``, which has the totals ``dot``, ``left_mass`` and ``right_mass`` (sums of absolute values) and
 ``n_terms``. Further columns, all doubles, describe an entry's row or column and are passed along. A left entry
-with a null value is a *probe*: it adds nothing, and asks which of its row's chosen columns hold its key.
+with a null value is a *probe*: it adds nothing, and asks which of its row's chosen columns hold its key. A right
+entry with a null value is a *pointer*: it adds nothing either, and only makes its column meet the rows of its key.
 
 A join on the key would shuffle one record per multiplication. Instead, rows are hashed into blocks and each
 key's list travels as arrays, once to every block that needs it. A task then holds all terms of its rows, so
@@ -19,8 +20,11 @@ from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from tastemate.kernels.blocks import Request, block_multiplier, cell_scorer
+from tastemate.kernels.blocks import TALLY, Request, block_multiplier, cell_scorer
+from tastemate.kernels.scoring import Scoring
 from tastemate.operators.frames import stack
 from tastemate.operators.ranking import top_per_group
 from tastemate.operators.skew import salted_join
@@ -32,12 +36,13 @@ from tastemate.sources.scratch import materialize, materialize_measured
 ALL_PLACES = 2**62
 
 _TOTALS = {
-    "dot": "sum(zeroifnull(left_value) * right_value)",
-    "left_mass": "sum(abs(zeroifnull(left_value)))",
-    "right_mass": "sum(nvl2(left_value, abs(right_value), 0))",
-    "n_terms": "count(left_value)",
+    "dot": "sum(zeroifnull(left_value * right_value))",
+    "left_mass": "sum(nvl2(right_value, abs(zeroifnull(left_value)), 0))",
+    "right_mass": "sum(nvl2(left_value, abs(zeroifnull(right_value)), 0))",
+    "n_terms": "count(left_value * right_value)",
 }
-_WHOLE_NUMBERS = ("n_terms", "variant", "place")
+_TALLIES = ("count(*)", "count_if(score > 0)", "count_if(score < 0)", "sum(score)", "sum(abs(score))")
+_WHOLE_NUMBERS = ("n_terms", "variant", "place", *TALLY[:4])
 
 
 @dataclass(frozen=True)
@@ -61,7 +66,7 @@ class Product:
 
     @cached_property
     def load(self) -> Workload:
-        return Workload.measure(self.left, self.right)
+        return Workload.measure(self.left, self.right, entry_width=1 + self.n_cut_lists // 4)
 
     def compute(self, request: Request) -> DataFrame:
         """Answer the request from all terms of the product."""
@@ -69,6 +74,11 @@ class Product:
         routes = [ordinary and ordinary._by_blocks, large and large._by_join]
         return stack(in_parallel(self.left.sparkSession, *(partial(run, request) for run in routes if run)))
 
+    def unused_keys(self, n_keys: int) -> int:
+        """The first of ``n_keys`` consecutive keys that no entry has."""
+        starts = range(2**62, 2**63 - n_keys, n_keys)
+        return next(s for s in starts if self.load.keys.where(F.col("key").between(s, s + n_keys - 1)).isEmpty())
+
     def _split(self) -> tuple["Product | None", "Product | None"]:
         """The products of the ordinary rows and of the large ones, or None where there are no such rows."""
         if self.load.n_right <= self.load.row_limit:
@@ -94,8 +104,9 @@ class Product:
         # Left entries get empty lists, since writing a run of null lists to Arrow takes quadratic time.
         blocks = stack([left.withColumns(dict.fromkeys(packed, F.array())), delivered])
         blocks = blocks.repartitionById(min(n_blocks, task_count(left.sparkSession, self.load.work)), "block")
-        multiply = block_multiplier(request, self.n_cut_lists)
-        return blocks.groupBy("block").applyInArrow(multiply, self._schema(request.columns))
+        schema = StructType.fromDDL(self._schema([*request.columns, *(TALLY if request.tally else ())]))
+        multiply = block_multiplier(request, self.n_cut_lists, to_arrow_schema(schema))
+        return blocks.groupBy("block").applyInArrow(multiply, schema)
 
     def _by_join(self, request: Request) -> DataFrame:
         cell = ["row", "col", "stand_in"] if self.n_cut_lists else ["row", "col"]
@@ -105,13 +116,23 @@ class Product:
         # A cell that only a probe reaches has no terms here, but may get some from a list that was cut.
         sums = self._matches(self.left if self.n_cut_lists else self.terms).groupBy(*cell)
         sums = sums.agg(*(F.expr(f"{sql} AS {name}") for name, sql in totals.items()))
-        kept = [*sums.columns, "variant", "score"]
-        cells = sums.mapInArrow(cell_scorer(request.scoring, kept, self.n_cut_lists), self._schema(kept))
-        if request.k is not None:
-            cells = _first_places(materialize(cells), cell[1:], request.k, request.scoring.population)
-        if request.probing:
-            cells = self._matches(self.probes).join(materialize(cells.drop(*passed_on)), cell)
-        return cells.select(*request.columns)
+        kept = [*sums.columns, "variant", "score", *{"cut_score"}.intersection(request.columns)]
+
+        def scored(scoring: Scoring) -> DataFrame:
+            return sums.mapInArrow(cell_scorer(scoring, kept, self.n_cut_lists), self._schema(kept))
+
+        answers = []
+        if request.tally:
+            above_diagonal = scored(Scoring(request.scoring.measure)).where("row < col AND n_terms > 0")
+            answers.append(above_diagonal.groupBy("n_terms").agg(*map(F.expr, _TALLIES)).toDF(*TALLY))
+        if request.columns:
+            cells = scored(request.scoring)
+            if request.k is not None:
+                cells = _first_places(materialize(cells), cell[1:], request.k, request.scoring.population)
+            if request.probing:
+                cells = self._matches(self.probes).join(materialize(cells.drop(*passed_on)), cell)
+            answers.insert(0, cells.select(*request.columns))
+        return stack(answers)
 
     def _matches(self, left: DataFrame) -> DataFrame:
         left, right, on = self.load.co_partition(left, self.right, "row", self.load.n_left)

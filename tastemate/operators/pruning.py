@@ -12,18 +12,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemate.kernels.blocks import Request
+from tastemate.operators.classes import probe_by_classes
+from tastemate.operators.cones import MAX_CONE_KEYS, search_cones
 from tastemate.operators.frames import stack
 from tastemate.operators.heads import with_heads, without_lists
 from tastemate.operators.products import Product
 from tastemate.operators.ranking import top_per_group
-from tastemate.operators.skew import salted_join
+from tastemate.operators.skew import find_hot_keys, salted_join
 from tastemate.session import in_parallel
 from tastemate.sources.scratch import materialize, materialize_counted
 
+Search = Callable[[Product, Request], DataFrame]
+
 # Head lengths to try, as multiples of k, and the longest that one task may assemble.
 _HEAD_FACTORS = (3, 100)
 _MAX_HEAD = 100_000
 
+# A list is pruned only if it is this many times as long as the part of it that is searched first.
+_MIN_SAVING = 4
+
 # Pruning repeats the work of the other keys, so it needs the hot keys to cause this share of the work.
 _DOMINANT_SHARE = 0.75
 
@@ -49,7 +56,7 @@ def dominant_keys(product: Product, n_keys: int, min_length: int) -> list[int]:
     long_lists = product.load.keys.where(F.col("n_right") >= min_length)
     largest = long_lists.orderBy(F.desc("work"), "key").limit(n_keys).collect()
     other_work = product.load.work - sum(key.work for key in largest)
-    worthwhile = [key for key in largest if key.work > other_work / 2]
+    worthwhile = [key for key in largest if key.work > other_work / max(n_keys - 1, 2)]
     return [key.key for key in worthwhile] if sum(key.work for key in worthwhile) >= needed else []
 
 
@@ -60,29 +67,49 @@ def _is_crowded(product: Product, k: int) -> bool:
 
 def _first_places(product: Product, request: Request) -> DataFrame:
     """Of columns with the very same entries, only the lowest ids can get a place: ``k``, and one for "self"."""
-    with_short_heads = partial(_with_short_heads, factors=_HEAD_FACTORS)
     if not _is_crowded(product, request.k):
-        return with_short_heads(product, request)
-    entry = [name for name in product.right.columns if name != "col"]
-    hashes = F.array(*(F.bit_xor(F.xxhash64(F.lit(seed), *entry)) for seed in range(2)))
-    columns, n_columns = materialize_counted(product.right.groupBy("col").agg(hashes.alias("content")))
-    kept, n_kept = materialize_counted(top_per_group(columns, ["content"], ["col"], request.k + 1).select("col"))
-    if n_kept == n_columns:
-        return with_short_heads(product, request)
-    fewer = Product(product.left, materialize(salted_join(product.right, kept, "col", "left_semi")))
+        return _without_hot_lists(product, request)
+    surplus, n_surplus = materialize_counted(_surplus_copies(product.right, request.k + 1))
+    if not n_surplus:
+        return _without_hot_lists(product, request)
+    fewer = Product(product.left, materialize(salted_join(product.right, surplus, "col", "left_anti")))
     # The places of negative scores now come out too good, so any row that lists one is in doubt.
-    population = request.scoring.population and request.scoring.population - (n_columns - n_kept)
+    population = request.scoring.population and request.scoring.population - n_surplus
     trial = _with_columns(request, "row", "score")._replace(scoring=request.scoring._replace(population=population))
-    return _settle(product, request, with_short_heads(fewer, trial), "score < 0", with_short_heads)
+    return _settle(product, request, _without_hot_lists(fewer, trial), "score < 0", _without_hot_lists)
+
+
+def _surplus_copies(right: DataFrame, n_kept: int) -> DataFrame:
+    """The columns whose entries equal those of ``n_kept`` lower ones. Hot columns are too long to compare."""
+    hot, entry = find_hot_keys(right, "col"), F.struct(*right.drop("col").columns)
+    columns = (right.where(~hot.matches) if hot else right).groupBy("col")
+    columns = materialize(columns.agg(F.sort_array(F.collect_list(entry)).alias("content")))
+    return columns.select("col").join(top_per_group(columns, ["content"], ["col"], n_kept), "col", "left_anti")
+
+
+def _hit_keys(product: Product, request: Request) -> list[int]:
+    """The keys whose lists are long and costly enough to be pruned."""
+    min_length = _MIN_SAVING * _HEAD_FACTORS[0] * request.k
+    few = dominant_keys(product, request.scoring.max_cut_lists, min_length)
+    return few or (dominant_keys(product, MAX_CONE_KEYS, min_length) if request.scoring.measure else [])
+
+
+def _without_hot_lists(product: Product, request: Request) -> DataFrame:
+    """The best columns of one list are at its ends. With several lists, they lie in the row's own direction."""
+    keys = _hit_keys(product, request) if request.scoring.measure else []
+    if len(keys) < 2:
+        return _with_short_heads(product, request, _HEAD_FACTORS)
+    found, open_rows = search_cones(product, request, keys)
+    return _completed(product, request, found, open_rows, Product.compute)
 
 
 def _with_short_heads(product: Product, request: Request, factors: Sequence[int]) -> DataFrame:
     """If no stand-in gets one of a row's places, no column that the heads left out could have."""
     depth = factors[0] * request.k if factors else _MAX_HEAD
-    keys = dominant_keys(product, request.scoring.max_cut_lists, 4 * depth) if depth < _MAX_HEAD else []
+    keys = dominant_keys(product, request.scoring.max_cut_lists, _MIN_SAVING * depth) if depth < _MAX_HEAD else []
     if not keys:
         return product.compute(request)
-    shortened = with_heads(product, keys, depth, request.scoring.strength)
+    shortened = with_heads(product, keys, depth, request.scoring)
     found = shortened.compute(_with_columns(request, "row", "stand_in"))
     return _settle(product, request, found, "stand_in > 0", partial(_with_short_heads, factors=factors[1:]))
 
@@ -91,21 +118,24 @@ def _with_columns(request: Request, *names: str) -> Request:
     return request._replace(columns=sorted({*request.columns, *names}))
 
 
-def _settle(
-    product: Product, request: Request, found: DataFrame, doubt: str, retry: Callable[[Product, Request], DataFrame]
-) -> DataFrame:
+def _settle(product: Product, request: Request, found: DataFrame, doubt: str, retry: Search) -> DataFrame:
     """The cells ``found``, except that rows with a cell that meets the SQL ``doubt`` come from ``retry``."""
     found = materialize(found)
-    open_rows, n_open = materialize_counted(found.where(doubt).select("row").distinct())
-    if not n_open:
-        return found.select(*request.columns)
+    open_rows = materialize(found.where(doubt).select("row").distinct())
+    return _completed(product, request, found.join(open_rows, "row", "left_anti"), open_rows, retry)
+
+
+def _completed(product: Product, request: Request, found: DataFrame, open_rows: DataFrame, retry: Search) -> DataFrame:
+    found = found.select(*request.columns)
+    if open_rows.isEmpty():
+        return found
     rest = Product(materialize(salted_join(product.left, open_rows, "row", "left_semi")), product.right)
-    return found.join(open_rows, "row", "left_anti").select(*request.columns).unionByName(retry(rest, request))
+    return found.unionByName(retry(rest, request))
 
 
 def _probe_first_places(product: Product, request: Request) -> DataFrame:
     """Where lists are long, a probe looks its key up in the row's ``k`` columns instead of walking its list."""
-    if not (_is_crowded(product, request.k) or dominant_keys(product, request.scoring.max_cut_lists, request.k)):
+    if not (_is_crowded(product, request.k) or _hit_keys(product, request)):
         return product.compute(request)
     cells = Request(request.scoring, ["row", "col", "variant", "score", "place"], request.k)
     chosen = materialize(_first_places(Product(product.terms, product.right), cells))
@@ -113,7 +143,7 @@ def _probe_first_places(product: Product, request: Request) -> DataFrame:
 
 
 def _probe_all(product: Product, request: Request) -> DataFrame:
-    """Only a row that both holds and probes a hot key has a score with all of its list, and walks it."""
+    """Only a row that both holds and probes a hot key has a score with all of its list."""
     keys = dominant_keys(product, request.scoring.max_cut_lists, min_length=1)
     if not keys:
         return product.compute(request)
@@ -128,7 +158,9 @@ def _probe_all(product: Product, request: Request) -> DataFrame:
 
     def hot_probes_of_holders() -> DataFrame:
         probes = hot_probes.join(holders, "row", "left_semi")
-        return Product(materialize(terms_of(probes).unionByName(probes)), right).compute(request)
+        theirs = Product(materialize(terms_of(probes).unionByName(probes)), right)
+        by_classes = request.combine and theirs.load.work > theirs.load.limits.pruning_products
+        return probe_by_classes(theirs, request, keys) if by_classes else theirs.compute(request)
 
     def hot_probes_of_others() -> DataFrame:
         probes = materialize(hot_probes.join(holders, "row", "left_anti"))

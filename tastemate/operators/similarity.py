@@ -3,16 +3,18 @@
 from dataclasses import dataclass, replace
 from functools import cached_property, partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tastemate.constants import LIKE_QUANTILE
+from tastemate.constants import DECIMALS, LIKE_QUANTILE
+from tastemate.functions.ratings import in_steps
 from tastemate.kernels import scoring
-from tastemate.kernels.blocks import Request, cell_scorer
+from tastemate.kernels.blocks import Request
 from tastemate.operators.likes import mark_likes
 from tastemate.operators.matrix import RatingMatrix
 from tastemate.operators.products import Product
 from tastemate.operators.skew import find_hot_keys, salted_join
+from tastemate.operators.workload import Workload
 from tastemate.sources.scratch import materialize
 
 _RATING_COLUMNS = ("rating", "deviation")
@@ -25,7 +27,8 @@ class Similarity:
     Attributes:
         seekers: Left entries: the users whose similarities are wanted.
         raters: Right entries: the users they are compared with, with ``rating`` and ``deviation``.
-        measure: The similarity from the totals of a cell.
+        measure: The similarity from the totals of a cell, inside a block.
+        formula: The same as a column expression, for totals that Spark has added up.
         strength: SQL for how much a rater's entry can add to a similarity.
         n_users: The number of users in training, including those with no entry here.
     """
@@ -33,6 +36,7 @@ class Similarity:
     seekers: DataFrame
     raters: DataFrame
     measure: scoring.Score
+    formula: Column
     strength: str
     n_users: int
 
@@ -46,6 +50,12 @@ class Similarity:
         wanted = users.selectExpr("user_id AS col")
         return replace(self, raters=materialize(salted_join(self.raters, wanted, "col", "left_semi")))
 
+    def with_declared_users(self, n_users: int | None) -> "Similarity":
+        """The same measure among ``n_users`` users. Those without ratings hold places with similarity 0."""
+        if n_users is not None and max(n_users, 0) < self.n_users:
+            raise ValueError(f"{self.n_users} users have ratings, but only {n_users} are declared.")
+        return replace(self, n_users=max(n_users or 0, self.n_users))
+
     @cached_property
     def overlaps(self) -> Product:
         """The product of all entries, whose ``n_terms`` counts the movies that two users share."""
@@ -65,6 +75,7 @@ def cosine_similarity(matrix: RatingMatrix, seekers: RatingMatrix | None = None)
             "movie_id AS key", "user_id AS col", "unit_weight AS right_value", *_RATING_COLUMNS
         ),
         scoring.cosine,
+        in_steps(F.col("dot")) / 10.0**DECIMALS,
         "right_value",
         matrix.n_users,
     )
@@ -85,6 +96,7 @@ def jaccard_similarity(matrix: RatingMatrix, quantile: float = LIKE_QUANTILE) ->
             *_RATING_COLUMNS,
         ),
         scoring.jaccard,
+        F.expr("dot / (left_size + right_size - dot)"),
         "right_value / right_size",
         matrix.n_users,
     )
@@ -102,6 +114,12 @@ def cosine_of_pairs(matrix: RatingMatrix) -> DataFrame:
     return cells.toDF("user_a", "user_b", "similarity", "n_common")
 
 
+def tally_of_pairs(matrix: RatingMatrix) -> DataFrame:
+    """Partial totals of :func:`cosine_of_pairs` by ``n_common``. The pairs never leave the task that finds them."""
+    cosine = cosine_similarity(matrix)
+    return cosine.overlaps.compute(Request(scoring.Scoring(cosine.measure, measure=cosine.measure), [], tally=True))
+
+
 def jaccard_of_pairs(matrix: RatingMatrix, quantile: float = LIKE_QUANTILE) -> DataFrame:
     """``user_a < user_b, n_both, n_either, similarity`` for every two users who like a common movie."""
     jaccard = jaccard_similarity(matrix, quantile)
@@ -127,12 +145,14 @@ def similarity_of(similarity: Similarity, pairs: DataFrame) -> DataFrame:
         sized = salted_join(sized, sizes.toDF(end, size), end, hot=find_hot_keys(pairs, end))
     ordered = sized.selectExpr(
         "*",
-        "if(left_size <= right_size, user_a, user_b) AS user_id",
+        "if(left_size <= right_size, user_a, user_b) AS key",
         "if(left_size <= right_size, user_b, user_a) AS other",
     )
-    wanted = salted_join(entries, materialize(ordered), "user_id")
-    terms = wanted.join(entries.toDF("other", "key", "other_value"), ["other", "key"])
+    # A user may have many movies and be in many pairs, so both sides of this join are split where they are long.
+    sides = materialize(ordered), entries.toDF("key", "col", "value")
+    load = Workload.measure(*sides)
+    left, right, on = load.co_partition(*sides, "other", load.n_left)
+    terms = left.join(right, on).join(entries.toDF("other", "col", "other_value"), ["other", "col"])
     dots = terms.groupBy(*ends, *ends.values()).agg(F.expr("sum(value * other_value) AS dot"))
-    scorer = cell_scorer(scoring.Scoring(similarity.measure), [*ends, "score"], n_cut_lists=0)
-    scored = dots.mapInArrow(scorer, "user_a bigint, user_b bigint, score double")
+    scored = dots.select(*ends, similarity.formula.alias("score"))
     return pairs.join(scored, list(ends), "left").selectExpr(*pairs.columns, "zeroifnull(score) AS similarity")

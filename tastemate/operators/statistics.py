@@ -14,7 +14,7 @@ from tastemate.operators.frames import PAIR, named, side_by_side, total
 from tastemate.operators.matrix import RatingMatrix
 from tastemate.operators.neighbours import Neighbourhood, nearest_neighbours
 from tastemate.operators.predict import baseline_predictions, movie_profiles
-from tastemate.operators.similarity import cosine_of_pairs, cosine_similarity
+from tastemate.operators.similarity import cosine_similarity, tally_of_pairs
 from tastemate.sources.scratch import materialize, materialize_measured
 from tastemate.sources.tables import small_table
 
@@ -76,38 +76,41 @@ def audit_test_set(matrix: RatingMatrix, test: DataFrame) -> DataFrame:
     return users.join(movies.agg(*work), "status")
 
 
-def _pairs_with_self(matrix: RatingMatrix) -> DataFrame:
-    """``similarity, n_common`` of each unordered pair that shares a movie, and of each user with themselves."""
-    own = matrix.users.selectExpr("if(norm > 0, 1d, 0d) AS similarity", "n_ratings AS n_common")
-    return cosine_of_pairs(matrix).select(*own.columns).union(own)
+def _with_self_pairs(matrix: RatingMatrix, tally: DataFrame | None = None) -> DataFrame:
+    """A tally of the unordered pairs that share a movie, and of each user with themselves."""
+    own = matrix.users.selectExpr("n_ratings", "1", "int(norm > 0)", "0", "double(norm > 0)", "double(norm > 0)")
+    return (tally_of_pairs(matrix) if tally is None else tally).union(own)
 
 
-def describe_overlaps(matrix: RatingMatrix) -> DataFrame:
-    """One row on the cost of the full cosine model, over all unordered user pairs including self pairs."""
-    n_pairs = matrix.n_users * (matrix.n_users + 1) / 2
-    shared, squares = F.sum("n_common").cast("double"), F.sum(F.pow("n_common", 2))
-    mean = F.try_divide(shared, F.lit(n_pairs))
-    variance = F.try_divide(F.abs(squares - shared * mean), F.lit(n_pairs - 1))
-    return _pairs_with_self(matrix).agg(
+def describe_overlaps(matrix: RatingMatrix, tally: DataFrame | None = None) -> DataFrame:
+    """One row on the cost of the full cosine model, over all unordered user pairs including self pairs.
+
+    Pass the ``tally`` of the cosine pairs if another pass has made one already.
+    """
+    n_all = matrix.n_users * (matrix.n_users + 1) / 2
+    shared, squares = (F.sum(F.pow("n_common", power) * F.col("n_pairs")) for power in (1, 2))
+    mean = F.try_divide(shared, F.lit(n_all))
+    variance = F.try_divide(F.abs(squares - shared * mean), F.lit(n_all - 1))
+    return _with_self_pairs(matrix, tally).agg(
         *named(
-            n_computations=F.count("*"),
-            overlap_min=F.when(F.count("*") < n_pairs, 0).otherwise(F.min("n_common")),
+            n_computations=total("n_pairs"),
+            overlap_min=F.when(total("n_pairs") < n_all, 0).otherwise(F.min("n_common")),
             overlap_max=F.max("n_common"),
             overlap_mean=mean,
             overlap_stddev=F.sqrt(variance),
-            similarity_bytes=F.expr("count_if(similarity > 0)") * BYTES_PER_SIMILARITY,
+            similarity_bytes=total("n_positive") * BYTES_PER_SIMILARITY,
         )
     )
 
 
 def control_totals(matrix: RatingMatrix) -> DataFrame:
     """One row of sums over all deviations and similarities, which two builds of a model must agree on."""
-    similarities = _pairs_with_self(matrix).agg(
+    similarities = _with_self_pairs(matrix).agg(
         *named(
-            similarity_sum=total("similarity"),
-            abs_similarity_sum=total(F.abs("similarity")),
-            n_positive=F.expr("count_if(similarity > 0)"),
-            n_negative=F.expr("count_if(similarity < 0)"),
+            similarity_sum=total("score_sum"),
+            abs_similarity_sum=total("score_mass"),
+            n_positive=total("n_positive"),
+            n_negative=total("n_negative"),
         )
     )
     return side_by_side(matrix.entries.agg(total("deviation").alias("deviation_sum")), similarities)
@@ -115,13 +118,9 @@ def control_totals(matrix: RatingMatrix) -> DataFrame:
 
 def overlap_histogram(matrix: RatingMatrix) -> DataFrame:
     """Pairs of different users and their similarities, per number of movies in common from 0 up."""
-    figures = named(
-        n_pairs=F.count("*"),
-        n_positive=F.expr("count_if(similarity > 0)"),
-        n_negative=F.expr("count_if(similarity < 0)"),
-        mean_abs_similarity=F.avg(F.abs("similarity")),
-    )
-    sharing = cosine_of_pairs(matrix).groupBy("n_common").agg(*figures)
+    counts = {name: F.sum(name) for name in ("n_pairs", "n_positive", "n_negative")}
+    figures = named(**counts, mean_abs_similarity=F.sum("score_mass") / F.sum("n_pairs"))
+    sharing = tally_of_pairs(matrix).groupBy("n_common").agg(*figures)
     sharing, totals = materialize_measured(sharing, n_pairs=total("n_pairs"))
     n_strangers = matrix.n_users * (matrix.n_users - 1) // 2 - totals["n_pairs"]
     strangers = small_table(sharing.sparkSession, [(0, n_strangers, 0, 0, 0.0)], sharing.schema)

@@ -1,7 +1,7 @@
 """Measuring a sparse product before it runs, and partitioning its keys accordingly."""
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame, Row
@@ -42,6 +42,7 @@ class Workload:
         work: All multiplications.
         longest: The most entries that one key has on one side.
         heaviest: The most work of one key.
+        entry_width: How many ordinary entries one of these takes the memory of.
     """
 
     keys: DataFrame
@@ -52,19 +53,21 @@ class Workload:
     work: float
     longest: int
     heaviest: float
+    entry_width: int = 1
 
     @classmethod
-    def measure(cls, left: DataFrame, right: DataFrame) -> "Workload":
+    def measure(cls, left: DataFrame, right: DataFrame, entry_width: int = 1) -> "Workload":
         sides = left.selectExpr("key", "true AS is_left").union(right.selectExpr("key", "false"))
         counts = F.expr("count_if(is_left) AS n_left"), F.expr("count_if(NOT is_left) AS n_right")
         keys = sides.groupBy("key").agg(*counts).selectExpr("*", "double(n_left) * n_right AS work")
         summary = {name: F.expr(f"coalesce({sql}, 0)") for name, sql in _SUMMARY.items()}
         keys, totals = materialize_measured(keys, **summary)
-        return cls(keys, **totals)
+        return cls(keys, **totals, entry_width=entry_width)
 
     @cached_property
     def limits(self) -> Limits:
-        return Limits.of(self.keys.sparkSession)
+        limits = Limits.of(self.keys.sparkSession)
+        return replace(limits, block_entries=max(limits.block_entries // self.entry_width, 1))
 
     @property
     def row_limit(self) -> float:

@@ -28,9 +28,12 @@ class DenseModel:
         units = self.deviations / np.where(lengths > 0, lengths, 1)
         return (units @ units.T).round(9)
 
-    def jaccard(self) -> np.ndarray:
+    def likes(self) -> np.ndarray:
         ascending = np.sort(self.deviations[self.rated].round(9))
-        likes = (self.rated & (self.deviations.round(9) > ascending[int(0.6 * len(ascending))])).astype(float)
+        return (self.rated & (self.deviations.round(9) > ascending[int(0.6 * len(ascending))])).astype(float)
+
+    def jaccard(self) -> np.ndarray:
+        likes = self.likes()
         both, sizes = likes @ likes.T, likes.sum(axis=1)
         return both / np.maximum(sizes[:, None] + sizes - both, 1)
 

@@ -21,6 +21,8 @@ from tests.compare import assert_rows, assert_same
 from tests.dense import DenseModel, first_places
 from tests.samples import frame, matrix_of, random_ratings
 
+LINKS = "user_id bigint, neighbour_id bigint, similarity double"
+
 ROUTES = {
     "one block": {},
     "many blocks and split lists": {"block_entries": 700, "list_entries": 4},
@@ -132,6 +134,56 @@ def test_predicting_from_all_raters_of_a_hit_movie_does_not_pair_them_up(spark,
     assert sum(work for work, _ in multiplications) < 10 * len(ratings)
 
 
+def in_circles(n_users: int, n_hits: int) -> list[tuple]:
+    """Users in circles that each watch and like their own selection of the hit movies, plus a few rare movies."""
+    dice = random.Random(n_hits)
+    tastes = [{-hit: dice.randint(1, 5) for hit in dice.sample(range(n_hits), min(n_hits, 10))} for _ in range(40)]
+    hits = [
+        (user, movie, float(dice.randint(1, 5) if dice.random() < 0.1 else stars))
+        for user in range(1, n_users + 1)
+        for movie, stars in tastes[user % len(tastes)].items()
+    ]
+    return hits + random_ratings(n_hits, n_users, n_users, 3)
+
+
+@pytest.mark.parametrize(("n_hits", "measure"), [(5, "cosine"), (5, "jaccard"), (50, "cosine")])
+def test_many_hit_movies_are_searched_by_cones(spark, set_limits, multiplications, n_hits, measure):
+    ratings = in_circles(2500, n_hits)
+    set_limits(pruning_products=0)
+    matrix = matrix_of(spark, ratings)
+    assert_neighbours(matrix, DenseModel(ratings), measure, Neighbourhood(5))
+    whole = {"cosine": cosine_similarity, "jaccard": jaccard_similarity}[measure](matrix).product
+    assert sum(work for work, _ in multiplications) < whole.load.work / 10
+
+
+@pytest.mark.parametrize(("n_hits", "limits"), [(1, {}), (2, {"block_entries": 60})], ids=["in blocks", "by join"])
+def test_a_hit_movie_in_training_and_test_is_predicted_by_classes(spark, set_limits, multiplications, n_hits, limits):
+    ratings = [*with_hit_movies(9, n_hits, 2), (900, 0, 5.0), (900, -1, 1.0), (901, 0, 3.0)]
+    test = [rating for rating in ratings if rating[1] <= 0]
+    set_limits(pruning_products=0, **limits)
+    matrix, dense = matrix_of(spark, ratings), DenseModel(ratings)
+
+    def check(similarity, scores: np.ndarray, rule: Neighbourhood) -> None:
+        weights = dense.nearest(scores, len(dense.users), rule.include_self)
+        predictions = predict(matrix, frame(spark, test), similarity, rule)
+        assert_rows(predictions.drop("baseline"), [(*row, dense.predict(weights, *row[:2])) for row in test])
+
+    in_parallel(
+        spark,
+        lambda: check(cosine_similarity(matrix), dense.cosine(), ALL_RATERS),
+        lambda: check(jaccard_similarity(matrix), dense.jaccard(), ALL_OTHER_RATERS),
+    )
+    all_pairs = 2 * 2 * n_hits * 400**2
+    assert sum(work for work, _ in multiplications) < all_pairs / (20 if n_hits == 1 else 4)
+
+
+def test_a_stand_in_with_the_id_of_the_row_still_raises_doubt(spark, set_limits):
+    fans = [(user, movie, stars) for user in range(10, 90) for movie, stars in ((0, 5.0), (user, 1.0))]
+    loners = [(user, movie, stars) for user in range(1, 8) for movie, stars in ((0, 1.0), (user, 5.0), (-user, 4.0))]
+    set_limits(pruning_products=0)
+    assert_neighbours(matrix_of(spark, fans + loners), DenseModel(fans + loners), "cosine", Neighbourhood(1))
+
+
 def test_pruning_finds_negative_neighbours_of_the_only_dissenter(spark, set_limits, multiplications):
     fans = [(user, movie, stars) for user in range(1, 80) for movie, stars in ((0, 5.0), (user, 1.0 + user % 4))]
     ratings = [*fans, (99, 0, 1.0), (99, 99, 5.0)]
@@ -187,3 +239,56 @@ def test_recommendations_with_a_neighbour_who_rated_everything(spark, set_limits
         lambda: assert_same(recommend_liked_movies(matrix, jaccard, like_minded), by_likes),
     )
     assert sum(was_cut for _, was_cut in multiplications) == (3 if "pruning_products" in limits else 0)
+
+
+def test_a_barely_linked_follower_is_predicted_at_their_mean_and_not_pruned(spark, set_limits, multiplications):
+    followers = [(user, user, 1.0 + user % 17 / 4) for user in range(2, 200)]
+    guest = [(1, -1, 1.0), *((1, -movie, 5.0) for movie in range(2, 20))]
+    matrix = matrix_of(spark, [*guest, *followers, (999, 999, 3.9)])
+    links = [(user, 1, 0.5) for user, _, _ in followers] + [(999, 1, 0.0000113)]
+    set_limits(pruning_products=0)
+    audience = best_audience(matrix, small_table(spark, links, LINKS), 2).where("movie_id = -1")
+    assert_rows(audience, [(-1, 1, 999, 3.9, 1), (-1, 2, 2, 1.0, 1)])
+    assert multiplications[0][1]
+
+
+@pytest.mark.parametrize("seed", range(2))
+def test_every_scoring_rule_survives_pruning_with_weak_and_negative_links(spark, set_limits, multiplications, seed):
+    dice = random.Random(seed)
+    guests = [(-guest, movie, dice.randint(2, 10) / 2) for guest in range(3) for movie in range(1, 301 - 20 * guest)]
+    ratings = random_ratings(seed, 200, 300, 4) + guests
+    matrix, dense = matrix_of(spark, ratings), DenseModel(ratings)
+    jaccard, catalogue = jaccard_similarity(matrix), spark.range(1, 301).toDF("movie_id")
+
+    def linked(guest_ids: list[int], strengths: list[float], users=range(1, 201)) -> tuple:
+        weights = np.zeros((len(dense.users),) * 2)
+        for user in users:
+            for other in {*guest_ids, *dice.sample(range(1, 201), 2)} - {user}:
+                weights[dense.user_no[user], dense.user_no[other]] = dice.choice(strengths)
+        links = [(dense.users[u], dense.users[v], weights[u, v]) for u, v in np.argwhere(weights)]
+        return small_table(spark, links, LINKS), weights
+
+    strengths = [0.00002, 0.0001, 0.000100001, 0.3, 0.9, -0.00003, -0.0001, -0.4]
+    (to_all, weights), (to_one, audience_weights) = linked([0, -1, -2], strengths), linked([0], strengths)
+    likers = [user for user, likes in zip(dense.users, dense.likes(), strict=True) if user > 0 and likes.any()]
+    to_likers, like_weights = linked([0, -1], strengths[:5], likers)
+    candidates = list(dense.candidates(weights))
+    viewers = ((c[1], c[0], *c[2:]) for c in dense.candidates(audience_weights))
+    like_scores = (like_weights @ dense.likes() * ~dense.rated).round(9)
+    liked = ((dense.users[u], dense.movies[i], like_scores[u, i]) for u, i in np.argwhere(like_scores))
+
+    def lists(min_support: int) -> None:
+        best = first_places((c for c in candidates if c[3] >= min_support), lambda c: (-round(c[2], 9), c[1]), 3)
+        assert_rows(recommend_movies(matrix, to_all, catalogue, 3, min_support), best)
+
+    set_limits(pruning_products=0)
+    audiences = first_places(viewers, lambda c: (-round(c[2], 9), -c[3], c[1]), 3)
+    by_likes = first_places(liked, lambda c: (-c[2], c[1]), 3)
+    in_parallel(
+        spark,
+        lambda: lists(1),
+        lambda: lists(3),
+        lambda: assert_rows(best_audience(matrix, to_one, 3), audiences),
+        lambda: assert_rows(recommend_liked_movies(matrix, jaccard, to_likers, 3), by_likes),
+    )
+    assert sum(was_cut for _, was_cut in multiplications) == 4
