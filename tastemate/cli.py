@@ -16,17 +16,21 @@ from tastemate.session import get_session
 from tastemate.sources.intake import DeliveryError, Intake
 from tastemate.sources.text import TAB, read_lines, read_manifest
 
-_TRAIN_AND_TEST = {"train": "rating files to train on", "test": "rating files to predict"}
-_DATA_AND_SHEET = {"data": "rating files to train on", "personal": "the sheet: movie,title,rating (0 = unseen)"}
+# For each flag that names files: the data set that they hold, and what it is for.
+_TRAIN_AND_TEST = {"train": ("train", "rating files to train on"), "test": ("test", "rating files to predict")}
+_DATA = {"data": ("ratings", "rating files")}
+_DATA_AND_SHEET = _DATA | {"personal": ("profile", "the sheet: movie,title,rating (0 = unseen)")}
 
 _OPTIONS: dict[str, dict[str, Any]] = {
     "baseline_mae": {"type": float, "help": "the error to beat"},
     "budget_bytes": {"type": int, "help": "memory for the neighbour table"},
     "k": {"type": int, "help": "neighbourhood size"},
     "ks": {"type": int, "nargs": "+", "help": "neighbourhood sizes"},
+    "movies": {"type": int, "help": "the highest movie id; other lines are set aside"},
     "n": {"type": int, "help": "length of a list"},
     "output": {"metavar": "FOLDER", "required": True, "help": "a new folder for the table"},
     "separator": {"help": "regular expression between the fields"},
+    "users": {"type": int, "help": "the highest user id; other lines are set aside"},
 }
 
 
@@ -34,21 +38,29 @@ def _summary(function: Callable) -> str:
     return inspect.getdoc(function).splitlines()[0].replace("``", "")
 
 
-def _add_job(commands: Any, name: str, job: Callable, files: dict[str, str], **defaults: Any) -> None:
+def _add_job(commands: Any, name: str, job: Callable, files: dict[str, tuple[str, str]], **defaults: Any) -> None:
     parser = commands.add_parser(name, help=_summary(job), description=_summary(job))
-    for flag, meaning in files.items():
+    for flag, (_, meaning) in files.items():
         parser.add_argument(f"--{flag}", required=True, metavar="PATH", help=meaning)
+        parser.add_argument(f"--{flag}-lines", type=int, metavar="N", help="the lines that these must have in all")
     for option, default in defaults.items():
         parser.add_argument(f"--{option.replace('_', '-')}", default=default, **_OPTIONS[option])
     parser.add_argument("--json", metavar="FILE", help="write the report here")
     parser.add_argument("--manifest", metavar="CSV", help="file_name,expected_lines; names relative to its folder")
-    parser.add_argument("--quarantine", metavar="FOLDER", help="a new folder for bad lines and miscounted files")
+    parser.add_argument("--other-deliveries", nargs="+", default=(), metavar="PREFIX", help="listed for other jobs")
+    parser.add_argument("--quarantine", metavar="FOLDER", help="where each run adds its bad lines and wrong counts")
     parser.add_argument("--strict", action="store_true", help="stop on a bad line or a wrong line count")
 
     def run(spark: SparkSession, args: argparse.Namespace) -> None:
         root = args.manifest and (args.manifest.rpartition("/")[0] or ".")
-        lines = [read_lines(spark, getattr(args, flag), root) for flag in files]
-        intake = Intake(args.manifest and read_manifest(spark, args.manifest), args.strict, args.quarantine)
+        declared = {name: getattr(args, f"{flag}_lines") for flag, (name, _) in files.items()}
+        expected = {name: n_lines for name, n_lines in declared.items() if n_lines is not None}
+        lines = [
+            read_lines(spark, getattr(args, flag), root, may_be_missing=bool(args.manifest) or name in expected)
+            for flag, (name, _) in files.items()
+        ]
+        manifest = args.manifest and read_manifest(spark, args.manifest)
+        intake = Intake(manifest, args.strict, args.quarantine, args.other_deliveries, expected)
         figures = job(*lines, args.json, intake=intake, **{option: getattr(args, option) for option in defaults})
         figures.orderBy(*figures.columns[:2]).show(50, truncate=False)
 
@@ -75,11 +87,12 @@ def _run_query(spark: SparkSession, args: argparse.Namespace) -> None:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tastemate", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
-    _add_job(commands, "load", jobs.load_ratings, {"data": "rating files"}, separator=TAB, output=None)
+    _add_job(commands, "load", jobs.load_ratings, _DATA, separator=TAB, output=None)
     _add_job(commands, "similarity-report", jobs.similarity_report, _TRAIN_AND_TEST, baseline_mae=BASELINE_MAE)
     sweep = {"ks": SWEEP_KS, "baseline_mae": BASELINE_MAE, "budget_bytes": MEMORY_BUDGET_BYTES}
     _add_job(commands, "knn-sweep", jobs.neighbourhood_sweep, _TRAIN_AND_TEST, **sweep)
-    _add_job(commands, "knn-error", jobs.neighbourhood_error, _TRAIN_AND_TEST, k=WIDE_K, separator=TAB)
+    matrix = {"k": WIDE_K, "separator": TAB, "users": None, "movies": None}
+    _add_job(commands, "knn-error", jobs.neighbourhood_error, _TRAIN_AND_TEST, **matrix)
     _add_job(commands, "recommend", jobs.personal_recommendations, _DATA_AND_SHEET, ks=NEWCOMER_KS, n=LIST_LENGTH)
     commands.add_parser("list", help="Name the ready-made queries.")
     query = commands.add_parser("query", help="Run a ready-made query.")

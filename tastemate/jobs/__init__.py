@@ -1,12 +1,18 @@
 """Whole jobs, from the lines of text files to a table and an optional JSON report."""
 
-from tastemate.jobs.accuracy import neighbourhood_error, neighbourhood_sweep, similarity_report
+from tastemate.jobs.accuracy import (
+    neighbourhood_error,
+    neighbourhood_predictions,
+    neighbourhood_sweep,
+    similarity_report,
+)
 from tastemate.jobs.loading import load_ratings
 from tastemate.jobs.personal import personal_recommendations
 
 __all__ = [
     "load_ratings",
     "neighbourhood_error",
+    "neighbourhood_predictions",
     "neighbourhood_sweep",
     "personal_recommendations",
     "similarity_report",

@@ -8,29 +8,37 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from tastemate.constants import BASELINE_MAE, MEMORY_BUDGET_BYTES, NEUTRAL_DEVIATION, SWEEP_KS, WIDE_K
+from tastemate.constants import BASELINE_MAE, MEMORY_BUDGET_BYTES, SWEEP_KS, WIDE_K
 from tastemate.functions.ratings import absolute_error
 from tastemate.operators.evaluate import error_table, sweep_k, with_capacity
-from tastemate.operators.frames import named, side_by_side
+from tastemate.operators.frames import PAIR, named, side_by_side
 from tastemate.operators.matrix import RatingMatrix, train_and_test
-from tastemate.operators.neighbours import Neighbourhood, neighbour_votes
-from tastemate.operators.predict import ALL_OTHER_RATERS, ALL_RATERS, predict, with_baseline, with_predictions
+from tastemate.operators.neighbours import Neighbourhood, votes_with_tally
+from tastemate.operators.predict import (
+    ALL_OTHER_RATERS,
+    ALL_RATERS,
+    OPINIONATED_VOTERS,
+    Voters,
+    predict,
+    with_baseline,
+    with_predictions,
+)
 from tastemate.operators.similarity import cosine_similarity, jaccard_similarity
 from tastemate.operators.statistics import describe_overlaps
 from tastemate.session import in_parallel
-from tastemate.sources.intake import Intake
+from tastemate.sources.intake import Extent, Intake
 from tastemate.sources.reports import with_report
 from tastemate.sources.scratch import materialize
 from tastemate.sources.text import TAB
 
 
 def _load(
-    train_lines: DataFrame, test_lines: DataFrame, intake: Intake, separator: str = TAB
+    train_lines: DataFrame, test_lines: DataFrame, intake: Intake, separator: str = TAB, extent: Extent = Extent()
 ) -> tuple[RatingMatrix, DataFrame]:
     train, test, _ = in_parallel(
         train_lines.sparkSession,
-        lambda: intake.ratings(train_lines, "train", separator),
-        lambda: intake.ratings(test_lines, "test", separator),
+        lambda: intake.ratings(train_lines, "train", separator, extent),
+        lambda: intake.ratings(test_lines, "test", separator, extent),
         lambda: intake.check_counts(train_lines, test_lines),
     )
     return train_and_test(train, test, latest_by="line_id")
@@ -51,11 +59,15 @@ def similarity_report(
     def error_of(name: str, predictions: DataFrame) -> DataFrame:
         return materialize(predictions.agg(F.avg(absolute_error()).alias(name)))
 
-    cosine, jaccard, cost = in_parallel(
+    def cosine_error_and_cost() -> tuple[DataFrame, DataFrame]:
+        votes, tally = votes_with_tally(cosine_similarity(matrix), ALL_RATERS, test)
+        predictions = with_predictions(with_baseline(test, matrix), votes)
+        return error_of("cosine_mae", predictions), describe_overlaps(matrix, tally)
+
+    (cosine, cost), jaccard = in_parallel(
         test.sparkSession,
-        lambda: error_of("cosine_mae", predict(matrix, test, cosine_similarity(matrix), ALL_RATERS)),
+        cosine_error_and_cost,
         lambda: error_of("jaccard_mae", predict(matrix, test, jaccard_similarity(matrix), ALL_OTHER_RATERS)),
-        lambda: materialize(describe_overlaps(matrix)),
     )
     errors = named(
         cosine_mae=F.col("cosine_mae"),
@@ -116,16 +128,45 @@ def neighbourhood_error(
     intake: Intake | None = None,
     k: int = WIDE_K,
     separator: str = TAB,
+    users: int | None = None,
+    movies: int | None = None,
+    voters: Voters = OPINIONATED_VOTERS,
 ) -> DataFrame:
     """One row, ``k, n_users, n_movies, n_test, mae``, for the ``k`` nearest other users.
 
-    Unlike in the other jobs, neighbours who gave exactly their mean have no say, and any weight is enough.
+    ``users`` and ``movies`` declare the highest ids. Lines with other ids are then set aside as bad, and declared users
+    without ratings take places among the neighbours with similarity 0.
     """
     intake = intake or Intake()
-    matrix, test = _load(train_lines, test_lines, intake, separator)
-    votes = neighbour_votes(cosine_similarity(matrix), Neighbourhood(k), test)
-    votes = votes.where(F.abs("deviation") > NEUTRAL_DEVIATION)
-    predictions = with_predictions(with_baseline(test, matrix), votes, min_weight=0.0)
+    matrix, test = _load(train_lines, test_lines, intake, separator, Extent(users, movies))
+    predictions = predict(matrix, test, cosine_similarity(matrix).with_declared_users(users), Neighbourhood(k), voters)
+    return _error_figures(matrix, predictions, k, intake, report)
+
+
+def neighbourhood_predictions(
+    train_lines: DataFrame,
+    test_lines: DataFrame,
+    report: str | None = None,
+    *,
+    intake: Intake | None = None,
+    k: int = WIDE_K,
+    separator: str = TAB,
+    users: int | None = None,
+    movies: int | None = None,
+    voters: Voters = OPINIONATED_VOTERS,
+) -> DataFrame:
+    """``user_id, movie_id, rating, prediction, n_voters`` behind :func:`neighbourhood_error`, with the same report."""
+    intake = intake or Intake()
+    matrix, test = _load(train_lines, test_lines, intake, separator, Extent(users, movies))
+    predictions = predict(matrix, test, cosine_similarity(matrix).with_declared_users(users), Neighbourhood(k), voters)
+    if report:
+        _error_figures(matrix, predictions := materialize(predictions), k, intake, report)
+    return predictions.selectExpr(*PAIR, "rating", "prediction", "n_support AS n_voters")
+
+
+def _error_figures(
+    matrix: RatingMatrix, predictions: DataFrame, k: int, intake: Intake, report: str | None
+) -> DataFrame:
     extent = matrix.entries.agg(*named(n_users=F.count_if("is_first"), n_movies=F.count_distinct("movie_id")))
     figures = side_by_side(error_table(predictions, {"prediction": {"k": k}}), extent)
 

@@ -2,12 +2,12 @@
 
 from collections.abc import Mapping, Sequence
 from functools import partial
-from typing import Protocol
+from typing import NamedTuple, Protocol
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastemate.constants import DEFAULT_K, MIN_TOTAL_SIMILARITY
+from tastemate.constants import DEFAULT_K, MIN_TOTAL_SIMILARITY, NEUTRAL_DEVIATION
 from tastemate.functions.ratings import predicted_rating, weighted_mean
 from tastemate.operators.frames import PAIR
 from tastemate.operators.matrix import RatingMatrix
@@ -24,6 +24,22 @@ BASELINE_PREDICTORS = ("user_mean", "movie_deviation")
 NEIGHBOUR_PREDICTORS = ("cosine", "jaccard", "knn", "jaccard_knn")
 
 
+class Voters(NamedTuple):
+    """Which of the neighbours who rated a movie have a say, and when they move a prediction.
+
+    Attributes:
+        min_deviation: If set, a voter's absolute deviation must exceed it.
+        min_weight: The voters' absolute similarities must add up to more than this.
+    """
+
+    min_deviation: float | None = None
+    min_weight: float = MIN_TOTAL_SIMILARITY
+
+
+# Neighbours who gave exactly their mean have no say, and any weight is enough.
+OPINIONATED_VOTERS = Voters(NEUTRAL_DEVIATION, 0.0)
+
+
 class UserMeans(Protocol):
     """A model that knows ``user_id, n_ratings, mean_rating`` and the mean of all ratings."""
 
@@ -69,14 +85,19 @@ def with_predictions(
     return joined.withColumns(means).withColumns(predictions)
 
 
-def predict(matrix: RatingMatrix, targets: DataFrame, similarity: Similarity, rule: Neighbourhood) -> DataFrame:
+def predict(
+    matrix: RatingMatrix, targets: DataFrame, similarity: Similarity, rule: Neighbourhood, voters: Voters = Voters()
+) -> DataFrame:
     """``targets``, a stored table of distinct pairs, with ``baseline`` and ``prediction``.
 
-    For a neighbourhood of limited size there is also ``n_support``, the neighbours who rated the movie.
+    For a neighbourhood of limited size there is also ``n_support``, the number of voters.
     """
-    votes = neighbour_votes(similarity, rule, targets, merge=rule.k is None)
+    votes = neighbour_votes(similarity, rule, targets, merge=rule.k is None and voters.min_deviation is None)
+    if voters.min_deviation is not None:
+        votes = votes.where(F.abs("deviation") > voters.min_deviation)
+    predictions = with_predictions(with_baseline(targets, matrix), votes, min_weight=voters.min_weight)
     added = ["baseline", "prediction", *(["int(prediction_support) AS n_support"] if rule.k else [])]
-    return with_predictions(with_baseline(targets, matrix), votes).selectExpr(*targets.columns, *added)
+    return predictions.selectExpr(*targets.columns, *added)
 
 
 def movie_profiles(entries: DataFrame) -> DataFrame:

@@ -1,25 +1,42 @@
 """Queries over the delivered text files: loading them, and the whole jobs that start from them."""
 
+from collections.abc import Mapping, Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastemate import jobs
-from tastemate.constants import UNRATED, WIDE_K
+from tastemate.constants import NEUTRAL_DEVIATION, UNRATED, WIDE_K
 from tastemate.operators.frames import stack
 from tastemate.operators.newcomers import add_profile, final_profile
+from tastemate.operators.predict import Voters
 from tastemate.session import in_parallel
-from tastemate.sources.intake import QUARANTINE_COLUMNS, Intake, manifest_for
+from tastemate.sources.intake import QUARANTINE_COLUMNS, Intake, set_count_table
 from tastemate.sources.scratch import write_table
 from tastemate.sources.tables import read_table
 from tastemate.sources.text import DOUBLE_COLON, TAB, parse_rating_lines
 
+# The manifest is shared by three senders. These are the folders of the export and of the personal sheet.
+EXPORT_FOLDER, PROFILE_FOLDER = "export/", "profile/"
+
+# The lines of each data set in the standard delivery.
+STANDARD_LINES = {"train": 80_000, "test": 20_000, "all_ratings": 100_000, "sheet": 1_682}
+
 
 def _train_and_test_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     return lines.where("set_name = 'train'"), lines.where("set_name = 'test'")
 
 
-def _checked_intake(spark: SparkSession, data_dir: str, strict: bool, *deliveries: DataFrame) -> Intake:
-    return Intake(manifest_for(read_table(spark, data_dir, "file_manifest"), *deliveries), strict)
+def _checked_intake(
+    spark: SparkSession,
+    data_dir: str,
+    strict: bool,
+    other_deliveries: Sequence[str],
+    expected_lines: Mapping[str, int] | None,
+) -> Intake:
+    manifest = read_table(spark, data_dir, "file_manifest")
+    return Intake(manifest, strict, other_deliveries=other_deliveries, expected_lines=expected_lines or {})
 
 
 def read_tab_ratings(
@@ -65,6 +82,24 @@ def line_count_check(spark: SparkSession, data_dir: str, *, strict: bool = False
     return Intake(read_table(spark, data_dir, "file_manifest"), strict).check_counts(*deliveries)
 
 
+def dataset_count_check(
+    spark: SparkSession, data_dir: str, *, expected_lines: Mapping[str, int] = STANDARD_LINES, strict: bool = False
+) -> DataFrame:
+    """Check that each whole data set arrived, has the expected number of lines and can be loaded.
+
+    ``sheet`` is the personal sheet, ``all_ratings`` all rating lines, and any other name the rating lines of that set.
+    """
+    intake, ratings = Intake(strict=strict, expected_lines=expected_lines), read_table(spark, data_dir, "rating_lines")
+
+    def load(name: str) -> DataFrame:
+        if name == "sheet":
+            return intake.profile(read_table(spark, data_dir, "profile_lines"), name)
+        return intake.ratings(ratings if name == "all_ratings" else ratings.where(F.col("set_name") == name), name)
+
+    in_parallel(spark, *(partial(load, name) for name in expected_lines))
+    return set_count_table(spark, [intake.set_counts[name] for name in expected_lines])
+
+
 def train_with_profile(spark: SparkSession, data_dir: str, *, user_id: int | None = None) -> DataFrame:
     """Add the rated movies of the personal sheet to the loaded ratings, as a new user."""
     intake = Intake()
@@ -77,29 +112,47 @@ def train_with_profile(spark: SparkSession, data_dir: str, *, user_id: int | Non
 
 
 def similarity_report_job(
-    spark: SparkSession, data_dir: str, *, strict: bool = False, report: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    strict: bool = False,
+    report: str | None = None,
+    other_deliveries: Sequence[str] = (EXPORT_FOLDER, PROFILE_FOLDER),
+    expected_lines: Mapping[str, int] | None = None,
 ) -> DataFrame:
     """Report the errors of the cosine and Jaccard predictors, and the cost of the cosine model."""
     lines = read_table(spark, data_dir, "rating_lines")
-    intake = _checked_intake(spark, data_dir, strict, lines)
+    intake = _checked_intake(spark, data_dir, strict, other_deliveries, expected_lines)
     return jobs.similarity_report(*_train_and_test_lines(lines), report, intake=intake)
 
 
 def knn_sweep_job(
-    spark: SparkSession, data_dir: str, *, strict: bool = False, report: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    strict: bool = False,
+    report: str | None = None,
+    other_deliveries: Sequence[str] = (EXPORT_FOLDER, PROFILE_FOLDER),
+    expected_lines: Mapping[str, int] | None = None,
 ) -> DataFrame:
     """Report error and storage per neighbourhood size, and the capacity at the lowest adequate size."""
     lines = read_table(spark, data_dir, "rating_lines")
-    intake = _checked_intake(spark, data_dir, strict, lines)
+    intake = _checked_intake(spark, data_dir, strict, other_deliveries, expected_lines)
     return jobs.neighbourhood_sweep(*_train_and_test_lines(lines), report, intake=intake)
 
 
 def personal_recommendation_job(
-    spark: SparkSession, data_dir: str, *, strict: bool = False, report: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    strict: bool = False,
+    report: str | None = None,
+    other_deliveries: Sequence[str] = (EXPORT_FOLDER,),
+    expected_lines: Mapping[str, int] | None = None,
 ) -> DataFrame:
     """Report the five best unseen movies of the personal sheet, for 30 and for 300 neighbours."""
     lines, sheet = read_table(spark, data_dir, "rating_lines"), read_table(spark, data_dir, "profile_lines")
-    intake = _checked_intake(spark, data_dir, strict, lines, sheet)
+    intake = _checked_intake(spark, data_dir, strict, other_deliveries, expected_lines)
     return jobs.personal_recommendations(lines, sheet, report, intake=intake)
 
 
@@ -115,3 +168,28 @@ def scaled_knn_job(
     """Report the error of the 200 nearest other users on the exported rating files."""
     train, test = _train_and_test_lines(read_table(spark, data_dir, "export_lines"))
     return jobs.neighbourhood_error(train, test, report, intake=Intake(strict=strict), k=k, separator=separator)
+
+
+def declared_matrix_job(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    k: int = WIDE_K,
+    separator: str = DOUBLE_COLON,
+    users: int | None = None,
+    movies: int | None = None,
+    min_deviation: float | None = NEUTRAL_DEVIATION,
+    min_weight: float = 0.0,
+    strict: bool = False,
+    report: str | None = None,
+) -> DataFrame:
+    """Predict the exported test ratings within a declared matrix, by default up to the highest ids in the export."""
+    lines = read_table(spark, data_dir, "export_lines")
+    if users is None or movies is None:
+        good_lines = parse_rating_lines(lines, separator).where("reason IS NULL")
+        highest = good_lines.selectExpr("zeroifnull(max(user_id))", "zeroifnull(max(movie_id))").first()
+        users, movies = (found if given is None else given for given, found in zip((users, movies), highest))
+    voters = Voters(min_deviation, min_weight)
+    options = {"k": k, "separator": separator, "users": users, "movies": movies, "voters": voters}
+    train, test = _train_and_test_lines(lines)
+    return jobs.neighbourhood_predictions(train, test, report, intake=Intake(strict=strict), **options)

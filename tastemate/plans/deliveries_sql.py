@@ -79,6 +79,18 @@ LINE_COUNT_CHECK = """
                 WHEN actual_lines = 0 THEN 'missing' ELSE 'mismatch' END AS status
     FROM file_manifest FULL JOIN counted USING (file_name)"""
 
+DATASET_COUNT_CHECK = f"""
+    WITH lines AS (
+        SELECT set_name AS data_set, reason IS NOT NULL AS is_bad FROM {judged_lines()}
+        WHERE set_name IN ('train', 'test')
+        UNION ALL SELECT 'all_ratings', reason IS NOT NULL FROM {judged_lines()}
+        UNION ALL SELECT 'sheet', line_id NOT IN (SELECT line_id FROM ({READ_PROFILE_SHEET})) FROM profile_lines),
+    expected(data_set, n) AS (VALUES ('train', 80000), ('test', 20000), ('all_ratings', 100000), ('sheet', 1682))
+    SELECT data_set, n::BIGINT AS expected_lines, count(is_bad) AS actual_lines, count(*) FILTER (is_bad) AS n_bad,
+           CASE WHEN actual_lines = 0 THEN 'missing' WHEN actual_lines < n THEN 'too_few'
+                WHEN actual_lines > n THEN 'too_many' WHEN n_bad > 0 THEN 'bad_lines' ELSE 'ok' END AS status
+    FROM expected LEFT JOIN lines USING (data_set) GROUP BY data_set, n"""
+
 _ALL_SETS = _last_lines(READ_TAB_RATINGS)
 _TAB_MODEL = model(_last_lines(READ_TAB_RATINGS, "set_name = 'train'"))
 _TAB_TEST = _last_lines(READ_TAB_RATINGS, "set_name = 'test'")
@@ -121,3 +133,12 @@ SCALED_KNN_JOB = f"""{model(_last_lines(READ_SEPARATED_RATINGS, "set_name = 'tra
     SELECT 200 AS k, (SELECT count(*) FROM users) AS n_users,
            (SELECT count(DISTINCT movie_id) FROM dev) AS n_movies, count(*) AS n_test, {MAE} AS mae
     FROM {predictions(nearest(200), _EXPORT_TEST, "abs(d) > 0.00001", min_weight=0)}"""
+
+_DECLARED = "user_id >= 1 AND movie_id >= 1 AND set_name ="
+_DECLARED_PLACES = ranked("(FROM cosine WHERE u != v)", f"(SELECT max(user_id) FROM ({READ_SEPARATED_RATINGS}))")
+_DECLARED_TEST = _last_lines(READ_SEPARATED_RATINGS, f"{_DECLARED} 'test'")
+_DECLARED_TRAINING = _last_lines(READ_SEPARATED_RATINGS, f"{_DECLARED} 'train'")
+
+DECLARED_MATRIX_JOB = f"""{model(_DECLARED_TRAINING)}
+    SELECT user_id, movie_id, rating, prediction, n_support::INT AS n_voters
+    FROM {predictions(_DECLARED_PLACES, _DECLARED_TEST, "place <= 200 AND abs(d) > 0.00001", min_weight=0)}"""

@@ -2,13 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tastemate.constants import DEFAULT_K
+from tastemate.constants import DEFAULT_K, MIN_TOTAL_SIMILARITY
 from tastemate.operators.frames import PAIR
 from tastemate.operators.model import order_requests, with_vote_weights
 from tastemate.operators.neighbours import Neighbourhood, neighbour_votes
 from tastemate.operators.predict import (
     ALL_OTHER_RATERS,
     ALL_RATERS,
+    Voters,
     baseline_predictions,
     neighbour_predictions,
     predict,
@@ -41,10 +42,22 @@ def predict_jaccard(spark: SparkSession, data_dir: str) -> DataFrame:
     return predict(matrix, test, jaccard_similarity(matrix), ALL_OTHER_RATERS).select(*_PREDICTION)
 
 
-def predict_knn(spark: SparkSession, data_dir: str, *, k: int = DEFAULT_K) -> DataFrame:
-    """Predict the test ratings from the user's 30 nearest neighbours by cosine."""
+def predict_knn(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    k: int = DEFAULT_K,
+    users: int | None = None,
+    min_deviation: float | None = None,
+    min_weight: float = MIN_TOTAL_SIMILARITY,
+) -> DataFrame:
+    """Predict the test ratings from the user's 30 nearest neighbours by cosine.
+
+    ``users`` declares their number, including those without ratings. The other options are those of ``Voters``.
+    """
     matrix, test = matrix_and_holdout(spark, data_dir)
-    return predict(matrix, test, cosine_similarity(matrix), Neighbourhood(k)).select(*_PREDICTION, "n_support")
+    cosine, voters = cosine_similarity(matrix).with_declared_users(users), Voters(min_deviation, min_weight)
+    return predict(matrix, test, cosine, Neighbourhood(k), voters).select(*_PREDICTION, "n_support")
 
 
 def predict_jaccard_knn(spark: SparkSession, data_dir: str, *, k: int = DEFAULT_K) -> DataFrame:

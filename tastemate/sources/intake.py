@@ -1,13 +1,18 @@
 """Taking delivery of text files: line counts are checked, bad lines set aside and good ones loaded."""
 
 import logging
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from datetime import UTC, datetime
+from typing import NamedTuple
+from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tastemate.operators.frames import stack
+from tastemate.operators.frames import PAIR, stack
 from tastemate.sources.scratch import materialize_measured, new_folder
+from tastemate.sources.tables import small_table
 from tastemate.sources.text import TAB, parse_profile_lines, parse_rating_lines
 
 logger = logging.getLogger(__name__)
@@ -18,7 +23,46 @@ _IS_MISCOUNTED = "status IN ('missing', 'mismatch')"
 
 
 class DeliveryError(ValueError):
-    """A strict intake met a bad line, or a file without the declared number of lines."""
+    """A strict intake met a bad line, or a file or data set without the declared number of lines."""
+
+
+class Extent(NamedTuple):
+    """The declared size of a rating matrix: users 1 to ``users`` and movies 1 to ``movies``. None allows any id."""
+
+    users: int | None = None
+    movies: int | None = None
+
+    def holds(self) -> Column:
+        inside = F.lit(True)
+        for column, highest in zip(PAIR, self, strict=True):
+            inside = inside if highest is None else inside & F.col(column).between(1, highest)
+        return inside
+
+
+class SetCount(NamedTuple):
+    """The lines of a whole data set, over all its files."""
+
+    data_set: str
+    expected_lines: int | None
+    actual_lines: int
+    n_bad: int
+
+    @property
+    def is_miscounted(self) -> bool:
+        return self.expected_lines is not None and (self.actual_lines != self.expected_lines or not self.actual_lines)
+
+    @property
+    def status(self) -> str:
+        if not self.actual_lines:
+            return "missing"
+        if self.is_miscounted:
+            return "too_few" if self.actual_lines < self.expected_lines else "too_many"
+        return "bad_lines" if self.n_bad else "ok"
+
+
+def set_count_table(spark: SparkSession, counts: Sequence[SetCount]) -> DataFrame:
+    schema = "data_set string, expected_lines bigint, actual_lines bigint, n_bad bigint, status string"
+    return small_table(spark, [(*count, count.status) for count in counts], schema)
 
 
 def _count_lines(deliveries: tuple[DataFrame, ...]) -> DataFrame:
@@ -41,14 +85,8 @@ def line_counts(manifest: DataFrame, *deliveries: DataFrame) -> DataFrame:
     )
 
 
-def _folder() -> Column:
-    return F.regexp_extract("file_name", r"(?s)\A.*/", 0).alias("folder")
-
-
-def manifest_for(manifest: DataFrame, *deliveries: DataFrame) -> DataFrame:
-    """The part of a manifest shared by many senders that lists the folders these lines came from."""
-    folders = _count_lines(deliveries).where("count > 0").select(_folder()).distinct()
-    return manifest.select("*", _folder()).join(folders, "folder", "left_semi").drop("folder")
+def _run_name() -> str:
+    return f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid4().hex[:8]}"
 
 
 @dataclass
@@ -56,20 +94,32 @@ class Intake:
     """The checks on one delivery.
 
     Attributes:
-        manifest: ``file_name, expected_lines`` of the files in the delivery. Without it no count is checked.
+        manifest: ``file_name, expected_lines`` of the files that must arrive. Without it no file is counted.
         strict: Raise :class:`DeliveryError` on a fault, once it is in quarantine, instead of logging it.
-        quarantine: A new folder for the faults. By default one is made in the cluster's shared folder.
+        quarantine: The folder for faults, with a table per kind and a partition per ``run``. By default one is made
+            in the cluster's shared folder.
+        other_deliveries: Beginnings of file names that a shared manifest lists for other jobs. Only such files may
+            stay away without being reported.
+        expected_lines: The number of lines that each data set must have, by its name.
         findings: The number of faults of each kind so far, for the report of the job.
+        set_counts: The lines of each data set loaded so far.
     """
 
     manifest: DataFrame | None = None
     strict: bool = False
     quarantine: str | None = None
+    other_deliveries: Sequence[str] = ()
+    expected_lines: Mapping[str, int] = field(default_factory=dict)
     findings: dict[str, int] = field(default_factory=dict)
+    set_counts: dict[str, SetCount] = field(default_factory=dict)
+    run: str = field(default_factory=_run_name)
 
-    def ratings(self, lines: DataFrame, name: str = "ratings", separator: str = TAB) -> DataFrame:
-        """The good lines with ``user_id, movie_id, rating``. Repeated lines and pairs all stay."""
-        return self._load(parse_rating_lines(lines, separator), name)
+    def ratings(
+        self, lines: DataFrame, name: str = "ratings", separator: str = TAB, extent: Extent = Extent()
+    ) -> DataFrame:
+        """The good lines within ``extent``, with ``user_id, movie_id, rating``. Repeated lines and pairs all stay."""
+        reason = F.coalesce("reason", F.when(~extent.holds(), "outside_extent"))
+        return self._load(parse_rating_lines(lines, separator).withColumn("reason", reason), name)
 
     def profile(self, lines: DataFrame, name: str = "profile") -> DataFrame:
         """The good lines of one person's sheet with ``movie_id, title, rating``."""
@@ -80,6 +130,8 @@ class Intake:
         if self.manifest is None:
             return None
         counts = line_counts(self.manifest, *deliveries)
+        for beginning in self.other_deliveries:
+            counts = counts.where((F.col("actual_lines") > 0) | ~F.col("file_name").startswith(beginning))
         counts, totals = materialize_measured(counts, n_faults=F.expr(f"count_if({_IS_MISCOUNTED})"))
         self._set_aside(counts.where(_IS_MISCOUNTED), totals["n_faults"], "miscounted_files")
         return counts
@@ -87,15 +139,19 @@ class Intake:
     def _load(self, parsed: DataFrame, name: str) -> DataFrame:
         is_bad = F.isnotnull("reason")
         origin = {column: F.when(is_bad, F.col(column)) for column in ("file_name", "raw_line")}
-        lines, totals = materialize_measured(parsed.withColumns(origin), n_faults=F.count("reason"))
-        self._set_aside(lines.where(is_bad).select(*QUARANTINE_COLUMNS), totals["n_faults"], f"bad_{name}_lines")
+        lines, n = materialize_measured(parsed.withColumns(origin), lines=F.count("*"), bad=F.count("reason"))
+        count = self.set_counts[name] = SetCount(name, self.expected_lines.get(name), n["lines"], n["bad"])
+        self._set_aside(lines.where(is_bad).select(*QUARANTINE_COLUMNS), count.n_bad, f"bad_{name}_lines")
+        if count.expected_lines is not None:
+            row = set_count_table(lines.sparkSession, [count])
+            self._set_aside(row, int(count.is_miscounted), f"miscounted_{name}_set")
         return lines.where(~is_bad).drop("reason", *origin)
 
     def _set_aside(self, faults: DataFrame, n_faults: int, kind: str) -> None:
         self.findings[kind] = n_faults
         if not n_faults:
             return
-        folder = f"{self.quarantine or new_folder(faults.sparkSession, 'quarantine')}/{kind}"
+        folder = f"{self.quarantine or new_folder(faults.sparkSession, 'quarantine')}/{kind}/run={self.run}"
         faults.write.parquet(folder)
         message = f"{n_faults} {kind.replace('_', ' ')}; see {folder}"
         if self.strict:

@@ -5,27 +5,30 @@ later line. :func:`read_lines` makes one from text files. A parser keeps every l
 which is null if the line can be loaded.
 """
 
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastemate.functions.fields import parse_id, parse_number, parse_title, unpadded
 from tastemate.functions.ratings import on_scale, on_scale_or_unrated
 from tastemate.operators.frames import named
-from tastemate.sources.files import absolute_path
+from tastemate.operators.ranking import with_running_total
+from tastemate.sources.files import absolute_path, matching_paths
 from tastemate.sources.scratch import materialize
-from tastemate.sources.tables import SCHEMAS
+from tastemate.sources.tables import SCHEMAS, small_table
 
 TAB = "\t"
 DOUBLE_COLON = "::"
 
 
-def read_lines(spark: SparkSession, path: str, root: str | None = None) -> DataFrame:
+def read_lines(spark: SparkSession, path: str, root: str | None = None, may_be_missing: bool = False) -> DataFrame:
     """The lines of a text file, folder or pattern, numbered from 1 in the order of file names.
 
     ``file_name`` is the file's path, relative to ``root`` if it lies below it. Large files are read in
-    parallel splits, and only one line count for each split that Spark planned is collected to number the lines.
+    parallel splits, each of which is shifted by the lines before it. With ``may_be_missing``, a path that matches
+    nothing has no lines, which leaves it to the count checks to report.
     """
+    if may_be_missing and not matching_paths(spark, path):
+        return small_table(spark, [], "line_id bigint, file_name string, raw_line string")
     file_path = F.expr("url_decode(replace(parse_url(_metadata.file_path, 'PATH'), '+', '%2B'))")
     prefix = absolute_path(spark, root).rstrip("/") + "/" if root else ""
     text = spark.read.schema("raw_line string").text(path, lineSep="\n")
@@ -36,10 +39,8 @@ def read_lines(spark: SparkSession, path: str, root: str | None = None) -> DataF
     )
     lines = materialize(text.select("raw_line", *located))
     splits = lines.groupBy("file_name", "split").agg(*named(n_lines=F.count("*"), last=F.max("position")))
-    splits = splits.toArrow().sort_by([("file_name", "ascending"), ("split", "ascending")])
-    shifts = splits.append_column("shift", pc.subtract(pc.cumulative_sum(splits["n_lines"]), splits["last"]))
-    numbered = lines.join(spark.createDataFrame(shifts), ["file_name", "split"])
-    return numbered.selectExpr("position + shift AS line_id", "file_name", "raw_line")
+    numbered = lines.join(with_running_total(splits, ["file_name", "split"], "n_lines"), ["file_name", "split"])
+    return numbered.selectExpr("position - last + running_total AS line_id", "file_name", "raw_line")
 
 
 def read_manifest(spark: SparkSession, path: str) -> DataFrame:

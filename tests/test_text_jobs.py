@@ -8,11 +8,12 @@ import pyarrow.parquet as pq
 import pytest
 
 from tastemate.cli import main
-from tastemate.plans import deliveries, deliveries_sql, evaluation
-from tastemate.sources.intake import DeliveryError, Intake, manifest_for
-from tastemate.sources.tables import read_table
+from tastemate.plans import deliveries, deliveries_sql, evaluation, predictions
+from tastemate.sources.intake import DeliveryError, Intake
 from tastemate.sources.text import parse_profile_lines, parse_rating_lines, read_lines
 from tests.compare import assert_rows, assert_same, run_sql
+from tests.dense import DenseModel
+from tests.samples import random_ratings, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -79,7 +80,16 @@ def test_strict_intake_quarantines_and_stops(spark, tmp_path):
     with pytest.raises(DeliveryError, match="1 bad"):
         intake.ratings(lines_of(spark, tmp_path, "1\t2\t3", "oops"), "train")
     set_aside = spark.read.parquet(str(tmp_path / "quarantine" / "bad_train_lines"))
-    assert_rows(set_aside, [(2, "lines.txt", "too_few_fields", "oops")])
+    assert_rows(set_aside, [(2, "lines.txt", "too_few_fields", "oops", intake.run)])
+
+
+def test_each_run_adds_to_the_same_quarantine(spark, tmp_path):
+    lines = lines_of(spark, tmp_path, "oops")
+    intakes = [Intake(quarantine=str(tmp_path / "quarantine")) for _ in range(2)]
+    for intake in intakes:
+        intake.ratings(lines)
+    set_aside = spark.read.parquet(str(tmp_path / "quarantine" / "bad_ratings_lines"))
+    assert_rows(set_aside.select("raw_line", "run"), [("oops", intake.run) for intake in intakes])
 
 
 @pytest.mark.parametrize(
@@ -88,7 +98,9 @@ def test_strict_intake_quarantines_and_stops(spark, tmp_path):
         deliveries.read_tab_ratings,
         deliveries.read_profile_sheet,
         deliveries.line_count_check,
+        deliveries.dataset_count_check,
         deliveries.scaled_knn_job,
+        deliveries.declared_matrix_job,
     ],
 )
 def test_strict_queries_stop_on_faulty_tables(spark, awkward_dir, query):
@@ -96,9 +108,54 @@ def test_strict_queries_stop_on_faulty_tables(spark, awkward_dir, query):
         query(spark, awkward_dir, strict=True)
 
 
-def test_a_shared_manifest_is_narrowed_to_the_delivered_folders(spark, awkward_dir):
-    own = manifest_for(read_table(spark, awkward_dir, "file_manifest"), read_table(spark, awkward_dir, "rating_lines"))
-    assert_rows(own, [("tab/train", 3), ("tab/test", None), ("tab/lost", 9)])
+@pytest.mark.parametrize(
+    "job", [deliveries.similarity_report_job, deliveries.knn_sweep_job, deliveries.personal_recommendation_job]
+)
+def test_a_folder_that_never_arrived_is_reported_and_stops_a_strict_job(spark, tmp_path, job):
+    manifest = [("train/a.tsv", 1), ("test/a.tsv", 1), ("export/for-another-job.dat", 5)]
+    tables = write_tables(tmp_path, rating_lines=[(1, "train/a.tsv", "train", "1\t1\t5")], file_manifest=manifest)
+    with pytest.raises(DeliveryError, match="1 miscounted files"):
+        job(spark, tables, strict=True)
+    job(spark, tables, report=str(tmp_path / "report.json"))
+    assert json.loads((tmp_path / "report.json").read_text())["input_faults"]["miscounted_files"] == 1
+
+
+def test_whole_sets_are_counted_without_a_manifest(spark, tmp_path, capsys):
+    lines = [(1, "a", "train", "1\t1\t5"), (2, "b", "train", "1\t2\t1"), (3, "c", "Test", None), (4, "c", "x", "")]
+    expected = {"train": 2, "test": 1, "Test": 1, "x": 2, "all_ratings": 3}
+    counts = deliveries.dataset_count_check(spark, write_tables(tmp_path, rating_lines=lines), expected_lines=expected)
+    statuses = {"train": "ok", "test": "missing", "Test": "bad_lines", "x": "too_few", "all_ratings": "too_many"}
+    assert_rows(counts.select("data_set", "status"), statuses.items())
+
+    (tmp_path / "train").write_text("1\t1\t5\n1\t2\t1\n")
+    paths = [f"--train={tmp_path}/train", f"--test={tmp_path}/never-delivered"]
+    assert main(["knn-sweep", "--strict", *paths, "--train-lines=2", "--test-lines=1"]) == 1
+    assert "miscounted test set" in capsys.readouterr().err
+
+
+def test_the_voter_rules_and_the_declared_extent_are_options_of_the_predictor(spark, tmp_path):
+    ratings = random_ratings(3, 30, 15, 8)
+    train, test = [rating for number, rating in enumerate(ratings) if number % 4], ratings[::4]
+    sets = [("train", rating) for rating in train] + [("test", rating) for rating in test]
+    tables = write_tables(
+        tmp_path,
+        ratings=[(*rating, None) for rating in train],
+        holdout_ratings=[(*rating, None) for rating in test],
+        export_lines=[(n, "export", name, "::".join(map(str, rating))) for n, (name, rating) in enumerate(sets)],
+    )
+    options = {"k": 200, "min_deviation": 0.00001, "min_weight": 0.0}
+    error = predictions.predict_knn(spark, tables, **options).selectExpr("avg(abs(rating - prediction)) AS mae")
+    assert_same(deliveries.scaled_knn_job(spark, tables).select("mae"), error)
+
+    # So many declared users leave no place for a negative neighbour.
+    dense = DenseModel(train)
+    weights = dense.nearest(dense.cosine(), 200).clip(0)
+    dense.rated &= abs(dense.deviations) > 0.00001
+    expected = [(*rating, dense.predict(weights, *rating[:2])) for rating in test]
+    assert_rows(predictions.predict_knn(spark, tables, users=300, **options).drop("n_support"), expected)
+    assert_rows(deliveries.declared_matrix_job(spark, tables, users=300).drop("n_voters"), expected)
+    with pytest.raises(DeliveryError, match="bad"):
+        deliveries.declared_matrix_job(spark, tables, movies=14, strict=True)
 
 
 def test_a_wrong_line_count_is_reported_and_stops_a_strict_job(spark, tmp_path, report_of, capsys):
@@ -140,7 +197,7 @@ def test_sweep_report(files, small_dir, report_of):
 
 def test_error_report(files, small_dir, report_of):
     paths = {"train": files / "export_lines.train", "test": files / "export_lines.test"}
-    report = report_of("knn-error", **paths, separator="::")
+    report = report_of("knn-error", **paths, separator="::", movies=10**18)
     (expected,) = run_sql(deliveries_sql.SCALED_KNN_JOB, small_dir).to_pylist()
     assert report["test"] == {"pairs": expected["n_test"], "mae": pytest.approx(expected["mae"])}
 
