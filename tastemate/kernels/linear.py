@@ -1,13 +1,15 @@
 """Small dense linear algebra for the learned models."""
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 
 Batches = Iterator[pa.RecordBatch]
 
+_PICK = pa.schema({"user_id": pa.int64(), "movie_id": pa.int64(), "score": pa.float64()})
+
 
 def as_matrix(lists: pa.ListArray) -> np.ndarray:
     """Lists of equal length as the rows of a matrix."""
@@ -33,7 +35,7 @@ def _whole_runs(batches: Batches, *keys: str) -> Batches:
         yield pa.concat_batches(waiting)
 
 
-def _ridge(equations: np.ndarray, penalty: float) -> np.ndarray:
+def _ridge(equations: np.ndarray, penalty: float | np.ndarray) -> np.ndarray:
     """Solve stacked normal equations whose last column is the right-hand side."""
     gram = equations[..., :-1] + penalty * np.eye(equations.shape[-2])
     return np.linalg.solve(gram, equations[..., -1:])[..., 0]
@@ -69,27 +71,46 @@ def fit_summed(edges: pa.Table, *, penalty: float) -> pa.Table:
     return edges.select(["user_id", "neighbour_id", "similarity"]).append_column("weight", weights)
 
 
-def best_on_shelf(batches: Batches, *, shelf: Broadcast, n: int) -> Batches:
-    """``user_id, movie_id, score``: each user's best ``n`` movies on a shelf that reach the user's ``bar``.
+def solve_moments(moments: pa.ListArray, offset_penalty: float, factor_penalty: float, per_rating: float) -> pa.Array:
+    """Ridge regressions from the upper triangles of the summed products of ``1, factors..., target``.
 
-    The shelf is a table of ``movie_id, movie_offset, movie_factors`` in the order of the ids. The movies in a
-    user's list ``rated`` are left out.
+    Gives each one's ``vector``, its penalty per rating, and its ``loss``: the squared errors plus the penalty.
+    """
+    packed = as_matrix(moments)
+    size = math.isqrt(2 * packed.shape[1])
+    rows, columns = np.triu_indices(size)
+    sums = np.empty((len(packed), size, size))
+    sums[:, rows, columns] = sums[:, columns, rows] = packed
+    n_ratings, targets = sums[:, 0, :1], sums[:, :-1, -1]
+    penalties = np.where(np.arange(size - 1) == 0, offset_penalty, factor_penalty + per_rating * n_ratings)
+    vectors = _ridge(sums[:, :-1], penalties[..., None])
+    figures = {
+        "vector": pa.FixedSizeListArray.from_arrays(vectors.ravel(), size - 1).cast(pa.list_(pa.float64())),
+        "penalty_share": (penalties * vectors**2 / n_ratings).sum(axis=1),
+        "loss": sums[:, -1, -1] - (vectors * targets).sum(axis=1),
+    }
+    return pa.record_batch(figures).to_struct_array()
+
+
+def best_of_block(users: pa.Table, movies: pa.Table, n: int) -> pa.Table:
+    """``user_id, movie_id, score``: each user's best ``n`` movies of a block that reach the user's ``bar``.
+
+    ``movies`` has ``movie_id, movie_offset, movie_factors``. Those in a user's list ``rated`` are left out.
     """
-    movies = shelf.value
-    movie_ids = movies["movie_id"].to_numpy()
+    movies = movies.sort_by("movie_id")
+    movie_ids, picks = movies["movie_id"].to_numpy(), []
     traits = np.vstack([as_matrix(movies["movie_factors"].combine_chunks()).T, movies["movie_offset"]])
-    step = max(1, 250_000 // len(movie_ids))
-    for users in (batch.slice(start, step) for batch in batches for start in range(0, len(batch), step)):
-        scores = np.column_stack([as_matrix(users["user_factors"]), np.ones(len(users))]) @ traits
-        rated, user_no = users["rated"], np.arange(len(users))
+    for some in filter(len, users.to_batches(max(1, 250_000 // len(movie_ids)))):
+        scores = np.column_stack([as_matrix(some["user_factors"]), np.ones(len(some))]) @ traits
+        rated, user_no = some["rated"], np.arange(len(some))
         raters = np.repeat(user_no, rated.value_lengths().to_numpy())
         scores[raters, movie_ids.searchsorted(rated.flatten().to_numpy())] = -np.inf
         for _ in range(n):
             best = scores.argmax(axis=1)
             score = scores[user_no, best]
-            is_wanted = np.isfinite(score) & (score >= users["bar"].to_numpy())
+            is_wanted = np.isfinite(score) & (score >= some["bar"].to_numpy())
             if not is_wanted.any():
                 break
             scores[user_no, best] = -np.inf
-            picks = {"user_id": users["user_id"], "movie_id": movie_ids[best], "score": score}
-            yield pa.record_batch(picks).filter(is_wanted)
+            picks.append(pa.record_batch([some["user_id"], movie_ids[best], score], _PICK).filter(is_wanted))
+    return pa.Table.from_batches(picks, _PICK).combine_chunks()

@@ -1,11 +1,11 @@
 """Each user's best movies under a factor model: exactly, yet without scoring every movie for every user.
 
-Movies are handed out in shelves of bounded size, those that can score highest first. No score exceeds the
+Movies are handed out in shelves of growing size, those that can score highest first. No score exceeds the
 movie's offset plus the product of the two vectors' lengths, so a user is done as soon as that bound, over the
 movies still to come, falls below the last place of their list (after Teflioudi, Gemulla and Mykytiuk, 2015).
 """
 
-from functools import partial
+import math
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -14,17 +14,18 @@ from pyspark.sql import functions as F
 from tastemate.constants import LIST_LENGTH
 from tastemate.functions.ratings import clipped
 from tastemate.functions.vectors import length
-from tastemate.kernels.linear import best_on_shelf
+from tastemate.kernels.linear import best_of_block
 from tastemate.learning.factors import FactorModel
-from tastemate.operators.frames import named, stack
-from tastemate.operators.ranking import top_per_group
+from tastemate.operators.frames import PAIR, named, stack
+from tastemate.operators.ranking import top_per_group, with_running_total
+from tastemate.operators.skew import salted_join
 from tastemate.session import task_count
-from tastemate.sources.scratch import materialize, materialize_counted
+from tastemate.sources.scratch import materialize_counted, release, supersede
 from tastemate.sources.tables import small_table
 
-# Movies on the first shelf, and on any later one at most.
-_FIRST_SHELF = 8_192
-_LARGEST_SHELF = 262_144
+# The movies and the users that meet in one call of the scoring function.
+_BLOCK_MOVIES = 8_192
+_BLOCK_USERS = 20_000
 
 # Vectorized scores that take about as long as Spark takes for one row.
 _SCORES_PER_ROW = 200
@@ -35,7 +36,7 @@ def recommend_by_factors(
     rated: DataFrame,
     catalogue: DataFrame,
     n: int = LIST_LENGTH,
-    shelf_size: int = _FIRST_SHELF,
+    block_movies: int = _BLOCK_MOVIES,
 ) -> DataFrame:
     """``user_id, place, movie_id, prediction``: the best ``n`` known catalogue movies not in ``rated``."""
     users = model.users.select(
@@ -45,36 +46,48 @@ def recommend_by_factors(
     movies = model.movies.join(catalogue, "movie_id", "left_semi")
     movies = movies.withColumn("length", length("movie_factors"))
     promise = F.hypot(F.greatest("movie_offset", F.lit(0.0)), F.lit(typical_reach) * F.col("length"))
-    movies, n_movies = materialize_counted(movies.withColumn("promise", promise))
+    ranked = with_running_total(movies.withColumn("one", F.lit(1)), [promise.desc(), "movie_id"], "one")
+    movies, n_movies = materialize_counted(ranked.selectExpr("*", f"(running_total - 1) DIV {block_movies} AS block"))
 
     best = small_table(rated.sparkSession, [], "user_id bigint, movie_id bigint, score double, place int")
-    while n_users and n_movies:
-        shelf = movies.orderBy(F.desc("promise"), "movie_id").limit(shelf_size).toArrow()
-        candidates = stack([best.drop("place"), _score_shelf(users, n_users, rated, shelf, n)])
-        best = materialize(top_per_group(candidates, ["user_id"], [F.desc("score"), "movie_id"], n))
-        movies, n_movies = _after(shelf, movies), n_movies - len(shelf)
-        if n_movies:
-            users, n_users = materialize_counted(_still_open(users, best.where(f"place = {n}"), movies))
-        shelf_size = min(2 * shelf_size, _LARGEST_SHELF)
+    to_come = range(math.ceil(n_movies / block_movies))
+    while n_users and to_come:
+        shelf, to_come = to_come[: to_come.start + 1], to_come[to_come.start + 1 :]
+        candidates = stack([best.drop("place"), _score_shelf(users, n_users, rated, movies, shelf, n)])
+        best = supersede(best, top_per_group(candidates, ["user_id"], [F.desc("score"), "movie_id"], n))
+        if to_come:
+            later = movies.where(F.col("block") >= to_come.start)
+            users = supersede(users, _still_open(users, best.where(f"place = {n}"), later))
+            n_users = users.count()
+    release(users, movies)
     prediction = clipped(F.lit(model.global_mean) + F.col("user_offset") + F.col("score")).alias("prediction")
     return best.join(model.users, "user_id").select("user_id", "place", "movie_id", prediction)
 
 
-def _after(shelf: pa.Table, movies: DataFrame) -> DataFrame:
-    (last,) = shelf.slice(len(shelf) - 1).to_pylist()
-    loses_tie = (F.col("promise") == last["promise"]) & (F.col("movie_id") > last["movie_id"])
-    return movies.where((F.col("promise") < last["promise"]) | loses_tie)
+def _score_shelf(
+    users: DataFrame, n_users: int, rated: DataFrame, movies: DataFrame, shelf: range, n: int
+) -> DataFrame:
+    """The users' best movies in each block of a shelf. Every group of users meets every block in a task."""
+    n_tasks = task_count(users.sparkSession, n_users * len(shelf) * _BLOCK_MOVIES / _SCORES_PER_ROW)
+    n_groups = max(math.ceil(n_users / _BLOCK_USERS), math.ceil(n_tasks / len(shelf)))
+    movies = movies.where(F.col("block").between(shelf[0], shelf[-1]))
+    seen = salted_join(rated.select(*PAIR), movies.select("movie_id", "block"), "movie_id")
+    seen = seen.groupBy("user_id", "block").agg(F.collect_set("movie_id").alias("rated"))
+    shoppers = users.selectExpr("*", f"explode(sequence({shelf[0]}L, {shelf[-1]}L)) AS block")
+    shoppers = shoppers.join(seen, ["user_id", "block"], "left").selectExpr(
+        f"block * {n_groups} + pmod(xxhash64(user_id), {n_groups}) AS tile",
+        *users.columns,
+        "coalesce(rated, array()) AS rated",
+    )
+    tiles = f"explode(sequence(block * {n_groups}, (block + 1) * {n_groups} - 1)) AS tile"
+    stock = movies.selectExpr(tiles, "movie_id", "movie_offset", "movie_factors")
 
+    def pick(users: pa.Table, movies: pa.Table) -> pa.Table:
+        return best_of_block(users, movies, n)
 
-def _score_shelf(users: DataFrame, n_users: int, rated: DataFrame, shelf: pa.Table, n: int) -> DataFrame:
-    """The users' best movies on a shelf. What is broadcast, or listed per user, is bounded by its size."""
-    spark = users.sparkSession
-    on_shelf = F.broadcast(spark.createDataFrame(shelf.select(["movie_id"])))
-    seen = rated.join(on_shelf, "movie_id").groupBy("user_id").agg(F.collect_set("movie_id").alias("rated"))
-    shoppers = users.join(seen, "user_id", "left").withColumn("rated", F.coalesce("rated", F.array()))
-    pick = partial(best_on_shelf, shelf=spark.sparkContext.broadcast(shelf.sort_by("movie_id")), n=n)
-    shoppers = shoppers.repartition(task_count(spark, n_users * len(shelf) / _SCORES_PER_ROW))
-    return shoppers.mapInArrow(pick, "user_id bigint, movie_id bigint, score double")
+    shoppers, stock = (side.toDF(*side.columns).repartition(n_tasks, "tile") for side in (shoppers, stock))
+    meetings = shoppers.groupBy("tile").cogroup(stock.groupBy("tile"))
+    return meetings.applyInArrow(pick, "user_id bigint, movie_id bigint, score double")
 
 
 def _still_open(users: DataFrame, last_places: DataFrame, movies: DataFrame) -> DataFrame:

@@ -1,25 +1,64 @@
-"""A latent-factor model: user and movie offsets, plus the dot product of factors for what they miss."""
+"""A latent-factor model: user and movie offsets, plus the dot product of factors for what they miss.
+
+It is fitted by alternating least squares. Each id's normal equations are sums over its ratings, which Spark adds up in
+parts, so a user or movie of any size gets its exact solution and no setting of the cluster changes the model.
+"""
 
 import json
-from dataclasses import dataclass
+import math
+from dataclasses import asdict, dataclass
 
-from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame, SparkSession, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastemate.functions.ratings import clipped
-from tastemate.functions.vectors import dot, elementwise
-from tastemate.learning.offsets import Offsets, fit_offsets
-from tastemate.operators.frames import PAIR, named
+from tastemate.functions.vectors import dot
+from tastemate.kernels.linear import solve_moments
+from tastemate.learning.offsets import Offsets
+from tastemate.operators.frames import PAIR, named, total
 from tastemate.operators.matrix import RatingMatrix
-from tastemate.operators.skew import find_hot_keys
-from tastemate.session import in_parallel, shuffle_partitions, task_count
+from tastemate.operators.skew import repeated_join
 from tastemate.sources.files import publish_text, read_text
-from tastemate.sources.scratch import materialize, write_table
-from tastemate.sources.tables import small_table
+from tastemate.sources.scratch import materialize_measured, release, write_table
+
+
+@dataclass(frozen=True)
+class FactorSettings:
+    """The size of the model, its penalties on squared values, and when training ends.
+
+    Attributes:
+        rank: The factors per user and movie.
+        offset_penalty: For each offset.
+        factor_penalty: For each factor, plus ``penalty_per_rating`` for each rating of its user or movie.
+        tolerance: Training goes on until a pass over both sides lowers the loss by less than this share.
+    """
+
+    rank: int = 4
+    offset_penalty: float = 3.0
+    factor_penalty: float = 2.0
+    penalty_per_rating: float = 0.1
+    tolerance: float = 0.001
 
-# Offsets only have to be close, as the factors take up what is left.
-_OFFSET_TOLERANCE = 1.0
+    def start(self, ratings: DataFrame) -> DataFrame:
+        """Movie vectors, of the offset and then the factors, that depend on nothing but the ids."""
+        factors = (F.xxhash64(F.lit(number), "movie_id") / 2.0**64 for number in range(self.rank))
+        movies = ratings.select("movie_id").distinct()
+        return movies.withColumns({"vector": F.array(F.lit(0.0), *factors), "penalty_share": F.lit(0.0)})
+
+    def solve(self, ratings: DataFrame, key: str) -> DataFrame:
+        """Each ``key``'s best ``vector`` and part of the ``loss``, from ratings with the other side's vectors."""
+        terms = ["1d", *(f"vector[{n}]" for n in range(1, self.rank + 1)), "(centred - vector[0])"]
+        sums = ", ".join(f"sum({a} * {b})" for row, a in enumerate(terms) for b in terms[row:])
+        totals = named(moments=F.expr(f"array({sums})"), others=F.sum("penalty_share"))
+        penalties = self.offset_penalty, self.factor_penalty, self.penalty_per_rating
+
+        def solve(moments: pa.Array) -> pa.Array:
+            return solve_moments(moments, *penalties)
+
+        solution = F.arrow_udf(solve, "vector array<double>, penalty_share double, loss double")("moments")
+        solved = ratings.groupBy(key).agg(*totals).withColumn("solution", solution)
+        return solved.selectExpr(key, "solution.vector", "solution.penalty_share", "solution.loss + others AS loss")
 
 
 @dataclass(frozen=True)
@@ -27,39 +66,26 @@ class FactorModel(Offsets):
     """Offsets whose tables also hold ``user_factors`` with ``mean_rating``, and ``movie_factors``."""
 
     @classmethod
-    def fit(
-        cls, matrix: RatingMatrix, path: str, rank: int = 4, penalty: float = 0.15, iterations: int = 6
-    ) -> "FactorModel":
-        """Learn by alternating least squares, and save the model in a new folder."""
-        spark = matrix.entries.sparkSession
-        ratings = matrix.entries.select(*PAIR, "rating")
-        offsets, users, movies = in_parallel(
-            spark,
-            lambda: fit_offsets(matrix, tolerance=_OFFSET_TOLERANCE),
-            lambda: _Numbering(ratings, "user_id"),
-            lambda: _Numbering(ratings, "movie_id"),
-        )
-        user_factors = movie_factors = small_table(spark, [], "id int, features array<float>")
-        if matrix.n_ratings:
-            numbered = movies.add_to(users.add_to(offsets.apply(ratings), "user"), "item")
-            als = ALS(rank=rank, regParam=penalty, maxIter=iterations, seed=1, checkpointInterval=4)
-            residuals = materialize(numbered.selectExpr("`user`", "item", "rating - expected AS rating"))
-            fitted = als.setNumBlocks(task_count(spark, matrix.n_ratings)).fit(residuals)
-            user_factors, movie_factors = fitted.userFactors, fitted.itemFactors
-
-        def save(side: str, numbering: _Numbering, factors: DataFrame, details: DataFrame) -> DataFrame:
-            mean = elementwise("avg", "features", rank).alias(f"{side}_factors")
-            per_id = numbering.table.join(factors, "id").groupBy(numbering.key).agg(mean)
-            return write_table(details.join(per_id, numbering.key), f"{path}/{side}s", side)
-
-        user_details = offsets.users.join(matrix.users.select("user_id", "mean_rating"), "user_id")
-        tables = in_parallel(
-            spark,
-            lambda: save("user", users, user_factors, user_details),
-            lambda: save("movie", movies, movie_factors, offsets.movies),
-        )
-        settings = {"rank": rank, "penalty": penalty, "iterations": iterations}
-        publish_text(spark, f"{path}/model.json", json.dumps({"global_mean": matrix.global_mean, **settings}))
+    def fit(cls, matrix: RatingMatrix, path: str, settings: FactorSettings = FactorSettings()) -> "FactorModel":
+        """Learn offsets and factors together, and save the model in a new folder."""
+        ratings = matrix.entries.select(*PAIR, (F.col("rating") - F.lit(matrix.global_mean)).alias("centred"))
+
+        def save(side: str, solved: DataFrame, *details: str) -> DataFrame:
+            parts = f"vector[0] AS {side}_offset", f"slice(vector, 2, {settings.rank}) AS {side}_factors"
+            return write_table(solved.selectExpr(f"{side}_id", *parts, *details), f"{path}/{side}s", side)
+
+        with repeated_join(ratings, "movie_id") as with_movies, repeated_join(ratings, "user_id") as with_users:
+            movies, loss, gain = settings.start(ratings), math.inf, math.inf
+            while math.isinf(gain) or gain > settings.tolerance * loss:
+                improved = settings.solve(with_users(settings.solve(with_movies(movies), "user_id")), "movie_id")
+                improved, measured = materialize_measured(improved, loss=total("loss"))
+                release(movies)
+                movies, loss, gain = improved, measured["loss"], loss - measured["loss"]
+            users = settings.solve(with_movies(movies), "user_id").join(matrix.users, "user_id")
+            tables = save("user", users, "mean_rating"), save("movie", movies)
+        release(movies)
+        description = {"global_mean": matrix.global_mean, "loss": loss, **asdict(settings)}
+        publish_text(ratings.sparkSession, f"{path}/model.json", json.dumps(description))
         return cls(matrix.global_mean, *tables)
 
     @classmethod

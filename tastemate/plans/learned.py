@@ -7,7 +7,7 @@ from tastemate.constants import HIGH_RATING
 from tastemate.functions.ratings import clipped
 from tastemate.learning.blend import BLENDED_NEIGHBOURS, apply_blend, fit_blend
 from tastemate.learning.factor_search import recommend_by_factors
-from tastemate.learning.factors import FactorModel
+from tastemate.learning.factors import FactorModel, FactorSettings
 from tastemate.learning.likes import LikeModel
 from tastemate.learning.offsets import fit_offsets
 from tastemate.learning.weights import fit_neighbour_weights
@@ -38,16 +38,23 @@ def bias_baseline(spark: SparkSession, data_dir: str, *, penalty: float = 5.0) -
     return fit_offsets(matrix, penalty).apply(test).select(*PAIR, "rating", prediction)
 
 
-def factor_model_predictions(spark: SparkSession, data_dir: str, *, model_dir: str | None = None) -> DataFrame:
-    """Learn and save latent factors, and predict the test ratings from them."""
+def factor_model_predictions(
+    spark: SparkSession, data_dir: str, *, model_dir: str | None = None, **settings: float
+) -> DataFrame:
+    """Learn and save latent factors, and predict the test ratings from them.
+
+    Further options are the fields of ``FactorSettings``, here and for the recommendations.
+    """
     matrix, test = matrix_and_holdout(spark, data_dir)
-    return FactorModel.fit(matrix, model_dir or new_folder(spark, "factors")).predict(test)
+    return FactorModel.fit(matrix, model_dir or new_folder(spark, "factors"), FactorSettings(**settings)).predict(test)
 
 
-def factor_model_recommendations(spark: SparkSession, data_dir: str, *, model_dir: str | None = None) -> DataFrame:
+def factor_model_recommendations(
+    spark: SparkSession, data_dir: str, *, model_dir: str | None = None, **settings: float
+) -> DataFrame:
     """Recommend every user's five best unrated catalogue movies by latent factors."""
     matrix, catalogue = training_matrix(spark, data_dir), read_table(spark, data_dir, "movies")
-    model = FactorModel.fit(matrix, model_dir or new_folder(spark, "factors"))
+    model = FactorModel.fit(matrix, model_dir or new_folder(spark, "factors"), FactorSettings(**settings))
     lists = with_titles(recommend_by_factors(model, matrix.entries.select(*PAIR), catalogue), catalogue)
     return lists.select("user_id", "place", "movie_id", "title", "prediction")
 

@@ -88,6 +88,29 @@ def test_factors_beat_the_user_mean_and_can_be_loaded(spark, medium_dir, tmp_pat
     assert_same(FactorModel.load(spark, str(tmp_path)).predict(test), result)
 
 
+def test_factors_solve_their_equations_whatever_the_partitions_and_hot_keys(spark, awkward_dir, awkward, tmp_path):
+    dense, _ = awkward
+    other = spark.newSession()
+    for setting, value in {"sql.shuffle.partitions": 5, **{f"tastemate.{n}": v for n, v in HOT.items()}}.items():
+        other.conf.set(f"spark.{setting}", value)
+    plain, spread = in_parallel(
+        spark,
+        lambda: learned.factor_model_predictions(spark, awkward_dir, tolerance=0.01),
+        lambda: learned.factor_model_predictions(other, awkward_dir, tolerance=0.01, model_dir=str(tmp_path)),
+    )
+    assert_same(spread, plain)
+
+    model, hot_user = FactorModel.load(spark, str(tmp_path)), dense.user_no[1]
+    movies = model.movies.toPandas().set_index("movie_id").loc[dense.movies][dense.rated[hot_user]]
+    design = np.column_stack([np.ones(len(movies)), np.stack(movies.movie_factors)])
+    targets = dense.stars[hot_user, dense.rated[hot_user]] - dense.global_mean - movies.movie_offset
+    penalties = np.diag([3, *[2 + 0.1 * len(movies)] * 4])
+    saved = model.users.where("user_id = 1").first()
+    assert len(movies) > HOT["hot_key_rows"]
+    solution = np.linalg.solve(design.T @ design + penalties, design.T @ targets)
+    assert [saved.user_offset, *saved.user_factors] == pytest.approx(solution)
+
+
 def test_factor_recommendations_equal_scoring_every_movie(spark, set_limits, awkward_dir, awkward, tmp_path):
     dense, _ = awkward
     set_limits(**HOT)
@@ -105,7 +128,7 @@ def test_factor_recommendations_equal_scoring_every_movie(spark, set_limits, awk
     assert len(users) == len(dense.users)
     assert_rows(lists.drop("title"), expected)
     rated = frame(spark, latest_rows(awkward_dir))
-    assert_rows(recommend_by_factors(model, rated, catalogue, shelf_size=1), expected)
+    assert_rows(recommend_by_factors(model, rated, catalogue, block_movies=3), expected)
 
 
 def test_like_probability_beats_the_overall_share_and_can_be_loaded(spark, medium_dir, tmp_path):
