@@ -24,6 +24,12 @@ _QUANTILE_ACCURACY = 10_000
 _SKETCH_BITS = 8
 _SKETCH_FAMILIES = 8
 
+# An estimated error keeps to its bound within this many standard errors, which is 99 times in 100.
+_STANDARD_ERRORS = 2.58
+
+# A larger sample would save nothing.
+_LARGEST_SHARE = 0.9
+
 
 def estimate_like_threshold(entries: DataFrame, quantile: float = LIKE_QUANTILE) -> DataFrame:
     """``n_ratings, threshold`` in one pass over normalized ratings, by a mergeable quantile sketch."""
@@ -51,17 +57,17 @@ def estimate_model_size(log: DataFrame) -> DataFrame:
     )
 
 
-def estimate_errors(
-    matrix: RatingMatrix, test: DataFrame, ks: Sequence[int], sample_size: int = 15_000
-) -> DataFrame:
+def estimate_errors(matrix: RatingMatrix, test: DataFrame, ks: Sequence[int], max_error: float) -> DataFrame:
     """``k, n_test, est_mae`` from a sample of the test pairs, searching neighbours only for its users.
 
     The error of the user's mean is cheap and is taken over all pairs. The sample supplies only how much the
-    neighbours change it; at the default size that has a standard error near 0.004.
+    neighbours change it. That change varies less than the ratings do around their users' means, so their measured
+    spread gives a sample size that keeps the estimate within ``max_error``. With 0, all pairs are used.
     """
-    overall = with_baseline(test, matrix).agg(F.count("*"), F.avg(absolute_error("baseline")))
-    n_test, baseline_mae = overall.first()
-    sample = hash_sample(test, PAIR, sample_size / max(n_test, 1))
+    error = absolute_error("baseline")
+    n_test, baseline_mae, spread = with_baseline(test, matrix).agg(F.count("*"), F.avg(error), F.avg(error**2)).first()
+    share = 1 / (1 + n_test * (max_error / _STANDARD_ERRORS) ** 2 / spread) if spread else 1.0
+    sample = hash_sample(test, PAIR, share if share <= _LARGEST_SHARE else 1.0)
     similarity = cosine_similarity(matrix).for_users(sample.select("user_id").distinct())
     estimate = F.col("mae") - F.col("baseline_mae") + F.lit(baseline_mae)
     errors = sweep_k(matrix, sample, ks, similarity=similarity)

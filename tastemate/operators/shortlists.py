@@ -27,27 +27,25 @@ from tastemate.operators.skew import salted_join
 from tastemate.operators.workload import Workload
 from tastemate.sources.scratch import materialize
 
-# A shortlist of neighbours holds this many candidates per place.
-_CANDIDATES_PER_PLACE = 3
-
-# The users on whom the recall or the length of a shortlist is measured.
-_TRIAL_USERS = 300
-
 # Keeps what a user leaves out below the threshold even after similarities lose their last decimals.
 _SPARE_MARGIN = 1e-6
 
 
 @dataclass(frozen=True)
 class Thinning:
-    """When to thin.
+    """When and how far to thin.
 
     Attributes:
         list_length: Movies with up to this many raters are always compared in full.
         lookup_cost: Looking up one rating for a shortlisted pair, in multiplications.
+        candidates_per_place: The length of a shortlist of neighbours, as a multiple of the places.
+        trial_users: The users on whom the recall or the length of a shortlist is measured.
     """
 
     list_length: int = 256
     lookup_cost: float = 5.0
+    candidates_per_place: int = 3
+    trial_users: int = 300
 
     def pays(self, load: Workload, n_lookups: float = 0.0) -> bool:
         """Whether cutting all lists to ``list_length`` would halve the work, the lookups included."""
@@ -86,7 +84,7 @@ def _close_pairs(
     whole = similarity.product
     if thinning.pays(whole.load):
         thinned = _without_popular(whole, thinning.list_length, f"{reach} < {threshold - _SPARE_MARGIN}")
-        share = min(_TRIAL_USERS / similarity.n_users, 1.0)
+        share = min(thinning.trial_users / similarity.n_users, 1.0)
         trial = pairs_of(replace(thinned, left=hash_sample(thinned.left, ["row"], share)), largest_dot)
         n_lookups = trial.count() / share * whole.load.n_left / similarity.n_users
         if thinned.load.work + thinning.lookup_cost * n_lookups < whole.load.work:
@@ -135,21 +133,21 @@ def approximate_neighbours(
     cosine, rule = cosine_similarity(matrix), Neighbourhood(k, positive_only=True)
     whole, true_lists = cosine.product, None
     is_prunable = dominant_keys(whole, rule.scoring(cosine).max_cut_lists, k)
-    while not is_prunable and thinning.pays(whole.load, _CANDIDATES_PER_PLACE * k * whole.load.n_left):
+    while not is_prunable and thinning.pays(whole.load, thinning.candidates_per_place * k * whole.load.n_left):
         if true_lists is None:
-            trial_users = hash_sample(matrix.users, ["user_id"], _TRIAL_USERS / matrix.n_users)
+            trial_users = hash_sample(matrix.users, ["user_id"], thinning.trial_users / matrix.n_users)
             true_lists = materialize(nearest_neighbours(cosine.for_users(trial_users), rule))
-        found = materialize(_from_heaviest_raters(cosine, k, thinning.list_length))
+        found = materialize(_from_heaviest_raters(cosine, k, thinning))
         if _recall(found, true_lists) >= min_recall:
             return found
         thinning = replace(thinning, list_length=4 * thinning.list_length)
     return nearest_neighbours(cosine, rule).drop("place")
 
 
-def _from_heaviest_raters(cosine: Similarity, k: int, list_length: int) -> DataFrame:
-    heaviest = top_per_group(cosine.raters, ["key"], [F.abs("right_value").desc(), "col"], list_length)
+def _from_heaviest_raters(cosine: Similarity, k: int, thinning: Thinning) -> DataFrame:
+    heaviest = top_per_group(cosine.raters, ["key"], [F.abs("right_value").desc(), "col"], thinning.list_length)
     thinned = replace(cosine, raters=materialize(heaviest.drop("place")))
-    shortlist = nearest_neighbours(thinned, Neighbourhood(_CANDIDATES_PER_PLACE * k, positive_only=True))
+    shortlist = nearest_neighbours(thinned, Neighbourhood(thinning.candidates_per_place * k, positive_only=True))
     pairs = shortlist.selectExpr("least(user_id, neighbour_id) AS user_a", "greatest(user_id, neighbour_id) AS user_b")
     scored = similarity_of(cosine, materialize(pairs.distinct())).where("similarity > 0")
     edges = scored.selectExpr("stack(2, user_a, user_b, user_b, user_a) AS (user_id, neighbour_id)", "similarity")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tastemate.constants import DEFAULT_K
 from tastemate.operators.estimates import estimate_errors, estimate_like_threshold, estimate_model_size
 from tastemate.operators.matrix import normalize
-from tastemate.operators.shortlists import approximate_neighbours, close_cosine_pairs, close_jaccard_pairs
+from tastemate.operators.shortlists import Thinning, approximate_neighbours, close_cosine_pairs, close_jaccard_pairs
 from tastemate.plans.inputs import matrix_and_holdout, training_matrix
 from tastemate.sources.tables import read_table
 
@@ -17,20 +17,25 @@ def approx_like_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimate_like_threshold(normalize(read_table(spark, data_dir, "ratings")))
 
 
-def approx_knn(spark: SparkSession, data_dir: str, *, k: int = DEFAULT_K) -> DataFrame:
-    """Find nearly all of each user's 30 nearest neighbours without pairing all raters of popular movies."""
-    return approximate_neighbours(training_matrix(spark, data_dir), k)
+def approx_knn(
+    spark: SparkSession, data_dir: str, *, k: int = DEFAULT_K, min_recall: float = 0.95, **thinning: float
+) -> DataFrame:
+    """Find nearly all of each user's 30 nearest neighbours without pairing all raters of popular movies.
 
+    Further options are the fields of ``Thinning``, here and in the two searches for pairs.
+    """
+    return approximate_neighbours(training_matrix(spark, data_dir), k, min_recall, Thinning(**thinning))
 
-def approx_cosine_pairs(spark: SparkSession, data_dir: str, *, threshold: float = 0.3) -> DataFrame:
+
+def approx_cosine_pairs(spark: SparkSession, data_dir: str, *, threshold: float = 0.3, **thinning: float) -> DataFrame:
     """Find the user pairs with a high cosine without pairing all raters of popular movies."""
-    pairs = close_cosine_pairs(training_matrix(spark, data_dir), threshold)
+    pairs = close_cosine_pairs(training_matrix(spark, data_dir), threshold, Thinning(**thinning))
     return pairs.withColumnRenamed("similarity", "estimate")
 
 
-def approx_jaccard_pairs(spark: SparkSession, data_dir: str, *, threshold: float = 0.3) -> DataFrame:
+def approx_jaccard_pairs(spark: SparkSession, data_dir: str, *, threshold: float = 0.3, **thinning: float) -> DataFrame:
     """Find the user pairs whose likes overlap strongly without pairing all fans of popular movies."""
-    return close_jaccard_pairs(training_matrix(spark, data_dir), threshold)
+    return close_jaccard_pairs(training_matrix(spark, data_dir), threshold, Thinning(**thinning))
 
 
 def approx_model_size(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,6 +43,8 @@ def approx_model_size(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimate_model_size(read_table(spark, data_dir, "ratings"))
 
 
-def approx_knn_mae(spark: SparkSession, data_dir: str, *, ks: Sequence[int] = (10, 30, 100, 200)) -> DataFrame:
-    """Estimate the test error of several neighbourhood sizes from a sample of the test pairs."""
-    return estimate_errors(*matrix_and_holdout(spark, data_dir), ks)
+def approx_knn_mae(
+    spark: SparkSession, data_dir: str, *, ks: Sequence[int] = (10, 30, 100, 200), max_error: float = 0.02
+) -> DataFrame:
+    """Estimate the test error of several neighbourhood sizes from as few test pairs as ``max_error`` allows."""
+    return estimate_errors(*matrix_and_holdout(spark, data_dir), ks, max_error)

@@ -5,15 +5,14 @@ import random
 import numpy as np
 import pytest
 
+from tastemate.operators import estimates as estimators
 from tastemate.operators import shortlists
-from tastemate.operators.estimates import estimate_errors
 from tastemate.operators.evaluate import sweep_k
-from tastemate.operators.shortlists import Thinning
 from tastemate.plans import estimates
 from tastemate.plans.inputs import matrix_and_holdout
 from tests.compare import assert_rows, assert_same, latest_rows
 from tests.dense import DenseModel
-from tests.samples import matrix_of, random_ratings
+from tests.samples import random_ratings, write_tables
 
 KS = (10, 30, 100, 200)
 
@@ -25,12 +24,12 @@ def tables(request):
 
 
 @pytest.fixture(scope="module")
-def popular(spark):
-    """A matrix in which a few movies cause most of the work."""
+def popular(tmp_path_factory):
+    """Tables in which a few movies cause most of the work."""
     dice = random.Random(6)
     hits = [(user, -hit, float(dice.randint(1, 5))) for hit in range(3) for user in dice.sample(range(1, 501), 300)]
     ratings = random_ratings(6, 500, 250, 14) + hits
-    return matrix_of(spark, ratings), DenseModel(ratings)
+    return write_tables(tmp_path_factory.mktemp("popular"), ratings=[(*r, None) for r in ratings]), DenseModel(ratings)
 
 
 @pytest.fixture
@@ -86,32 +85,42 @@ def test_close_pairs_and_neighbours(spark, tables):
     assert_most_neighbours_found(estimates.approx_knn(spark, data_dir), dense, 30)
 
 
-def test_thinning_popular_movies_misses_no_close_pair(popular, checked_pairs):
-    matrix, dense = popular
-    assert_rows(shortlists.close_cosine_pairs(matrix, 0.3, Thinning(25, 0)), close_pairs(dense, dense.cosine()))
-    assert_rows(shortlists.close_jaccard_pairs(matrix, 0.3, Thinning(15, 0)), close_pairs(dense, dense.jaccard()))
+def test_thinning_popular_movies_misses_no_close_pair(spark, popular, checked_pairs):
+    tables, dense = popular
+    by_cosine = estimates.approx_cosine_pairs(spark, tables, list_length=25, lookup_cost=0)
+    by_jaccard = estimates.approx_jaccard_pairs(spark, tables, list_length=15, lookup_cost=0)
+    assert_rows(by_cosine, close_pairs(dense, dense.cosine()))
+    assert_rows(by_jaccard, close_pairs(dense, dense.jaccard()))
     assert len(checked_pairs) == 2 and max(checked_pairs) < np.count_nonzero(np.triu(dense.overlap(), 1)) / 3
 
 
-def test_neighbours_from_the_heaviest_raters(popular, checked_pairs):
-    matrix, dense = popular
-    assert_most_neighbours_found(shortlists.approximate_neighbours(matrix, 5, thinning=Thinning(4, 0)), dense, 5)
+def test_neighbours_from_the_heaviest_raters(spark, popular, checked_pairs):
+    tables, dense = popular
+    assert_most_neighbours_found(estimates.approx_knn(spark, tables, k=5, list_length=4, lookup_cost=0), dense, 5)
     assert checked_pairs
 
 
-def test_no_shortlist_is_made_where_checking_it_would_cost_more(popular, checked_pairs):
-    matrix, dense = popular
-    costly = Thinning(25, lookup_cost=1000)
-    assert_rows(shortlists.close_cosine_pairs(matrix, 0.3, costly), close_pairs(dense, dense.cosine()))
-    assert_most_neighbours_found(shortlists.approximate_neighbours(matrix, 5, thinning=costly), dense, 5)
+def test_no_shortlist_is_made_where_checking_it_would_cost_more(spark, popular, checked_pairs):
+    tables, dense = popular
+    costly = {"list_length": 25, "lookup_cost": 1000}
+    assert_rows(estimates.approx_cosine_pairs(spark, tables, **costly), close_pairs(dense, dense.cosine()))
+    assert_most_neighbours_found(estimates.approx_knn(spark, tables, k=5, **costly), dense, 5)
     assert not checked_pairs
 
 
-def test_errors_from_a_sample(spark, medium_dir):
+def test_the_sample_follows_from_the_allowed_error(spark, medium_dir, monkeypatch):
     matrix, test = matrix_and_holdout(spark, medium_dir)
-    exact = sweep_k(matrix, test, KS).selectExpr("k", "n_test", "mae AS est_mae").toArrow()
-    assert_same(estimate_errors(matrix, test, KS, sample_size=3000), exact, tolerance=0.02)
-    assert_same(estimates.approx_knn_mae(spark, medium_dir), exact)
+    exact, sizes = sweep_k(matrix, test, KS).selectExpr("k", "n_test", "mae AS est_mae").toArrow(), []
+
+    def recording(matrix, sample, *arguments, **options):
+        sizes.append(sample.count())
+        return sweep_k(matrix, sample, *arguments, **options)
+
+    monkeypatch.setattr(estimators, "sweep_k", recording)
+    assert_same(estimates.approx_knn_mae(spark, medium_dir, max_error=0.0), exact)
+    assert_same(estimates.approx_knn_mae(spark, medium_dir), exact, tolerance=0.02)
+    assert_same(estimates.approx_knn_mae(spark, medium_dir, max_error=0.1), exact, tolerance=0.1)
+    assert test.count() == sizes[0] > sizes[1] > 4 * sizes[2]
 
 
 def test_empty_tables(spark, empty_dir):
