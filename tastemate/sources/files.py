@@ -23,9 +23,10 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in system.globStatus(location) or [])
 
 
-def write_marked(rows: DataFrame, folder: str) -> None:
+def write_marked(rows: DataFrame, folder: str, partition_by: str | None = None) -> None:
     """Write a new Parquet folder that gets a ``_SUCCESS`` mark once it is complete."""
-    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder)
+    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+    writer.parquet(folder, partitionBy=partition_by)
 
 
 def marked_folders(spark: SparkSession, pattern: str) -> list[str]:

@@ -89,5 +89,5 @@ class StreamJob(ABC):
 def accumulate(table: KeyedTable, rows: DataFrame, version: int, **totals: Column) -> None:
     """Fold ``rows`` into a table of running ``totals``, aggregates that also apply to their own results."""
     added = materialize(rows.groupBy(*table.keys).agg(*named(**totals)))
-    so_far = table.read().join(added, table.keys, "left_semi")
+    so_far = table.read(near=added).join(added, table.keys, "left_semi")
     table.update(added.unionByName(so_far).groupBy(*table.keys).agg(*named(**totals)), version)

@@ -7,7 +7,6 @@ from tastemate.functions.ratings import on_scale
 from tastemate.operators.feed import RatingTable, newest_events, valid_events
 from tastemate.operators.frames import named
 from tastemate.operators.matrix import normalize, user_profiles
-from tastemate.operators.skew import salted_join
 from tastemate.session import in_parallel
 from tastemate.sources.scratch import materialize
 from tastemate.sources.versioned import KeyedTable
@@ -57,9 +56,8 @@ class UserStatistics(StreamJob):
         return valid_events(stream)
 
     def commit(self, batch: DataFrame, version: int) -> None:
-        self.ratings.merge(batch, version)
         active = batch.select("user_id").distinct()
-        their_ratings = materialize(salted_join(self.ratings.read(), active, "user_id", "left_semi"))
+        their_ratings = materialize(self.ratings.merge_and_read(batch, version))
         profiles = active.join(user_profiles(normalize(their_ratings, latest_by=None)), "user_id", "left")
         self.users.update(profiles.withColumn("is_deleted", F.isnull("n_ratings")), version)
 

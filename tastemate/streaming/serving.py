@@ -77,7 +77,7 @@ class NewcomerLists(StreamJob):
     def commit(self, batch: DataFrame, version: int) -> None:
         self.sheets.update(batch, version)
         touched = batch.select("sheet_id").distinct()
-        sheets = materialize(salted_join(self.sheets.read(), touched, "sheet_id", "left_semi"))
+        sheets = materialize(salted_join(self.sheets.read(near=batch), touched, "sheet_id", "left_semi"))
         replace_lists(self.lists, touched, recommend_for_sheets(self.matrix, sheets, [self.k]), version)
 
     def result(self) -> DataFrame:
