@@ -30,7 +30,7 @@ class NeighbourModel:
     k: int
 
     def predict(self, targets: DataFrame) -> DataFrame:
-        """A stored table of rows with both ids, with ``baseline`` and ``prediction`` added.
+        """A stored table of rows with both ids, with ``baseline``, ``prediction`` and ``n_support`` added.
 
         A pair may occur any number of times and is scored once, by ``k`` lookups whatever its movie's size.
         """
@@ -40,7 +40,7 @@ class NeighbourModel:
         opinions = self.deviations.selectExpr("user_id AS neighbour_id", "movie_id", "deviation")
         votes = asked.join(opinions, ["neighbour_id", "movie_id"])
         predictions = with_predictions(with_baseline(targets, self, hot), votes, hot=hot)
-        return predictions.select(*targets.columns, "baseline", "prediction")
+        return predictions.selectExpr(*targets.columns, "baseline", "prediction", "prediction_support AS n_support")
 
     def neighbour_lists(self) -> DataFrame:
         """One row per user, with ``neighbour_ids`` and ``similarities`` as arrays in the order of places."""
@@ -63,7 +63,7 @@ def distinct_requests(requests: DataFrame) -> DataFrame:
 def order_requests(model: NeighbourModel, requests: DataFrame) -> DataFrame:
     """Score the movies of each request and user, and give them a ``place``: best first, then lowest id."""
     wanted = materialize(distinct_requests(requests))
-    scored = model.predict(wanted).drop("baseline")
+    scored = model.predict(wanted).drop("baseline", "n_support")
     order = [in_steps(F.col("prediction")).desc(), "movie_id"]
     ranked = rank_per_group(scored, ["request_id", "user_id"], order, find_hot_keys(wanted, "request_id"))
     return ranked.withColumn("place", F.col("place").cast("int"))

@@ -1,10 +1,12 @@
 """The inputs that most queries start from."""
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tastemate.constants import DEFAULT_K
 from tastemate.operators.matrix import RatingMatrix, train_and_test
 from tastemate.operators.model import NeighbourModel
+from tastemate.sources.files import matching_paths, publish_text, read_text
 from tastemate.sources.model_store import ModelStore
 from tastemate.sources.scratch import new_folder
 from tastemate.sources.tables import read_table
@@ -18,8 +20,25 @@ def matrix_and_holdout(spark: SparkSession, data_dir: str) -> tuple[RatingMatrix
     return train_and_test(read_table(spark, data_dir, "ratings"), read_table(spark, data_dir, "holdout_ratings"))
 
 
-def saved_model(spark: SparkSession, data_dir: str, model_dir: str | None, k: int = DEFAULT_K) -> NeighbourModel:
-    """The model of the rating log as read back from a store, where it is built unless it is there already."""
-    store = ModelStore(spark, model_dir or new_folder(spark, "model"))
-    store.build(read_table(spark, data_dir, "ratings"), k)
-    return store.load()
+def saved_model(spark: SparkSession, data_dir: str, model_dir: str | None) -> NeighbourModel:
+    """The live model of a store. The rating log is read only if the store has no model yet, to build the first."""
+    return _stocked_store(spark, data_dir, model_dir or new_folder(spark, "model")).load()
+
+
+def pinned_model(spark: SparkSession, data_dir: str, model_dir: str | None, folder: str) -> NeighbourModel:
+    """The model of the stream in ``folder``: the one that was live at its first start, whatever came later."""
+    note = f"{folder}/model.json"
+    if not matching_paths(spark, note):
+        store = _stocked_store(spark, data_dir, model_dir or f"{folder}/model")
+        publish_text(spark, note, json.dumps({"store": store.path, "version": store.version()}))
+    pinned = json.loads(read_text(spark, note))
+    if model_dir not in (None, pinned["store"]):
+        raise ValueError(f"The stream in {folder} is bound to a model in {pinned['store']}. Start a new stream.")
+    return ModelStore(spark, pinned["store"]).load(pinned["version"])
+
+
+def _stocked_store(spark: SparkSession, data_dir: str, model_dir: str) -> ModelStore:
+    store = ModelStore(spark, model_dir)
+    if store.version() < 0:
+        store.build(read_table(spark, data_dir, "ratings"))
+    return store

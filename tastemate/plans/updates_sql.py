@@ -3,6 +3,7 @@
 from tastemate.plans.deliveries_sql import judged_lines
 from tastemate.plans.inputs_sql import (
     EVENTS,
+    HOLDOUT,
     MAE,
     MERGED,
     RECOMMENDED,
@@ -22,12 +23,25 @@ MERGE_RATING_EVENTS = f"""
     FROM {TRAINING} a FULL JOIN {MERGED} b USING (user_id, movie_id)"""
 
 SIMILARITY_DRIFT = f"""
-    WITH a AS ({model()} FROM {nearest(10)}), b AS ({model(MERGED)} FROM cosine)
+    WITH a AS ({model()} FROM {nearest()}), b AS ({model(MERGED)} FROM cosine)
     SELECT place::INT AS place, count(*) AS n_edges, avg(a.s) AS mean_old_similarity,
            avg(coalesce(b.s, 0)) AS mean_new_similarity, avg(abs(coalesce(b.s, 0) - a.s)) AS mean_abs_change,
            count(*) FILTER (sign(coalesce(b.s, 0)) != sign(a.s)) AS n_lost
     FROM a LEFT JOIN b USING (u, v) GROUP BY ALL"""
 
+_UNSEEN = f"""(FROM {HOLDOUT} ANTI JOIN {TRAINING} USING (user_id, movie_id)
+                ANTI JOIN {MERGED} USING (user_id, movie_id))"""
+_JUDGED = f"""
+    SELECT (SELECT count(*) FROM dev) AS n_ratings, (SELECT count(*) FROM users) AS n_users, count(*) AS n_test,
+           count(*) FILTER (n_support > 0) AS n_supported, {MAE} AS mae
+    FROM {predictions(nearest(), _UNSEEN)}"""
+
+MODEL_PROMOTION_JOB = f"""
+    WITH a AS ({model()} {_JUDGED}), b AS ({model(MERGED)} {_JUDGED}),
+    outcome AS (SELECT coalesce(round(b.mae, 9) <= round(a.mae, 9), false) AS passed FROM a POSITIONAL JOIN b)
+    SELECT 'current' AS model, *, NOT (FROM outcome) AS is_live FROM a
+    UNION ALL SELECT 'candidate', *, (FROM outcome) FROM b"""
+
 REFRESH_NEIGHBOURS = f"""
     WITH a AS ({model()} FROM {nearest()}), b AS ({model(MERGED)} FROM {nearest()})
     SELECT u AS user_id, v AS neighbour_id, a.place::INT AS old_place, b.place::INT AS new_place,

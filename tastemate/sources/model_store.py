@@ -32,7 +32,11 @@ class ModelStore:
         self.spark, self.path = spark, path
 
     def build(self, log: DataFrame, k: int = DEFAULT_K) -> None:
-        """Train on a rating log and publish the model, reusing the stages that an earlier run finished."""
+        """Train on a rating log and publish the model."""
+        self.publish(self.train(log, k))
+
+    def train(self, log: DataFrame, k: int = DEFAULT_K) -> dict:
+        """Store a model that readers do not see yet, reusing finished stages, and return its description."""
         fingerprint = f"md5(concat_ws(':', count(*), sum(cast({_ROW_HASH} AS decimal(28, 0)))))"
         build = "builds/" + log.selectExpr(fingerprint).first()[0]
         deviations = self._stage(f"{build}/deviations", lambda: normalize(log))
@@ -44,22 +48,35 @@ class ModelStore:
                 f"{build}/neighbours-{k}", lambda: nearest_neighbours(cosine_similarity(matrix), Neighbourhood(k))
             ),
         )
-        self._publish(
-            {
-                "parameters": {"k": k, "similarity": "cosine", "include_self": False},
-                "global_mean": matrix.global_mean,
-                "tables": {"users": users, "deviations": deviations, "neighbours": neighbours},
-            }
-        )
+        return {
+            "parameters": {"k": k, "similarity": "cosine", "include_self": False},
+            "global_mean": matrix.global_mean,
+            "tables": {"users": users, "deviations": deviations, "neighbours": neighbours},
+        }
+
+    def publish(self, description: dict) -> None:
+        """Make a trained model the live one, unless it is already."""
+        if not self.is_live(description):
+            publish_text(self.spark, self._file(self.version() + 1), json.dumps(description, indent=2))
 
-    def load(self) -> NeighbourModel:
-        """The model that was published last."""
-        published = self._published()
-        if not published:
+    def is_live(self, description: dict) -> bool:
+        return self.version() >= 0 and self._description(self.version())["tables"] == description["tables"]
+
+    def version(self) -> int:
+        """The number of the live model, or -1 if none has been published."""
+        published = matching_paths(self.spark, f"{self.path}/published/*.json")
+        return int(published[-1].rpartition("/")[2].removesuffix(".json")) if published else -1
+
+    def load(self, version: int | None = None) -> NeighbourModel:
+        """A published model, by default the live one. This reads no ratings and changes nothing."""
+        version = self.version() if version is None else version
+        if version < 0:
             raise FileNotFoundError(f"No model has been published in {self.path}.")
-        model = json.loads(read_text(self.spark, published[-1]))
-        tables = {name: self._read(table) for name, table in model["tables"].items()}
-        return NeighbourModel(**tables, global_mean=model["global_mean"], k=model["parameters"]["k"])
+        return self.open(self._description(version))
+
+    def open(self, description: dict) -> NeighbourModel:
+        tables = {name: self._read(table) for name, table in description["tables"].items()}
+        return NeighbourModel(**tables, global_mean=description["global_mean"], k=description["parameters"]["k"])
 
     def _stage(self, name: str, rows: Callable[[], DataFrame]) -> dict:
         """The place and schema of a finished attempt at a stage, which is made now if there is none."""
@@ -73,12 +90,8 @@ class ModelStore:
     def _read(self, table: dict) -> DataFrame:
         return self.spark.read.schema(StructType.fromDDL(table["schema"])).parquet(f"{self.path}/{table['path']}")
 
-    def _published(self) -> list[str]:
-        return matching_paths(self.spark, f"{self.path}/published/*.json")
+    def _file(self, version: int) -> str:
+        return f"{self.path}/published/{version:010d}.json"
 
-    def _publish(self, model: dict) -> None:
-        published = self._published()
-        if published and json.loads(read_text(self.spark, published[-1]))["tables"] == model["tables"]:
-            return
-        number = int(published[-1].rpartition("/")[2].removesuffix(".json")) + 1 if published else 0
-        publish_text(self.spark, f"{self.path}/published/{number:010d}.json", json.dumps(model, indent=2))
+    def _description(self, version: int) -> dict:
+        return json.loads(read_text(self.spark, self._file(version)))

@@ -7,9 +7,10 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from tastemate.jobs import promotion
 from tastemate.operators import refresh
 from tastemate.operators.feed import RatingTable
-from tastemate.plans import neighbours_sql, updates
+from tastemate.plans import neighbours, neighbours_sql, predictions, predictions_sql, updates
 from tastemate.sources import model_store
 from tastemate.sources.model_store import ModelStore
 from tastemate.sources.scratch import materialize, scratch_scope, shared_folder, write_table
@@ -17,7 +18,7 @@ from tastemate.sources.tables import SCHEMAS, read_table, small_table
 from tastemate.sources.versioned import KeyedTable
 from tests.compare import assert_rows, assert_same, check_each, run_sql
 from tests.dense import DenseModel, first_places
-from tests.samples import day, matrix_of, random_ratings
+from tests.samples import day, matrix_of, random_ratings, write_tables
 
 
 def changes(spark, *rows):
@@ -41,6 +42,17 @@ def test_keyed_table_upserts_deletes_and_keeps_old_versions(spark, tmp_path):
     assert [commit.version for commit in table.commits() if commit.kind == "snapshot"] == [0, 2]
 
 
+def test_only_changed_buckets_are_rewritten_and_only_wanted_ones_read(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "id int, name string", ["id"], snapshot_every=1)
+    table.create(lambda: spark.range(4).selectExpr("id", "'old' AS name"))
+    table.update(changes(spark, *((key, None, True) for key in range(3))))
+    table.update(changes(spark, (3, "new", False)))
+    first, *_, last = (list(Path(urlparse(commit.path).path).glob("bucket=*")) for commit in table.commits())
+    assert len(first) > len(last) == 1
+    assert_rows(table.read(), [(3, "new")])
+    assert len(table.read(version=0, near=spark.range(3, 4)).inputFiles()) == 1
+
+
 def test_a_failed_update_leaves_the_table_readable(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), "id int, name string", ["id"])
     table.update(changes(spark, (1, "a", False)))
@@ -119,6 +131,61 @@ def test_a_stopped_build_publishes_nothing_and_resumes(spark, awkward_dir, tmp_p
     assert (model.k, model.global_mean, model.users.count()) == (2, pytest.approx(3.3), 1)
 
 
+def test_a_saved_model_is_only_read(spark, awkward_dir, tmp_path):
+    store = tmp_path / "store"
+    with pytest.raises(FileNotFoundError):
+        updates.similarity_drift(spark, awkward_dir, model_dir=str(store))
+    neighbours.build_model_store(spark, awkward_dir, model_dir=str(store))
+    stored = files_in(store)
+    read_table(spark, awkward_dir, "score_requests").write.parquet(str(tmp_path / "score_requests.parquet"))
+
+    ranked = predictions.rank_requests(spark, str(tmp_path), model_dir=str(store))
+    assert_same(ranked, run_sql(predictions_sql.RANK_REQUESTS, awkward_dir))
+    assert updates.similarity_drift(spark, awkward_dir, model_dir=str(store)).count() == 30
+    assert files_in(store) == stored
+
+
+def test_scoring_streams_keep_their_model_across_restarts(spark, tmp_path, subtests):
+    def restart(case: tuple) -> None:
+        query, table, row, with_store, figure = case
+        folder = tmp_path / query.__name__
+        options = {"folder": f"{folder}/job", "model_dir": f"{folder}/store" if with_store else None}
+        for number, stars in enumerate([4.0, 2.0]):
+            for name, added in {"ratings": (1, number, stars, day(0)), table: row(number)}.items():
+                small_table(spark, [added], SCHEMAS[name]).write.parquet(f"{folder}/{name}.parquet", "append")
+            if with_store:
+                neighbours.build_model_store(spark, str(folder), model_dir=options["model_dir"])
+            result = query(spark, str(folder), **options)
+        assert_rows(result.selectExpr(figure), [(4.0,), (4.0,)])
+
+    cases = [
+        (updates.stream_score_requests, "score_requests", lambda n: (n, 1, 9, day(n)), False, "prediction"),
+        (updates.stream_error_monitor, "rating_events", lambda n: (n, 1, 9, 1.0, day(n), day(n)), True, "1 + mae"),
+    ]
+    check_each(subtests, restart, cases)
+
+
+@pytest.mark.parametrize(("new_stars", "winner"), [(5.0, "candidate"), (1.0, "current")])
+def test_only_a_model_that_is_no_worse_goes_live(spark, tmp_path, monkeypatch, new_stars, winner):
+    tables = write_tables(
+        tmp_path,
+        ratings=[(1, 1, 3.0, day(0))],
+        rating_events=[(1, 1, 2, new_stars, day(1), day(1))],
+        holdout_ratings=[(1, 2, 1.0, day(2)), (1, 3, 5.0, day(2))],
+    )
+    store = ModelStore(spark, str(tmp_path / "store"))
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(promotion, "_judge", lambda *_: 1 / 0)
+        updates.model_promotion_job(spark, tables, model_dir=store.path)
+    assert store.load().global_mean == 3.0
+
+    new_mean, passes = (3.0 + new_stars) / 2, winner == "candidate"
+    expected = [("current", 1, 1, 1, 0, 2.0, not passes), ("candidate", 2, 1, 1, 0, 5 - new_mean, passes)]
+    for _ in range(2):
+        assert_rows(updates.model_promotion_job(spark, tables, model_dir=store.path), expected)
+        assert (store.version(), store.load().global_mean) == ((1, new_mean) if passes else (0, 3.0))
+
+
 def test_scratch_tables_live_in_the_shared_folder_and_end_with_their_scope(spark, tmp_path):
     with scratch_scope(spark):
         scratch = Path(urlparse(materialize(spark.range(3)).inputFiles()[0]).path)
