@@ -54,3 +54,14 @@ RECOMMENDATION_HIT_RATE = f"""{model()},
            avg(hits / n_relevant) AS mean_recall
     FROM (SELECT unnest([1, 2, 3, 4, 5]) AS list_length) LEFT JOIN judged USING (list_length)
     GROUP BY list_length"""
+
+SIMILAR_MOVIES = f"""{model()},
+    listed AS (
+        SELECT *, d / nullif(sqrt(sum(d * d) OVER (PARTITION BY movie_id)), 0) AS unit
+        FROM dev JOIN movies USING (movie_id)),
+    pairs AS (
+        SELECT a.movie_id, b.movie_id AS similar_movie_id, b.title, round(sum(a.unit * b.unit), 9) AS similarity,
+               count(*) AS n_common
+        FROM listed a JOIN listed b USING (user_id) WHERE a.movie_id != b.movie_id GROUP BY ALL HAVING similarity > 0)
+    SELECT movie_id, place, similar_movie_id, title, similarity, n_common
+    FROM {best("pairs", "movie_id", "similarity DESC, similar_movie_id", 10)}"""
