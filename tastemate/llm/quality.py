@@ -33,14 +33,14 @@ class QualityRules:
     Attributes:
         min_words: Rule ``short``.
         max_repeat_percent: Rule ``repetitive``: words in repeated windows, of all words.
-        max_symbol_percent: Rule ``symbols``: markup symbols, of the characters in words.
+        max_symbol_percent: Rule ``symbols``: markup symbols, per word.
         max_dup_line_percent: Rule ``dup_lines``: lines that repeat an earlier one, of the lines with a word.
         max_host_rate: The estimated share of a host's documents that may fail any rule.
     """
 
     min_words: int = 50
     max_repeat_percent: int = 50
-    max_symbol_percent: int = 10
+    max_symbol_percent: int = 25
     max_dup_line_percent: int = 50
     max_host_rate: float = 0.5
 
@@ -48,7 +48,7 @@ class QualityRules:
         return {
             "short": F.col("n_words") < self.min_words,
             "repetitive": 100 * F.col("n_repeat_words") > self.max_repeat_percent * F.col("n_words"),
-            "symbols": 100 * F.col("n_symbols") > self.max_symbol_percent * F.col("word_chars"),
+            "symbols": 100 * F.col("n_symbols") > self.max_symbol_percent * F.col("n_words"),
             "dup_lines": 100 * F.col("n_dup_lines") > self.max_dup_line_percent * F.col("n_lines"),
         }
 
@@ -127,7 +127,9 @@ def judge_hosts(measured: DataFrame, rules: QualityRules = QualityRules()) -> Da
     return hosts.select("domain", "n_docs", *verdict)
 
 
-def apply_quality_rules(docs: DataFrame, host_column: str = "source", rules: QualityRules = QualityRules()) -> DataFrame:
+def apply_quality_rules(
+    docs: DataFrame, host_column: str = "source", rules: QualityRules = QualityRules()
+) -> DataFrame:
     """Replace ``text`` by the ``MEASURES``, ``domain``, ``failed_rules``, ``host_rates``, ``host_rejected``, ``kept``.
 
     ``host_column`` holds a URL or a host name. A document is kept if it fails no rule and its host is not rejected.
@@ -146,8 +148,8 @@ def apply_quality_rules(docs: DataFrame, host_column: str = "source", rules: Qua
     rows = packed(measured, host_key=key, spread=spread, failed=failed)
     rows = salted_join(rows, hosts, "host_key", "left", largest_keys(hosts, "host_key", "n_docs"), salt_by=["spread"])
     rejected = F.coalesce("host_rejected", F.lit(False))
-    kept = (F.size("failed") == 0) & ~rejected
-    return unpacked(rows, failed_rules=F.col("failed"), host_rates=F.col("host_rates"), host_rejected=rejected, kept=kept)
+    verdict = {"host_rejected": rejected, "kept": (F.size("failed") == 0) & ~rejected}
+    return unpacked(rows, failed_rules=F.col("failed"), host_rates=F.col("host_rates"), **verdict)
 
 
 def _repeated_words(words: Column) -> Column:
