@@ -37,6 +37,9 @@ _WEIGHTS = np.array([16, 1, 1])
 # So many of the smallest groups per shard are kept for the end, where they level out the bytes.
 _FILLERS_PER_SHARD = 2
 
+# A group of up to this many rows is never worth spreading.
+_FEW_ROWS = 100
+
 _PIECE = "digest binary, piece bigint, size double, n_tokens double, n_rows bigint"
 _PLACED = f"{_PIECE}, lane bigint, shard int, before bigint"
 
@@ -72,10 +75,10 @@ def assign_shards(measured: DataFrame, n_shards: int, lane_groups: int = LANE_GR
         n_lanes = max(1, math.ceil(totals["n_groups"] / max(lane_groups, 50 * n_shards)))
         pieces = _first_slots(_placed(_pieces(groups, capacity[0]), capacity, n_shards, n_lanes))
         pieces = keep(materialize(pieces))
+        # Copies that would double the rows of a task are numbered across tasks.
+        task_rows = max(totals["n_rows"] / shuffle_partitions(spark), _FEW_ROWS)
+        hot = largest_keys(groups, "digest", "n_rows", min(task_rows, Limits.of(spark).hot_key_rows))
 
-    # Copies that would double the rows of a task are numbered across tasks.
-    task_rows = min(Limits.of(spark).hot_key_rows, max(totals["n_rows"] / shuffle_partitions(spark), 100))
-    hot = largest_keys(rows.groupBy("digest").count(), "digest", "count", task_rows)
     rows = rank_per_group(rows, ["digest"], ["id"], hot).withColumn("rank", F.col("place") - 1)
     rows = salted_join(rows, pieces, "digest", hot=hot, salt_by=["rank"])
     piece = F.col("pieces")[F.expr("rank div piece_rows")]

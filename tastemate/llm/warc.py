@@ -146,7 +146,8 @@ def _latest_earlier(timeline: DataFrame) -> DataFrame:
     itself, and is handed the latest one of the ranges before it. At equal times, revisits sort first.
     """
     order = ["time", "is_original", "id", "key"]
-    pieces = materialize(timeline.distinct().repartitionByRange("url", *order).withColumn("piece", F.spark_partition_id()))
+    in_ranges = timeline.distinct().repartitionByRange("url", *order)
+    pieces = materialize(in_ranges.withColumn("piece", F.spark_partition_id()))
     latest = F.max(F.when(F.col("is_original"), F.struct("time", "id", "key")))
 
     earlier_pieces = Window.partitionBy("url").orderBy("piece").rowsBetween(Window.unboundedPreceding, -1)

@@ -12,6 +12,8 @@ from tastemate.llm.queries import standard_ranks
 from tastemate.sources.tables import small_table
 from tests.llm.corpus import collected, documents, prose, with_clashes
 
+TRICKY = "  \n\t\x00\x1c\x85\xa0\u2003\u3000'stlrevA1²é—あ中😀!"
+
 
 @pytest.fixture(scope="module")
 def ranks(spark):
@@ -42,7 +44,7 @@ def test_any_text_gets_the_library_ids(ranks):
     codec, encode = ByteBpe(ranks), library_encoder(ranks)
 
     @settings(max_examples=400, deadline=None, database=None)
-    @given(st.lists(st.text("  \n\t\x00\x1c\x85\xa0 　'stlrevA1²é—あ中😀!", max_size=40), min_size=1, max_size=4))
+    @given(st.lists(st.text(TRICKY, max_size=40), min_size=1, max_size=4))
     def check(texts):
         assert own_ids(codec, texts) == [encode(text) for text in texts]
 
@@ -60,7 +62,8 @@ def test_odd_rows(spark, ranks):
     texts = [None, "", "It's <|endoftext|>  done\n\n", "a" * 30_001, prose(0, 4000).replace(" ", ""), prose(1, 50_000)]
     docs = with_clashes(documents(spark, [*enumerate(texts), (None, "twice"), (None, "twice")]), "token_ids")
     encode = library_encoder(ranks)
-    both, stepwise = collected(encode_and_decode(docs, ranks)), collected(decode_tokens(encode_texts(docs, ranks), ranks))
+    both = collected(encode_and_decode(docs, ranks))
+    stepwise = collected(decode_tokens(encode_texts(docs, ranks), ranks))
     assert len(both) == len(stepwise) == 8
     for row in both + stepwise:
         assert row["token_ids"] == encode(row["text"] or "")

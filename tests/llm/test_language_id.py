@@ -48,7 +48,7 @@ def test_spans_of_mixed_text(spark, model):
 
 def test_odd_rows(spark, model):
     assert model.languages == ("aa", "bb", "cc")
-    texts = [None, "", "12 + 34 ́", "中文", "klmn гдео", prose(7, 60_000, LETTERS["bb"])]
+    texts = [None, "", "12 + 34 \u0301", "中文", "klmn гдео", prose(7, 60_000, LETTERS["bb"])]
     docs = documents(spark, [*((*row, "cc") for row in enumerate(texts)), (None, "ГДЕ"), (None, "ГДЕ")])
     rows = collected(identify_languages(with_clashes(docs, "score", "spans"), model))
     assert [row["lang_pred"] for row in rows] == ["und", "und", "und", "aa", "aa", "bb", "cc", "cc"]

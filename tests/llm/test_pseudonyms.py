@@ -22,7 +22,9 @@ SPELLINGS = {
     "date": ["1987-03-25", "25.3.1987", "03/25/1987", "25/03/1987", "25 March 1987", "March 25, 1987"],
 }
 DATE_FORMATS = ["%Y-%m-%d", "%d.%m.%Y", "%m/%d/%Y", "%d/%m/%Y", "%d %B %Y", "%B %d, %Y"]
-INVALID = "4111111111111112 GB83WEST12345698765432 666-05-1120 192.0.2.256 1.2.3.4.5 2023-02-29 x4111111111111111 3.14 +12"
+INVALID = (
+    "4111111111111112 GB83WEST12345698765432 666-05-1120 192.0.2.256 1.2.3.4.5 2023-02-29 x4111111111111111 3.14 +12"
+)
 
 
 def shape(value: str) -> str:
@@ -48,7 +50,7 @@ def replaced(spark, key: str) -> dict[str, list[str]]:
 
 def test_the_network_is_a_permutation(spark):
     symbols = F.expr("array(id % 10, id div 10 % 26, id div 260)")
-    rows = spark.range(780).select(symbols.alias("old"), feistel(KEY, symbols, F.lit([10, 26, 3])).alias("new")).collect()
+    rows = spark.range(780).select(symbols, feistel(KEY, symbols, F.lit([10, 26, 3]))).toDF("old", "new").collect()
     assert sorted(row.new for row in rows) == sorted(row.old for row in rows)
     assert sum(row.new == row.old for row in rows) < 8
 
@@ -86,7 +88,7 @@ def test_odd_rows(spark, capsys):
     result = pseudonymize(with_clashes(documents(spark, rows), "pseudonyms"), KEY)
     found = collected(result)
     address = found[3]["pseudonyms"][0]["value"]
-    assert [row["text"] for row in found] == [None, "", INVALID, f"{long_text} {address}", *[f"{address} {INVALID}"] * 2]
+    assert [row["text"] for row in found] == [text and text.replace("192.0.2.17", address) for _, text in rows]
     assert [len(row["pseudonyms"]) for row in found] == [0, 0, 0, 1, 1, 1]
     assert pseudonymize(documents(spark, []), KEY).count() == 0
     result.explain()

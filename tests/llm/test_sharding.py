@@ -14,7 +14,7 @@ from tests.llm.corpus import collected, documents, numbered, prose, with_clashes
 def varied_texts(n: int) -> list[str]:
     """Texts of very different lengths, some with long words and some with short ones."""
     rng = random.Random(0)
-    return [f"{number} " + ("x" * rng.choice([1, 4, 30]) + " ") * int(rng.lognormvariate(2.5, 1)) for number in range(n)]
+    return [f"{i} " + ("x" * rng.choice([1, 4, 30]) + " ") * int(rng.lognormvariate(2.5, 1)) for i in range(n)]
 
 
 def assigned(spark, texts: list[str], **options) -> pd.DataFrame:
