@@ -17,7 +17,7 @@ from tastemate.operators.predict import BASELINE_PREDICTORS, neighbour_predictio
 from tastemate.operators.recommend import with_titles
 from tastemate.plans.inputs import matrix_and_holdout, training_matrix
 from tastemate.session import in_parallel
-from tastemate.sources.scratch import materialize, new_folder, write_table
+from tastemate.sources.scratch import materialize, new_folder, scratch_scope, write_table
 from tastemate.sources.tables import read_table, small_table
 
 
@@ -72,4 +72,5 @@ def like_probability(spark: SparkSession, data_dir: str, *, model_dir: str | Non
 
 def learned_neighbour_weights(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Learn and store the neighbour weights that best reproduce each user's own deviations."""
-    return write_table(fit_neighbour_weights(training_matrix(spark, data_dir)), output, "neighbour-weights")
+    with scratch_scope(spark):
+        return write_table(fit_neighbour_weights(training_matrix(spark, data_dir)), output, "neighbour-weights")

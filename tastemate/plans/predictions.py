@@ -16,7 +16,7 @@ from tastemate.operators.predict import (
 )
 from tastemate.operators.similarity import cosine_similarity, jaccard_similarity
 from tastemate.plans.inputs import matrix_and_holdout, saved_model
-from tastemate.sources.scratch import write_table
+from tastemate.sources.scratch import scratch_scope, write_table
 from tastemate.sources.tables import read_table
 
 _PREDICTION = [*PAIR, "rating", "prediction"]
@@ -83,6 +83,10 @@ def explain_predictions(spark: SparkSession, data_dir: str, *, k: int = DEFAULT_
 def rank_requests(
     spark: SparkSession, data_dir: str, *, model_dir: str | None = None, output: str | None = None
 ) -> DataFrame:
-    """Order the movies of every scoring request by a saved model, and store the result."""
-    ranked = order_requests(saved_model(spark, data_dir, model_dir), read_table(spark, data_dir, "score_requests"))
-    return write_table(ranked, output, "ranked-requests")
+    """Order the movies of every scoring request by a saved model, and store the result.
+
+    If ``model_dir`` holds a published model, the rating log is not read.
+    """
+    with scratch_scope(spark):
+        ranked = order_requests(saved_model(spark, data_dir, model_dir), read_table(spark, data_dir, "score_requests"))
+        return write_table(ranked, output, "ranked-requests")

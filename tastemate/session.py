@@ -18,7 +18,7 @@ _FULL_TASK_ROWS = 1_000_000
 
 @dataclass(frozen=True)
 class Limits:
-    """Sizes at which operators change strategy. None of them changes a result.
+    """Sizes at which operators change strategy. Results differ only by the order in which sums are added.
 
     Each is overridden by the session setting ``spark.tastemate.<name>``.
 
