@@ -84,17 +84,23 @@ def once_per_worker(spark: SparkSession, build: Callable[..., T], *data: Any) ->
     return get
 
 
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Give a setting of the session a value for the jobs inside the block."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        if before != value:
+            spark.conf.set(name, before)
+
+
 @contextmanager
 def staged_work(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """A :func:`scratch_scope` for steps that store their results, so that each can drop its shuffle files at once.
 
     Otherwise those files, some as large as the corpus, would stay until the next garbage collection.
     """
-    before = spark.conf.get(_DROP_SHUFFLES)
-    spark.conf.set(_DROP_SHUFFLES, "true")
-    try:
-        with scratch_scope(spark) as keep:
-            yield keep
-    finally:
-        if before != "true":
-            spark.conf.set(_DROP_SHUFFLES, before)
+    with setting(spark, _DROP_SHUFFLES, "true"), scratch_scope(spark) as keep:
+        yield keep

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastemate.llm import arrays
-from tastemate.llm.documents import bind, packed, staged_work, text_function, unpacked, whole_text
+from tastemate.llm.documents import bind, packed, setting, staged_work, text_function, unpacked, whole_text
 from tastemate.llm.edit_distance import similar_enough
 from tastemate.llm.linking import TILE_MEMBERS, close_pairs, connect_buckets, in_blocks
 from tastemate.operators.frames import named
@@ -74,7 +74,7 @@ class FuzzyLines:
         words = words[arrays.run_starts(words)]
         starts = arrays.run_starts(words >> np.uint64(_WORD_BITS))
         words <<= np.uint64(64 - _WORD_BITS)
-        return np.hstack([_majority(arrays.mix(words + np.uint64(seed)), starts) for seed in range(self._n_words)])
+        return _majority([arrays.mix(words + np.uint64(seed)) for seed in range(self._n_words)], starts)
 
     def fingerprints(self, folding: np.ndarray, texts: pa.Array) -> pa.Array:
         """Per text, ``line_no, digest, bits`` of each line that is not empty once normalised."""
@@ -132,8 +132,8 @@ def dedup_lines(docs: DataFrame, method: FuzzyLines = FuzzyLines()) -> DataFrame
     """
     owner = F.struct(*named(anonymous=F.isnull("doc_id"), id=F.col("doc_id"), hash=F.xxhash64(whole_text())))
     removals = _removals(docs.select(*named(owner=owner, text=whole_text())), method)
-    rows = packed(docs, owner=owner, text=F.col("text").cast("string")).join(removals, "owner", "left")
-    text, removed = F.col("text"), F.col("removed")
+    rows = packed(docs, owner=owner).join(removals.hint("shuffle_hash"), "owner", "left")
+    text, removed = F.col("doc.text").cast("string"), F.col("removed")
 
     def remaining(lines: Column) -> Column:
         numbers = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), removed)
@@ -164,14 +164,17 @@ def normalise(folding: np.ndarray, text: str) -> list[str]:
     return [line.rstrip(" ") for line in folded[wanted].tobytes().decode("utf-32-le").split("\n")]
 
 
-def _majority(hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """Eight bytes for each run of hashes, with the bits that more than half of the run has."""
-    pieces = np.union1d(starts, np.arange(0, len(hashes), _LANE_CAPACITY))
-    lanes = np.stack([np.add.reduceat((hashes >> np.uint64(bit)) & _BYTE_LANES, pieces) for bit in range(8)], axis=1)
-    running = lanes.view(np.uint8).cumsum(axis=0, dtype=np.int32)
-    ends = np.append(starts[1:], len(hashes))
-    votes = np.diff(running[pieces.searchsorted(ends) - 1], axis=0, prepend=np.int32(0))
-    return np.packbits(votes > ((ends - starts) // 2).astype(np.int32)[:, None], axis=1)
+def _majority(hashes: list[np.ndarray], starts: np.ndarray) -> np.ndarray:
+    """For each run of words, eight bytes per hash function, with the bits that more than half of the run has."""
+    sizes = np.diff(starts, append=len(hashes[0]))
+    n_pieces = -(-sizes // _LANE_CAPACITY)
+    pieces = np.repeat(starts, n_pieces) + _LANE_CAPACITY * arrays.ranges(0, n_pieces)
+    lanes = [np.add.reduceat((values >> np.uint64(bit)) & _BYTE_LANES, pieces) for values in hashes for bit in range(8)]
+    counts, firsts = np.stack(lanes, axis=1).view(np.uint8), arrays.offsets_of(n_pieces)
+    votes = counts[firsts[:-1]].astype(np.int32)
+    for run in np.flatnonzero(n_pieces > 1):
+        votes[run] = counts[firsts[run] : firsts[run + 1]].sum(axis=0)
+    return np.packbits(votes > (sizes // 2).astype(np.int32)[:, None], axis=1)
 
 
 def _removals(docs: DataFrame, method: FuzzyLines) -> DataFrame:
@@ -184,15 +187,18 @@ def _removals(docs: DataFrame, method: FuzzyLines) -> DataFrame:
         occurrences = materialize(docs.select("owner", F.inline(fingerprints("text"))))
         lines = occurrences.groupBy("digest").agg(*named(first=F.min(place), n=F.count("*"), bits=F.first("bits")))
         lines, n_lines = materialize_counted(lines.withColumn("node", F.monotonically_increasing_id()))
-        members = materialize(_joined_on_blocks(lines, n_lines, method))
-        candidates = materialize(lines.select("node", "first", "bits").join(members, "node", "semi"))
+        # These rows have a small, fixed size, so Spark need not measure its Arrow batch after each of them.
+        with setting(docs.sparkSession, "spark.sql.execution.arrow.maxBytesPerBatch", str(2**31 - 1)):
+            members = materialize(_joined_on_blocks(lines, n_lines, method))
+        candidates = materialize(lines.drop("n").join(members.hint("shuffle_hash"), "node", "semi"))
         items = materialize(_with_content(candidates, docs, method))
         labels = connect_buckets(members, items, method.matches, method.tile_members)
         release(members, items)
 
         keepers = labels.join(candidates, "node").groupBy("component").agg(F.min("first").alias("keeper"))
-        groups = lines.join(salted_join(labels, materialize(keepers), "component"), "node", "left")
-        repeated = groups.where("n > 1 OR keeper != first").selectExpr("digest", "coalesce(keeper, first) AS keeper")
+        linked = candidates.join(salted_join(labels, materialize(keepers), "component"), "node")
+        repeated = linked.select("digest", "keeper").union(lines.where("n > 1").select("digest", "first"))
+        repeated = materialize(repeated.groupBy("digest").agg(F.min("keeper").alias("keeper"))).hint("shuffle_hash")
         hot = largest_keys(lines, "digest", "n")
         later = salted_join(occurrences.drop("bits"), repeated, "digest", hot=hot).where(place != F.col("keeper"))
         return keep(materialize(later.groupBy("owner").agg(F.sort_array(F.collect_set("line_no")).alias("removed"))))
@@ -225,7 +231,7 @@ def _with_content(candidates: DataFrame, docs: DataFrame, method: FuzzyLines) ->
         return F.transform("wanted", lambda entry: entry.withField("line", lines[entry.line_no]))
 
     entries = F.collect_list(F.struct("node", "bits", "first.line_no")).alias("wanted")
-    owners = docs.dropDuplicates(["owner"]).join(candidates.groupBy("first.owner").agg(entries), "owner")
-    lines = owners.select(F.inline(bind(F.split("text", "\n"), picked)))
+    owners = docs.join(materialize(candidates.groupBy("first.owner").agg(entries)).hint("shuffle_hash"), "owner")
+    lines = owners.select(F.inline(bind(F.split("text", "\n"), picked))).dropDuplicates(["node"])
     content = text_function(normalised, "string")("line")
     return lines.select("node", "bits", *named(content=content, slack=F.lit(method.max_distance / 2)))
