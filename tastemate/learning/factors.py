@@ -101,23 +101,3 @@ class FactorModel(Offsets):
             is_known=F.isnotnull("user_factors") & F.isnotnull("movie_factors"),
         )
         return self.apply(pairs).select(*pairs.columns, *added)
-
-
-class _Numbering:
-    """The 32-bit numbers that ALS needs in place of a 64-bit id column.
-
-    ALS solves each number in one task. So a hot id gets several, whose factors are averaged afterwards.
-    """
-
-    def __init__(self, ratings: DataFrame, key: str):
-        hot, n_tasks = find_hot_keys(ratings, key), shuffle_partitions(ratings.sparkSession)
-        spread = F.pmod(F.xxhash64(*PAIR), F.lit(n_tasks))
-        self.key, self.part = key, F.when(hot.matches, spread).otherwise(0) if hot else F.lit(0)
-        bucket = F.pmod(F.xxhash64(key, "part"), F.lit(n_tasks))
-        number = F.row_number().over(Window.partitionBy(bucket).orderBy(key, "part")) * n_tasks + bucket
-        parts = ratings.select(key, self.part.alias("part")).distinct()
-        self.table = materialize(parts.withColumn("id", number.cast("int")))
-
-    def add_to(self, ratings: DataFrame, name: str) -> DataFrame:
-        numbers = self.table.withColumnRenamed("id", name)
-        return ratings.withColumn("part", self.part).join(numbers, [self.key, "part"]).drop("part")
