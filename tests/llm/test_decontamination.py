@@ -23,8 +23,9 @@ def benchmark(spark):
 
 @pytest.mark.parametrize("automaton_text_bytes", [10_000, 60])
 def test_hits_and_their_offsets(spark, benchmark, automaton_text_bytes):
+    quoted = "which River flows,\nthrough the café quarter of the old... town? The blue Nile"
     rows = [
-        (0, "Über 😀 it: WHICH river—no, which River flows,\nthrough the café quarter of the old... town? The blue Nile!"),
+        (0, f"Über 😀 it: WHICH river—no, {quoted}!"),
         (1, "two three four five six seven eight nine ten"),
         (2, "x two three four five six seven eight nine ten eleven y the blue nile; the blue niles"),
         (3, None),
@@ -37,7 +38,7 @@ def test_hits_and_their_offsets(spark, benchmark, automaton_text_bytes):
     found = collected(find_contamination(docs, benchmark, ["question", "answer"], 10, automaton_text_bytes))
     passages = [[row["text"][span["start"] : span["end"]] for span in row["spans"]] for row in found]
     assert passages == [
-        ["which River flows,\nthrough the café quarter of the old... town? The blue Nile"],
+        [quoted],
         [],
         ["two three four five six seven eight nine ten eleven", "the blue nile"],
         [],

@@ -3,7 +3,6 @@
 import re
 from datetime import date, datetime, timedelta
 
-import pytest
 from pyspark.sql import functions as F
 
 from tastemate.llm.pseudonyms import feistel, pseudonymize
