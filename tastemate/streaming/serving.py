@@ -1,5 +1,7 @@
 """Jobs that apply fixed training data to a stream."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from tastemate.operators.matrix import RatingMatrix
 from tastemate.operators.model import NeighbourModel, distinct_requests
 from tastemate.operators.newcomers import clean_sheets, recommend_for_sheets
 from tastemate.operators.refresh import replace_lists
-from tastemate.operators.skew import salted_join
+from tastemate.operators.skew import find_hot_keys, salted_join
 from tastemate.sources.scratch import materialize
 from tastemate.sources.tables import SCHEMAS
 from tastemate.sources.versioned import AppendTable, KeyedTable
@@ -60,14 +62,17 @@ class ErrorMonitor(StreamJob):
 
 
 class NewcomerLists(StreamJob):
-    """Each newcomer's recommendations, made anew from their whole sheet whenever rows of it arrive."""
+    """Each newcomer's recommendations, made anew from their whole sheet whenever rows of it arrive.
+
+    A batch scans the training ratings once, for the movies on its sheets, and then works on those alone.
+    """
 
     output_mode = "update"
 
     def __init__(self, spark: SparkSession, matrix: RatingMatrix, folder: str | None = None, k: int = DEFAULT_K):
         super().__init__(spark, folder)
         schema = "sheet_id bigint, place int, movie_id bigint, prediction double"
-        self.matrix, self.k = matrix, k
+        self.matrix, self.k, self.hit_movies = matrix, k, find_hot_keys(matrix.entries, "movie_id")
         self.sheets = KeyedTable(spark, f"{self.folder}/sheets", SCHEMAS["newcomer_sheets"], ["sheet_id", "movie_id"])
         self.lists = KeyedTable(spark, f"{self.folder}/lists", schema, ["sheet_id", "place"])
 
@@ -78,7 +83,10 @@ class NewcomerLists(StreamJob):
         self.sheets.update(batch, version)
         touched = batch.select("sheet_id").distinct()
         sheets = materialize(salted_join(self.sheets.read(near=batch), touched, "sheet_id", "left_semi"))
-        replace_lists(self.lists, touched, recommend_for_sheets(self.matrix, sheets, [self.k]), version)
+        movies = materialize(sheets.select("movie_id").distinct())
+        entries = materialize(salted_join(self.matrix.entries, movies, "movie_id", "left_semi", self.hit_movies))
+        lists = recommend_for_sheets(replace(self.matrix, entries=entries), sheets, [self.k])
+        replace_lists(self.lists, touched, lists, version)
 
     def result(self) -> DataFrame:
         return self.lists.read()
