@@ -46,10 +46,9 @@ def packed(docs: DataFrame, **columns: Column) -> DataFrame:
 
 def unpacked(rows: DataFrame, **columns: Column) -> DataFrame:
     """The columns that :func:`packed` set aside, and the given ones."""
-    doc = F.col("doc")
-    for name, column in columns.items():
-        doc = doc.withField(name, column)
-    return rows.select(doc.alias("doc")).select("doc.*")
+    added = {name.lower(): column.alias(name) for name, column in columns.items()}
+    own = [added.pop(name.lower(), F.col("doc")[name].alias(name)) for name in rows.schema["doc"].dataType.names]
+    return rows.select(*own, *added.values())
 
 
 def text_function(

@@ -41,7 +41,7 @@ def test_links_that_the_centre_misses_are_found_without_listing_all_pairs(spark)
     n, confirmed = 600, spark.sparkContext.accumulator(0)
 
     @F.udf("boolean")
-    def same_kind(first: int, second: int) -> bool:
+    def same_kind(first, second):
         confirmed.add(1)
         return first == second
 
@@ -98,3 +98,11 @@ def test_odd_rows(spark):
 
 def test_empty_table(spark):
     assert near_duplicate_groups(documents(spark, [])).count() == 0
+
+
+def test_texts_are_not_shuffled_for_a_result_without_them(spark, small_dir):
+    docs = spark.read.parquet(f"{small_dir}/documents.parquet")
+    plan = near_duplicate_groups(docs).select("doc_id", "kept")._jdf.queryExecution().optimizedPlan()
+    while plan.nodeName() != "Join":
+        plan = plan.child()
+    assert "text" not in plan.schema().toDDL()
