@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from tastemate.llm.arrays import runs_of_size
-from tastemate.operators.frames import named
+from tastemate.operators.frames import estimated_bytes, named
+from tastemate.session import shuffle_partitions
 from tastemate.sources.scratch import scratch_scope
 
 T = TypeVar("T")
@@ -22,6 +23,9 @@ SPACED_WORD = r"[^\x20\x09-\x0D]+"
 # The text that an Arrow function sees at once: its working arrays stay small and near the processor.
 SLICE_BYTES = 512 * 1024
 
+# The most that a shuffle partition of a stored table may take on disk if it is to be held in a hash table.
+_HASHED_PARTITION_BYTES = 16 * 1024 * 1024
+
 _DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -51,6 +55,12 @@ def unpacked(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select(*own, *added.values())
 
 
+def hashed(lookup: DataFrame) -> DataFrame:
+    """Join a stored table by hashing if its partitions are small enough, which spares the other side a sort."""
+    fits = estimated_bytes(lookup) <= _HASHED_PARTITION_BYTES * shuffle_partitions(lookup.sparkSession)
+    return lookup.hint("shuffle_hash") if fits else lookup
+
+
 def text_function(
     function: Callable[[pa.Array], pa.Array], returns: str | DataType, slice_bytes: int = SLICE_BYTES
 ) -> Callable[[Column], Column]:

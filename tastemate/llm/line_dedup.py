@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastemate.llm import arrays
-from tastemate.llm.documents import bind, packed, setting, staged_work, text_function, unpacked, whole_text
+from tastemate.llm.documents import bind, hashed, packed, setting, staged_work, text_function, unpacked, whole_text
 from tastemate.llm.edit_distance import similar_enough
 from tastemate.llm.linking import TILE_MEMBERS, close_pairs, connect_buckets, in_blocks
 from tastemate.operators.frames import named
@@ -132,7 +132,7 @@ def dedup_lines(docs: DataFrame, method: FuzzyLines = FuzzyLines()) -> DataFrame
     """
     owner = F.struct(*named(anonymous=F.isnull("doc_id"), id=F.col("doc_id"), hash=F.xxhash64(whole_text())))
     removals = _removals(docs.select(*named(owner=owner, text=whole_text())), method)
-    rows = packed(docs, owner=owner).join(removals.hint("shuffle_hash"), "owner", "left")
+    rows = packed(docs, owner=owner).join(hashed(removals), "owner", "left")
     text, removed = F.col("doc.text").cast("string"), F.col("removed")
 
     def remaining(lines: Column) -> Column:
@@ -190,7 +190,7 @@ def _removals(docs: DataFrame, method: FuzzyLines) -> DataFrame:
         # These rows have a small, fixed size, so Spark need not measure its Arrow batch after each of them.
         with setting(docs.sparkSession, "spark.sql.execution.arrow.maxBytesPerBatch", str(2**31 - 1)):
             members = materialize(_joined_on_blocks(lines, n_lines, method))
-        candidates = materialize(lines.drop("n").join(members.hint("shuffle_hash"), "node", "semi"))
+        candidates = materialize(lines.drop("n").join(hashed(members), "node", "semi"))
         items = materialize(_with_content(candidates, docs, method))
         labels = connect_buckets(members, items, method.matches, method.tile_members)
         release(members, items)
@@ -198,7 +198,7 @@ def _removals(docs: DataFrame, method: FuzzyLines) -> DataFrame:
         keepers = labels.join(candidates, "node").groupBy("component").agg(F.min("first").alias("keeper"))
         linked = candidates.join(salted_join(labels, materialize(keepers), "component"), "node")
         repeated = linked.select("digest", "keeper").union(lines.where("n > 1").select("digest", "first"))
-        repeated = materialize(repeated.groupBy("digest").agg(F.min("keeper").alias("keeper"))).hint("shuffle_hash")
+        repeated = hashed(materialize(repeated.groupBy("digest").agg(F.min("keeper").alias("keeper"))))
         hot = largest_keys(lines, "digest", "n")
         later = salted_join(occurrences.drop("bits"), repeated, "digest", hot=hot).where(place != F.col("keeper"))
         return keep(materialize(later.groupBy("owner").agg(F.sort_array(F.collect_set("line_no")).alias("removed"))))
@@ -231,7 +231,7 @@ def _with_content(candidates: DataFrame, docs: DataFrame, method: FuzzyLines) ->
         return F.transform("wanted", lambda entry: entry.withField("line", lines[entry.line_no]))
 
     entries = F.collect_list(F.struct("node", "bits", "first.line_no")).alias("wanted")
-    owners = docs.join(materialize(candidates.groupBy("first.owner").agg(entries)).hint("shuffle_hash"), "owner")
+    owners = docs.join(hashed(materialize(candidates.groupBy("first.owner").agg(entries))), "owner")
     lines = owners.select(F.inline(bind(F.split("text", "\n"), picked))).dropDuplicates(["node"])
     content = text_function(normalised, "string")("line")
     return lines.select("node", "bits", *named(content=content, slack=F.lit(method.max_distance / 2)))
