@@ -4,10 +4,11 @@ The parts of a pre-token form a linked list. Every mergeable pair waits in the b
 bitmap finds the lowest filled bucket with two find-first-set steps. Entries that a merge has outdated are skipped when
 they come up. A merge thus costs the same in a word as in a megabyte without spaces.
 
-Texts are encoded where they are read, with no shuffle. Each Python worker remembers its most recent pre-tokens.
+Texts are encoded where they are read, with no shuffle. Each Python worker remembers its most recent words.
 """
 
 import base64
+import string
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 
@@ -30,8 +31,10 @@ MAX_RANKS = 2**20
 
 # The first bytes of all white-space characters in UTF-8.
 _SPACE_LEADS = np.isin(np.arange(256), list(b"\t\n\v\f\r \xc2\xe1\xe2\xe3"))
+_ASCII_LETTERS = np.isin(np.arange(256), list(string.ascii_letters.encode()))
+_ASCII_OTHERS = ~_ASCII_LETTERS & (np.arange(256) < 128)
 
-_REMEMBERED_PIECES, _REMEMBERED_LENGTH = 2**19, 40
+_REMEMBERED_STRETCHES, _REMEMBERED_LENGTH = 2**19, 40
 _SLICE_BYTES = 2 * 1024 * 1024
 _ID = np.dtype("<u4")
 
@@ -89,7 +92,7 @@ class ByteBpe:
         self._packed = {token: rank.to_bytes(_ID.itemsize, "little") for token, rank in ranks.items()}
         self._queue = RankQueue(len(tokens))
         self._split = regex.compile(SPLIT_PATTERN).findall
-        self._remembered = lru_cache(_REMEMBERED_PIECES)(self.merge)
+        self._remembered = lru_cache(_REMEMBERED_STRETCHES)(self._encode_stretch)
 
     def merge(self, pre_token: str) -> bytes:
         """The ids of one pre-token, packed as little-endian 32-bit integers."""
@@ -118,8 +121,11 @@ class ByteBpe:
         """The packed ids of each text. Each distinct stretch of the batch is split and merged once."""
         counts, stretches = _stretches(arrays.raw_texts(texts))
         distinct = stretches.dictionary_encode()
-        encoded = pa.array(map(self._encode_stretch, distinct.dictionary.to_numpy(zero_copy_only=False)), pa.binary())
-        return pc.binary_join(arrays.list_array(counts, encoded.take(distinct.indices)), b"")
+        encoded = [
+            self._remembered(stretch) if len(stretch) <= _REMEMBERED_LENGTH else self._encode_stretch(stretch)
+            for stretch in distinct.dictionary.to_numpy(zero_copy_only=False).tolist()
+        ]
+        return pc.binary_join(arrays.list_array(counts, pa.array(encoded, pa.binary()).take(distinct.indices)), b"")
 
     def decode(self, token_ids: pa.ListArray) -> pa.BinaryArray:
         ids = token_ids.flatten()
@@ -128,8 +134,7 @@ class ByteBpe:
         return pc.if_else(token_ids.is_valid(), pc.binary_join(tokens, b""), None)
 
     def _encode_stretch(self, stretch: bytes) -> bytes:
-        pieces = self._split(stretch.decode(errors="replace"))
-        return b"".join([self._remembered(p) if len(p) <= _REMEMBERED_LENGTH else self.merge(p) for p in pieces])
+        return b"".join(map(self.merge, self._split(stretch.decode(errors="replace"))))
 
 
 def read_ranks(spark: SparkSession, path: str) -> dict[bytes, int]:
@@ -181,11 +186,15 @@ def _shared_codec(spark: SparkSession, ranks: dict[bytes, int]) -> Callable[[],
 
 
 def _stretches(texts: list[bytes]) -> tuple[np.ndarray, pa.Array]:
-    """Cut texts before each space that leads a word, where a pre-token always begins. Also gives the counts."""
+    """Cut texts where a pre-token always begins, and count each text's stretches. Most are a single pre-token.
+
+    That is before a space that leads a word, and between an ASCII letter and any other ASCII character.
+    """
     joined, text_offsets = b"".join(texts), arrays.offsets_of([len(text) for text in texts])
     data = np.frombuffer(joined, np.uint8)
     spaces = np.flatnonzero(data[:-1] == ord(" "))
     is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[1:-1] = _ASCII_LETTERS.take(data[:-1]) & _ASCII_OTHERS.take(data[1:])
     is_cut[spaces[~_SPACE_LEADS[data[spaces + 1]]]] = is_cut[text_offsets] = True
     cuts = np.flatnonzero(is_cut)
     buffers = [None, pa.py_buffer(cuts), pa.py_buffer(joined)]
