@@ -67,6 +67,24 @@ def _add_job(commands: Any, name: str, job: Callable, files: dict[str, tuple[str
     parser.set_defaults(run=run)
 
 
+def _add_set_check(commands: Any) -> None:
+    parser = commands.add_parser("check-sets", help=_summary(jobs.check_data_sets))
+    for flag, meaning in {"ratings": "a set of rating files", "sheet": "a personal sheet"}.items():
+        fields = ("NAME", "PATH", "LINES")
+        parser.add_argument(f"--{flag}", nargs=3, action="append", default=[], metavar=fields, help=meaning)
+    parser.add_argument("--strict", action="store_true", help="stop on a missing set, a wrong count or a bad line")
+
+    def run(spark: SparkSession, args: argparse.Namespace) -> None:
+        expected = {name: int(n_lines) for name, _, n_lines in args.ratings + args.sheet}
+        ratings, sheets = (
+            {name: read_lines(spark, path, may_be_missing=True) for name, path, _ in given}
+            for given in (args.ratings, args.sheet)
+        )
+        jobs.check_data_sets(spark, ratings, sheets, Intake(strict=args.strict, expected_lines=expected)).show()
+
+    parser.set_defaults(run=run)
+
+
 def _keyword(text: str) -> tuple[str, Any]:
     """``name=value``, where the value is JSON if it can be and a string otherwise."""
     name, _, value = text.partition("=")
@@ -87,6 +105,7 @@ def _run_query(spark: SparkSession, args: argparse.Namespace) -> None:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tastemate", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
+    _add_set_check(commands)
     _add_job(commands, "load", jobs.load_ratings, _DATA, separator=TAB, output=None)
     _add_job(commands, "similarity-report", jobs.similarity_report, _TRAIN_AND_TEST, baseline_mae=BASELINE_MAE)
     sweep = {"ks": SWEEP_KS, "baseline_mae": BASELINE_MAE, "budget_bytes": MEMORY_BUDGET_BYTES}

@@ -6,10 +6,11 @@ from tastemate.jobs.accuracy import (
     neighbourhood_sweep,
     similarity_report,
 )
-from tastemate.jobs.loading import load_ratings
+from tastemate.jobs.loading import check_data_sets, load_ratings
 from tastemate.jobs.personal import personal_recommendations
 
 __all__ = [
+    "check_data_sets",
     "load_ratings",
     "neighbourhood_error",
     "neighbourhood_predictions",

@@ -1,14 +1,29 @@
-"""The job that turns rating files into a typed table."""
+"""The jobs that check delivered data sets, and turn rating files into a typed table."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
 
 from tastemate.session import in_parallel
-from tastemate.sources.intake import Intake
+from tastemate.sources.intake import Intake, set_count_table
 from tastemate.sources.reports import write_report
 from tastemate.sources.scratch import write_table
 from tastemate.sources.text import TAB
 
 
+def check_data_sets(
+    spark: SparkSession, ratings: Mapping[str, DataFrame], sheets: Mapping[str, DataFrame], intake: Intake
+) -> DataFrame:
+    """Count the lines and the bad lines of whole data sets, and compare them with what is expected.
+
+    ``ratings`` and ``sheets`` hold the lines of each set by its name, and ``intake`` the expected numbers.
+    """
+    loads = [partial(intake.ratings, lines, name) for name, lines in ratings.items()]
+    in_parallel(spark, *loads, *(partial(intake.profile, lines, name) for name, lines in sheets.items()))
+    return set_count_table(spark, [intake.set_counts[name] for name in (*ratings, *sheets)])
+
+
 def load_ratings(
     lines: DataFrame,
     report: str | None = None,

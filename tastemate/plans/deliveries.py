@@ -1,7 +1,6 @@
 """Queries over the delivered text files: loading them, and the whole jobs that start from them."""
 
 from collections.abc import Mapping, Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +11,7 @@ from tastemate.operators.frames import stack
 from tastemate.operators.newcomers import add_profile, final_profile
 from tastemate.operators.predict import Voters
 from tastemate.session import in_parallel
-from tastemate.sources.intake import QUARANTINE_COLUMNS, Intake, set_count_table
+from tastemate.sources.intake import QUARANTINE_COLUMNS, Intake
 from tastemate.sources.scratch import write_table
 from tastemate.sources.tables import read_table
 from tastemate.sources.text import DOUBLE_COLON, TAB, parse_rating_lines
@@ -89,15 +88,14 @@ def dataset_count_check(
 
     ``sheet`` is the personal sheet, ``all_ratings`` all rating lines, and any other name the rating lines of that set.
     """
-    intake, ratings = Intake(strict=strict, expected_lines=expected_lines), read_table(spark, data_dir, "rating_lines")
-
-    def load(name: str) -> DataFrame:
-        if name == "sheet":
-            return intake.profile(read_table(spark, data_dir, "profile_lines"), name)
-        return intake.ratings(ratings if name == "all_ratings" else ratings.where(F.col("set_name") == name), name)
-
-    in_parallel(spark, *(partial(load, name) for name in expected_lines))
-    return set_count_table(spark, [intake.set_counts[name] for name in expected_lines])
+    lines, sheet = read_table(spark, data_dir, "rating_lines"), read_table(spark, data_dir, "profile_lines")
+    sheets = {"sheet": sheet} if "sheet" in expected_lines else {}
+    ratings = {
+        name: lines if name == "all_ratings" else lines.where(F.col("set_name") == name)
+        for name in expected_lines
+        if name not in sheets
+    }
+    return jobs.check_data_sets(spark, ratings, sheets, Intake(strict=strict, expected_lines=expected_lines))
 
 
 def train_with_profile(spark: SparkSession, data_dir: str, *, user_id: int | None = None) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import gzip
 import json
+import re
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -131,6 +132,8 @@ def test_whole_sets_are_counted_without_a_manifest(spark, tmp_path, capsys):
     paths = [f"--train={tmp_path}/train", f"--test={tmp_path}/never-delivered"]
     assert main(["knn-sweep", "--strict", *paths, "--train-lines=2", "--test-lines=1"]) == 1
     assert "miscounted test set" in capsys.readouterr().err
+    assert main(["check-sets", "--ratings", "a", f"{tmp_path}/train", "3", "--sheet", "b", f"{tmp_path}/no", "1"]) == 0
+    assert re.search(r"too_few.*missing", capsys.readouterr().out, re.DOTALL)
 
 
 def test_the_voter_rules_and_the_declared_extent_are_options_of_the_predictor(spark, tmp_path):
