@@ -87,7 +87,7 @@ class Cones(NamedTuple):
     def _listed(self, rows: pa.StructArray, choose: Callable[[np.ndarray, dict], np.ndarray]) -> pa.ListArray:
         lists = []
         for some in pa.Table.from_struct_array(rows).to_batches(1 + _STEP_CELLS // len(self.cone)):
-            own = {name: some[name].to_numpy()[:, None] for name in some.column_names if name != "vector"}
+            own = {name: np.asarray(some[name])[:, None] for name in some.column_names if name != "vector"}
             chosen = choose(as_matrix(some["vector"]), own | self.described)
             offsets = np.append(0, chosen.sum(axis=1).cumsum()).astype(np.int32)
             lists.append(pa.ListArray.from_arrays(offsets, self.cone[np.nonzero(chosen)[1]]))

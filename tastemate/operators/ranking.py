@@ -35,8 +35,8 @@ def rank_across_tasks(rows: DataFrame, keys: Sequence[str], order: Order) -> Dat
 def with_running_total(rows: DataFrame, order: Order, value: str) -> DataFrame:
     """Add ``running_total`` of a column over a whole table. Only one sum per range goes through a single task."""
     pieces = materialize(rows.repartitionByRange(*order).withColumn("piece", F.spark_partition_id()))
-    sums = pieces.groupBy("piece").agg(F.sum(value).alias("own"), F.min(F.lit(0)).alias("all"))
-    earlier = F.sum("own").over(Window.partitionBy("all").orderBy("piece")) - F.col("own")
+    sums = pieces.groupBy("piece").agg(F.sum(value).alias("own"))
+    earlier = F.sum("own").over(Window.orderBy("piece")) - F.col("own")
     so_far = F.col("earlier") + F.sum(value).over(Window.partitionBy("piece").orderBy(*order))
     shifted = pieces.join(sums.select("piece", earlier.alias("earlier")), "piece")
     return shifted.select(*rows.columns, so_far.alias("running_total"))

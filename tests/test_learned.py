@@ -6,13 +6,14 @@ import pytest
 from tastemate.learning.factor_search import recommend_by_factors
 from tastemate.learning.factors import FactorModel
 from tastemate.learning.likes import LikeModel
+from tastemate.learning.weights import fit_neighbour_weights
 from tastemate.plans import learned
 from tastemate.plans.inputs import matrix_and_holdout
 from tastemate.session import in_parallel
 from tastemate.sources.tables import read_table
 from tests.compare import assert_rows, assert_same, latest_rows
 from tests.dense import DenseModel, first_places
-from tests.samples import frame
+from tests.samples import frame, matrix_of, random_ratings
 
 HOT = {"small_table_bytes": 0, "hot_key_rows": 12}
 
@@ -75,6 +76,14 @@ def test_neighbour_weights_solve_each_ridge_regression(spark, set_limits, awkwar
         spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
 
 
+def test_neighbour_weights_are_the_same_when_hit_movies_are_pruned(spark, set_limits):
+    hits = [(user, -hit, 1.0 + user * (hit + 2) % 13 % 5) for user in range(1, 401) for hit in range(4)]
+    matrix = matrix_of(spark, random_ratings(0, 400, 300, 3) + hits)
+    in_full = fit_neighbour_weights(matrix).toArrow()
+    set_limits(pruning_products=0)
+    assert_same(fit_neighbour_weights(matrix), in_full)
+
+
 def test_factors_beat_the_user_mean_and_can_be_loaded(spark, medium_dir, tmp_path):
     dense = DenseModel(latest_rows(medium_dir))
     result = learned.factor_model_predictions(spark, medium_dir, model_dir=str(tmp_path))
