@@ -31,6 +31,9 @@ _SPACE = ord(" ")
 _WORD_BITS = 36
 _LINES_AT_ONCE = 16_384
 
+# Fingerprints are so quick to compare that the first look at a bucket takes this many tiles of it at once.
+_PIECE_TILES = 8
+
 # Bits are counted eight at a time, one in each byte of a 64-bit word, which holds a count of up to 255.
 _BYTE_LANES, _LANE_CAPACITY = np.uint64(0x0101010101010101), 255
 
@@ -104,9 +107,10 @@ class FuzzyLines:
         bucket, salt, node, bits = bucket[order], salt[order], node[order], arrays.bit_matrix(block["bits"])[order]
         starts = arrays.run_starts(bucket)
         sizes = np.diff(starts, append=len(bucket))
-        firsts = np.arange(len(bucket)) - arrays.ranges(0, sizes) % self.tile_members
-        counts = np.minimum(np.repeat(starts + sizes, sizes) - firsts, self.tile_members)
-        wanted, centre = (np.repeat(sizes, sizes) > self.tile_members) | (salt >= 0), node.copy()
+        piece = _PIECE_TILES * self.tile_members
+        firsts = np.arange(len(bucket)) - arrays.ranges(0, sizes) % piece
+        counts = np.minimum(np.repeat(starts + sizes, sizes) - firsts, piece)
+        wanted, centre = (np.repeat(sizes, sizes) > piece) | (salt >= 0), node.copy()
         slack = np.full(len(node), self.max_distance / 2)
         for rows, partners, _ in close_pairs(bits, slack, firsts, np.where(counts > 1, counts, 0)):
             wanted[rows[rows != partners]] = True
@@ -114,12 +118,8 @@ class FuzzyLines:
             centre[rows[lowest]] = node[partners[lowest]]
         return pa.table({"bucket": bucket[wanted], "node": node[wanted], "centre": centre[wanted]})
 
-    def matches(self, first: Column, second: Column) -> Column:
-        def verify(firsts: pa.Array, seconds: pa.Array) -> pa.Array:
-            similar = partial(similar_enough, min_percent=self.min_percent)
-            return pa.array(map(similar, firsts.to_pylist(), seconds.to_pylist()), pa.bool_())
-
-        return F.arrow_udf(verify, "boolean")(first, second)
+    def matches(self, first: str, second: str) -> bool:
+        return similar_enough(first, second, self.min_percent)
 
 
 def dedup_lines(docs: DataFrame, method: FuzzyLines = FuzzyLines()) -> DataFrame:

@@ -4,81 +4,76 @@ Every member of a bucket is first compared with one *centre*. Such a star has fe
 members, and where the members are copies of one another it connects them all.
 
 A member that its centre rejects may still match another member. Buckets that span several components after the
-stars are therefore searched again, by the members outside the bucket's largest component only. That search runs on
-small bit sketches, in tiles of bounded size, and proposes a few nearest partners per member. It is repeated with
-more partners until it leaves none out. The result has the components that confirming every pair in every bucket
-would give.
+stars are therefore searched again, by their *seekers*: the members outside the bucket's largest component. That search
+runs in tiles of bounded size. Small bit sketches first rule out most members of a tile; the others are compared in
+full, and only the links that join two components leave the task. The result has the components that confirming every
+pair in every bucket would give.
 """
 
 import math
 from collections.abc import Callable, Iterator
-from functools import partial
-from itertools import count
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemate.llm.arrays import bit_matrix, ranges, runs_of_size
 from tastemate.operators.components import component_roots
 from tastemate.operators.frames import named
-from tastemate.operators.skew import largest_keys, salt_count, salted_join
+from tastemate.operators.skew import largest_keys, salted_join
+from tastemate.session import shuffle_partitions
 from tastemate.sources.scratch import materialize, materialize_measured, scratch_scope, supersede
 
-# The members on each side of a tile.
-TILE_MEMBERS = 512
+Matches = Callable[[Any, Any], bool]
 
-_BLOCK_ROWS = 200_000
+# The members on each side of a tile. Every part of a bucket is sent to many tiles, so a bucket that would have more
+# than _PARTS gets larger tiles, up to a limit.
+TILE_MEMBERS = 128
+_PARTS, _MAX_TILE_GROWTH = 32, 16
+
+_BLOCK_ROWS = 400_000
 _PAIRS_AT_ONCE = 65_536
-_FIRST_FAN_OUT, _FAN_OUT_GROWTH = 4, 32
 
 
-def connect_buckets(
-    members: DataFrame, items: DataFrame, matches: Callable[[Column, Column], Column], tile_members: int
-) -> DataFrame:
+def connect_buckets(members: DataFrame, items: DataFrame, matches: Matches, tile_members: int) -> DataFrame:
     """A stored table ``node, component`` for all ``items``, where matching members of a bucket are connected.
 
     Args:
-        members: A stored table ``bucket, node, centre``.
+        members: A stored table ``bucket, node, centre``. Nodes are numbers from 0 up.
         items: A stored table ``node, content, bits, slack`` with a row for each node of ``members``. Two items are
             never linked if their ``bits`` differ in more places than their ``slack`` adds up to.
-        matches: Decides from two contents whether their items are linked.
+        matches: Decides from two contents, strings or arrays, whether their items are linked.
         tile_members: Bounds the work of one task. It does not change the result.
     """
-    spark, contents = members.sparkSession, items.select("node", "content")
-    with scratch_scope(spark) as keep:
-        stars = members.where("node != centre").selectExpr("node AS a", "centre AS b").distinct()
-        links = _confirmed(materialize(stars), contents, matches)
-        labels = materialize(_merged(items.selectExpr("node", "node AS component"), links))
-        for attempt in count():
-            fan_out = _FIRST_FAN_OUT * _FAN_OUT_GROWTH**attempt
+    with scratch_scope(members.sparkSession) as keep:
+        labels = items.selectExpr("node", "node AS component")
+        labels = materialize(_merged(labels, _confirmed_stars(members, items, matches)))
+        # One part of each large bucket is tried first. If the centre was a poor one, that joins up most of the bucket,
+        # and leaves few seekers to meet all of its parts.
+        for last_part in ("0L", "n_parts - 1"):
             labelled = materialize(members.select("bucket", "node").join(labels, "node"))
             buckets, n = materialize_measured(
-                _divided_buckets(labelled, tile_members), entries=F.sum("n_tile_rows"), parts=F.max("n_parts")
+                _divided_buckets(labelled, tile_members), entries=F.sum("n_entries"), parts=F.max("n_parts")
             )
             if not n["entries"]:
                 break
             hot = largest_keys(buckets, "bucket", "size")
             members = supersede(labelled, salted_join(labelled, buckets, "bucket", hot=hot))
-            # One part of each large bucket is tried first. If the centre was a poor one, that joins up most of it.
-            tiles = _tiles(members.join(items.select("node", "bits", "slack"), "node"), all_parts=attempt > 0)
-            proposals, found = materialize_measured(
-                _proposals(tiles, n["entries"], fan_out), n=F.count("*"), more=F.bool_or("more")
-            )
-            if found["n"]:
-                links = _confirmed(proposals, contents, matches).selectExpr("component_a AS a", "component_b AS b")
-                labels = supersede(labels, _merged(labels, links))
-            if not found["more"] and (attempt > 0 or n["parts"] == 1):
+            tiles = _tiles(members.join(items.select("node", "bits", "slack"), "node"), last_part)
+            labels = supersede(labels, _merged(labels, _links_in_tiles(tiles, n["entries"], items, matches)))
+            if n["parts"] == 1:
                 break
+            members = members.where("n_parts > 1")
         return keep(labels)
 
 
 def in_blocks(rows: DataFrame, keys: list[str], n_rows: int, function: Callable, schema: str) -> DataFrame:
-    """Apply an Arrow function to blocks of bounded size that each hold many small keys whole."""
-    n_blocks = max(salt_count(rows.sparkSession), math.ceil(n_rows / _BLOCK_ROWS))
-    blocks = rows.withColumn("block", F.pmod(F.xxhash64(*keys), F.lit(n_blocks)))
-    return blocks.groupBy("block").applyInArrow(function, schema)
+    """Apply an Arrow function to blocks of bounded size, one per task, that each hold many small keys whole."""
+    n_blocks = max(shuffle_partitions(rows.sparkSession), math.ceil(n_rows / _BLOCK_ROWS))
+    blocks = rows.withColumn("block", F.pmod(F.xxhash64(*keys), F.lit(n_blocks)).cast("int"))
+    return blocks.repartitionById(n_blocks, "block").groupBy("block").applyInArrow(function, schema)
 
 
 def close_pairs(
@@ -94,12 +89,17 @@ def close_pairs(
         yield rows[close], partners[close], distances[close]
 
 
-def _confirmed(pairs: DataFrame, contents: DataFrame, matches: Callable[[Column, Column], Column]) -> DataFrame:
-    """The stored ``pairs`` that match. A node ``a`` has few partners, but a node ``b`` may have any number."""
-    hot = largest_keys(pairs.groupBy("b").count(), "b", "count")
-    pairs = pairs.join(contents.toDF("a", "content_a"), "a")
-    pairs = salted_join(pairs, contents.toDF("b", "content_b"), "b", hot=hot, salt_by=["a"])
-    return pairs.where(matches(F.col("content_a"), F.col("content_b")))
+def _confirmed_stars(members: DataFrame, items: DataFrame, matches: Matches) -> DataFrame:
+    """The distinct edges from a member ``a`` to a centre ``b`` that match. A centre may have any number of them."""
+
+    def confirm(firsts: pa.Array, seconds: pa.Array) -> pa.Array:
+        return pa.array(map(matches, *(side.to_numpy(zero_copy_only=False) for side in (firsts, seconds))), pa.bool_())
+
+    edges = materialize(members.where("node != centre").selectExpr("node AS a", "centre AS b").distinct())
+    contents, hot = items.select("node", "content"), largest_keys(edges.groupBy("b").count(), "b", "count")
+    edges = edges.join(contents.toDF("a", "content_a"), "a")
+    edges = salted_join(edges, contents.toDF("b", "content_b"), "b", hot=hot, salt_by=["a"])
+    return edges.where(F.arrow_udf(confirm, "boolean")("content_a", "content_b"))
 
 
 def _merged(labels: DataFrame, links: DataFrame) -> DataFrame:
@@ -112,52 +112,64 @@ def _divided_buckets(labelled: DataFrame, tile_members: int) -> DataFrame:
     """The buckets that hold several components, with the ``main`` one and the number of parts to cut them into."""
     shares = labelled.groupBy("bucket", "component").count()
     buckets = shares.groupBy("bucket").agg(*named(size=F.sum("count"), largest=F.max(F.struct("count", "component"))))
+    side = f"least(greatest(size / {_PARTS}, {tile_members}), {_MAX_TILE_GROWTH * tile_members})"
     buckets = buckets.where("size > largest.count").selectExpr(
         "bucket",
         "size",
         "largest.component AS main",
-        f"ceil(size / {tile_members}) AS n_parts",
-        f"ceil((size - largest.count) / {tile_members}) AS n_seeker_parts",
+        f"ceil(size / {side}) AS n_parts",
+        f"ceil((size - largest.count) / {side}) AS n_seeker_parts",
     )
-    return buckets.withColumn("n_tile_rows", F.expr("2 * size * n_seeker_parts"))
+    return buckets.withColumn("n_entries", F.expr("2 * size * n_seeker_parts"))
+
 
+def _tiles(members: DataFrame, last_part: str) -> DataFrame:
+    """Meet each part of a bucket's seekers with the parts of the whole bucket, up to the SQL ``last_part``.
 
-def _tiles(members: DataFrame, all_parts: bool) -> DataFrame:
-    """Meet each part of a bucket's seekers, who are those outside its main component, with each part of the bucket."""
-    last_part = "n_parts - 1" if all_parts else "0L"
+    A seeker is compared with those of a lower ``turn``, so that two seekers meet once.
+    """
     own_part, own_seeker_part = "pmod(xxhash64(node), n_parts)", "pmod(xxhash64(node), n_seeker_parts)"
     offers = f"transform(sequence(0L, n_seeker_parts - 1), p -> (xxhash64(bucket, p, {own_part}), false))"
     seeks = f"transform(sequence(0L, {last_part}), q -> (xxhash64(bucket, {own_seeker_part}, q), true))"
     roles = f"concat(if({own_part} <= {last_part}, {offers}, array()), if(component != main, {seeks}, array()))"
-    return members.selectExpr("node", "component", "bits", "slack", f"inline({roles}) AS (tile, seeks)")
-
-
-def _proposals(tiles: DataFrame, n_rows: int, fan_out: int) -> DataFrame:
-    pair = ["a", "b", "component_a", "component_b"]
-    schema = ", ".join(f"{name} bigint" for name in pair) + ", more boolean"
-
-    def propose(block: pa.Table) -> pa.Table:
-        return _nearest_partners(block, fan_out)
-
-    return in_blocks(tiles, ["tile"], n_rows, propose, schema).groupBy(*pair).agg(F.bool_or("more").alias("more"))
-
-
-def _nearest_partners(block: pa.Table, fan_out: int) -> pa.Table:
-    """For each seeker, the closest offers of its tile from other components, and whether it has ``more``."""
-    block = block.sort_by([("seeks", "ascending"), ("tile", "ascending"), ("node", "ascending")])
-    tile, seeks, node, component = (block[name].to_numpy() for name in ("tile", "seeks", "node", "component"))
-    locate = partial(np.searchsorted, tile[~seeks], tile)
-    firsts = locate()
-    counts = np.where(seeks, locate(side="right") - firsts, 0)
-    found = []
-    for rows, partners, distances in close_pairs(bit_matrix(block["bits"]), block["slack"].to_numpy(), firsts, counts):
-        order = np.lexsort((distances, rows))
-        order = order[component[rows[order]] != component[partners[order]]]
-        rows, partners = rows[order], partners[order]
-        first = rows.searchsorted(rows)
-        chosen = np.arange(len(rows)) - first < fan_out
-        more = rows.searchsorted(rows, side="right") - first > fan_out
-        a, b = rows[chosen], partners[chosen]
-        columns = {"a": node[a], "b": node[b], "component_a": component[a], "component_b": component[b]}
-        found.append(pa.table(columns | {"more": more[chosen]}))
-    return pa.concat_tables(found)
+    turn = "if(component = main, -1, node) AS turn"
+    return members.selectExpr("node", "component", turn, "bits", "slack", f"inline({roles}) AS (tile, seeks)")
+
+
+def _links_in_tiles(tiles: DataFrame, n_entries: int, items: DataFrame, matches: Matches) -> DataFrame:
+    """Links ``a, b`` between components. Contents are fetched only for the members that their sketches leave in."""
+
+    def still_possible(block: pa.Table) -> pa.Table:
+        block, wanted = _in_order(block), np.zeros(len(block), bool)
+        for rows, partners, _ in _open_pairs(block):
+            wanted[rows] = wanted[partners] = True
+        return block.filter(wanted).drop_columns("block")
+
+    def spanning_links(tile: pa.Table) -> pa.Table:
+        tile, links = _in_order(tile), []
+        content, component = tile["content"].to_numpy(), tile["component"].to_numpy().copy()
+        for rows, partners, distances in _open_pairs(tile):
+            nearest_first = np.column_stack([rows, partners])[distances.argsort()]
+            for a, b in nearest_first[np.not_equal(*component[nearest_first.T])].tolist():
+                if component[a] != component[b] and matches(content[a], content[b]):
+                    links.append((component[a], component[b]))
+                    component[component == component[a]] = component[b]
+        return pa.table(list(np.array(links, np.int64).reshape(-1, 2).T), ["a", "b"])
+
+    possible = materialize(in_blocks(tiles, ["tile"], n_entries, still_possible, tiles.schema.toDDL()))
+    filled = salted_join(possible, items.select("node", "content"), "node", salt_by=["tile"])
+    return filled.groupBy("tile").applyInArrow(spanning_links, "a bigint, b bigint")
+
+
+def _in_order(entries: pa.Table) -> pa.Table:
+    return entries.sort_by([("seeks", "ascending"), ("tile", "ascending")])
+
+
+def _open_pairs(entries: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """The :func:`close_pairs` of a seeker and a member of its tile from another component."""
+    tile, seeks, turn, component = (entries[name].to_numpy() for name in ("tile", "seeks", "turn", "component"))
+    firsts, ends = (tile[~seeks].searchsorted(tile, side) for side in ("left", "right"))
+    bits, slack = bit_matrix(entries["bits"]), entries["slack"].to_numpy()
+    for rows, partners, distances in close_pairs(bits, slack, firsts, np.where(seeks, ends - firsts, 0)):
+        is_open = (component[rows] != component[partners]) & (turn[rows] > turn[partners])
+        yield rows[is_open], partners[is_open], distances[is_open]

@@ -102,9 +102,9 @@ class MinHash:
         """A set's share of the shingles in which two linked sets can differ, with a margin for rounding."""
         return size * ((100 - self.min_percent) / (100 + self.min_percent)) + 0.001
 
-    def matches(self, first: Column, second: Column) -> Column:
-        n_common, n_both = F.size(F.array_intersect(first, second)).cast("bigint"), F.size(first) + F.size(second)
-        return (100 + self.min_percent) * n_common >= self.min_percent * n_both.cast("bigint")
+    def matches(self, first: np.ndarray, second: np.ndarray) -> bool:
+        n_union = len(arrays.run_starts(np.sort(np.concatenate([first, second]), kind="stable")))
+        return 100 * (len(first) + len(second) - n_union) >= self.min_percent * n_union
 
 
 def near_duplicate_groups(docs: DataFrame, method: MinHash = MinHash()) -> DataFrame:

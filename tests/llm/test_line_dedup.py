@@ -63,10 +63,10 @@ def brute_force(texts: list[str], method: FuzzyLines) -> list[list[int]]:
     return [[n for (d, n), kept in first.items() if d == doc and kept != (d, n)] for doc in range(len(texts))]
 
 
-@pytest.mark.parametrize("method", [FuzzyLines(), FuzzyLines(min_percent=90, tile_members=6)])
+@pytest.mark.parametrize("method", [FuzzyLines(), FuzzyLines(min_percent=90, tile_members=2)])
 def test_removed_lines_match_brute_force(spark, set_limits, method):
     if method != FuzzyLines():
-        set_limits(small_table_bytes=0, hot_key_rows=15)
+        set_limits(small_table_bytes=0, hot_key_rows=20)
     rng = random.Random(0)
     lines = [edited(prose(seed % 2, 40), seed, seed % 5) for seed in range(160)]
     lines += ["Accept all cookies!", "accept ALL cookies"] * 30 + [prose(seed, 12) for seed in range(10, 40)]

@@ -5,7 +5,6 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import pytest
-from pyspark.sql import functions as F
 
 from tastemate.llm.linking import connect_buckets
 from tastemate.llm.minhash import MinHash, drop_near_duplicates, near_duplicate_groups
@@ -40,17 +39,16 @@ def test_groups_match_brute_force(spark, set_limits, width, tile_members):
 def test_links_that_the_centre_misses_are_found_without_listing_all_pairs(spark):
     n, confirmed = 600, spark.sparkContext.accumulator(0)
 
-    @F.udf("boolean")
-    def same_kind(first, second):
+    def same_kind(first: int, second: int) -> bool:
         confirmed.add(1)
-        return first == second
+        return bool(first == second)
 
     nodes = spark.range(n).toDF("node")
     members = materialize(nodes.selectExpr("1L AS bucket", "node", "0L AS centre"))
     items = nodes.selectExpr("node", "sign(node) AS content", "X'0000000000000000' AS bits", "1D AS slack")
     labels = connect_buckets(members, materialize(items), same_kind, tile_members=64)
     assert sorted(row["count"] for row in labels.groupBy("component").count().collect()) == [1, n - 1]
-    assert confirmed.value < 8 * n
+    assert confirmed.value < 5 * n
 
 
 @pytest.mark.parametrize("size", [10, 100, 2000])
