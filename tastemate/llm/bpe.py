@@ -4,13 +4,12 @@ The parts of a pre-token form a linked list. Every mergeable pair waits in the b
 bitmap finds the lowest filled bucket with two find-first-set steps. Entries that a merge has outdated are skipped when
 they come up. A merge thus costs the same in a word as in a megabyte without spaces.
 
-Texts are encoded where they are read, with no shuffle. Each Python worker remembers its most recent words.
+Texts are encoded where they are read, with no shuffle. Each Python worker remembers the words it has merged.
 """
 
 import base64
 import string
 from collections.abc import Callable, Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -34,10 +33,15 @@ _SPACE_LEADS = np.isin(np.arange(256), list(b"\t\n\v\f\r \xc2\xe1\xe2\xe3"))
 _ASCII_LETTERS = np.isin(np.arange(256), list(string.ascii_letters.encode()))
 _ASCII_OTHERS = ~_ASCII_LETTERS & (np.arange(256) < 128)
 
-_REMEMBERED_STRETCHES, _REMEMBERED_LENGTH = 2**19, 40
+# What a worker remembers at most, counting both the words and their ids, and in how many pieces.
+_MEMORY_BYTES, _MEMORY_CHUNKS = 48 * 1024 * 1024, 100
+
 _SLICE_BYTES = 2 * 1024 * 1024
 _ID = np.dtype("<u4")
 
+# The bits of a leaf of the rank queue. The lowest rank has the highest bit, which ``bit_length`` finds at once.
+_LEAF_BITS = [1 << (255 - number) for number in range(256)]
+
 
 class RankQueue:
     """Positions by merge rank, lowest rank first and within a rank from left to right.
@@ -48,6 +52,7 @@ class RankQueue:
     def __init__(self, n_ranks: int):
         self._root = 0
         self._leaves = [0] * (n_ranks // 256 + 1)
+        self._root_bits = [1 << number for number in reversed(range(len(self._leaves)))]
         self._buckets: dict[int, list[int]] = {}
         self._unsorted: set[int] = set()
 
@@ -55,29 +60,33 @@ class RankQueue:
         if rank in self._buckets:
             self._buckets[rank].append(position)
             self._unsorted.add(rank)
+            return
+        self._buckets[rank], leaf_no = [position], rank >> 8
+        if leaf := self._leaves[leaf_no]:
+            self._leaves[leaf_no] = leaf | _LEAF_BITS[rank & 255]
         else:
-            self._buckets[rank] = [position]
-            self._leaves[rank >> 8] |= 1 << (rank & 255)
-            self._root |= 1 << (rank >> 8)
+            self._leaves[leaf_no] = _LEAF_BITS[rank & 255]
+            self._root |= self._root_bits[leaf_no]
 
     def drain(self) -> Iterator[tuple[int, int]]:
         """Yield ``rank, position`` until the queue is empty, including what is pushed meanwhile."""
-        leaves, buckets, unsorted = self._leaves, self._buckets, self._unsorted
+        leaves, buckets, unsorted, n_leaves = self._leaves, self._buckets, self._unsorted, len(self._leaves)
         while root := self._root:
-            leaf_no = (root & -root).bit_length() - 1
+            leaf_no = n_leaves - root.bit_length()
             leaf = leaves[leaf_no]
-            lowest = leaf & -leaf
-            rank = (leaf_no << 8) + lowest.bit_length() - 1
-            bucket = buckets[rank]
-            if len(bucket) == 1:
-                del buckets[rank]
-                leaves[leaf_no] = leaf ^ lowest
-                if leaf == lowest:
-                    self._root = root & (root - 1)
-            elif rank in unsorted:
-                bucket.sort(reverse=True)
-                unsorted.remove(rank)
-            yield rank, bucket.pop()
+            bit_no = 256 - leaf.bit_length()
+            rank = 256 * leaf_no + bit_no
+            if len(buckets[rank]) > 1:
+                if rank in unsorted:
+                    buckets[rank].sort(reverse=True)
+                    unsorted.remove(rank)
+                yield rank, buckets[rank].pop()
+                continue
+            if leaf == _LEAF_BITS[bit_no]:
+                leaves[leaf_no], self._root = 0, root ^ self._root_bits[leaf_no]
+            else:
+                leaves[leaf_no] = leaf ^ _LEAF_BITS[bit_no]
+            yield rank, buckets.pop(rank)[0]
 
 
 class ByteBpe:
@@ -92,7 +101,7 @@ class ByteBpe:
         self._packed = {token: rank.to_bytes(_ID.itemsize, "little") for token, rank in ranks.items()}
         self._queue = RankQueue(len(tokens))
         self._split = regex.compile(SPLIT_PATTERN).findall
-        self._remembered = lru_cache(_REMEMBERED_STRETCHES)(self._encode_stretch)
+        self._memory = pa.schema({"stretch": pa.large_binary(), "ids": pa.binary()}).empty_table()
 
     def merge(self, pre_token: str) -> bytes:
         """The ids of one pre-token, packed as little-endian 32-bit integers."""
@@ -118,14 +127,16 @@ class ByteBpe:
         return b"".join([self._packed[data[start:end]] for start, end in enumerate(after) if end <= n])
 
     def encode(self, texts: pa.Array) -> pa.BinaryArray:
-        """The packed ids of each text. Each distinct stretch of the batch is split and merged once."""
+        """The packed ids of each text. Only the stretches that are not remembered are split and merged."""
         counts, stretches = _stretches(arrays.raw_texts(texts))
         distinct = stretches.dictionary_encode()
-        encoded = [
-            self._remembered(stretch) if len(stretch) <= _REMEMBERED_LENGTH else self._encode_stretch(stretch)
-            for stretch in distinct.dictionary.to_numpy(zero_copy_only=False).tolist()
-        ]
-        return pc.binary_join(arrays.list_array(counts, pa.array(encoded, pa.binary()).take(distinct.indices)), b"")
+        known = self._memory.filter(pc.is_in(self._memory["stretch"], distinct.dictionary))
+        new = distinct.dictionary.filter(pc.invert(pc.is_in(distinct.dictionary, known["stretch"])))
+        learned = pa.table([new, list(map(self._encode_stretch, new.to_pylist()))], schema=self._memory.schema)
+        self._remember(learned)
+        both = pa.concat_tables([known, learned])
+        ids = both["ids"].combine_chunks().take(pc.index_in(distinct.dictionary, both["stretch"]))
+        return pc.binary_join(arrays.list_array(counts, ids.take(distinct.indices)), b"")
 
     def decode(self, token_ids: pa.ListArray) -> pa.BinaryArray:
         ids = token_ids.flatten()
@@ -133,6 +144,13 @@ class ByteBpe:
         tokens = arrays.list_array(token_ids.value_lengths().fill_null(0).to_numpy(), self._tokens.take(known))
         return pc.if_else(token_ids.is_valid(), pc.binary_join(tokens, b""), None)
 
+    def _remember(self, learned: pa.Table) -> None:
+        """Frequent words are met early, so a full memory keeps its older half."""
+        memory = pa.concat_tables([self._memory, learned])
+        while memory.nbytes > _MEMORY_BYTES:
+            memory = memory[: len(memory) // 2]
+        self._memory = memory.combine_chunks() if memory["ids"].num_chunks > _MEMORY_CHUNKS else memory
+
     def _encode_stretch(self, stretch: bytes) -> bytes:
         return b"".join(map(self.merge, self._split(stretch.decode(errors="replace"))))
 

@@ -7,6 +7,7 @@ import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from tastemate.llm import bpe
 from tastemate.llm.bpe import SPLIT_PATTERN, ByteBpe, RankQueue, decode_tokens, encode_and_decode, encode_texts
 from tastemate.llm.queries import standard_ranks
 from tastemate.sources.tables import small_table
@@ -58,6 +59,14 @@ def test_merges_may_create_lower_ranks(tokens, text):
     assert own_ids(ByteBpe(ranks), [text]) == [library_encoder(ranks)(text)]
 
 
+def test_forgetting_words_changes_no_ids(ranks, monkeypatch):
+    monkeypatch.setattr(bpe, "_MEMORY_BYTES", 2000)
+    codec, encode = ByteBpe(ranks), library_encoder(ranks)
+    for text in [prose(seed % 3, 60) for seed in range(7)] + ["x" * 5000, prose(0, 60)]:
+        assert own_ids(codec, [text]) == [encode(text)]
+        assert codec._memory.nbytes <= 2000
+
+
 def test_odd_rows(spark, ranks):
     texts = [None, "", "It's <|endoftext|>  done\n\n", "a" * 30_001, prose(0, 4000).replace(" ", ""), prose(1, 50_000)]
     docs = with_clashes(documents(spark, [*enumerate(texts), (None, "twice"), (None, "twice")]), "token_ids")
