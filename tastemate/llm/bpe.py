@@ -162,7 +162,11 @@ def read_ranks(spark: SparkSession, path: str) -> dict[bytes, int]:
 
 
 def encode_texts(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
-    """Add ``token_ids``, without special tokens. A null or empty text has none."""
+    """Add ``token_ids``, without special tokens. A null or empty text has none.
+
+    Texts of any length are read whole, repeated rows each get their result, and an empty table gives no rows. Other
+    columns pass through, null or not, except those that a result of the same name replaces.
+    """
     codec = _shared_codec(docs.sparkSession, ranks)
     encode = text_function(lambda texts: _unpacked_ids(codec().encode(texts)), "array<int>", _SLICE_BYTES)
     return docs.withColumn("token_ids", encode(whole_text()))

@@ -51,6 +51,9 @@ def find_contamination(
 
     The benchmark is measured before it is broadcast. Beyond ``automaton_text_bytes`` it is hashed into parts of
     about that size, and the corpus is scanned and stored once per part, with the same result.
+
+    Texts of any length are read whole, repeated rows each get their result, and an empty table gives no rows. Other
+    columns pass through, null or not, except those that a result of the same name replaces.
     """
     texts = F.explode(F.array(*(F.col(name).cast("string") for name in text_columns)))
     items = benchmark.select(*named(id=F.col("item_id").cast("string"), text=texts)).where("text != ''").distinct()

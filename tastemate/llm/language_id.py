@@ -103,6 +103,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel, switch_penalty: fl
 
     A text that is null or has no letter is ``und``, with score 0 and no spans. So is every text if the model has
     learned no language.
+
+    Texts of any length are read whole, repeated rows each get their result, and an empty table gives no rows. Other
+    columns pass through, null or not, except those that a result of the same name replaces.
     """
     shared = once_per_worker(docs.sparkSession, LanguageModel, model.languages, model.log_odds, model.written_in)
     tables, slice_bytes = alphabet(), _SLICE_CELLS // max(len(model.languages), 4)

@@ -86,6 +86,9 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     also has its ``expression``; a malformed one has no labels and unknown terms. For the document, ``labels`` are the
     distinct families, sorted, ``terms`` are the most restrictive ones found, and ``score`` is the chance that at
     least one finding is real. Without findings, as for a null text, the terms are null and the score is 0.
+
+    Texts of any length are read whole, repeated rows each get their result, and an empty table gives no rows. Other
+    columns pass through, null or not, except those that a result of the same name replaces.
     """
     finder = once_per_worker(docs.sparkSession, _phrase_finder)
 

@@ -129,6 +129,9 @@ def dedup_lines(docs: DataFrame, method: FuzzyLines = FuzzyLines()) -> DataFrame
     line number; a hash of the text decides between rows that share an id. Rows that repeat both id and text count
     as one document and get the same answer. Lines without a letter or digit always stay, and so does a null text,
     which has no lines. A document that loses every line is left with an empty text.
+
+    Texts of any length are read whole, and an empty table gives no rows. Other columns pass through, null or not,
+    except those that a result of the same name replaces.
     """
     owner = F.struct(*named(anonymous=F.isnull("doc_id"), id=F.col("doc_id"), hash=F.xxhash64(whole_text())))
     removals = _removals(docs.select(*named(owner=owner, text=whole_text())), method)

@@ -113,6 +113,9 @@ def near_duplicate_groups(docs: DataFrame, method: MinHash = MinHash()) -> DataF
     A null or wordless text is linked with nothing, not even its copies. Repeated rows get the same answer, so both
     may be ``kept``. A null id is never the lowest: its ``component_id`` is that of the others, or null if there are
     none, and only then is it ``kept``. Rows that share an id are judged by their own texts.
+
+    Texts of any length are read whole, and an empty table gives no rows. Other columns pass through, null or not,
+    except those that a result of the same name replaces.
     """
     texts = _grouped_texts(docs, method)
     rows = packed(docs, digest=digest(whole_text()), id=F.col("doc_id"))

@@ -231,6 +231,9 @@ def pseudonymize(docs: DataFrame, key: str) -> DataFrame:
 
     Candidates that fail their validation stay as they are, like all other text. A null text stays null and has no
     pseudonyms. As in any permutation, a value may happen to be its own pseudonym.
+
+    Texts of any length are read whole, repeated rows each get their result, and an empty table gives no rows. Other
+    columns pass through, null or not, except those that a result of the same name replaces.
     """
     if not key:
         raise ValueError("Pseudonyms need a secret key.")

@@ -135,6 +135,9 @@ def apply_quality_rules(
     ``host_column`` holds a URL or a host name. A document is kept if it fails no rule and its host is not rejected.
     One without a host has null rates and is judged by itself. Repeated rows each count for their host, and a rate
     exactly at the limit passes. Texts are read once and never shuffled; join on ``doc_id`` to get the kept ones.
+
+    Texts of any length are read whole, and an empty table gives no rows. Other columns pass through, null or not,
+    except those that a result of the same name replaces.
     """
     domain = domain_of(F.col(host_column).cast("string"))
     with staged_work(docs.sparkSession) as keep:

@@ -62,6 +62,9 @@ def assign_shards(measured: DataFrame, n_shards: int, lane_groups: int = LANE_GR
     loads cannot all be even, bytes come first. Only a group with more bytes than a whole shard is split. A group's
     rows have consecutive slots by ``doc_id``, null first; repeated rows each get their own. Groups of equal weight are
     placed in the order of their digests, so the result does not depend on the cluster or on the order of the rows.
+
+    Texts of any length stay whole, and an empty table gives no rows. Other columns pass through, null or not,
+    except those that a result of the same name replaces.
     """
     if n_shards < 1:
         raise ValueError("There must be at least one shard.")

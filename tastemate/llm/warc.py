@@ -88,6 +88,9 @@ def resolve_revisits(records: DataFrame, updated_headers: Sequence[str] = UPDATE
 
     Rows that are not resolved keep their own columns. Repeated revisits each get a row, and responses that repeat
     both id and time count once. Only keys take part in the as-of join, and a URL may have any number of records.
+
+    Payloads of any length stay whole, and an empty table gives no rows. Other columns pass through, null or not,
+    except those that a result of the same name replaces.
     """
     kind, url, time = F.col("record_type"), canonical_url(F.col("target_uri")), F.col("record_date")
     is_whole = F.col("payload").isNotNull() & ~F.coalesce("truncated", F.lit(False))
