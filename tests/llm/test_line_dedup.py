@@ -1,6 +1,7 @@
-"""Line deduplication equals comparing all pairs of lines by its rule."""
+"""Line deduplication equals comparing all pairs of lines by edit similarity alone."""
 
 import random
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -10,7 +11,7 @@ from hypothesis import strategies as st
 
 from tastemate.llm import arrays
 from tastemate.llm.edit_distance import edit_distance, similar_enough
-from tastemate.llm.line_dedup import FuzzyLines, dedup_lines, folding_table, normalise
+from tastemate.llm.line_dedup import FuzzyLines, dedup_lines, folding_table, min_hashes, normalise
 from tests.llm.corpus import collected, documents, edited, lowest_reachable, numbered, prose, with_clashes, words
 
 LINES = st.lists(st.text("abé", min_size=1, max_size=3), min_size=1, max_size=25).map(" ".join)
@@ -37,12 +38,14 @@ def test_normalising_drops_case_punctuation_and_spacing():
     assert normalise(folding_table(), "  Héllo,\tWORLD 42!\r\n--\n\n«a»") == ["héllo world 42", "", "", "a"]
 
 
-@pytest.mark.parametrize("n_words", [1, 2, 7, 255, 256, 900])
-def test_each_bit_is_the_majority_of_the_distinct_words(n_words):
-    method, distinct = FuzzyLines(), [word.encode() for word in set(words(n_words, n_words))]
-    votes = np.unpackbits(method.simhashes(distinct), axis=1).sum(axis=0)
-    line = method.simhashes([b"before", b" ".join(distinct + distinct[:1] * 5), b"after it"])[1]
-    assert (np.unpackbits(line) == (2 * votes > len(distinct))).all()
+@pytest.mark.parametrize("n_words, size", [(1, 2), (2, 2), (7, 3), (20, 4), (50, 5), (255, 6), (256, 6), (900, 7)])
+def test_min_hashes_agree_as_often_as_the_grams(n_words, size):
+    line = prose(n_words, n_words) + " ha" * n_words
+    pair, margin = [line, edited(line, 0, 1 + n_words // 4)], "\n" * (size - 1)
+    a, b = (Counter(zip(*((margin + text + margin)[at:] for at in range(size)))) for text in pair)
+    _, first, second, _ = min_hashes(["before", *pair, "after it"], np.array([size, size, size, 2]))
+    assert (first == second).mean() == pytest.approx((a & b).total() / (a | b).total(), abs=0.07)
+    assert (first == min_hashes([line], np.array([size]))[0]).all()
 
 
 def test_unspaced_scripts_have_a_word_per_character():
@@ -51,13 +54,10 @@ def test_unspaced_scripts_have_a_word_per_character():
 
 def brute_force(texts: list[str], method: FuzzyLines) -> list[list[int]]:
     lines = {(d, n): line for d, text in enumerate(texts) for n, line in enumerate(normalise(folding_table(), text))}
-    bits = {place: method.simhashes([line.encode()])[0] for place, line in lines.items()}
 
     def linked(a: tuple, b: tuple) -> bool:
-        shares_block = (bits[a] == bits[b]).reshape(method.blocks, -1).all(axis=1).any()
-        close = shares_block and np.bitwise_count(bits[a] ^ bits[b]).sum() <= method.max_distance
         longer = max(len(lines[a]), len(lines[b]))
-        return close and 100 * (longer - edit_distance(lines[a], lines[b])) >= method.min_percent * longer
+        return 100 * (longer - edit_distance(lines[a], lines[b])) >= method.min_percent * longer
 
     first = lowest_reachable(lines, (pair for pair in combinations(lines, 2) if linked(*pair)))
     return [[n for (d, n), kept in first.items() if d == doc and kept != (d, n)] for doc in range(len(texts))]
@@ -82,6 +82,28 @@ def test_removed_lines_match_brute_force(spark, set_limits, method):
         assert row.text == "\n".join(line for number, line in enumerate(own) if number not in row.removed_lines)
 
 
+def test_lone_pairs_are_found_down_to_the_threshold(spark):
+    # Made-up lines, each with one copy that is rewritten, cut short or given typos for this test.
+    rng, pairs = random.Random(0), []
+    for seed, (n_words, n_edits) in enumerate([(5, 1), (10, 1), (10, 2), (20, 2), (20, 4), (100, 5), (100, 20)] * 10):
+        pairs.append((prose(seed, n_words), edited(prose(seed, n_words), seed, n_edits)))
+    for seed, length in enumerate([10, 15, 22, 40, 70, 200, 700, 2600] * 3, 100):
+        line = prose(seed, length)[:length]
+        typos = set(rng.sample(range(length), length // (5 if length < 20 else 10)))
+        mistyped = "".join(str(at % 10) if at in typos else letter for at, letter in enumerate(line))
+        pairs += [(line, mistyped), (line[::-1], line[::-1][length // 5 :])]
+    texts = ["\n".join(pair) for pair in pairs]
+    expected = [brute_force([text], FuzzyLines())[0] for text in texts]
+    assert 100 < expected.count([1]) < len(texts)
+    assert [row.removed_lines for row in sorted(dedup_lines(numbered(spark, texts)).collect())] == expected
+
+
+def test_a_chain_of_ever_longer_lines_is_one_group(spark):
+    line = prose(0, 200).replace(" ", "")
+    chain = [line[: int(12 * 1.2**step)] for step in range(24)]
+    assert dedup_lines(numbered(spark, ["\n".join(chain)])).first().text == chain[0]
+
+
 def test_odd_rows(spark):
     book, many_lines = prose(1, 100_000), "\n".join(["same again"] * 40_000)
     rows = [
