@@ -68,18 +68,19 @@ class LanguageModel:
 def train_language_model(labelled: DataFrame, sample_per_language: int = 2000) -> LanguageModel:
     """Learn from ``text`` and ``lang``. Rows with a null in either teach nothing, and repeated texts count once.
 
-    Languages with more rows than ``sample_per_language`` are sampled down to about that many, by a hash of the text.
+    Languages with more distinct texts than ``sample_per_language`` are sampled down to about that many, by their hash.
     Tasks count the n-grams, and only the totals, a fixed number per language, are collected.
     """
     labelled = labelled.select(*named(lang=F.col("lang").cast("string"), text=F.col("text").cast("string"))).dropna()
-    sizes = sorted(labelled.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect())
+    hashes = labelled.select("lang", F.xxhash64("text")).distinct()
+    sizes = sorted(hashes.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect())
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"The column lang has more than {MAX_LANGUAGES} values.")
     counts = np.zeros((len(sizes), _N_GRAM_FEATURES + N_SCRIPTS))
     if sizes:
         number = F.array_position(F.lit([row.lang for row in sizes]), F.col("lang")) - 1
-        n_rows = F.lit([row["count"] for row in sizes])[number]
-        sample = labelled.where(F.pmod(F.xxhash64("text"), n_rows) < sample_per_language)
+        n_texts = F.lit([row["count"] for row in sizes])[number]
+        sample = labelled.where(F.pmod(F.xxhash64("text"), n_texts) < sample_per_language)
         sample = sample.select(number.alias("language"), "text").distinct()
         seen = sample.mapInArrow(partial(_count_features, alphabet()), "cell bigint, n double")
         totals = seen.groupBy("cell").agg(F.sum("n").alias("n")).toArrow()

@@ -19,6 +19,16 @@ def model(spark):
     return train_language_model(documents(spark, rows), sample_per_language=20)
 
 
+def test_copies_do_not_shrink_the_training_sample(spark):
+    rows = [(seed, prose(seed, 20, letters), lang) for lang, letters in LETTERS.items() for seed in range(30)]
+    plain, skewed = (
+        train_language_model(documents(spark, rows + rows[:1] * n_copies), sample_per_language=20)
+        for n_copies in (0, 1000)
+    )
+    assert skewed.languages == plain.languages == tuple(LETTERS)
+    assert np.array_equal(skewed.log_odds, plain.log_odds)
+
+
 def test_viterbi_finds_the_best_of_all_paths():
     rng, counts, penalty = np.random.default_rng(0), np.array([3, 0, 6, 1, 6, 5]), 1.5
     for _ in range(10):
