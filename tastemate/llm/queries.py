@@ -6,20 +6,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastemate.llm import bpe
+from tastemate.llm.collocations import top_collocations
 from tastemate.llm.decontamination import find_contamination
 from tastemate.llm.documents import whole_text
 from tastemate.llm.language_id import identify_languages, train_language_model
 from tastemate.llm.licenses import scan_licenses
 from tastemate.llm.line_dedup import dedup_lines
 from tastemate.llm.minhash import MinHash, near_duplicate_groups
+from tastemate.llm.packing import assign_sequences, cut_documents
 from tastemate.llm.pseudonyms import pseudonymize
 from tastemate.llm.quality import apply_quality_rules
 from tastemate.llm.sharding import assign_shards, measure_documents
+from tastemate.llm.tokens import read_tokenizer, tokenize_texts
 from tastemate.operators.frames import named
 from tastemate.session import SETTING_PREFIX
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
 
+# The vocabulary of packed sequences, which drops white space, and the id that ends a document there.
+WORD_TOKENIZER_FILE, END_ID = "word_bpe_49k.json", 1
+
 # Spark hides settings with "secret" in their name from its logs. The fallback is for trying the query out.
 KEY_SETTING, TRIAL_KEY = SETTING_PREFIX + "pseudonym_secret", "trial key, known to everyone"
 
@@ -107,3 +113,21 @@ def license_report(spark: SparkSession, sf_dir: str) -> DataFrame:
         labels=F.array_join("labels", ","),
     )
     return scanned.select("doc_id", "n_words", *summary, "score", "terms")
+
+
+def packed_sequences(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Cut every document into pieces, and give each its place in a sequence of 2,048 tokens and a checksum of its ids."""
+    definition = read_tokenizer(spark, f"{tokenizer_dir or os.environ['TOKENIZER_DIR']}/{WORD_TOKENIZER_FILE}")
+    pieces = cut_documents(tokenize_texts(_texts(spark, sf_dir), definition, END_ID, by_words=True))
+    placed = assign_sequences(pieces.withColumn("ids_crc32", F.crc32("packed_ids")).drop("packed_ids"))
+    return placed.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
+
+
+def phrase_collocations(spark: SparkSession, sf_dir: str, per_language: int = 2000) -> DataFrame:
+    """List each language's strongest phrases of two to four words.
+
+    ``a`` counts the phrase, ``l`` and ``r`` the parts at its weakest cut, and ``n`` all words of the language.
+    """
+    best = top_collocations(_texts(spark, sf_dir, "lang"), per_language)
+    counts = "count AS a", "left_count AS l", "right_count AS r", "n_lang_words AS n"
+    return best.selectExpr("lang", "rank", "phrase", *counts, "score")

@@ -69,3 +69,30 @@ SELECT doc_id, len(w) AS n_words, count(word) AS n_base, min(word) AS first_word
        coalesce(string_agg(DISTINCT label, ',' ORDER BY label), '') AS base_labels
 FROM docs LEFT JOIN places USING (row_no) GROUP BY row_no, doc_id, n_words
 """
+
+PHRASE_COLLOCATIONS = rf"""
+WITH pieces AS MATERIALIZED (
+    SELECT lang, regexp_extract_all(piece, '[^\x20\x09]+') AS w
+    FROM (SELECT coalesce(lang, 'und') AS lang, unnest(regexp_split_to_array({_LOWER}, '[.,;:!?\x0A-\x0D]')) AS piece
+          FROM documents)),
+counts AS MATERIALIZED (
+    SELECT lang, phrase, count(*) AS a
+    FROM (SELECT lang, unnest([array_to_string(w[i : i + m - 1], ' ') FOR i IN range(1, len(w) - m + 2)]) AS phrase
+          FROM pieces, range(1, 5) lengths(m))
+    GROUP BY ALL HAVING a >= 30),
+candidates AS MATERIALIZED (SELECT *, string_split(phrase, ' ') AS w FROM counts WHERE contains(phrase, ' ')),
+cuts AS (
+    SELECT *, unnest(range(1, len(w))) AS k FROM candidates own
+    WHERE NOT EXISTS (
+        FROM candidates longer
+        WHERE longer.lang = own.lang AND len(longer.w) > len(own.w) AND 100 * longer.a >= 80 * own.a
+          AND contains(' ' || longer.phrase || ' ', ' ' || own.phrase || ' '))),
+scored AS (
+    SELECT cuts.lang, cuts.phrase, cuts.a, head.a AS l, tail.a AS r, 2000000 * cuts.a // (l + r) AS score
+    FROM cuts JOIN counts head ON head.lang = cuts.lang AND head.phrase = array_to_string(w[: k], ' ')
+              JOIN counts tail ON tail.lang = cuts.lang AND tail.phrase = array_to_string(w[k + 1 :], ' ')
+    QUALIFY row_number() OVER (PARTITION BY cuts.lang, cuts.phrase ORDER BY score, k) = 1)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank, phrase, a, l, r, n, score
+FROM scored JOIN (SELECT lang, sum(len(w))::BIGINT AS n FROM pieces GROUP BY lang) USING (lang)
+QUALIFY rank <= 2000
+"""

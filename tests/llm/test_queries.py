@@ -16,6 +16,7 @@ STATED = [
     (queries.near_duplicates, queries_sql.NEAR_DUPLICATES),
     (queries.host_quality, queries_sql.QUALITY_MEASURES),
     (queries.license_report, queries_sql.LICENSE_NAMES),
+    (queries.phrase_collocations, queries_sql.PHRASE_COLLOCATIONS),
 ]
 
 
