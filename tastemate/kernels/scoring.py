@@ -54,6 +54,26 @@ def jaccard(cells: Totals) -> np.ndarray:
     return cells["dot"] / (cells["left_size"] + cells["right_size"] - cells["dot"])
 
 
+class Additive(NamedTuple):
+    """A measure restated as a sum over the shared keys, so that each key's part of it can be bounded on its own.
+
+    Attributes:
+        share: What a key adds, from the *weights* of its two entries: their values over their owners' sizes, which are
+            1 unless the measure has its own. It rises with both.
+        needed: A sum below which a given score cannot be reached.
+    """
+
+    share: Callable[[np.ndarray, np.ndarray], np.ndarray]
+    needed: Callable[[np.ndarray], np.ndarray]
+
+
+# A Jaccard index reaches s exactly if the shared keys, each counting 1 / (left size + right size), add up to s / (1 + s).
+ADDITIVE = {
+    cosine: Additive(np.multiply, lambda score: score - 10.0**-DECIMALS),
+    jaccard: Additive(lambda left, right: left * right / (left + right), lambda score: score / (1 + score) - 1e-12),
+}
+
+
 def each_pair_once(measure: Score, cells: Totals) -> np.ndarray:
     return np.where(cells["row"] < cells["col"], measure(cells), np.nan)
 
@@ -78,11 +98,6 @@ def may_reach(measure: Score, cells: Totals, *, threshold: float, largest_dot: C
     return np.where(best >= threshold, best, np.nan)
 
 
-def class_score(score: Score, cells: Totals) -> np.ndarray:
-    """The total score of the ``n_members`` equal columns that one column stands for."""
-    return score(cells) * cells["n_members"]
-
-
 def neighbour_score(
     measure: Score, cells: Totals, *, include_self: bool, positive_only: bool, min_common: Sequence[int]
 ) -> np.ndarray:

@@ -1,67 +1,162 @@
-"""Votes of all raters of a hit movie, for users who rated it too, without pairing them all up.
+"""Totals over all raters of hit movies, without pairing them all up: their votes, and the tally of their similarities.
 
 Most such pairs share nothing else, so their score depends only on the two users' entries in the hit lists. Users with
-equal entries there form a *class*, and the votes are added up once per pair of classes. The few pairs that share more
-are found through their other keys, and correct the totals by the difference that this makes.
+equal entries there form a *class*. For the Jaccard index that is a bit mask of liked hits and a size, so the classes do
+not grow in number with the users. For the cosine, a sum over the raters of a single hit *factors* into the row's weight
+times the sum of theirs, so all those of one sign are one class, even if no two weights are equal. Whatever classes
+remain meet as dense matrices, one number per pair of classes instead of one per pair and movie.
+
+The few pairs that share more are found through their other keys, and correct the totals by the difference it makes.
 """
 
+import math
+from collections.abc import Callable
 from dataclasses import replace
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tastemate.kernels.blocks import Request
-from tastemate.kernels.scoring import class_score
+from tastemate.kernels.blocks import TALLY, Request
+from tastemate.kernels.classes import TALLY_SCHEMA, VOTES_SCHEMA, class_tally, class_votes
+from tastemate.kernels.scoring import Scoring, cosine
 from tastemate.operators.frames import named, stack
 from tastemate.operators.heads import cut_profiles, without_lists
 from tastemate.operators.products import Product
 from tastemate.operators.skew import salted_join
-from tastemate.session import in_parallel
-from tastemate.sources.scratch import materialize
+from tastemate.operators.tiles import in_tiles, row_parts, size_of
+from tastemate.session import Limits, in_parallel
+from tastemate.sources.scratch import materialize, materialize_counted, materialize_measured
 
-_PROBE = ["row", "key", "variant"]
+# Every entry of the other lists carries one value per hit list, which limits their number.
+MAX_CLASS_KEYS = 32
 
 # What is left of a weight after the corrections have cancelled all of it is far below this.
 _NO_WEIGHT = 1e-10
 
+# Two weights of at least this size give a cosine that is not rounded to 0. Sums over smaller ones are not factored.
+_FAINT = 1e-4
+
+# Pairs of classes in one task, so that a lost one is quick to repeat.
+_TILE_PAIRS = 500_000_000
+
 
 def probe_by_classes(product: Product, request: Request, keys: list[int]) -> DataFrame:
-    """One merged record for each probe. All probes are on ``keys``, and their rows hold one of these too."""
+    """One merged record for each probe. All probes are on ``keys``, and their rows hold one of these too.
+
+    A factored sum is that of the cosines before their rounding, so it may differ by half a last decimal per voter.
+    """
     totals = in_parallel(
         product.left.sparkSession,
-        lambda: _between_classes(product, request, keys),
+        lambda: _class_votes(product, request, keys),
         lambda: _corrections(product, request, keys),
     )
-    merged = stack(totals).groupBy(*_PROBE).agg(*named(score=F.sum("weight"), weighted=F.sum("weighted")))
-    record = {"col": F.lit(None).cast("bigint"), request.combine: F.col("weighted") / F.col("score")}
+    merged = stack(totals).groupBy("row", "key").agg(*named(score=F.sum("weight"), weighted=F.sum("weighted")))
+    record = {"col": F.expr("bigint(NULL)"), "variant": F.expr("0L"), request.combine: F.expr("weighted / score")}
     return merged.where(F.col("score") > _NO_WEIGHT).withColumns(record).select(*request.columns)
 
 
-def _with_class(entries: DataFrame, owner: str, traits: list[str], parity: int) -> DataFrame:
-    """Add a ``class`` that owners share if their entries have equal ``traits``. It is even or odd by ``parity``."""
-    content = F.to_json(F.sort_array(F.collect_list(F.struct(*traits)))).cast("binary")
-    owners = materialize(entries.groupBy(owner).agg(content.alias("content")))
-    classes = owners.select("content").distinct().withColumn("class", 2 * F.monotonically_increasing_id() + parity)
-    return materialize(entries.join(salted_join(owners, materialize(classes), "content").drop("content"), owner))
+def tally_by_classes(product: Product, keys: list[int]) -> DataFrame:
+    """The ``TALLY`` of the cosines of a product that has the same users on both sides, one row per ``n_common``."""
+    request = Request(Scoring(cosine, measure=cosine), [], tally=True)
+
+    def counted(times: int, tally: DataFrame) -> DataFrame:
+        return tally.select("n_common", *((times * F.col(name)).alias(name) for name in TALLY[1:]))
+
+    def by_hits_alone() -> DataFrame:
+        """Every pair is in it twice."""
+        users = materialize(_profiles(product.right, "col", "right", keys))
+        return _between_classes(_row_classes(users), users, len(keys), True, class_tally, TALLY_SCHEMA)
+
+    def corrections() -> DataFrame:
+        short = without_lists(product, keys)
+        pointers = replace(short, right=short.right.withColumn("right_value", F.expr("double(NULL)")))
+        return stack([counted(2, short.compute(request)), counted(-2, pointers.compute(request))])
+
+    twice = stack(in_parallel(product.left.sparkSession, by_hits_alone, corrections))
+    halves = (f"sum({name}) {'div' if kind == 'bigint' else '/'} 2 AS {name}" for name, kind in twice.dtypes[1:])
+    return twice.groupBy("n_common").agg(*map(F.expr, halves)).where("n_pairs > 0")
+
+
+def _profiles(entries: DataFrame, owner: str, side: str, keys: list[int], opinion: str = "0d") -> DataFrame:
+    """Per owner of entries on ``keys``: its ``size``, and per key its value in ``vector`` and its ``opinions``."""
+
+    def per_key(value: str) -> Column:
+        return F.expr(f"array({', '.join(f'max(if(key = {key}, {value}, NULL))' for key in keys)})")
+
+    traits = named(size=size_of(entries, side), vector=per_key(f"{side}_value"), opinions=per_key(opinion))
+    return entries.where(F.col("key").isin(keys)).groupBy(owner).agg(*traits).withColumn("content", _content("vector"))
+
+
+def _content(vector: str) -> Column:
+    """What the members of a class have in common, as a value that joins can salt."""
+    return F.expr(f"binary(to_json(struct(size, {vector} AS vector)))")
 
 
-def _between_classes(product: Product, request: Request, keys: list[int]) -> DataFrame:
-    """The totals as if no pair shared another key. Row and column classes differ in parity, so none is "self"."""
-    left, right = (side.where(F.col("key").isin(keys)) for side in (product.left, product.right))
-    row_traits, column_traits = left.drop("row").columns, right.drop("col", request.combine).columns
-    rows, columns = _with_class(left, "row", row_traits, 0), _with_class(right, "col", column_traits, 1)
-    members = named(n_members=F.count("*").cast("double"), **{request.combine: F.avg(request.combine)})
-    classes = Product(
-        materialize(rows.select(F.col("class").alias("row"), *row_traits).distinct()),
-        materialize(columns.groupBy(F.col("class").alias("col"), *column_traits).agg(*members)),
+def _row_classes(rows: DataFrame) -> tuple[DataFrame, dict[bool, int]]:
+    """A stored table of classes, and how many of them have and have not a faint weight."""
+    traits = named(size=F.first("size"), vector=F.first("vector"), n_members=F.count("*"))
+    is_faint = F.expr(f"exists(vector, value -> value != 0 AND abs(value) < {_FAINT}) IS TRUE")
+    classes = rows.groupBy("content").agg(*traits).withColumn("is_faint", is_faint)
+    classes, n = materialize_measured(classes, all=F.count("*"), faint=F.count_if("is_faint"))
+    return classes, {False: n["all"] - n["faint"], True: n["faint"]}
+
+
+def _column_classes(columns: DataFrame, n_keys: int, factored: bool) -> DataFrame:
+    """Classes with their members' mean ``vector``, and per key their total ``opinions``.
+
+    In a factored class, opinions are weighted by how each member's weight compares with the mean.
+    """
+    is_lone = f"size(array_compact(vector)) = 1 AND abs(array_max(vector)) >= {_FAINT}" if factored else "false"
+    shape = _content(f"if({is_lone}, transform(vector, value -> 2 * sign(value)), vector)")
+    members = columns.withColumns({"content": shape, "pull": F.expr(f"if({is_lone}, array_max(vector), 1d)")})
+
+    def per_key(total: str) -> Column:
+        return F.expr(f"array({', '.join(total.format(number) for number in range(n_keys))})")
+
+    traits = named(
+        size=F.first("size"),
+        n_members=F.count("*"),
+        is_mixed=F.expr("min(pull) < max(pull)"),
+        vector=per_key("if(min(pull) < max(pull), avg(vector[{0}]), max(vector[{0}]))"),
+        opinions=per_key("zeroifnull(sum(pull * opinions[{0}]) / avg(pull))"),
+    )
+    return members.groupBy("content").agg(*traits)
+
+
+def _between_classes(
+    row_classes: tuple[DataFrame, dict[bool, int]],
+    columns: DataFrame,
+    n_keys: int,
+    may_factor: bool,
+    function: Callable,
+    schema: str,
+) -> DataFrame:
+    """Apply ``function`` to tiles in which every class of rows meets every class of ``columns`` once."""
+    spark, (rows, n_rows) = columns.sparkSession, row_classes
+    side = max(Limits.of(spark).block_entries // (4 * n_keys), 1)
+
+    def tiles(is_faint: bool) -> DataFrame:
+        classes, n_classes = materialize_counted(_column_classes(columns, n_keys, may_factor and not is_faint))
+        n_shards, n_pairs = max(math.ceil(n_classes / side), 1), n_rows[is_faint] * n_classes
+        n_blocks = row_parts(spark, n_shards, n_rows[is_faint] / side, n_pairs / _TILE_PAIRS)
+        return in_tiles(rows.where(F.col("is_faint") == is_faint), n_blocks, classes, n_shards, function, schema)
+
+    return stack([tiles(False), tiles(True)]) if n_rows[True] else tiles(False)
+
+
+def _class_votes(product: Product, request: Request, keys: list[int]) -> DataFrame:
+    """The totals of each probe as if no pair shared another key, and no column were the row itself."""
+    rows, columns = in_parallel(
+        product.left.sparkSession,
+        lambda: materialize(_profiles(product.terms, "row", "left", keys)),
+        lambda: materialize(_profiles(product.right, "col", "right", keys, request.combine)),
     )
-    scoring = request.scoring._replace(score=partial(class_score, request.scoring.score))
-    votes = classes.compute(request._replace(scoring=scoring, columns=[*_PROBE, "score", request.combine]))
-    sums = named(weight=F.sum(F.abs("score")), weighted=F.sum(F.col("score") * F.col(request.combine)))
-    votes = materialize(votes.groupBy(*_PROBE).agg(*sums).withColumnRenamed("row", "class"))
-    probes = rows.where("left_value IS NULL").select("class", "key", "row")
-    return salted_join(probes, votes, ["class", "key"]).drop("class")
+    votes, may_factor = partial(class_votes, request.scoring.score, keys), request.scoring.measure is cosine
+    totals = _between_classes(_row_classes(rows), columns, len(keys), may_factor, votes, VOTES_SCHEMA)
+    totals = totals.groupBy("content", "key").agg(*named(weight=F.sum("weight"), weighted=F.sum("weighted")))
+    probes = materialize(product.probes.select("row", "key").join(rows.select("row", "content"), "row"))
+    return salted_join(probes, materialize(totals), ["content", "key"]).drop("content")
 
 
 def _corrections(product: Product, request: Request, keys: list[int]) -> DataFrame:
@@ -77,9 +172,9 @@ def _corrections(product: Product, request: Request, keys: list[int]) -> DataFra
 
     left = stack([short.left, materialize(at_own_slot(rows, "row").withColumn("left_value", F.lit(0.0)))])
     right = stack([short.right, materialize(at_own_slot(columns, "col").withColumn("stand_in", F.lit(0)))])
-    wanted = Request(request.scoring, ["row", "col", "variant", "score", "cut_score"])
+    wanted = Request(request.scoring, ["row", "col", "score", "cut_score"])
     cells = materialize(replace(short, left=left, right=right).compute(wanted).where("score != cut_score"))
     opinions = product.right.where(is_cut).select("key", "col", request.combine)
     votes = salted_join(cells, product.probes.select("row", "key"), "row").join(opinions, ["key", "col"])
     differences = "abs(score) - abs(cut_score) AS weight", f"(score - cut_score) * {request.combine} AS weighted"
-    return votes.selectExpr(*_PROBE, *differences)
+    return votes.selectExpr("row", "key", *differences)

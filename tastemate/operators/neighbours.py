@@ -91,9 +91,9 @@ def neighbour_votes(
 
 
 def votes_with_tally(similarity: Similarity, rule: Neighbourhood, targets: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Merged :func:`neighbour_votes`, and from the same pass a tally of all pairs of users who share a movie."""
+    """Merged :func:`neighbour_votes` by the cosine, and a tally of all pairs of users who share a movie."""
     product, request, columns = _poll(similarity, rule, targets, (), merge=True)
-    both = materialize(product.compute(request._replace(tally=True)).toDF(*columns, *TALLY))
+    both = materialize(answer(product, request._replace(tally=True)).toDF(*columns, *TALLY))
     return both.where("n_pairs IS NULL").select(*columns), both.where("n_pairs IS NOT NULL").select(*TALLY)
 
 

@@ -2,7 +2,8 @@
 
 A movie that everyone rated, or a mass of identical accounts, would make nearly every two users meet. In such
 cases a smaller product is searched first, one whose result shows for each row whether it can be trusted. The few
-rows in doubt are then searched again more thoroughly, and at last in full.
+rows in doubt are then searched again more thoroughly, and at last in full. Where popularity has a long tail instead, so
+that no few keys cause the work, each row walks only as much of its lists as its first places need.
 """
 
 from collections.abc import Callable, Sequence
@@ -12,13 +13,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemate.kernels.blocks import Request
-from tastemate.operators.classes import probe_by_classes
+from tastemate.operators.classes import MAX_CLASS_KEYS, probe_by_classes, tally_by_classes
 from tastemate.operators.cones import MAX_CONE_KEYS, search_cones
 from tastemate.operators.frames import stack
 from tastemate.operators.heads import with_heads, without_lists
 from tastemate.operators.products import Product
 from tastemate.operators.ranking import top_per_group
 from tastemate.operators.skew import find_hot_keys, salted_join
+from tastemate.operators.walk import is_walkable, walk_lists
 from tastemate.session import in_parallel
 from tastemate.sources.scratch import materialize, materialize_counted
 
@@ -41,6 +43,8 @@ _CROWD_PER_PLACE = 4
 
 def answer(product: Product, request: Request) -> DataFrame:
     """The result of ``product.compute(request)``, by pruning where that saves work."""
+    if request.tally:
+        return _with_tally(product, request)
     if request.k is None:
         return _probe_all(product, request) if request.probing else product.compute(request)
     if request.k > _MAX_HEAD:
@@ -100,7 +104,15 @@ def _without_hot_lists(product: Product, request: Request) -> DataFrame:
     if len(keys) < 2:
         return _with_short_heads(product, request, _HEAD_FACTORS)
     found, open_rows = search_cones(product, request, keys)
-    return _completed(product, request, found, open_rows, Product.compute)
+    return _completed(product, request, found, open_rows, _from_all_lists)
+
+
+def _from_all_lists(product: Product, request: Request) -> DataFrame:
+    """No list is left to cut away. If they are long all the same, the rows walk only their strongest entries."""
+    if not (_is_crowded(product, request.k) and is_walkable(product, request)):
+        return product.compute(request)
+    walked = walk_lists(product, request)
+    return _completed(product, request, walked.found, walked.open_rows, Product.compute)
 
 
 def _with_short_heads(product: Product, request: Request, factors: Sequence[int]) -> DataFrame:
@@ -108,7 +120,7 @@ def _with_short_heads(product: Product, request: Request, factors: Sequence[int]
     depth = factors[0] * request.k if factors else _MAX_HEAD
     keys = dominant_keys(product, request.scoring.max_cut_lists, _MIN_SAVING * depth) if depth < _MAX_HEAD else []
     if not keys:
-        return product.compute(request)
+        return _from_all_lists(product, request)
     shortened = with_heads(product, keys, depth, request.scoring)
     found = shortened.compute(_with_columns(request, "row", "stand_in"))
     return _settle(product, request, found, "stand_in > 0", partial(_with_short_heads, factors=factors[1:]))
@@ -134,38 +146,58 @@ def _completed(product: Product, request: Request, found: DataFrame, open_rows:
 
 
 def _probe_first_places(product: Product, request: Request) -> DataFrame:
-    """Where lists are long, a probe looks its key up in the row's ``k`` columns instead of walking its list."""
+    """Where lists are long, only rows with a probe are searched, and it looks its key up in their ``k`` columns."""
     if not (_is_crowded(product, request.k) or _hit_keys(product, request)):
         return product.compute(request)
     cells = Request(request.scoring, ["row", "col", "variant", "score", "place"], request.k)
-    chosen = materialize(_first_places(Product(product.terms, product.right), cells))
+    asking = Product(materialize(_terms_of(product, product.probes)), product.right)
+    chosen = materialize(_first_places(asking, cells))
     return salted_join(product.probes, chosen, "row").join(product.right, ["key", "col"]).select(*request.columns)
 
 
+def _terms_of(product: Product, probes: DataFrame) -> DataFrame:
+    return salted_join(product.terms, probes.select("row").distinct(), "row", "left_semi")
+
+
+def _class_keys(product: Product, request: Request) -> list[int]:
+    """The hot keys over which totals are better added up by classes. Only a plain similarity allows it."""
+    is_plain = request.scoring.measure and request.scoring.n_variants == 1
+    few = dominant_keys(product, request.scoring.max_cut_lists, min_length=1) if is_plain else []
+    return few or (dominant_keys(product, MAX_CLASS_KEYS, _CROWD) if is_plain else [])
+
+
+def _with_tally(product: Product, request: Request) -> DataFrame:
+    """A tally shares the pass of the other answers, unless hot keys make it cheaper to prune both apart."""
+    keys = _class_keys(product, request)
+    if not keys:
+        return product.compute(request)
+    steps = [partial(answer, product, request._replace(tally=False))] if request.columns else []
+    pairs = Product(product.terms, product.right.select("key", "col", "right_value"))
+    return stack(in_parallel(product.left.sparkSession, *steps, partial(tally_by_classes, pairs, keys)))
+
+
 def _probe_all(product: Product, request: Request) -> DataFrame:
     """Only a row that both holds and probes a hot key has a score with all of its list."""
-    keys = dominant_keys(product, request.scoring.max_cut_lists, min_length=1)
+    class_keys = _class_keys(product, request) if request.combine else []
+    keys = class_keys or dominant_keys(product, request.scoring.max_cut_lists, min_length=1)
     if not keys:
         return product.compute(request)
     right, is_hot = product.right, F.col("key").isin(keys)
     holders, hot_probes = product.terms.where(is_hot), product.probes.where(is_hot)
 
-    def terms_of(probes: DataFrame) -> DataFrame:
-        return salted_join(product.terms, probes.select("row"), "row", "left_semi")
-
     def ordinary_probes() -> DataFrame:
         return without_lists(product, keys).compute(request)
 
     def hot_probes_of_holders() -> DataFrame:
         probes = hot_probes.join(holders, "row", "left_semi")
-        theirs = Product(materialize(terms_of(probes).unionByName(probes)), right)
-        by_classes = request.combine and theirs.load.work > theirs.load.limits.pruning_products
+        theirs = Product(materialize(_terms_of(product, probes).unionByName(probes)), right)
+        by_classes = class_keys and theirs.load.work > theirs.load.limits.pruning_products
         return probe_by_classes(theirs, request, keys) if by_classes else theirs.compute(request)
 
     def hot_probes_of_others() -> DataFrame:
         probes = materialize(hot_probes.join(holders, "row", "left_anti"))
         cells = Request(request.scoring, ["row", "col", "variant", "score"])
-        partners = materialize(Product(materialize(terms_of(probes)), right).compute(cells))
+        partners = materialize(Product(materialize(_terms_of(product, probes)), right).compute(cells))
         return salted_join(partners, probes, "row").join(right, ["key", "col"]).select(*request.columns)
 
     return stack(in_parallel(right.sparkSession, ordinary_probes, hot_probes_of_holders, hot_probes_of_others))

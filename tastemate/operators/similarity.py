@@ -13,6 +13,7 @@ from tastemate.kernels.blocks import Request
 from tastemate.operators.likes import mark_likes
 from tastemate.operators.matrix import RatingMatrix
 from tastemate.operators.products import Product
+from tastemate.operators.pruning import answer
 from tastemate.operators.skew import find_hot_keys, salted_join
 from tastemate.operators.workload import Workload
 from tastemate.sources.scratch import materialize
@@ -117,7 +118,7 @@ def cosine_of_pairs(matrix: RatingMatrix) -> DataFrame:
 def tally_of_pairs(matrix: RatingMatrix) -> DataFrame:
     """Partial totals of :func:`cosine_of_pairs` by ``n_common``. The pairs never leave the task that finds them."""
     cosine = cosine_similarity(matrix)
-    return cosine.overlaps.compute(Request(scoring.Scoring(cosine.measure, measure=cosine.measure), [], tally=True))
+    return answer(cosine.overlaps, Request(scoring.Scoring(cosine.measure, measure=cosine.measure), [], tally=True))
 
 
 def jaccard_of_pairs(matrix: RatingMatrix, quantile: float = LIKE_QUANTILE) -> DataFrame:

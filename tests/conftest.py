@@ -7,6 +7,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from tastemate.operators import classes, pruning
+from tastemate.operators.products import Product
 from tastemate.session import SETTING_PREFIX, get_session
 from tests import samples
 
@@ -50,6 +52,30 @@ def set_limits(spark: SparkSession) -> Iterator[Callable[..., None]]:
         spark.conf.unset(setting)
 
 
+@pytest.fixture
+def multiplications(monkeypatch: pytest.MonkeyPatch) -> list[tuple[float, bool]]:
+    """The work of each product that was computed, walked or met by classes, and whether its lists were cut."""
+    log, compute, walk_lists, in_tiles = [], Product.compute, pruning.walk_lists, classes.in_tiles
+
+    def recording(product, request):
+        log.append((product.load.work, product.n_cut_lists > 0))
+        return compute(product, request)
+
+    def recording_walk(product, request):
+        walked = walk_lists(product, request)
+        log.append((walked.work, True))
+        return walked
+
+    def recording_tiles(rows, n_blocks, columns, *more):
+        log.append((rows.count() * sum(len(column.vector) for column in columns.collect()), True))
+        return in_tiles(rows, n_blocks, columns, *more)
+
+    monkeypatch.setattr(Product, "compute", recording)
+    monkeypatch.setattr(pruning, "walk_lists", recording_walk)
+    monkeypatch.setattr(classes, "in_tiles", recording_tiles)
+    return log
+
+
 @pytest.fixture(scope="session")
 def small_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")

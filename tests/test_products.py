@@ -11,7 +11,6 @@ from tastemate.kernels.blocks import places
 from tastemate.operators import pruning
 from tastemate.operators.neighbours import Neighbourhood, nearest_neighbours
 from tastemate.operators.predict import ALL_OTHER_RATERS, ALL_RATERS, predict
-from tastemate.operators.products import Product
 from tastemate.operators.recommend import best_audience, recommend_liked_movies, recommend_movies
 from tastemate.operators.similarity import cosine_similarity, jaccard_similarity
 from tastemate.session import in_parallel
@@ -52,19 +51,6 @@ def assert_predictions(spark, matrix, dense: DenseModel, rule: Neighbourhood) ->
     assert_rows(predictions.select("user_id", "movie_id", "prediction"), expected)
 
 
-@pytest.fixture
-def multiplications(monkeypatch):
-    """The work of each product that was computed, and whether its lists were cut."""
-    log, compute = [], Product.compute
-
-    def recording(product, request):
-        log.append((product.load.work, product.n_cut_lists > 0))
-        return compute(product, request)
-
-    monkeypatch.setattr(Product, "compute", recording)
-    return log
-
-
 @settings(deadline=None, derandomize=True)
 @given(
     st.lists(st.lists(st.sampled_from([-1, -0.5, 0, 0, 0.25, 0.25 + 1e-16, 1]), min_size=9, max_size=9), min_size=1),
