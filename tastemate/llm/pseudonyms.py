@@ -10,7 +10,7 @@ in the query plan, so plans and event logs must be guarded like the key.
 """
 
 from collections.abc import Callable
-from datetime import date
+from datetime import date, timedelta
 from functools import partial, reduce
 from hashlib import sha256
 from typing import NamedTuple
@@ -23,12 +23,20 @@ from tastemate.operators.frames import named
 
 FEISTEL_ROUNDS = 10
 
-# The 73,049 days of the years 1900 to 2099, as the product of two radices.
-FIRST_DAY, DAY_RADICES = date(1900, 1, 1), (17, 4297)
+# A date stays within its two centuries, such as 1900 to 2099. The first and the last century of four digits are a pair.
+ERA_YEARS, ERA_START, N_YEARS = 200, 100, 10_000
+
+# The days of a year as 100 * month + day, in the classes that they stay in: those that could be months, the other days
+# of every year, and the leap day. So a date with slashes reads in the same order before and after.
+LEAP_DAY = 229
+_DAYS = [int(f"{date(2001, 1, 1) + timedelta(n):%m%d}") for n in range(365)]
+DAY_CLASSES = ([day for day in _DAYS if day % 100 <= 12], [day for day in _DAYS if day % 100 > 12], [LEAP_DAY])
 
 # Social security numbers have an area of 1 to 899 other than 666, a group of 1 to 99 and a serial of 1 to 9999.
 SSN_RADICES, SSN_UNUSED_AREA = (898, 99, 9999), 666
 
+SHORTEST_IBAN = 15
+
 # So many final digits of a telephone number change, which makes them agree with and without a country code.
 PHONE_DIGITS = 10
 
@@ -97,6 +105,14 @@ def _iban_remainder(value: Column) -> Column:
     return F.aggregate(numbers, F.lit(0), lambda so_far, n: (so_far * F.when(n < 10, 10).otherwise(100) + n) % 97)
 
 
+def _leading_iban(match: Column) -> Column:
+    """The most groups from the beginning that are valid together, or else all of them."""
+    ends = F.sequence(F.size(F.split(match, " ")), F.lit(1))
+    beginnings = F.transform(ends, lambda n: F.call_function("substring_index", match, F.lit(" "), n))
+    valid = F.filter(beginnings, lambda value: (F.length(value) >= SHORTEST_IBAN) & (_iban_remainder(value) == 1))
+    return F.coalesce(F.get(valid, 0), match)
+
+
 def _iban(permute: Permute, value: Column) -> Column:
     """Valid by the remainder modulo 97. The country and all other letters stay."""
     country, account = F.left(value, F.lit(2)), F.substr(value, F.lit(5))
@@ -173,9 +189,12 @@ DATE_LAYOUTS = (
 )
 
 
+def _is_leap(year: Column) -> Column:
+    return year % F.when(year % 100 == 0, 400).otherwise(4) == 0
+
+
 def _date(permute: Permute, value: Column) -> Column:
     """Valid if the calendar has the day. One day gets one pseudonym in every layout."""
-    n_high, n_low = DAY_RADICES
     fields = F.transform(
         F.regexp_extract_all(value, F.lit(r"\w+"), 0),
         lambda field: F.coalesce(field.try_cast("int"), F.array_position(F.lit(MONTHS), field)),
@@ -184,52 +203,73 @@ def _date(permute: Permute, value: Column) -> Column:
     def reading(fields: Column) -> Column:
         readings = []
         for pattern, places, layout in DATE_LAYOUTS:
-            day = F.datediff(F.concat_ws("-", *(fields[at] for at in places)).try_cast("date"), F.lit(FIRST_DAY))
-            valid = value.rlike(f"^{pattern}$") & day.between(0, n_high * n_low - 1)
-            readings.append(F.when(valid, F.struct(*named(day=day, layout=F.lit(layout)))))
+            year, month, day = (fields[at].cast("int") for at in places)
+            exists = F.try_to_date(F.format_string("%04d-%d-%d", year, month, day)).isNotNull()
+            valid = value.rlike(f"^{pattern}$") & exists
+            readings.append(F.when(valid, F.struct(*named(year=year, day=100 * month + day, layout=F.lit(layout)))))
         return F.coalesce(*readings)
 
     def replace(read: Column) -> Column:
-        permuted = permute(F.array(F.floor(read.day / n_low), read.day % n_low), F.lit(list(DAY_RADICES)))
-        day = F.date_add(F.lit(FIRST_DAY), bind(permuted, lambda new: new[0] * n_low + new[1]))
-        return F.when(read.isNotNull(), F.call_function("date_format", day, read.layout))
+        first_year = read.year - F.pmod(read.year - ERA_START, F.lit(ERA_YEARS))
+        era = F.transform(F.sequence(first_year, first_year + ERA_YEARS - 1), lambda year: F.pmod(year, F.lit(N_YEARS)))
+        years = F.filter(era, lambda year: (read.day != LEAP_DAY) | _is_leap(year))
+        classes = F.array(*(F.expr(f"array({', '.join(map(str, days))})") for days in DAY_CLASSES))
+        days = F.filter(classes, lambda days: F.array_contains(days, read.day))[0]
+
+        def written(choices: Column) -> Column:
+            own = F.zip_with(choices, F.array(read.year, read.day), lambda among, n: F.array_position(among, n) - 1)
+            permuted = bind(F.transform(choices, lambda values: F.size(values)), partial(permute, own))
+            picked = F.zip_with(choices, permuted, lambda values, at: values[at])
+            day = bind(picked, lambda new: F.make_date(new[0], F.floor(new[1] / 100), new[1] % 100))
+            return F.call_function("date_format", day, read.layout)
+
+        return F.when(read.isNotNull(), bind(F.array(years, days), written))
 
     return bind(bind(fields, reading), replace)
 
 
 class Kind(NamedTuple):
-    """How a kind of value looks, and the function that gives its pseudonym, or null if it is not valid."""
+    """A kind of value.
+
+    Attributes:
+        pattern: How it looks.
+        replace: Gives its pseudonym, or null if it is not valid.
+        trim: Takes from a match what belongs to the text after the value.
+    """
 
     pattern: str
     replace: Callable[[Permute, Column], Column]
+    trim: Callable[[Column], Column] = F.lit
 
 
 KINDS = {
     "email": Kind(r"[A-Za-z0-9_][\w.%+-]{0,63}+@(?:[A-Za-z0-9-]{1,63}+\.){1,8}[A-Za-z]{2,24}", _email),
-    "iban": Kind(r"[A-Z]{2}\d\d(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [A-Z0-9]{0,2}\d)?)", _iban),
+    "iban": Kind(r"[A-Z]{2}\d\d(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [A-Z0-9]{0,2}\d)?)", _iban, _leading_iban),
     "card": Kind(r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}", _card),
     "ssn": Kind(r"\d{3}-\d\d-\d{4}", _ssn),
     "ipv4": Kind(r"(?<!\d\.)\d{1,3}(?:\.\d{1,3}){3}(?!\.\d)", _ipv4),
     "date": Kind("|".join(dict.fromkeys(pattern for pattern, _, _ in DATE_LAYOUTS)), _date),
     "phone": Kind(
-        r"(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[.-]\d{4}|\+1[ .-]?\d{3}[ .-]?\d{3}[ .-]?\d{4}"
+        r"(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|\+1[ .-]?\d{3}[ .-]?\d{3}[ .-]?\d{4}"
         r"|\+[1-9](?:[ .-]?\(?\d\)?){6,13}\d",
         _phone,
     ),
 }
 
 # A value touches no letter or digit, except that a time may follow a date. The look-ahead dismisses plain words early.
+# A match is the empty place before a candidate, so that the next one may begin inside it.
 _CANDIDATE = (
     r"(?<![A-Za-z0-9])(?![a-z]*+[\s,])"
-    f"(?:{'|'.join(kind.pattern for kind in KINDS.values())})"
-    r"(?:(?![A-Za-z0-9])|(?=T\d\d:))"
+    f"(?=({'|'.join(kind.pattern for kind in KINDS.values())})"
+    r"(?:(?![A-Za-z0-9])|(?=T\d\d:)))"
 )
 
 
 def pseudonymize(docs: DataFrame, key: str) -> DataFrame:
     """Replace the valid values of all ``KINDS`` in ``text``, and add ``pseudonyms``: their ``kind`` and new ``value``.
 
-    Candidates that fail their validation stay as they are, like all other text. A null text stays null and has no
+    Candidates may overlap, so a number beside a value cannot hide it. Of valid ones that overlap, the first is
+    replaced. Those that fail their validation stay as they are, like all other text. A null text stays null and has no
     pseudonyms. As in any permutation, a value may happen to be its own pseudonym.
 
     Texts of any length are read whole, repeated rows each get their result, and an empty table gives no rows. Other
@@ -239,18 +279,47 @@ def pseudonymize(docs: DataFrame, key: str) -> DataFrame:
         raise ValueError("Pseudonyms need a secret key.")
     text = F.col("text").cast("string")
 
-    def examine(value: Column) -> Column:
+    def examine(match: Column) -> Column:
         def of_kind(otherwise: Column, name: str) -> Column:
-            permute = partial(feistel, sha256(f"{name}|{key}".encode()).hexdigest())
-            found = F.struct(*named(kind=F.lit(name), value=KINDS[name].replace(permute, value)))
-            return F.when(value.rlike(f"^(?:{KINDS[name].pattern})$"), found).otherwise(otherwise)
+            kind, permute = KINDS[name], partial(feistel, sha256(f"{name}|{key}".encode()).hexdigest())
 
-        return F.struct(*named(old=value, new=reduce(of_kind, reversed(KINDS), F.lit(None))))
+            def found(old: Column) -> Column:
+                return F.struct(*named(kind=F.lit(name), value=kind.replace(permute, old), length=F.length(old)))
+
+            return F.when(match.rlike(f"^(?:{kind.pattern})$"), bind(kind.trim(match), found)).otherwise(otherwise)
+
+        return reduce(of_kind, reversed(KINDS), F.lit(None))
 
     def rewrite(candidates: Column) -> Column:
-        pseudonyms = F.filter(candidates["new"], lambda new: new["value"].isNotNull())
-        values = F.transform(candidates, lambda candidate: F.coalesce(candidate["new"]["value"], candidate["old"]))
-        changed = F.when(F.size(pseudonyms) > 0, _interleaved(F.split(text, _CANDIDATE), values)).otherwise(text)
-        return F.struct(*named(text=changed, pseudonyms=F.coalesce(pseudonyms, F.array())))
+        # The space in front gives a candidate at the very beginning a stretch before it too.
+        changed = bind(F.split(F.concat(F.lit(" "), text), _CANDIDATE), partial(_rewritten, candidates))
+        unchanged = F.struct(*named(text=text, pseudonyms=F.array()))
+        return F.when(F.exists(candidates["value"], lambda value: value.isNotNull()), changed).otherwise(unchanged)
+
+    return with_fields(docs, bind(F.transform(F.regexp_extract_all(text, F.lit(_CANDIDATE), 1), examine), rewrite))
+
+
+def _rewritten(candidates: Column, stretches: Column) -> Column:
+    """``text, pseudonyms`` from the examined candidates and the text cut where each of them begins."""
+
+    def step(covered: Column, at: Column) -> Column:
+        """The candidate's value if it is taken, and how much from its beginning on is replaced."""
+        is_taken = (covered == 0) & candidates[at]["value"].isNotNull()
+        value = F.when(is_taken, candidates[at].dropFields("length"))
+        return F.struct(*named(new=value, covered=F.when(is_taken, candidates[at]["length"]).otherwise(covered)))
+
+    def carry(log: Column, at: Column) -> Column:
+        """Note how far replacements reach into the next stretch. A string is far cheaper to extend than an array."""
+        reach = step(F.substring_index(log, ",", -1).cast("int"), at)["covered"] - F.length(stretches[at + 1])
+        return F.concat_ws(",", log, F.greatest(reach, F.lit(0)))
+
+    def written(steps: Column) -> Column:
+        def piece(own: Column, at: Column) -> Column:
+            return F.concat_ws("", own["new"]["value"], F.substr(stretches[at + 1], own["covered"] + 1))
+
+        text = F.concat_ws("", F.substr(stretches[0], F.lit(2)), F.transform(steps, piece))
+        return F.struct(*named(text=text, pseudonyms=F.array_compact(steps["new"])))
 
-    return with_fields(docs, bind(F.transform(F.regexp_extract_all(text, F.lit(_CANDIDATE), 0), examine), rewrite))
+    numbers = F.sequence(F.lit(0), F.size(candidates) - 1)
+    covered = F.slice(F.split(F.aggregate(numbers, F.lit("0"), carry), ",").cast("array<int>"), 1, F.size(candidates))
+    return bind(F.transform(covered, step), written)

@@ -1,5 +1,6 @@
 """Ready-made corpus queries over a folder with the Parquet tables ``documents`` and ``benchmark``."""
 
+import logging
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +22,8 @@ from tastemate.llm.tokens import read_tokenizer, tokenize_texts
 from tastemate.operators.frames import named
 from tastemate.session import SETTING_PREFIX
 
+logger = logging.getLogger(__name__)
+
 RANK_FILE = "byte_bpe_50k.tiktoken"
 
 # The vocabulary of packed sequences, which drops white space, and the id that ends a document there.
@@ -53,12 +56,15 @@ def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Show for every document which of its words repeat ten words of a benchmark item, and of which items."""
     found = find_contamination(_texts(spark, sf_dir), read_corpus_table(spark, sf_dir, "benchmark"))
     items = named(n_items=F.size("item_ids").cast("bigint"), items_sha256=F.sha2(F.array_join("item_ids", ","), 256))
-    return found.select("doc_id", "n_words", "n_hit", *items, "contaminated")
+    return found.select("doc_id", "n_words", "n_hit", *items, "contaminated", "spans")
 
 
 def pseudonymized_documents(spark: SparkSession, sf_dir: str, key: str | None = None) -> DataFrame:
     """Give every document with pseudonyms in place of its personal numbers, dates and mailbox names."""
-    changed = pseudonymize(_texts(spark, sf_dir), key or spark.conf.get(KEY_SETTING, TRIAL_KEY))
+    key = key or spark.conf.get(KEY_SETTING, TRIAL_KEY)
+    if key == TRIAL_KEY:
+        logger.warning("Anyone can reverse pseudonyms made with the trial key. Set %s to your own.", KEY_SETTING)
+    changed = pseudonymize(_texts(spark, sf_dir), key)
     return changed.select("doc_id", F.size("pseudonyms").cast("bigint").alias("n_replaced"), "pseudonyms", "text")
 
 
@@ -116,7 +122,7 @@ def license_report(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Cut every document into pieces, and give each its place in a sequence of 2,048 tokens and a checksum of its ids."""
+    """Cut every document into pieces, each with its place in a sequence of 2,048 tokens and a checksum of its ids."""
     definition = read_tokenizer(spark, f"{tokenizer_dir or os.environ['TOKENIZER_DIR']}/{WORD_TOKENIZER_FILE}")
     pieces = cut_documents(tokenize_texts(_texts(spark, sf_dir), definition, END_ID, by_words=True))
     placed = assign_sequences(pieces.withColumn("ids_crc32", F.crc32("packed_ids")).drop("packed_ids"))

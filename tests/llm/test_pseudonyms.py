@@ -1,10 +1,12 @@
 """Pseudonyms keep format, validity and equality. All numbers, addresses and keys here are made up for the test."""
 
+import random
 import re
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import functions as F
 
+from tastemate.llm import queries
 from tastemate.llm.pseudonyms import feistel, pseudonymize
 from tests.llm.corpus import collected, documents, numbered, prose, with_clashes
 
@@ -81,6 +83,44 @@ def test_different_values_stay_different(spark):
     assert all(re.fullmatch(r"(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}", number) for number in new_areas)
 
 
+def test_numbers_beside_a_value_do_not_hide_it(spark):
+    values = ["4111 1111 1111 1111", "BE68 5390 0754 7034", "GB82 WEST 1234 5698 7654 32", "202 555 0143", "1850-03-25"]
+    frames = ["{}", "in 2024 {} was used", "{} 100 EUR", "{0} {0}", "7 {} 1000 2000"]
+    texts = [frame.format(value) for value in values for frame in frames]
+    rows = iter(sorted(pseudonymize(numbered(spark, texts), KEY).collect()))
+    for value in values:
+        found = [next(rows).text for _ in frames]
+        assert found[0] != value and found == [frame.format(found[0]) for frame in frames]
+
+
+def test_cards_in_a_run_of_groups_are_those_of_a_scan_from_the_left(spark):
+    rng = random.Random(0)
+    groups, starts = [f"{rng.randrange(10_000):04}" for _ in range(3000)], []
+    for at in range(len(groups) - 3):
+        if at >= (starts[-1] + 4 if starts else 0) and passes_luhn("".join(groups[at : at + 4])):
+            starts.append(at)
+    texts = [" ".join(groups), "; ".join(" ".join(groups[at : at + 4]) for at in starts)]
+    together, apart = sorted(pseudonymize(numbered(spark, texts), KEY).collect())
+    for at, pseudonym in zip(starts, apart.pseudonyms, strict=True):
+        groups[at : at + 4] = pseudonym.value.split()
+    assert len(starts) > 100 and together.text == " ".join(groups)
+
+
+def test_no_two_dates_collide_in_any_layout(spark):
+    days = [date(1980, 1, 1) + timedelta(n) for n in range(2000)] + [date(year, 2, 29) for year in range(1904, 2100, 4)]
+    slashed = sorted({f"{day:{layout}}" for day in days for layout in ("%m/%d/%Y", "%d/%m/%Y")})
+    years = (1, 99, 100, 1582, 1899, 2100, 9999)
+    remote = [f"{year:04}-{day}" for year in years for day in ("01-01", "10-10", "12-31")]
+    rows = sorted(pseudonymize(numbered(spark, map(", ".join, [slashed, remote])), KEY).collect())
+    assert [len({pseudonym.value for pseudonym in row.pseudonyms}) for row in rows] == [len(slashed), len(remote)]
+    assert shape(rows[1].text) == shape(", ".join(remote))
+
+
+def test_the_trial_key_comes_with_a_warning(spark, small_dir, caplog):
+    queries.pseudonymized_documents(spark, small_dir)
+    assert queries.KEY_SETTING in caplog.text
+
+
 def test_odd_rows(spark, capsys):
     long_text = prose(0, 200_000) + "x" * 100_000
     rows = [(0, None), (1, ""), (2, INVALID), (3, f"{long_text} 192.0.2.17"), *[(None, f"192.0.2.17 {INVALID}")] * 2]
