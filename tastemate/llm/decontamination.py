@@ -5,22 +5,26 @@ document is scanned where it is read, so nothing is shuffled, and each hit is ma
 """
 
 import math
-from collections import defaultdict
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastemate.llm.arrays import raw_texts
+from tastemate.llm.arrays import runs_of_size
 from tastemate.llm.documents import once_per_worker, whole_text, with_fields
-from tastemate.llm.phrases import PhraseFinder, Words
+from tastemate.llm.phrases import Words
+from tastemate.llm.windows import WindowAutomaton
 from tastemate.operators.frames import named, total
 from tastemate.sources.scratch import supersede
 
-# The automaton takes up to 600 bytes for each byte of benchmark text, in every Python worker.
-AUTOMATON_TEXT_BYTES = 512 * 1024
+# The automaton takes about 25 bytes for each byte of benchmark text, in every Python worker.
+AUTOMATON_TEXT_BYTES = 32 * 1024 * 1024
+
+_SLICE_BYTES = 2 * 1024 * 1024
 
 _SPAN_FIELDS = ("first_word", "end_word", "start", "end")
 _SPANS = f"array<struct<{', '.join(f'{name}: bigint' for name in _SPAN_FIELDS)}>>"
@@ -65,41 +69,42 @@ def find_contamination(
         if part:
             found = stored = supersede(stored, found)
         rows = items.where(F.pmod(F.xxhash64("id", "text"), F.lit(n_parts)) == part)
-        rows = [(row.id, bytes(row.text)) for row in rows.select("id", F.col("text").cast("binary")).collect()]
-        finder = once_per_worker(docs.sparkSession, partial(_window_finder, window_words), rows)
+        rows = rows.select("id", F.col("text").cast("binary")).toArrow()
+        finder = once_per_worker(docs.sparkSession, partial(_Finder, window_words), rows)
         found = with_fields(found, _scanner(finder)(whole_text(), "item_ids", "spans"))
     return found.withColumn("contaminated", F.col("n_hit") > 0)
 
 
-def _window_finder(window_words: int, items: list[tuple[str | None, bytes]]) -> PhraseFinder:
-    ids_by_window = defaultdict(set)
-    for item_id, text in items:
-        words = tuple(Words(text).words)
-        for start in range(max(len(words) - window_words, 0) + 1 if words else 0):
-            ids_by_window[words[start : start + window_words]].add(item_id)
-    return PhraseFinder({window: frozenset(ids - {None}) for window, ids in ids_by_window.items()})
+class _Finder:
+    """The benchmark inside a task."""
+
+    def __init__(self, window_words: int, items: pa.Table):
+        self._automaton, self._ids = WindowAutomaton(items["text"], window_words), items["id"].to_pylist()
 
+    def findings(self, texts: pa.Array, item_ids: pa.Array, spans: pa.Array) -> Iterator[dict]:
+        """The hits of one scan, merged with those of earlier parts of the benchmark."""
+        rows = zip(self._automaton.scan(texts), item_ids.to_pylist(), spans.to_pylist())
+        for number, ((n_words, stops, states), ids, found) in enumerate(rows):
+            if len(stops):
+                (lengths, items), text = self._automaton.windows(states), Words(texts[number].as_buffer().to_pybytes())
+                ids = sorted({*ids, *(self._ids[item] for item in items)} - {None})
+                earlier = np.array([(span["first_word"], span["end_word"]) for span in found], np.int64).reshape(-1, 2)
+                runs = _covered_runs(*np.hstack([[stops - lengths, stops], earlier.T]))
+                found = [dict(zip(_SPAN_FIELDS, (*run, *text.original_span(*run)))) for run in runs]
+            n_hit = sum(span["end_word"] - span["first_word"] for span in found)
+            yield {"n_words": n_words, "n_hit": n_hit, "item_ids": ids, "spans": found}
 
-def _scanner(finder: Callable[[], PhraseFinder]) -> Callable:
-    def scan(texts: pa.Array, item_ids: pa.Array, spans: pa.Array) -> pa.Array:
-        rows = zip(raw_texts(texts), item_ids.to_pylist(), spans.to_pylist())
-        return pa.array([_findings(finder(), Words(text), ids, earlier) for text, ids, earlier in rows], _FINDINGS)
+
+def _scanner(finder: Callable[[], _Finder]) -> Callable:
+    def scan(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for columns in batches:
+            for start, stop in runs_of_size(pc.binary_length(columns[0]).to_numpy(), _SLICE_BYTES):
+                yield pa.array(finder().findings(*(column[start:stop] for column in columns)), _FINDINGS)
 
     return F.arrow_udf(scan, f"n_words bigint, n_hit bigint, item_ids array<string>, spans {_SPANS}")
 
 
-def _findings(finder: PhraseFinder, text: Words, item_ids: list[str], spans: list[dict]) -> dict:
-    """The hits of one scan, merged with those of earlier parts of the benchmark."""
-    hits = [*finder.find(text), *((span["first_word"], span["end_word"], frozenset()) for span in spans)]
-    runs: list[list[int]] = []
-    for first, stop in sorted(hit[:2] for hit in hits):
-        if runs and first <= runs[-1][1]:
-            runs[-1][1] = max(runs[-1][1], stop)
-        else:
-            runs.append([first, stop])
-    return {
-        "n_words": len(text),
-        "n_hit": sum(stop - first for first, stop in runs),
-        "item_ids": sorted(set(item_ids).union(*{ids for _, _, ids in hits})),
-        "spans": [dict(zip(_SPAN_FIELDS, (*run, *text.original_span(*run)))) for run in runs],
-    }
+def _covered_runs(firsts: np.ndarray, stops: np.ndarray) -> list[list[int]]:
+    """The maximal runs of words that lie in some of the given ones."""
+    is_hit = (np.bincount(firsts, minlength=stops.max() + 1) - np.bincount(stops)).cumsum() > 0
+    return np.flatnonzero(np.diff(is_hit, prepend=False)).reshape(-1, 2).tolist()

@@ -13,7 +13,7 @@ import numpy as np
 
 from tastemate.llm.arrays import offsets_of
 
-_FOLD = bytes(b if b > 0x7F or bytes([b]).isalnum() else ord(" ") for b in range(256)).lower()
+FOLD = bytes(b if b > 0x7F or bytes([b]).isalnum() else ord(" ") for b in range(256)).lower()
 
 
 class Words:
@@ -21,7 +21,7 @@ class Words:
 
     def __init__(self, raw: bytes):
         self.raw = raw
-        self.words = raw.translate(_FOLD).split()
+        self.words = raw.translate(FOLD).split()
 
     def __len__(self) -> int:
         return len(self.words)
@@ -29,7 +29,7 @@ class Words:
     @cached_property
     def character_spans(self) -> np.ndarray:
         """For each word, its first character and the one after its last, as offsets into the original text."""
-        data = np.frombuffer(self.raw.translate(_FOLD), np.uint8)
+        data = np.frombuffer(self.raw.translate(FOLD), np.uint8)
         edges = np.flatnonzero(np.diff(data != ord(" "), prepend=False, append=False))
         continuation_bytes = np.flatnonzero(data >> 6 == 0b10)
         return (edges - continuation_bytes.searchsorted(edges)).reshape(-1, 2)

@@ -1,5 +1,8 @@
 """Benchmark passages are found whatever their case and punctuation, and located in the original text."""
 
+import random
+import re
+
 import pytest
 
 from tastemate.llm.decontamination import find_contamination
@@ -53,6 +56,37 @@ def test_hits_and_their_offsets(spark, benchmark, automaton_text_bytes):
     assert all(row["contaminated"] == (row["n_hit"] > 0) for row in found)
 
 
+@pytest.mark.parametrize("window_words", [1, 3, 10])
+def test_hits_match_a_search_for_every_window(spark, window_words):
+    rng = random.Random(window_words)
+
+    def text(n_words: int) -> str:
+        return "".join(rng.choice("aAéé7"[: 4 + n_words % 2]) + rng.choice(" -\n") for _ in range(n_words))
+
+    def words(text: str) -> list[bytes]:
+        return re.findall(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", text.encode().lower())
+
+    items, texts = [(item, text(rng.randint(6, 16))) for item in range(12)], [text(n) + "x" for n in range(0, 700, 7)]
+    starts = ((item, words(own), at) for item, own in items for at in range(max(len(words(own)) - window_words, 0) + 1))
+    windows = [(item, own[at : at + window_words]) for item, own, at in starts]
+    benchmark = small_table(spark, items, "item_id bigint, text string")
+    for row in find_contamination(numbered(spark, texts), benchmark, window_words=window_words).collect():
+        own = words(row.text)
+        hits = [(item, at, len(w)) for item, w in windows for at in range(len(own)) if own[at : at + len(w)] == w]
+        hit_words = sorted({at + step for _, at, length in hits for step in range(length)})
+        assert (row.n_words, row.n_hit, row.item_ids) == (len(own), len(hit_words), sorted({str(h[0]) for h in hits}))
+        assert [word for span in row.spans for word in range(span.first_word, span.end_word)] == hit_words
+
+
+def test_a_benchmark_of_megabytes_takes_one_scan(spark, capsys):
+    items = [(item, prose(item, 100)) for item in range(3000)]
+    benchmark = small_table(spark, items, "item_id bigint, text string")
+    found = find_contamination(numbered(spark, [prose(7, 12), prose(2999, 10), prose(5, 9)]), benchmark)
+    assert [(row.n_hit, row.item_ids) for row in sorted(found.collect())] == [(12, ["7"]), (10, ["2999"]), (0, [])]
+    found.explain()
+    assert "parquet" not in capsys.readouterr().out
+
+
 def test_empty_tables(spark, benchmark):
     assert find_contamination(documents(spark, []), benchmark, ["question"]).count() == 0
     assert not find_contamination(numbered(spark, ["some words"]), benchmark.limit(0), ["question"]).first().n_hit
