@@ -28,8 +28,8 @@ LANE_GROUPS = 10_000
 # A group is heavy beyond half of what a lane puts in a shard. This range of shares of a shard bounds their number.
 _HEAVY_SHARES = (1 / 1000, 1 / 16)
 
-# A group that no shard could hold is cut into pieces of this share of a shard.
-_PIECE_SHARE = 1 / 8
+# A group stays whole as long as it overfills a shard of its own by no more than this share.
+MAX_EXCESS = 0.02
 
 # Bytes weigh most in the dot product, so that no shard runs out of them long before the others.
 _WEIGHTS = np.array([16, 1, 1])
@@ -59,9 +59,10 @@ def assign_shards(measured: DataFrame, n_shards: int, lane_groups: int = LANE_GR
     """Add ``shard`` and ``slot``, a row's place in its shard, gapless from 0, to :func:`measure_documents`.
 
     Drop ``text`` first if only the assignment is wanted, since all columns are stored and shuffled. Where the three
-    loads cannot all be even, bytes come first. Only a group with more bytes than a whole shard is split. A group's
-    rows have consecutive slots by ``doc_id``, null first; repeated rows each get their own. Groups of equal weight are
-    placed in the order of their digests, so the result does not depend on the cluster or on the order of the rows.
+    loads cannot all be even, bytes come first. Only a group that overfills a shard by more than ``MAX_EXCESS`` is
+    split, into the fewest pieces that do not. A group's rows have consecutive slots by ``doc_id``, null first; repeated
+    rows each get their own. Groups of equal weight are placed in the order of their digests, so the result does not
+    depend on the cluster or on the order of the rows.
 
     Texts of any length stay whole, and an empty table gives no rows. Other columns pass through, null or not,
     except those that a result of the same name replaces.
@@ -89,7 +90,11 @@ def assign_shards(measured: DataFrame, n_shards: int, lane_groups: int = LANE_GR
 
 
 def write_shards(docs: DataFrame, path: str, n_shards: int, n_tokens: Column | None = None) -> None:
-    """Write a new Parquet folder with a subfolder per shard, whose files hold consecutive slots in order."""
+    """Write a new Parquet folder with a subfolder per shard, whose files hold consecutive slots in order.
+
+    Null texts and repeated rows are written like any others. An empty shard gets no subfolder, and an existing ``path``
+    is an error.
+    """
     rows = materialize(assign_shards(measure_documents(docs, n_tokens), n_shards).drop("digest"))
     in_order = rows.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
     in_order.write.parquet(path, partitionBy="shard")
@@ -112,8 +117,8 @@ def place(loads: np.ndarray, free: np.ndarray) -> np.ndarray:
 def _pieces(groups: DataFrame, shard_bytes: float) -> DataFrame:
     """``digest, piece`` and the loads of what is placed as a whole: a group, or a run of an oversized group's rows."""
     n_rows = F.col("n_rows")
-    run = F.greatest(F.floor(n_rows * (_PIECE_SHARE * shard_bytes) / F.col("size")), F.lit(1))
-    groups = groups.withColumn("run", F.when(F.col("size") > shard_bytes, run).otherwise(n_rows))
+    longest_run = F.greatest(F.floor(n_rows * ((1 + MAX_EXCESS) * shard_bytes) / F.col("size")), F.lit(1))
+    groups = groups.withColumn("run", F.ceil(n_rows / F.ceil(n_rows / longest_run)))
     groups = groups.withColumn("piece", F.explode(F.expr("sequence(0L, (n_rows - 1) div run)")))
     own_rows = F.expr("least(run, n_rows - piece * run)")
     loads = {name: F.col(name) / n_rows * own_rows for name in ("size", "n_tokens")}

@@ -49,6 +49,34 @@ def test_only_a_group_larger_than_a_shard_is_split(spark):
     assert unevenness(rows)["size"] < 0.005
 
 
+@pytest.mark.parametrize(("share", "n_pieces"), [(0.127, 1), (0.135, 2)])
+def test_a_large_group_is_split_into_the_fewest_pieces(spark, share, n_pieces):
+    texts, copied = varied_texts(1500), "a copied text"
+    others = sum(len(text) + 1 for text in texts)
+    rows = assigned(spark, texts + [copied] * round(others * share / (1 - share) / (len(copied) + 1)))
+    assert rows[rows.text == copied].shard.nunique() == n_pieces
+    assert unevenness(rows)["size"] < 0.025
+
+
+def test_placement_is_that_of_sequential_packing_whatever_the_order_of_rows(spark):
+    measured = measure_documents(numbered(spark, varied_texts(300)))
+    rows = sorted(measured.collect(), key=lambda row: row.digest)
+    loads = np.array([(row.size, row.n_tokens, 1) for row in rows]) * 1.0
+    loads /= loads.sum(axis=0) / 3
+    expected, free = {}, np.ones((3, 3))
+    is_heavy = loads.max(axis=1) > 1 / 16
+    for turn, batch in ((1, np.flatnonzero(is_heavy)), (0, np.flatnonzero(~is_heavy))):
+        room = free / free.sum(axis=0) * loads[batch].sum(axis=0)
+        fillers = sorted(batch, key=lambda at: loads[at].sum())[:6]
+        for at in sorted(batch, key=lambda at: -(loads[at, 0] if at in fillers else loads[at].max())):
+            order = [(turn + step) % 3 for step in range(3)]
+            fits = {shard: room[shard] @ (loads[at] * [16, 1, 1]) for shard in order if room[shard, 0] >= loads[at, 0]}
+            shard = max(fits, key=fits.get) if fits else max(order, key=room[:, 0].__getitem__)
+            room[shard], free[shard] = room[shard] - loads[at], free[shard] - loads[at]
+            expected[rows[at].doc_id] = shard
+    assert dict(assign_shards(measured.repartition(5), 3).select("doc_id", "shard").collect()) == expected
+
+
 def test_odd_rows(spark):
     rows = [(1, None), (2, ""), (3, "é"), (3, "é"), (None, "no id"), (4, prose(0, 200_000))]
     docs = with_clashes(documents(spark, rows), "shard", "size")
@@ -66,3 +94,10 @@ def test_files_hold_the_slots_in_order(spark, tmp_path):
     shards = [pq.read_table(tmp_path / "shards" / f"shard={shard}") for shard in range(4)]
     assert all(shard["slot"].to_pylist() == list(range(shard.num_rows)) for shard in shards)
     assert sorted(text for shard in shards for text in shard["text"].to_pylist()) == sorted(texts)
+
+
+def test_writing_odd_and_empty_tables(spark, tmp_path):
+    write_shards(documents(spark, [(None, None), (1, "twice"), (1, "twice")]), str(tmp_path / "odd"), 4)
+    assert sorted(pq.read_table(folder).num_rows for folder in (tmp_path / "odd").glob("shard=*")) == [1, 1, 1]
+    write_shards(documents(spark, []), str(tmp_path / "empty"), 4)
+    assert not list((tmp_path / "empty").glob("shard=*"))
