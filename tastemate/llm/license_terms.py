@@ -40,6 +40,7 @@ LINKING_EXCEPTIONS = ("classpath-exception", "gcc-exception", "linux-syscall-not
 
 _PRECEDENCE = {"or": 1, "and": 2, "with": 3}
 _TOKEN = re.compile(r"[ \t]*([()]|[a-z0-9](?:[a-z0-9.:-]*[a-z0-9])?\+?)", re.IGNORECASE | re.ASCII)
+_OTHER_NAME = re.compile(r"-\d|^licenseref-|-exception|-note$", re.IGNORECASE)
 
 
 class Expression(NamedTuple):
@@ -75,13 +76,18 @@ def parse_expression(text: str, start: int = 0) -> Expression | None:
 
 
 def _tokens(text: str, position: int) -> Iterator[str]:
-    """The tokens up to the first one that cannot continue an expression. Operators are lower-cased."""
+    """The tokens up to the first one that cannot continue an expression. Operators are lower-cased.
+
+    One that is not in capitals may be plain prose, and counts only before something that looks like a licence.
+    """
     wants_operand, depth = True, 0
     while match := _TOKEN.match(text, position):
         token, position = match[1].lower() if match[1].lower() in _PRECEDENCE else match[1], match.end()
         follows_operand = token in _PRECEDENCE or token == ")"
         if follows_operand == wants_operand or (token == ")" and not depth):
             break
+        if token in _PRECEDENCE and not match[1].isupper() and not _names_licence(_TOKEN.match(text, position)):
+            break
         depth += (token == "(") - (token == ")")
         wants_operand = token in _PRECEDENCE or token == "("
         yield token
@@ -89,6 +95,10 @@ def _tokens(text: str, position: int) -> Iterator[str]:
         raise ValueError("The expression is incomplete.")
 
 
+def _names_licence(token: re.Match | None) -> bool:
+    return bool(token) and (token[1] == "(" or family_of(token[1]) != "other" or bool(_OTHER_NAME.search(token[1])))
+
+
 def _postfix(tokens: Iterator[str]) -> Iterator[str]:
     """The shunting-yard algorithm: operators wait on a stack until one that binds no tighter arrives."""
     waiting: list[str] = []

@@ -85,7 +85,8 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     ``kind``, its first ``word`` from 0, its character offsets, and the ``labels`` and ``terms`` it stands for. A tag
     also has its ``expression``; a malformed one has no labels and unknown terms. For the document, ``labels`` are the
     distinct families, sorted, ``terms`` are the most restrictive ones found, and ``score`` is the chance that at
-    least one finding is real. Without findings, as for a null text, the terms are null and the score is 0.
+    least one finding is real. Without findings, as for a null text, the terms are null and the score is 0. A licence
+    that is named outranks the words "all rights reserved".
 
     Texts of any length are read whole, repeated rows each get their result, and an empty table gives no rows. Other
     columns pass through, null or not, except those that a result of the same name replaces.
@@ -118,10 +119,13 @@ def _report(finder: PhraseFinder, text: Words) -> dict:
         else:
             finding |= {"kind": "malformed_tag", "labels": [], "terms": "unknown"}
         findings.append(finding)
+    # "All rights reserved" opens many ordinary licence headers, and decides only where nothing grants any rights.
+    granted = [finding for finding in findings if finding["terms"] != "proprietary"]
+    deciding = granted if any(finding["labels"] for finding in granted) else findings
     return {
         "n_words": len(text),
         "findings": findings,
         "labels": sorted({label for finding in findings for label in finding["labels"]}),
-        "terms": max((finding["terms"] for finding in findings), key=TERMS.index, default=None),
+        "terms": max((finding["terms"] for finding in deciding), key=TERMS.index, default=None),
         "score": 1.0 - math.prod(1 - CONFIDENCE[finding["kind"]] for finding in findings),
     }

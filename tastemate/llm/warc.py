@@ -83,7 +83,7 @@ def resolve_revisits(records: DataFrame, updated_headers: Sequence[str] = UPDATE
 
     * ``resolved``: ``status`` and ``payload`` are now the original's, and ``headers`` are merged.
     * ``validator_mismatch``: the entity tags, the modification times or the payload digests differ.
-    * ``unverified``: the revisit names a validator, but the original has none to compare it with.
+    * ``unverified``: one of the two names a validator, but the other has none to compare it with.
     * ``no_original``: there is no such response, or the revisit lacks a usable URL or date.
 
     Rows that are not resolved keep their own columns. Repeated revisits each get a row, and responses that repeat
@@ -170,7 +170,7 @@ def _outcome(old: Column, new: Column) -> Column:
     # A weak tag also accepts a strong one with the same value, but not the other way round.
     same_version = F.coalesce((new_tag == old_tag) | (new_tag == F.concat(F.lit("W/"), old_tag)), new_time == old_time)
     agree = F.least(same_version, F.upper(new["payload_digest"]) == F.upper(old["payload_digest"]))
-    names_none = F.coalesce(new_tag, new_time, new["payload_digest"]).isNull()
+    names_none = F.coalesce(new_tag, new_time, new["payload_digest"], old_tag, old_time).isNull()
     outcome = F.when(old.isNull(), "no_original").when(agree | names_none, "resolved")
     return outcome.when(~agree, "validator_mismatch").otherwise("unverified")
 

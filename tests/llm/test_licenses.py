@@ -1,8 +1,10 @@
 """Licence phrases, tags and expressions."""
 
+import random
+
 import pytest
 
-from tastemate.llm.license_terms import parse_expression
+from tastemate.llm.license_terms import TERMS, parse_expression
 from tastemate.llm.licenses import scan_licenses
 from tests.llm.corpus import collected, documents, prose, with_clashes
 
@@ -18,6 +20,9 @@ from tests.llm.corpus import collected, documents, prose, with_clashes
         ("GPL-2.0 WITH Font-exception-2.0", "(GPL-2.0 WITH Font-exception-2.0)", "copyleft"),
         ("CC0-1.0 AND LicenseRef-own AND MIT) rest", "((CC0-1.0 AND LicenseRef-own) AND MIT)", "unknown"),
         ("Apache-2.0\nAND GPL-3.0", "Apache-2.0", "permissive"),
+        ("MIT and is free", "MIT", "permissive"),
+        ("MIT with no warranty", "MIT", "permissive"),
+        ("MIT and Artistic-2.0", "(MIT AND Artistic-2.0)", "unknown"),
     ],
 )
 def test_expressions(expression, bracketed, terms):
@@ -25,6 +30,27 @@ def test_expressions(expression, bracketed, terms):
     assert (parsed.text, parsed.terms) == (bracketed, terms)
 
 
+def test_terms_are_the_least_with_which_the_expression_can_be_met():
+    rng, ranks = random.Random(0), {"CC0": 0, "MIT": 1, "MPL": 2, "GPL": 3, "BUSL": 4}
+
+    def expression(depth: int) -> str:
+        if not depth or rng.random() < 0.2:
+            return rng.choice(list(ranks))
+        joined = f"{expression(depth - 1)} {rng.choice(['and', 'or'])} {expression(depth - 1)}"
+        return rng.choice([joined, f"({joined})"])
+
+    for text in (expression(4) for _ in range(500)):
+        # Python's own operators have the same precedence.
+        can_be_met = [eval(text, {name: rank <= accepted for name, rank in ranks.items()}) for accepted in range(5)]
+        assert parse_expression(text).terms == TERMS[can_be_met.index(True)]
+
+
+def test_a_named_licence_outranks_all_rights_reserved(spark):
+    header = "Copyright 2020. All rights reserved.\nSPDX-License-Identifier: "
+    rows = scan_licenses(documents(spark, [(0, header + "BSD-3-Clause"), (1, header + "(")])).collect()
+    assert [row.terms for row in sorted(rows)] == ["permissive", "proprietary"]
+
+
 def test_deep_brackets_need_no_recursion():
     assert parse_expression("(" * 5000 + "MIT" + ")" * 5000).text == "MIT"
 

@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from tastemate.llm.quality import MEASURES, BetaPrior, apply_quality_rules, measure_texts
+from tastemate.llm.quality import MEASURES, BetaPrior, QualityRules, apply_quality_rules, measure_texts
 from tests.llm.corpus import collected, documents, numbered, prose, with_clashes
 
 
@@ -53,5 +53,27 @@ def test_host_verdicts(spark, set_limits, hot_key_rows, capsys):
     assert "Python" not in capsys.readouterr().out
 
 
+def test_host_rates_match_plain_python(spark):
+    rng, good = np.random.default_rng(0), prose(0, 50)
+    hosts = {f"host{number}": rng.random(rng.integers(1, 40)) < rng.beta(2, 3) for number in range(60)}
+    sizes, rates = np.array([(len(failed), failed.mean()) for failed in hosts.values()]).T
+    mean = sizes @ rates / sizes.sum()
+    excess = sizes @ (rates - mean) ** 2 / (mean * (1 - mean)) - 59
+    strength = (sizes @ (1 - sizes / sizes.sum()) - 59) / excess - 1
+    expected = dict(zip(hosts, (sizes * rates + mean * strength) / (sizes + strength)))
+
+    rows = [(0, "too short" if fails else good, None, host) for host, failed in hosts.items() for fails in failed]
+    judged = apply_quality_rules(documents(spark, rows)).collect()
+    assert {row.domain: row.host_rates.any for row in judged} == pytest.approx(expected)
+    assert all(row.kept == (row.n_words == 50 and expected[row.domain] <= 0.5) for row in judged)
+    assert 5 < sum(rate > 0.5 for rate in expected.values()) < 30
+
+
+def test_a_host_rate_at_the_limit_passes(spark):
+    docs = documents(spark, [(0, "too short", None, "host"), (1, prose(0, 50), None, "host")])
+    for limit, rejected in ((0.5, False), (0.49, True)):
+        assert apply_quality_rules(docs, rules=QualityRules(max_host_rate=limit)).first().host_rejected == rejected
+
+
 def test_empty_table(spark):
     assert apply_quality_rules(documents(spark, [])).count() == 0

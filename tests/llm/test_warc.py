@@ -59,6 +59,8 @@ def test_validators_headers_and_odd_records(spark):
             record("weaker", URL, 5, 304, 'ETag: W/"1"'),
             record("by time", URL, 5, 304, "Last-Modified: Monday"),
             record("bare", URL, 5, 304),
+            record("plain", URL + "plain", 0, 200, body=page),
+            record("both bare", URL + "plain", 5, 304),
             record("older tag", URL, 5, 304, 'ETag: "0"', "Last-Modified: Monday"),
             record("other time", URL, 5, 304, "Last-Modified: Friday"),
             record("other digest", URL, 5, 304, 'ETag: "1"', more=["WARC-Payload-Digest: sha1:B"]),
@@ -74,9 +76,9 @@ def test_validators_headers_and_odd_records(spark):
     )
     outcomes = {row["outcome"]: sorted(r["record_id"] for r in rows if r["outcome"] == row["outcome"]) for row in rows}
     assert outcomes == {
-        "resolved": ["bare", "by time", "same", "same", "weaker"],
+        "resolved": ["both bare", "by time", "same", "same", "weaker"],
         "validator_mismatch": ["older tag", "other digest", "other time", "stronger"],
-        "unverified": ["no time"],
+        "unverified": ["bare", "no time"],
         "no_original": ["at once", "no date", "no url"],
     }
     for row in rows:
