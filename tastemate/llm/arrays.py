@@ -1,17 +1,17 @@
 """NumPy helpers for ragged arrays and for hashing words inside tasks."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence, Sized
 from itertools import pairwise
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
 
+Part = TypeVar("Part", bound=Sized)
+
 # Bytes as symbols of words: ASCII white space is 0, and A-Z equal a-z.
 _SYMBOLS = np.array([0 if bytes([b]).isspace() else bytes([b]).lower()[0] + 1 for b in range(256)], np.uint16)
 
-# UTF-8 lead bytes of U+3000 to U+9FFF: Chinese and Japanese, which are written without spaces.
-_UNSPACED_LEADS = (0xE3, 0xE9)
-
 
 def mix(values: np.ndarray) -> np.ndarray:
     """The SplitMix64 scrambler: a bijection on unsigned 64-bit integers whose outputs look independent."""
@@ -47,6 +47,19 @@ def runs_of_size(sizes: np.ndarray, limit: int) -> Iterable[tuple[int, int]]:
     return pairwise([*run_starts(offsets_of(sizes)[:-1] // limit).tolist(), len(sizes)])
 
 
+def in_bundles(parts: Iterable[Part], limit: int, join: Callable[[list[Part]], Part]) -> Iterator[Part]:
+    """Consecutive parts, joined as soon as they have ``limit`` entries between them."""
+    bundle, size = [], 0
+    for part in parts:
+        bundle.append(part)
+        size += len(part)
+        if size >= limit:
+            joined, bundle, size = join(bundle), [], 0
+            yield joined
+    if size:
+        yield join(bundle)
+
+
 def list_array(counts: np.ndarray | Sequence[int], values: np.ndarray | pa.Array) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets_of(counts), pa.int32()), values)
 
@@ -89,16 +102,10 @@ def hash_runs(symbols: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return mix(np.add.reduceat(terms, starts - starts[0]))
 
 
-def hash_words(texts: Sequence[bytes], split_unspaced: bool = False) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of all white-space separated words, with A-Z lower-cased, and the number of words in each text.
-
-    With ``split_unspaced``, every Chinese or Japanese character begins a word too.
-    """
+def hash_words(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all white-space separated words, with A-Z lower-cased, and the number of words in each text."""
     data = np.frombuffer(b" ".join([b"", *texts]), np.uint8)
     symbols = _SYMBOLS.take(data)
     in_word = symbols != 0
-    begins = in_word[1:] > in_word[:-1]
-    if split_unspaced:
-        begins |= (data[1:] >= _UNSPACED_LEADS[0]) & (data[1:] <= _UNSPACED_LEADS[1])
-    starts = np.flatnonzero(begins) + 1
+    starts = np.flatnonzero(in_word[1:] > in_word[:-1]) + 1
     return hash_runs(symbols, starts), np.diff(starts.searchsorted(offsets_of([len(text) + 1 for text in texts])))

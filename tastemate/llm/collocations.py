@@ -1,17 +1,16 @@
 """Phrases whose words occur together more often than apart, by the SON algorithm (Savasere et al., 1995).
 
-The corpus is hashed into a few *shards*. A phrase that occurs ``min_count`` times in all has, in at least one shard, that
-shard's share of ``min_count``. So each shard is mined completely at its lowered support, and the union of what is found
-holds every frequent phrase. A last pass counts just these candidates over the whole corpus, by their exact words.
+The corpus is hashed into a few *shards*. A phrase that occurs ``min_count`` times in all has, in at least one shard,
+that shard's share of ``min_count``. So each shard is mined completely at its lowered support, and the union of what is
+found holds every frequent phrase. A last pass counts just these candidates over the whole corpus, by their exact words.
 
 A shard is what the cluster shuffles at a time, not what one task holds: with a shard per task, the local support would
-soon be 1 and every phrase a candidate. Mining moves four bytes per phrase and no text. Phrases whose fingerprints collide
-can only look more frequent there, so none is lost.
+soon be 1 and every phrase a candidate. Mining moves four bytes per phrase and no text. Phrases whose fingerprints
+collide can only look more frequent there, so none is lost.
 """
 
-from collections.abc import Callable, Iterable, Iterator, Sized
+from collections.abc import Iterator
 from dataclasses import dataclass
-from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +27,6 @@ from tastemate.operators.skew import salted_join
 from tastemate.sources.scratch import materialize, materialize_counted, release
 
 Batches = Iterator[pa.RecordBatch]
-Part = TypeVar("Part", bound=Sized)
 
 UNKNOWN_LANGUAGE = "und"
 
@@ -48,8 +46,8 @@ _COUNTS = pa.schema({"lang": pa.string(), "phrase": pa.binary(), "count": pa.int
 class PhraseMining:
     """What counts as a frequent phrase, and how it is found.
 
-    Texts have A-Z lower-cased and are cut into pieces at ``. , ; : ! ?`` and line breaks, and those into words at spaces
-    and tabs. A phrase is consecutive words of one piece. Overlapping occurrences all count.
+    Texts have A-Z lower-cased and are cut into pieces at ``. , ; : ! ?`` and line breaks, and those into words at
+    spaces and tabs. A phrase is consecutive words of one piece. Overlapping occurrences all count.
 
     Attributes:
         min_count: The occurrences that a phrase needs within one language.
@@ -96,8 +94,8 @@ def score_collocations(phrases: DataFrame, covered_percent: int = 80) -> DataFra
     """``lang, phrase, count, left_count, right_count, n_lang_words, score`` from stored :func:`frequent_phrases`.
 
     A phrase of several words is only as strong as its weakest cut: the one with the lowest ``2 * count / (left_count +
-    right_count)``, in whole millionths, and of those the first. It is left out if a longer frequent phrase around it has
-    ``covered_percent`` of its count.
+    right_count)``, in whole millionths, and of those the first. It is left out if a longer frequent phrase around it
+    has ``covered_percent`` of its count.
     """
     candidates = phrases.withColumn("words", F.split("phrase", " ")).where("size(words) > 1")
     n_words = F.size("words")
@@ -145,19 +143,6 @@ def _exact(count: Column) -> Column:
     return count.cast("decimal(20, 0)")
 
 
-def _in_bundles(parts: Iterable[Part], limit: int, join: Callable[[list[Part]], Part]) -> Iterator[Part]:
-    """Consecutive parts, joined as soon as they have ``limit`` entries between them."""
-    bundle, size = [], 0
-    for part in parts:
-        bundle.append(part)
-        size += len(part)
-        if size >= limit:
-            joined, bundle, size = join(bundle), [], 0
-            yield joined
-    if size:
-        yield join(bundle)
-
-
 def _shortened(hashes: np.ndarray, n_bits: int) -> np.ndarray:
     """Fingerprints: the number of a bucket, and 32 bits that tell the phrases within it apart."""
     return (hashes >> np.uint64(64 - n_bits)).view(np.int64)
@@ -168,7 +153,7 @@ def _locally_frequent(shard: DataFrame, support: int, n_bits: int, mining: Phras
 
     def scatter(batches: Batches) -> Batches:
         found = (hashes for words in word_streams(batches) for _, _, hashes in words.fingerprints(mining.max_words))
-        for hashes in _in_bundles(found, _FINGERPRINTS_AT_ONCE, np.concatenate):
+        for hashes in arrays.in_bundles(found, _FINGERPRINTS_AT_ONCE, np.concatenate):
             prints = _shortened(hashes, n_bits)
             prints.sort()
             # Sightings beyond the support prove nothing more, so a frequent phrase does not crowd its bucket.
@@ -197,7 +182,7 @@ def _candidate_counts(texts: DataFrame, wanted: BloomFilter, n_bits: int, mining
                 yield words.counts(n_words, starts[wanted.matching(_shortened(hashes, n_bits))])
 
     def count(batches: Batches) -> Batches:
-        for counts in _in_bundles(occurrences(batches), _COUNTS_AT_ONCE, pa.concat_tables):
+        for counts in arrays.in_bundles(occurrences(batches), _COUNTS_AT_ONCE, pa.concat_tables):
             sums = counts.group_by(["lang", "phrase"], use_threads=False).aggregate([("count", "sum")])
             yield from sums.rename_columns({"count_sum": "count"}).cast(_COUNTS).to_batches(100_000)
 

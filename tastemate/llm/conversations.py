@@ -1,9 +1,9 @@
 """Finding the faults of chat conversations, and repairing their structure at the least cost.
 
 Turns are ordered, and each is reduced to two letters: its role's initial and its fault. Spark cuts every conversation
-into short spans, which :mod:`tastemate.llm.repair_grammar` parses in full, and then joins the cells of neighbouring spans
-level by level. So the work is linear, and a conversation of any length spreads over the cluster: only its letters ever
-meet in one task, never its texts.
+into short spans, which :mod:`tastemate.llm.repair_grammar` parses in full, and then joins the cells of neighbouring
+spans level by level. So the work is linear, and a conversation of any length spreads over the cluster: only its letters
+ever meet in one task, never its texts.
 """
 
 import hashlib
@@ -39,9 +39,9 @@ class Repair(NamedTuple):
     """The result of :func:`repair_conversations`.
 
     Attributes:
-        report: Per ``conv_id``: ``gaps`` (turn numbers missing between its lowest and highest), the numbers of ``blank``,
-            ``duplicate`` and ``truncated`` turns, ``illegal`` (steps from role to role that are not allowed), and the
-            ``cost`` and ``audit`` of the repair.
+        report: Per ``conv_id``: ``gaps`` (turn numbers missing between its lowest and highest), the numbers of
+            ``blank``, ``duplicate`` and ``truncated`` turns, ``illegal`` (steps from role to role that are not
+            allowed), and the ``cost`` and ``audit`` of the repair.
         turns: The repaired conversations, with each turn's ``position``, gapless from 0, and its ``edit`` letter.
     """
 
@@ -53,10 +53,10 @@ def repair_conversations(turns: DataFrame) -> Repair:
     """Give each conversation of ``conv_id, turn, role, text`` an optional system turn and then whole exchanges.
 
     Turns are ordered by number, null first, and then by role and text. A role counts by its first character. A turn has
-    the first of these faults that applies: it is *blank* if it is all white space, a *duplicate* if its role and text came
-    earlier, as in a repeated row, and *truncated* if it does not end in ``. ! ?``. Blank turns and duplicates are always
-    deleted. Others are kept, deleted or given the role user or assistant, and empty turns may be inserted, at the
-    :data:`tastemate.llm.repair_grammar.COSTS`. Of the cheapest repairs, the one whose audit sorts first is taken.
+    the first of these faults that applies: it is *blank* if it is all white space, a *duplicate* if its role and text
+    came earlier, as in a repeated row, and *truncated* if it does not end in ``. ! ?``. Blank turns and duplicates are
+    always deleted. Others are kept, deleted or given the role user or assistant, and empty turns may be inserted, at
+    the :data:`tastemate.llm.repair_grammar.COSTS`. Of the cheapest repairs, the one whose audit sorts first is taken.
 
     A null role or text counts as empty, and rows with a null id form one conversation. Texts of any length stay whole,
     and an empty table gives no rows. Other columns stay with their turns and are null in inserted ones, except those

@@ -1,52 +1,94 @@
-"""Deciding whether two lines are within an edit distance.
+"""Deciding for many pairs of lines at once whether they are within an edit distance.
 
-Spark's ``levenshtein`` fills a table of length times limit, which is slow for paragraphs and hopeless for a book on
-one line. Most candidates differ in a few words, which one walk along both lines proves; the rest are measured exactly.
+Only the diagonals that such an alignment can touch are computed, a whole column of them at a time as bits (Myers, 1999;
+Hyyrö, 2003). Each pair has a *lane* in one long integer, so a step of the recurrence serves hundreds of pairs. A pair
+leaves as soon as it is over its limit.
 """
 
-_LOOK_AHEAD = 8
-
-# Numbers of words to skip on each side after a mismatch, cheapest first.
-_SKIPS = sorted(((i, j) for i in range(_LOOK_AHEAD) for j in range(_LOOK_AHEAD)), key=lambda s: (max(s), -sum(s)))[1:]
-
-
-def similar_enough(first: str, second: str, min_percent: int) -> bool:
-    """Whether ``1 - distance / longer length`` is at least ``min_percent``, for words joined by single spaces."""
-    limit = max(len(first), len(second)) * (100 - min_percent) // 100
-    if abs(len(first) - len(second)) > limit:
-        return False
-    return _cost_by_words(first.split(" "), second.split(" ")) <= limit or edit_distance(first, second) <= limit
-
-
-def edit_distance(first: str, second: str) -> int:
-    """The Levenshtein distance, a whole column of the table at a time as bits of an integer (Myers, 1999)."""
-    places: dict[str, int] = {}
-    for place, character in enumerate(first):
-        places[character] = places.get(character, 0) | 1 << place
-    column = (1 << len(first)) - 1
-    rises, falls = column, 0
-    for character in second:
-        equal = places.get(character, 0) | falls
-        level = (((equal & rises) + rises) ^ rises) | equal
-        grows = (falls | (level | rises) ^ column) << 1 | 1
-        shrinks = (level & rises) << 1
-        rises, falls = (shrinks | (level | grows) ^ column) & column, grows & level & column
-    return len(second) + rises.bit_count() - falls.bit_count()
-
-
-def _cost_by_words(first: list[str], second: list[str]) -> int:
-    """The cost of one alignment, hence an upper bound: keep equal words, and rewrite the stretches between them."""
-    i = j = cost = 0
-    while i < len(first) and j < len(second):
-        if first[i] == second[j]:
-            i, j = i + 1, j + 1
-            continue
-        in_step = ((a, b) for a, b in _SKIPS if first[i + a : i + a + 2] == second[j + b : j + b + 2])
-        a, b = next(in_step, (1, 1))
-        cost += max(_length(first[i : i + a]), _length(second[j : j + b]))
-        i, j = i + a, j + b
-    return cost + _length(first[i:]) + _length(second[j:])
-
-
-def _length(words: list[str]) -> int:
-    return sum(map(len, words)) + len(words)
+import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
+
+from tastemate.llm.arrays import code_points, offsets_of
+
+# The steps between two looks at the lanes. Their count fits the spare byte that keeps each lane's carries from the
+# next.
+_STEPS = 128
+_LANE_BYTES_AT_ONCE = 4096
+
+# Long lines first try a band of this many diagonals, and then ever wider ones.
+_NARROW_BAND, _BAND_GROWTH = 512, 8
+
+
+def similar_enough(firsts: list[str], seconds: list[str], min_percent: int) -> np.ndarray:
+    """For each pair, whether ``1 - Levenshtein distance / longer length`` is at least ``min_percent``."""
+    pairs = [(a, b) if len(a) >= len(b) else (b, a) for a, b in zip(firsts, seconds, strict=True)]
+    limits = np.array([len(longer) * (100 - min_percent) // 100 for longer, _ in pairs], np.int64)
+    surplus = np.array([len(longer) - len(shorter) for longer, shorter in pairs], np.int64)
+    for number in np.flatnonzero(limits > _NARROW_BAND):
+        pairs[number] = _without_common_ends(*pairs[number])
+
+    is_similar, undecided, band = np.zeros(len(pairs), bool), np.flatnonzero(surplus <= limits), _NARROW_BAND
+    while len(undecided):
+        n_bytes = np.minimum(limits, surplus + band)[undecided] // 8 + 1
+        n_bytes = np.ceil(1.25 ** np.ceil(np.log(n_bytes) / np.log(1.25))).astype(np.int64)
+        for width in np.unique(n_bytes).tolist():
+            alike = undecided[n_bytes == width]
+            for some in np.array_split(alike, min(len(alike), 1 + len(alike) * width // _LANE_BYTES_AT_ONCE)):
+                is_similar[some] = _within([pairs[number] for number in some], limits[some], width)
+        undecided = undecided[~is_similar[undecided] & (surplus + band < limits)[undecided]]
+        band *= _BAND_GROWTH
+    return is_similar
+
+
+def _without_common_ends(longer: str, shorter: str) -> tuple[str, str]:
+    for _ in range(2):
+        n_equal = np.append(code_points(longer[: len(shorter)]) != code_points(shorter), True).argmax()
+        longer, shorter = longer[n_equal:][::-1], shorter[n_equal:][::-1]
+    return longer, shorter
+
+
+def _within(pairs: list[tuple[str, str]], limits: np.ndarray, n_bytes: int) -> np.ndarray:
+    """Whether an alignment within a band of ``8 * n_bytes`` diagonals costs no more than the limit."""
+    lengths = np.array([len(line) for pair in pairs for line in pair])
+    # After its end, a line goes on with symbol 0, which changes no distance. Before its start, 1 matches nothing.
+    symbols = np.append(code_points("".join(line for pair in pairs for line in pair)) + 2, np.uint32([1, 0]))
+    symbols = symbols.astype(np.min_scalar_type(symbols.max()))
+    starts, lengths = offsets_of(lengths)[:-1].reshape(-1, 2).T, lengths.reshape(-1, 2).T
+
+    def read(side: int, lanes: np.ndarray, at: np.ndarray) -> np.ndarray:
+        inside = np.where(at < lengths[side, lanes, None], starts[side, lanes, None] + at, -1)
+        return symbols[np.where(at < 0, -2, inside)]
+
+    distances, bit = lengths[0] - lengths[1], np.arange(8 * n_bytes + 8)
+    n_above = (8 * n_bytes - 1 - distances) // 2
+    goal, is_above = n_above + distances, bit < n_above[:, None]
+    in_band = np.broadcast_to(bit < 8 * n_bytes, is_above.shape)
+    state = np.packbits([in_band & ~is_above, is_above, in_band, bit == goal[:, None]], axis=2, bitorder="little")
+    lanes, step = np.arange(len(pairs)), 0
+    while len(lanes):
+        n_steps = max(min(_STEPS, lengths[1, lanes].max() - step), 1)
+        rows = read(0, lanes, step - n_above[lanes, None] + np.arange(n_steps + len(bit) - 1))
+        columns = read(1, lanes, step + np.arange(n_steps))
+        equal = np.equal(sliding_window_view(rows, len(bit), axis=1).swapaxes(0, 1), columns.T[:, :, None], order="C")
+        *state[:2], kept = _advance(np.packbits(equal, bitorder="little").reshape(n_steps, -1), state)
+        byte, shift = np.divmod(goal[lanes], 8)
+        low, high = (kept[np.arange(len(lanes)), byte + n].astype(np.int64) for n in (0, 1))
+        distances[lanes] += n_steps - ((high << 8 | low) >> shift)
+        step += n_steps
+        goes_on = (distances[lanes] <= limits[lanes]) & (step < lengths[1, lanes])
+        lanes, state = lanes[goes_on], state[:, goes_on]
+    return distances <= limits
+
+
+def _advance(equal: np.ndarray, state: np.ndarray) -> list[np.ndarray]:
+    """Where the last column rises and falls, and how often the distance stayed level along the goal diagonal."""
+    rises, falls, band, goal = (int.from_bytes(lanes.tobytes(), "little") for lanes in state)
+    kept = 0
+    for column in equal:
+        matches = int.from_bytes(column.tobytes(), "little")
+        level = (((matches & rises) + rises) ^ rises | matches | falls) & band
+        grows, below = falls | (level | rises) ^ band, level >> 1
+        rises, falls = level & rises | (below & band | grows) ^ band, below & grows
+        kept += level & goal
+    packed = (value.to_bytes(state[0].size, "little") for value in (rises, falls, kept))
+    return [np.frombuffer(value, np.uint8).reshape(state[0].shape) for value in packed]

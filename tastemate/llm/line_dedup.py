@@ -1,152 +1,99 @@
 """Removing lines that repeat across a corpus, exactly or with small changes.
 
-Lines are normalised and equal ones merged. Each distinct line gets a MinHash fingerprint of its character n-grams, with
-many short blocks. Lines are candidates if any two of their blocks agree: Spark joins them on one, and the task looks
-for a second, so 40 blocks make 780 keys. Candidates are verified by edit similarity, and each connected group of lines
-keeps its first occurrence.
+Lines are normalised and equal ones merged. The others are joined on a sample of their seeds
+(:mod:`tastemate.llm.line_seeds`), bit sketches rule out those that merely share a phrase, and the rest is verified by
+edit similarity. Each connected group of lines keeps its first occurrence.
 """
 
-import sys
-from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cache, partial, reduce
+from functools import partial
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
-import regex
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tastemate.llm import arrays
-from tastemate.llm.documents import bind, hashed, packed, setting, staged_work, text_function, unpacked, whole_text
+from tastemate.llm import arrays, line_seeds
+from tastemate.llm.documents import SLICE_BYTES, bind, hashed, packed, staged_work, text_function, unpacked, whole_text
 from tastemate.llm.edit_distance import similar_enough
-from tastemate.llm.linking import TILE_MEMBERS, close_pairs, connect_buckets, in_blocks
+from tastemate.llm.line_buckets import line_buckets
+from tastemate.llm.line_seeds import folding_table, normalise
+from tastemate.llm.linking import TILE_MEMBERS, connect_buckets
 from tastemate.operators.frames import named
-from tastemate.operators.skew import find_hot_keys, largest_keys, salted_join
-from tastemate.sources.scratch import materialize, materialize_measured, release, supersede
+from tastemate.operators.skew import largest_keys, salted_join
+from tastemate.sources.scratch import materialize, materialize_counted, release, supersede
 
-_SPACE = ord(" ")
+_FINGERPRINTS = "array<struct<line_no: int, digest: binary, node: bigint, bits: binary, slack: float>>"
 
-# N-grams have two characters, and one more beyond each of these line lengths. Short ones survive more edits, but long
-# lines have most of them in common by chance.
-_SHORTEST_GRAM, _GRAM_STEPS = 2, np.array([20, 64, 192, 5120, 20_480])
-
-# An n-gram's hash is cut to this many bits, which leaves room above it for the number of its line in a slice.
-_GRAM_BITS = 40
-_LINES_AT_ONCE = 4096
-
-# By size of n-gram, the MinHashes that one hash function yields: as many bins as such lines leave hardly any empty.
-_N_HASHES, _BINS = 512, (1, 4, 16, 32, 512, 512)
-_MULTIPLIERS = arrays.mix(np.arange(_N_HASHES, dtype=np.uint64)).astype(np.uint32) | np.uint32(1)
-_SCRAMBLER = np.uint32(0x9E3779B1)
-
-# Fingerprints are so quick to compare that the first look at a bucket takes this many tiles of it at once.
-_PIECE_TILES = 32
-
-# Blocks are joined in passes, to keep the shuffle files small: as many as fit in so many rows, but at least two.
-_PASS_ROWS, _MIN_PASS_BLOCKS = 2_000_000, 2
-
-_FINGERPRINTS = "array<struct<line_no: int, digest: binary, prints: array<struct<n: int, bits: binary, keys: binary>>>>"
+# Lines are verified fastest by the thousand, so the tiles of about so many members are confirmed together.
+_MEMBERS_AT_ONCE = 4096
 
 
 @dataclass(frozen=True)
 class FuzzyLines:
-    """Lines are linked by their edit similarity. Fingerprints propose the pairs that are measured.
+    """Two lines are linked if they share a sampled seed, have close sketches and reach an edit similarity.
 
-    A normalised line is its runs of letters, marks and digits, lower-cased and joined by single spaces.
+    All three depend on the two lines alone, whatever else the corpus holds. A normalised line is its runs of letters,
+    marks and digits, lower-cased and joined by single spaces.
 
-    Rewriting words up to an edit similarity of 80% leaves n-grams with a Jaccard similarity near 0.5, and such a pair
-    is proposed 9,998 times in 10,000. That falls to 98% at 0.4 and to under a half at 0.3, which long lines reach if
-    about every seventh character is changed on its own.
+    With the defaults, the first two conditions let through practically all pairs at 80% in which words were rewritten,
+    added or cut, and 19 in 20 of those with every fifth character replaced. They miss more where single characters are
+    inserted and dropped all along a line: 1 in 50 at one edit in ten characters, and about half at one in five.
 
     Attributes:
         min_percent: The lowest edit similarity, ``1 - distance / longer length``, of linked normalised lines. Below
-            80, raise ``blocks`` and ``max_flipped`` too.
-        blocks: The blocks of a fingerprint, from 2 to 256. Each agrees with the square of the Jaccard similarity.
-        max_flipped: The share of bits in which the fingerprints of proposed lines may differ. Half of
-            ``1 - Jaccard similarity`` is to be expected.
+            80, raise ``n_seeds`` and lower ``min_correlation`` too.
+        n_seeds: About how many seeds a line is joined on.
+        min_correlation: That of the bits of close sketches.
         tile_members: See :func:`tastemate.llm.linking.connect_buckets`.
     """
 
     min_percent: int = 80
-    blocks: int = 40
-    max_flipped: float = 0.35
-    tile_members: int = TILE_MEMBERS
-
-    @property
-    def max_distance(self) -> int:
-        return int(_N_HASHES * self.max_flipped)
-
-    def prints(self, lines: list[str]) -> pa.Array:
-        """Per non-empty normalised line, ``n, bits, keys``: a bit of each MinHash of its n-grams, and its blocks.
-
-        A line gets a second entry if the longest line that it can be linked to has longer n-grams.
-        """
-        lengths = np.array([len(line) for line in lines])
-        own, longest = (_GRAM_STEPS.searchsorted(n) for n in (lengths, lengths * 100 // max(self.min_percent, 1)))
-        counts = longest - own + 1
-        sizes = _SHORTEST_GRAM + arrays.ranges(own, counts)
-        hashes = min_hashes([lines[number] for number in np.repeat(np.arange(len(lines)), counts)], sizes)
-        keys = arrays.mix(hashes.view(np.uint64)[:, : self.blocks]).astype(np.uint16)
-        bits = np.packbits((hashes * _SCRAMBLER).view(np.int32) < 0, axis=1)
-        fields = {"n": sizes.astype(np.int32), "bits": arrays.binary_array(bits), "keys": arrays.binary_array(keys)}
-        return arrays.list_array(counts, arrays.struct_array(**fields))
+    n_seeds: int = 36
+    min_correlation: float = 0.2
+    tile_members: int = 4 * TILE_MEMBERS
 
     def fingerprints(self, folding: np.ndarray, texts: pa.Array) -> pa.Array:
-        """Per text, ``line_no, digest, prints`` of each line that is not empty once normalised."""
+        """Per text, ``line_no, digest, node, bits, slack`` of each line that is not empty once normalised."""
         texts = arrays.decoded_texts(texts)
         offsets = arrays.offsets_of([text.count("\n") + 1 for text in texts])
         lines = normalise(folding, "\n".join(texts))
         filled = np.flatnonzero([bool(line) for line in lines])
-        lines = [line for line in lines if line]
-        prints = [self.prints(lines[start : start + _LINES_AT_ONCE]) for start in range(0, len(lines), _LINES_AT_ONCE)]
-        kind = pa.list_(pa.struct({"n": pa.int32(), "bits": pa.binary(), "keys": pa.binary()}))
-        counts = np.diff(filled.searchsorted(offsets))
+        lines, counts = [line for line in lines if line], np.diff(filled.searchsorted(offsets))
+        (digests, nodes), (bits, slack) = _identities(lines), line_seeds.sketches(lines, self.min_correlation)
         found = arrays.struct_array(
             line_no=(filled - np.repeat(offsets[:-1], counts)).astype(np.int32),
-            digest=pa.array((xxhash.xxh3_128_digest(line.encode()) for line in lines), pa.binary()),
-            prints=pa.chunked_array(prints, kind).combine_chunks(),
+            digest=arrays.binary_array(digests),
+            node=nodes,
+            bits=arrays.binary_array(bits),
+            slack=slack,
         )
         return arrays.list_array(counts, found)
 
-    def close_members(self, block: pa.Table) -> pa.Table:
-        """``bucket, node, centre`` for members of a bucket that share a later key and have close fingerprints.
-
-        Where few share the key, each pair becomes a bucket of its own, at the last two keys that it agrees on, so that
-        it is measured once. Where many do, they stay in their bucket, with the lowest close member that was met as the
-        centre. Salted buckets, and keys with too many members to compare here, keep all members.
-        """
-        block = block.take(np.argsort(block["node"].to_numpy()))
-        bucket, salt, node, key_no = (block[name].to_numpy() for name in ("bucket", "salt", "node", "key_no"))
-        bits, keys = _matrix(block["bits"], np.uint64), _matrix(block["keys"], np.uint16)
-        bucket_no = np.unique(bucket, return_inverse=True)[1] << 16
-        wanted, paired, centre, pairs = salt >= 0, np.zeros(len(node), bool), node.copy(), [np.empty((2, 0), int)]
-        slack = np.full(len(node), self.max_distance / 2)
-        for later, values in enumerate(keys.T.copy()):
-            rows = np.flatnonzero(key_no < later)
-            rows, firsts, sizes = _sharing(rows, bucket_no[rows] | values[rows])
-            compare = partial(close_pairs, bits.take(rows, axis=0), slack, firsts)
-            many, too_many = sizes > self.tile_members, sizes > _PIECE_TILES * self.tile_members
-            for a, b, _ in compare(np.where(many, 0, np.arange(len(rows)) - firsts)):
-                a, b = rows[a], rows[b]
-                agreeing = (keys[a] == keys[b]) & (np.arange(keys.shape[1]) > key_no[a, None])
-                pairs.append(np.stack([a, b])[:, agreeing.sum(axis=1) == 1])
-            wanted[rows[too_many]] = True
-            # Most copies are close to the first member with their key, and need not meet the others.
-            for counts in (1, np.where(too_many, 0, sizes)) if many.any() else ():
-                for a, b, _ in compare(np.where(many & ~paired[rows], counts, 0)):
-                    a, b = rows[a[a != b]], rows[b[a != b]]
-                    paired[a] = paired[b] = True
-                    np.minimum.at(centre, np.maximum(a, b), node[np.minimum(a, b)])
-        a, b = node[np.hstack(pairs)]
-        own = arrays.mix(arrays.mix(a.astype(np.uint64)) + b.astype(np.uint64)).view(np.int64)
-        found = np.hstack([np.stack([bucket, node, centre])[:, wanted | paired], [own, a, b]])
-        return pa.table(list(found), ["bucket", "node", "centre"])
-
-    def matches(self, first: str, second: str) -> bool:
-        return similar_enough(first, second, self.min_percent)
+    def seeds(self, folding: np.ndarray, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The sampled seeds of the distinct lines of some texts, each with its line's length and node."""
+        lines = [line for line in dict.fromkeys(normalise(folding, "\n".join(arrays.decoded_texts(texts)))) if line]
+        seeds, line_no = line_seeds.seeds(lines, self.n_seeds, self.min_percent)
+        return seeds, np.array([len(line) for line in lines])[line_no], _identities(lines)[1][line_no]
+
+    def matches(self, firsts: np.ndarray, seconds: np.ndarray) -> np.ndarray:
+        """Which pairs of normalised lines are linked."""
+        is_linked = similar_enough(firsts, seconds, self.min_percent)
+        similar = np.flatnonzero(is_linked)
+        for start, stop in arrays.runs_of_size([len(line) for line in firsts[similar]], SLICE_BYTES):
+            some = similar[start:stop]
+            is_linked[some] = self._are_proposed(firsts[some].tolist(), seconds[some].tolist())
+        return is_linked
+
+    def _are_proposed(self, *sides: list[str]) -> np.ndarray:
+        """Merged buckets bring further pairs together, depending on the other lines. Those must not count."""
+        (bits, slack), (other_bits, other_slack) = (line_seeds.sketches(side, self.min_correlation) for side in sides)
+        (seeds, pair), (others, other_pair) = (line_seeds.seeds(side, self.n_seeds, self.min_percent) for side in sides)
+        is_shared = pd.Index(seeds.view(np.int64) + pair).isin(others.view(np.int64) + other_pair)
+        is_close = np.bitwise_count(bits ^ other_bits).sum(axis=1) <= slack + other_slack
+        return is_close & (np.bincount(pair[is_shared], minlength=len(is_close)) > 0)
 
 
 def dedup_lines(docs: DataFrame, method: FuzzyLines = FuzzyLines()) -> DataFrame:
@@ -177,93 +124,26 @@ def dedup_lines(docs: DataFrame, method: FuzzyLines = FuzzyLines()) -> DataFrame
     )
 
 
-@cache
-def folding_table() -> np.ndarray:
-    """For each code point: its lower case if it is a letter, mark or digit, else a space. Line feeds stay."""
-    table = np.full(sys.maxunicode + 1, _SPACE, np.uint32)
-    for run in regex.finditer(r"[\p{L}\p{M}\p{N}\n]+", "".join(map(chr, range(len(table))))):
-        table[run.start() : run.end()] = [ord(character.lower()[0]) for character in run[0]]
-    return table
-
-
-def normalise(folding: np.ndarray, text: str) -> list[str]:
-    """The normalised form of each line of a text."""
-    folded = folding.take(arrays.code_points(text))
-    wanted = folded != _SPACE
-    wanted[1:] |= folded[:-1] > _SPACE
-    return [line.rstrip(" ") for line in folded[wanted].tobytes().decode("utf-32-le").split("\n")]
-
-
-def min_hashes(lines: list[str], sizes: np.ndarray) -> np.ndarray:
-    """``[line, bin]``: the lowest hash in each bin among the line's n-grams, of ``sizes[line]`` characters each.
-
-    N-grams reach over both ends of their line. Repeats count as new ones, so that every character has equal weight.
-    """
-    lowest = np.empty((len(lines), _N_HASHES), np.uint32)
-    for size in np.unique(sizes).tolist():
-        numbers = np.flatnonzero(sizes == size)
-        grams, counts = _gram_hashes([lines[number] for number in numbers], size)
-        n_bins = _BINS[size - _SHORTEST_GRAM]
-        cells = np.repeat(n_bins * np.arange(len(numbers)), counts)
-        found = np.full((_N_HASHES // n_bins, len(numbers), n_bins), 2**32 - 1, np.uint32)
-        for multiplier, bins in zip(_MULTIPLIERS, found):
-            products = grams * multiplier
-            np.minimum.at(bins.ravel(), cells + (products >> np.uint32(33 - n_bins.bit_length())), products)
-        lowest[numbers] = found.transpose(1, 0, 2).reshape(len(numbers), -1)
-    return lowest
-
-
-def _gram_hashes(lines: list[str], size: int) -> tuple[np.ndarray, list[int]]:
-    """A hash of each n-gram with the number of its repeat in the line, and the number of n-grams in each line."""
-    points = arrays.code_points(("\n" * (size - 1)).join(["", *lines, ""]))
-    counts = [len(line) + size - 1 for line in lines]
-    grams = np.zeros(sum(counts), np.uint64)
-    for place, factor in enumerate(arrays.mix(np.arange(size, dtype=np.uint64))):
-        grams += points[place : place + len(grams)] * factor
-    grams >>= np.uint64(64 - _GRAM_BITS)
-    grams |= np.repeat(np.arange(len(lines), dtype=np.uint64) << np.uint64(_GRAM_BITS), counts)
-    grams.sort()
-    repeats = arrays.ranges(0, np.diff(arrays.run_starts(grams), append=len(grams))).astype(np.uint64)
-    return arrays.mix((grams << np.uint64(64 - _GRAM_BITS)) + repeats).astype(np.uint32), counts
-
-
-def _matrix(values: pa.ChunkedArray, kind: type) -> np.ndarray:
-    """Binary values of one length as rows of numbers."""
-    joined = pc.binary_join(arrays.list_array([len(values)], values.combine_chunks()), pa.scalar(b"", values.type))
-    return np.frombuffer(joined[0].as_buffer(), kind).reshape(len(values), -1)
-
-
-def _sharing(rows: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The rows whose key is not unique, ordered by key and row, each with the start and the size of its run."""
-    shift = int(rows.max(initial=0)).bit_length()
-    entries = np.sort(keys << shift | rows)
-    sizes = np.diff(arrays.run_starts(entries >> shift), append=len(rows))
-    rows, sizes = entries[np.repeat(sizes > 1, sizes)] & (1 << shift) - 1, sizes[sizes > 1]
-    return rows, np.repeat(arrays.offsets_of(sizes)[:-1], sizes), np.repeat(sizes, sizes)
+def _identities(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Each line's 128-bit digest, which tells equal lines, and 63 bits of it as its node among the similar ones."""
+    digests = np.frombuffer(b"".join(xxhash.xxh3_128_digest(line.encode()) for line in lines), "<u8").reshape(-1, 2)
+    return digests, (digests[:, 0] >> 1).view(np.int64)
 
 
 def _removals(docs: DataFrame, method: FuzzyLines) -> DataFrame:
     """A stored table ``owner, removed`` with the numbers of the lines that each document loses."""
     fingerprints = text_function(partial(method.fingerprints, folding_table()), _FINGERPRINTS)
-    place = F.struct("owner", "line_no")
+    place, sketch = F.struct("owner", "line_no"), ["node", "bits", "slack"]
     with staged_work(docs.sparkSession) as keep:
         occurrences = materialize(docs.select("owner", F.inline(fingerprints("text"))))
-        lines = occurrences.groupBy("digest").agg(*named(first=F.min(place), n=F.count("*"), prints=F.first("prints")))
-        lines = lines.withColumn("line", F.monotonically_increasing_id())
-        lines, n = materialize_measured(lines, prints=F.sum(F.size("prints")))
-        occurrences = supersede(occurrences, occurrences.drop("prints"))
-        # Each fingerprint is a node. N-grams have fewer than 16 characters.
-        nodes = lines.select("digest", "first", "line", F.inline("prints")).withColumn("node", F.expr("16 * line + n"))
-        # These rows have a small, fixed size, so Spark need not measure its Arrow batch after each of them.
-        with setting(docs.sparkSession, "spark.sql.execution.arrow.maxBytesPerBatch", str(2**31 - 1)):
-            passes = [materialize(part) for part in _joined_in_passes(nodes, n["prints"] or 0, method)]
-        members = reduce(DataFrame.union, passes)
-        found = materialize(members.selectExpr("explode(array(node, centre)) AS node").distinct())
-        candidates = materialize(nodes.drop("n", "keys").join(hashed(found), "node", "semi"))
-        members = materialize(members.union(_same_line(candidates)))
-        release(found, *passes)
-        items = materialize(_with_content(candidates, docs, method))
-        labels = connect_buckets(members, items, method.matches, method.tile_members)
+        figures = named(first=F.min(place), n=F.count("*"), **{name: F.first(name) for name in sketch})
+        lines, n_lines = materialize_counted(occurrences.groupBy("digest").agg(*figures))
+        occurrences = supersede(occurrences, occurrences.drop(*sketch))
+        seeding = partial(method.seeds, folding_table())
+        members = line_buckets(docs, lines, seeding, n_lines * method.n_seeds, method.min_percent)
+        candidates = materialize(lines.join(hashed(members.select("node")), "node", "semi"))
+        items = materialize(_with_content(candidates, docs))
+        labels = connect_buckets(members, items, method.matches, method.tile_members, _MEMBERS_AT_ONCE)
         release(members, items)
 
         keepers = labels.join(candidates, "node").groupBy("component").agg(F.min("first").alias("keeper"))
@@ -275,37 +155,7 @@ def _removals(docs: DataFrame, method: FuzzyLines) -> DataFrame:
         return keep(materialize(later.groupBy("owner").agg(F.sort_array(F.collect_set("line_no")).alias("removed"))))
 
 
-def _joined_in_passes(nodes: DataFrame, n_nodes: int, method: FuzzyLines) -> Iterator[DataFrame]:
-    """The members of all buckets, a few blocks at a time. The last block has no later one to be combined with."""
-    step, last = max(_PASS_ROWS // max(n_nodes, 1), _MIN_PASS_BLOCKS), method.blocks - 1
-    for start in range(0, last, step):
-        rest = nodes.withColumn("keys", F.substring("keys", 1 + 2 * start, 2 * method.blocks))
-        yield _joined_on_blocks(rest, n_nodes, range(start, min(start + step, last)), method)
-
-
-def _joined_on_blocks(nodes: DataFrame, n_nodes: int, numbers: range, method: FuzzyLines) -> DataFrame:
-    """Join on the blocks with these numbers, with which ``keys`` begins."""
-    blocks = [F.xxhash64(F.lit(no), "n", F.substring("keys", 1 + 2 * at, 2)) for at, no in enumerate(numbers)]
-    members = nodes.select("node", "bits", "keys", F.posexplode(F.array(*blocks)).alias("key_no", "bucket"))
-    if hot := find_hot_keys(members, "bucket"):
-        members = hot.salt(members).withColumn("salt", F.when(hot.matches, F.col("salt")).otherwise(-1))
-    else:
-        members = members.withColumn("salt", F.lit(-1))
-
-    def close_members(block: pa.Table) -> pa.Table:
-        return method.close_members(block)
-
-    schema = "bucket bigint, node bigint, centre bigint"
-    return in_blocks(members, ["bucket", "salt"], n_nodes * len(numbers), close_members, schema)
-
-
-def _same_line(candidates: DataFrame) -> DataFrame:
-    """A bucket for each line with several fingerprints among the candidates, which joins their groups."""
-    lines = candidates.groupBy("line").agg(F.collect_list("node").alias("nodes")).where("size(nodes) > 1")
-    return lines.selectExpr("xxhash64(line) AS bucket", "explode(nodes) AS node", "array_min(nodes) AS centre")
-
-
-def _with_content(candidates: DataFrame, docs: DataFrame, method: FuzzyLines) -> DataFrame:
+def _with_content(candidates: DataFrame, docs: DataFrame) -> DataFrame:
     """Fetch the normalised text of each candidate line from the document in which it first occurs."""
     folding = folding_table()
 
@@ -315,8 +165,8 @@ def _with_content(candidates: DataFrame, docs: DataFrame, method: FuzzyLines) ->
     def picked(lines: Column) -> Column:
         return F.transform("wanted", lambda entry: entry.withField("line", lines[entry.line_no]))
 
-    entries = F.collect_list(F.struct("node", "bits", "first.line_no")).alias("wanted")
+    entries = F.collect_list(F.struct("node", "bits", "slack", "first.line_no")).alias("wanted")
     owners = docs.join(hashed(materialize(candidates.groupBy("first.owner").agg(entries))), "owner")
     lines = owners.select(F.inline(bind(F.split("text", "\n"), picked))).dropDuplicates(["node"])
     content = text_function(normalised, "string")("line")
-    return lines.select("node", "bits", *named(content=content, slack=F.lit(method.max_distance / 2)))
+    return lines.select("node", "bits", "slack", content.alias("content"))

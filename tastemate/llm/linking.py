@@ -12,7 +12,6 @@ pair in every bucket would give.
 
 import math
 from collections.abc import Callable, Iterator
-from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -24,9 +23,9 @@ from tastemate.operators.components import component_roots
 from tastemate.operators.frames import named
 from tastemate.operators.skew import largest_keys, salted_join
 from tastemate.session import shuffle_partitions
-from tastemate.sources.scratch import materialize, materialize_measured, scratch_scope, supersede
+from tastemate.sources.scratch import materialize, materialize_counted, materialize_measured, scratch_scope, supersede
 
-Matches = Callable[[Any, Any], bool]
+Matches = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 # The members on each side of a tile. Every part of a bucket is sent to many tiles, so a bucket that would have more
 # than _PARTS gets larger tiles, up to a limit.
@@ -37,15 +36,18 @@ _BLOCK_ROWS = 400_000
 _PAIRS_AT_ONCE = 65_536
 
 
-def connect_buckets(members: DataFrame, items: DataFrame, matches: Matches, tile_members: int) -> DataFrame:
+def connect_buckets(
+    members: DataFrame, items: DataFrame, matches: Matches, tile_members: int, n_at_once: int = 16
+) -> DataFrame:
     """A stored table ``node, component`` for all ``items``, where matching members of a bucket are connected.
 
     Args:
         members: A stored table ``bucket, node, centre``. Nodes are numbers from 0 up.
         items: A stored table ``node, content, bits, slack`` with a row for each node of ``members``. Two items are
             never linked if their ``bits`` differ in more places than their ``slack`` adds up to.
-        matches: Decides from two contents, strings or arrays, whether their items are linked.
+        matches: Decides from two arrays of contents which of those pairs of items are linked.
         tile_members: Bounds the work of one task. It does not change the result.
+        n_at_once: About how many members of small tiles, and how many pairs, are confirmed together.
     """
     with scratch_scope(members.sparkSession) as keep:
         labels = items.selectExpr("node", "node AS component")
@@ -62,7 +64,8 @@ def connect_buckets(members: DataFrame, items: DataFrame, matches: Matches, tile
             hot = largest_keys(buckets, "bucket", "size")
             members = supersede(labelled, salted_join(labelled, buckets, "bucket", hot=hot))
             tiles = _tiles(members.join(items.select("node", "bits", "slack"), "node"), last_part)
-            labels = supersede(labels, _merged(labels, _links_in_tiles(tiles, n["entries"], items, matches)))
+            links = _links_in_tiles(tiles, n["entries"], items, matches, n_at_once)
+            labels = supersede(labels, _merged(labels, links))
             if n["parts"] == 1:
                 break
             members = members.where("n_parts > 1")
@@ -93,7 +96,7 @@ def _confirmed_stars(members: DataFrame, items: DataFrame, matches: Matches) ->
     """The distinct edges from a member ``a`` to a centre ``b`` that match. A centre may have any number of them."""
 
     def confirm(firsts: pa.Array, seconds: pa.Array) -> pa.Array:
-        return pa.array(map(matches, *(side.to_numpy(zero_copy_only=False) for side in (firsts, seconds))), pa.bool_())
+        return pa.array(matches(*(side.to_numpy(zero_copy_only=False) for side in (firsts, seconds))))
 
     edges = materialize(members.where("node != centre").selectExpr("node AS a", "centre AS b").distinct())
     contents, hot = items.select("node", "content"), largest_keys(edges.groupBy("b").count(), "b", "count")
@@ -136,7 +139,7 @@ def _tiles(members: DataFrame, last_part: str) -> DataFrame:
     return members.selectExpr("node", "component", turn, "bits", "slack", f"inline({roles}) AS (tile, seeks)")
 
 
-def _links_in_tiles(tiles: DataFrame, n_entries: int, items: DataFrame, matches: Matches) -> DataFrame:
+def _links_in_tiles(tiles: DataFrame, n_entries: int, items: DataFrame, matches: Matches, n_at_once: int) -> DataFrame:
     """Links ``a, b`` between components. Contents are fetched only for the members that their sketches leave in."""
 
     def still_possible(block: pa.Table) -> pa.Table:
@@ -145,20 +148,23 @@ def _links_in_tiles(tiles: DataFrame, n_entries: int, items: DataFrame, matches:
             wanted[rows] = wanted[partners] = True
         return block.filter(wanted).drop_columns("block")
 
-    def spanning_links(tile: pa.Table) -> pa.Table:
-        tile, links = _in_order(tile), []
-        content, component = tile["content"].to_numpy(), tile["component"].to_numpy().copy()
-        for rows, partners, distances in _open_pairs(tile):
-            nearest_first = np.column_stack([rows, partners])[distances.argsort()]
-            for a, b in nearest_first[np.not_equal(*component[nearest_first.T])].tolist():
-                if component[a] != component[b] and matches(content[a], content[b]):
-                    links.append((component[a], component[b]))
-                    component[component == component[a]] = component[b]
+    def spanning_links(lot: pa.Table) -> pa.Table:
+        lot, links = _in_order(lot), []
+        content, component = lot["content"].to_numpy(), lot["component"].to_numpy().copy()
+        for rows, partners, distances in _open_pairs(lot):
+            waiting = np.stack([rows, partners])[:, distances.argsort()]
+            while (waiting := waiting[:, np.not_equal(*component[waiting])]).size:
+                nearest, waiting = waiting[:, :n_at_once], waiting[:, n_at_once:]
+                for a, b in nearest.T[matches(*content[nearest])].tolist():
+                    if component[a] != component[b]:
+                        links.append((component[a], component[b]))
+                        component[component == component[a]] = component[b]
         return pa.table(list(np.array(links, np.int64).reshape(-1, 2).T), ["a", "b"])
 
-    possible = materialize(in_blocks(tiles, ["tile"], n_entries, still_possible, tiles.schema.toDDL()))
+    possible, n = materialize_counted(in_blocks(tiles, ["tile"], n_entries, still_possible, tiles.schema.toDDL()))
     filled = salted_join(possible, items.select("node", "content"), "node", salt_by=["tile"])
-    return filled.groupBy("tile").applyInArrow(spanning_links, "a bigint, b bigint")
+    lots = filled.withColumn("lot", F.pmod("tile", F.lit(n // n_at_once + 1))).groupBy("lot")
+    return lots.applyInArrow(spanning_links, "a bigint, b bigint")
 
 
 def _in_order(entries: pa.Table) -> pa.Table:

@@ -17,11 +17,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastemate.llm import arrays
+from tastemate.llm.bloom import bloom_filter
 from tastemate.llm.documents import SPACED_WORD, digest, packed, staged_work, text_function, unpacked, whole_text
 from tastemate.llm.linking import TILE_MEMBERS, connect_buckets
 from tastemate.operators.frames import named
 from tastemate.operators.skew import largest_keys, salted_join
-from tastemate.sources.scratch import materialize
+from tastemate.sources.scratch import materialize, materialize_counted
 
 _PARITY_BITS = 1024
 
@@ -102,7 +103,11 @@ class MinHash:
         """A set's share of the shingles in which two linked sets can differ, with a margin for rounding."""
         return size * ((100 - self.min_percent) / (100 + self.min_percent)) + 0.001
 
-    def matches(self, first: np.ndarray, second: np.ndarray) -> bool:
+    def matches(self, firsts: np.ndarray, seconds: np.ndarray) -> np.ndarray:
+        """Which pairs of full sets are linked."""
+        return np.fromiter(map(self._is_similar, firsts, seconds), bool)
+
+    def _is_similar(self, first: np.ndarray, second: np.ndarray) -> bool:
         n_union = len(arrays.run_starts(np.sort(np.concatenate([first, second]), kind="stable")))
         return 100 * (len(first) + len(second) - n_union) >= self.min_percent * n_union
 
@@ -143,7 +148,7 @@ def _grouped_texts(docs: DataFrame, method: MinHash) -> DataFrame:
     with staged_work(docs.sparkSession) as keep:
         texts = materialize(_sketched_texts(docs, method))
         members = materialize(_shared_buckets(texts))
-        items = materialize(_candidate_sets(docs, texts.join(members, "node", "semi"), method))
+        items = _candidate_sets(docs, texts.join(members, "node", "semi"), method)
         labels = connect_buckets(members, items, method.matches, method.tile_members)
 
         texts = texts.withColumn("first_row", F.struct(F.isnull("id").alias("anonymous"), "id", "digest"))
@@ -170,8 +175,11 @@ def _shared_buckets(texts: DataFrame) -> DataFrame:
 
 
 def _candidate_sets(docs: DataFrame, candidates: DataFrame, method: MinHash) -> DataFrame:
-    """Full sets are larger than their texts, so they are built for candidates only."""
-    texts = docs.select("digest", "text").dropDuplicates(["digest"]).join(candidates.select("digest", "node"), "digest")
+    """A stored table of the candidates' full sets. Nearly all other texts are dropped before they are shuffled."""
+    candidates, n_candidates = materialize_counted(candidates.select("digest", "node"))
     full_set = text_function(method.full_sets, "content array<bigint>, bits binary")
-    sets = texts.select("node", full_set("text").alias("full")).select("node", "full.*")
-    return sets.withColumn("slack", method.slack(F.size("content")))
+    with bloom_filter(candidates.select(F.xxhash64("digest")), n_candidates) as wanted:
+        texts = docs.select("digest", "text").where(wanted.may_hold(F.xxhash64("digest")))
+        texts = texts.dropDuplicates(["digest"]).join(candidates, "digest")
+        sets = texts.select("node", full_set("text").alias("full")).select("node", "full.*")
+        return materialize(sets.withColumn("slack", method.slack(F.size("content"))))

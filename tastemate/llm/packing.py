@@ -52,7 +52,8 @@ def cut_documents(tokenized: DataFrame, capacity: int = CAPACITY, max_padding: f
         start = F.element_at(starts, -1)
         own_class = F.floor(capacity / (n_tokens - start))
         falls_short = n_tokens - start < F.floor(capacity / own_class) * (1 - max_padding)
-        return F.when(falls_short, F.array_append(starts, start + F.floor(capacity / (own_class + 1)))).otherwise(starts)
+        next_slot = F.floor(capacity / (own_class + 1))
+        return F.when(falls_short, F.array_append(starts, start + next_slot)).otherwise(starts)
 
     def pieces(ids: Column, starts: Column) -> Column:
         def piece(start: Column, stop: Column) -> Column:
@@ -74,9 +75,9 @@ def assign_sequences(pieces: DataFrame, capacity: int = CAPACITY, lane_pieces: i
     """Add ``sequence_id`` and the ``offset`` there, both gapless from 0, to pieces ``doc_id, start, length``.
 
     Drop ``packed_ids`` first if only the plan is wanted, since all columns are stored and shuffled once. Pieces fill
-    their class in the order of ``doc_id`` and ``start``, so with unique ids the result does not depend on the cluster or
-    on the order of the rows. Repeated rows and null ids each get a place. A length that is null, or not between 1 and
-    the capacity, is refused.
+    their class in the order of ``doc_id`` and ``start``, so with unique ids the result does not depend on the cluster
+    or on the order of the rows. Repeated rows and null ids each get a place. A length that is null, or not between 1
+    and the capacity, is refused.
 
     An empty table gives no rows. Other columns pass through, except those that a result of the same name replaces.
     """

@@ -92,7 +92,8 @@ scored AS (
     FROM cuts JOIN counts head ON head.lang = cuts.lang AND head.phrase = array_to_string(w[: k], ' ')
               JOIN counts tail ON tail.lang = cuts.lang AND tail.phrase = array_to_string(w[k + 1 :], ' ')
     QUALIFY row_number() OVER (PARTITION BY cuts.lang, cuts.phrase ORDER BY score, k) = 1)
-SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank, phrase, a, l, r, n, score
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+       phrase, a, l, r, n, score
 FROM scored JOIN (SELECT lang, sum(len(w))::BIGINT AS n FROM pieces GROUP BY lang) USING (lang)
 QUALIFY rank <= 2000
 """

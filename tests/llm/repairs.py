@@ -35,7 +35,8 @@ def cheapest_repair(turns: list[tuple[str, str]]) -> tuple[int, str, tuple]:
             edits.append((3, "D", []))
             if faults[n_read] not in ("blank", "duplicate"):
                 extra, text = int(faults[n_read] == "truncated"), turns[n_read][1]
-                edits += [(extra, "K", [turns[n_read]]), *((2 + extra, "R", [(r, text)]) for r in ("user", "assistant"))]
+                edits.append((extra, "K", [turns[n_read]]))
+                edits += [(2 + extra, "R", [(role, text)]) for role in ("user", "assistant")]
         for price, letter, added in edits:
             heapq.heappush(queue, (cost + price, audit + letter, n_read + (letter != "I"), (*output, *added)))
 

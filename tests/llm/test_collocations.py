@@ -89,7 +89,8 @@ def test_a_full_filter_lets_more_keys_through_and_loses_none(spark, monkeypatch)
     def passing() -> tuple[int, int]:
         with bloom_filter(keys.where("id < 30000").select("key"), 30_000) as wanted:
             assert wanted.bitmap.value.nbytes <= bloom.MAX_FILTER_BYTES
-            return keys.where(wanted.may_hold(keys.key)).selectExpr("count_if(id < 30000)", "count_if(id >= 30000)").first()
+            passed = keys.where(wanted.may_hold(keys.key))
+            return passed.selectExpr("count_if(id < 30000)", "count_if(id >= 30000)").first()
 
     roomy = passing()
     monkeypatch.setattr(bloom, "MAX_FILTER_BYTES", 20_480)

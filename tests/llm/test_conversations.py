@@ -20,8 +20,8 @@ TEXTS = ["Yes.", "Why? \n", "No!", "and then", "…", "Done.\xa0", " \t", "", No
 
 
 def test_every_short_conversation_gets_the_least_repair():
-    chart = Chart()
-    for letters in (letters for n in range(1, 5) for letters in product(["s-", "u-", "a-", "x-", "ut", "ab"], repeat=n)):
+    chart, kinds = Chart(), ["s-", "u-", "a-", "x-", "ut", "ab"]
+    for letters in (letters for n in range(1, 5) for letters in product(kinds, repeat=n)):
         initials, faults = ("".join(side) for side in zip(*letters))
         turns = [(role, {"-": f"{at}.", "t": f"{at}", "b": ""}[fault]) for at, (role, fault) in enumerate(letters)]
         cell = chart.parse(initials, faults)
@@ -66,10 +66,11 @@ def test_repairs_match_brute_force(spark, set_limits, monkeypatch, spread_out):
 
 
 def test_odd_rows(spark):
-    rows = [(1, 0, "user", prose(0, 200_000) + "."), (1, 2, "user", "Hello?"), (2, None, None, None), *[(3, 0, "a", "b.")] * 2]
+    rows = [(1, 0, "user", prose(0, 200_000) + "."), (1, 2, "user", "Hello?"), (2, None, None, None)]
+    rows += [(3, 0, "a", "b.")] * 2
     repair = repair_conversations(with_clashes(small_table(spark, rows, SCHEMA), "position"))
     assert_repaired(repair, rows)
-    found = sorted((row.conv_id, row.position, row.edit, row.turn, row["a.b"], row.key) for row in repair.turns.collect())
+    found = sorted(repair.turns.select("conv_id", "position", "edit", "turn", "`a.b`", "key").collect())
     mine, none = ("mine", "mine"), (None, None)
     assert found == [(1, 0, "K", 0, *mine), (1, 1, "R", 2, *mine), (3, 0, "I", None, *none), (3, 1, "K", 0, *mine)]
 

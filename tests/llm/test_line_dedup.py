@@ -1,7 +1,6 @@
 """Line deduplication equals comparing all pairs of lines by edit similarity alone."""
 
 import random
-from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -9,9 +8,11 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tastemate.llm import arrays
-from tastemate.llm.edit_distance import edit_distance, similar_enough
-from tastemate.llm.line_dedup import FuzzyLines, dedup_lines, folding_table, min_hashes, normalise
+from tastemate.llm import edit_distance as banded
+from tastemate.llm import line_buckets
+from tastemate.llm.edit_distance import similar_enough
+from tastemate.llm.line_dedup import FuzzyLines, dedup_lines
+from tastemate.llm.line_seeds import folding_table, normalise
 from tests.llm.corpus import collected, documents, edited, lowest_reachable, numbered, prose, with_clashes, words
 
 LINES = st.lists(st.text("abé", min_size=1, max_size=3), min_size=1, max_size=25).map(" ".join)
@@ -26,47 +27,92 @@ def table_distance(first: str, second: str) -> int:
     return row[-1]
 
 
+def edit_distance(first: str, second: str) -> int:
+    """The same, with a whole column of the table as the bits of an integer."""
+    places: dict[str, int] = {}
+    for place, character in enumerate(first):
+        places[character] = places.get(character, 0) | 1 << place
+    column = (1 << len(first)) - 1
+    rises, falls = column, 0
+    for character in second:
+        equal = places.get(character, 0) | falls
+        level = (((equal & rises) + rises) ^ rises) | equal
+        grows = (falls | (level | rises) ^ column) << 1 | 1
+        shrinks = (level & rises) << 1
+        rises, falls = (shrinks | (level | grows) ^ column) & column, grows & level & column
+    return len(second) + rises.bit_count() - falls.bit_count()
+
+
+def is_similar(first: str, second: str, percent: int) -> bool:
+    longer = max(len(first), len(second))
+    return 100 * (longer - edit_distance(first, second)) >= percent * longer
+
+
+def mistyped(line: str, rng: random.Random, share: float, typos: tuple[str, ...] = ("7",)) -> str:
+    """A made-up copy in which some characters are replaced by one of ``typos``, where ``{}`` is the character."""
+    places = set(rng.sample(range(len(line)), int(len(line) * share)))
+    return "".join(rng.choice(typos).format(letter) if at in places else letter for at, letter in enumerate(line))
+
+
+def share_linked(pairs: list[tuple[str, str]]) -> float:
+    return FuzzyLines().matches(*np.array(pairs, object).T).mean()
+
+
 @settings(max_examples=300, deadline=None, database=None)
-@given(LINES, LINES, st.integers(0, 100))
-def test_edit_similarity_matches_the_full_table(first, second, percent):
-    distance, longer = table_distance(first, second), max(len(first), len(second))
-    assert edit_distance(first, second) == distance
-    assert similar_enough(first, second, percent) == (100 * (longer - distance) >= percent * longer)
+@given(st.lists(st.tuples(LINES, LINES), max_size=3), st.integers(0, 100))
+def test_edit_similarity_matches_the_full_table(pairs, percent):
+    assert all(edit_distance(*pair) == table_distance(*pair) for pair in pairs)
+    found = similar_enough([a for a, _ in pairs], [b for _, b in pairs], percent)
+    assert found.tolist() == [is_similar(*pair, percent) for pair in pairs]
 
 
-def test_normalising_drops_case_punctuation_and_spacing():
-    assert normalise(folding_table(), "  Héllo,\tWORLD 42!\r\n--\n\n«a»") == ["héllo world 42", "", "", "a"]
+@pytest.mark.parametrize("narrow_band", [512, 4])
+def test_long_lines_near_the_threshold_are_judged_exactly(monkeypatch, narrow_band):
+    monkeypatch.setattr(banded, "_NARROW_BAND", narrow_band)
+    rng, lines = random.Random(0), [prose(seed, 1 + seed // 2, "abcdé中😀"[: 3 + seed % 5]) for seed in range(400)]
+    copies = [mistyped(line[rng.randrange(1 + len(line) // 8) :], rng, 0.16, ("7", "", "{}7")) for line in lines]
+    expected = [is_similar(*pair, 80) for pair in zip(lines, copies)]
+    assert 100 < sum(expected) < 300
+    assert similar_enough(lines, copies, 80).tolist() == expected
 
 
-@pytest.mark.parametrize("n_words, size", [(1, 2), (2, 2), (7, 3), (20, 4), (50, 5), (255, 6), (256, 6), (900, 7)])
-def test_min_hashes_agree_as_often_as_the_grams(n_words, size):
-    line = prose(n_words, n_words) + " ha" * n_words
-    pair, margin = [line, edited(line, 0, 1 + n_words // 4)], "\n" * (size - 1)
-    a, b = (Counter(zip(*((margin + text + margin)[at:] for at in range(size)))) for text in pair)
-    _, first, second, _ = min_hashes(["before", *pair, "after it"], np.array([size, size, size, 2]))
-    assert (first == second).mean() == pytest.approx((a & b).total() / (a | b).total(), abs=0.07)
-    assert (first == min_hashes([line], np.array([size]))[0]).all()
+def test_a_shifted_megabyte_needs_only_a_narrow_band(monkeypatch):
+    widths, within, book = [], banded._within, prose(0, 160_000)
+    monkeypatch.setattr(banded, "_within", lambda *arguments: widths.append(arguments[-1]) or within(*arguments))
+    assert share_linked([(book, f"{prose(1, 12)} {book}"), (book, f"{prose(1, 12)} {edited(book, 0, 500)}")]) == 1
+    assert max(widths) < 100
 
 
-def test_unspaced_scripts_have_a_word_per_character():
-    assert arrays.hash_words(["中文字符 ok".encode()], split_unspaced=True)[1].tolist() == [5]
+@pytest.mark.parametrize("length", [12, 25, 60, 150, 400, 2000])
+def test_nine_in_ten_pairs_with_replaced_characters_are_linked_down_to_the_threshold(length):
+    rng, lines = random.Random(length), [prose(seed, length // 4)[:length] for seed in range(300)]
+    assert share_linked([(line, mistyped(line, rng, 0.10)) for line in lines]) > 0.99
+    assert share_linked([(line, mistyped(line, rng, 0.15)) for line in lines]) > 0.97
+    assert share_linked([(line, mistyped(line, rng, 0.19)) for line in lines]) > 0.9
+    assert share_linked([(line, mistyped(line, rng, 0.10, ("7", "", "{}7"))) for line in lines]) > 0.9
 
 
-def brute_force(texts: list[str], method: FuzzyLines) -> list[list[int]]:
-    lines = {(d, n): line for d, text in enumerate(texts) for n, line in enumerate(normalise(folding_table(), text))}
+def test_lines_that_repeat_themselves_are_linked():
+    assert share_linked([(" ".join([word] * 200), " ".join([word] * 180 + ["more"])) for word in words(0, 50)]) == 1
 
-    def linked(a: tuple, b: tuple) -> bool:
-        longer = max(len(lines[a]), len(lines[b]))
-        return 100 * (longer - edit_distance(lines[a], lines[b])) >= method.min_percent * longer
 
-    first = lowest_reachable(lines, (pair for pair in combinations(lines, 2) if linked(*pair)))
+def test_normalising_drops_case_punctuation_and_spacing():
+    assert normalise(folding_table(), "  Héllo,\tWORLD 42!\r\n--\n\n«a»") == ["héllo world 42", "", "", "a"]
+
+
+def brute_force(texts: list[str], method: FuzzyLines) -> list[list[int]]:
+    lines = {(d, n): line for d, text in enumerate(texts) for n, line in enumerate(normalise(folding_table(), text))}
+    links = ((a, b) for a, b in combinations(lines, 2) if is_similar(lines[a], lines[b], method.min_percent))
+    first = lowest_reachable(lines, links)
     return [[n for (d, n), kept in first.items() if d == doc and kept != (d, n)] for doc in range(len(texts))]
 
 
 @pytest.mark.parametrize("method", [FuzzyLines(), FuzzyLines(min_percent=90, tile_members=2)])
-def test_removed_lines_match_brute_force(spark, set_limits, method):
+def test_removed_lines_match_brute_force(spark, set_limits, monkeypatch, method):
     if method != FuzzyLines():
         set_limits(small_table_bytes=0, hot_key_rows=20)
+        monkeypatch.setattr(line_buckets, "CROWD_IN_BUNDLE", 12)
+        monkeypatch.setattr(line_buckets, "CROWD", 25)
     rng = random.Random(0)
     lines = [edited(prose(seed % 2, 40), seed, seed % 5) for seed in range(160)]
     lines += ["Accept all cookies!", "accept ALL cookies"] * 30 + [prose(seed, 12) for seed in range(10, 40)]
@@ -90,8 +136,8 @@ def test_lone_pairs_are_found_down_to_the_threshold(spark):
     for seed, length in enumerate([10, 15, 22, 40, 70, 200, 700, 2600] * 3, 100):
         line = prose(seed, length)[:length]
         typos = set(rng.sample(range(length), length // (5 if length < 20 else 10)))
-        mistyped = "".join(str(at % 10) if at in typos else letter for at, letter in enumerate(line))
-        pairs += [(line, mistyped), (line[::-1], line[::-1][length // 5 :])]
+        changed = "".join(str(at % 10) if at in typos else letter for at, letter in enumerate(line))
+        pairs += [(line, changed), (line[::-1], line[::-1][length // 5 :])]
     texts = ["\n".join(pair) for pair in pairs]
     expected = [brute_force([text], FuzzyLines())[0] for text in texts]
     assert 100 < expected.count([1]) < len(texts)
