@@ -20,15 +20,18 @@ def promote_if_no_worse(store: ModelStore, log: DataFrame, events: DataFrame, te
     """One row each for the ``current`` model of ``log`` and the ``candidate`` after ``events``, with ``is_live``.
 
     Both are judged from their saved copies, on the test pairs that neither was trained on. A stopped or repeated run
-    reuses what is saved and ends with the same live model, and never takes back a candidate that has passed.
+    reuses what is saved and ends with the same live model, and never takes back a candidate that has passed. An empty
+    store starts with the current model. One that serves a third model is refused and goes on serving it.
     """
     spark = store.spark
     with scratch_scope(spark):
         saved = in_parallel(
             spark, lambda: store.train(log), lambda: store.train(materialize(merged_ratings(log, events)))
         )
-        if not store.is_live(saved[1]):
+        if store.version() < 0:
             store.publish(saved[0])
+        elif not any(map(store.is_live, saved)):
+            raise ValueError(f"The live model in {store.path} was not trained on this log with the standard settings.")
         models, test = [store.open(description) for description in saved], latest_ratings(test_log)
         for model in models:
             test = test.join(model.deviations, PAIR, "left_anti")

@@ -186,6 +186,14 @@ def test_only_a_model_that_is_no_worse_goes_live(spark, tmp_path, monkeypatch, n
         assert (store.version(), store.load().global_mean) == ((1, new_mean) if passes else (0, 3.0))
 
 
+def test_promotion_leaves_a_live_model_alone_that_it_has_not_judged(spark, awkward_dir, tmp_path):
+    store = ModelStore(spark, str(tmp_path / "store"))
+    store.build(read_table(spark, awkward_dir, "ratings"), k=200)
+    with pytest.raises(ValueError, match="not trained on this log"):
+        updates.model_promotion_job(spark, awkward_dir, model_dir=store.path)
+    assert (store.version(), store.load().k) == (0, 200)
+
+
 def test_scratch_tables_live_in_the_shared_folder_and_end_with_their_scope(spark, tmp_path):
     with scratch_scope(spark):
         scratch = Path(urlparse(materialize(spark.range(3)).inputFiles()[0]).path)
