@@ -56,13 +56,13 @@ def class_votes(score: Score, keys: list[int], row_table: pa.Table, column_table
 
 
 def class_tally(row_table: pa.Table, column_table: pa.Table) -> Iterator[pa.RecordBatch]:
-    """The tally of the cosines of ordered pairs. A row's first tile takes back the pairs of its members with themselves."""
+    """The tally of the cosines of ordered pairs. A row's first tile takes back its members' own pairs."""
     rows, columns = Classes(row_table), Classes(column_table)
     totals = np.zeros((rows.vector.shape[1] + 1, len(TALLY) - 1))
 
     def figures(scores: np.ndarray, counted: np.ndarray) -> Iterator[np.ndarray]:
         scores = scores * counted
-        return (figure.astype(float, copy=False) for figure in (counted, scores > 0, scores < 0, scores, np.abs(scores)))
+        return (own.astype(float, copy=False) for own in (counted, scores > 0, scores < 0, scores, np.abs(scores)))
 
     for some, some_columns, n_terms, scores in _scores(cosine, rows, columns):
         left, right = rows.n_members[some], columns.n_members[some_columns]

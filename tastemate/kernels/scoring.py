@@ -67,7 +67,8 @@ class Additive(NamedTuple):
     needed: Callable[[np.ndarray], np.ndarray]
 
 
-# A Jaccard index reaches s exactly if the shared keys, each counting 1 / (left size + right size), add up to s / (1 + s).
+# A Jaccard index reaches s exactly if the shared keys, each counting 1 / (left size + right size), add up to s / (1 +
+# s).
 ADDITIVE = {
     cosine: Additive(np.multiply, lambda score: score - 10.0**-DECIMALS),
     jaccard: Additive(lambda left, right: left * right / (left + right), lambda score: score / (1 + score) - 1e-12),

@@ -36,7 +36,9 @@ _LONG_COLUMN = 4
 _ROWS_AT_ONCE = 128
 
 
-def search_tile(score: Score, additive: Additive, k: int, rows: pa.Table, columns: pa.Table) -> Iterator[pa.RecordBatch]:
+def search_tile(
+    score: Score, additive: Additive, k: int, rows: pa.Table, columns: pa.Table
+) -> Iterator[pa.RecordBatch]:
     return Tile(rows, columns, score, additive, k).search()
 
 
@@ -108,7 +110,8 @@ class Tile:
             best = {name: np.concatenate([walk.best[name] for walk in walks]) for name in walks[0].best}
             place = _ranges(1, np.array(counts))
             work = np.repeat([walk.work for walk in walks], counts) * (place == 1)
-            yield pa.record_batch({"row": self.rows.id[first:stop].repeat(counts), **best, "place": place, "work": work})
+            rows = self.rows.id[first:stop].repeat(counts)
+            yield pa.record_batch({"row": rows, **best, "place": place, "work": work})
 
     def _routes(self, first: int, stop: int) -> Iterator[Route]:
         """A row takes first the steps that lower its bound most for their length, counting those that they lead to."""

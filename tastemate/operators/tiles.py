@@ -40,12 +40,14 @@ def in_tiles(
 
     Both are hashed into their parts by their first column. ``is_first_tile`` marks one of the tiles of each row.
     """
-    block, shard = (f"int(pmod(xxhash64({side.columns[0]}), {n}))" for side, n in ((rows, n_blocks), (columns, n_shards)))
+    block = f"pmod(hash({rows.columns[0]}), {n_blocks})"
+    shard = f"pmod(hash({columns.columns[0]}), {n_shards})"
     sides = [
         rows.selectExpr("*", f"{block} AS block", f"explode(sequence(0, {n_shards - 1})) AS shard", "true AS is_row"),
         columns.selectExpr("*", f"explode(sequence(0, {n_blocks - 1})) AS block", f"{shard} AS shard"),
     ]
-    # Each side gets empty lists for those of the other, since writing a run of null lists to Arrow takes quadratic time.
+    # Each side gets empty lists for those of the other, since writing a run of null lists to Arrow takes quadratic
+    # time.
     lists = {name for side in sides for name, kind in side.dtypes if kind.startswith("array")}
     both = stack(side.withColumns(dict.fromkeys(lists - {*side.columns}, F.array())) for side in sides)
     both = both.withColumns({"tile": F.expr(f"block * {n_shards} + shard"), "is_first_tile": F.col("shard") == 0})

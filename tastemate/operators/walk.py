@@ -1,13 +1,13 @@
 """Exact first places when popularity has a long tail, so that thousands of lists are long and none dominates.
 
-Every list is split by sign and ordered by descending weight. A row needs only the lists of its own signs, since no other
-entry can raise a score, and it walks them from the top (MaxScore; Turtle and Flood, 1995). The ``k``-th score so far is
-its *bar*. The walk ends as soon as the rest of all lists together stays well below the bar, and only the columns that
-could still reach it get their full score.
+Every list is split by sign and ordered by descending weight. A row needs only the lists of its own signs, since no
+other entry can raise a score, and it walks them from the top (MaxScore; Turtle and Flood, 1995). The ``k``-th score so
+far is its *bar*. The walk ends as soon as the rest of all lists together stays well below the bar, and only the columns
+that could still reach it get their full score.
 
 Columns are hashed into shards, each with whole vectors, so a task walks and scores on its own and emits at most ``k``
-cells per row. The shards are searched in rounds of growing size. A round resumes from the bars that the earlier ones have
-reached, which rise with the number of users, so that each further shard costs less than the one before.
+cells per row. The shards are searched in rounds of growing size. A round resumes from the bars that the earlier ones
+have reached, which rise with the number of users, so that each further shard costs less than the one before.
 """
 
 import logging
@@ -77,7 +77,7 @@ def walk_lists(product: Product, request: Request) -> Walked:
         n_new = min(max(n_done * (_ROUND_GROWTH - 1), 1), n_shards - n_done)
         n_tasks = load.work * n_new / n_shards / _TILE_WORK
         n_blocks = row_parts(spark, n_new, load.n_left / _side_entries(product), n_tasks)
-        part = columns.where(shard.between(n_done, n_done + n_new - 1)).select(F.xxhash64(shard, "id").alias("lot"), "*")
+        part = columns.where(shard.between(n_done, n_done + n_new - 1))
         tiles = in_tiles(_with_bars(rows, best, request.k), n_blocks, part, n_new, search, FOUND)
         found, totals = materialize_measured(tiles, work=total("work"))
         best = _merged([best, found], request.k) if best else found
@@ -87,7 +87,8 @@ def walk_lists(product: Product, request: Request) -> Walked:
     # Accounts too large for one vector are few, and go through the plain product.
     others = [(large_rows, product.right)] if large_rows else []
     if large_columns:
-        others.append((materialize(salted_join(product.left, rows.selectExpr("id AS row"), "row", "semi")), large_columns))
+        ordinary_rows = salted_join(product.left, rows.selectExpr("id AS row"), "row", "left_semi")
+        others.append((materialize(ordinary_rows), large_columns))
     if others:
         cells = Request(request.scoring._replace(population=None), _CELL, request.k)
         best = _merged([best, *(Product(*sides).compute(cells).where("score > 0") for sides in others)], request.k)

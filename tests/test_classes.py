@@ -68,7 +68,7 @@ def test_jaccard_votes_on_five_hit_movies_are_added_by_masks(spark, set_limits,
 
 def test_statistics_need_no_pairs_of_a_hit_movie(spark, set_limits, multiplications):
     # These users' weights on the hit are so small that some of their cosines are rounded to 0.
-    faint = [(-user, *rated) for user in range(1, 9) for rated in ((0, 3 + user * 1e-9), (-user, 5.0), (-user - 9, 1.0))]
+    faint = [(-n, *rated) for n in range(1, 9) for rated in ((0, 3 + n * 1e-9), (-n, 5.0), (-n - 9, 1.0))]
     ratings = with_hits(1500, 1, 0.9, any_stars) + faint
     set_limits(pruning_products=0)
     matrix, dense = matrix_of(spark, ratings), DenseModel(ratings)
@@ -82,8 +82,8 @@ def test_statistics_need_no_pairs_of_a_hit_movie(spark, set_limits, multiplicati
     assert sum(work for work, _ in multiplications) < cosine_similarity(matrix).overlaps.load.work / 10
 
 
-@pytest.mark.parametrize(("share", "limits"), [(1.0, {}), (0.4, {"block_entries": 1000})], ids=["one tile", "many tiles"])
-def test_votes_and_tally_of_five_hit_movies_are_both_pruned(spark, set_limits, multiplications, monkeypatch, share, limits):
+@pytest.mark.parametrize(("share", "limits"), [(1.0, {}), (0.4, {"block_entries": 1000})], ids=["whole", "in tiles"])
+def test_votes_and_tally_of_five_hits_are_both_pruned(spark, set_limits, multiplications, monkeypatch, share, limits):
     ratings = with_hits(400, 5, share, whole_stars)
     test = ratings[::5]
     set_limits(pruning_products=0, **limits)
