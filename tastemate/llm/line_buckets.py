@@ -95,7 +95,10 @@ def _shared_seeds(texts: DataFrame, seeding: Seeding, n_seeds: int, min_percent:
         return members.filter(is_crowded | (nodes != heads))
 
     scattered = texts.select("text").mapInArrow(scatter, "part bigint, salt bigint, entries binary")
-    return scattered.groupBy("part", "salt").applyInArrow(gather, "bucket bigint, node bigint, is_crowded boolean")
+    # Parts are few and of one size, so hashing them would leave some tasks with several and others with none.
+    dealt = scattered.withColumn("task", F.expr(f"int((part + pmod(salt, {n_parts})) % {n_parts})"))
+    parts = dealt.repartitionById(n_parts, "task").groupBy("task", "part", "salt")
+    return parts.applyInArrow(gather, "bucket bigint, node bigint, is_crowded boolean")
 
 
 def _packed(salt: int, names: np.ndarray, lengths: np.ndarray, nodes: np.ndarray) -> pa.RecordBatch:

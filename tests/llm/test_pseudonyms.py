@@ -3,7 +3,9 @@
 import random
 import re
 from datetime import date, datetime, timedelta
+from hashlib import sha256
 
+import xxhash
 from pyspark.sql import functions as F
 
 from tastemate.llm import queries
@@ -49,11 +51,23 @@ def replaced(spark, key: str) -> dict[str, list[str]]:
     return found
 
 
+def plain_feistel(symbols: list[int], radices: list[int]) -> list[int]:
+    state = list(symbols)
+    for step in range(1, 11):
+        other_half = [symbol for at, symbol in enumerate(state) if (at + step) % 2]
+        seed = xxhash.xxh64_intdigest(sha256(f"{KEY}|{step}|{radices}|{other_half}".encode()).hexdigest().encode(), 42)
+        for at in range(step % 2, len(state), 2):
+            shift = int.from_bytes(xxhash.xxh64_digest(at.to_bytes(4, "little"), seed), signed=True)
+            state[at] = (state[at] + shift) % radices[at]
+    return state
+
+
 def test_the_network_is_a_permutation(spark):
     symbols = F.expr("array(id % 10, id div 10 % 26, id div 260)")
     rows = spark.range(780).select(symbols, feistel(KEY, symbols, F.lit([10, 26, 3]))).toDF("old", "new").collect()
     assert sorted(row.new for row in rows) == sorted(row.old for row in rows)
     assert sum(row.new == row.old for row in rows) < 8
+    assert all(row.new == plain_feistel(row.old, [10, 26, 3]) for row in rows)
 
 
 def test_formats_validity_and_links(spark):
