@@ -1,6 +1,7 @@
 """The jobs that check delivered data sets, and turn rating files into a typed table."""
 
 from collections.abc import Mapping
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,7 @@ def check_data_sets(
 
     ``ratings`` and ``sheets`` hold the lines of each set by its name, and ``intake`` the expected numbers.
     """
+    intake = replace(intake, only_counts=True)
     loads = [partial(intake.ratings, lines, name) for name, lines in ratings.items()]
     in_parallel(spark, *loads, *(partial(intake.profile, lines, name) for name, lines in sheets.items()))
     return set_count_table(spark, [intake.set_counts[name] for name in (*ratings, *sheets)])

@@ -101,6 +101,7 @@ class Intake:
         other_deliveries: Beginnings of file names that a shared manifest lists for other jobs. Only such files may
             stay away without being reported.
         expected_lines: The number of lines that each data set must have, by its name.
+        only_counts: Count and quarantine as usual, but neither store nor return the good lines.
         findings: The number of faults of each kind so far, for the report of the job.
         set_counts: The lines of each data set loaded so far.
     """
@@ -110,6 +111,7 @@ class Intake:
     quarantine: str | None = None
     other_deliveries: Sequence[str] = ()
     expected_lines: Mapping[str, int] = field(default_factory=dict)
+    only_counts: bool = False
     findings: dict[str, int] = field(default_factory=dict)
     set_counts: dict[str, SetCount] = field(default_factory=dict)
     run: str = field(default_factory=_run_name)
@@ -139,7 +141,8 @@ class Intake:
     def _load(self, parsed: DataFrame, name: str) -> DataFrame:
         is_bad = F.isnotnull("reason")
         origin = {column: F.when(is_bad, F.col(column)) for column in ("file_name", "raw_line")}
-        lines, n = materialize_measured(parsed.withColumns(origin), lines=F.count("*"), bad=F.count("reason"))
+        totals = {"lines": F.count("*"), "bad": F.count("reason")}
+        lines, n = materialize_measured(parsed.withColumns(origin), is_bad if self.only_counts else None, **totals)
         count = self.set_counts[name] = SetCount(name, self.expected_lines.get(name), n["lines"], n["bad"])
         self._set_aside(lines.where(is_bad).select(*QUARANTINE_COLUMNS), count.n_bad, f"bad_{name}_lines")
         if count.expected_lines is not None:

@@ -59,11 +59,13 @@ def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFram
     return stored
 
 
-def materialize_measured(rows: DataFrame, **totals: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """Like :func:`materialize`, and take whole-table aggregates in the same pass."""
+def materialize_measured(
+    rows: DataFrame, stored_if: Column | None = None, **totals: Column
+) -> tuple[DataFrame, dict[str, Any]]:
+    """Like :func:`materialize`, and take aggregates of all rows in the same pass, even if only some are stored."""
     observation = Observation()
-    stored = materialize(rows.observe(observation, *(total.alias(name) for name, total in totals.items())))
-    return stored, observation.get
+    observed = rows.observe(observation, *(total.alias(name) for name, total in totals.items()))
+    return materialize(observed if stored_if is None else observed.where(stored_if)), observation.get
 
 
 def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
