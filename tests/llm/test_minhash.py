@@ -39,9 +39,9 @@ def test_groups_match_brute_force(spark, set_limits, width, tile_members):
 def test_links_that_the_centre_misses_are_found_without_listing_all_pairs(spark):
     n, confirmed = 600, spark.sparkContext.accumulator(0)
 
-    def same_kind(first: int, second: int) -> bool:
-        confirmed.add(1)
-        return bool(first == second)
+    def same_kind(firsts: np.ndarray, seconds: np.ndarray) -> np.ndarray:
+        confirmed.add(len(firsts))
+        return firsts == seconds
 
     nodes = spark.range(n).toDF("node")
     members = materialize(nodes.selectExpr("1L AS bucket", "node", "0L AS centre"))
