@@ -152,10 +152,15 @@ def _links_in_tiles(tiles: DataFrame, n_entries: int, items: DataFrame, matches:
         lot, links = _in_order(lot), []
         content, component = lot["content"].to_numpy(), lot["component"].to_numpy().copy()
         for rows, partners, distances in _open_pairs(lot):
-            waiting = np.stack([rows, partners])[:, distances.argsort()]
+            waiting, tend_to_match = np.stack([rows, partners])[:, distances.argsort()], True
             while (waiting := waiting[:, np.not_equal(*component[waiting])]).size:
-                nearest, waiting = waiting[:, :n_at_once], waiting[:, n_at_once:]
-                for a, b in nearest.T[matches(*content[nearest])].tolist():
+                # While pairs tend to match, a component tries one at a time, since that usually settles its others.
+                higher = component[waiting].max(axis=0)
+                due = np.sort(np.unique(higher, return_index=True)[1]) if tend_to_match else np.arange(len(higher))
+                nearest, waiting = waiting[:, due[:n_at_once]], np.delete(waiting, due[:n_at_once], axis=1)
+                is_match = matches(*content[nearest])
+                tend_to_match = is_match.mean() > 1 / 4
+                for a, b in nearest.T[is_match].tolist():
                     if component[a] != component[b]:
                         links.append((component[a], component[b]))
                         component[component == component[a]] = component[b]
