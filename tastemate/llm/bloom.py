@@ -46,20 +46,25 @@ class BloomFilter(NamedTuple):
         return F.arrow_udf(test, "boolean")(key)
 
 
-@contextmanager
-def bloom_filter(keys: DataFrame, n_keys: int) -> Iterator[BloomFilter]:
-    """The filter of a one-column table, built by Spark. Store what is computed with it before the block ends."""
+def lasting_filter(keys: DataFrame, n_keys: int) -> BloomFilter:
+    """The filter of a one-column table, built by Spark. It stays broadcast, so a lazy result may use it."""
     part_bits = min(max(n_keys * _BITS_PER_KEY, 64), 8 * MAX_FILTER_BYTES // _PARTS - _PAGE_BITS) | 1
     bit = F.explode(F.array(*(first + F.pmod(keys[0], F.lit(n_bits)) for first, n_bits in _parts(part_bits))))
     pages = keys.select(bit.alias("bit")).groupBy(F.expr(f"bit div {_PAGE_BITS}"))
     bitmap = np.zeros((sum(_parts(part_bits)[-1]) // _PAGE_BITS + 1, _PAGE_BITS // 8), np.uint8)
     for number, page in pages.agg(F.bitmap_construct_agg(F.col("bit") % _PAGE_BITS)).collect():
         bitmap[number] = np.frombuffer(page, np.uint8)
-    shared = keys.sparkSession.sparkContext.broadcast(bitmap.ravel())
+    return BloomFilter(part_bits, keys.sparkSession.sparkContext.broadcast(bitmap.ravel()))
+
+
+@contextmanager
+def bloom_filter(keys: DataFrame, n_keys: int) -> Iterator[BloomFilter]:
+    """A filter that is freed when the block ends. Store what is computed with it before that."""
+    built = lasting_filter(keys, n_keys)
     try:
-        yield BloomFilter(part_bits, shared)
+        yield built
     finally:
-        shared.destroy()
+        built.bitmap.destroy()
 
 
 def _parts(part_bits: int) -> list[tuple[int, int]]:

@@ -10,10 +10,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tastemate.llm.documents import bind, digest, packed, staged_work, unpacked, with_fields
+from tastemate.llm.bloom import lasting_filter
+from tastemate.llm.documents import bind, digest, packed, setting, staged_work, unpacked, with_fields
 from tastemate.operators.frames import named
 from tastemate.operators.skew import find_hot_keys, salted_join
-from tastemate.sources.scratch import materialize
+from tastemate.sources.scratch import materialize, materialize_counted
 
 # The headers of a 304 that replace those of the stored response.
 UPDATED_HEADERS = ("age", "cache-control", "content-location", "date", "etag", "expires", "last-modified", "vary")
@@ -21,6 +22,9 @@ UPDATED_HEADERS = ("age", "cache-control", "content-location", "date", "etag", "
 # Query parameters that only track visitors.
 TRACKING_PARAMETER = r"(?i)^(utm_\w*|fbclid|gclid)(=|$)"
 
+# The records of a URL in order. At equal times revisits come first, and ``key`` tells repeated records apart.
+_TIMELINE_ORDER = ("time", "is_original", "id", "content", "key")
+
 _BLANK_LINE = "\r\n\r\n"
 _URL = r"(?s)^<?(?:([A-Za-z][A-Za-z0-9+.-]*)://)?(?:[^/?#@]*@)?([^/?#>]*)([^?#>]*)\??([^#>]*)"
 
@@ -86,31 +90,28 @@ def resolve_revisits(records: DataFrame, updated_headers: Sequence[str] = UPDATE
     * ``unverified``: one of the two names a validator, but the other has none to compare it with.
     * ``no_original``: there is no such response, or the revisit lacks a usable URL or date.
 
-    Rows that are not resolved keep their own columns. Repeated revisits each get a row, and responses that repeat
-    both id and time count once. Only keys take part in the as-of join, and a URL may have any number of records.
+    Rows that are not resolved keep their own columns. Repeated revisits each get a row, and a hash of the content
+    decides between responses that repeat both id and time. ``records`` is computed once. Only keys take part in the
+    as-of join, so a URL may have any number of records, and a Bloom filter keeps the pages that no revisit asks for
+    out of the one shuffle of payloads.
 
     Payloads of any length stay whole, and an empty table gives no rows. Other columns pass through, null or not,
     except those that a result of the same name replaces.
     """
-    kind, url, time = F.col("record_type"), canonical_url(F.col("target_uri")), F.col("record_date")
-    is_whole = F.col("payload").isNotNull() & ~F.coalesce("truncated", F.lit(False))
-    is_original = (kind == "response") & (F.col("status") == 200) & is_whole
-    is_revisit = (kind == "revisit") & (F.col("profile").endswith("/server-not-modified") | (F.col("status") == 304))
-    key = digest(F.to_json(F.struct("record_id", "target_uri", F.unix_micros(time.cast("timestamp")))))
-
-    timeline = records.where(is_original | is_revisit).select(
-        *named(url=digest(url), time=time, is_original=kind == "response", id=F.col("record_id"), key=key)
-    )
     with staged_work(records.sparkSession) as keep:
-        matches = keep(materialize(_latest_earlier(materialize(timeline.dropna(subset=["url", "time"])))))
-
-    original = F.struct("record_id", "record_date", "payload_digest", "status", "headers", "payload")
-    originals = records.where(is_original).select(*named(original_key=key, original=original))
-    revisits = packed(records.where(is_revisit), key=key, url=url).join(matches, "key", "left")
+        stored = keep(_stored_records(records))
+        timeline = stored.select(digest(F.col("url")).alias("url"), *_TIMELINE_ORDER).dropna(subset=["url", "time"])
+        matches, n_matches = materialize_counted(_latest_earlier(timeline))
+        wanted = lasting_filter(keep(matches).select(F.xxhash64("original_key")), n_matches)
+
+    originals = stored.where("is_original").select(F.col("key").alias("original_key"), "original")
+    originals = originals.where(wanted.may_hold(F.xxhash64("original_key")))
+    revisits = stored.where("NOT is_original").select("key", "url", "doc").join(matches, "key", "left")
     # A revisit without an original joins on its own key, which matches nothing and keeps such rows spread out.
-    revisits = revisits.withColumn("original_key", F.coalesce("original_key", F.concat("key", F.lit(b"-"))))
+    revisits = revisits.withColumn("original_key", F.coalesce("original_key", "key"))
     hot = find_hot_keys(matches, "original_key")
-    rows = salted_join(revisits, originals.dropDuplicates(["original_key"]), "original_key", "left", hot, ["key"])
+    # Pages compress so well that their stored size is no ground for a broadcast.
+    rows = salted_join(revisits, originals.hint("merge"), "original_key", "left", hot, ["key"])
 
     new, old = F.col("doc"), F.col("original")
     restored = {"status": old["status"], "payload": old["payload"], "payload_digest": old["payload_digest"]}
@@ -142,22 +143,42 @@ def _head(message: Column) -> Column:
     return bind(F.substring_index(message.cast("string"), _BLANK_LINE, 1), parts)
 
 
+def _stored_records(records: DataFrame) -> DataFrame:
+    """Revisits as ``doc`` and possible originals as ``original``, so that reading either skips the other's columns."""
+    kind = F.col("record_type")
+    is_whole = F.col("payload").isNotNull() & ~F.coalesce("truncated", F.lit(False))
+    is_original = (kind == "response") & (F.col("status") == 200) & is_whole
+    is_revisit = (kind == "revisit") & (F.col("profile").endswith("/server-not-modified") | (F.col("status") == 304))
+    original = F.struct("record_id", "record_date", "payload_digest", "status", "headers", "payload")
+    rows = packed(
+        records.where(is_original | is_revisit),
+        key=F.monotonically_increasing_id(),
+        url=canonical_url(F.col("target_uri")),
+        time=F.col("record_date"),
+        id=F.col("record_id"),
+        content=F.xxhash64(original),
+        is_original=kind == "response",
+        original=F.when(kind == "response", original),
+    )
+    with setting(records.sparkSession, "spark.sql.parquet.compression.codec", "zstd"):
+        return materialize(rows.withColumn("doc", F.when(~F.col("is_original"), F.col("doc"))))
+
+
 def _latest_earlier(timeline: DataFrame) -> DataFrame:
-    """``key, original_key`` for each distinct revisit that has an earlier original.
+    """``key, original_key`` for each revisit that has an earlier original.
 
     The timeline is cut into ranges, so a busy URL spreads over many tasks. Each range finds the latest original within
-    itself, and is handed the latest one of the ranges before it. At equal times, revisits sort first.
+    itself, and is handed the latest one of the ranges before it.
     """
-    order = ["time", "is_original", "id", "key"]
-    in_ranges = timeline.distinct().repartitionByRange("url", *order)
+    in_ranges = timeline.repartitionByRange("url", *_TIMELINE_ORDER)
     pieces = materialize(in_ranges.withColumn("piece", F.spark_partition_id()))
-    latest = F.max(F.when(F.col("is_original"), F.struct("time", "id", "key")))
+    latest = F.max(F.when(F.col("is_original"), F.struct(*_TIMELINE_ORDER)))
 
     earlier_pieces = Window.partitionBy("url").orderBy("piece").rowsBetween(Window.unboundedPreceding, -1)
     handed_on = pieces.groupBy("url", "piece").agg(latest.alias("latest"))
     handed_on = handed_on.select("url", "piece", F.max("latest").over(earlier_pieces).alias("handed_on")).dropna()
 
-    so_far = Window.partitionBy("url", "piece").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    so_far = Window.partitionBy("url", "piece").orderBy(*_TIMELINE_ORDER).rowsBetween(Window.unboundedPreceding, 0)
     revisits = pieces.withColumn("within", latest.over(so_far)).where("NOT is_original")
     revisits = revisits.join(handed_on, ["url", "piece"], "left")
     return revisits.select("key", F.coalesce("within", "handed_on")["key"].alias("original_key")).dropna()

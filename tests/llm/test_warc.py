@@ -114,5 +114,28 @@ def test_a_busy_url_matches_brute_force(spark, many_ranges):
     assert all(row["payload"] == (row["original_id"] or "").encode() for row in rows)
 
 
+def test_each_record_is_read_once(spark):
+    n_reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_reads.add(len(batch))
+            yield batch
+
+    records = [record(f"page {n}", f"{URL}{n}", 0, 200, body=b"%d" % n) for n in range(50)]
+    rows = small_table(spark, [(raw,) for raw in [*records, record("again", f"{URL}7", 1, 304)]], "record binary")
+    found = resolve_revisits(parse_records(rows.mapInArrow(counted, rows.schema))).collect()
+    assert [(row.original_id, row.payload) for row in found] == [("page 7", b"7")]
+    assert n_reads.value == 51
+
+
+def test_masses_of_repeated_records_resolve_alike_in_any_order(spark, many_ranges):
+    pages = [record("page", URL, 0, 200, body=body) for body in (b"one", b"two")]
+    records = pages * 100 + [record("again", URL, 1, 304)] * 200
+    forward, backward = ([row["payload"] for row in resolved(spark, own)] for own in (records, records[::-1]))
+    assert forward == backward
+    assert forward in ([b"one"] * 200, [b"two"] * 200)
+
+
 def test_empty_table(spark):
     assert resolved(spark, []) == []
