@@ -1,6 +1,10 @@
 """Language spans on made-up languages, and accuracy on held-out documents."""
 
-from itertools import pairwise, product
+import math
+import random
+import re
+from collections import Counter
+from itertools import groupby, pairwise, product
 
 import numpy as np
 import pytest
@@ -42,6 +46,51 @@ def test_viterbi_finds_the_best_of_all_paths():
             assert values[0] == pytest.approx(max(values), abs=1e-4)
 
 
+def plain_grams(word: str) -> list[tuple[int, str]]:
+    return [(n, f"{word.lower()}$"[max(end - n, 0) : end]) for n in (1, 2, 3) for end in range(1, len(word) + 2)]
+
+
+def plain_scores(shares: dict[str, dict], word: str) -> dict[str, float]:
+    """Naive Bayes on the n-grams themselves, for the languages that are written in the word's script."""
+    scores = {lang: 0.0 for lang, letters in LETTERS.items() if letters.isascii() == word.isascii()}
+    for gram, lang in product(plain_grams(word), list(scores)):
+        if pooled := sum(own.get(gram, 0) for own in shares.values()) / len(shares):
+            scores[lang] += math.log(0.95 * shares[lang].get(gram, 0) / pooled + 0.05) / 3
+    return {lang: max(score - max(scores.values()), -6) for lang, score in scores.items()}
+
+
+def plain_labels(shares: dict[str, dict], words: list[str], penalty: float) -> list[str]:
+    paths = [(0.0, [])]
+    for word in words:
+        paths = [
+            max((value + score - penalty * (path[-1:] not in ([], [lang])), [*path, lang]) for value, path in paths)
+            for lang, score in plain_scores(shares, word).items()
+        ]
+    return max(paths)[1]
+
+
+def test_training_and_labelling_match_plain_python(spark):
+    rows = [(seed, prose(seed, 100, letters), lang) for lang, letters in LETTERS.items() for seed in range(20)]
+    counts = {lang: Counter() for lang in LETTERS}
+    for _, text, lang in rows:
+        counts[lang].update(gram for word in text.split() for gram in plain_grams(word))
+    shares = {lang: dict(zip(own, np.divide(list(own.values()), own.total()))) for lang, own in counts.items()}
+
+    rng, penalty = random.Random(0), 7.3
+    passages = [prose(500 + n, rng.randint(1, 9), rng.choice(list(LETTERS.values()))) for n in range(200)]
+    texts = [", 12 ".join(rng.sample(passages, rng.randint(1, 6))).capitalize() for _ in range(60)]
+    found = identify_languages(numbered(spark, texts), train_language_model(documents(spark, rows)), penalty).collect()
+    assert len(found) == len(texts)
+    for row in found:
+        words, spans, letters = list(re.finditer(r"[^\W\d]+", row.text)), [], Counter()
+        labels = plain_labels(shares, [word[0] for word in words], penalty)
+        for lang, run in groupby(zip(labels, words), lambda labelled: labelled[0]):
+            run = [word for _, word in run]
+            spans.append((run[0].start(), run[-1].end(), lang))
+            letters[lang] += sum(len(word[0]) for word in run)
+        assert (row.spans, row.lang_pred) == (spans, max(sorted(letters), key=letters.get))
+
+
 def test_spans_of_mixed_text(spark, model):
     first, second = prose(100, 30, LETTERS["aa"]), prose(101, 12, LETTERS["bb"])
     with_loan_word = f"{first} {prose(102, 1, LETTERS['bb'])} {first}"
