@@ -31,3 +31,6 @@ WIDE_K = 200
 SWEEP_KS = (10, 30, 50, 100, 200, 400, 800, 943)
 NEWCOMER_KS = (30, 300)
 LIST_LENGTH = 5
+
+# The most movies that a newcomer is asked about.
+STARTER_SHEET_LENGTH = 50

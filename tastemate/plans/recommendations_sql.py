@@ -5,9 +5,11 @@ from tastemate.plans.inputs_sql import (
     HOLDOUT,
     RECOMMENDED,
     SHEETS,
+    TRAINING,
     UNRATED_CANDIDATES,
     band,
     best,
+    deviations,
     for_each,
     model,
     nearest,
@@ -65,3 +67,21 @@ SIMILAR_MOVIES = f"""{model()},
         FROM listed a JOIN listed b USING (user_id) WHERE a.movie_id != b.movie_id GROUP BY ALL HAVING similarity > 0)
     SELECT movie_id, place, similar_movie_id, title, similarity, n_common
     FROM {best("pairs", "movie_id", "similarity DESC, similar_movie_id", 10)}"""
+
+STARTER_SHEET = f"""
+    WITH RECURSIVE dev AS MATERIALIZED {deviations(TRAINING)},
+    reach AS MATERIALIZED (
+        SELECT user_id, movie_id FROM dev SEMI JOIN movies USING (movie_id) WHERE abs(rating - m) > 0.00001),
+    sheet(chosen, n_new_users) AS (
+        SELECT []::BIGINT[], 0::BIGINT
+        UNION ALL
+        SELECT list_append(chosen, movie_id), gain
+        FROM sheet, (
+            SELECT movie_id, count(*) AS gain FROM reach
+            WHERE user_id NOT IN (SELECT user_id FROM reach WHERE movie_id IN (SELECT unnest(chosen) FROM sheet))
+            GROUP BY movie_id ORDER BY gain DESC, movie_id LIMIT 1)
+        WHERE len(chosen) < 50)
+    SELECT len(chosen)::INT AS place, movie_id, title, n_new_users,
+           (sum(n_new_users) OVER (ORDER BY len(chosen)))::BIGINT AS n_reached,
+           n_reached / (SELECT count(DISTINCT user_id) FROM dev) AS share_reached
+    FROM sheet JOIN movies ON movie_id = chosen[-1]"""
