@@ -1,4 +1,4 @@
-"""Whole jobs, from the lines of text files to a table and an optional JSON report."""
+"""Whole jobs, from the lines of text files to a table and an optional JSON report, and from a rating log to such files."""
 
 from tastemate.jobs.accuracy import (
     neighbourhood_error,
@@ -6,15 +6,18 @@ from tastemate.jobs.accuracy import (
     neighbourhood_sweep,
     similarity_report,
 )
+from tastemate.jobs.export import export_data_set, read_export
 from tastemate.jobs.loading import check_data_sets, load_ratings
 from tastemate.jobs.personal import personal_recommendations
 
 __all__ = [
     "check_data_sets",
+    "export_data_set",
     "load_ratings",
     "neighbourhood_error",
     "neighbourhood_predictions",
     "neighbourhood_sweep",
     "personal_recommendations",
+    "read_export",
     "similarity_report",
 ]

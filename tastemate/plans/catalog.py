@@ -9,6 +9,7 @@ from tastemate.plans import (
     deliveries,
     estimates,
     evaluation,
+    exports,
     learned,
     neighbours,
     predictions,
@@ -17,7 +18,18 @@ from tastemate.plans import (
     updates,
 )
 
-TOPICS = (deliveries, ratings, neighbours, predictions, evaluation, recommendations, updates, estimates, learned)
+TOPICS = (
+    deliveries,
+    exports,
+    ratings,
+    neighbours,
+    predictions,
+    evaluation,
+    recommendations,
+    updates,
+    estimates,
+    learned,
+)
 
 QUERIES: dict[str, Callable[..., DataFrame]] = {
     name: member

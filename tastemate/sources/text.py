@@ -5,7 +5,9 @@ later line. :func:`read_lines` makes one from text files. A parser keeps every l
 which is null if the line can be loaded.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import re
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tastemate.functions.fields import parse_id, parse_number, parse_title, unpadded
@@ -94,3 +96,23 @@ def parse_profile_lines(lines: DataFrame) -> DataFrame:
         .when(~on_scale_or_unrated(), "out_of_range")
     )
     return parsed.withColumn("reason", reason).drop("raw_title", "is_complete")
+
+
+def rating_line(user: str, movie: str, separator: str = TAB) -> Column:
+    """The line of two id columns and ``rating``, with all of its digits. Here ``separator`` is plain text."""
+    if not re.fullmatch(r"[^0-9.\r\n]+", separator):
+        raise ValueError(f"The separator {separator!r} must not be empty or hold a digit, a point or a line break.")
+    return F.concat_ws(separator, user, movie, "rating")
+
+
+def blank_sheet_line(movie: str) -> Column:
+    """The line of an unseen movie. Quotes keep the padding of ``title``; null is empty, and a line break a space."""
+    title = F.regexp_replace(F.coalesce("title", F.lit("")), r"\r\n|[\r\n]", " ")
+    return F.format_string('%s,"%s",0', movie, F.replace(title, F.lit('"'), F.lit('""')))
+
+
+def write_lines(lines: DataFrame, path: str) -> int:
+    """Write a table of one string column as a new folder of text files, and return the number of lines."""
+    written = Observation()
+    lines.observe(written, F.count("*").alias("n_lines")).write.text(path, lineSep="\n")
+    return written.get["n_lines"]

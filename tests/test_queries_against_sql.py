@@ -8,7 +8,7 @@ import pytest
 from tastemate.plans.catalog import QUERIES
 from tests.compare import assert_same, check_each, run_sql
 
-WITHOUT_SQL = ("tastemate.plans.estimates", "tastemate.plans.learned")
+WITHOUT_SQL = ("tastemate.plans.estimates", "tastemate.plans.exports", "tastemate.plans.learned")
 
 STATED = [name for name, query in QUERIES.items() if query.__module__ not in WITHOUT_SQL]
 
