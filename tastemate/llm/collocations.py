@@ -14,16 +14,17 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastemate.llm import arrays
 from tastemate.llm.bloom import BloomFilter, bloom_filter
 from tastemate.llm.documents import staged_work, whole_text
-from tastemate.llm.ngrams import word_streams
+from tastemate.llm.ngrams import summed_counts, word_streams
 from tastemate.operators.frames import named, stack
 from tastemate.operators.ranking import top_per_group
 from tastemate.operators.skew import salted_join
+from tastemate.session import core_count
 from tastemate.sources.scratch import materialize, materialize_counted, release
 
 Batches = Iterator[pa.RecordBatch]
@@ -36,10 +37,11 @@ SCORE_SCALE = 1_000_000
 # The text whose fingerprints make one bucket, which one task counts. There are at most two for each byte.
 _BUCKET_TEXT_BYTES = 8 * 1024 * 1024
 
-# What a task gathers before it merges and emits it.
-_FINGERPRINTS_AT_ONCE, _COUNTS_AT_ONCE = 4_000_000, 1_500_000
+# What a task gathers before it merges it, and the distinct phrases whose totals it holds before it emits them.
+_FINGERPRINTS_AT_ONCE, _COUNTS_AT_ONCE, _COUNTS_HELD = 4_000_000, 1_500_000, 3_000_000
 
-_COUNTS = pa.schema({"lang": pa.string(), "phrase": pa.binary(), "count": pa.int64()})
+# The text that a counting task reads for each candidate whose total it may have to send.
+_TEXT_BYTES_PER_COUNT = 64
 
 
 @dataclass(frozen=True)
@@ -85,7 +87,8 @@ def frequent_phrases(docs: DataFrame, mining: PhraseMining = PhraseMining()) ->
         candidates, n_candidates = materialize_counted(stack(found).distinct())
         release(*found)
         with bloom_filter(candidates, n_candidates) as wanted:
-            counts = _candidate_counts(texts, wanted, n_bits, mining)
+            n_tasks = _counting_tasks(docs.sparkSession, sum(sizes.values()), n_candidates)
+            counts = _candidate_counts(texts.coalesce(n_tasks), wanted, n_bits, mining)
             frequent = counts.where((F.col("count") >= mining.min_count) | (F.col("phrase") == ""))
             return keep(materialize(frequent))
 
@@ -172,6 +175,15 @@ def _locally_frequent(shard: DataFrame, support: int, n_bits: int, mining: Phras
     return scattered.groupBy("bucket").applyInArrow(count, "fingerprint bigint")
 
 
+def _counting_tasks(spark: SparkSession, text_bytes: int, n_candidates: int) -> int:
+    """Even a small task meets most candidates and sends a count for each, so more candidates call for larger tasks.
+
+    All cores stay busy, and tasks stop growing at the number of totals that they can hold.
+    """
+    task_bytes = _TEXT_BYTES_PER_COUNT * min(n_candidates, _COUNTS_HELD)
+    return core_count(spark) * max(text_bytes // (core_count(spark) * max(task_bytes, _BUCKET_TEXT_BYTES)), 1)
+
+
 def _candidate_counts(texts: DataFrame, wanted: BloomFilter, n_bits: int, mining: PhraseMining) -> DataFrame:
     """``lang, phrase, count`` over all shards. The few other phrases that the filter lets through are counted too."""
 
@@ -182,9 +194,8 @@ def _candidate_counts(texts: DataFrame, wanted: BloomFilter, n_bits: int, mining
                 yield words.counts(n_words, starts[wanted.matching(_shortened(hashes, n_bits))])
 
     def count(batches: Batches) -> Batches:
-        for counts in arrays.in_bundles(occurrences(batches), _COUNTS_AT_ONCE, pa.concat_tables):
-            sums = counts.group_by(["lang", "phrase"], use_threads=False).aggregate([("count", "sum")])
-            yield from sums.rename_columns({"count_sum": "count"}).cast(_COUNTS).to_batches(100_000)
+        for sums in summed_counts(occurrences(batches), _COUNTS_AT_ONCE, _COUNTS_HELD):
+            yield from sums.to_batches(100_000)
 
     partial_counts = texts.select("lang", "text").mapInArrow(count, "lang string, phrase binary, count bigint")
     return partial_counts.groupBy("lang", F.expr("string(phrase) AS phrase")).agg(F.sum("count").alias("count"))

@@ -1,6 +1,6 @@
 """The phrases of a slice of texts inside a task, as fingerprints and as exact counts."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +15,11 @@ _FOLD = bytes.maketrans(BREAKS + b"\t", b"\n" * len(BREAKS) + b" ").lower()
 
 _SLICE_BYTES = 2 * 1024 * 1024
 
+COUNTS = pa.schema({"lang": pa.string(), "phrase": pa.binary(), "count": pa.int64()})
+
+# Running totals are kept in parts, by the length of the phrase, so that merging needs room for one part at a time.
+_TOTAL_PARTS = 16
+
 
 class WordStream:
     """The words of some texts, with A-Z lower-cased, each numbered by its spelling, its piece and its language."""
@@ -63,6 +68,21 @@ def word_streams(batches: Iterator[pa.RecordBatch]) -> Iterator[WordStream]:
             yield WordStream(batch["lang"][start:stop], batch["text"][start:stop])
 
 
+def summed_counts(counts: Iterable[pa.Table], n_at_once: int, n_held: int) -> Iterator[pa.Table]:
+    """Add up tables of ``COUNTS``. A phrase comes out once, or once more each time that ``n_held`` have piled up."""
+    held: dict[int, pa.Table] = {}
+    for bundle in arrays.in_bundles((own.cast(COUNTS) for own in counts), n_at_once, pa.concat_tables):
+        part_no = pc.binary_length(bundle["phrase"]).to_numpy() % _TOTAL_PARTS
+        for part in range(_TOTAL_PARTS):
+            rows = pa.concat_tables([held.get(part, COUNTS.empty_table()), bundle.filter(pa.array(part_no == part))])
+            sums = rows.group_by(["lang", "phrase"], use_threads=False).aggregate([("count", "sum")])
+            held[part] = sums.rename_columns({"count_sum": "count"})
+        if sum(map(len, held.values())) >= n_held:
+            yield from held.values()
+            held.clear()
+    yield from held.values()
+
+
 def _hashes(values: pa.Array) -> np.ndarray:
     """A leading mark gives even an empty value a symbol."""
     binary = pa.large_binary()

@@ -4,12 +4,14 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tastemate.llm import bloom, collocations
 from tastemate.llm.bloom import bloom_filter
 from tastemate.llm.collocations import PhraseMining, frequent_phrases, score_collocations, top_collocations
+from tastemate.llm.ngrams import COUNTS, summed_counts
 from tastemate.sources.tables import small_table
 from tests.llm.corpus import documents, prose, with_clashes
 
@@ -53,6 +55,7 @@ def test_collocations_match_brute_force(spark, set_limits, monkeypatch, mining,
         monkeypatch.setattr(collocations, "_BUCKET_TEXT_BYTES", 500)
         monkeypatch.setattr(collocations, "_FINGERPRINTS_AT_ONCE", 100)
         monkeypatch.setattr(collocations, "_COUNTS_AT_ONCE", 100)
+        monkeypatch.setattr(collocations, "_COUNTS_HELD", 300)
     rows = random_corpus(n)
     expected = brute_force(rows, mining, n)
     assert len(expected) > 100
@@ -68,6 +71,18 @@ def test_phrases_at_the_support_are_found_however_they_are_spread(spark):
     assert sorted(found) == sorted(("und", f"p{phrase} q{phrase}", 30) for phrase in range(1, 300, 2))
 
 
+@pytest.mark.parametrize("n_held", [40, 1000])
+def test_a_task_sends_each_phrase_once_unless_it_runs_out_of_room(n_held):
+    rng = random.Random(0)
+    seen = [(rng.choice(["en", "de"]), b"x" * rng.randrange(50)) for _ in range(3000)]
+    tables = (pa.table([*zip(*seen[at : at + 10]), [1] * 10], COUNTS) for at in range(0, len(seen), 10))
+    sent, totals = pa.concat_tables(summed_counts(tables, 30, n_held)).to_pylist(), Counter()
+    for row in sent:
+        totals[row["lang"], row["phrase"]] += row["count"]
+    assert totals == Counter(seen)
+    assert (len(sent) == len(totals)) == (n_held > len(totals))
+
+
 def test_scores_are_exact_beyond_64_bits(spark):
     big = 2**62 + 1
     counts = [("", 2**63 - 1), ("a", big + 2), ("b", big + 5), ("a b", big)]
