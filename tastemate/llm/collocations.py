@@ -38,7 +38,7 @@ SCORE_SCALE = 1_000_000
 _BUCKET_TEXT_BYTES = 8 * 1024 * 1024
 
 # What a task gathers before it merges it, and the distinct phrases whose totals it holds before it emits them.
-_FINGERPRINTS_AT_ONCE, _COUNTS_AT_ONCE, _COUNTS_HELD = 4_000_000, 1_500_000, 3_000_000
+_FINGERPRINTS_AT_ONCE, _COUNTS_AT_ONCE, _COUNTS_HELD = 2_000_000, 500_000, 3_000_000
 
 # The text that a counting task reads for each candidate whose total it may have to send.
 _TEXT_BYTES_PER_COUNT = 64

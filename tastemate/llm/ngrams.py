@@ -13,7 +13,7 @@ BREAKS = b".,;:!?\n\v\f\r"
 
 _FOLD = bytes.maketrans(BREAKS + b"\t", b"\n" * len(BREAKS) + b" ").lower()
 
-_SLICE_BYTES = 2 * 1024 * 1024
+_SLICE_BYTES = 1024 * 1024
 
 COUNTS = pa.schema({"lang": pa.string(), "phrase": pa.binary(), "count": pa.int64()})
 
@@ -62,7 +62,7 @@ class WordStream:
 
 
 def word_streams(batches: Iterator[pa.RecordBatch]) -> Iterator[WordStream]:
-    """Batches of ``lang, text`` without nulls, a few megabytes of whole texts at a time."""
+    """Batches of ``lang, text`` without nulls, about a megabyte of whole texts at a time."""
     for batch in batches:
         for start, stop in arrays.runs_of_size(pc.binary_length(batch["text"]).to_numpy(), _SLICE_BYTES):
             yield WordStream(batch["lang"][start:stop], batch["text"][start:stop])
@@ -77,6 +77,7 @@ def summed_counts(counts: Iterable[pa.Table], n_at_once: int, n_held: int) -> It
             rows = pa.concat_tables([held.get(part, COUNTS.empty_table()), bundle.filter(pa.array(part_no == part))])
             sums = rows.group_by(["lang", "phrase"], use_threads=False).aggregate([("count", "sum")])
             held[part] = sums.rename_columns({"count_sum": "count"})
+        pa.default_memory_pool().release_unused()
         if sum(map(len, held.values())) >= n_held:
             yield from held.values()
             held.clear()
