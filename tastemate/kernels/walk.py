@@ -2,7 +2,6 @@
 
 from collections.abc import Iterator
 from itertools import pairwise, starmap
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -17,29 +16,36 @@ FOUND = "row bigint, col bigint, score double, n_terms bigint, place bigint, wor
 _STOPS = np.array([0, 1 / 256, 1 / 64, 1 / 16, 1 / 8, 1 / 4, 1 / 2, 3 / 4, 1])
 
 # A walk ends when the rest of its lists can add no more than this share of the bar. Any value up to 1 is exact. A lower
-# one walks further, and leaves fewer of the columns that were met in need of a full score.
-_SLACK = 0.35
+# one walks further and leaves fewer columns to score, so a tile lowers it the more the longer its columns are.
+_SLACK = 0.6
 
-# The entries per place that a row walks before it first sets its bar, and how much further each later leg goes.
-_FIRST_LEG, _LEG_GROWTH = 64, 32
+# The columns per place, and a few more, that are scored to set a bar.
+_TRIED, _SPARE = 2, 4
 
-# The columns per place, best first, that are scored after each leg.
-_TRIED = 2
+# A row sets a bar before it walks only if that takes less than this share of the entries in its lists.
+_HEADS_SHARE = 1 / 4
 
 # Ceilings are kept in single precision, so that they fit the processor's cache. Each term gets this much on top, which
 # is more than rounding can take from it.
 _MARGIN = 2.0**-20
 
+# A row also walks the lists of its opposite signs if the average column is in more of them than this. Its ceilings
+# would otherwise lie so far above the scores that they ruled little out.
+_MANY_OBJECTIONS = 2
+
 # A column is read through unless it is this many times as long as the row, whose keys are then looked up in it.
-_LONG_COLUMN = 4
+_LONG_COLUMN = 8
 
-_ROWS_AT_ONCE = 128
+# About the most rows, entries of rows and entries of their lists in one squad, and the entries that are scored at once.
+_SQUAD_ROWS, _SQUAD_ENTRIES, _SQUAD_REACH, _SCORED_AT_ONCE = 128, 4096, 4_000_000, 65_536
 
 
 def search_tile(
     score: Score, additive: Additive, k: int, rows: pa.Table, columns: pa.Table
 ) -> Iterator[pa.RecordBatch]:
-    return Tile(rows, columns, score, additive, k).search()
+    """The first ``k`` columns of each row among those with a positive score that reaches its ``bar``."""
+    tile = Tile(rows, columns, score, additive, k)
+    return (Squad(tile, some).search() for some in tile.squads())
 
 
 class Vectors:
@@ -63,26 +69,6 @@ class Vectors:
         return owner - first, 2 * self.key_no[at] + (value < 0), np.abs(value) / self.size[owner]
 
 
-class Route(NamedTuple):
-    """The way of one row down its lists.
-
-    Attributes:
-        weights: The row's weight for each list.
-        stops: ``[list, steps taken]``: how far the list has been walked.
-        bounds: ``[list, steps taken]``: the most that the rest of the list can add for one column.
-        lists: The list of each step, in the order in which they are taken.
-        bound_before: The bounds of all lists together before each step.
-        walked_before: The entries walked before each step.
-    """
-
-    weights: np.ndarray
-    stops: np.ndarray
-    bounds: np.ndarray
-    lists: np.ndarray
-    bound_before: np.ndarray
-    walked_before: np.ndarray
-
-
 class Tile:
     """Rows with their bars, and columns both as vectors and as lists by descending weight."""
 
@@ -90,133 +76,193 @@ class Tile:
         keys = pa.array(np.intersect1d(*(pc.unique(pc.list_flatten(side["keys"])) for side in (rows, columns))))
         self.rows, self.columns, self.bars = Vectors(rows, keys), Vectors(columns, keys), rows["bar"].to_numpy()
         self.score, self.additive, self.k, self.n_keys = score, additive, k, len(keys)
-        self.codes = self.columns.owner * self.n_keys + self.columns.key_no
+        self.codes, self.n_tried = self.columns.owner * self.n_keys + self.columns.key_no, _TRIED * k + _SPARE
 
         owner, list_no, weight = self.columns.listed(0, len(columns))
         order = np.argsort(-weight)
         order = order[np.sort(list_no[order].astype(np.int64) << 32 | np.arange(len(order))) & 2**32 - 1]
         self.list_starts = list_no[order].searchsorted(np.arange(2 * self.n_keys + 1))
-        self.members, self.weights = owner[order], np.nextafter(weight[order].astype(np.float32), np.float32(2))
-
-        # Room for one row at a time, which each leaves as it found it.
-        self.sums, self.row_values = np.zeros(len(columns), np.float32), np.full(self.n_keys, np.nan)
-
-    def search(self) -> Iterator[pa.RecordBatch]:
-        """The first ``k`` columns of each row among those with a positive score that reaches its bar."""
-        n_rows = len(self.bars) if len(self.members) else 0
-        for first, stop in pairwise([*range(0, n_rows, _ROWS_AT_ONCE), n_rows]):
-            walks = [Walk(self, row).along(route) for row, route in enumerate(self._routes(first, stop), first)]
-            counts = [len(walk.best["col"]) for walk in walks]
-            best = {name: np.concatenate([walk.best[name] for walk in walks]) for name in walks[0].best}
-            place = _ranges(1, np.array(counts))
-            work = np.repeat([walk.work for walk in walks], counts) * (place == 1)
-            rows = self.rows.id[first:stop].repeat(counts)
-            yield pa.record_batch({"row": rows, **best, "place": place, "work": work})
-
-    def _routes(self, first: int, stop: int) -> Iterator[Route]:
-        """A row takes first the steps that lower its bound most for their length, counting those that they lead to."""
-        row, list_no, weights = self.rows.listed(first, stop)
-        starts, ends = self.list_starts[list_no], self.list_starts[list_no + 1]
-        stops = starts + np.ceil(_STOPS[:, None] * (ends - starts)).astype(np.int64)
-        bounds = self.additive.share(weights, np.where(stops < ends, self.weights.take(stops, mode="clip"), 0))
-        worth = np.zeros((len(_STOPS) - 1, len(list_no)))
+        self.list_lengths, self.members = np.diff(self.list_starts), owner[order].astype(np.int32)
+        self.weights = np.nextafter(weight[order].astype(np.float32), np.float32(2))
+        self.mean_length = max(len(owner) / max(len(columns), 1), 1)
+        self.slack = _SLACK / self.mean_length**0.5
+
+        # Room for one row at a time. The best sums of its lanes tell cheaply where the ``n_tried`` best sums begin.
+        n_lanes = 4 * self.n_tried
+        self.lanes = np.zeros((len(columns) // n_lanes + 1, n_lanes), np.float32)
+
+    def squads(self) -> Iterator[slice]:
+        row, list_no, _ = self.rows.listed(0, len(self.bars))
+        reach = np.bincount(row, self.list_lengths[list_no], len(self.bars))
+        shares = np.maximum(np.maximum(self.rows.lengths / _SQUAD_ENTRIES, reach / _SQUAD_REACH), 1 / _SQUAD_ROWS)
+        return (some for some in _runs(shares) if reach[some].any())
+
+    def walk(self, starts: np.ndarray, lengths: np.ndarray, weights: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """Each column's *sum*: what the tops of some lists add for a row, beyond the bounds on the rest of them."""
+        tops = list(map(slice, starts.tolist(), (starts + lengths).tolist()))
+        gains = self.additive.share(weights.repeat(lengths), np.concatenate([self.weights[top] for top in tops]))
+        gains -= (bounds - _MARGIN).repeat(lengths)
+        sums = self.lanes.ravel()
+        sums.fill(0)
+        np.add.at(sums, np.concatenate([self.members[top] for top in tops]), gains)
+        return sums
+
+
+class Squad:
+    """Consecutive rows that are searched together. Only the walks go row by row; the rest is done for all at once."""
+
+    def __init__(self, tile: Tile, rows: slice):
+        self.tile, self.first, self.n_rows = tile, rows.start, rows.stop - rows.start
+        self.row, self.list_no, self.weight = tile.rows.listed(rows.start, rows.stop)
+        self.bars, self.work, self.scored = tile.bars[rows].copy(), np.zeros(self.n_rows), np.array([-1])
+        self.best = {name: np.empty(0, np.int64) for name in ("row_no", "col", "n_terms")} | {"score": np.empty(0)}
+
+        # The rows as a dense matrix over their own keys. All other keys share slot 0, which stays empty.
+        entries = slice(tile.rows.starts[rows.start], tile.rows.starts[rows.stop])
+        keys, self.slots = np.unique(tile.rows.key_no[entries]), np.zeros(tile.n_keys, np.int64)
+        self.slots[keys], self.values = np.arange(1, len(keys) + 1), np.full((self.n_rows, len(keys) + 1), np.nan)
+        cells = tile.rows.owner[entries] - self.first, self.slots[tile.rows.key_no[entries]]
+        self.values[cells] = tile.rows.value[entries]
+
+    def search(self) -> pa.RecordBatch:
+        """Set bars, walk as far as they demand, and walk all lists of the few rows that this leaves in doubt."""
+        agreeing, opposing = (self.tile.list_lengths[self.list_no ^ sign] for sign in (0, 1))
+        self._try_heads(agreeing)
+        is_disputed = self._per_row(opposing) > _MANY_OBJECTIONS * len(self.tile.columns.id)
+        lengths, bounds = self._plan(agreeing)
+        in_doubt = self._walk(lengths, opposing * is_disputed[self.row], bounds, is_last=False)[self.row]
+        self._walk(agreeing * in_doubt, opposing * in_doubt, np.zeros(len(bounds)), is_last=True)
+
+        row_no, place = self.best["row_no"], _places(self.best["row_no"])
+        found = {"row": self.tile.rows.id[self.first + row_no]} | {n: self.best[n] for n in ("col", "score", "n_terms")}
+        return pa.record_batch(found | {"place": place, "work": self.work[row_no].astype(np.int64) * (place == 1)})
+
+    def _per_row(self, values: np.ndarray) -> np.ndarray:
+        return np.bincount(self.row, values, self.n_rows)
+
+    def _try_heads(self, lengths: np.ndarray) -> None:
+        """A row without a bar gets one from the very first columns of its lists, above all of its strongest."""
+        tile, strength, n_columns = self.tile, self.weight**2 + _MARGIN, len(self.tile.columns.id)
+        wanted = np.ceil(_TRIED * tile.k * strength / self._per_row(strength)[self.row]).astype(np.int64)
+        pays = (self.bars == 0) & (self._per_row(wanted) * tile.mean_length < _HEADS_SHARE * self._per_row(lengths))
+        wanted = np.minimum(wanted, lengths) * pays[self.row]
+        heads = tile.members[_ranges(tile.list_starts[self.list_no], wanted)]
+        self._score(*np.divmod(np.unique_counts(self.row.repeat(wanted) * n_columns + heads).values, n_columns))
+
+    def _plan(self, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """How far to walk each list, and the most that the rest of it can add for one column.
+
+        A row takes first the steps that lower its bounds most for their length, counting those that they lead to.
+        """
+        tile, lists, n_steps = self.tile, np.arange(len(lengths)), len(_STOPS) - 1
+        stops = np.ceil(_STOPS[:, None] * lengths).astype(np.int64)
+        ahead = tile.weights.take(tile.list_starts[self.list_no] + stops, mode="clip")
+        bounds = tile.additive.share(self.weight, np.where(stops < lengths, ahead, 0))
+        worth = np.zeros((n_steps, len(lists)))
         for n in range(1, len(_STOPS)):
             slopes = (bounds[:-n] - bounds[n:]) / np.maximum(stops[n:] - stops[:-n], 1)
             np.maximum(worth[: len(slopes)], slopes, out=worth[: len(slopes)])
-        urgency, stops, bounds = -np.minimum.accumulate(worth).T, stops.T, bounds.T
-        lengths, drops = np.diff(stops), -np.diff(bounds)
-        for own in starmap(slice, pairwise(row.searchsorted(np.arange(stop - first + 1)).tolist())):
-            order = urgency[own].argsort(axis=None, kind="stable")
-            length, drop = lengths[own].take(order), drops[own].take(order)
-            before = drop[::-1].cumsum()[::-1], length.cumsum() - length
-            yield Route(weights[own], stops[own], bounds[own], order // len(worth), *before)
-
-
-class Walk:
-    """The search for one row."""
-
-    def __init__(self, tile: Tile, row: int):
-        entries = slice(tile.rows.starts[row], tile.rows.starts[row + 1])
-        self.tile, self.keys, self.values = tile, tile.rows.key_no[entries], tile.rows.value[entries]
-        self.own = {"row": tile.rows.id[row], "left_size": tile.rows.size[row]}
-        self.best = {"col": np.empty(0, np.int64), "score": np.empty(0), "n_terms": np.empty(0, np.int64)}
-        self.bar, self.work = tile.bars[row], 0
-
-    def along(self, route: Route) -> "Walk":
-        """Walk in ever longer legs, each resuming the last. After each, the most promising columns raise the bar.
-
-        A column's *ceiling* is the bound on the rest of all lists, plus its entry in ``sums``: what it got beyond that
-        bound from the lists that have met it.
+
+        # Steps are given up, the least urgent first and each list from its end, while the bound stays within the slack.
+        urgency, drops = (steps[::-1].T.ravel() for steps in (np.minimum.accumulate(worth), -np.diff(bounds, axis=0)))
+        row = self.row.repeat(n_steps)
+        order = np.argsort(row + urgency / (2 * urgency.max() + 1), kind="stable")
+        given_up = np.append(0, drops[order].cumsum())
+        allowed = tile.slack * tile.additive.needed(self.bars) - _MARGIN
+        is_taken = given_up[1:] >= (given_up[row.searchsorted(np.arange(self.n_rows))] + allowed)[row]
+        levels = np.bincount(order[is_taken] // n_steps, minlength=len(lists))
+        return stops[levels, lists], bounds[levels, lists]
+
+    def _walk(self, agreeing: np.ndarray, opposing: np.ndarray, bounds: np.ndarray, is_last: bool) -> np.ndarray:
+        """Walk so many entries of each list, and score the columns whose *ceiling*, sum plus bounds, reaches the bar.
+
+        Unless this is its last walk, a row bets that its bar will reach the lowest of its best sums, and keeps no
+        column with a ceiling below that. Returns which rows have lost their bet.
         """
-        tile, sums, lists = self.tile, self.tile.sums, np.arange(len(route.weights))
-        tile.row_values[self.keys] = self.values
-        reached, rests, hopeful = route.stops[:, 0], route.bounds[:, 0], lists[:0]
-        limit = np.inf if self.bar > 0 else _FIRST_LEG * tile.k
-        n_taken, n_wanted = 0, self._steps_wanted(route)
-        while n_taken < n_wanted:
-            n_taken, limit = min(n_wanted, route.walked_before.searchsorted(limit)), limit * _LEG_GROWTH
-            levels = np.bincount(route.lists[:n_taken], minlength=len(lists))
-            stops, bounds = route.stops[lists, levels], route.bounds[lists, levels]
-            self._advance(route, reached, stops, rests, bounds)
-            reached, rests = stops, bounds
-            hopeful = np.flatnonzero(sums > self._shortfall(rests))
-            n_left_out = len(hopeful) - _TRIED * tile.k
-            self._score(hopeful[sums[hopeful].argpartition(n_left_out)[n_left_out:]] if n_left_out > 0 else hopeful)
-            n_wanted = self._steps_wanted(route)
-        self._score(hopeful[sums[hopeful] > self._shortfall(rests)])
-        sums[:], tile.row_values[self.keys] = 0, np.nan
-        self.work += (reached - route.stops[:, 0]).sum()
-        return self
-
-    def _shortfall(self, rests: np.ndarray) -> float:
-        """What a column needs in ``sums`` for its ceiling to reach the bar."""
-        return max(float(self.tile.additive.needed(self.bar) - rests.sum()), 0.0)
-
-    def _steps_wanted(self, route: Route) -> int:
-        return np.count_nonzero(route.bound_before >= _SLACK * self.tile.additive.needed(self.bar))
-
-    def _advance(self, route: Route, reached: np.ndarray, stops: np.ndarray, rests: np.ndarray, bounds: np.ndarray):
-        """Walk each list on to its new stop. The columns that it met before gain as much as its bound drops."""
-        tile, moved = self.tile, np.flatnonzero(stops > reached)
-        figures = (route.weights, route.stops[:, 0], reached, stops, rests - bounds + _MARGIN, bounds - _MARGIN)
-        for weight, head, start, stop, drop, bound in zip(*(values[moved].tolist() for values in figures)):
-            gains = tile.additive.share(weight, tile.weights[head:stop])
-            gains -= bound
-            gains[: start - head] = drop
-            np.add.at(tile.sums, tile.members[head:stop], gains)
-
-    def _score(self, columns: np.ndarray) -> None:
-        """Give columns their full score, keep the first ``k``, and raise the bar if there are that many."""
-        if not len(columns):
+        tile, lengths = self.tile, np.column_stack([agreeing, opposing])
+        at, sign = np.nonzero(lengths)
+        starts, lengths = tile.list_starts[self.list_no[at] ^ sign], lengths[at, sign]
+        rests = self._per_row(bounds)
+        weights, bounds = np.float32([self.weight[at] * (1 - 2 * sign), bounds[at] * (1 - sign)])
+        firsts, bets = self.row[at].searchsorted(np.arange(self.n_rows + 1)), tile.additive.needed(self.bars)
+        walkers, leads, met = np.flatnonzero(np.diff(firsts)), np.zeros(self.n_rows), []
+        for row in walkers.tolist():
+            own = slice(firsts[row], firsts[row + 1])
+            sums = tile.walk(starts[own], lengths[own], weights[own], bounds[own])
+            leads[row] = np.partition(tile.lanes.max(axis=0), -tile.n_tried)[-tile.n_tried]
+            if not is_last:
+                bets[row] = max(bets[row], leads[row] - 2 * _MARGIN * (own.stop - own.start))
+            hopeful = np.flatnonzero(sums > max(float(bets[row] - rests[row]), 0.0))
+            met.append((hopeful, sums[hopeful]))
+        if met:
+            row, (columns, sums) = walkers.repeat([len(own) for own, _ in met]), map(np.concatenate, zip(*met))
+            is_leading = sums >= leads[row]
+            self._score(row[is_leading], columns[is_leading])
+            is_left = ~is_leading & (sums > (tile.additive.needed(self.bars) - rests)[row])
+            self._score(row[is_left], columns[is_left])
+        self.work += self._per_row(agreeing + opposing)
+        return bets > tile.additive.needed(self.bars)
+
+    def _score(self, row_no: np.ndarray, columns: np.ndarray) -> None:
+        """Score the cells that are new, keep the first ``k`` of each row, and raise its bar if there are that many."""
+        tile, codes = self.tile, row_no * len(self.tile.columns.id) + columns
+        is_new = self.scored.take(self.scored.searchsorted(codes), mode="clip") != codes
+        if not is_new.any():
             return
-        tile = self.tile
-        tile.sums[columns] = -np.inf
-        found = self.own | {"col": tile.columns.id[columns], "right_size": tile.columns.size[columns]}
-        found["dot"], found["n_terms"] = self._totals(columns)
+        row_no, rows, columns = row_no[is_new], self.first + row_no[is_new], columns[is_new]
+        self.scored = np.sort(np.append(self.scored, codes[is_new]), kind="stable")
+        found = {"row_no": row_no, "row": tile.rows.id[rows], "left_size": tile.rows.size[rows]}
+        found |= {"col": tile.columns.id[columns], "right_size": tile.columns.size[columns]}
+        found["dot"], found["n_terms"] = self._totals(row_no, columns)
         found["score"] = score = tile.score(found).ravel()
-        reaching = np.flatnonzero(score >= self.bar if self.bar > 0 else score > 0)
+        reaching = np.flatnonzero((score >= self.bars[row_no]) & (score > 0))
         best = {name: np.concatenate([values, found[name][reaching]]) for name, values in self.best.items()}
-        first = np.lexsort((best["col"], -best["score"]))[: tile.k]
-        self.best = {name: values[first] for name, values in best.items()}
-        if len(first) == tile.k:
-            self.bar = self.best["score"][-1]
+        order = np.lexsort((best["col"], -best["score"], best["row_no"].astype(np.int16)))
+        place = _places(best["row_no"][order])
+        kept, last = order[place <= tile.k], order[place == tile.k]
+        self.best = {name: values[kept] for name, values in best.items()}
+        self.bars[best["row_no"][last]] = best["score"][last]
 
-    def _totals(self, columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _totals(self, row_no: np.ndarray, columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """``dot`` and ``n_terms``. Terms are added in the order of their keys, exactly as in a whole product."""
-        tile, lengths = self.tile, self.tile.columns.lengths[columns]
-        long = np.flatnonzero(lengths > _LONG_COLUMN * len(self.keys))
-        lengths[long] = 0
-        at, number = _ranges(tile.columns.starts[columns], lengths), np.arange(len(columns)).repeat(lengths)
-        self.work += len(at) + len(long) * len(self.keys)
-        if len(long):
-            codes = (columns[long, None] * tile.n_keys + self.keys).ravel()
-            nearest = tile.codes.searchsorted(codes)
-            hits = np.flatnonzero(tile.codes.take(nearest, mode="clip") == codes)
-            at, number = np.append(at, nearest[hits]), np.append(number, long[hits // len(self.keys)])
-        own = tile.row_values.take(tile.columns.key_no.take(at))
-        shared = np.flatnonzero(own == own)
-        terms, number = own[shared] * tile.columns.value[at[shared]], number[shared]
-        return np.bincount(number, terms, len(columns)), np.bincount(number, minlength=len(columns))
+        own, theirs = self.tile.rows.lengths[self.first + row_no], self.tile.columns.lengths[columns]
+        dot, n_terms, is_long = np.zeros(len(columns)), np.zeros(len(columns), np.int64), theirs > _LONG_COLUMN * own
+        for terms_of, chosen, lengths in ((self._read, ~is_long, theirs), (self._look_up, is_long, own)):
+            cells = np.flatnonzero(chosen)
+            self.work += np.bincount(row_no[cells], lengths[cells], self.n_rows)
+            for some in (cells[run] for run in _runs(lengths[cells] / _SCORED_AT_ONCE)):
+                shared, terms = terms_of(row_no[some], columns[some], lengths[some])
+                n_terms[some] = counts = np.diff(shared.searchsorted(lengths[some].cumsum()), prepend=0)
+                dot[some] = np.bincount(np.arange(len(some)).repeat(counts), terms, len(some))
+        return dot, n_terms
+
+    def _read(self, row_no: np.ndarray, columns: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which of the columns' entries, end to end, have a key of their row, and the terms that these give."""
+        at = _ranges(self.tile.columns.starts[columns], lengths)
+        cells = self.slots.take(self.tile.columns.key_no.take(at))
+        cells += (row_no * self.values.shape[1]).repeat(lengths)
+        own = self.values.take(cells)
+        shared = np.flatnonzero(~np.isnan(own))
+        return shared, own[shared] * self.tile.columns.value[at[shared]]
+
+    def _look_up(self, row_no: np.ndarray, columns: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The same for the rows' entries, by binary search in their columns."""
+        tile, at = self.tile, _ranges(self.tile.rows.starts[self.first + row_no], lengths)
+        codes = (columns * tile.n_keys).repeat(lengths) + tile.rows.key_no[at]
+        nearest = tile.codes.searchsorted(codes)
+        shared = np.flatnonzero(tile.codes.take(nearest, mode="clip") == codes)
+        return shared, tile.rows.value[at[shared]] * tile.columns.value[nearest[shared]]
+
+
+def _runs(shares: np.ndarray) -> Iterator[slice]:
+    """Consecutive items whose shares exceed 1 in total by less than their last one."""
+    run_no = np.floor(shares.cumsum() - shares)
+    return starmap(slice, pairwise([*np.flatnonzero(np.diff(run_no, prepend=-1)).tolist(), len(shares)]))
+
+
+def _places(groups: np.ndarray) -> np.ndarray:
+    """The place of each item in its group, from 1, if the groups come in ascending order."""
+    return _ranges(1, np.bincount(groups))
 
 
 def _ranges(starts: np.ndarray | int, lengths: np.ndarray) -> np.ndarray:

@@ -3,7 +3,8 @@
 Every list is split by sign and ordered by descending weight. A row needs only the lists of its own signs, since no
 other entry can raise a score, and it walks them from the top (MaxScore; Turtle and Flood, 1995). The ``k``-th score so
 far is its *bar*. The walk ends as soon as the rest of all lists together stays well below the bar, and only the columns
-that could still reach it get their full score.
+that could still reach it get their full score. A row that disagrees with most columns on some key also walks the lists
+of its opposite signs, which is cheaper than scoring all whom its own signs alone would flatter.
 
 Columns are hashed into shards, each with whole vectors, so a task walks and scores on its own and emits at most ``k``
 cells per row. The shards are searched in rounds of growing size. A round resumes from the bars that the earlier ones

@@ -65,6 +65,54 @@ def test_a_tile_finds_the_first_positive_scores_that_reach_the_bar(seed, measure
     assert list(zip(found["row"], found["col"], found["score"])) == expected
 
 
+def unit_vectors(seed: int, n_users: int, density: np.ndarray | float, n_movies: int = 200) -> np.ndarray:
+    dice = np.random.default_rng(seed)
+    values = dice.normal(size=(n_users, n_movies)) * (dice.random((n_users, n_movies)) < density)
+    return values / np.maximum(np.linalg.norm(values, axis=1, keepdims=True), 1e-9)
+
+
+def exact_search_work(values: np.ndarray, n_rows: int, k: int, min_common: int = 1) -> float:
+    """Check a tile against the dense product, and return its work as a share of that product's multiplications."""
+    rated, sizes = (values != 0) * 1.0, np.ones(len(values))
+    rule = {"include_self": False, "positive_only": True, "min_common": (min_common,)}
+    score, overlaps = partial(scoring.neighbour_score, scoring.cosine, **rule), rated[:n_rows] @ rated.T
+    cells = {"row": np.arange(n_rows)[:, None], "col": np.arange(len(values)), "n_terms": overlaps}
+    scores = np.nan_to_num(score(cells | {"dot": values[:n_rows] @ values.T}))
+    first = ((row, col) for row in range(n_rows) for col in np.argsort(-scores[row], kind="stable")[:k])
+    sides = vectors(values[:n_rows], sizes[:n_rows]), vectors(values, sizes)
+    found = pa.Table.from_batches(kernel.search_tile(score, scoring.ADDITIVE[scoring.cosine], k, *sides)).to_pydict()
+    expected = [(*cell, scores[cell], overlaps[cell]) for cell in first if scores[cell] > 0]
+    assert list(zip(found["row"], found["col"], found["score"], found["n_terms"])) == expected
+    return sum(found["work"]) / overlaps.sum()
+
+
+@pytest.mark.parametrize(("k", "min_common"), [(1, 1), (5, 1), (5, 3), (300, 1)])
+def test_light_and_heavy_users_are_exact_in_small_squads(monkeypatch, k, min_common):
+    monkeypatch.setattr(kernel, "_SQUAD_ENTRIES", 300)
+    monkeypatch.setattr(kernel, "_SCORED_AT_ONCE", 5000)
+    activity = np.random.default_rng(1).random((2000, 1)) ** 6
+    exact_search_work(unit_vectors(0, 2000, activity), 200, k, min_common)
+
+
+def test_users_who_share_many_movies_cost_little_more_than_their_product():
+    assert exact_search_work(unit_vectors(0, 3000, 0.5), 50, 10) < 1.1
+
+
+def test_copies_at_the_bar_go_by_their_ids():
+    exact_search_work(np.tile(unit_vectors(0, 40, 0.3, 12), (50, 1)), 40, 70)
+
+
+@pytest.mark.parametrize("bar", [0.05, 0.3, 0.9])
+def test_what_a_plan_leaves_out_stays_within_the_slack(bar):
+    # Equal weights make all steps of a list equally urgent, though only the last one lowers its bound.
+    values, sizes = np.sign(unit_vectors(0, 2000, 0.2, 20)) / 4, np.ones(2000)
+    sides = vectors(values[:100], sizes[:100], bar), vectors(values, sizes)
+    tile = kernel.Tile(*sides, scoring.cosine, scoring.ADDITIVE[scoring.cosine], 3)
+    squad = kernel.Squad(tile, slice(0, 100))
+    _, bounds = squad._plan(tile.list_lengths[squad.list_no])
+    assert tile.slack * bar - 1 / 16 < np.bincount(squad.row, bounds).max() < tile.slack * bar
+
+
 def test_neighbours_are_exact_in_shards_and_beside_a_large_account(spark, set_limits, walking, multiplications):
     ratings = long_tailed(900, 120, 10) + [(0, movie, 1.0 + movie % 5) for movie in range(300)]
     set_limits(block_entries=2000, small_table_bytes=0, hot_key_rows=100)
