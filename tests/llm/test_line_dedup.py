@@ -9,8 +9,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tastemate.llm import edit_distance as banded
-from tastemate.llm import line_buckets
-from tastemate.llm.edit_distance import similar_enough
+from tastemate.llm import line_buckets, linking
+from tastemate.llm.edit_distance import may_be_similar, similar_enough
 from tastemate.llm.line_dedup import FuzzyLines, dedup_lines
 from tastemate.llm.line_seeds import folding_table, normalise
 from tests.llm.corpus import collected, documents, edited, lowest_reachable, numbered, prose, with_clashes, words
@@ -76,6 +76,63 @@ def test_long_lines_near_the_threshold_are_judged_exactly(monkeypatch, narrow_ba
     assert similar_enough(lines, copies, 80).tolist() == expected
 
 
+@pytest.mark.parametrize("percent", [0, 60, 80, 100])
+def test_the_screen_keeps_every_similar_pair(monkeypatch, percent):
+    monkeypatch.setattr(banded, "_FEWEST_SCREENED", 1)
+    rng, lines = random.Random(0), [prose(seed, 1 + seed // 2, "abcdé中😀"[: 3 + seed % 5]) for seed in range(400)]
+    copies = [mistyped(line[rng.randrange(1 + len(line) // 8) :], rng, 0.16, ("7", "", "{}7")) for line in lines]
+    copies += ["7" * (len(line) // 5) + line[len(line) // 5 :] for line in lines]
+    everything, pairs = np.array(lines + copies, object), np.array([[*range(400)] * 2, range(400, 1200)])
+    expected = np.array([is_similar(*pair, percent) for pair in everything[pairs].T])
+    assert may_be_similar(everything, pairs, percent)[expected].all()
+
+
+@settings(max_examples=200, deadline=None, database=None)
+@given(LINES, LINES)
+def test_the_screen_measures_the_true_distance(first, second):
+    points = np.array([[*map(ord, line.ljust(256))] for line in (2 * first, 2 * second)], np.uint32)
+    found = banded._distances(points, np.array([[0], [1]]), 2 * np.array([[len(first)], [len(second)]]))
+    assert found.tolist() == [edit_distance(2 * first, 2 * second)]
+
+
+def test_lines_that_merely_share_a_phrase_are_not_all_verified(spark):
+    # Made-up lines around one stock phrase, and one near copy.
+    lines = [f"{prose(seed, 6)} {prose(0, 12)} {prose(1000 + seed, 6)}" for seed in range(1, 301)]
+    n_verified, matches = spark.sparkContext.accumulator(0), FuzzyLines().matches
+
+    class Counting(FuzzyLines):
+        def matches(self, firsts, seconds):
+            n_verified.add(len(firsts))
+            return matches(firsts, seconds)
+
+    cleaned = dedup_lines(numbered(spark, [*lines, lines[7] + " too"]), Counting())
+    assert [row.doc_id for row in cleaned.collect() if row.removed_lines] == [300]
+    assert 0 < n_verified.value < 10 * len(lines)
+
+
+def test_sketches_compared_as_a_matrix_give_the_same_pairs():
+    rng, own = np.random.default_rng(0), np.arange(700)
+    bits, slack = rng.integers(0, 2**63, (700, 2)).astype(np.uint64), rng.uniform(25, 32, 700).astype(np.float32)
+    firsts, distances = np.repeat([0, 3, 600, 610], [3, 597, 10, 90]), np.bitwise_count(bits[:, None] ^ bits).sum(2)
+    is_close = (distances <= slack[:, None] + slack) & (firsts[:, None] <= own) & (own < own[:, None])
+    found = np.hstack([np.stack(pairs) for pairs in linking.close_pairs(bits, slack, firsts, own - firsts)])
+    assert sorted(found.T.tolist()) == [[a, b, distances[a, b]] for a, b in np.argwhere(is_close)]
+
+
+def test_a_crowd_of_near_copies_does_not_make_a_row_for_every_seed(spark, monkeypatch):
+    sizes, store = [], line_buckets.materialize
+
+    def recording(rows):
+        stored = store(rows)
+        sizes.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(line_buckets, "materialize", recording)
+    copies = [f"{prose(0, 60)} {number}" for number in range(2000)]
+    assert dedup_lines(numbered(spark, ["\n".join(copies)])).first().text == copies[0]
+    assert max(sizes) < 5 * len(copies)
+
+
 def test_a_shifted_megabyte_needs_only_a_narrow_band(monkeypatch):
     widths, within, book = [], banded._within, prose(0, 160_000)
     monkeypatch.setattr(banded, "_within", lambda *arguments: widths.append(arguments[-1]) or within(*arguments))
