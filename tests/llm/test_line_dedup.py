@@ -13,6 +13,7 @@ from tastemate.llm import line_buckets, linking
 from tastemate.llm.edit_distance import may_be_similar, similar_enough
 from tastemate.llm.line_dedup import FuzzyLines, dedup_lines
 from tastemate.llm.line_seeds import folding_table, normalise
+from tastemate.sources import scratch
 from tests.llm.corpus import collected, documents, edited, lowest_reachable, numbered, prose, with_clashes, words
 
 LINES = st.lists(st.text("abé", min_size=1, max_size=3), min_size=1, max_size=25).map(" ".join)
@@ -207,6 +208,19 @@ def test_a_chain_of_ever_longer_lines_is_one_group(spark):
     assert dedup_lines(numbered(spark, ["\n".join(chain)])).first().text == chain[0]
 
 
+def test_no_table_is_on_disk_while_the_seeds_are_shuffled(spark, monkeypatch, tmp_path):
+    numbers, seeds = iter(range(1000)), FuzzyLines().seeds
+    monkeypatch.setattr(scratch, "new_folder", lambda spark, name: str(tmp_path / f"{name}-{next(numbers)}"))
+
+    class Watching(FuzzyLines):
+        def seeds(self, folding, texts):
+            if list(tmp_path.glob("*/_SUCCESS")):
+                raise RuntimeError("A table was stored before the seeds.")
+            return seeds(folding, texts)
+
+    assert dedup_lines(numbered(spark, ["one line\nOne line!"]), Watching()).first().text == "one line"
+
+
 def test_odd_rows(spark):
     book, many_lines = prose(1, 100_000), "\n".join(["same again"] * 40_000)
     rows = [
