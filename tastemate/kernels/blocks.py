@@ -9,6 +9,7 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from tastemate.kernels.scoring import Scoring
 
@@ -46,6 +47,7 @@ class Request(NamedTuple):
             merge a probe's records into one, whose score is the sum of their absolute scores.
         tally: Also answer with records of ``TALLY`` figures, which count the cells above the diagonal by their
             ``n_terms``. Several records may have the same. Without ``columns``, they are the whole answer.
+        probed: Right columns that nothing but the answers to probes reads. They travel only to where those are.
     """
 
     scoring: Scoring
@@ -54,6 +56,7 @@ class Request(NamedTuple):
     probing: bool = False
     combine: str | None = None
     tally: bool = False
+    probed: Sequence[str] = ()
 
 
 class Cells(dict):
@@ -89,15 +92,16 @@ class Block:
 
     def __init__(self, batches: Batches):
         table = pa.Table.from_batches(batches)
-        packed = [field.name for field in table.schema if pa.types.is_list(field.type)]
+        packed = [field.name for field in table.schema if pa.types.is_list(field.type) or field.name == "col"]
         # Terms are added in the order of their keys, so both directions of a pair get the very same sum.
-        left = table.drop_columns(packed).filter(table["row"].is_valid())
-        left = left.sort_by([("row", "ascending"), ("key", "ascending")])
-        lists = table.select(["key", *packed]).filter(table["row"].is_null()).sort_by("key")
+        left = table.select([name for name in table.column_names if name not in (*packed, "id_bytes")])
+        left = left.filter(table["row"].is_valid()).sort_by([("row", "ascending"), ("key", "ascending")])
+        lists = table.filter(table["row"].is_null()).sort_by("key")
         self.left = {name: left[name].to_numpy() for name in left.column_names}
-        self.right = {n: lists[n].combine_chunks().flatten().to_numpy(zero_copy_only=False) for n in packed}
+        ids, counts = _column_ids(lists)
+        self.right = {name: ids if name == "col" else _flattened(lists[name], counts) for name in packed}
 
-        offsets = np.append(0, lists["col"].combine_chunks().value_lengths().to_numpy().cumsum())
+        offsets = np.append(0, counts.cumsum())
         keys = lists["key"].to_numpy()
         self.starts = offsets[keys.searchsorted(self.left["key"])]
         self.lengths = offsets[keys.searchsorted(self.left["key"], side="right")] - self.starts
@@ -185,6 +189,27 @@ class Slice:
         return pa.record_batch({name: column(name) for name in request.columns} | merged)
 
 
+def _column_ids(lists: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all lists end to end, and how many each has. With ``id_bytes``, they come as big-endian bytes."""
+    if "id_bytes" not in lists.column_names:
+        return pc.list_flatten(lists["col"]).to_numpy(), pc.list_value_length(lists["col"]).to_numpy()
+    widths = lists["id_bytes"].to_numpy().astype(np.int64)
+    counts = pc.binary_length(lists["col"]).to_numpy() // widths
+    data, widths = b"".join([*lists["col"].to_numpy(), bytes(8)]), widths.repeat(counts)
+    words = np.ndarray(len(data) - 7, ">u8", data, strides=1)[widths.cumsum() - widths]
+    return (words >> (64 - 8 * widths).view(np.uint64)).view(np.int64), counts
+
+
+def _flattened(lists: pa.ChunkedArray, counts: np.ndarray) -> np.ndarray:
+    """The values of all lists end to end, with zeros for those that were sent empty."""
+    sent = pc.list_flatten(lists).to_numpy()
+    if len(sent) == counts.sum():
+        return sent
+    values = np.zeros(counts.sum())
+    values[np.repeat(pc.list_value_length(lists).to_numpy() > 0, counts)] = sent
+    return values
+
+
 def _one_each(entries: dict[str, np.ndarray], group_no: np.ndarray, *preferred: np.ndarray) -> dict[str, np.ndarray]:
     """The values of one entry per group: one of the ``preferred`` positions, if the group has any."""
     member = np.empty(group_no.max(initial=-1) + 1, np.int64)

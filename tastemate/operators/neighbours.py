@@ -109,6 +109,7 @@ def _poll(
         k=rule.k or (ALL_PLACES if "place" in details else None),
         probing=True,
         combine="deviation" if merge else None,
+        probed=("deviation", "rating"),
     )
     return Product(stack([similarity.seekers, probes]), raters), request, list(columns)
 

@@ -28,13 +28,18 @@ from tastemate.kernels.scoring import Scoring
 from tastemate.operators.frames import stack
 from tastemate.operators.ranking import top_per_group
 from tastemate.operators.skew import salted_join
-from tastemate.operators.workload import Workload
+from tastemate.operators.workload import BROADCAST_KEYS, Workload
 from tastemate.session import in_parallel, task_count
-from tastemate.sources.scratch import materialize, materialize_measured
+from tastemate.sources.scratch import materialize, materialize_counted, materialize_measured
 
 # A value of k that keeps every place.
 ALL_PLACES = 2**62
 
+# What a block may need a list for, as bits.
+_FOR_TERMS, _FOR_PROBES = 1, 2
+
+_PACKED_IDS = "unhex(array_join(transform(entries.col, id -> lpad(hex(id), 2 * id_bytes, '0')), ''))"
+
 _TOTALS = {
     "dot": "sum(zeroifnull(left_value * right_value))",
     "left_mass": "sum(nvl2(right_value, abs(zeroifnull(left_value)), 0))",
@@ -50,11 +55,13 @@ class Product:
     """Two sparse matrices to be multiplied. Both tables are read several times and should be stored ones.
 
     ``n_cut_lists`` is set by :mod:`tastemate.operators.heads` when it has shortened the longest lists.
+    ``known_load`` spares counting the work of a part that was split off a larger product.
     """
 
     left: DataFrame
     right: DataFrame
     n_cut_lists: int = 0
+    known_load: Workload | None = None
 
     @property
     def terms(self) -> DataFrame:
@@ -66,7 +73,7 @@ class Product:
 
     @cached_property
     def load(self) -> Workload:
-        return Workload.measure(self.left, self.right, entry_width=1 + self.n_cut_lists // 4)
+        return self.known_load or Workload.measure(self.left, self.right, entry_width=1 + self.n_cut_lists // 4)
 
     def compute(self, request: Request) -> DataFrame:
         """Answer the request from all terms of the product."""
@@ -87,20 +94,17 @@ class Product:
         if not n["ordinary"]:
             return None, self
         left = materialize(salted_join(self.left, rows, "row"))
-        large = replace(self, left=left.where("flock IS NULL").drop("flock"))
-        return replace(self, left=left.where("flock IS NOT NULL")), large if n["ordinary"] < n["all"] else None
+        if n["ordinary"] == n["all"]:
+            return replace(self, left=left, known_load=self.load), None
+        ordinary, large = left.where("flock IS NOT NULL"), left.where("flock IS NULL").drop("flock")
+        large_load, ordinary_load = self.load.divide(large)
+        return replace(self, left=ordinary, known_load=ordinary_load), replace(self, left=large, known_load=large_load)
 
     def _by_blocks(self, request: Request) -> DataFrame:
         n_blocks, together = self.load.block_count(), "flock" if "flock" in self.left.columns else "row"
         left = self.left.selectExpr("*", f"int(pmod(xxhash64({together}), {n_blocks})) AS block").drop("flock")
-        wanted = left.select("key", "block")
-        if self.load.longest > self.load.limits.hot_key_rows:
-            wanted = wanted.distinct()
-        wanted, right, on = self.load.co_partition(wanted, self.right, "block", n_blocks)
-        packed = [name for name in self.right.columns if name != "key"]
-        lists = right.groupBy(*on).agg(F.collect_list(F.struct(*packed)).alias("entries"))
-        lists = lists.select(*on, *(f"entries.{name}" for name in packed))
-        delivered = lists.join(wanted.distinct().hint("shuffle_hash"), on).select("block", "key", *packed)
+        delivered = self._deliveries(left, n_blocks, request)
+        packed = [name for name, kind in delivered.dtypes if kind.startswith("array")]
         # Left entries get empty lists, since writing a run of null lists to Arrow takes quadratic time.
         blocks = stack([left.withColumns(dict.fromkeys(packed, F.array())), delivered])
         blocks = blocks.repartitionById(min(n_blocks, task_count(left.sparkSession, self.load.work)), "block")
@@ -108,10 +112,33 @@ class Product:
         multiply = block_multiplier(request, self.n_cut_lists, to_arrow_schema(schema))
         return blocks.groupBy("block").applyInArrow(multiply, schema)
 
+    def _deliveries(self, left: DataFrame, n_blocks: int, request: Request) -> DataFrame:
+        """A row for each list and block that needs it, with the right columns as arrays: empty if it won't read them.
+
+        These rows are most of what a large product shuffles, so 64-bit ids are cut to the ``id_bytes`` that they fill.
+        """
+        wanted = left.selectExpr("key", "block", f"if(left_value IS NULL, {_FOR_PROBES}, {_FOR_TERMS}) AS uses")
+        uses = F.bit_or("uses").alias("uses")
+        if self.load.longest > self.load.limits.hot_key_rows:
+            wanted = wanted.groupBy("key", "block").agg(uses)
+        wanted, right, on = self.load.co_partition(wanted, self.right, "block", n_blocks)
+        arrays = {name: F.col(f"entries.{name}") for name in self.right.columns if name != "key"}
+        figures = [F.collect_list(F.struct(*arrays)).alias("entries")]
+        if dict(right.dtypes)["col"] == "bigint":
+            figures.append(F.expr("int((length(hex(bit_or(col))) + 1) DIV 2) AS id_bytes"))
+            arrays["col"] = F.expr(_PACKED_IDS)
+        lists = right.groupBy(*on).agg(*figures).withColumns(arrays).drop("entries")
+        delivered = lists.join(wanted.groupBy(*on, "block").agg(uses).hint("shuffle_hash"), on)
+        only_use = {name: _FOR_PROBES for name in request.probed if name in arrays}
+        if "right_value" not in (*request.columns, request.combine):
+            only_use["right_value"] = _FOR_TERMS
+        thinned = {name: F.expr(f"if(uses & {use} > 0, {name}, array())") for name, use in only_use.items()}
+        return delivered.withColumns(thinned).drop("uses", *on[1:])
+
     def _by_join(self, request: Request) -> DataFrame:
         cell = ["row", "col", "stand_in"] if self.n_cut_lists else ["row", "col"]
         entry_columns = {*self.left.columns, *self.right.columns}
-        passed_on = sorted(entry_columns - {*cell, "key", "left_value", "right_value"})
+        passed_on = sorted(entry_columns - {*cell, "key", "left_value", "right_value", *request.probed})
         totals = _TOTALS | {name: f"max({name})" for name in passed_on}
         # A cell that only a probe reaches has no terms here, but may get some from a list that was cut.
         sums = self._matches(self.left if self.n_cut_lists else self.terms).groupBy(*cell)
@@ -130,12 +157,15 @@ class Product:
             if request.k is not None:
                 cells = _first_places(materialize(cells), cell[1:], request.k, request.scoring.population)
             if request.probing:
-                cells = self._matches(self.probes).join(materialize(cells.drop(*passed_on)), cell)
+                cells, n_cells = materialize_counted(cells.drop(*passed_on))
+                few_columns = cells.select("col") if n_cells <= BROADCAST_KEYS else None
+                cells = self._matches(self.probes, few_columns).join(cells, cell)
             answers.insert(0, cells.select(*request.columns))
         return stack(answers)
 
-    def _matches(self, left: DataFrame) -> DataFrame:
-        left, right, on = self.load.co_partition(left, self.right, "row", self.load.n_left)
+    def _matches(self, left: DataFrame, few_columns: DataFrame | None = None) -> DataFrame:
+        right = self.right if few_columns is None else self.right.join(F.broadcast(few_columns), "col", "left_semi")
+        left, right, on = self.load.co_partition(left, right, "row", self.load.n_left)
         return left.join(right, on)
 
     def _schema(self, columns: Sequence[str]) -> str:

@@ -149,7 +149,7 @@ def _probe_first_places(product: Product, request: Request) -> DataFrame:
     """Where lists are long, only rows with a probe are searched, and it looks its key up in their ``k`` columns."""
     if not (_is_crowded(product, request.k) or _hit_keys(product, request)):
         return product.compute(request)
-    cells = Request(request.scoring, ["row", "col", "variant", "score", "place"], request.k)
+    cells = Request(request.scoring, ["row", "col", "variant", "score", "place"], request.k, probed=request.probed)
     asking = Product(materialize(_terms_of(product, product.probes)), product.right)
     chosen = materialize(_first_places(asking, cells))
     return salted_join(product.probes, chosen, "row").join(product.right, ["key", "col"]).select(*request.columns)
@@ -196,7 +196,7 @@ def _probe_all(product: Product, request: Request) -> DataFrame:
 
     def hot_probes_of_others() -> DataFrame:
         probes = materialize(hot_probes.join(holders, "row", "left_anti"))
-        cells = Request(request.scoring, ["row", "col", "variant", "score"])
+        cells = Request(request.scoring, ["row", "col", "variant", "score"], probed=request.probed)
         partners = materialize(Product(materialize(_terms_of(product, probes)), right).compute(cells))
         return salted_join(partners, probes, "row").join(right, ["key", "col"]).select(*request.columns)
 

@@ -7,16 +7,17 @@ from functools import cached_property
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from tastemate.operators.flocks import row_flocks, with_homes
 from tastemate.operators.skew import salted_join
 from tastemate.session import Limits, core_count, task_count
-from tastemate.sources.scratch import materialize_measured
+from tastemate.sources.scratch import materialize, materialize_measured
 
 # Multiplications that make a block worth a task, and the most it gets so that a lost one is quick to repeat.
 _SMALLEST_BLOCK_WORK = 250_000
 _LARGEST_BLOCK_WORK = 200_000_000
 
 # A table of keys is broadcast only if it is known to have no more rows than this.
-_BROADCAST_KEYS = 200_000
+BROADCAST_KEYS = 200_000
 
 _SUMMARY = {
     "n_left": "sum(n_left)",
@@ -59,11 +60,21 @@ class Workload:
     def measure(cls, left: DataFrame, right: DataFrame, entry_width: int = 1) -> "Workload":
         sides = left.selectExpr("key", "true AS is_left").union(right.selectExpr("key", "false"))
         counts = F.expr("count_if(is_left) AS n_left"), F.expr("count_if(NOT is_left) AS n_right")
-        keys = sides.groupBy("key").agg(*counts).selectExpr("*", "double(n_left) * n_right AS work")
+        return cls._of_keys(sides.groupBy("key").agg(*counts), entry_width)
+
+    @classmethod
+    def _of_keys(cls, counts: DataFrame, entry_width: int) -> "Workload":
+        keys = counts.selectExpr("key", "n_left", "n_right", "double(n_left) * n_right AS work")
         summary = {name: F.expr(f"coalesce({sql}, 0)") for name, sql in _SUMMARY.items()}
         keys, totals = materialize_measured(keys, **summary)
         return cls(keys, **totals, entry_width=entry_width)
 
+    def divide(self, some_left: DataFrame) -> list["Workload"]:
+        """The workloads of some left entries and of all the others, without counting the whole product again."""
+        counts = self.keys.join(some_left.groupBy("key").count(), "key", "left").fillna(0, ["count"])
+        counts, shares = materialize(counts), (F.col("count"), F.col("n_left") - F.col("count"))
+        return [self._of_keys(counts.withColumn("n_left", share), self.entry_width) for share in shares]
+
     @cached_property
     def limits(self) -> Limits:
         limits = Limits.of(self.keys.sparkSession)
@@ -78,17 +89,11 @@ class Workload:
     def flocks(self, left: DataFrame) -> DataFrame:
         """``row, flock``: rows of one flock should share a block. It is null for rows beyond the limit.
 
-        Rows whose longest list is the same tend to share other lists too, which then travel once for them all.
-        Such a group is hashed into as many flocks as keep the expected work of each to a small part of a block.
+        The lists that a flock has in common travel once for all its rows. Its expected work is a small part of a block.
         """
-        reach = salted_join(left.select("row", "key"), self.keys.drop("work"), "key").groupBy("row")
-        rows = reach.agg(
-            F.expr("sum(greatest(n_right, 1)) AS work"),
-            F.expr("max(n_left) AS crowd"),
-            F.expr("max_by(key, n_right + xxhash64(key) / 1e20) AS anchor"),
-        )
-        part = f"pmod(xxhash64(row), ceil(double(work) * crowd / {self.row_limit / 5}))"
-        return rows.selectExpr("row", f"if(work <= {self.row_limit}, xxhash64(anchor, {part}), NULL) AS flock")
+        keys = self.keys.where("n_left > 0").selectExpr("key", "n_left", "greatest(n_right, 1) AS weight")
+        rows = row_flocks(left, with_homes(left, keys), self.row_limit / 3)
+        return rows.selectExpr("row", f"if(work <= {self.row_limit}, flock, NULL) AS flock")
 
     def block_count(self) -> int:
         """The fewest blocks that use all cores and are expected to stay within their size."""
@@ -118,7 +123,7 @@ class Workload:
         the pieces of the other side. ``left`` has at most ``per_key`` values of ``split_by`` for a key.
         """
         on, size = ["key"], self.limits.list_entries
-        if self.n_unwanted > self.n_right and self.n_shared_keys <= _BROADCAST_KEYS:
+        if self.n_unwanted > self.n_right and self.n_shared_keys <= BROADCAST_KEYS:
             right = right.join(F.broadcast(self.keys.where("work > 0")), "key", "left_semi")
         if self.longest > size:
             grid = self.keys.where(f"greatest(n_left, n_right) > {size}").selectExpr(
@@ -135,7 +140,7 @@ class Workload:
     def _on_grid(self, entries: DataFrame, grid: DataFrame, split_by: str, own: str, other: str) -> DataFrame:
         """Turn the grid's numbers of pieces into the entry's ``own`` piece and a copy per ``other`` piece."""
         most_long_lists = (self.n_left + self.n_right + self.n_unwanted) / self.limits.list_entries
-        if most_long_lists <= _BROADCAST_KEYS:
+        if most_long_lists <= BROADCAST_KEYS:
             placed = entries.join(F.broadcast(grid), "key", "left")
         else:
             placed = salted_join(entries, grid, "key", "left")

@@ -51,6 +51,17 @@ def random_ratings(seed: int, n_users: int, n_movies: int, per_user: int) -> lis
     ]
 
 
+def circle_ratings(n_circles: int, n_members: int = 30, n_movies: int = 20) -> list[tuple[int, int, float]]:
+    """Circles of users who each rate half of their circle's movies. Ids do not give the circles away."""
+    dice = random.Random(n_circles)
+    users, movies = (dice.sample(range(2, 10**6), n_circles * n) for n in (n_members, n_movies))
+    return [
+        (user, movie, float(dice.randint(1, 5)))
+        for number, user in enumerate(users)
+        for movie in dice.sample(movies[number % n_circles :: n_circles], n_movies // 2)
+    ]
+
+
 def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
     """Tables with extreme ids, nulls, repeats, identical users, a user who rates all and a movie all rate."""
     dice = random.Random(seed)
