@@ -19,11 +19,11 @@ from pyspark.sql.pandas.types import from_arrow_type, to_arrow_schema
 
 from tastemate.llm import arrays
 from tastemate.llm import repair_grammar as grammar
-from tastemate.llm.documents import digest, packed, staged_work, text_function, unpacked, whole_text
+from tastemate.llm.documents import digest, packed, text_function, unpacked, whole_text
 from tastemate.operators.frames import named, stack
 from tastemate.operators.ranking import rank_per_group
 from tastemate.operators.skew import find_hot_keys
-from tastemate.sources.scratch import materialize, materialize_measured
+from tastemate.sources.scratch import materialize, materialize_measured, staged_work
 
 # The turns of a span that is parsed with all its splits, and the spans that one row joins on the next level.
 SPAN_TURNS, JOINED_SPANS = 8, 256

@@ -11,10 +11,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tastemate.llm.bloom import lasting_filter
-from tastemate.llm.documents import bind, digest, packed, setting, staged_work, unpacked, with_fields
+from tastemate.llm.documents import bind, digest, packed, unpacked, with_fields
 from tastemate.operators.frames import named
 from tastemate.operators.skew import find_hot_keys, salted_join
-from tastemate.sources.scratch import materialize, materialize_counted
+from tastemate.sources.scratch import materialize, materialize_counted, setting, staged_work
 
 # The headers of a 304 that replace those of the stored response.
 UPDATED_HEADERS = ("age", "cache-control", "content-location", "date", "etag", "expires", "last-modified", "vary")

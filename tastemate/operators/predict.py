@@ -15,6 +15,7 @@ from tastemate.operators.neighbours import Neighbourhood, neighbour_votes
 from tastemate.operators.similarity import Similarity, cosine_similarity, jaccard_similarity
 from tastemate.operators.skew import HotKeys, find_hot_keys, salted_join
 from tastemate.session import in_parallel
+from tastemate.sources.scratch import in_turn_if_large
 
 # Without a limit on neighbours, the cosine predictor counts a user's own rating and the Jaccard one does not.
 ALL_RATERS = Neighbourhood(k=None, include_self=True)
@@ -138,6 +139,6 @@ def neighbour_predictions(
         "jaccard_knn": (jaccard, Neighbourhood(k)),
     }
     polls = (partial(neighbour_votes, *predictors[name], targets, merge=True) for name in names)
-    for name, votes in zip(names, in_parallel(spark, *polls), strict=True):
+    for name, votes in zip(names, in_turn_if_large(spark, matrix.n_ratings, *polls), strict=True):
         predictions = with_predictions(predictions, votes, {name: "true"})
     return predictions

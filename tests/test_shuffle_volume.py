@@ -1,12 +1,15 @@
 """Bounds on what large jobs shuffle and keep on disk, with the results of a brute force."""
 
+from uuid import uuid4
+
 import pytest
 
 from tastemate.operators.neighbours import Neighbourhood, nearest_neighbours
-from tastemate.operators.predict import ALL_RATERS, predict
+from tastemate.operators.predict import ALL_RATERS, neighbour_predictions, predict
 from tastemate.operators.products import Product
 from tastemate.operators.similarity import cosine_similarity
-from tests.compare import assert_rows
+from tastemate.sources import scratch
+from tests.compare import assert_rows, assert_same
 from tests.dense import DenseModel
 from tests.samples import circle_ratings, frame, matrix_of, random_ratings
 
@@ -25,6 +28,24 @@ def delivered(monkeypatch) -> list:
     return lists
 
 
+@pytest.fixture
+def searches(spark, monkeypatch, tmp_path) -> list[tuple[int, str]]:
+    """For each product: the scratch tables that exist when it begins, and whether its shuffle files will be dropped."""
+    log, compute = [], Product.compute
+
+    def recording(product, request):
+        log.append((len(list(tmp_path.iterdir())), spark.conf.get(scratch._DROP_SHUFFLES)))
+        return compute(product, request)
+
+    monkeypatch.setattr(scratch, "new_folder", lambda spark, name: str(tmp_path / uuid4().hex))
+    monkeypatch.setattr(Product, "compute", recording)
+    return log
+
+
+def assert_only_results_stay(searches: list[tuple[int, str]], n: int) -> None:
+    assert searches[-n:] == [(searches[-n][0] + number, "true") for number in range(n)]
+
+
 def test_the_raters_of_a_movie_fall_into_few_flocks(spark):
     ratings = circle_ratings(20, n_members=100)
     product = cosine_similarity(matrix_of(spark, ratings)).overlaps
@@ -57,3 +78,12 @@ def test_packed_ids_keep_all_64_bits(spark, delivered):
     dense = DenseModel(ratings)
     assert sorted(edge[:2] for edge in edges) == sorted(edge[:2] for edge in dense.edges(dense.cosine(), 20, False))
     assert len({row.id_bytes for row in delivered}) > 1
+
+
+def test_large_predictors_free_their_disk_in_turn(spark, set_limits, searches):
+    ratings = random_ratings(3, 40, 20, 8)
+    arguments = matrix_of(spark, ratings), frame(spark, ratings[::4]), ("cosine", "jaccard", "knn")
+    side_by_side = neighbour_predictions(*arguments).toArrow()
+    set_limits(block_entries=3 * len(ratings) - 1)
+    assert_same(neighbour_predictions(*arguments), side_by_side)
+    assert_only_results_stay(searches, 3)
