@@ -1,4 +1,4 @@
-"""Testing the neighbour model on several splits of one rating log. The splits run side by side."""
+"""Testing the neighbour model on several splits of one rating log. Small splits run side by side."""
 
 from collections.abc import Sequence
 from functools import partial
@@ -12,7 +12,7 @@ from tastemate.operators.evaluate import sweep_k
 from tastemate.operators.frames import stack
 from tastemate.operators.matrix import RatingMatrix, train_and_test
 from tastemate.session import in_parallel
-from tastemate.sources.scratch import materialize
+from tastemate.sources.scratch import in_turn_if_large, materialize, materialize_counted
 from tastemate.sources.tables import small_table
 
 
@@ -21,7 +21,7 @@ def cross_validate(log: DataFrame, ks: Sequence[int], n_folds: int = 5) -> DataF
 
     A rating's fold is ``user_id + 2 * movie_id`` modulo the number of folds, so it never changes.
     """
-    ratings = materialize(latest_ratings(log))
+    ratings, n_ratings = materialize_counted(latest_ratings(log))
     # The ids are reduced first, since their sum could overflow.
     fold_of_rating = F.expr(f"pmod(user_id % {n_folds} + 2 * (movie_id % {n_folds}), {n_folds})")
 
@@ -30,7 +30,7 @@ def cross_validate(log: DataFrame, ks: Sequence[int], n_folds: int = 5) -> DataF
         errors = sweep_k(matrix, ratings.where(fold_of_rating == fold), ks)
         return materialize(errors.selectExpr(f"{fold} AS fold", "k", "n_test", "mae"))
 
-    return stack(in_parallel(log.sparkSession, *(partial(test_fold, fold) for fold in range(n_folds))))
+    return stack(in_turn_if_large(log.sparkSession, n_ratings, *(partial(test_fold, fold) for fold in range(n_folds))))
 
 
 def backtest_quarters(log: DataFrame, n_quarters: int = 4, k: int = DEFAULT_K) -> DataFrame:

@@ -8,10 +8,12 @@ from tastemate.operators.neighbours import Neighbourhood, nearest_neighbours
 from tastemate.operators.predict import ALL_RATERS, neighbour_predictions, predict
 from tastemate.operators.products import Product
 from tastemate.operators.similarity import cosine_similarity
+from tastemate.operators.validation import cross_validate
 from tastemate.sources import scratch
+from tastemate.sources.tables import SCHEMAS, small_table
 from tests.compare import assert_rows, assert_same
 from tests.dense import DenseModel
-from tests.samples import circle_ratings, frame, matrix_of, random_ratings
+from tests.samples import circle_ratings, day, frame, matrix_of, random_ratings
 
 
 @pytest.fixture
@@ -87,3 +89,11 @@ def test_large_predictors_free_their_disk_in_turn(spark, set_limits, searches):
     set_limits(block_entries=3 * len(ratings) - 1)
     assert_same(neighbour_predictions(*arguments), side_by_side)
     assert_only_results_stay(searches, 3)
+
+
+def test_large_folds_free_their_disk_in_turn(spark, set_limits, searches):
+    log = small_table(spark, [(*rating, day(0)) for rating in random_ratings(4, 100, 10, 8)], SCHEMAS["ratings"])
+    side_by_side = cross_validate(log, [3], n_folds=2).toArrow()
+    set_limits(block_entries=2 * log.count() - 1)
+    assert_same(cross_validate(log, [3], n_folds=2), side_by_side)
+    assert_only_results_stay(searches, 2)
