@@ -5,9 +5,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 Batches = Iterator[pa.RecordBatch]
 
+# The ratings whose products are added up at once: few enough to stay in the processor's cache.
+_RATINGS_AT_ONCE = 10_000
+
 _PICK = pa.schema({"user_id": pa.int64(), "movie_id": pa.int64(), "score": pa.float64()})
 
 
@@ -92,6 +96,27 @@ def solve_moments(moments: pa.ListArray, offset_penalty: float, factor_penalty:
     return pa.record_batch(figures).to_struct_array()
 
 
+def solve_block(ratings: pa.Table, vectors: pa.Table, key: str, other: str, penalties: tuple[float, ...]) -> pa.Table:
+    """:func:`solve_moments` for each ``key``, from all its ``centred`` ratings and the vectors of the ``other`` side.
+
+    The ``loss`` includes the other side's penalty for those ratings.
+    """
+    ratings = ratings.sort_by(key)
+    ids, partner = ratings[key].to_numpy(), pc.index_in(ratings[other], vectors[other].combine_chunks()).to_numpy()
+    is_first, centred = np.append(True, ids[1:] != ids[:-1]), ratings["centred"].to_numpy()
+    id_no, known = is_first.cumsum() - 1, as_matrix(vectors["vector"].combine_chunks())
+    rows, columns = np.triu_indices(known.shape[1] + 1)
+    moments = np.zeros((id_no[-1] + 1, len(rows)))
+    for some in (slice(start, start + _RATINGS_AT_ONCE) for start in range(0, len(ids), _RATINGS_AT_ONCE)):
+        theirs, starts = known[partner[some]].T, np.flatnonzero(np.diff(id_no[some], prepend=-1))
+        terms = np.stack([np.ones(theirs.shape[1]), *theirs[1:], centred[some] - theirs[0]])
+        moments[id_no[some][starts]] += np.add.reduceat(terms[rows] * terms[columns], starts, axis=1).T
+    solved = solve_moments(pa.FixedSizeListArray.from_arrays(moments.ravel(), len(rows)), *penalties)
+    vector, penalty_share, loss = solved.flatten()
+    loss = loss.to_numpy() + np.bincount(id_no, vectors["penalty_share"].to_numpy()[partner])
+    return pa.table({key: ids[is_first], "vector": vector, "penalty_share": penalty_share, "loss": loss})
+
+
 def best_of_block(users: pa.Table, movies: pa.Table, n: int) -> pa.Table:
     """``user_id, movie_id, score``: each user's best ``n`` movies of a block that reach the user's ``bar``.
 

@@ -1,11 +1,14 @@
 """A latent-factor model: user and movie offsets, plus the dot product of factors for what they miss.
 
 It is fitted by alternating least squares. Each id's normal equations are sums over its ratings, which Spark adds up in
-parts, so a user or movie of any size gets its exact solution and no setting of the cluster changes the model.
+parts, so a user or movie of any size gets its exact solution and no setting of the cluster changes the model. In a
+large table only the hot ids need that; the others are solved in blocks (:mod:`tastemate.learning.factor_blocks`).
 """
 
 import json
 import math
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
 from dataclasses import asdict, dataclass
 
 import pyarrow as pa
@@ -15,13 +18,18 @@ from pyspark.sql import functions as F
 from tastemate.functions.ratings import clipped
 from tastemate.functions.vectors import dot
 from tastemate.kernels.linear import solve_moments
+from tastemate.learning.factor_blocks import Solver, assign_blocks, block_solver
 from tastemate.learning.offsets import Offsets
-from tastemate.operators.frames import PAIR, named, total
+from tastemate.operators.frames import PAIR, named, stack, total
 from tastemate.operators.matrix import RatingMatrix
-from tastemate.operators.skew import repeated_join
+from tastemate.operators.skew import largest_keys, repeated_join
+from tastemate.session import Limits
 from tastemate.sources.files import publish_text, read_text
 from tastemate.sources.scratch import materialize_measured, release, write_table
 
+# Laying the ratings out in blocks pays from this share of ``Limits.block_entries`` on.
+_WORTH_BLOCKS = 0.2
+
 
 @dataclass(frozen=True)
 class FactorSettings:
@@ -40,6 +48,10 @@ class FactorSettings:
     penalty_per_rating: float = 0.1
     tolerance: float = 0.001
 
+    @property
+    def penalties(self) -> tuple[float, float, float]:
+        return self.offset_penalty, self.factor_penalty, self.penalty_per_rating
+
     def start(self, ratings: DataFrame) -> DataFrame:
         """Movie vectors, of the offset and then the factors, that depend on nothing but the ids."""
         factors = (F.xxhash64(F.lit(number), "movie_id") / 2.0**64 for number in range(self.rank))
@@ -51,7 +63,7 @@ class FactorSettings:
         terms = ["1d", *(f"vector[{n}]" for n in range(1, self.rank + 1)), "(centred - vector[0])"]
         sums = ", ".join(f"sum({a} * {b})" for row, a in enumerate(terms) for b in terms[row:])
         totals = named(moments=F.expr(f"array({sums})"), others=F.sum("penalty_share"))
-        penalties = self.offset_penalty, self.factor_penalty, self.penalty_per_rating
+        penalties = self.penalties
 
         def solve(moments: pa.Array) -> pa.Array:
             return solve_moments(moments, *penalties)
@@ -61,6 +73,29 @@ class FactorSettings:
         return solved.selectExpr(key, "solution.vector", "solution.penalty_share", "solution.loss + others AS loss")
 
 
+@contextmanager
+def _solvers(ratings: DataFrame, n_ratings: int, settings: FactorSettings) -> Iterator[tuple[Solver, Solver]]:
+    """The solvers for users and for movies, with the ratings cached for them."""
+    with ExitStack() as cached:
+
+        def by_sums(some: DataFrame, key: str, other: str) -> Solver:
+            with_vectors = cached.enter_context(repeated_join(some, other))
+            return lambda vectors: settings.solve(with_vectors(vectors), key)
+
+        def by_blocks(blocks: DataFrame, n_blocks: int, key: str, other: str) -> Solver:
+            hot = largest_keys(blocks, key, "n_ratings")
+            placed = (ratings.where(~hot.matches) if hot else ratings).join(blocks.drop("n_ratings"), key)
+            ordinary = cached.enter_context(block_solver(placed, key, other, n_blocks, settings.penalties))
+            solvers = [ordinary, by_sums(ratings.where(hot.matches), key, other)] if hot else [ordinary]
+            return lambda vectors: stack(solver(vectors) for solver in solvers)
+
+        if n_ratings <= _WORTH_BLOCKS * Limits.of(ratings.sparkSession).block_entries:
+            yield by_sums(ratings, "user_id", "movie_id"), by_sums(ratings, "movie_id", "user_id")
+        else:
+            users, movies, n_blocks = assign_blocks(ratings, n_ratings)
+            yield by_blocks(users, n_blocks, "user_id", "movie_id"), by_blocks(movies, n_blocks, "movie_id", "user_id")
+
+
 @dataclass(frozen=True)
 class FactorModel(Offsets):
     """Offsets whose tables also hold ``user_factors`` with ``mean_rating``, and ``movie_factors``."""
@@ -74,14 +109,13 @@ class FactorModel(Offsets):
             parts = f"vector[0] AS {side}_offset", f"slice(vector, 2, {settings.rank}) AS {side}_factors"
             return write_table(solved.selectExpr(f"{side}_id", *parts, *details), f"{path}/{side}s", side)
 
-        with repeated_join(ratings, "movie_id") as with_movies, repeated_join(ratings, "user_id") as with_users:
+        with _solvers(ratings, matrix.n_ratings, settings) as (best_users, best_movies):
             movies, loss, gain = settings.start(ratings), math.inf, math.inf
             while math.isinf(gain) or gain > settings.tolerance * loss:
-                improved = settings.solve(with_users(settings.solve(with_movies(movies), "user_id")), "movie_id")
-                improved, measured = materialize_measured(improved, loss=total("loss"))
+                improved, measured = materialize_measured(best_movies(best_users(movies)), loss=total("loss"))
                 release(movies)
                 movies, loss, gain = improved, measured["loss"], loss - measured["loss"]
-            users = settings.solve(with_movies(movies), "user_id").join(matrix.users, "user_id")
+            users = best_users(movies).join(matrix.users, "user_id")
             tables = save("user", users, "mean_rating"), save("movie", movies)
         release(movies)
         description = {"global_mean": matrix.global_mean, "loss": loss, **asdict(settings)}

@@ -4,6 +4,7 @@ from uuid import uuid4
 
 import pytest
 
+from tastemate.learning.factors import FactorModel, FactorSettings
 from tastemate.operators.neighbours import Neighbourhood, nearest_neighbours
 from tastemate.operators.predict import ALL_RATERS, neighbour_predictions, predict
 from tastemate.operators.products import Product
@@ -97,3 +98,22 @@ def test_large_folds_free_their_disk_in_turn(spark, set_limits, searches):
     set_limits(block_entries=2 * log.count() - 1)
     assert_same(cross_validate(log, [3], n_folds=2), side_by_side)
     assert_only_results_stay(searches, 2)
+
+
+def test_a_large_factor_model_shuffles_equations_for_hot_ids_only(spark, set_limits, monkeypatch, tmp_path):
+    ratings = circle_ratings(3)
+    guest = [(1, movie, 1.0 + movie % 5) for movie in {movie for _, movie, _ in ratings}]
+    hit = [(user, 1, 1.0 + user % 5) for user in {1, *(user for user, _, _ in ratings)}]
+    matrix, settings = matrix_of(spark, ratings + guest + hit), FactorSettings(tolerance=0.1)
+    pairs = frame(spark, ratings + guest + hit)
+    expected = FactorModel.fit(matrix, str(tmp_path / "small"), settings).predict(pairs).toArrow()
+    summed, solve = set(), FactorSettings.solve
+
+    def recording(settings, joined, key):
+        summed.update((key, row[key]) for row in joined.select(key).collect())
+        return solve(settings, joined, key)
+
+    monkeypatch.setattr(FactorSettings, "solve", recording)
+    set_limits(block_entries=2000, hot_key_rows=50)
+    assert_same(FactorModel.fit(matrix, str(tmp_path / "large"), settings).predict(pairs), expected)
+    assert summed == {("user_id", 1), ("movie_id", 1)}
