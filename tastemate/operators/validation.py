@@ -11,7 +11,6 @@ from tastemate.operators.cleaning import latest_ratings, valid_rows
 from tastemate.operators.evaluate import sweep_k
 from tastemate.operators.frames import stack
 from tastemate.operators.matrix import RatingMatrix, train_and_test
-from tastemate.session import in_parallel
 from tastemate.sources.scratch import in_turn_if_large, materialize, materialize_counted
 from tastemate.sources.tables import small_table
 
@@ -48,6 +47,7 @@ def backtest_quarters(log: DataFrame, n_quarters: int = 4, k: int = DEFAULT_K) -
         labels = f"date_from_unix_date({first_day}) AS quarter_start", f"bigint({matrix.n_ratings}) AS n_train"
         return materialize(sweep_k(matrix, test, [k]).selectExpr(*labels, "n_test", "mae"))
 
-    quarters = in_parallel(spark, *(partial(test_quarter, row.first_day) for row in recent.collect()))
+    tests = (partial(test_quarter, row.first_day) for row in recent.collect())
+    quarters = in_turn_if_large(spark, dated.count(), *tests)
     no_quarter = small_table(spark, [], "quarter_start date, n_train bigint, n_test bigint, mae double")
     return stack([no_quarter, *quarters])

@@ -9,7 +9,7 @@ from tastemate.operators.neighbours import Neighbourhood, nearest_neighbours
 from tastemate.operators.predict import ALL_RATERS, neighbour_predictions, predict
 from tastemate.operators.products import Product
 from tastemate.operators.similarity import cosine_similarity
-from tastemate.operators.validation import cross_validate
+from tastemate.operators.validation import backtest_quarters, cross_validate
 from tastemate.sources import scratch
 from tastemate.sources.tables import SCHEMAS, small_table
 from tests.compare import assert_rows, assert_same
@@ -117,3 +117,12 @@ def test_a_large_factor_model_shuffles_equations_for_hot_ids_only(spark, set_lim
     set_limits(block_entries=2000, hot_key_rows=50)
     assert_same(FactorModel.fit(matrix, str(tmp_path / "large"), settings).predict(pairs), expected)
     assert summed == {("user_id", 1), ("movie_id", 1)}
+
+
+def test_large_quarters_free_their_disk_in_turn(spark, set_limits, searches):
+    rows = [(*rating, day(number % 3 * 100)) for number, rating in enumerate(random_ratings(5, 100, 10, 8))]
+    log = small_table(spark, rows, SCHEMAS["ratings"])
+    side_by_side = backtest_quarters(log, 2).toArrow()
+    set_limits(block_entries=2 * len(rows) - 1)
+    assert_same(backtest_quarters(log, 2), side_by_side)
+    assert_only_results_stay(searches, 2)
