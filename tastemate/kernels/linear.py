@@ -12,6 +12,7 @@ Batches = Iterator[pa.RecordBatch]
 # The ratings whose products are added up at once: few enough to stay in the processor's cache.
 _RATINGS_AT_ONCE = 10_000
 
+_PARCEL = pa.schema({"block": "int32", "size": "int32", "planes": pa.list_(pa.binary()), "penalty": "double"})
 _PICK = pa.schema({"user_id": pa.int64(), "movie_id": pa.int64(), "score": pa.float64()})
 
 
@@ -96,25 +97,56 @@ def solve_moments(moments: pa.ListArray, offset_penalty: float, factor_penalty:
     return pa.record_batch(figures).to_struct_array()
 
 
-def solve_block(ratings: pa.Table, vectors: pa.Table, key: str, other: str, penalties: tuple[float, ...]) -> pa.Table:
-    """:func:`solve_moments` for each ``key``, from all its ``centred`` ratings and the vectors of the ``other`` side.
+def parcels(batches: Batches, *, key: str) -> Batches:
+    """``block, size, planes, penalty``: the ids and vectors of a batch as one record for each of their ``targets``.
 
-    The ``loss`` includes the other side's penalty for those ratings.
+    A plane holds the bytes of one significance, so that ids and exponents compress without loss. The penalties of the
+    ``n_sent`` ratings are only ever added up, so they travel as one sum.
     """
-    ratings = ratings.sort_by(key)
-    ids, partner = ratings[key].to_numpy(), pc.index_in(ratings[other], vectors[other].combine_chunks()).to_numpy()
-    is_first, centred = np.append(True, ids[1:] != ids[:-1]), ratings["centred"].to_numpy()
-    id_no, known = is_first.cumsum() - 1, as_matrix(vectors["vector"].combine_chunks())
-    rows, columns = np.triu_indices(known.shape[1] + 1)
-    moments = np.zeros((id_no[-1] + 1, len(rows)))
-    for some in (slice(start, start + _RATINGS_AT_ONCE) for start in range(0, len(ids), _RATINGS_AT_ONCE)):
+    for batch in filter(len, batches):
+        n_targets, blocks = batch["targets"].value_lengths().to_numpy(), batch["targets"].flatten().to_numpy()
+        records = np.column_stack([batch[key].to_numpy(), as_matrix(batch["vector"]).view(np.int64)])
+        penalty = batch["penalty_share"].to_numpy() * batch["n_sent"].to_numpy() / np.maximum(n_targets, 1)
+        order = blocks.argsort(kind="stable")
+        blocks, firsts = np.unique(blocks[order], return_index=True)
+        groups = np.split(np.arange(len(batch)).repeat(n_targets)[order], firsts)[1:]
+        planes = (records[some].view(np.uint8).reshape(len(some), -1, 8).T for some in groups)
+        packed = [[pa.compress(plane.tobytes(), "zstd", asbytes=True) for plane in own] for own in planes]
+        sizes, penalties = [len(some) for some in groups], [penalty[some].sum() for some in groups]
+        yield pa.record_batch([blocks, sizes, packed, penalties], _PARCEL)
+
+
+def _unpacked(received: pa.Table, width: int) -> np.ndarray:
+    """The ids and vectors of some :func:`parcels`, as rows of ``width`` 64-bit words."""
+    planes = [
+        np.frombuffer(b"".join(pa.decompress(plane, width * size, "zstd") for plane in own), np.uint8)
+        for size, own in zip(received["size"].to_pylist(), received["planes"].to_pylist(), strict=True)
+    ]
+    records = np.concatenate([own.reshape(8, width, -1) for own in planes], axis=2).T
+    return np.ascontiguousarray(records).view(np.int64)[..., 0]
+
+
+def solve_block(rated: pa.Table, received: pa.Table, rank: int, penalties: tuple[float, ...]) -> pa.Table:
+    """:func:`solve_moments` for each row, from its lists ``partners`` and ``centred`` and the :func:`parcels`.
+
+    Other columns pass through. The first row has the ``loss`` of the block, with the penalties that it received.
+    """
+    records = _unpacked(received, rank + 2)
+    known, centred = records[:, 1:].view(float), pc.list_flatten(rated["centred"]).to_numpy()
+    partner = pc.index_in(pc.list_flatten(rated["partners"]).cast(pa.int64()), pa.array(records[:, 0])).to_numpy()
+    id_no = np.arange(len(rated)).repeat(pc.list_value_length(rated["centred"]).to_numpy())
+    rows, columns = np.triu_indices(rank + 2)
+    moments = np.zeros((len(rated), len(rows)))
+    for some in (slice(start, start + _RATINGS_AT_ONCE) for start in range(0, len(id_no), _RATINGS_AT_ONCE)):
         theirs, starts = known[partner[some]].T, np.flatnonzero(np.diff(id_no[some], prepend=-1))
         terms = np.stack([np.ones(theirs.shape[1]), *theirs[1:], centred[some] - theirs[0]])
         moments[id_no[some][starts]] += np.add.reduceat(terms[rows] * terms[columns], starts, axis=1).T
     solved = solve_moments(pa.FixedSizeListArray.from_arrays(moments.ravel(), len(rows)), *penalties)
-    vector, penalty_share, loss = solved.flatten()
-    loss = loss.to_numpy() + np.bincount(id_no, vectors["penalty_share"].to_numpy()[partner])
-    return pa.table({key: ids[is_first], "vector": vector, "penalty_share": penalty_share, "loss": loss})
+    vector, penalty_share, own_loss = solved.flatten()
+    loss = np.zeros(len(rated))
+    loss[0] = own_loss.to_numpy().sum() + received["penalty"].to_numpy().sum()
+    kept = {name: rated[name] for name in rated.column_names if name not in ("block", "partners", "centred")}
+    return pa.table(kept | {"vector": vector, "penalty_share": penalty_share, "loss": loss})
 
 
 def best_of_block(users: pa.Table, movies: pa.Table, n: int) -> pa.Table:

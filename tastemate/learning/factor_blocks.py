@@ -7,22 +7,45 @@ and a pass sends only each vector of the other side, once to every block that ne
 import math
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from functools import partial
+from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tastemate.kernels.linear import solve_block
+from tastemate.kernels.linear import parcels
 from tastemate.operators.flocks import row_flocks, with_homes
-from tastemate.operators.skew import repeated_join
+from tastemate.operators.frames import named, stack
+from tastemate.operators.skew import HotKeys, largest_keys, salted_join
 from tastemate.session import Limits, core_count
-from tastemate.sources.scratch import materialize, scratch_scope
+from tastemate.sources.scratch import materialize, release, scratch_scope
+
+SOLUTION = "vector array<double>, penalty_share double, loss double"
 
 # From the vectors of one side to the best ones of the other.
 Solver = Callable[[DataFrame], DataFrame]
 
+# From the ratings of a block and the parcels that it received to its best vectors.
+BlockKernel = Callable[[pa.Table, pa.Table], pa.Table]
+
+
+class Side(NamedTuple):
+    """The users or the movies: their id column, a stored table with each one's ``block``, and the hot ones."""
+
+    key: str
+    blocks: DataFrame
+    n_blocks: int
+    hot: HotKeys
+
+    @property
+    def is_hot(self) -> Column:
+        return self.hot.matches if self.hot else F.lit(False)
 
-def assign_blocks(ratings: DataFrame, n_ratings: int) -> tuple[DataFrame, DataFrame, int]:
-    """Stored tables ``user_id, n_ratings, block`` and ``movie_id, n_ratings, block``, and the number of blocks."""
+
+def assign_blocks(ratings: DataFrame, n_ratings: int) -> tuple[Side, Side]:
+    """The users and the movies, each dealt into blocks by their flocks."""
     spark, n_cores = ratings.sparkSession, core_count(ratings.sparkSession)
     n_blocks = n_cores * math.ceil(n_ratings / Limits.of(spark).block_entries / n_cores)
 
@@ -31,34 +54,56 @@ def assign_blocks(ratings: DataFrame, n_ratings: int) -> tuple[DataFrame, DataFr
         flocks = row_flocks(entries, homes.selectExpr("key", "n_left", "home", "1 AS weight"), n_ratings / n_blocks / 3)
         return materialize(flocks.selectExpr(f"row AS {key}", "work AS n_ratings", "flock"))
 
+    def side(key: str, flocks: DataFrame) -> Side:
+        dealt = flocks.selectExpr(key, f"pmod(flock, {n_blocks}) AS block")
+        return Side(key, dealt, n_blocks, largest_keys(flocks, key, "n_ratings"))
+
     with scratch_scope(spark) as keep:
         entries = ratings.selectExpr("user_id AS row", "movie_id AS key")
         sizes = materialize(entries.groupBy("key").count()).selectExpr("key", "count AS n_left", "count AS weight")
         users = keep(blocks("user_id", "movie_id", with_homes(entries, sizes)))
         movies = keep(blocks("movie_id", "user_id", users.toDF("key", "n_left", "home")))
-    block = f"pmod(flock, {n_blocks}) AS block"
-    return *(side.selectExpr("* EXCEPT (flock)", block) for side in (users, movies)), n_blocks
+    return side("user_id", users), side("movie_id", movies)
 
 
 @contextmanager
 def block_solver(
-    ratings: DataFrame, key: str, other: str, n_blocks: int, penalties: tuple[float, float, float]
-) -> Iterator[Solver]:
-    """The solver for ``key``, from ratings that have its ``block``. They are shuffled and cached once."""
-    schema = f"{key} {dict(ratings.dtypes)[key]}, vector array<double>, penalty_share double, loss double"
-    placed = ratings.repartitionById(n_blocks, "block").sortWithinPartitions("block", key).persist()
+    ratings: DataFrame, own: Side, others: Side, solve_whole: BlockKernel, solve_hot: Callable[..., DataFrame]
+) -> Iterator[tuple[Solver, DataFrame]]:
+    """The solver for one side, and the *addresses* of its ids. The ratings are shuffled and cached once.
 
-    def solve(ratings: pa.Table, vectors: pa.Table) -> pa.Table:
-        return solve_block(ratings, vectors, key, other, penalties)
+    Solvers take and give vectors together with their addresses, so that a pass needs no join. These are ``targets``,
+    the other side's blocks with its ``n_sent`` ratings, and ``hot_ratings``, the rest, which belong to hot ids there.
+    """
+    key, other, n_blocks = own.key, others.key, own.n_blocks
+    rated = salted_join(ratings, others.blocks.toDF(other, "target"), other, hot=others.hot)
+    rating = F.struct(other, "centred")
+    address = named(
+        targets=F.collect_set(F.when(~others.is_hot, F.col("target"))),
+        n_sent=F.count_if(~others.is_hot),
+        hot_ratings=F.collect_list(F.when(others.is_hot, rating)),
+    )
+    hot_addresses = materialize(rated.where(own.is_hot).groupBy(key).agg(*address))
+    whole = rated.where(~own.is_hot).repartition(key).groupBy(key).agg(*address, F.collect_list(rating).alias("all"))
+    whole = whole.withColumns({"partners": F.col(f"all.{other}"), "centred": F.col("all.centred")}).drop("all")
+    placed = whole.join(own.blocks, key).repartitionById(n_blocks, "block").sortWithinPartitions("block", key).persist()
+    addresses = placed.select(*hot_addresses.columns)
+    schema = StructType([*addresses.schema, *StructType.fromDDL(SOLUTION)])
 
-    try:
-        with repeated_join(placed.select(other, "block").distinct(), other) as to_blocks:
+    def solver(vectors: DataFrame) -> DataFrame:
+        sent = vectors.select(other, "vector", "penalty_share", "targets", "n_sent")
+        sent = sent.mapInArrow(partial(parcels, key=other), "block int, size int, planes array<binary>, penalty double")
+        sides = placed, sent.repartitionById(n_blocks, "block")
+        held, received = (side.toDF(*side.columns).groupBy("block") for side in sides)
+        solved = held.cogroup(received).applyInArrow(solve_whole, schema)
+        if not own.hot:
+            return solved
+        hot_ratings = vectors.select("vector", "penalty_share", F.inline("hot_ratings"))
+        return stack([solved, solve_hot(hot_ratings, key).join(hot_addresses, key)])
 
-            def solver(vectors: DataFrame) -> DataFrame:
-                sent = to_blocks(vectors.drop("loss")).repartitionById(n_blocks, "block")
-                held, received = (side.toDF(*side.columns).groupBy("block") for side in (placed, sent))
-                return held.cogroup(received).applyInArrow(solve, schema)
-
-            yield solver
+    try:
+        placed.count()
+        yield solver, stack([addresses, hot_addresses])
     finally:
         placed.unpersist()
+        release(hot_addresses)

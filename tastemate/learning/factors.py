@@ -17,12 +17,12 @@ from pyspark.sql import functions as F
 
 from tastemate.functions.ratings import clipped
 from tastemate.functions.vectors import dot
-from tastemate.kernels.linear import solve_moments
-from tastemate.learning.factor_blocks import Solver, assign_blocks, block_solver
+from tastemate.kernels.linear import solve_block, solve_moments
+from tastemate.learning.factor_blocks import SOLUTION, Side, Solver, assign_blocks, block_solver
 from tastemate.learning.offsets import Offsets
-from tastemate.operators.frames import PAIR, named, stack, total
+from tastemate.operators.frames import PAIR, named, total
 from tastemate.operators.matrix import RatingMatrix
-from tastemate.operators.skew import largest_keys, repeated_join
+from tastemate.operators.skew import repeated_join
 from tastemate.session import Limits
 from tastemate.sources.files import publish_text, read_text
 from tastemate.sources.scratch import materialize_measured, release, write_table
@@ -68,32 +68,36 @@ class FactorSettings:
         def solve(moments: pa.Array) -> pa.Array:
             return solve_moments(moments, *penalties)
 
-        solution = F.arrow_udf(solve, "vector array<double>, penalty_share double, loss double")("moments")
+        solution = F.arrow_udf(solve, SOLUTION)("moments")
         solved = ratings.groupBy(key).agg(*totals).withColumn("solution", solution)
         return solved.selectExpr(key, "solution.vector", "solution.penalty_share", "solution.loss + others AS loss")
 
 
 @contextmanager
-def _solvers(ratings: DataFrame, n_ratings: int, settings: FactorSettings) -> Iterator[tuple[Solver, Solver]]:
-    """The solvers for users and for movies, with the ratings cached for them."""
+def _solvers(
+    ratings: DataFrame, n_ratings: int, settings: FactorSettings
+) -> Iterator[tuple[Solver, Solver, DataFrame]]:
+    """The solvers for users and for movies, with the ratings cached for them, and the movie vectors to start from."""
+    rank, penalties = settings.rank, settings.penalties
+
+    def solve_whole(rated: pa.Table, received: pa.Table) -> pa.Table:
+        return solve_block(rated, received, rank, penalties)
+
     with ExitStack() as cached:
 
-        def by_sums(some: DataFrame, key: str, other: str) -> Solver:
-            with_vectors = cached.enter_context(repeated_join(some, other))
+        def by_sums(key: str, other: str) -> Solver:
+            with_vectors = cached.enter_context(repeated_join(ratings, other))
             return lambda vectors: settings.solve(with_vectors(vectors), key)
 
-        def by_blocks(blocks: DataFrame, n_blocks: int, key: str, other: str) -> Solver:
-            hot = largest_keys(blocks, key, "n_ratings")
-            placed = (ratings.where(~hot.matches) if hot else ratings).join(blocks.drop("n_ratings"), key)
-            ordinary = cached.enter_context(block_solver(placed, key, other, n_blocks, settings.penalties))
-            solvers = [ordinary, by_sums(ratings.where(hot.matches), key, other)] if hot else [ordinary]
-            return lambda vectors: stack(solver(vectors) for solver in solvers)
+        def by_blocks(own: Side, others: Side) -> tuple[Solver, DataFrame]:
+            return cached.enter_context(block_solver(ratings, own, others, solve_whole, settings.solve))
 
         if n_ratings <= _WORTH_BLOCKS * Limits.of(ratings.sparkSession).block_entries:
-            yield by_sums(ratings, "user_id", "movie_id"), by_sums(ratings, "movie_id", "user_id")
+            yield by_sums("user_id", "movie_id"), by_sums("movie_id", "user_id"), settings.start(ratings)
         else:
-            users, movies, n_blocks = assign_blocks(ratings, n_ratings)
-            yield by_blocks(users, n_blocks, "user_id", "movie_id"), by_blocks(movies, n_blocks, "movie_id", "user_id")
+            users, movies = assign_blocks(ratings, n_ratings)
+            (best_users, _), (best_movies, addresses) = by_blocks(users, movies), by_blocks(movies, users)
+            yield best_users, best_movies, settings.start(addresses).join(addresses, "movie_id")
 
 
 @dataclass(frozen=True)
@@ -109,10 +113,12 @@ class FactorModel(Offsets):
             parts = f"vector[0] AS {side}_offset", f"slice(vector, 2, {settings.rank}) AS {side}_factors"
             return write_table(solved.selectExpr(f"{side}_id", *parts, *details), f"{path}/{side}s", side)
 
-        with _solvers(ratings, matrix.n_ratings, settings) as (best_users, best_movies):
-            movies, loss, gain = settings.start(ratings), math.inf, math.inf
+        with _solvers(ratings, matrix.n_ratings, settings) as (best_users, best_movies, movies):
+            loss = gain = math.inf
             while math.isinf(gain) or gain > settings.tolerance * loss:
-                improved, measured = materialize_measured(best_movies(best_users(movies)), loss=total("loss"))
+                # The loss is taken after the movies' turn, so only the users need to pass their penalties on.
+                improved = best_movies(best_users(movies)).withColumn("penalty_share", F.lit(0.0))
+                improved, measured = materialize_measured(improved, loss=total("loss"))
                 release(movies)
                 movies, loss, gain = improved, measured["loss"], loss - measured["loss"]
             users = best_users(movies).join(matrix.users, "user_id")

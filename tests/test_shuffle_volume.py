@@ -1,8 +1,10 @@
 """Bounds on what large jobs shuffle and keep on disk, with the results of a brute force."""
 
+import json
 from uuid import uuid4
 
 import pytest
+from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 
 from tastemate.learning.factors import FactorModel, FactorSettings
 from tastemate.operators.neighbours import Neighbourhood, nearest_neighbours
@@ -119,6 +121,24 @@ def test_a_large_factor_model_shuffles_equations_for_hot_ids_only(spark, set_lim
     assert summed == {("user_id", 1), ("movie_id", 1)}
 
 
+def test_a_pass_of_a_large_factor_model_sends_few_small_parcels(spark, set_limits, monkeypatch, tmp_path):
+    matrix, settings = matrix_of(spark, circle_ratings(20, n_members=200)), FactorSettings(tolerance=0.9)
+    FactorModel.fit(matrix, str(tmp_path / "small"), settings)
+    sent, apply = [], PandasCogroupedOps.applyInArrow
+
+    def recording(sides, *arguments):
+        sent.append(sides._gd2._df.toArrow())
+        return apply(sides, *arguments)
+
+    monkeypatch.setattr(PandasCogroupedOps, "applyInArrow", recording)
+    set_limits(block_entries=20_000)
+    FactorModel.fit(matrix, str(tmp_path / "large"), settings)
+    assert max(map(len, sent)) < matrix.n_users / 20
+    assert max(parcels.nbytes for parcels in sent) < 48 * matrix.n_users
+    small, large = (json.loads((tmp_path / name / "model.json").read_text()) for name in ("small", "large"))
+    assert large["loss"] == pytest.approx(small["loss"], rel=1e-10)
+
+
 def test_large_quarters_free_their_disk_in_turn(spark, set_limits, searches):
     rows = [(*rating, day(number % 3 * 100)) for number, rating in enumerate(random_ratings(5, 100, 10, 8))]
     log = small_table(spark, rows, SCHEMAS["ratings"])
