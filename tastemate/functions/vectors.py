@@ -15,3 +15,13 @@ def length(vector: str) -> Column:
 def elementwise(aggregate: str, vector: str, size: int) -> Column:
     """An aggregate such as ``sum`` or ``avg`` applied to each position of vectors of a known size."""
     return F.expr(f"array({', '.join(f'{aggregate}({vector}[{i}])' for i in range(size))})")
+
+
+def id_bytes(ids: str) -> Column:
+    """Aggregate: the bytes that the widest of some 64-bit ids fills."""
+    return F.expr(f"int((length(hex(bit_or({ids}))) + 1) DIV 2)")
+
+
+def packed_ids(ids: str) -> Column:
+    """An array of ids as big-endian bytes, each cut to the width in the column ``id_bytes``."""
+    return F.expr(f"unhex(array_join(transform({ids}, id -> lpad(hex(id), 2 * id_bytes, '0')), ''))")

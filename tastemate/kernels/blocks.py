@@ -14,6 +14,7 @@ import pyarrow.compute as pc
 from tastemate.kernels.scoring import Scoring
 
 Batches = Iterator[pa.RecordBatch]
+Columns = dict[str, np.ndarray]
 
 # Multiplications done at once: few enough to stay in the processor's cache.
 SLICE_PRODUCTS = 200_000
@@ -88,24 +89,14 @@ class Cells(dict):
 
 
 class Block:
-    """Whole rows of the left matrix, and the right matrix's lists for the keys that they hold."""
+    """Whole rows of the left matrix, and the right matrix's lists for the keys that they hold.
 
-    def __init__(self, batches: Batches):
-        table = pa.Table.from_batches(batches)
-        packed = [field.name for field in table.schema if pa.types.is_list(field.type) or field.name == "col"]
-        # Terms are added in the order of their keys, so both directions of a pair get the very same sum.
-        left = table.select([name for name in table.column_names if name not in (*packed, "id_bytes")])
-        left = left.filter(table["row"].is_valid()).sort_by([("row", "ascending"), ("key", "ascending")])
-        lists = table.filter(table["row"].is_null()).sort_by("key")
-        self.left = {name: left[name].to_numpy() for name in left.column_names}
-        ids, counts = _column_ids(lists)
-        self.right = {name: ids if name == "col" else _flattened(lists[name], counts) for name in packed}
-
-        offsets = np.append(0, counts.cumsum())
-        keys = lists["key"].to_numpy()
-        self.starts = offsets[keys.searchsorted(self.left["key"])]
-        self.lengths = offsets[keys.searchsorted(self.left["key"], side="right")] - self.starts
+    ``starts`` and ``lengths`` locate the list of each left entry. A row's entries come in the order of their keys, and
+    its terms are added in that order, so both directions of a pair get the very same sum.
+    """
 
+    def __init__(self, left: Columns, right: Columns, starts: np.ndarray, lengths: np.ndarray):
+        self.left, self.right, self.starts, self.lengths = left, right, starts, lengths
         self.row_no = pd.factorize(self.left["row"])[0]
         self.col_no = pd.factorize(self.right["col"], sort=True)[0]
         if "stand_in" in self.right:
@@ -115,6 +106,22 @@ class Block:
         self.rows = _one_each(self.left, self.row_no, np.flatnonzero(~self.is_probe))
         self.cols = _one_each(self.right, self.col_no)
 
+    @classmethod
+    def of_lists(cls, batches: Batches) -> "Block":
+        """From left entries, and lists whose ``row`` is null."""
+        table = pa.Table.from_batches(batches)
+        packed = [field.name for field in table.schema if pa.types.is_list(field.type) or field.name == "col"]
+        left = table.select([name for name in table.column_names if name not in (*packed, "id_bytes")])
+        left = left.filter(table["row"].is_valid()).sort_by([("row", "ascending"), ("key", "ascending")])
+        lists = table.filter(table["row"].is_null()).sort_by("key")
+        left = {name: left[name].to_numpy() for name in left.column_names}
+        ids, counts = _column_ids(lists)
+        right = {name: ids if name == "col" else _flattened(lists[name], counts) for name in packed}
+
+        offsets, keys = np.append(0, counts.cumsum()), lists["key"].to_numpy()
+        starts = offsets[keys.searchsorted(left["key"])]
+        return cls(left, right, starts, offsets[keys.searchsorted(left["key"], side="right")] - starts)
+
     def cut_vectors(self, n_cut_lists: int) -> list[np.ndarray] | None:
         """The cut values of all rows and of all columns as two matrices, if there are many and none is a veto."""
         if n_cut_lists < _MANY_CUT_LISTS:
@@ -190,12 +197,17 @@ class Slice:
 
 
 def _column_ids(lists: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """The ids of all lists end to end, and how many each has. With ``id_bytes``, they come as big-endian bytes."""
+    """The ids of all lists end to end, and how many each has."""
     if "id_bytes" not in lists.column_names:
         return pc.list_flatten(lists["col"]).to_numpy(), pc.list_value_length(lists["col"]).to_numpy()
-    widths = lists["id_bytes"].to_numpy().astype(np.int64)
-    counts = pc.binary_length(lists["col"]).to_numpy() // widths
-    data, widths = b"".join([*lists["col"].to_numpy(), bytes(8)]), widths.repeat(counts)
+    return unpacked_ids(lists["col"], lists["id_bytes"])
+
+
+def unpacked_ids(packed: pa.Array, id_bytes: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Lists of big-endian ids of the given widths end to end, and how many each has."""
+    widths = id_bytes.to_numpy().astype(np.int64)
+    counts = pc.binary_length(packed).to_numpy() // widths
+    data, widths = b"".join([*packed.to_numpy(zero_copy_only=False), bytes(8)]), widths.repeat(counts)
     words = np.ndarray(len(data) - 7, ">u8", data, strides=1)[widths.cumsum() - widths]
     return (words >> (64 - 8 * widths).view(np.uint64)).view(np.int64), counts
 
@@ -226,14 +238,14 @@ def _distinct(codes: np.ndarray, n_possible: int) -> tuple[np.ndarray, np.ndarra
         distinct = np.flatnonzero(occurs)
         position[distinct] = np.arange(len(distinct))
         return distinct, position[codes]
-    ascending, origin = _sort_stably(codes)
+    ascending, origin = sort_stably(codes)
     is_new = np.append(True, ascending[1:] != ascending[:-1])
     position = np.empty_like(codes)
     position[origin] = is_new.cumsum() - 1
     return ascending.compress(is_new), position
 
 
-def _sort_stably(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def sort_stably(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Sorted non-negative codes and where each came from. Carrying that in the low bits beats an argsort."""
     bits = len(codes).bit_length()
     if int(codes.max(initial=0)).bit_length() + bits > 63:
@@ -262,7 +274,7 @@ def places(row_no: np.ndarray, score: np.ndarray, k: int, population: int | None
     score_rank = np.unique(-score[at], return_inverse=True)[1]
     rows = row_no[at]
     ranks = np.arange(1, len(at) + 1) - at.searchsorted(row_ends)[rows]
-    at = at[_sort_stably(rows * len(at) + score_rank)[1]]
+    at = at[sort_stably(rows * len(at) + score_rank)[1]]
     if population is not None:
         ranks += np.where(score[at] < 0, population - counts[rows], 0)
     place = np.zeros(len(score), np.int64)
@@ -270,7 +282,7 @@ def places(row_no: np.ndarray, score: np.ndarray, k: int, population: int | None
     return place
 
 
-def _variants(cells: Cells, scoring: Scoring, columns: Sequence[str]) -> Iterator[np.ndarray]:
+def variants(cells: Cells, scoring: Scoring, columns: Sequence[str]) -> Iterator[np.ndarray]:
     """Set ``score`` and ``variant`` of the cells for each variant in turn, and yield which have a score."""
     # A stand-in borrows the id of one column but speaks for many, so it is never the row's own.
     is_stand_in = cells["stand_in"] > 0 if cells.n_cut_lists else None
@@ -302,7 +314,7 @@ def block_multiplier(request: Request, n_cut_lists: int, schema: pa.Schema) -> C
 
     def answers(part: Slice, cut_vectors: list[np.ndarray] | None) -> Batches:
         cells = Cells(part.fetch, n_cut_lists, cut_vectors and partial(part.cut_dot, *cut_vectors))
-        for kept in _variants(cells, request.scoring, request.columns):
+        for kept in variants(cells, request.scoring, request.columns):
             if request.tally:
                 yield _tally(cells)
             if request.k is not None:
@@ -311,14 +323,12 @@ def block_multiplier(request: Request, n_cut_lists: int, schema: pa.Schema) -> C
             if request.probing:
                 yield part.answer_probes(cells, kept, request)
             elif request.columns:
-                yield _chosen(cells, kept, request.columns)
+                yield chosen(cells, kept, request.columns)
 
     def multiply(batches: Batches) -> Batches:
-        block = Block(batches)
+        block = Block.of_lists(batches)
         cut_vectors = block.cut_vectors(n_cut_lists)
-        for found in (found for part in block.slices() for found in answers(part, cut_vectors)):
-            missing = {f.name: pa.nulls(len(found), f.type) for f in schema if f.name not in found.column_names}
-            yield pa.record_batch(dict(zip(found.column_names, found.columns)) | missing).select(schema.names)
+        yield from (padded(found, schema) for part in block.slices() for found in answers(part, cut_vectors))
 
     return multiply
 
@@ -328,11 +338,17 @@ def cell_scorer(scoring: Scoring, columns: Sequence[str], n_cut_lists: int) -> C
 
     def score_batch(batch: pa.RecordBatch) -> Batches:
         cells = Cells(lambda name: batch[name].to_numpy(zero_copy_only=False), n_cut_lists)
-        return (_chosen(cells, kept, columns) for kept in _variants(cells, scoring, columns))
+        return (chosen(cells, kept, columns) for kept in variants(cells, scoring, columns))
 
     return lambda batches: (scored for batch in batches for scored in score_batch(batch))
 
 
-def _chosen(cells: Cells, kept: np.ndarray, columns: Sequence[str]) -> pa.RecordBatch:
+def chosen(cells: Cells, kept: np.ndarray, columns: Sequence[str]) -> pa.RecordBatch:
     at = np.flatnonzero(kept)
     return pa.record_batch({name: cells[name][at] for name in columns})
+
+
+def padded(found: pa.RecordBatch, schema: pa.Schema) -> pa.RecordBatch:
+    """The records with the columns of ``schema``, null for those that they lack."""
+    missing = {f.name: pa.nulls(len(found), f.type) for f in schema if f.name not in found.column_names}
+    return pa.record_batch(dict(zip(found.column_names, found.columns)) | missing).select(schema.names)

@@ -4,7 +4,7 @@ What a key contributes travels once to every block that needs it, so the fewer b
 shuffled. Flocks come from one step of label propagation. They decide where a row is computed, never its result.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tastemate.operators.frames import hash_sample
@@ -35,6 +35,19 @@ def with_homes(entries: DataFrame, keys: DataFrame) -> DataFrame:
         return keep(materialize(keys.join(homes, "key", "left").withColumn("home", F.coalesce("home", "key"))))
 
 
+def with_settled_homes(entries: DataFrame, homes: DataFrame) -> DataFrame:
+    """The stored ``homes`` after one more vote, for ``entries`` without hot rows.
+
+    The popular keys of a circle tend to be homes of their own. Each key now follows the main home of most of its rows.
+    """
+    voters = hash_sample(entries.select("row", "key"), ["row"], _VOTING_SHARE)
+    placed = salted_join(voters, homes.select("key", "home"), "key", hot=largest_keys(homes, "key", "n_left"))
+    main = F.mode("home", deterministic=True).over(Window.partitionBy("row"))
+    votes = placed.withColumn("main", main).groupBy("key", "main").count().groupBy("key")
+    moved = homes.join(votes.agg(F.expr("max(struct(count, main)).main AS main")), "key", "left")
+    return materialize(moved.withColumn("home", F.coalesce("main", "home")).drop("main"))
+
+
 def row_flocks(entries: DataFrame, homes: DataFrame, flock_work: float) -> DataFrame:
     """``row, work, flock``: each row's total weight, and a flock of the home that has the largest share of it.
 

@@ -111,7 +111,7 @@ def _poll(
         combine="deviation" if merge else None,
         probed=("deviation", "rating"),
     )
-    return Product(stack([similarity.seekers, probes]), raters), request, list(columns)
+    return Product(stack([similarity.seekers, probes]), raters, mirrored=similarity.mirrored), request, list(columns)
 
 
 def within_places_without_self(k: int) -> str:

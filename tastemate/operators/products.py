@@ -11,7 +11,8 @@ A join on the key would shuffle one record per multiplication. Instead, rows are
 key's list travels as arrays, once to every block that needs it. A task then holds all terms of its rows, so
 it ranks them on the spot and emits only what was asked for. The number of blocks follows from a count of the
 work, which keeps every block within ``Limits.block_entries``. Rows too large for a block, such as a shared
-account, take the join, which spreads them over the whole cluster.
+account, take the join, which spreads them over the whole cluster. Large searches for neighbours send the rows to
+the lists instead, where that is cheaper (:mod:`tastemate.operators.visits`).
 """
 
 from collections.abc import Sequence
@@ -23,11 +24,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tastemate.functions.vectors import id_bytes, packed_ids
 from tastemate.kernels.blocks import TALLY, Request, block_multiplier, cell_scorer
 from tastemate.kernels.scoring import Scoring
 from tastemate.operators.frames import stack
 from tastemate.operators.ranking import top_per_group
 from tastemate.operators.skew import salted_join
+from tastemate.operators.visits import Visits
 from tastemate.operators.workload import BROADCAST_KEYS, Workload
 from tastemate.session import in_parallel, task_count
 from tastemate.sources.scratch import materialize, materialize_counted, materialize_measured
@@ -38,8 +41,6 @@ ALL_PLACES = 2**62
 # What a block may need a list for, as bits.
 _FOR_TERMS, _FOR_PROBES = 1, 2
 
-_PACKED_IDS = "unhex(array_join(transform(entries.col, id -> lpad(hex(id), 2 * id_bytes, '0')), ''))"
-
 _TOTALS = {
     "dot": "sum(zeroifnull(left_value * right_value))",
     "left_mass": "sum(nvl2(right_value, abs(zeroifnull(left_value)), 0))",
@@ -56,12 +57,14 @@ class Product:
 
     ``n_cut_lists`` is set by :mod:`tastemate.operators.heads` when it has shortened the longest lists.
     ``known_load`` spares counting the work of a part that was split off a larger product.
+    ``mirrored`` is set if the left terms are right entries with the sides swapped, to the SQL that picks those entries.
     """
 
     left: DataFrame
     right: DataFrame
     n_cut_lists: int = 0
     known_load: Workload | None = None
+    mirrored: str | None = None
 
     @property
     def terms(self) -> DataFrame:
@@ -77,10 +80,20 @@ class Product:
 
     def compute(self, request: Request) -> DataFrame:
         """Answer the request from all terms of the product."""
+        if visits := self.visits(request):
+            return self._by_visits(request, visits)
         ordinary, large = self._split()
         routes = [ordinary and ordinary._by_blocks, large and large._by_join]
         return stack(in_parallel(self.left.sparkSession, *(partial(run, request) for run in routes if run)))
 
+    def visits(self, request: Request | None = None) -> Visits | None:
+        """The product laid out for visits, if it allows them and they pay."""
+        types = dict(self.right.dtypes)
+        if not self.mirrored or {types["key"], types["col"]} != {"bigint"}:
+            return None
+        right = self.right.selectExpr("*", f"double({self.mirrored}) AS is_left")
+        return Visits.plan(self.left, right, self.load, request)
+
     def unused_keys(self, n_keys: int) -> int:
         """The first of ``n_keys`` consecutive keys that no entry has."""
         starts = range(2**62, 2**63 - n_keys, n_keys)
@@ -125,8 +138,8 @@ class Product:
         arrays = {name: F.col(f"entries.{name}") for name in self.right.columns if name != "key"}
         figures = [F.collect_list(F.struct(*arrays)).alias("entries")]
         if dict(right.dtypes)["col"] == "bigint":
-            figures.append(F.expr("int((length(hex(bit_or(col))) + 1) DIV 2) AS id_bytes"))
-            arrays["col"] = F.expr(_PACKED_IDS)
+            figures.append(id_bytes("col").alias("id_bytes"))
+            arrays["col"] = packed_ids("entries.col")
         lists = right.groupBy(*on).agg(*figures).withColumns(arrays).drop("entries")
         delivered = lists.join(wanted.groupBy(*on, "block").agg(uses).hint("shuffle_hash"), on)
         only_use = {name: _FOR_PROBES for name in request.probed if name in arrays}
@@ -135,14 +148,26 @@ class Product:
         thinned = {name: F.expr(f"if(uses & {use} > 0, {name}, array())") for name, use in only_use.items()}
         return delivered.withColumns(thinned).drop("uses", *on[1:])
 
-    def _by_join(self, request: Request) -> DataFrame:
+    def _by_visits(self, request: Request, visits: Visits) -> DataFrame:
+        if not visits.large:
+            return visits.answer(request)
+        left = materialize(self.left.where(visits.is_large("row")))
+        large = Product(left, self.right, known_load=self.load.divide(left)[0])
+        among_large = Product(large.terms, self.right.where(visits.is_large("col")))._matches(large.terms)
+        return stack([visits.answer(request), large._by_join(request, stack([visits.large_matches(), among_large]))])
+
+    def _by_join(self, request: Request, matches: DataFrame | None = None) -> DataFrame:
         cell = ["row", "col", "stand_in"] if self.n_cut_lists else ["row", "col"]
         entry_columns = {*self.left.columns, *self.right.columns}
         passed_on = sorted(entry_columns - {*cell, "key", "left_value", "right_value", *request.probed})
         totals = _TOTALS | {name: f"max({name})" for name in passed_on}
-        # A cell that only a probe reaches has no terms here, but may get some from a list that was cut.
-        sums = self._matches(self.left if self.n_cut_lists else self.terms).groupBy(*cell)
-        sums = sums.agg(*(F.expr(f"{sql} AS {name}") for name, sql in totals.items()))
+        if request.scoring.measure:
+            unread = {"left_mass", "right_mass"}.difference(request.columns)
+            totals = {name: sql for name, sql in totals.items() if name not in unread}
+        if matches is None:
+            # A cell that only a probe reaches has no terms here, but may get some from a list that was cut.
+            matches = self._matches(self.left if self.n_cut_lists else self.terms)
+        sums = matches.groupBy(*cell).agg(*(F.expr(f"{sql} AS {name}") for name, sql in totals.items()))
         kept = [*sums.columns, "variant", "score", *{"cut_score"}.intersection(request.columns)]
 
         def scored(scoring: Scoring) -> DataFrame:

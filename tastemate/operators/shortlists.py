@@ -146,7 +146,7 @@ def approximate_neighbours(
 
 def _from_heaviest_raters(cosine: Similarity, k: int, thinning: Thinning) -> DataFrame:
     heaviest = top_per_group(cosine.raters, ["key"], [F.abs("right_value").desc(), "col"], thinning.list_length)
-    thinned = replace(cosine, raters=materialize(heaviest.drop("place")))
+    thinned = replace(cosine, raters=materialize(heaviest.drop("place")), mirrored=None)
     shortlist = nearest_neighbours(thinned, Neighbourhood(thinning.candidates_per_place * k, positive_only=True))
     pairs = shortlist.selectExpr("least(user_id, neighbour_id) AS user_a", "greatest(user_id, neighbour_id) AS user_b")
     scored = similarity_of(cosine, materialize(pairs.distinct())).where("similarity > 0")

@@ -32,6 +32,7 @@ class Similarity:
         formula: The same as a column expression, for totals that Spark has added up.
         strength: SQL for how much a rater's entry can add to a similarity.
         n_users: The number of users in training, including those with no entry here.
+        mirrored: If all raters are seekers too, the SQL that picks their entries as seekers.
     """
 
     seekers: DataFrame
@@ -40,16 +41,17 @@ class Similarity:
     formula: Column
     strength: str
     n_users: int
+    mirrored: str | None = None
 
     def for_users(self, users: DataFrame) -> "Similarity":
         """The same measure, computed only from the given ``user_id`` values to everyone."""
         wanted = users.selectExpr("user_id AS row")
-        return replace(self, seekers=materialize(salted_join(self.seekers, wanted, "row", "left_semi")))
+        return replace(self, seekers=materialize(salted_join(self.seekers, wanted, "row", "left_semi")), mirrored=None)
 
     def among_users(self, users: DataFrame) -> "Similarity":
         """The same measure, computed only towards the given ``user_id`` values."""
         wanted = users.selectExpr("user_id AS col")
-        return replace(self, raters=materialize(salted_join(self.raters, wanted, "col", "left_semi")))
+        return replace(self, raters=materialize(salted_join(self.raters, wanted, "col", "left_semi")), mirrored=None)
 
     def with_declared_users(self, n_users: int | None) -> "Similarity":
         """The same measure among ``n_users`` users. Those without ratings hold places with similarity 0."""
@@ -60,12 +62,13 @@ class Similarity:
     @cached_property
     def overlaps(self) -> Product:
         """The product of all entries, whose ``n_terms`` counts the movies that two users share."""
-        return Product(self.seekers, self.raters.drop(*_RATING_COLUMNS))
+        return Product(self.seekers, self.raters.drop(*_RATING_COLUMNS), mirrored=self.mirrored)
 
     @cached_property
     def product(self) -> Product:
         """The product without the entries of value 0, which cannot change a similarity."""
-        return Product(self.overlaps.left.where("left_value != 0"), self.overlaps.right.where("right_value != 0"))
+        left, right = self.overlaps.left.where("left_value != 0"), self.overlaps.right.where("right_value != 0")
+        return Product(left, right, mirrored=self.mirrored)
 
 
 def cosine_similarity(matrix: RatingMatrix, seekers: RatingMatrix | None = None) -> Similarity:
@@ -79,6 +82,7 @@ def cosine_similarity(matrix: RatingMatrix, seekers: RatingMatrix | None = None)
         in_steps(F.col("dot")) / 10.0**DECIMALS,
         "right_value",
         matrix.n_users,
+        None if seekers else "true",
     )
 
 
@@ -100,6 +104,7 @@ def jaccard_similarity(matrix: RatingMatrix, quantile: float = LIKE_QUANTILE) ->
         F.expr("dot / (left_size + right_size - dot)"),
         "right_value / right_size",
         matrix.n_users,
+        "right_value != 0",
     )
 
 

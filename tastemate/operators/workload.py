@@ -86,13 +86,17 @@ class Workload:
         fair_share, block = self.work / core_count(self.keys.sparkSession), self.limits.block_entries
         return min(max(fair_share, block / 10), block / 2)
 
+    def homes(self, left: DataFrame) -> DataFrame:
+        """A stored table ``key, n_left, weight, home``: the keys of one home have many rows in common."""
+        keys = self.keys.where("n_left > 0").selectExpr("key", "n_left", "greatest(n_right, 1) AS weight")
+        return with_homes(left, keys)
+
     def flocks(self, left: DataFrame) -> DataFrame:
         """``row, flock``: rows of one flock should share a block. It is null for rows beyond the limit.
 
         The lists that a flock has in common travel once for all its rows. Its expected work is a small part of a block.
         """
-        keys = self.keys.where("n_left > 0").selectExpr("key", "n_left", "greatest(n_right, 1) AS weight")
-        rows = row_flocks(left, with_homes(left, keys), self.row_limit / 3)
+        rows = row_flocks(left, self.homes(left), self.row_limit / 3)
         return rows.selectExpr("row", f"if(work <= {self.row_limit}, flock, NULL) AS flock")
 
     def block_count(self) -> int:
