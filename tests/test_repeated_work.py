@@ -9,13 +9,15 @@ from pyspark.sql import functions as F
 from tastemate import streaming
 from tastemate.learning.factors import FactorModel, FactorSettings
 from tastemate.learning.offsets import fit_offsets
+from tastemate.operators import refresh
 from tastemate.operators.components import component_roots
-from tastemate.operators.feed import RatingTable
-from tastemate.operators.matrix import normalize
+from tastemate.operators.feed import RatingTable, merged_matrix, merged_ratings
+from tastemate.operators.matrix import RatingMatrix, normalize
 from tastemate.operators.ranking import with_running_total
+from tastemate.operators.similarity import Similarity
 from tastemate.sources import scratch
 from tastemate.sources.tables import SCHEMAS, read_table, small_table
-from tests.compare import assert_rows
+from tests.compare import assert_rows, assert_same
 from tests.samples import day, matrix_of, random_ratings
 
 
@@ -39,6 +41,22 @@ def test_a_hot_user_adds_no_scans_of_the_log_to_the_plan(spark, set_limits, awkw
     assert len(live_tables) == 1
 
 
+def test_merging_the_feed_and_normalizing_share_one_shuffle(spark, awkward_dir, monkeypatch, capsys):
+    tables = [read_table(spark, awkward_dir, name) for name in ("ratings", "rating_events")]
+    monkeypatch.setattr(RatingMatrix, "store", lambda normalized: normalized)
+    merged_matrix(*tables).explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+    assert_same(merged_matrix(*tables), normalize(merged_ratings(*tables), latest_by=None))
+
+
+def test_a_refresh_of_everyone_does_not_copy_their_ratings_first(spark, awkward_dir, monkeypatch, tmp_path):
+    tables = [read_table(spark, awkward_dir, name) for name in ("ratings", "rating_events")]
+    monkeypatch.setattr(Similarity, "for_users", lambda *arguments: pytest.fail("The ratings were copied."))
+    neighbours = refresh.neighbour_table(spark, str(tmp_path))
+    refresh.update_neighbours(neighbours, *tables)
+    assert neighbours.version() == 1
+
+
 def test_training_loops_keep_one_state(spark, live_tables, tmp_path):
     matrix = matrix_of(spark, random_ratings(0, 30, 20, 6))
     FactorModel.fit(matrix, str(tmp_path / "factors"), FactorSettings(tolerance=0.01))
