@@ -4,10 +4,12 @@ import random
 
 import pytest
 
+from tastemate.operators import similarity
 from tastemate.operators.neighbours import Neighbourhood, nearest_neighbours, neighbour_votes
 from tastemate.operators.predict import ALL_OTHER_RATERS, ALL_RATERS, predict
 from tastemate.operators.products import Product
-from tastemate.operators.similarity import Similarity, cosine_similarity, jaccard_similarity
+from tastemate.operators.similarity import Similarity, cosine_similarity, jaccard_similarity, similarity_of
+from tastemate.sources.scratch import materialize
 from tests.compare import assert_rows, assert_same
 from tests.dense import DenseModel
 from tests.samples import circle_ratings, frame, matrix_of
@@ -93,3 +95,16 @@ def test_a_table_without_large_users_needs_no_riders(spark, ratings, as_if_large
     dense = DenseModel(ordinary)
     edges = nearest_neighbours(among_many("cosine", matrix_of(spark, ordinary)), Neighbourhood(20))
     assert_rows(edges, dense.edges(dense.cosine(), 20, False))
+
+
+@pytest.mark.parametrize("measure", ["cosine", "jaccard"])
+def test_many_stored_pairs_are_scored_without_a_row_per_movie(ratings, matrix, as_if_large, monkeypatch, measure):
+    as_if_large()
+    dense, joined, looked_up = DenseModel(ratings), [], similarity._looked_up
+    monkeypatch.setattr(similarity, "_looked_up", lambda by, some: joined.append(some.count()) or looked_up(by, some))
+    users = matrix.users.select("user_id")
+    pairs = materialize(users.toDF("user_a").crossJoin(users.toDF("user_b")))
+    scores = getattr(dense, measure)()
+    expected = [(a, b, scores[i, j]) for i, a in enumerate(dense.users) for j, b in enumerate(dense.users)]
+    assert_rows(similarity_of(among_many(measure, matrix), pairs), expected)
+    assert sum(joined) <= len(GUESTS) ** 2
