@@ -49,8 +49,10 @@ def test_merging_the_feed_and_normalizing_share_one_shuffle(spark, awkward_dir,
     assert_same(merged_matrix(*tables), normalize(merged_ratings(*tables), latest_by=None))
 
 
-def test_a_refresh_of_everyone_does_not_copy_their_ratings_first(spark, awkward_dir, monkeypatch, tmp_path):
-    tables = [read_table(spark, awkward_dir, name) for name in ("ratings", "rating_events")]
+def test_a_refresh_of_everyone_does_not_copy_their_ratings_first(spark, monkeypatch, tmp_path):
+    log = [(*rating, day(0)) for rating in random_ratings(1, 20, 10, 6)]
+    events = [(user, user, 99, 1.0 + user % 5, day(1), day(1)) for user in range(1, 21)]
+    tables = small_table(spark, log, SCHEMAS["ratings"]), small_table(spark, events, SCHEMAS["rating_events"])
     monkeypatch.setattr(Similarity, "for_users", lambda *arguments: pytest.fail("The ratings were copied."))
     neighbours = refresh.neighbour_table(spark, str(tmp_path))
     refresh.update_neighbours(neighbours, *tables)
