@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tastemate.functions.ratings import has_ids, in_steps
-from tastemate.operators.frames import PAIR
+from tastemate.operators.frames import PAIR, stack
 from tastemate.operators.predict import with_baseline, with_predictions
 from tastemate.operators.ranking import rank_per_group
-from tastemate.operators.skew import find_hot_keys, salted_join
+from tastemate.operators.skew import HotKeys, find_hot_keys, largest_keys, salted_join
+from tastemate.session import Limits
 from tastemate.sources.scratch import materialize
 
 
@@ -35,13 +36,34 @@ class NeighbourModel:
         A pair may occur any number of times and is scored once, by ``k`` lookups whatever its movie's size.
         """
         hot = find_hot_keys(targets, "user_id")
-        links = self.neighbours.select("user_id", "neighbour_id", "similarity")
-        asked = salted_join(targets.select(*PAIR).distinct(), links, "user_id", hot=hot)
-        opinions = self.deviations.selectExpr("user_id AS neighbour_id", "movie_id", "deviation")
-        votes = asked.join(opinions, ["neighbour_id", "movie_id"])
-        predictions = with_predictions(with_baseline(targets, self, hot), votes, hot=hot)
+        predictions = with_predictions(with_baseline(targets, self, hot), self._votes(targets, hot), hot=hot)
         return predictions.selectExpr(*targets.columns, "baseline", "prediction", "prediction_support AS n_support")
 
+    def _votes(self, targets: DataFrame, hot: HotKeys) -> DataFrame:
+        """The neighbours' votes on the distinct pairs, and on some further movies of the ``hot`` users.
+
+        A user asks each neighbour once, with a list of all their movies. Hot users ask for more than their neighbours
+        have rated, so they take all of that. Only neighbours with too many ratings for a list are asked movie by movie.
+        """
+        pairs, links = targets.select(*PAIR), self.neighbours.select("user_id", "neighbour_id", "similarity")
+        opinions = self.deviations.selectExpr("user_id AS neighbour_id", "movie_id", "deviation")
+        sizes, popular = self.users.withColumnRenamed("user_id", "neighbour_id"), find_hot_keys(links, "neighbour_id")
+        votes = []
+        if prolific := largest_keys(sizes, "neighbour_id", "n_ratings", Limits.of(sizes.sparkSession).list_entries):
+            asked = salted_join(pairs, links.where(prolific.matches), "user_id", hot=hot).distinct()
+            votes.append(asked.join(opinions.where(prolific.matches), ["neighbour_id", "movie_id"]))
+            links, opinions = links.where(~prolific.matches), opinions.where(~prolific.matches)
+        if hot:
+            votes.append(opinions.join(F.broadcast(links.where(hot.matches)), "neighbour_id"))
+            pairs = pairs.where(~hot.matches)
+        wishes = pairs.groupBy("user_id").agg(F.sort_array(F.collect_set("movie_id")).alias("movies"))
+        rated = F.map_from_entries(F.collect_list(F.struct("movie_id", "deviation"))).alias("rated")
+        asked, answers = links.join(wishes, "user_id"), opinions.groupBy("neighbour_id").agg(rated)
+        met = salted_join(asked, answers, "neighbour_id", hot=popular, salt_by=["user_id"])
+        common = met.withColumn("movie_id", F.explode(F.array_intersect("movies", F.map_keys("rated"))))
+        votes.append(common.withColumn("deviation", F.expr("rated[movie_id]")))
+        return stack(some.select(*PAIR, "similarity", "deviation") for some in votes)
+
     def neighbour_lists(self) -> DataFrame:
         """One row per user, with ``neighbour_ids`` and ``similarities`` as arrays in the order of places."""
         edge = F.struct("place", "neighbour_id", "similarity")

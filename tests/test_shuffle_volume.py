@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 
 from tastemate.learning.factors import FactorModel, FactorSettings
+from tastemate.operators import model
 from tastemate.operators.neighbours import Neighbourhood, nearest_neighbours
 from tastemate.operators.predict import ALL_RATERS, neighbour_predictions, predict
 from tastemate.operators.products import Product
@@ -146,3 +147,25 @@ def test_large_quarters_free_their_disk_in_turn(spark, set_limits, searches):
     set_limits(block_entries=2 * len(rows) - 1)
     assert_same(backtest_quarters(log, 2), side_by_side)
     assert_only_results_stay(searches, 2)
+
+
+@pytest.mark.parametrize("limits", [{}, {"small_table_bytes": 0, "hot_key_rows": 12, "list_entries": 7}])
+def test_a_saved_model_asks_each_neighbour_once(spark, set_limits, monkeypatch, limits):
+    ratings = random_ratings(6, 40, 20, 10)
+    matrix, dense = matrix_of(spark, ratings), DenseModel(ratings)
+    edges = scratch.materialize(nearest_neighbours(cosine_similarity(matrix), Neighbourhood(12)))
+    pairs = [(user, movie) for user in range(42) for movie in range(22) if user % 9 == 1 or (user + movie) % 3 == 0]
+    pairs, asked, join = pairs + pairs[::10], [], model.salted_join
+
+    def recording(facts, lookup, on, **options):
+        asked.extend(facts.select("user_id", "neighbour_id").collect() if on == "neighbour_id" else [])
+        return join(facts, lookup, on, **options)
+
+    monkeypatch.setattr(model, "salted_join", recording)
+    set_limits(**limits)
+    saved = model.NeighbourModel(matrix.users, matrix.entries, edges, matrix.global_mean, 12)
+    predictions = saved.predict(frame(spark, [(*pair, 3.0) for pair in pairs])).drop("rating", "baseline")
+    weights, rated, links = dense.nearest(dense.cosine(), 12), {rating[:2] for rating in ratings}, edges.collect()
+    support = {pair: sum(link[0] == pair[0] and (link[1], pair[1]) in rated for link in links) for pair in pairs}
+    assert_rows(predictions, [(*pair, dense.predict(weights, *pair), support[pair]) for pair in pairs])
+    assert 0 < len(asked) == len(set(asked))
