@@ -6,6 +6,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 
+from tastemate.constants import DECIMALS
 from tastemate.kernels.blocks import (
     SLICE_PRODUCTS,
     Batches,
@@ -20,56 +21,99 @@ from tastemate.kernels.blocks import (
     unpacked_ids,
     variants,
 )
+from tastemate.kernels.packing import lists_of, packed_records, unpacked_records
 from tastemate.kernels.scoring import Score
 
-# What identifies and orders a cell while the blocks' findings are merged.
-RANKING = ("row", "variant", "score", "col")
+WHOLE_NUMBERS = ("row", "col", "key", "variant", "n_terms", "place")
+
+# The byte strings in which a vector travels, and the stored columns that each holds.
+LUGGAGE = {"entries": ("keys", "kind_no", "kinds"), "riding": ("rider_no", "riders")}
+
+
+def with_luggage(batches: Batches, columns: Sequence[str]) -> Batches:
+    """Some ``columns`` of stored vectors, and their ``LUGGAGE``."""
+    for batch in batches:
+        keys, counts = unpacked_ids(batch["keys"], batch["id_bytes"])
+        batch = batch.drop_columns("keys").append_column("keys", lists_of(counts, keys))
+        packed = {name: packed_records(batch.select(held).to_struct_array()) for name, held in LUGGAGE.items()}
+        yield pa.record_batch({name: batch[name] for name in columns} | packed)
 
 
 class Visitors:
-    """The unpacked vectors of a block.
+    """The unpacked vectors of a block, by ascending id. Its *residents* are those whose ``main`` block it is.
 
     Attributes:
         own: The visitors' entries and probes, by visitor and key.
-        right: Their entries and those of the large users on the same keys, each once.
+        right: Their entries and those of the large users that came with them, each once.
+        findings: The records that hold no vector, but the packed cells that :func:`findings` sent here.
     """
 
-    def __init__(self, batches: Batches):
-        self.records = records = pa.concat_batches(list(batches))
-        keys, counts = unpacked_ids(records["keys"], records["id_bytes"])
+    def __init__(self, batches: Batches, stored: pa.Schema):
+        arrived = pa.concat_batches(list(batches)).sort_by("col")
+        self.records = records = arrived.filter(arrived["entries"].is_valid())
+        self.findings, self.block = arrived.filter(arrived["entries"].is_null()), arrived["block"][0].as_py()
+        vectors, riding = (_opened(records[name].drop_null(), held, stored) for name, held in LUGGAGE.items())
+        keys, counts = vectors["keys"].flatten().to_numpy(), vectors["keys"].value_lengths().to_numpy()
         key_no, distinct = pd.factorize(keys)
-        self.n_keys, self.ids = len(distinct), records["col"].to_numpy()
-        values = _fields(records["kinds"].values, _positions(records["kinds"], records["kind_no"]))
-        self.own = {"col": self.ids.repeat(counts), "key": keys, "key_no": key_no} | values
+        self.n_keys, self.ids, self.mains = len(distinct), records["col"].to_numpy(), records["main"].to_numpy()
+        values = _fields(vectors["kinds"].values, _positions(vectors["kinds"], vectors["kind_no"]))
+        self.own = {"col": self.ids.repeat(counts), "main": self.mains.repeat(counts), "key": keys, "key_no": key_no}
+        self.own |= values
         self.is_probe = np.isnan(values["right_value"])
 
-        rider_no = np.empty(self.n_keys, np.int64)
-        rider_no[key_no] = _positions(records["riders"], records["rider_no"])
-        lists = records["riders"].values.take(rider_no)
-        riders = _fields(lists.flatten(), slice(None)) | {"key_no": lists.value_parent_indices().to_numpy()}
+        has_riders = records["riding"].is_valid().to_numpy(zero_copy_only=False)
+        rider_no = np.full(self.n_keys, -1)
+        rider_no[key_no[has_riders.repeat(counts)]] = _positions(riding["riders"], riding["rider_no"])
+        ridden = np.flatnonzero(rider_no >= 0)
+        lists = riding["riders"].values.take(rider_no[ridden])
+        riders = _fields(lists.flatten(), slice(None)) | {"key_no": ridden[lists.value_parent_indices().to_numpy()]}
         self.right = {name: np.append(self.own[name][~self.is_probe], more) for name, more in riders.items()}
 
-    def scored(self, request: Request, left_columns: Sequence[str]) -> Iterator[tuple[Slice, Cells]]:
-        """The cells of the visitors' rows, for one slice and variant after the other."""
-        for part in self._block(request, left_columns).slices():
+    def scored(
+        self, request: Request, left_columns: Sequence[str], with_guests: bool = False
+    ) -> Iterator[tuple[Slice, Cells]]:
+        """The cells of the visitors' rows, for one slice and variant after the other.
+
+        ``with_guests`` asks for just the cells of two visitors who are not both residents.
+        """
+        for part in self._block(request, left_columns, with_guests).slices():
             cells = Cells(part.fetch, 0)
             for _ in variants(cells, request.scoring, request.columns):
                 yield part, cells
 
-    def _block(self, request: Request, left_columns: Sequence[str]) -> Block:
+    def reaches_bar(self, part: Slice, cells: Cells) -> np.ndarray:
+        """Which cells are positive and no lower than the bar of their row."""
+        bars = self.records["bars"].flatten().to_numpy().reshape(len(self.ids), -1)
+        rows = part.block.rows["row"][part.first_row :][: part.row_no[-1] + 1]
+        bar = bars[self.ids.searchsorted(rows), cells["variant"][0]][part.row_no]
+        return (cells["score"] >= bar) & (cells["score"] > 0)
+
+    def _block(self, request: Request, left_columns: Sequence[str], with_guests: bool) -> Block:
         is_left = self.own["is_left"] > 0
         if request.probing:
             is_asked = self.is_probe.copy()
             if request.k is None:
-                asked_in = self.records["probe_blocks"].flatten().to_numpy()
-                is_asked[self.is_probe] = asked_in == self.records["block"][0].as_py()
+                is_asked[self.is_probe] = self.records["probe_blocks"].flatten().to_numpy() == self.block
             is_left = is_asked | (is_left & pd.Index(self.own["col"]).isin(self.own["col"][is_asked]))
         mirrored = self.own | {name.replace("right_", "left_"): values for name, values in self.own.items()}
         left = {name: mirrored["col" if name == "row" else name][is_left] for name in left_columns}
-        order, lengths = sort_stably(self.right["key_no"])[1], np.bincount(self.right["key_no"], minlength=self.n_keys)
-        right = {name: values[order] for name, values in self.right.items() if name != "key_no"}
-        key_no = self.own["key_no"][is_left]
-        return Block(left, right, (lengths.cumsum() - lengths)[key_no], lengths[key_no])
+        right = {name: values[~self.is_probe] for name, values in self.own.items()} if with_guests else self.right
+        key_no, sizes = self.own["key_no"][is_left], np.bincount(right["key_no"], minlength=self.n_keys)
+        codes, lengths = right["key_no"], sizes[key_no]
+        if with_guests:
+            # Guests come first in each list, and a resident reads no further.
+            is_resident = right["main"] == self.block
+            n_guests = np.bincount(codes[~is_resident], minlength=self.n_keys)
+            lengths = np.where(self.own["main"][is_left] == self.block, n_guests[key_no], lengths)
+            codes = 2 * codes + is_resident
+        order = sort_stably(codes)[1]
+        right = {name: values[order] for name, values in right.items() if name != "key_no"}
+        return Block(left, right, (sizes.cumsum() - sizes)[key_no], lengths)
+
+
+def _opened(packed: pa.Array, held: Sequence[str], stored: pa.Schema) -> pa.RecordBatch:
+    kind = pa.struct([(name, pa.list_(pa.int64()) if name == "keys" else stored.field(name).type) for name in held])
+    return pa.RecordBatch.from_struct_array(unpacked_records(packed, kind))
 
 
 def _positions(distinct: pa.ListArray, numbers: pa.ListArray) -> np.ndarray:
@@ -92,25 +136,90 @@ def with_bars(visitors: Visitors, request: Request, left_columns: Sequence[str])
     yield visitors.records.append_column("bars", lists)
 
 
-def candidates(visitors: Visitors, request: Request, left_columns: Sequence[str], schema: pa.Schema) -> Batches:
-    """Each row's first ``k`` cells here that reach its bar. With probes, a cell comes once for each that it answers."""
-    bars, ids = visitors.records["bars"].flatten().to_numpy().reshape(len(visitors.ids), -1), pd.Index(visitors.ids)
-    for part, cells in visitors.scored(request, left_columns):
-        rows = part.block.rows["row"][part.first_row :][: part.row_no[-1] + 1]
-        bar = bars[ids.get_indexer(rows), cells["variant"][0]][part.row_no]
-        score = np.where(cells["score"] >= bar, cells["score"], np.nan)
-        kept = places(part.row_no, score, request.k, request.scoring.population) > 0
+def findings(visitors: Visitors, request: Request, left_columns: Sequence[str]) -> Batches:
+    """What goes on to the main blocks: the residents' records, and each row's best cells with users of another one.
+
+    With probes, a cell comes once for each that it answers.
+    """
+    yield visitors.records.filter(visitors.mains == visitors.block)
+    kind = _finding(request)
+    columns = ["row", "score", *(field.name for field in kind if field.name not in ("steps", "rest", "is_answer"))]
+    for part, cells in visitors.scored(request, left_columns, with_guests=True):
+        is_new = visitors.reaches_bar(part, cells)
+        is_new[is_new] = cells["main"][is_new] != visitors.mains[visitors.ids.searchsorted(cells["row"][is_new])]
+        kept = places(part.row_no, np.where(is_new, cells["score"], np.nan), request.k, request.scoring.population) > 0
+        if not kept.any():
+            continue
         if request.probing:
-            yield padded(part.answer_probes(cells, kept, request), schema)
+            found = part.answer_probes(cells, kept, request._replace(columns=columns, combine=None))
             # The cells that answer no probe still take up places.
             kept[part.probe_cell] = False
-        yield padded(chosen(cells, kept, RANKING if request.probing else request.columns), schema)
-
-
-def all_votes(visitors: Visitors, request: Request, left_columns: Sequence[str], schema: pa.Schema) -> Batches:
+            silent = padded(chosen(cells, kept, ("row", "score", "col")), found.schema)
+        else:
+            found = chosen(cells, kept, columns)
+            silent = found[:0]
+        both = pa.concat_batches([found, silent])
+        values = {name: both[name].fill_null(0).to_numpy() for name in columns}
+        # A rounded score is a small number of steps and a rest of 0.
+        steps = np.rint(values["score"] * 10.0**DECIMALS)
+        values |= {"steps": steps, "rest": values["score"] - steps / 10.0**DECIMALS}
+        values["is_answer"] = (np.arange(len(both)) < len(found)).view(np.int8)
+        owner, order = sort_stably(visitors.ids.searchsorted(values["row"]))
+        at, counts = np.unique(owner, return_counts=True)
+        fields = [pa.array(values[field.name][order]).cast(field.type) for field in kind]
+        packed = packed_records(lists_of(counts, pa.StructArray.from_arrays(fields, fields=list(kind))))
+        address = {"block": visitors.mains[at], "col": visitors.ids[at]}
+        yield pa.record_batch(address | {"variant": np.full(len(at), cells["variant"][0]), "cells": packed})
+
+
+def _finding(request: Request) -> pa.StructType:
+    """A cell, or its answer to a probe, as it travels."""
+    details = [name for name in request.columns if name not in ("row", "variant", "score", "col", "place")]
+    ranking = {"col": pa.int64(), "steps": pa.int32(), "rest": pa.float64(), "is_answer": pa.int8()}
+    return pa.struct(ranking | {name: pa.int64() if name in WHOLE_NUMBERS else pa.float64() for name in details})
+
+
+def first_places(visitors: Visitors, request: Request, left_columns: Sequence[str]) -> Batches:
+    """The answer for the residents, from their cells with each other and the large users, and from the findings."""
+    owners, kind = visitors.findings["col"].to_numpy(), pa.list_(_finding(request))
+    for part, cells in visitors.scored(request, left_columns):
+        # Every row has at least the cell with itself.
+        sent = visitors.findings[owners.searchsorted(cells["row"][0]) : owners.searchsorted(cells["row"][-1], "right")]
+        sent = sent.filter(pa.array(sent["variant"].to_numpy() == cells["variant"][0]))
+        lists = unpacked_records(sent["cells"], kind)
+        found, sender = _fields(lists.values, slice(None)), lists.value_parent_indices().to_numpy()
+        found |= {"row": sent["col"].to_numpy()[sender], "variant": sent["variant"].to_numpy()[sender]}
+        found["score"] = found["steps"] / 10.0**DECIMALS + found["rest"]
+
+        local = np.flatnonzero(visitors.reaches_bar(part, cells))
+        ranking = (np.append(cells[name][local], found[name]) for name in ("row", "score", "col"))
+        place = _merged_places(*ranking, np.append(np.full(len(local), -1), sender), request.k)
+        cells["place"] = np.zeros(len(part.row_no), np.int64)
+        cells["place"][local], found["place"] = np.split(place, [len(local)])
+        kept = cells["place"] > 0
+        own = part.answer_probes(cells, kept, request) if request.probing else chosen(cells, kept, request.columns)
+        others = chosen(found, (found["place"] > 0) & (found["is_answer"] > 0), request.columns)
+        yield pa.concat_batches([own, others])
+
+
+def _merged_places(row: np.ndarray, score: np.ndarray, col: np.ndarray, sender: np.ndarray, k: int) -> np.ndarray:
+    """The place of each record's cell, or 0 beyond ``k``. A cell that several senders found counts for the first."""
+    order = np.lexsort((col, -score, row))
+    row, col, sender = row[order], col[order], sender[order]
+    starts_row, starts_cell = np.ones((2, len(order)), bool)
+    starts_row[1:] = row[1:] != row[:-1]
+    starts_cell[1:] = starts_row[1:] | (col[1:] != col[:-1])
+    cell_no = starts_cell.cumsum() - 1
+    rank = cell_no - cell_no[starts_row][starts_row.cumsum() - 1] + 1
+    place = np.empty_like(rank)
+    place[order] = np.where((rank <= k) & (sender == sender[starts_cell][cell_no]), rank, 0)
+    return place
+
+
+def all_votes(visitors: Visitors, request: Request, left_columns: Sequence[str]) -> Batches:
     """The answers to the probes on this block's keys, from all who hold those keys."""
     for part, cells in visitors.scored(request, left_columns):
-        yield padded(part.answer_probes(cells, ~np.isnan(cells["score"]), request), schema)
+        yield part.answer_probes(cells, ~np.isnan(cells["score"]), request)
 
 
 def partner_scores(visitors: Visitors, measure: Score) -> Batches:

@@ -1,14 +1,18 @@
 """Large searches in which users travel to their movies give the results of the dense brute force."""
 
 import random
+from dataclasses import replace
 
+import numpy as np
 import pytest
 
-from tastemate.operators import similarity
+from tastemate.learning import weights as learning
+from tastemate.operators import evaluate, similarity
 from tastemate.operators.neighbours import Neighbourhood, nearest_neighbours, neighbour_votes
 from tastemate.operators.predict import ALL_OTHER_RATERS, ALL_RATERS, predict
 from tastemate.operators.products import Product
 from tastemate.operators.similarity import Similarity, cosine_similarity, jaccard_similarity, similarity_of
+from tastemate.operators.visits import Visits
 from tastemate.sources.scratch import materialize
 from tests.compare import assert_rows, assert_same
 from tests.dense import DenseModel
@@ -108,3 +112,21 @@ def test_many_stored_pairs_are_scored_without_a_row_per_movie(ratings, matrix, a
     expected = [(a, b, scores[i, j]) for i, a in enumerate(dense.users) for j, b in enumerate(dense.users)]
     assert_rows(similarity_of(among_many(measure, matrix), pairs), expected)
     assert sum(joined) <= len(GUESTS) ** 2
+
+
+@pytest.fixture
+def shuffled(monkeypatch) -> list:
+    """The tables that visits have sent to their blocks."""
+    tables, meet = [], Visits._meet
+    monkeypatch.setattr(Visits, "_meet", lambda self, rows, *more: tables.append(rows) or meet(self, rows, *more))
+    return tables
+
+
+def test_vectors_travel_packed_and_with_riders_only_to_their_probes(spark, ratings, matrix, as_if_large, shuffled):
+    as_if_large()
+    user, movie, _ = ratings[0]
+    predictions = predict(matrix, frame(spark, ratings[:1]), among_many("cosine", matrix), ALL_RATERS)
+    dense, visits = DenseModel(ratings), shuffled[0].toArrow()
+    assert_rows(predictions.select("prediction"), [(dense.predict(dense.cosine(), user, movie),)])
+    assert visits.nbytes < 200 * len(visits)
+    assert visits.filter(visits["riding"].is_valid())["col"].to_pylist() == [user]
