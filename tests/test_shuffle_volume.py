@@ -8,6 +8,7 @@ from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 
 from tastemate.learning.factors import FactorModel, FactorSettings
 from tastemate.operators import model
+from tastemate.operators.flocks import row_flocks
 from tastemate.operators.neighbours import Neighbourhood, nearest_neighbours
 from tastemate.operators.predict import ALL_RATERS, neighbour_predictions, predict
 from tastemate.operators.products import Product
@@ -169,3 +170,11 @@ def test_a_saved_model_asks_each_neighbour_once(spark, set_limits, monkeypatch,
     support = {pair: sum(link[0] == pair[0] and (link[1], pair[1]) in rated for link in links) for pair in pairs}
     assert_rows(predictions, [(*pair, dense.predict(weights, *pair), support[pair]) for pair in pairs])
     assert 0 < len(asked) == len(set(asked))
+
+
+def test_a_second_vote_gathers_sparse_circles_into_fewer_flocks(spark):
+    product = cosine_similarity(matrix_of(spark, circle_ratings(5, n_members=300, n_movies=120)[::7])).overlaps
+    left, load = product.left, product.load
+    flocks = row_flocks(left, load.homes(left), load.row_limit / 3), load.flocks(left)
+    after_one_vote, final = (left.join(some, "row").select("key", "flock").distinct().count() for some in flocks)
+    assert final < after_one_vote
