@@ -34,6 +34,14 @@ TERMS = {
 TALLY = ("n_common", "n_pairs", "n_positive", "n_negative", "score_sum", "score_mass")
 
 
+class Digest(NamedTuple):
+    """How to ``reduce`` all records of some rows, whose columns it knows by ``names``, to a few of ``schema``."""
+
+    reduce: Callable[[pa.RecordBatch], pa.RecordBatch]
+    names: Sequence[str]
+    schema: str
+
+
 class Request(NamedTuple):
     """What is wanted from a product.
 
@@ -49,6 +57,7 @@ class Request(NamedTuple):
         tally: Also answer with records of ``TALLY`` figures, which count the cells above the diagonal by their
             ``n_terms``. Several records may have the same. Without ``columns``, they are the whole answer.
         probed: Right columns that nothing but the answers to probes reads. They travel only to where those are.
+        digest: For probes with a ``k``. A task that holds whole rows answers with this in place of their records.
     """
 
     scoring: Scoring
@@ -58,6 +67,7 @@ class Request(NamedTuple):
     combine: str | None = None
     tally: bool = False
     probed: Sequence[str] = ()
+    digest: Digest | None = None
 
 
 class Cells(dict):
@@ -321,7 +331,7 @@ def block_multiplier(request: Request, n_cut_lists: int, schema: pa.Schema) -> C
                 place = places(part.row_no, cells["score"], request.k, request.scoring.population)
                 cells["place"], kept = place, place > 0
             if request.probing:
-                yield part.answer_probes(cells, kept, request)
+                yield from digested(part.answer_probes(cells, kept, request), request)
             elif request.columns:
                 yield chosen(cells, kept, request.columns)
 
@@ -343,7 +353,15 @@ def cell_scorer(scoring: Scoring, columns: Sequence[str], n_cut_lists: int) -> C
     return lambda batches: (scored for batch in batches for scored in score_batch(batch))
 
 
-def chosen(cells: Cells, kept: np.ndarray, columns: Sequence[str]) -> pa.RecordBatch:
+def digested(found: pa.RecordBatch, request: Request) -> Batches:
+    """The records of whole rows, or their digest if one is asked for."""
+    if not request.digest:
+        yield found
+    elif len(found):
+        yield request.digest.reduce(found.rename_columns(request.digest.names))
+
+
+def chosen(cells: Columns, kept: np.ndarray, columns: Sequence[str]) -> pa.RecordBatch:
     at = np.flatnonzero(kept)
     return pa.record_batch({name: cells[name][at] for name in columns})
 

@@ -112,11 +112,15 @@ def neighbour_score(
     return np.where(allowed, similarity, np.nan)
 
 
-def _prediction(cells: Totals, weight: np.ndarray) -> np.ndarray:
-    dot, mean = cells["dot"], cells["mean_rating"]
+def moved_mean(mean: np.ndarray, dot: np.ndarray, weight: np.ndarray) -> np.ndarray:
+    """The predicted rating, from the voters' sums of weighted deviations and of absolute similarities."""
     deviation = np.where(weight > MIN_TOTAL_SIMILARITY, dot / weight, 0.0)
-    rating = mean + deviation * np.where(deviation > 0, MAX_RATING - mean, mean - MIN_RATING)
-    return np.where(np.isfinite(dot), rounded(rating), np.nan)
+    return mean + deviation * np.where(deviation > 0, MAX_RATING - mean, mean - MIN_RATING)
+
+
+def _prediction(cells: Totals, weight: np.ndarray) -> np.ndarray:
+    dot = cells["dot"]
+    return np.where(np.isfinite(dot), rounded(moved_mean(cells["mean_rating"], dot, weight)), np.nan)
 
 
 def movie_score(cells: Totals, *, min_support: int) -> np.ndarray:

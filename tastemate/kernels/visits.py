@@ -15,6 +15,7 @@ from tastemate.kernels.blocks import (
     Request,
     Slice,
     chosen,
+    digested,
     padded,
     places,
     sort_stably,
@@ -199,7 +200,7 @@ def first_places(visitors: Visitors, request: Request, left_columns: Sequence[st
         kept = cells["place"] > 0
         own = part.answer_probes(cells, kept, request) if request.probing else chosen(cells, kept, request.columns)
         others = chosen(found, (found["place"] > 0) & (found["is_answer"] > 0), request.columns)
-        yield pa.concat_batches([own, others])
+        yield from digested(pa.concat_batches([own, others]), request)
 
 
 def _merged_places(row: np.ndarray, score: np.ndarray, col: np.ndarray, sender: np.ndarray, k: int) -> np.ndarray:

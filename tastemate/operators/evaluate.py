@@ -18,9 +18,10 @@ from tastemate.constants import (
     NEUTRAL_DEVIATION,
 )
 from tastemate.functions.ratings import absolute_error, count_band, predicted_rating, weighted_mean
+from tastemate.kernels.errors import error_changes
 from tastemate.operators.frames import PAIR, named, stack
 from tastemate.operators.matrix import RatingMatrix
-from tastemate.operators.neighbours import Neighbourhood, neighbour_votes, within_places_without_self
+from tastemate.operators.neighbours import Neighbourhood, digested_votes, neighbour_votes, within_places_without_self
 from tastemate.operators.predict import (
     BASELINE_PREDICTORS,
     NEIGHBOUR_PREDICTORS,
@@ -31,6 +32,7 @@ from tastemate.operators.predict import (
     with_predictions,
 )
 from tastemate.operators.similarity import Similarity, cosine_similarity
+from tastemate.sources.scratch import materialize
 from tastemate.sources.tables import small_table
 
 # SQL for the error figures of the prediction column whose name fills the braces.
@@ -89,8 +91,25 @@ def sweep_every_k(matrix: RatingMatrix, test: DataFrame, max_k: int) -> DataFram
     A pair's error changes only at the places of its votes. So each vote contributes one change, and the curve
     is the running sum of the changes on top of the error without neighbours.
     """
-    targets = with_baseline(test, matrix)
-    votes = neighbour_votes(cosine_similarity(matrix), Neighbourhood(max_k), test, "place").join(targets, PAIR)
+    targets = materialize(with_baseline(test, matrix).select(*PAIR, "rating", "baseline"))
+    changes = digested_votes(
+        cosine_similarity(matrix),
+        Neighbourhood(max_k),
+        targets.withColumn("actual", F.col("rating").cast("double")),
+        "actual",
+        "baseline",
+        in_task=error_changes,
+        across_tasks=lambda votes: _error_changes(votes.withColumnRenamed("actual", "rating")),
+        schema="k int, change double",
+    )
+    start = targets.select(*named(k=F.lit(1), change=absolute_error("baseline"), n_test=F.lit(1)))
+    sums = named(change=F.sum("change"), n_test=F.sum("n_test"))
+    steps = stack([changes, start, small_table(test.sparkSession, [(1,)], "k int")]).groupBy("k").agg(*sums)
+    from_then_on = steps.withColumn("k", F.explode(F.sequence("k", F.lit(max_k))))
+    return from_then_on.groupBy("k").agg(*sums).selectExpr("k", "change / n_test AS mae")
+
+
+def _error_changes(votes: DataFrame) -> DataFrame:
     so_far = Window.partitionBy(*PAIR).orderBy("place")
     tallied = votes.withColumn(
         "expected",
@@ -99,12 +118,7 @@ def sweep_every_k(matrix: RatingMatrix, test: DataFrame, max_k: int) -> DataFram
         ),
     ).withColumn("prediction", predicted_rating(F.col("baseline"), F.col("expected")))
     before = F.coalesce(F.lag(absolute_error()).over(so_far), absolute_error("baseline"))
-    changes = tallied.select(*named(k=F.col("place").cast("int"), change=absolute_error() - before))
-    start = targets.select(*named(k=F.lit(1), change=absolute_error("baseline"), n_test=F.lit(1)))
-    sums = named(change=F.sum("change"), n_test=F.sum("n_test"))
-    steps = stack([changes, start, small_table(test.sparkSession, [(1,)], "k int")]).groupBy("k").agg(*sums)
-    from_then_on = steps.withColumn("k", F.explode(F.sequence("k", F.lit(max_k))))
-    return from_then_on.groupBy("k").agg(*sums).selectExpr("k", "change / n_test AS mae")
+    return tallied.select(*named(k=F.col("place").cast("int"), change=absolute_error() - before))
 
 
 def with_lowest_adequate_k(sweep: DataFrame, baseline_mae: float | Column) -> DataFrame:

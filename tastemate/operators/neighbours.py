@@ -5,15 +5,17 @@ which includes everyone who shares no movie, are never listed but come before th
 neighbour is among the first ``k`` only if nearly all other users are negative too.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tastemate.constants import DEFAULT_K
-from tastemate.kernels.blocks import TALLY, Request
+from tastemate.kernels.blocks import TALLY, Digest, Request
 from tastemate.kernels.scoring import Scoring, neighbour_score
 from tastemate.operators.frames import stack
 from tastemate.operators.products import ALL_PLACES, Product
@@ -90,6 +92,31 @@ def neighbour_votes(
     return answer(product, request).toDF(*columns)
 
 
+def digested_votes(
+    similarity: Similarity,
+    rule: Neighbourhood,
+    targets: DataFrame,
+    *details: str,
+    in_task: Callable[[pa.RecordBatch], pa.RecordBatch],
+    across_tasks: Callable[[DataFrame], DataFrame],
+    schema: str,
+) -> DataFrame:
+    """What is computed user by user from :func:`neighbour_votes` with their ``place``, mostly without shuffling them.
+
+    ``in_task`` gets all votes of some users in the task that found them. ``across_tasks`` does the same for the users
+    whose votes no single task holds. Both give rows of ``schema``, whose first column is never null.
+    """
+    product, request, columns = _poll(similarity, rule, targets, ("place", *details), merge=False)
+    found = answer(product, request._replace(digest=Digest(in_task, columns, schema)))
+    names, results = StructType.fromDDL(schema).names, []
+    # Each route fills only its own columns, so either filter drops the other routes from the plan.
+    if names[0] in found.columns:
+        results.append(found.where(F.isnotnull(names[0])).select(*names))
+    if "row" in found.columns:
+        results.append(across_tasks(found.where(F.isnotnull("row")).select(*request.columns).toDF(*columns)))
+    return stack(results)
+
+
 def votes_with_tally(similarity: Similarity, rule: Neighbourhood, targets: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Merged :func:`neighbour_votes` by the cosine, and a tally of all pairs of users who share a movie."""
     product, request, columns = _poll(similarity, rule, targets, (), merge=True)

@@ -121,7 +121,8 @@ class Product:
         # Left entries get empty lists, since writing a run of null lists to Arrow takes quadratic time.
         blocks = stack([left.withColumns(dict.fromkeys(packed, F.array())), delivered])
         blocks = blocks.repartitionById(min(n_blocks, task_count(left.sparkSession, self.load.work)), "block")
-        schema = StructType.fromDDL(self._schema([*request.columns, *(TALLY if request.tally else ())]))
+        columns = [*request.columns, *(TALLY if request.tally else ())]
+        schema = StructType.fromDDL(request.digest.schema if request.digest else self._schema(columns))
         multiply = block_multiplier(request, self.n_cut_lists, to_arrow_schema(schema))
         return blocks.groupBy("block").applyInArrow(multiply, schema)
 

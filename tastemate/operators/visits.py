@@ -53,6 +53,9 @@ _LONGEST_VECTOR = 2**15 - 1
 # Blocks and groups of movies are planned for these shares of ``Limits.block_entries``, since hashing fills unevenly.
 _BLOCK_FILL, _GROUP_FILL = 1 / 3, 1 / 8
 
+# An entry of a list takes about as much room in a shuffle as the packed cells of so many multiplications.
+_WORK_PER_ENTRY = 8
+
 
 @dataclass(frozen=True)
 class Visits:
@@ -117,7 +120,7 @@ class Visits:
     def answer(self, request: Request) -> DataFrame:
         """The answer to the planned request for the rows that are not large."""
         options = {"request": request, "left_columns": self.left_columns}
-        schema = _schema(request.columns)
+        schema = StructType.fromDDL(request.digest.schema) if request.digest else _schema(request.columns)
         users = _travelling(self.vectors)
         if request.k is None:
             visits = _visits(users, needs_riders=F.array_contains("probe_blocks", F.col("block")))
@@ -198,8 +201,9 @@ def _longest_vector(load: Workload, request: Request | None) -> int:
         return 0
     if request.k is None:
         return longest if request.probing else 0
-    # A visit may bring back k cells, where a list would have been fetched.
-    if request.k > load.work / load.n_left:
+    # With more places than a list has entries, visits may bring back every cell. Lists that many rows share cost less.
+    list_entries = load.block_count() * load.limits.block_entries
+    if request.k > load.work / load.n_left and load.work > _WORK_PER_ENTRY * list_entries:
         return 0
     # Negative scores get places only in a row that meets nearly everyone, and no single block could count those.
     lengths = [key.n_right for key in load.keys.orderBy(F.desc("n_right")).limit(longest).collect()]

@@ -130,3 +130,22 @@ def test_vectors_travel_packed_and_with_riders_only_to_their_probes(spark, ratin
     assert_rows(predictions.select("prediction"), [(dense.predict(dense.cosine(), user, movie),)])
     assert visits.nbytes < 200 * len(visits)
     assert visits.filter(visits["riding"].is_valid())["col"].to_pylist() == [user]
+
+
+@pytest.mark.parametrize("measure", ["cosine", "jaccard"])
+def test_wide_neighbourhoods_need_no_lists(ratings, matrix, as_if_large, measure):
+    as_if_large()
+    dense = DenseModel(ratings)
+    edges = nearest_neighbours(among_many(measure, matrix), Neighbourhood(70, include_self=True))
+    assert_rows(edges, dense.edges(getattr(dense, measure)(), 70, True))
+
+
+def test_the_error_curve_shuffles_only_large_users_votes(spark, ratings, matrix, targets, as_if_large, monkeypatch):
+    as_if_large()
+    sent, changes, dense, some = [], evaluate._error_changes, DenseModel(ratings), targets[::7]
+    monkeypatch.setattr(evaluate, "_error_changes", lambda votes: sent.append(votes) or changes(votes))
+    curve = evaluate.sweep_every_k(replace(matrix, n_users=9000), frame(spark, some), 60)
+    nearest = {k: dense.nearest(dense.cosine(), k) for k in range(1, 61)}
+    errors = {k: [abs(stars - dense.predict(nearest[k], *pair)) for *pair, stars in some] for k in nearest}
+    assert_rows(curve, [(k, np.mean(errors[k])) for k in nearest])
+    assert {vote.user_id for vote in sent[0].collect()} == set(GUESTS)
