@@ -69,6 +69,14 @@ def fit_parts(batches: Batches, *, k: int, penalty: float) -> Batches:
         yield edges.append_column("weight", weights).append_column("equation", open_equations)
 
 
+def fit_whole(votes: pa.RecordBatch, *, k: int, penalty: float) -> pa.RecordBatch:
+    """From all votes of some users, in any order, to the ``weight`` of each of their neighbours."""
+    votes = votes.sort_by([("user_id", "ascending"), ("movie_id", "ascending")])
+    votes = votes.append_column("part", pa.repeat(0, len(votes)))
+    fitted = fit_parts([votes.append_column("is_split", pa.repeat(False, len(votes)))], k=k, penalty=penalty)
+    return pa.concat_batches([edges.select(["user_id", "neighbour_id", "similarity", "weight"]) for edges in fitted])
+
+
 def fit_summed(edges: pa.Table, *, penalty: float) -> pa.Table:
     """The ``weight`` of each neighbour of one user, from the equations added up over all parts."""
     equations = as_matrix(edges["equation"].combine_chunks())[:, np.append(edges["place"].to_numpy() - 1, -1)]

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from tastemate.constants import DECIMALS, DEFAULT_K
 from tastemate.functions.vectors import elementwise
-from tastemate.kernels.linear import fit_parts, fit_summed
+from tastemate.kernels.linear import fit_parts, fit_summed, fit_whole
 from tastemate.operators.frames import PAIR
 from tastemate.operators.matrix import RatingMatrix
-from tastemate.operators.neighbours import Neighbourhood, neighbour_votes
+from tastemate.operators.neighbours import Neighbourhood, digested_votes
 from tastemate.operators.similarity import cosine_similarity
 from tastemate.session import Limits, task_count
 from tastemate.sources.scratch import materialize
@@ -23,16 +23,28 @@ def fit_neighbour_weights(matrix: RatingMatrix, k: int = DEFAULT_K, penalty: flo
     """``user_id, neighbour_id, similarity, weight`` for each user's ``k`` nearest positive neighbours.
 
     The weights are a ridge regression of the user's deviations on those of the neighbours, with 0 for a movie
-    that a neighbour has not rated. The movies of a very active user are split into parts, whose normal
-    equations are built in different tasks and then added up.
+    that a neighbour has not rated. It is solved in the task that finds the neighbours. Where no task holds all of a
+    user's votes, their movies are split into parts, whose normal equations are built apart and then added up.
     """
     spark = matrix.entries.sparkSession
     n_parts = f"double(ceil(n_ratings / {Limits.of(spark).hot_key_rows})) AS n_parts"
     own_ratings = matrix.entries.selectExpr(*PAIR, "deviation AS own_deviation", n_parts)
-    rule = Neighbourhood(k, positive_only=True)
-    votes = neighbour_votes(cosine_similarity(matrix), rule, own_ratings, "place", "own_deviation", "n_parts")
+    weights = digested_votes(
+        cosine_similarity(matrix),
+        Neighbourhood(k, positive_only=True),
+        own_ratings,
+        "own_deviation",
+        "n_parts",
+        in_task=partial(fit_whole, k=k, penalty=penalty),
+        across_tasks=partial(_fit_in_parts, k=k, penalty=penalty, n_tasks=task_count(spark, matrix.n_ratings * k)),
+        schema=f"{_EDGE_SCHEMA}, weight double",
+    )
+    return weights.withColumn("weight", F.round("weight", DECIMALS))
+
+
+def _fit_in_parts(votes: DataFrame, *, k: int, penalty: float, n_tasks: int) -> DataFrame:
     votes = votes.selectExpr("*", "pmod(xxhash64(movie_id), bigint(n_parts)) AS part", "n_parts > 1 AS is_split")
-    parts = votes.drop("n_parts").repartition(task_count(spark, matrix.n_ratings * k), "user_id", "part")
+    parts = votes.drop("n_parts").repartition(n_tasks, "user_id", "part")
     fitted = materialize(
         parts.sortWithinPartitions("user_id", "part", "movie_id").mapInArrow(
             partial(fit_parts, k=k, penalty=penalty),
@@ -42,5 +54,4 @@ def fit_neighbour_weights(matrix: RatingMatrix, k: int = DEFAULT_K, penalty: flo
     whole_equation = elementwise("sum", "equation", k + 1).alias("equation")
     summed = fitted.where("is_split").groupBy(*_EDGE, "place").agg(whole_equation).groupBy("user_id")
     solved = summed.applyInArrow(lambda edges: fit_summed(edges, penalty=penalty), f"{_EDGE_SCHEMA}, weight double")
-    weights = fitted.where("NOT is_split").select(*_EDGE, "weight").union(solved)
-    return weights.withColumn("weight", F.round("weight", DECIMALS))
+    return fitted.where("NOT is_split").select(*_EDGE, "weight").union(solved)

@@ -149,3 +149,14 @@ def test_the_error_curve_shuffles_only_large_users_votes(spark, ratings, matrix,
     errors = {k: [abs(stars - dense.predict(nearest[k], *pair)) for *pair, stars in some] for k in nearest}
     assert_rows(curve, [(k, np.mean(errors[k])) for k in nearest])
     assert {vote.user_id for vote in sent[0].collect()} == set(GUESTS)
+
+
+def test_weights_are_learned_where_the_votes_are_found(ratings, matrix, as_if_large, monkeypatch):
+    sent, fit, sparse = [], learning._fit_in_parts, replace(matrix, n_users=9000)
+    own = matrix.entries.selectExpr("user_id", "movie_id", "deviation AS own_deviation", "2d AS n_parts")
+    rule, details = Neighbourhood(5, positive_only=True), ("place", "own_deviation", "n_parts")
+    expected = fit(neighbour_votes(cosine_similarity(sparse), rule, own, *details), k=5, penalty=1, n_tasks=2).toArrow()
+    as_if_large()
+    monkeypatch.setattr(learning, "_fit_in_parts", lambda votes, **more: sent.append(votes) or fit(votes, **more))
+    assert_same(learning.fit_neighbour_weights(sparse, 5), expected)
+    assert {vote.user_id for vote in sent[0].collect()} == set(GUESTS)
