@@ -91,3 +91,12 @@ def test_a_stream_batch_reads_only_the_buckets_of_its_users_and_once(spark, awkw
     job.commit(small_table(spark, [(1, 201, 2, 3.0, day(1), day(1))], SCHEMAS["rating_events"]), 1)
     assert len(folders) == 1 < len(list(Path(job.ratings.path).glob("*-snapshot-*/bucket=*")))
     assert job.result().where("user_id = 201").first()[1:3] == (2, 4.0)
+
+
+def test_old_neighbours_are_not_read_once_nearly_all_users_have_changed(spark):
+    matrix = matrix_of(spark, random_ratings(0, 40, 20, 6))
+    unreadable = spark.range(1).selectExpr(
+        "id AS user_id", "id AS neighbour_id", "double(raise_error('The neighbours were read.')) AS similarity"
+    )
+    changed = spark.range(2, 42).toDF("user_id")
+    assert_rows(refresh.stale_users(unreadable, matrix, changed, 3), [(user,) for user in range(1, 42)])
