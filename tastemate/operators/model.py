@@ -6,9 +6,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tastemate.functions.ratings import has_ids, in_steps
+from tastemate.kernels.votes import vote_weights
 from tastemate.operators.frames import PAIR, stack
+from tastemate.operators.neighbours import Neighbourhood, digested_votes
 from tastemate.operators.predict import with_baseline, with_predictions
 from tastemate.operators.ranking import rank_per_group
+from tastemate.operators.similarity import Similarity
 from tastemate.operators.skew import HotKeys, find_hot_keys, largest_keys, salted_join
 from tastemate.session import Limits
 from tastemate.sources.scratch import materialize
@@ -91,6 +94,22 @@ def order_requests(model: NeighbourModel, requests: DataFrame) -> DataFrame:
     return ranked.withColumn("place", F.col("place").cast("int"))
 
 
+def weighted_votes(similarity: Similarity, rule: Neighbourhood, targets: DataFrame) -> DataFrame:
+    """The votes on ``targets`` with their ``neighbour_rating``, and a ``weight`` from the task that found them."""
+    user, movie = dict(similarity.raters.dtypes)["col"], dict(similarity.raters.dtypes)["key"]
+    schema = f"user_id {user}, neighbour_id {user}, similarity double, movie_id {movie}, deviation double"
+    votes = digested_votes(
+        similarity,
+        rule,
+        targets,
+        "neighbour_rating",
+        in_task=vote_weights,
+        across_tasks=lambda votes: with_vote_weights(votes.drop("place")),
+        schema=f"{schema}, neighbour_rating double, weight double",
+    )
+    return votes.select(*PAIR, "neighbour_id", "similarity", "neighbour_rating", "deviation", "weight")
+
+
 def with_vote_weights(votes: DataFrame) -> DataFrame:
     """Add each vote's signed share of its pair's total ``weight``. A pair has at most ``k`` votes."""
     return votes.withColumn("weight", F.col("similarity") / F.sum(F.abs("similarity")).over(Window.partitionBy(*PAIR)))

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tastemate.constants import DEFAULT_K, MIN_TOTAL_SIMILARITY
 from tastemate.operators.frames import PAIR
-from tastemate.operators.model import order_requests, with_vote_weights
-from tastemate.operators.neighbours import Neighbourhood, neighbour_votes
+from tastemate.operators.model import order_requests, weighted_votes
+from tastemate.operators.neighbours import Neighbourhood
 from tastemate.operators.predict import (
     ALL_OTHER_RATERS,
     ALL_RATERS,
@@ -76,8 +76,7 @@ def weighted_deviations(spark: SparkSession, data_dir: str) -> DataFrame:
 def explain_predictions(spark: SparkSession, data_dir: str, *, k: int = DEFAULT_K) -> DataFrame:
     """List the neighbours behind each nearest-neighbour prediction, with their ratings and weights."""
     matrix, test = matrix_and_holdout(spark, data_dir)
-    votes = neighbour_votes(cosine_similarity(matrix), Neighbourhood(k), test, "neighbour_rating")
-    return with_vote_weights(votes.select(*PAIR, "neighbour_id", "similarity", "neighbour_rating", "deviation"))
+    return weighted_votes(cosine_similarity(matrix), Neighbourhood(k), test)
 
 
 def rank_requests(

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from tastemate.learning import weights as learning
-from tastemate.operators import evaluate, similarity
+from tastemate.operators import evaluate, model, similarity
 from tastemate.operators.neighbours import Neighbourhood, nearest_neighbours, neighbour_votes
 from tastemate.operators.predict import ALL_OTHER_RATERS, ALL_RATERS, predict
 from tastemate.operators.products import Product
@@ -160,3 +160,13 @@ def test_weights_are_learned_where_the_votes_are_found(ratings, matrix, as_if_la
     monkeypatch.setattr(learning, "_fit_in_parts", lambda votes, **more: sent.append(votes) or fit(votes, **more))
     assert_same(learning.fit_neighbour_weights(sparse, 5), expected)
     assert {vote.user_id for vote in sent[0].collect()} == set(GUESTS)
+
+
+def test_votes_are_weighed_where_they_are_found(spark, matrix, targets, as_if_large, monkeypatch):
+    sent, weigh, asked = [], model.with_vote_weights, frame(spark, targets)
+    expected = weigh(neighbour_votes(cosine_similarity(matrix), NEAREST, asked, "neighbour_rating")).toArrow()
+    as_if_large()
+    monkeypatch.setattr(model, "with_vote_weights", lambda votes: sent.append(votes) or weigh(votes))
+    votes = model.weighted_votes(among_many("cosine", matrix), NEAREST, asked)
+    assert_same(votes, expected.select(votes.columns))
+    assert {vote.user_id for vote in sent[0].collect()} == set(GUESTS)
