@@ -1,9 +1,15 @@
 """What a task makes of the votes on a pair, when it holds them all."""
 
+from collections.abc import Callable, Mapping
+from typing import Any
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 
+# Picks votes by comparing their columns, which are those of a DataFrame or, inside a task, arrays.
+VoteFilter = Callable[[Any], Any]
+
 
 def vote_weights(votes: pa.RecordBatch) -> pa.RecordBatch:
     """The votes without their ``place``, and with each one's signed share of its pair's total ``weight``."""
@@ -12,6 +18,23 @@ def vote_weights(votes: pa.RecordBatch) -> pa.RecordBatch:
     return votes.drop_columns("place").append_column("weight", pa.array(weights))
 
 
+def vote_means(votes: pa.RecordBatch, filters: Mapping[str, VoteFilter], min_weight: float) -> pa.RecordBatch:
+    """Per pair and filter ``x``: ``x_deviation``, or null if those votes weigh too little, and ``x_support``."""
+    pair_no, columns = _pair_numbers(votes), {name: votes[name].to_numpy() for name in votes.column_names}
+    one_each = np.empty(pair_no.max() + 1, np.int64)
+    one_each[pair_no] = np.arange(len(pair_no))
+    means = {name: columns[name][one_each] for name in ("user_id", "movie_id")}
+    for name, counts in filters.items():
+        at = np.flatnonzero(counts(columns))
+        similarity = columns["similarity"][at]
+        terms = similarity * columns["deviation"][at], np.abs(similarity), None
+        dot, weight, support = (np.bincount(pair_no[at], term, len(one_each)) for term in terms)
+        is_light = weight <= min_weight
+        means[f"{name}_deviation"] = pa.array(dot / np.where(is_light, 1.0, weight), mask=is_light)
+        means[f"{name}_support"] = support
+    return pa.record_batch(means)
+
+
 def _pair_numbers(votes: pa.RecordBatch) -> np.ndarray:
     """A number for the pair of each vote, from 0 and without gaps."""
     (users, _), (movies, ids) = (pd.factorize(votes[name].to_numpy()) for name in ("user_id", "movie_id"))

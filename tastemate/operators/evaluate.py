@@ -10,13 +10,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tastemate.constants import (
-    BYTES_PER_SIMILARITY,
-    DEFAULT_K,
-    MEMORY_BUDGET_BYTES,
-    MIN_TOTAL_SIMILARITY,
-    NEUTRAL_DEVIATION,
-)
+from tastemate.constants import BYTES_PER_SIMILARITY, DEFAULT_K, MEMORY_BUDGET_BYTES, NEUTRAL_DEVIATION
 from tastemate.functions.ratings import absolute_error, count_band, predicted_rating, weighted_mean
 from tastemate.kernels.errors import error_changes
 from tastemate.operators.frames import PAIR, named, stack
@@ -26,9 +20,11 @@ from tastemate.operators.predict import (
     BASELINE_PREDICTORS,
     NEIGHBOUR_PREDICTORS,
     baseline_predictions,
+    mean_votes,
     neighbour_predictions,
     predict,
     with_baseline,
+    with_mean_votes,
     with_predictions,
 )
 from tastemate.operators.similarity import Similarity, cosine_similarity
@@ -161,12 +157,12 @@ def sweep_min_overlap(
 ) -> DataFrame:
     """Errors per ``min_common``, with ``n_covered``, the pairs whose neighbours carry enough weight."""
     rule = Neighbourhood(k, min_common=tuple(overlaps))
-    votes = neighbour_votes(cosine_similarity(matrix), rule, test, "variant")
-    rules = {f"common{n}": f"variant = {variant}" for variant, n in enumerate(overlaps)}
+    filters = {f"common{n}": lambda votes, own=own: votes["variant"] == own for own, n in enumerate(overlaps)}
+    means = mean_votes(cosine_similarity(matrix), rule, test, filters, "variant")
     return error_table(
-        with_predictions(with_baseline(test, matrix), votes, rules),
+        with_mean_votes(with_baseline(test, matrix), means),
         {f"common{n}": {"min_common": n} for n in overlaps},
-        n_covered=f"count_if({{0}}_weight > {MIN_TOTAL_SIMILARITY})",
+        n_covered="count({0}_deviation)",
     )
 
 

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from tastemate.constants import DEFAULT_K, MIN_TOTAL_SIMILARITY, NEUTRAL_DEVIATION
 from tastemate.functions.ratings import predicted_rating, weighted_mean
+from tastemate.kernels.votes import VoteFilter, vote_means
 from tastemate.operators.frames import PAIR
 from tastemate.operators.matrix import RatingMatrix
-from tastemate.operators.neighbours import Neighbourhood, neighbour_votes
+from tastemate.operators.neighbours import Neighbourhood, digested_votes, neighbour_votes
 from tastemate.operators.similarity import Similarity, cosine_similarity, jaccard_similarity
 from tastemate.operators.skew import HotKeys, find_hot_keys, salted_join
 from tastemate.session import in_parallel
@@ -24,6 +25,8 @@ ALL_OTHER_RATERS = Neighbourhood(k=None)
 BASELINE_PREDICTORS = ("user_mean", "movie_deviation")
 NEIGHBOUR_PREDICTORS = ("cosine", "jaccard", "knn", "jaccard_knn")
 
+_MEANS = {"deviation": "double", "support": "bigint"}
+
 
 class Voters(NamedTuple):
     """Which of the neighbours who rated a movie have a say, and when they move a prediction.
@@ -86,6 +89,55 @@ def with_predictions(
     return joined.withColumns(means).withColumns(predictions)
 
 
+def mean_votes(
+    similarity: Similarity,
+    rule: Neighbourhood,
+    targets: DataFrame,
+    filters: Mapping[str, VoteFilter],
+    *details: str,
+    min_weight: float = MIN_TOTAL_SIMILARITY,
+) -> DataFrame:
+    """Per pair with votes from a limited neighbourhood, what those say that each filter picks.
+
+    A filter ``x`` sees a vote's ``place`` and ``details`` too. It gives ``x_support``, the number of its votes, and
+    ``x_deviation``, their weighted mean, which is null unless they weigh more than ``min_weight``. The task that finds
+    the votes works these out, so a pair is shuffled with its means alone.
+    """
+    types = dict(similarity.raters.dtypes)
+    figures = {f"{name}_{figure}": kind for name in filters for figure, kind in _MEANS.items()}
+    columns = {"user_id": types["col"], "movie_id": types["key"]} | figures
+    means = digested_votes(
+        similarity,
+        rule,
+        targets,
+        *details,
+        in_task=partial(vote_means, filters=filters, min_weight=min_weight),
+        across_tasks=lambda votes: _vote_means(votes, filters, min_weight),
+        schema=", ".join(f"{name} {kind}" for name, kind in columns.items()),
+    )
+    # A task answers for each variant of the neighbourhood in a row of its own.
+    return means.groupBy(*PAIR).agg(*(F.max(name).alias(name) for name in figures))
+
+
+def _vote_means(votes: DataFrame, filters: Mapping[str, VoteFilter], min_weight: float) -> DataFrame:
+    figures = []
+    for name, counts in filters.items():
+        similarity = F.when(counts(votes), F.col("similarity"))
+        dot, weight = F.sum(similarity * F.col("deviation")), F.sum(F.abs(similarity))
+        figures.append(F.when(weight > min_weight, dot / weight).alias(f"{name}_deviation"))
+        figures.append(F.count(similarity).alias(f"{name}_support"))
+    return votes.groupBy(*PAIR).agg(*figures)
+
+
+def with_mean_votes(targets: DataFrame, means: DataFrame) -> DataFrame:
+    """Add :func:`mean_votes` to distinct pairs that have a ``baseline``, and each filter's prediction by its name."""
+    names = [column.removesuffix("_support") for column in means.columns if column.endswith("_support")]
+    joined = targets.join(means, PAIR, "left").fillna(0, [f"{name}_support" for name in names])
+    return joined.withColumns(
+        {name: predicted_rating(F.col("baseline"), F.zeroifnull(f"{name}_deviation")) for name in names}
+    )
+
+
 def predict(
     matrix: RatingMatrix, targets: DataFrame, similarity: Similarity, rule: Neighbourhood, voters: Voters = Voters()
 ) -> DataFrame:

@@ -8,6 +8,7 @@ import pytest
 
 from tastemate.learning import weights as learning
 from tastemate.operators import evaluate, model, similarity
+from tastemate.operators import predict as prediction
 from tastemate.operators.neighbours import Neighbourhood, nearest_neighbours, neighbour_votes
 from tastemate.operators.predict import ALL_OTHER_RATERS, ALL_RATERS, predict
 from tastemate.operators.products import Product
@@ -170,3 +171,40 @@ def test_votes_are_weighed_where_they_are_found(spark, matrix, targets, as_if_la
     votes = model.weighted_votes(among_many("cosine", matrix), NEAREST, asked)
     assert_same(votes, expected.select(votes.columns))
     assert {vote.user_id for vote in sent[0].collect()} == set(GUESTS)
+
+
+@pytest.fixture
+def voters_sent(monkeypatch) -> set[int]:
+    """The users whose votes had to be shuffled to be added up."""
+    users, means = set(), prediction._vote_means
+
+    def recording(votes, *more):
+        users.update(vote.user_id for vote in votes.collect())
+        return means(votes, *more)
+
+    monkeypatch.setattr(prediction, "_vote_means", recording)
+    return users
+
+
+def errors_of(dense: DenseModel, weights: np.ndarray, targets: list[tuple]) -> np.ndarray:
+    return np.array([abs(stars - dense.predict(weights, *pair)) for *pair, stars in targets])
+
+
+def voters_of(dense: DenseModel, weights: np.ndarray, targets: list[tuple]) -> np.ndarray:
+    """For each target, the similarity of every user who votes on it, and 0 for the others."""
+    voters = np.zeros((len(targets), len(dense.users)))
+    for own, (user, movie, _) in zip(voters, targets):
+        if user in dense.user_no and movie in dense.movie_no:
+            own[:] = weights[dense.user_no[user]] * dense.rated[:, dense.movie_no[movie]]
+    return voters
+
+
+def test_an_overlap_sweep_shuffles_only_large_users_votes(spark, ratings, matrix, targets, as_if_large, voters_sent):
+    as_if_large()
+    dense, overlaps = DenseModel(ratings), (1, 2, 6)
+    sweep = evaluate.sweep_min_overlap(replace(matrix, n_users=9000), frame(spark, targets), overlaps, 5)
+    nearest = {n: dense.nearest(dense.cosine() * (dense.overlap() >= n), 5) for n in overlaps}
+    covered = {n: np.abs(voters_of(dense, nearest[n], targets)).sum(axis=1) > 0.0001 for n in overlaps}
+    expected = [(n, errors_of(dense, nearest[n], targets).mean(), covered[n].sum()) for n in overlaps]
+    assert_rows(sweep.select("min_common", "mae", "n_covered"), expected)
+    assert voters_sent == set(GUESTS)
