@@ -105,9 +105,9 @@ class Visits:
             voters = right.where(~_is_among(large, "col")).selectExpr("col AS row", "key")
             homes = with_settled_homes(voters, load.homes(voters))
             keys = _key_blocks(homes, n["copies"] / load.n_right / (_GROUP_FILL * room), n_blocks)
-            placed = _with_riders(entries, right, keys, large, load)
-            placed = placed.repartition(task_count(spark, load.work / 10), "col")
-            vectors = materialize(_packed(placed, follows_probes=request is not None and request.k is None))
+            entries, follows_probes = entries.where(~_is_among(large, "col")), request is not None and request.k is None
+            addresses = _addresses(entries, right, keys, large, load)
+            vectors = materialize(_packed(entries, addresses, task_count(spark, load.work / 10), follows_probes))
             loads = vectors.selectExpr("explode(blocks) AS block", "size").groupBy("block").agg(F.sum("size"))
             if not loads.toDF("block", "size").where(F.col("size") > room).isEmpty():
                 return None
@@ -218,28 +218,39 @@ def _key_blocks(homes: DataFrame, groups_per_entry: float, n_blocks: int) -> Dat
     return sized.select("key", F.pmod(group, F.lit(n_blocks)).cast("int").alias("block"))
 
 
-def _with_riders(entries: DataFrame, right: DataFrame, keys: DataFrame, large: HotKeys, load: Workload) -> DataFrame:
-    """The entries of those who travel, each with its key's ``block`` and the large users' entries as ``riders``."""
-    is_large = _is_among(large, "col")
+def _addresses(entries: DataFrame, right: DataFrame, keys: DataFrame, large: HotKeys, load: Workload) -> DataFrame:
+    """For each of ``entries``, its key's ``block`` and the large users' entries as ``riders``.
+
+    The values stay behind. Beside those of the same user they repeat and shrink, but not in the order of the keys.
+    """
     riders = F.sort_array(F.collect_list(F.struct(*right.drop("key").columns))).alias("riders")
-    keys = keys.join(right.where(is_large).groupBy("key").agg(riders), "key", "left")
+    keys = keys.join(right.where(_is_among(large, "col")).groupBy("key").agg(riders), "key", "left")
     hot = largest_keys(load.keys.selectExpr("key", "n_left + n_right AS size"), "key", "size")
-    placed = salted_join(entries.where(~is_large), keys, "key", hot=hot)
+    placed = salted_join(entries.selectExpr("key", "col", "right_value != 0 AS counts"), keys, "key", "left", hot)
     return placed.withColumn("riders", F.coalesce("riders", F.array()))
 
 
-def _packed(placed: DataFrame, follows_probes: bool) -> DataFrame:
+def _packed(entries: DataFrame, addresses: DataFrame, n_tasks: int, follows_probes: bool) -> DataFrame:
     """One row per user. A user's values repeat, so each distinct one is sent once and the entries give its number.
 
     A neighbour is met through a key on which neither value is 0. Where all raters vote, a probe has to meet them all,
-    so every entry and probe leads to a visit.
+    so every entry and probe leads to a visit. Entries whose key has no block are left out.
     """
-    kind = F.struct(*placed.drop("col", "key", "block", "riders").columns).alias("kind")
-    entries = F.sort_array(F.collect_list(F.struct("key", "block", kind, "riders")))
-    visited = F.col("block") if follows_probes else F.expr("if(right_value != 0, block, NULL)")
-    size = F.expr("sum(1 + size(riders))")
-    figures = named(entries=entries, id_bytes=id_bytes("key"), blocks=F.collect_set(visited), size=size)
-    users = placed.groupBy("col").agg(*figures, F.mode(visited, deterministic=True).alias("main"))
+    kind = F.struct(*entries.drop("col", "key").columns).alias("kind")
+    placed = stack([entries, addresses]).repartition(n_tasks, "col")
+    is_address, has_block = F.isnotnull("riders"), F.isnotnull("block")
+    visited = F.col("block") if follows_probes else F.expr("if(counts, block, NULL)")
+    figures = named(
+        entries=F.sort_array(F.collect_list(F.when(~is_address, F.struct("key", kind)))),
+        addresses=F.sort_array(F.collect_list(F.when(is_address, F.struct("key", "block", "riders")))),
+        id_bytes=id_bytes("key"),
+        blocks=F.collect_set(visited),
+        size=F.sum(F.when(has_block, 1 + F.size("riders"))),
+        main=F.mode(visited, deterministic=True),
+    )
+    users = placed.groupBy("col").agg(*figures).where("main IS NOT NULL")
+    addressed = F.expr("zip_with(entries, addresses, (own, at) -> struct(own.key, at.block, own.kind, at.riders))")
+    users = users.withColumn("entries", F.filter(addressed, lambda entry: entry.block.isNotNull()))
     distinct = {"kinds": F.array_distinct("entries.kind"), "riders": F.sort_array(F.array_distinct("entries.riders"))}
     numbered = {
         "keys": packed_ids("entries.key"),
@@ -248,4 +259,4 @@ def _packed(placed: DataFrame, follows_probes: bool) -> DataFrame:
     }
     if follows_probes:
         numbered["probe_blocks"] = F.expr("filter(entries, entry -> entry.kind.right_value IS NULL).block")
-    return users.where("main IS NOT NULL").withColumns(distinct).withColumns(numbered).drop("entries")
+    return users.withColumns(distinct).withColumns(numbered).drop("entries", "addresses")

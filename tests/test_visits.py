@@ -9,6 +9,7 @@ import pytest
 from tastemate.learning import weights as learning
 from tastemate.operators import evaluate, model, similarity
 from tastemate.operators import predict as prediction
+from tastemate.operators import visits as visiting
 from tastemate.operators.neighbours import Neighbourhood, nearest_neighbours, neighbour_votes
 from tastemate.operators.predict import ALL_OTHER_RATERS, ALL_RATERS, predict
 from tastemate.operators.products import Product
@@ -208,3 +209,13 @@ def test_an_overlap_sweep_shuffles_only_large_users_votes(spark, ratings, matrix
     expected = [(n, errors_of(dense, nearest[n], targets).mean(), covered[n].sum()) for n in overlaps]
     assert_rows(sweep.select("min_common", "mae", "n_covered"), expected)
     assert voters_sent == set(GUESTS)
+
+
+def test_ratings_find_their_blocks_without_their_values(spark, ratings, matrix, targets, as_if_large, monkeypatch):
+    as_if_large()
+    sent, join, dense = [], visiting.salted_join, DenseModel(ratings)
+    monkeypatch.setattr(visiting, "salted_join", lambda rows, *on, **how: sent.append(rows) or join(rows, *on, **how))
+    predictions = predict(matrix, frame(spark, targets), among_many("cosine", matrix), ALL_RATERS)
+    cosine = dense.cosine()
+    assert_rows(predictions.select("prediction"), [(dense.predict(cosine, *pair),) for *pair, _ in targets])
+    assert sent and not any(kind == "double" for rows in sent for _, kind in rows.dtypes)
