@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from functools import partial
-from typing import NamedTuple, Protocol
+from typing import Any, NamedTuple, Protocol
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -39,6 +39,11 @@ class Voters(NamedTuple):
     min_deviation: float | None = None
     min_weight: float = MIN_TOTAL_SIMILARITY
 
+    def have_a_say(self, votes: Any) -> Any:
+        """The ``VoteFilter`` of these voters."""
+        least = -1.0 if self.min_deviation is None else self.min_deviation
+        return (votes["deviation"] > least) | (votes["deviation"] < -least)
+
 
 # Neighbours who gave exactly their mean have no say, and any weight is enough.
 OPINIONATED_VOTERS = Voters(NEUTRAL_DEVIATION, 0.0)
@@ -145,12 +150,16 @@ def predict(
 
     For a neighbourhood of limited size there is also ``n_support``, the number of voters.
     """
-    votes = neighbour_votes(similarity, rule, targets, merge=rule.k is None and voters.min_deviation is None)
+    if rule.k:
+        means = mean_votes(similarity, rule, targets, {"prediction": voters.have_a_say}, min_weight=voters.min_weight)
+        predictions = with_mean_votes(with_baseline(targets, matrix), means)
+        n_support = F.col("prediction_support").cast("int").alias("n_support")
+        return predictions.select(*targets.columns, "baseline", "prediction", n_support)
+    votes = neighbour_votes(similarity, rule, targets, merge=voters.min_deviation is None)
     if voters.min_deviation is not None:
-        votes = votes.where(F.abs("deviation") > voters.min_deviation)
+        votes = votes.where(voters.have_a_say(votes))
     predictions = with_predictions(with_baseline(targets, matrix), votes, min_weight=voters.min_weight)
-    added = ["baseline", "prediction", *(["int(prediction_support) AS n_support"] if rule.k else [])]
-    return predictions.selectExpr(*targets.columns, *added)
+    return predictions.select(*targets.columns, "baseline", "prediction")
 
 
 def movie_profiles(entries: DataFrame) -> DataFrame:

@@ -219,3 +219,14 @@ def test_ratings_find_their_blocks_without_their_values(spark, ratings, matrix,
     cosine = dense.cosine()
     assert_rows(predictions.select("prediction"), [(dense.predict(cosine, *pair),) for *pair, _ in targets])
     assert sent and not any(kind == "double" for rows in sent for _, kind in rows.dtypes)
+
+
+def test_errors_by_support_shuffle_only_large_users_votes(spark, ratings, matrix, targets, as_if_large, voters_sent):
+    as_if_large()
+    dense = DenseModel(ratings)
+    nearest = dense.nearest(dense.cosine(), 9)
+    errors, support = errors_of(dense, nearest, targets), np.count_nonzero(voters_of(dense, nearest, targets), axis=1)
+    table = evaluate.errors_by_support(replace(matrix, n_users=9000), frame(spark, targets), 9)
+    expected = [(n, (support == n).sum(), errors[support == n].mean()) for n in np.unique(support).tolist()]
+    assert_rows(table.drop("baseline_mae"), expected)
+    assert voters_sent == set(GUESTS)
