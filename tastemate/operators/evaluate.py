@@ -19,6 +19,7 @@ from tastemate.operators.neighbours import Neighbourhood, digested_votes, neighb
 from tastemate.operators.predict import (
     BASELINE_PREDICTORS,
     NEIGHBOUR_PREDICTORS,
+    Voters,
     baseline_predictions,
     mean_votes,
     neighbour_predictions,
@@ -168,8 +169,8 @@ def sweep_min_overlap(
 
 def errors_by_activity(matrix: RatingMatrix, test: DataFrame, k: int = DEFAULT_K) -> DataFrame:
     """``user_band, movie_band, n_test, mae``, banded by the training ratings of the user and the movie."""
-    votes = neighbour_votes(cosine_similarity(matrix), Neighbourhood(k), test)
-    predictions = with_predictions(baseline_predictions(matrix, test), votes)
+    means = mean_votes(cosine_similarity(matrix), Neighbourhood(k), test, {"prediction": Voters().have_a_say})
+    predictions = with_mean_votes(baseline_predictions(matrix, test), means)
     bands = predictions.groupBy(*named(user_band=count_band("n_ratings"), movie_band=count_band("n_raters")))
     return bands.agg(*named(n_test=F.count("*"), mae=F.avg(absolute_error())))
 

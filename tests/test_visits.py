@@ -230,3 +230,12 @@ def test_errors_by_support_shuffle_only_large_users_votes(spark, ratings, matrix
     expected = [(n, (support == n).sum(), errors[support == n].mean()) for n in np.unique(support).tolist()]
     assert_rows(table.drop("baseline_mae"), expected)
     assert voters_sent == set(GUESTS)
+
+
+def test_errors_by_activity_shuffle_only_large_users_votes(spark, ratings, matrix, targets, as_if_large, voters_sent):
+    as_if_large()
+    dense = DenseModel(ratings)
+    table = evaluate.errors_by_activity(replace(matrix, n_users=9000), frame(spark, targets), 9)
+    expected = [(len(targets), errors_of(dense, dense.nearest(dense.cosine(), 9), targets).sum())]
+    assert_rows(table.selectExpr("sum(n_test) AS n_test", "sum(n_test * mae) AS error"), expected)
+    assert voters_sent == set(GUESTS)
