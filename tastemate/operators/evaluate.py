@@ -5,6 +5,7 @@ A sweep ranks the neighbours once, for its largest neighbourhood, and reads all
 
 import itertools
 from collections.abc import Mapping, Sequence
+from functools import partial
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Window
@@ -144,13 +145,18 @@ def with_capacity(
 
 def sweep_rule_choices(matrix: RatingMatrix, test: DataFrame, k: int) -> DataFrame:
     """Errors with and without the user as a neighbour, and with and without raters who gave their mean."""
-    votes = neighbour_votes(cosine_similarity(matrix), Neighbourhood(k + 1, include_self=True), test, "place")
-    rules, labels = {}, {}
-    for number, (include_self, skip) in enumerate(itertools.product((True, False), repeat=2)):
-        places = f"place <= {k}" if include_self else within_places_without_self(k)
-        rules[f"choice{number}"] = f"{places} AND abs(deviation) > {NEUTRAL_DEVIATION}" if skip else places
-        labels[f"choice{number}"] = {"include_self": include_self, "skip_zero_deviation": skip}
-    return error_table(with_predictions(with_baseline(test, matrix), votes, rules), labels)
+
+    def counts(votes: Any, include_self: bool, skip_zero_deviation: bool) -> Any:
+        places = votes["place"] <= k if include_self else within_places_without_self(votes, k)
+        return places & Voters(NEUTRAL_DEVIATION).have_a_say(votes) if skip_zero_deviation else places
+
+    labels = {
+        f"choice{number}": {"include_self": include_self, "skip_zero_deviation": skip}
+        for number, (include_self, skip) in enumerate(itertools.product((True, False), repeat=2))
+    }
+    filters = {name: partial(counts, **choice) for name, choice in labels.items()}
+    means = mean_votes(cosine_similarity(matrix), Neighbourhood(k + 1, include_self=True), test, filters)
+    return error_table(with_mean_votes(with_baseline(test, matrix), means), labels)
 
 
 def sweep_min_overlap(

@@ -8,6 +8,7 @@ neighbour is among the first ``k`` only if nearly all other users are negative t
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
+from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -141,11 +142,12 @@ def _poll(
     return Product(stack([similarity.seekers, probes]), raters, mirrored=similarity.mirrored), request, list(columns)
 
 
-def within_places_without_self(k: int) -> str:
-    """SQL that picks, from neighbours ranked with the user included, the first ``k`` without the user.
+def within_places_without_self(votes: Any, k: int) -> Any:
+    """The ``VoteFilter`` that picks, from neighbours ranked with the user included, the first ``k`` without the user.
 
     Dropping the own similarity of 1 moves up the positive neighbours behind it. Negative ones stay put, since
     the user is still ahead of them with a similarity of 0.
     """
-    moves_up = "similarity > 0 AND (similarity < 1 OR neighbour_id > user_id)"
-    return f"neighbour_id != user_id AND place - int({moves_up}) <= {k}"
+    user, neighbour, similarity, place = (votes[name] for name in ("user_id", "neighbour_id", "similarity", "place"))
+    moves_up = (similarity > 0) & ((similarity < 1) | (neighbour > user))
+    return (neighbour != user) & ((place <= k) | (moves_up & (place == k + 1)))

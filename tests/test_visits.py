@@ -239,3 +239,15 @@ def test_errors_by_activity_shuffle_only_large_users_votes(spark, ratings, matri
     expected = [(len(targets), errors_of(dense, dense.nearest(dense.cosine(), 9), targets).sum())]
     assert_rows(table.selectExpr("sum(n_test) AS n_test", "sum(n_test * mae) AS error"), expected)
     assert voters_sent == set(GUESTS)
+
+
+def test_rule_choices_shuffle_only_large_users_votes(spark, ratings, matrix, targets, as_if_large, voters_sent):
+    as_if_large()
+    dense, expected = DenseModel(ratings), []
+    nearest = {include_self: dense.nearest(dense.cosine(), 9, include_self) for include_self in (True, False)}
+    for skip in (False, True):
+        dense.rated = dense.deviations != 0 if skip else dense.rated
+        expected += [(own, skip, errors_of(dense, weights, targets).mean()) for own, weights in nearest.items()]
+    table = evaluate.sweep_rule_choices(replace(matrix, n_users=9000), frame(spark, targets), 9)
+    assert_rows(table.select("include_self", "skip_zero_deviation", "mae"), expected)
+    assert voters_sent == set(GUESTS)
