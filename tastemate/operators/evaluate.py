@@ -16,7 +16,7 @@ from tastemate.functions.ratings import absolute_error, count_band, predicted_ra
 from tastemate.kernels.errors import error_changes
 from tastemate.operators.frames import PAIR, named, stack
 from tastemate.operators.matrix import RatingMatrix
-from tastemate.operators.neighbours import Neighbourhood, digested_votes, neighbour_votes, within_places_without_self
+from tastemate.operators.neighbours import Neighbourhood, digested_votes, within_places_without_self
 from tastemate.operators.predict import (
     BASELINE_PREDICTORS,
     NEIGHBOUR_PREDICTORS,
@@ -27,7 +27,6 @@ from tastemate.operators.predict import (
     predict,
     with_baseline,
     with_mean_votes,
-    with_predictions,
 )
 from tastemate.operators.similarity import Similarity, cosine_similarity
 from tastemate.sources.scratch import materialize
@@ -78,8 +77,9 @@ def sweep_k(
     The similarity is the cosine unless another is given.
     """
     similarity = similarity or cosine_similarity(matrix)
-    votes = neighbour_votes(similarity, Neighbourhood(max(ks), include_self), test, "place")
-    predictions = with_predictions(with_baseline(test, matrix), votes, {f"k{k}": f"place <= {k}" for k in ks})
+    filters = {f"k{k}": lambda votes, k=k: votes["place"] <= k for k in ks}
+    means = mean_votes(similarity, Neighbourhood(max(ks), include_self), test, filters)
+    predictions = with_mean_votes(with_baseline(test, matrix), means)
     return error_table(predictions, {f"k{k}": {"k": k} for k in ks}, baseline_mae="avg(abs(rating - baseline))")
 
 

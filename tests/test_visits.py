@@ -251,3 +251,12 @@ def test_rule_choices_shuffle_only_large_users_votes(spark, ratings, matrix, tar
     table = evaluate.sweep_rule_choices(replace(matrix, n_users=9000), frame(spark, targets), 9)
     assert_rows(table.select("include_self", "skip_zero_deviation", "mae"), expected)
     assert voters_sent == set(GUESTS)
+
+
+def test_a_sweep_of_sizes_shuffles_only_large_users_votes(spark, ratings, matrix, targets, as_if_large, voters_sent):
+    as_if_large()
+    dense, ks, some = DenseModel(ratings), (1, 9, 60), targets[::7]
+    sweep = evaluate.sweep_k(replace(matrix, n_users=9000), frame(spark, some), ks)
+    expected = [(k, errors_of(dense, dense.nearest(dense.cosine(), k), some).mean()) for k in ks]
+    assert_rows(sweep.select("k", "mae"), expected)
+    assert voters_sent == set(GUESTS)
