@@ -76,7 +76,10 @@ class Product:
 
     @cached_property
     def load(self) -> Workload:
-        return self.known_load or Workload.measure(self.left, self.right, entry_width=1 + self.n_cut_lists // 4)
+        width = 1 + self.n_cut_lists // 4
+        if self.mirrored and not self.known_load:
+            return Workload.measure_mirrored(self.right, self.mirrored, self.probes, width)
+        return self.known_load or Workload.measure(self.left, self.right, width)
 
     def compute(self, request: Request) -> DataFrame:
         """Answer the request from all terms of the product."""

@@ -62,6 +62,14 @@ class Workload:
         counts = F.expr("count_if(is_left) AS n_left"), F.expr("count_if(NOT is_left) AS n_right")
         return cls._of_keys(sides.groupBy("key").agg(*counts), entry_width)
 
+    @classmethod
+    def measure_mirrored(cls, right: DataFrame, is_left: str, probes: DataFrame, entry_width: int = 1) -> "Workload":
+        """Like :meth:`measure`, where the left terms are the right entries that meet the SQL ``is_left``."""
+        sides = right.selectExpr("key", f"{is_left} AS is_left", "true AS is_right")
+        sides = sides.union(probes.selectExpr("key", "true", "false"))
+        counts = F.expr("count_if(is_left) AS n_left"), F.expr("count_if(is_right) AS n_right")
+        return cls._of_keys(sides.groupBy("key").agg(*counts), entry_width)
+
     @classmethod
     def _of_keys(cls, counts: DataFrame, entry_width: int) -> "Workload":
         keys = counts.selectExpr("key", "n_left", "n_right", "double(n_left) * n_right AS work")

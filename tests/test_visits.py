@@ -15,6 +15,7 @@ from tastemate.operators.predict import ALL_OTHER_RATERS, ALL_RATERS, predict
 from tastemate.operators.products import Product
 from tastemate.operators.similarity import Similarity, cosine_similarity, jaccard_similarity, similarity_of
 from tastemate.operators.visits import Visits
+from tastemate.operators.workload import Workload
 from tastemate.sources.scratch import materialize
 from tests.compare import assert_rows, assert_same
 from tests.dense import DenseModel
@@ -260,3 +261,13 @@ def test_a_sweep_of_sizes_shuffles_only_large_users_votes(spark, ratings, matrix
     expected = [(k, errors_of(dense, dense.nearest(dense.cosine(), k), some).mean()) for k in ks]
     assert_rows(sweep.select("k", "mae"), expected)
     assert voters_sent == set(GUESTS)
+
+
+@pytest.mark.parametrize("measure", ["cosine", "jaccard"])
+def test_raters_are_counted_once_for_both_sides_of_a_similarity(matrix, monkeypatch, measure):
+    product = among_many(measure, matrix).overlaps
+    probes = product.left.where("row % 3 = 0").selectExpr("row", "key div 2 AS key")
+    product = replace(product, left=product.left.unionByName(probes, allowMissingColumns=True))
+    expected = Workload.measure(product.left, product.right).keys
+    monkeypatch.setattr(Workload, "measure", lambda *arguments, **more: pytest.fail("Each side was counted."))
+    assert_same(product.load.keys, expected)
